@@ -46,11 +46,12 @@ def holdout_forecasts(
     actual lags, so theirs is a one-step forecast. Gives sku, iso_week, sales, the matrix columns
     in `keep`, and predicted_<model>.
     """
+    carried = [f"`{name}`" for name in keep if name != "t"]
     series = pack_series(
         matrix,
         train=examples("is_train", extras),
         test=examples("is_test", extras),
-        weeks=in_order("iso_week", "sales", *(f"`{name}`" for name in keep), where="is_test"),
+        weeks=in_order("iso_week", "sales", *carried, where="is_test"),
     )
     predicted = _predict(series.where("size(test) > 0"), models, extras, forest, boosting)
     return predicted.select("sku", "iso_week", "sales", *keep, *(f"predicted_{m}" for m in models))

@@ -77,4 +77,4 @@ def fill_gaps(reports: DataFrame, axis: DataFrame, calendar: DataFrame | None =
 
 def select_series(panel: DataFrame, sku: str) -> DataFrame:
     """One SKU's rows in week order. The filter reaches the feeds; the axis stays that of all."""
-    return panel.where(panel.sku == sku).orderBy("iso_week")
+    return panel.where(F.col("sku") == sku).orderBy("iso_week")

@@ -14,6 +14,10 @@ from demandkit.functions.numbers import finite_or_zero
 
 SKU_WEEK = ["sku", "iso_week"]
 
+# The columns of `weekly_reports` over sales alone.
+REPORT_SCHEMA = """sku string, iso_week int, row_no bigint, sales double,
+                   opening_row_no bigint, opening_sales double"""
+
 
 def has_key(key: Sequence[str] = SKU_WEEK) -> Column:
     """Whether none of the key columns is null."""
@@ -22,7 +26,7 @@ def has_key(key: Sequence[str] = SKU_WEEK) -> Column:
 
 def clean_sales(sales: DataFrame) -> DataFrame:
     """Sales rows that have a SKU and a week, with null, NaN and infinite sales as 0."""
-    return sales.where(has_key()).withColumn("sales", finite_or_zero(sales.sales))
+    return sales.where(has_key()).withColumn("sales", finite_or_zero(F.col("sales")))
 
 
 def clean_promos(promos: DataFrame) -> DataFrame:

@@ -2,16 +2,17 @@
 
 from pyspark.sql import DataFrame
 
-from demandkit.operators.reports import has_key
+from demandkit.operators.reports import SKU_WEEK, has_key
 
 # A week label has six digits, so a feed with more distinct labels than this isn't weekly data.
 MAX_WEEKS = 1_000_000
 
 
 def week_axis(sales: DataFrame) -> DataFrame:
-    """One row per reported week: iso_week, week_no (from 0), and n_weeks and last_week of all.
+    """One row per reported week: iso_week, week_no (from 0) and n_weeks, the number of rows.
 
-    Labels are only ordered, never read as dates, so a week that nobody reports doesn't exist.
+    `sales` may also be a plain list of weeks. Labels are only ordered, never read as dates, so a
+    week that nobody reports doesn't exist.
 
     The axis grows with time, not with the assortment, and the job fails if it exceeds MAX_WEEKS.
     That check bounds every series and every table with one row per week, which is what makes
@@ -19,7 +20,7 @@ def week_axis(sales: DataFrame) -> DataFrame:
     """
     complaint = f"iso_week has over {MAX_WEEKS} distinct values; expected labels like 202401"
     return (
-        sales.where(has_key())
+        sales.where(has_key([column for column in SKU_WEEK if column in sales.columns]))
         .select("iso_week")
         .distinct()
         .limit(MAX_WEEKS + 1)
@@ -27,7 +28,6 @@ def week_axis(sales: DataFrame) -> DataFrame:
         .selectExpr(
             f"IF(size(weeks) <= {MAX_WEEKS}, weeks, raise_error('{complaint}')) AS weeks",
             "size(weeks) AS n_weeks",
-            "array_max(weeks) AS last_week",
         )
-        .selectExpr("posexplode(weeks) AS (week_no, iso_week)", "n_weeks", "last_week")
+        .selectExpr("posexplode(weeks) AS (week_no, iso_week)", "n_weeks")
     )

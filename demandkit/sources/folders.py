@@ -5,6 +5,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -24,6 +25,11 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return posixpath.join(shared, "demandkit", f"{purpose}-{uuid.uuid4().hex}")
 
 
+def job_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
+    """Where a job keeps its tables: under `output_dir`, or else in a `fresh_folder`."""
+    return posixpath.join(output_dir, job) if output_dir else fresh_folder(spark, job)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a table in the shared folder, where they outlive any executor."""
     spark = rows.sparkSession
@@ -32,9 +38,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def finished_subfolders(spark: SparkSession, folder: str) -> list[str]:
-    """Sorted names of the subfolders whose Spark write ran to its end."""
-    file_system, pattern = _locate(spark, posixpath.join(folder, "*", "_SUCCESS"))
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table that the optimizer knows to be empty, so that joins with it cost nothing."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
+def finished_subfolders(spark: SparkSession, folder: str, names: str) -> list[str]:
+    """Sorted names of the subfolders that match `names` and are marked as written to the end."""
+    file_system, pattern = _locate(spark, posixpath.join(folder, names, "_SUCCESS"))
     markers = file_system.globStatus(pattern) or []
     return sorted(marker.getPath().getParent().getName() for marker in markers)
 
@@ -55,11 +66,9 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
-def read_text(spark: SparkSession, path: str) -> str | None:
-    """Content of a small UTF-8 file, or None if it doesn't exist."""
+def read_text(spark: SparkSession, path: str) -> str:
+    """Content of a small UTF-8 file."""
     file_system, location = _locate(spark, path)
-    if not file_system.exists(location):
-        return None
     stream = file_system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()

@@ -4,6 +4,7 @@ import posixpath
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import NumericType
 
 from demandkit.sources.folders import is_folder
 
@@ -19,6 +20,11 @@ class InputTable:
     name: str
     columns: dict[str, str]
 
+    @property
+    def schema(self) -> str:
+        """The declared columns in DDL form."""
+        return ", ".join(f"{column} {kind}" for column, kind in self.columns.items())
+
     def plus(self, **columns: str) -> "InputTable":
         """The same table, for a job that needs further columns."""
         return InputTable(self.name, self.columns | columns)
@@ -35,6 +41,11 @@ class InputTable:
             raise SchemaError(f"{self.name}: {'; '.join(faults)}")
         return rows
 
+    def further_numbers(self, rows: DataFrame) -> list[str]:
+        """Names of the numeric columns that `rows` has beyond the declared ones."""
+        numeric = (field.name for field in rows.schema if isinstance(field.dataType, NumericType))
+        return [name for name in numeric if name not in self.columns]
+
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Read and check the table. Columns beyond the declared ones are kept."""
         return self.check(spark.read.parquet(self._path(data_dir)))
@@ -43,8 +54,7 @@ class InputTable:
         self, spark: SparkSession, data_dir: str, files_per_batch: int | None = None
     ) -> DataFrame:
         """Read the declared columns as a stream that picks up files as they are added."""
-        schema = ", ".join(f"{column} {kind}" for column, kind in self.columns.items())
-        reader = spark.readStream.schema(schema)
+        reader = spark.readStream.schema(self.schema)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         if is_folder(spark, self._path(data_dir)):
