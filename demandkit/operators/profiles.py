@@ -1,12 +1,13 @@
 """Grouping SKUs by the shape of their selling year."""
 
-import numpy as np
+import json
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandkit.functions.numbers import TOLERANCE, array_total
+from demandkit.functions.numbers import TOLERANCE
 from demandkit.sources.folders import materialize
 
 WEEKS_PER_YEAR = 52
@@ -15,15 +16,16 @@ WEEKS_PER_YEAR = 52
 def with_shape(rows: DataFrame, values: str) -> DataFrame:
     """Add `shape`: the array `values` less its mean, scaled to length 1. Flat arrays are dropped.
 
-    Shapes are rounded to 12 decimals, so that proportional series get exactly the same one.
+    Shapes are rounded to 9 decimals, so that proportional series get exactly the same one.
     """
+    centred = f"""aggregate({values}, 0D, (total, x) -> total + x,
+                            total -> transform({values}, x -> x - total / size({values})))"""
+    scaled = """aggregate(shape, 0D, (norm, x) -> hypot(norm, x),
+                          norm -> transform(shape, x -> rint(x / norm * 1e9) / 1e9))"""
     return (
         rows.where(f"array_max({values}) - array_min({values}) > {TOLERANCE}")
-        .withColumn("mean", array_total(F.col(values)) / F.size(values))
-        .withColumn("shape", F.expr(f"zip_with({values}, array_repeat(mean, size({values})), (x, m) -> x - m)"))
-        .withColumn("norm", F.expr("aggregate(shape, 0D, (norm, x) -> hypot(norm, x))"))
-        .withColumn("shape", F.expr("zip_with(shape, array_repeat(norm, size(shape)), (x, n) -> rint(x / n * 1e12) / 1e12)"))
-        .drop("mean", "norm")
+        .withColumn("shape", F.expr(centred))
+        .withColumn("shape", F.expr(scaled))
     )
 
 
@@ -35,13 +37,14 @@ def yearly_profiles(panel: DataFrame) -> DataFrame:
         .groupBy("sku", "week")
         .agg(F.avg("sales").alias("sales"))
         .groupBy("sku")
-        .agg(F.expr("sort_array(collect_list(struct(week, sales))).sales AS means"))
+        .agg(
+            F.expr("sort_array(collect_list(struct(week, sales))).sales AS means"),
+            F.max("sales").alias("peak"),
+        )
         .where(f"size(means) = {WEEKS_PER_YEAR}")
     )
-    is_peak = f"transform(means, x -> x >= array_max(means) - {TOLERANCE})"
-    return with_shape(means, "means").selectExpr(
-        "sku", f"int(array_position({is_peak}, true)) AS peak_week", "shape"
-    )
+    peak_week = f"int(array_position(transform(means, x -> x >= peak - {TOLERANCE}), true))"
+    return with_shape(means, "means").selectExpr("sku", f"{peak_week} AS peak_week", "shape")
 
 
 def cluster_profiles(profiles: DataFrame, clusters: int = 8, seed: int = 0) -> DataFrame:
@@ -51,35 +54,31 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 8, seed: int = 0) -> D
     """
     profiles = materialize(profiles)
     wanted = profiles.select("shape").distinct().limit(clusters).count()
-    members = profiles.withColumn("cluster", F.lit(0))
+    members = profiles.withColumn("cluster_no", F.lit(0))
     if wanted > 1:
         points = profiles.withColumn("features", array_to_vector(F.col("shape")))
-        learner = KMeans(predictionCol="cluster", k=wanted, seed=seed, maxIter=300, tol=2e-3)
+        learner = KMeans(predictionCol="cluster_no", k=wanted, seed=seed, maxIter=300, tol=2e-3)
         members = learner.fit(points).transform(points)
-
-    centres = _centres(members)
-    while len(centres) < wanted:
-        # k-means can leave a cluster empty; the worst-placed shape then founds a new one.
-        outlier = members.select(F.max_by("shape", _distance(centres))).first()[0]
-        founded = F.when(F.col("shape") == F.lit(outlier), max(centres) + 1)
-        members = members.withColumn("cluster", founded.otherwise(F.col("cluster")))
-        centres = _centres(members)
-    return members.select(
-        "sku", "peak_week", _number(centres).alias("cluster_no"), _distance(centres).alias("distance")
-    )
+    return fill_clusters(members, wanted).select("sku", "peak_week", "cluster_no", "distance")
 
 
-def _centres(members: DataFrame) -> dict[int, list[float]]:
-    """The mean shape of each cluster that has members."""
-    mean = ", ".join(f"avg(shape[{week}])" for week in range(WEEKS_PER_YEAR))
-    return dict(sorted(members.groupBy("cluster").agg(F.expr(f"array({mean})")).collect()))
+def fill_clusters(members: DataFrame, wanted: int) -> DataFrame:
+    """Number the clusters without gaps and add each shape's `distance` to its cluster's mean.
 
-
-def _number(centres: dict[int, list[float]]) -> Column:
-    return F.array_position(F.lit(np.array(list(centres), "int32")), F.col("cluster")).cast("int") - 1
-
-
-def _distance(centres: dict[int, list[float]]) -> Column:
-    table = F.from_json(F.lit(str(list(centres.values()))), "array<array<double>>")
-    squares = F.zip_with("shape", table[_number(centres)], lambda x, centre: (x - centre) ** 2)
-    return F.sqrt(array_total(squares))
+    k-means can leave a cluster empty. While there are fewer than `wanted`, the worst-placed shape
+    founds a new one.
+    """
+    mean = F.expr(f"array({', '.join(f'avg(shape[{i}])' for i in range(WEEKS_PER_YEAR))})")
+    while True:
+        centres = dict(sorted(members.groupBy("cluster_no").agg(mean).collect()))
+        numbers = f"from_json('{json.dumps(list(centres))}', 'array<int>')"
+        table = f"from_json('{json.dumps(list(centres.values()))}', 'array<array<double>>')"
+        offsets = f"zip_with(shape, get({table}, cluster_no), (x, centre) -> x - centre)"
+        members = members.withColumn(
+            "cluster_no", F.expr(f"int(array_position({numbers}, cluster_no)) - 1")
+        ).withColumn("distance", F.expr(f"sqrt(aggregate({offsets}, 0D, (sum, x) -> sum + x * x))"))
+        if len(centres) >= wanted:
+            return members
+        outlier = members.select(F.max_by("shape", "distance")).first()[0]
+        founded = F.when(F.col("shape") == F.lit(outlier), len(centres))
+        members = members.withColumn("cluster_no", founded.otherwise(F.col("cluster_no")))

@@ -51,7 +51,10 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_extra_features(
-    spark: SparkSession, data_dir: str, extras: Sequence[str] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    extras: Sequence[str] | None = None,
+    train_percent: float = TRAIN_PERCENT,
 ) -> DataFrame:
     """Run both models with further numeric columns of the sales and promotion feeds as features.
 
@@ -64,7 +67,7 @@ def forecast_extra_features(
     if unclear := [name for name in extras if offered.count(name) != 1]:
         raise ValueError(f"{unclear} must each be a further numeric column of exactly one feed")
     chosen = ([name for name in names if name in extras] for names in (from_sales, from_promos))
-    matrix = build_features(build_panel(sales, promos, calendar, *chosen), extras=extras)
+    matrix = build_features(build_panel(sales, promos, calendar, *chosen), train_percent, extras)
     return forecasts.holdout_forecasts(matrix, extras=extras, keep=extras)
 
 

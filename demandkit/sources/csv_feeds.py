@@ -54,7 +54,7 @@ SEASON_FEED = Feed("seasons", {"iso_week": "ISO_week", "season": "SEASON"}, lamb
 
 def parse_deliveries(files: DataFrame, feed: Feed, keep: Sequence[str] = ()) -> DataFrame:
     """Parse a table of delivered files (file_id, body), passing on its columns in `keep`."""
-    lines = r"split(replace(regexp_replace(body, '^﻿', ''), '\r\n', '\n'), '\n')"
+    lines = r"split(replace(regexp_replace(body, '^\ufeff', ''), '\r\n', '\n'), '\n')"
     pieces = (
         files.where("body IS NOT NULL")
         .selectExpr("file_id", *keep, f"{lines} AS lines")

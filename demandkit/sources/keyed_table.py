@@ -49,9 +49,12 @@ class KeyedTable:
         A `label` that has been committed before is skipped, so that a step can be repeated after
         a stop. Returns whether anything was written.
         """
-        if label is not None and label in self.labels():
+        label, earlier = label or uuid.uuid4().hex, self.labels()
+        if label in earlier:
             return False
-        self._write(rows, "changes", label or uuid.uuid4().hex, remove_if)
+        self._write(rows, "changes", label, remove_if)
+        if self.key and (len(earlier) + 1) % COMMITS_PER_SNAPSHOT == 0:
+            self._write(self.read(), "snapshot", label)
         return True
 
     def replace(self, keys: DataFrame, rows: DataFrame, label: str | None = None) -> bool:
@@ -102,8 +105,6 @@ class KeyedTable:
         stored.write.parquet(self._path(version))
         if version not in self._versions():
             raise RuntimeError("the output committer must mark finished writes with _SUCCESS")
-        if self.key and kind == "changes" and number % COMMITS_PER_SNAPSHOT == 0:
-            self._write(self.read(), "snapshot", label)
 
     def _versions(self) -> list[_Version]:
         names = folders.finished_subfolders(self.spark, self.folder, "*.*.*.*")

@@ -18,10 +18,12 @@ from pyspark.sql.types import StructType
 from demandkit.session import task_count
 from demandkit.sources import folders
 
-# Spark's CSV defaults trim spaces and confuse empty text with null, which would alter SKU codes.
+# Spark's CSV defaults trim spaces and read empty text as null, which would alter SKU codes. An
+# unquoted empty field is null whatever nullValue is, so that is set to a text that never occurs.
 _CSV = {"header": True, "escape": '"', "lineSep": "\n"}
-_WRITE_OPTIONS = {"csv": _CSV | {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}}
-_READ_OPTIONS = {"csv": _CSV | {"multiLine": True, "nullValue": "￿"}}
+_KEEP_SPACES = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_WRITE_OPTIONS = {"csv": _CSV | _KEEP_SPACES}
+_READ_OPTIONS = {"csv": _CSV | {"multiLine": True, "nullValue": uuid.uuid4().hex}}
 
 
 class Run:

@@ -118,7 +118,7 @@ def _files(rng, header):
             damaged = ["", " ", text + ",", '"' + text, text[:-3], " " + text, lines[0], text + "\r"]
             lines.append(text if rng.random() < 0.85 else rng.choice(damaged))
         end = rng.choice(["\n", "\r\n"])
-        return rng.choice(["", "﻿"]) + end.join(lines) + rng.choice(["", end])
+        return rng.choice(["", "\ufeff"]) + end.join(lines) + rng.choice(["", end])
 
     plain = ",".join(header)
     bodies = [body() for _ in range(12)]

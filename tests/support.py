@@ -3,6 +3,7 @@
 import uuid
 from datetime import date, datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pandas as pd
@@ -11,6 +12,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from demandkit.plans import sql
+from demandkit.sources.keyed_table import KeyedTable
 
 LONG, INT, TEXT, REAL, TIME = pa.int64(), pa.int32(), pa.string(), pa.float64(), pa.timestamp("us")
 DELIVERIES = dict(file_id=LONG, body=TEXT, file_name=TEXT, received_at=TIME)
@@ -63,7 +65,9 @@ def add_file(folder, table, rows):
     path = Path(folder, f"{table}.parquet")
     path.mkdir(parents=True, exist_ok=True)
     content = pa.Table.from_pylist(records, pa.schema(TABLES[table]))
-    pq.write_table(content, path / f"{uuid.uuid4().hex}.parquet")
+    # A running stream must not see the file before it is complete.
+    pq.write_table(content, path / "_incomplete")
+    (path / "_incomplete").rename(path / f"{uuid.uuid4().hex}.parquet")
 
 
 def write_tables(folder, **tables):
@@ -88,6 +92,18 @@ def series_tables(sales, promos=None, seasons=None):
     return dict(weekly_sales=rows(sales), weekly_promos=rows(promos or {}), season_calendar=calendar)
 
 
+def stopping_before(table_name):
+    """A context in which a job is interrupted just before it commits to the named table."""
+    commit = KeyedTable.commit
+
+    def commit_or_stop(table, *arguments, **settings):
+        if Path(table.folder).name == table_name:
+            raise InterruptedError
+        return commit(table, *arguments, **settings)
+
+    return mock.patch.object(KeyedTable, "commit", commit_or_stop)
+
+
 def stated(name, folder):
     """The result of a job according to its SQL statement."""
     with duckdb.connect() as database:
