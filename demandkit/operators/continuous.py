@@ -1,7 +1,7 @@
 """Gap-filled sales and their merge with promotions and seasons, before repeats are resolved.
 
-The panel keeps one row per SKU and week. These two tables keep every copy and every conflicting
-combination, which shows what the panel had to choose from.
+The panel keeps one row per SKU and week. The tables here keep what it leaves out: the weeks
+before a launch, every copy of a row and every conflicting combination.
 """
 
 from pyspark.sql import DataFrame
@@ -9,10 +9,37 @@ from pyspark.sql import functions as F
 
 from demandkit.operators.ordering import scan_in_order
 from demandkit.operators.panel import fill_gaps
-from demandkit.operators.reports import SKU_WEEK, clean_promos, clean_sales, weekly_reports
+from demandkit.operators.reports import (
+    SKU_WEEK,
+    clean_promos,
+    clean_sales,
+    first_sales,
+    weekly_reports,
+)
 from demandkit.operators.week_axis import week_axis
 
 
+def dense_sales(sales: DataFrame) -> DataFrame:
+    """Every SKU in every week of the axis, including the weeks before its launch.
+
+    sales come from the SKU-week's first row, and are 0 where is_reported is false.
+    """
+    axis = week_axis(sales)
+    reported = (
+        first_sales(sales)
+        .groupBy("sku")
+        .agg(F.expr("map_from_entries(collect_list(struct(iso_week, sales))) AS reported"))
+    )
+    blank = axis.selectExpr("map_from_entries(collect_list(struct(iso_week, week_no)))").scalar()
+    return (
+        reported.withColumn("blank", blank)
+        .selectExpr("sku", "explode(map_zip_with(blank, reported, (week, _, sales) -> sales))")
+        .selectExpr(
+            "sku", "key AS iso_week", "value IS NOT NULL AS is_reported", "nvl(value, 0) AS sales"
+        )
+    )
+
+
 def continuous_rows(sales: DataFrame) -> DataFrame:
     """Every sales row from its SKU's first non-zero one on, plus a zero row for each silent week.
 

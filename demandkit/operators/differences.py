@@ -1,8 +1,8 @@
 """Differences of sales at several distances, and which of them each diagnostic looks at."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandkit.operators.series import by_time
@@ -28,12 +28,48 @@ def differenced(series: DataFrame, distances: Sequence[int] = DISTANCES) -> Data
 
     Gives sku, n, d, and the m differences as the array `values`, which may be empty.
     """
+    values = "transform(slice(sales, d + 1, m), (later, i) -> later - sales[i]) AS values"
+    return _by_distance(series, distances).selectExpr("sku", "n", "d", "m", values)
+
+
+def acf_top_lag() -> Column:
+    """The highest autocorrelation lag for m differences."""
+    return F.expr("int(least(ceil(10 * log10(m)), m - 1))")
+
+
+def pacf_top_lag(margins: Mapping[int, int] = PACF_MARGINS) -> Column:
+    """The highest partial autocorrelation lag for n rows at distance d."""
+    cases = " ".join(f"WHEN {d} THEN {margin}" for d, margin in margins.items())
+    return F.expr(f"int(n DIV 2) - CASE d {cases} END")
+
+
+def planned_diagnostics(panel: DataFrame) -> DataFrame:
+    """Which differences each statistic takes of each SKU, and up to which lag, given its length.
+
+    top_lag is null for the unit root test, which chooses its own, and where no lag is in reach.
+    """
+    lengths = panel.where("t = 0").select("sku", "n")
+    statistics = {
+        "adf": (DISTANCES, F.expr("int(NULL)")),
+        "acf": (DISTANCES, acf_top_lag()),
+        "pacf": (list(PACF_MARGINS), pacf_top_lag()),
+    }
+    cells = (
+        cell
+        for name, (distances, top_lag) in statistics.items()
+        for cell in (F.lit(name), F.col("d").isin(*distances), F.when(top_lag >= 1, top_lag))
+    )
+    return (
+        _by_distance(lengths, sorted({*DISTANCES, *PACF_MARGINS}))
+        .select("*", F.stack(F.lit(len(statistics)), *cells).alias("statistic", "used", "top_lag"))
+        .where("used")
+        .select("sku", "n", "statistic", "d", "m", "top_lag")
+    )
+
+
+def _by_distance(series: DataFrame, distances: Sequence[int]) -> DataFrame:
     return (
         series.withColumn("d", F.explode(F.lit(list(distances))))
         .where(f"d < {SEASONAL_DISTANCE} OR n > {SEASONAL_MIN_ROWS}")
         .withColumn("m", F.expr("greatest(n - d, 0)"))
-        .selectExpr(
-            *("sku", "n", "d", "m"),
-            "transform(slice(sales, d + 1, m), (later, i) -> later - sales[i]) AS values",
-        )
     )

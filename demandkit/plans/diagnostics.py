@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandkit.operators import correlograms, outliers, patterns, stationarity, trends
-from demandkit.operators.differences import with_differences
+from demandkit.operators.differences import planned_diagnostics, with_differences
 from demandkit.operators.panel import build_panel
 from demandkit.operators.series import pack_sales
 from demandkit.operators.smoothing import with_ewma
@@ -91,6 +91,11 @@ def lagged_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_differences(sales_panel(spark, data_dir)).drop("t", "n")
 
 
+def diagnostic_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which differences and lags each SKU's length entitles it to in each diagnostic."""
+    return planned_diagnostics(sales_panel(spark, data_dir))
+
+
 def difference_acf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the autocorrelations of every SKU's differences, with their 95% bands."""
     return correlograms.autocorrelations(sales_series(spark, data_dir))

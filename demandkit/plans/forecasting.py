@@ -19,16 +19,20 @@ def forecast_demand(
     data_dir: str,
     output_dir: str | None = None,
     train_percent: float = TRAIN_PERCENT,
+    overlap: bool = True,
 ) -> DataFrame:
-    """Fit a forest and boosted trees per SKU, and write their hold-out forecasts as CSV."""
+    """Fit a forest and boosted trees per SKU, and write their hold-out forecasts as CSV.
+
+    The first hold-out week is also the last training week, unless `overlap` is turned off.
+    """
+    matrix = build_features(full_panel(spark, data_dir), train_percent, overlap=overlap)
     with Run.start(spark, output_dir, "forecast_demand") as run:
-        return write_forecasts(run, full_panel(spark, data_dir), train_percent)
+        return write_forecasts(run, matrix)
 
 
-def write_forecasts(run: Run, panel: DataFrame, train_percent: float) -> DataFrame:
+def write_forecasts(run: Run, matrix: DataFrame) -> DataFrame:
     """Write both models' hold-out forecasts as the CSV table `forecasts`, and return it."""
-    predicted = forecasts.holdout_forecasts(build_features(panel, train_percent))
-    return run.write_by_sku("forecasts", predicted, ["iso_week"], "csv")
+    return run.write_by_sku("forecasts", forecasts.holdout_forecasts(matrix), ["iso_week"], "csv")
 
 
 def forecast_random_forest(

@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from demandkit.operators.features import TRAIN_PERCENT
+from demandkit.operators.features import TRAIN_PERCENT, build_features
 from demandkit.operators.panel import build_panel
 from demandkit.plans.diagnostics import write_diagnostics
 from demandkit.plans.forecasting import write_forecasts
@@ -55,7 +55,7 @@ def _run_on_lines(
         with cached(panel):
             run_together(
                 spark,
-                lambda: write_forecasts(run, panel, train_percent),
+                lambda: write_forecasts(run, build_features(panel, train_percent)),
                 lambda: write_diagnostics(run, panel),
                 lambda: run.write_by_sku("panel", panel, ["t"]),
             )

@@ -1,16 +1,20 @@
 """The panel in the forms that jobs start from, reading only the tables that each form needs."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from demandkit.operators.features import TRAIN_PERCENT, build_features
 from demandkit.operators.panel import build_panel
 from demandkit.operators.series import pack_sales
+from demandkit.session import run_together
 from demandkit.sources.tables import CALENDAR, PROMOS, SALES
 
 
-def read_feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+def read_feeds(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     """Sales, promotions and the season calendar, each checked for its columns and types."""
-    return SALES.read(spark, data_dir), PROMOS.read(spark, data_dir), CALENDAR.read(spark, data_dir)
+    tables = (SALES, PROMOS, CALENDAR)
+    return run_together(spark, *(partial(table.read, spark, data_dir) for table in tables))
 
 
 def full_panel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,17 @@ from demandkit.operators.panel import build_panel
 from demandkit.plans.inputs import model_input, read_feeds
 from demandkit.session import run_together
 from demandkit.sources.runs import Run
-from demandkit.sources.tables import SALES
+from demandkit.sources.tables import PROMOS, SALES
+
+
+def densify_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lay sales out as a full SKU-by-week table, for tools that need series of equal length."""
+    return continuous.dense_sales(SALES.read(spark, data_dir))
+
+
+def distinct_promotions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Key the promotion feed by SKU and drop repeated rows, keeping conflicting flags apart."""
+    return continuous.distinct_promotions(PROMOS.read(spark, data_dir))
 
 
 def continuous_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,3 +67,12 @@ def feature_matrix(
         stored = run.write_by_sku("matrix", matrix, ["t"])
         run.write("model_features", features.model_features(stored))
     return stored.select(columns)
+
+
+def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the columns that each SKU's forest and boosted trees are given, in order."""
+    return (
+        features.model_features(model_input(spark, data_dir))
+        .selectExpr("sku", "model", "posexplode(features) AS (index, feature)")
+        .selectExpr("sku", "model", "index + 1 AS place", "feature")
+    )

@@ -71,14 +71,14 @@ class Run:
     def write_by_sku(
         self, name: str, rows: DataFrame, order: Sequence[str] = (), file_format: str = "parquet"
     ) -> DataFrame:
-        """Like `write`, with each SKU's rows together and in `order` in a file known in advance.
+        """Like `write`, with each SKU's rows in `order` in a folder that follows from its code.
 
-        SKUs are hashed into one folder per task. A folder per SKU would mean millions of files.
+        A folder per SKU would mean millions of files, so SKUs are hashed as the panel hashes them.
+        Rows that come from the panel thus need no shuffle, and give one file per folder.
         """
         buckets = task_count(self.spark)
         (
-            rows.repartition(buckets, "sku")
-            .withColumn("sku_bucket", _bucket(F.col("sku"), buckets))
+            rows.withColumn("sku_bucket", _bucket(F.col("sku"), buckets))
             .sortWithinPartitions("sku_bucket", "sku", *order)
             .write.partitionBy("sku_bucket")
             .save(self._at(name), file_format, **_WRITE_OPTIONS.get(file_format, {}))
