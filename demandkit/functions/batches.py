@@ -21,11 +21,7 @@ def batch_function(returns: str) -> Callable:
     def decorate(compute: Callable[..., pa.Array]) -> Callable[..., Column]:
         @functools.wraps(compute)
         def on_columns(*columns: Column | str, **settings) -> Column:
-            def on_batch(*arrays: pa.Array) -> pa.Array:
-                return compute(*arrays, **settings)
-
-            on_batch.__name__ = compute.__name__
-            return F.arrow_udf(on_batch, returns)(*columns)
+            return _call(functools.partial(compute, **settings), compute.__name__, returns, columns)
 
         return on_columns
 
@@ -36,12 +32,21 @@ def map_series(compute: Callable, returns: str, *columns: Column | str, **settin
     """Call `compute` once per row, with list columns as NumPy arrays and others as scalars."""
     arrow_type = to_arrow_type(DataType.fromDDL(returns))
 
-    def on_batch(*arrays: pa.Array) -> pa.Array:
+    def each_row(*arrays: pa.Array) -> pa.Array:
         inputs = [each_series(a) if pa.types.is_nested(a.type) else a.to_pylist() for a in arrays]
         return pa.array([compute(*row, **settings) for row in zip(*inputs)], arrow_type)
 
-    on_batch.__name__ = compute.__name__
-    return F.arrow_udf(on_batch, returns)(*columns)
+    return _call(each_row, compute.__name__, returns, columns)
+
+
+def _call(compute: Callable, name: str, returns: str, columns: Sequence[Column | str]) -> Column:
+    def on_batch(*arrays: pa.Array) -> pa.Array:
+        return compute(*arrays)
+
+    on_batch.__name__ = name
+    # The functions are repeatable. The flag only keeps the optimizer from copying a call into
+    # the filters on its result, which would do the work twice.
+    return F.arrow_udf(on_batch, returns).asNondeterministic()(*columns)
 
 
 def lengths_of(lists: pa.Array) -> np.ndarray:

@@ -61,20 +61,14 @@ def error_measures(forecast: Column, actual: Column) -> list[Column]:
 def chi_square_tail(statistic: Column, degrees: Column) -> Column:
     """Chance that a chi-square variable with up to 100 `degrees` of freedom exceeds `statistic`.
 
-    With x = statistic / 2, the distribution function is the sum of e^-x x^a / Gamma(a + 1) over
-    a = degrees / 2, degrees / 2 + 1 and so on. Each term follows from the one before it, starting
-    at a = 0 or 1/2. Beyond a statistic of 300 the tail is below double precision.
+    With x = statistic / 2 and a = degrees / 2, the distribution function is
+    e^-x x^a / Gamma(a + 1) * (1 + x/(a + 1) * (1 + x/(a + 2) * (...))). The first factor is built
+    up from a = 0 or 1/2. Beyond a statistic of 300 the tail is below double precision.
     """
-    x, start = statistic / 2, degrees % 2 / 2
-    first = F.exp(-x) * F.when(start == 0, 1.0).otherwise(2 * F.sqrt(x / math.pi))
-
-    def add_term(state: Column, step: Column) -> Column:
-        shape = start + step
-        counted = F.when(shape >= degrees / 2, state.term).otherwise(0.0)
-        return F.struct(
-            (state.term * x / (shape + 1)).alias("term"), (state.total + counted).alias("total")
-        )
-
-    steps = F.sequence(F.lit(0), F.ceil(statistic).cast("int") + 40)
-    summed = F.aggregate(steps, F.struct(first.alias("term"), F.lit(0.0).alias("total")), add_term)
-    return F.when(statistic > 300, 0.0).otherwise(F.greatest(1 - summed.total, F.lit(0.0)))
+    x, a, start = statistic / 2, degrees / 2, degrees % 2 / 2
+    at_start = F.exp(-x) * F.when(start == 0, 1.0).otherwise(2 * F.sqrt(x / math.pi))
+    steps = F.slice(F.sequence(F.lit(1), degrees), 1, a.cast("int"))
+    factor = F.aggregate(steps, at_start, lambda product, k: product * x / (start + k))
+    inside_out = F.sequence(statistic.cast("int") + 40, F.lit(1))
+    nested = F.aggregate(inside_out, F.lit(1.0), lambda inner, k: 1 + inner * x / (a + k))
+    return F.when(statistic > 300, 0.0).otherwise(F.greatest(1 - factor * nested, F.lit(0.0)))

@@ -6,8 +6,11 @@ from itertools import product
 import numpy as np
 
 from demandkit.functions.numbers import TOLERANCE
-from demandkit.operators.correlograms import acf_with_band, durbin_levinson
-from demandkit.operators.stationarity import difference_until_stationary
+from demandkit.functions.time_series import (
+    acf_with_band,
+    difference_until_stationary,
+    durbin_levinson,
+)
 
 ARIMA_FIT = "struct<p int, d int, q int, promo_effect double, one_step array<double>>"
 
@@ -75,7 +78,8 @@ def _one_step(noise: np.ndarray, ar, ma) -> np.ndarray:
 
 def _lagged(values: np.ndarray, lags: int) -> np.ndarray:
     """Columns of `values` delayed by 1..lags rows, with zeros before the start."""
-    return np.append(values, np.zeros(lags))[np.arange(len(values))[:, None] - np.arange(1, lags + 1)]
+    earlier = np.arange(len(values))[:, None] - np.arange(1, lags + 1)
+    return np.append(values, np.zeros(lags))[earlier]
 
 
 def _dies_out(weights: np.ndarray) -> bool:

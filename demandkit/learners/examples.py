@@ -25,14 +25,12 @@ class Examples(NamedTuple):
 
     @classmethod
     def of(cls, lists: pa.Array, n_numeric: int | None = None) -> "Examples":
-        """Read non-empty lists of struct<sales, season_code, features array<double>>.
+        """Read non-empty lists of struct<sales, season_code, then the numeric features>.
 
         With `n_numeric`, only that many leading features are used.
         """
-        rows = lists.flatten()
-        numeric = rows.field("features").flatten().to_numpy().reshape(len(rows), -1)
-        level, sales = rows.field("season_code").to_numpy(), rows.field("sales").to_numpy()
-        return cls(lengths_of(lists), numeric[:, :n_numeric], level, sales)
+        sales, level, *numeric = (field.to_numpy() for field in lists.flatten().flatten())
+        return cls(lengths_of(lists), np.column_stack(numeric[:n_numeric]) * 1.0, level, sales)
 
     @property
     def series(self) -> np.ndarray:

@@ -13,9 +13,11 @@ from demandkit.operators.reports import (
     clean_sales,
     first_promos,
     has_key,
+    launch_weeks,
     week_seasons,
 )
 from demandkit.operators.week_axis import week_axis
+from demandkit.session import splittable
 
 FEED_KEYS = {"sales": ["sku", "iso_week"], "promo": ["ean", "iso_week"], "season": ["iso_week"]}
 
@@ -88,12 +90,12 @@ def repeated_weeks(sales: DataFrame) -> DataFrame:
             F.expr("sum(sales * n_rows) AS total_sales"),
             F.expr("min_by(sales, IF(sales != 0, first_row, NULL)) AS opening"),
         )
-        .selectExpr("*", "min(nvl2(opening, iso_week, NULL)) OVER (PARTITION BY sku) AS launch")
         .where("n_rows >= 2")
+        .join(launch_weeks(sales), "sku")
         .selectExpr(
-            "* EXCEPT (opening, launch)",
-            """CASE WHEN iso_week = launch THEN opening
-                    WHEN iso_week > launch THEN first_sales END AS kept_sales""",
+            "* EXCEPT (opening, launch_week)",
+            """CASE WHEN iso_week = launch_week THEN opening
+                    WHEN iso_week > launch_week THEN first_sales END AS kept_sales""",
         )
         .withColumn("dropped_sales", F.expr("total_sales - coalesce(kept_sales, 0)"))
     )
@@ -137,11 +139,7 @@ def lost_promotions(sales: DataFrame, promos: DataFrame) -> DataFrame:
     decide this without building the panel.
     """
     axis = week_axis(sales)
-    launches = (
-        clean_sales(sales)
-        .groupBy("sku")
-        .agg(F.expr("min(IF(sales != 0, iso_week, NULL)) AS launch"), F.lit(True).alias("known"))
-    )
+    launches = launch_weeks(sales).withColumn("known", F.lit(True))
     return (
         first_promos(promos)
         .where("promo_flag != 0")
@@ -151,9 +149,9 @@ def lost_promotions(sales: DataFrame, promos: DataFrame) -> DataFrame:
         .selectExpr(
             *("sku AS ean", "iso_week", "promo_flag", "n_rows"),
             """CASE WHEN known IS NULL THEN 'unknown_sku'
-                    WHEN launch IS NULL THEN 'never_sold'
+                    WHEN launch_week IS NULL THEN 'never_sold'
                     WHEN iso_week > last_week THEN 'future'
-                    WHEN iso_week < launch THEN 'before_launch'
+                    WHEN iso_week < launch_week THEN 'before_launch'
                     WHEN week_no IS NULL THEN 'week_absent' END AS reason""",
         )
         .where("reason IS NOT NULL")
@@ -166,20 +164,21 @@ def plain_code(code: Column) -> Column:
 
 
 def code_variants(sales: DataFrame, promos: DataFrame) -> DataFrame:
-    """Codes that share their `plain_code` with another; main_code is the one with most sales rows."""
+    """Codes that share their `plain_code` with another; main_code has most sales rows."""
     codes = (
         sales.selectExpr("sku AS code", "true AS in_sales")
         .unionByName(promos.selectExpr("ean AS code", "false AS in_sales"))
         .where("code IS NOT NULL")
         .groupBy("code")
         .agg(F.expr("count_if(in_sales) AS sales_rows"), F.expr("count(*) AS n_rows"))
-        .withColumn("plain_code", plain_code(F.col("code")))
+        # Declared as never null, so that the join's null check isn't pushed down to every raw row.
+        .withColumn("plain_code", F.coalesce(plain_code(F.col("code")), F.lit("")))
     )
     shared = (
         codes.groupBy("plain_code")
         .agg(F.expr("min(struct(-sales_rows, code)).code AS main_code"), F.count("*").alias("n"))
         .where("n > 1")
     )
-    return codes.join(shared, "plain_code").selectExpr(
+    return codes.join(splittable(shared), "plain_code").selectExpr(
         "code", "plain_code", "main_code", "sales_rows", "n_rows - sales_rows AS promo_rows"
     )

@@ -13,10 +13,12 @@ from demandkit.operators.reports import (
     SKU_WEEK,
     clean_promos,
     clean_sales,
-    first_sales,
+    first_by,
+    launch_weeks,
     weekly_reports,
 )
 from demandkit.operators.week_axis import week_axis
+from demandkit.session import splittable
 
 
 def dense_sales(sales: DataFrame) -> DataFrame:
@@ -24,20 +26,16 @@ def dense_sales(sales: DataFrame) -> DataFrame:
 
     sales come from the SKU-week's first row, and are 0 where is_reported is false.
     """
-    axis = week_axis(sales)
-    reported = (
-        first_sales(sales)
-        .groupBy("sku")
-        .agg(F.expr("map_from_entries(collect_list(struct(iso_week, sales))) AS reported"))
-    )
-    blank = axis.selectExpr("map_from_entries(collect_list(struct(iso_week, week_no)))").scalar()
-    return (
-        reported.withColumn("blank", blank)
-        .selectExpr("sku", "explode(map_zip_with(blank, reported, (week, _, sales) -> sales))")
-        .selectExpr(
-            "sku", "key AS iso_week", "value IS NOT NULL AS is_reported", "nvl(value, 0) AS sales"
-        )
+    axis, rows = week_axis(sales), clean_sales(sales).select(*SKU_WEEK, "row_no", "sales")
+    first_week = axis.select(F.min("iso_week")).scalar()
+    starts = rows.select("sku").distinct().withColumn("iso_week", first_week)
+    reports = (
+        rows.unionByName(starts, allowMissingColumns=True)
+        .groupBy(SKU_WEEK)
+        .agg(*first_by("row_no", "sales"))
+        .withColumn("opening_sales", F.zeroifnull("sales"))
     )
+    return fill_gaps(reports, axis).selectExpr(*SKU_WEEK, "isnotnull(row_no) is_reported", "sales")
 
 
 def continuous_rows(sales: DataFrame) -> DataFrame:
@@ -79,9 +77,22 @@ def attach_promos_and_seasons(rows: DataFrame, promos: DataFrame, calendar: Data
 
 
 def _first_and_later_copies(sales: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows that the panel keeps, and the source rows that follow them in the same week."""
-    columns = [*SKU_WEEK, "row_no", "sales"]
-    first = fill_gaps(weekly_reports(sales), week_axis(sales)).select(columns)
-    kept = first.selectExpr(*SKU_WEEK, "row_no AS kept_row_no")
-    later = clean_sales(sales).join(kept, SKU_WEEK).where("row_no > kept_row_no").select(columns)
-    return first, later
+    """The rows that the panel keeps, and the source rows that follow them in the same week.
+
+    Few SKU-weeks are repeated, so only those are looked up among the source rows.
+    """
+    columns, rows = [*SKU_WEEK, "row_no", "sales"], clean_sales(sales)
+    repeated = (
+        rows.groupBy(SKU_WEEK)
+        .agg(
+            F.expr("count(*) AS n_rows"),
+            F.expr("min(row_no) AS first_row"),
+            F.expr("min(IF(sales != 0, row_no, NULL)) AS opening_row"),
+        )
+        .where("n_rows > 1")
+        .join(launch_weeks(sales), "sku")
+        .where("iso_week >= launch_week")
+        .selectExpr(*SKU_WEEK, "IF(iso_week = launch_week, opening_row, first_row) AS kept_row")
+    )
+    later = rows.join(splittable(repeated), SKU_WEEK).where("row_no > kept_row").select(columns)
+    return fill_gaps(weekly_reports(sales), week_axis(sales)).select(columns), later

@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from demandkit.functions.batches import as_lists, batch_function, chunks, each_series, map_series
 from demandkit.functions.numbers import TOLERANCE, chi_square_tail, finite
-from demandkit.operators.differences import DISTANCES, PACF_MARGINS, differenced
-
-# The 97.5% point of the standard normal distribution, for two-sided 95% bands.
-Z_95 = 1.959964
-
-_VARIES = f"array_max(values) - array_min(values) >= {TOLERANCE}"
+from demandkit.functions.time_series import Z_95, acf_of, acf_with_band, durbin_levinson, varies
+from demandkit.operators.differences import (
+    DISTANCES,
+    PACF_MARGINS,
+    acf_top_lag,
+    differenced,
+    pacf_top_lag,
+)
 
 
 def autocorrelations(series: DataFrame, distances: Sequence[int] = DISTANCES) -> DataFrame:
@@ -22,21 +24,22 @@ def autocorrelations(series: DataFrame, distances: Sequence[int] = DISTANCES) ->
 
     Differences that don't vary give no rows.
     """
-    return _correlograms(series, distances).selectExpr(
-        "sku", "d", "posexplode(arrays_zip(acf, band)) AS (lag, point)"
-    ).select("sku", "d", "lag", "point.*")
+    points = _correlograms(series, distances).selectExpr("*", "posexplode(acf) AS (lag, value)")
+    return points.selectExpr("sku", "d", "lag", "value AS acf", "band[lag] AS band")
 
 
 def white_noise_screen(series: DataFrame, distances: Sequence[int] = DISTANCES) -> DataFrame:
     """One row per correlogram: which lags stand out, and the Ljung-Box test over all of them."""
     return (
         _correlograms(series, distances)
+        .where("size(acf) > 0")
         .selectExpr("*", "sequence(1, size(acf) - 1) AS lags", "size(acf) - 1 AS n_lags")
-        .selectExpr("*", "array_max(transform(lags, k -> abs(acf[k]))) AS peak")
         .selectExpr(
             "*",
             "size(filter(lags, k -> abs(acf[k]) > band[k])) AS significant_lags",
-            f"array_min(filter(lags, k -> abs(acf[k]) >= peak - {TOLERANCE})) AS strongest_lag",
+            f"""aggregate(lags, 0D, (peak, k) -> greatest(peak, abs(acf[k])),
+                          peak -> filter(lags, k -> abs(acf[k]) >= peak - {TOLERANCE})[0])
+                AS strongest_lag""",
             """aggregate(lags, 0D, (total, k) -> total + acf[k] * acf[k] / (m - k)) * m * (m + 2)
                AS ljung_box""",
         )
@@ -58,11 +61,10 @@ def partial_autocorrelations(
     less biased at low lags but unstable at high ones, where pacf can leave -1..1, and is null if
     the equations have no solution. Differences that are too short or don't vary give no rows.
     """
-    margin = F.create_map(*(F.lit(part) for pair in margins.items() for part in pair))[F.col("d")]
     return (
         differenced(series, list(margins))
-        .withColumn("top_lag", F.expr("int(n DIV 2)") - margin)
-        .where(f"top_lag >= 1 AND {_VARIES}")
+        .withColumn("top_lag", pacf_top_lag(margins))
+        .where("top_lag >= 1")
         .select(
             *("sku", "d", "m"),
             F.posexplode(_partial("values", "top_lag", adjusted=adjusted)).alias("lag", "pacf"),
@@ -75,50 +77,25 @@ def partial_autocorrelations(
 
 
 def _correlograms(series: DataFrame, distances: Sequence[int]) -> DataFrame:
-    top_lag = F.expr("int(least(ceil(10 * log10(m)), m - 1))")
     returns = "struct<acf array<double>, band array<double>>"
     return (
         differenced(series, distances)
-        .where(_VARIES)
-        .withColumn("correlogram", map_series(acf_with_band, returns, "values", top_lag))
+        .where("m >= 2")
+        .withColumn("correlogram", map_series(acf_with_band, returns, "values", acf_top_lag()))
         .select("sku", "d", "m", "correlogram.*")
     )
 
 
-def acf_of(values: np.ndarray, top_lag: int) -> np.ndarray:
-    """Autocorrelations of a varying series at lags 0..top_lag, around its overall mean."""
-    centred = (values - values.mean()) / np.ptp(values)
-    products = np.correlate(np.append(centred, np.zeros(top_lag)), centred)
-    return products / products[0]
-
-
-def acf_with_band(values: np.ndarray, top_lag: int) -> tuple[np.ndarray, np.ndarray]:
-    """`acf_of`, and the band at each lag given the correlations before it."""
-    acf = acf_of(values, top_lag)
-    variance = (2 * np.cumsum(acf[:-1] ** 2) - 1) / len(values)
-    return acf, np.append(0.0, Z_95 * np.sqrt(variance))
-
-
-def durbin_levinson(acf: np.ndarray) -> np.ndarray:
-    """Partial autocorrelations from autocorrelations, with a lag per row and a series per column."""
-    pacf, weights, variance = np.ones_like(acf), np.zeros_like(acf), acf[0].copy()
-    with np.errstate(all="ignore"):
-        for lag in range(1, len(acf)):
-            explained = np.einsum("ks,ks->s", weights[1:lag], acf[lag - 1 : 0 : -1])
-            pacf[lag] = weights[lag] = (acf[lag] - explained) / variance
-            weights[1:lag] -= pacf[lag] * weights[lag - 1 : 0 : -1]
-            variance *= 1 - pacf[lag] ** 2
-    return pacf
-
-
 @batch_function("array<double>")
 def _partial(values: pa.Array, top_lags: pa.Array, *, adjusted: bool) -> pa.Array:
-    counts, results = top_lags.to_numpy() + 1, []
+    series = each_series(values)
+    counts, results = (top_lags.to_numpy() + 1) * [varies(x) for x in series], []
     for chunk in chunks(counts, 25_000):
-        wanted = np.arange(counts[chunk].max()) < counts[chunk, None]
+        wanted = np.arange(counts[chunk].max(initial=1)) < counts[chunk, None]
         acf = np.zeros(wanted.shape[::-1])
-        for column, (x, count) in enumerate(zip(each_series(values[chunk]), counts[chunk])):
-            scale = len(x) / (len(x) - np.arange(count)) if adjusted else 1
-            acf[:count, column] = acf_of(x, count - 1) * scale
+        for column, (x, count) in enumerate(zip(series[chunk], counts[chunk])):
+            if count:
+                scale = len(x) / (len(x) - np.arange(count)) if adjusted else 1
+                acf[:count, column] = acf_of(x, count - 1) * scale
         results.append(durbin_levinson(acf).T[wanted])
     return as_lists(np.concatenate(results), counts)

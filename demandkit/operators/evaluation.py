@@ -77,7 +77,7 @@ def flag_exceptions(forecasts: DataFrame, deviations: float = 2) -> DataFrame:
         .selectExpr(
             *("sku", "iso_week", "sales", "promo_flag", "allowance"),
             *("predicted_rf", "predicted_xgb"),
-            "CASE WHEN above > 0 THEN 'above' WHEN below > 0 THEN 'below' ELSE 'normal' END verdict",
+            "IF(above > 0, 'above', IF(below > 0, 'below', 'normal')) AS verdict",
             "greatest(above, below, 0) AS excess",
         )
     )

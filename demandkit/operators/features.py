@@ -19,8 +19,8 @@ def build_features(
     extras: Sequence[str] = (),
     overlap: bool = True,
 ) -> DataFrame:
-    """Add all that the models need to the panel. `extras` are its further numeric features."""
-    matrix = with_split(with_lags(with_season_levels(panel)), train_percent, overlap)
+    """Add lags and the split to the panel, and mark what is missing in them and in `extras`."""
+    matrix = with_split(with_lags(panel), train_percent, overlap)
     return mark_missing(matrix, [*LAG_COLUMNS, *extras])
 
 
@@ -55,19 +55,12 @@ def mark_missing(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.withColumns({name: F.coalesce(finite(rows[name]), marker) for name in columns})
 
 
-def with_season_levels(panel: DataFrame) -> DataFrame:
-    """Code seasons per SKU, so that no list of seasons has to be gathered over all SKUs.
+def levels_among(seasons: Column) -> Column:
+    """A SKU's season levels: the set of its `seasons` in order, less the first, which is the base.
 
-    season_levels are the SKU's seasons in order, without the first, which is the base. The row's
-    season_code is its season's place among them, from 1, and 0 for the base or a null season.
+    Each SKU has its own levels, so no list of seasons has to be gathered over all SKUs.
     """
-    return (
-        panel.withColumn("season_levels", F.collect_set("season").over(whole_series()))
-        .withColumn(
-            "season_levels", F.expr("slice(sort_array(season_levels), 2, size(season_levels))")
-        )
-        .withColumn("season_code", season_code(F.col("season")))
-    )
+    return F.slice(F.sort_array(seasons), 2, F.size(seasons))
 
 
 def season_code(season: Column) -> Column:
@@ -76,12 +69,17 @@ def season_code(season: Column) -> Column:
 
 
 def with_season_dummies(matrix: DataFrame) -> DataFrame:
-    """Spell out season_code as season_dummies, one 0 or 1 per level, n_levels and season_level."""
-    return matrix.selectExpr(
-        "*",
-        "transform(season_levels, (level, index) -> int(index + 1 = season_code)) season_dummies",
-        "size(season_levels) AS n_levels",
-        "IF(season_code > 0, season, NULL) AS season_level",
+    """Add season_levels, n_levels, a 0 or 1 for each as season_dummies, and the row's own level."""
+    return (
+        matrix.withColumn("seasons", F.collect_set("season").over(whole_series()))
+        .withColumn("season_levels", levels_among(F.col("seasons")))
+        .withColumns({"code": season_code(F.col("season")), "n_levels": F.size("season_levels")})
+        .selectExpr(
+            "* EXCEPT (seasons, code)",
+            "IF(code > 0, season, NULL) AS season_level",
+            """IF(code > 0, array_repeat(0, code - 1) || array(1), array())
+               || array_repeat(0, n_levels - code) AS season_dummies""",
+        )
     )
 
 
@@ -96,8 +94,8 @@ def feature_names(model: str, extras: Sequence[str] = ()) -> Column:
     return F.concat(numeric, F.expr("transform(season_levels, level -> 'season_' || level)"))
 
 
-def model_features(matrix: DataFrame, extras: Sequence[str] = ()) -> DataFrame:
-    """One row per SKU and model with the names of its features."""
+def model_features(series: DataFrame, extras: Sequence[str] = ()) -> DataFrame:
+    """From (sku, season_levels) to one row per SKU and model with the names of its features."""
     per_model = (part for m in ("rf", "xgb") for part in (F.lit(m), feature_names(m, extras)))
     listing = F.stack(F.lit(2), *per_model).alias("model", "features")
-    return matrix.where("t = 0").select("sku", listing)
+    return series.select("sku", listing)

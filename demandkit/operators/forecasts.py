@@ -13,23 +13,41 @@ from pyspark.sql import functions as F
 from demandkit.functions.numbers import array_total, finalize_prediction
 from demandkit.learners.boosting import Boosting, boosted_forecast
 from demandkit.learners.forest import Forest, forest_forecast, forest_importance
-from demandkit.operators.features import feature_names, numeric_features
+from demandkit.operators.features import feature_names, levels_among, numeric_features, season_code
 from demandkit.operators.series import in_order
 
 MODELS = ("rf", "xgb")
 IMPORTANCE_FOREST = Forest(trees=200, min_split_rows=2, all_columns=True)
 
 
-def examples(where: str = "true", extras: Sequence[str] = ()) -> Column:
-    """Aggregate: a SKU's feature rows that meet `where`, in the form that the learners read."""
-    features = ", ".join(f"double(`{name}`)" for name in numeric_features("xgb", extras))
-    return in_order("sales", "season_code", f"array({features}) AS features", where=where)
+def pack_series(
+    matrix: DataFrame, features: Sequence[str] = (), keep: Sequence[str] = (), **figures: Column
+) -> DataFrame:
+    """One row per SKU: its season_levels, the aggregates in `figures`, and two lists by t.
+
+    `weeks` holds iso_week, sales, season and the columns in `features` and `keep`. `history` holds
+    the same rows as the learners read them: sales, the season's code and the `features`.
+    """
+    fields = dict.fromkeys(["iso_week", "sales", "season", *features, *keep])
+    weeks = in_order(*(f"`{name}`" for name in fields if name != "t"))
 
+    def as_example(week: Column) -> Column:
+        numbers = (week[name].cast("double").alias(f"x{i}") for i, name in enumerate(features))
+        return F.struct(week.sales, season_code(week.season).alias("season_code"), *numbers)
 
-def pack_series(matrix: DataFrame, **lists: Column) -> DataFrame:
-    """One row per SKU with its season_levels and the given aggregates."""
-    levels = F.expr("max(IF(t = 0, season_levels, NULL)) AS season_levels")
-    return matrix.groupBy("sku").agg(levels, *(rows.alias(name) for name, rows in lists.items()))
+    figures |= {"weeks": weeks, "season_levels": levels_among(F.collect_set("season"))}
+    series = matrix.groupBy("sku").agg(*(figure.alias(name) for name, figure in figures.items()))
+    return series.withColumn("history", F.transform("weeks", as_example))
+
+
+def split_series(matrix: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """`pack_series` with `history` cut into `train` and `test`, and `weeks` cut like `test`."""
+    sizes = {f"n_{part}": F.expr(f"int(count_if(is_{part}))") for part in ("train", "test")}
+    return pack_series(matrix, features, keep, **sizes).selectExpr(
+        *("sku", "season_levels", "n_train", "n_test", "slice(history, 1, n_train) AS train"),
+        "slice(history, -greatest(n_test, 1), n_test) AS test",
+        "slice(weeks, -greatest(n_test, 1), n_test) AS weeks",
+    )
 
 
 def holdout_forecasts(
@@ -46,14 +64,9 @@ def holdout_forecasts(
     actual lags, so theirs is a one-step forecast. Gives sku, iso_week, sales, the matrix columns
     in `keep`, and predicted_<model>.
     """
-    carried = [f"`{name}`" for name in keep if name != "t"]
-    series = pack_series(
-        matrix,
-        train=examples("is_train", extras),
-        test=examples("is_test", extras),
-        weeks=in_order("iso_week", "sales", *carried, where="is_test"),
-    )
-    predicted = _predict(series.where("size(test) > 0"), models, extras, forest, boosting)
+    features = numeric_features("xgb" if "xgb" in models else "rf", extras)
+    series = split_series(matrix, features, keep).where("n_test > 0")
+    predicted = _predict(series, models, extras, forest, boosting)
     return predicted.select("sku", "iso_week", "sales", *keep, *(f"predicted_{m}" for m in models))
 
 
@@ -62,9 +75,9 @@ def rolling_backtest(matrix: DataFrame, folds: int = 4, fold_weeks: int = 13) ->
 
     Fold 1 is the latest. All series end in the same week, so blocks are counted from their ends.
     """
-    series = pack_series(matrix, history=examples(), weeks=in_order("iso_week", "sales"))
     fits = (
-        series.withColumn("fold", F.expr(f"explode(sequence(1, {folds}))"))
+        pack_series(matrix, numeric_features("xgb"))
+        .withColumn("fold", F.expr(f"explode(sequence(1, {folds}))"))
         .withColumn("train_rows", F.expr(f"size(history) - fold * {fold_weeks}"))
         .where("train_rows > 0")
         .withColumns(
@@ -111,7 +124,7 @@ def rank_features(matrix: DataFrame, settings: Forest = IMPORTANCE_FOREST) -> Da
         lambda share, name: F.struct((-F.rint(share * 100)).alias("points"), name.alias("name")),
     )
     return (
-        pack_series(matrix, train=examples("is_train"))
+        split_series(matrix, numeric_features("rf"))
         .withColumn("shares", shares)
         .select("sku", F.posexplode(F.sort_array(scored)).alias("index", "feature"))
         .selectExpr(
@@ -151,17 +164,17 @@ def compare_boosting_settings(
 
     ranking = Window.partitionBy("sku").orderBy("rmse", "rounds", "max_depth", "rate_pct")
     return (
-        pack_series(matrix, history=examples("is_train"))
-        .where("size(history) >= 2")
-        .selectExpr("*", "int(size(history) * 7 DIV 10) AS fit_rows")
-        .selectExpr("*", "size(history) - fit_rows AS check_rows")
+        split_series(matrix, numeric_features("xgb"))
+        .where("n_train >= 2")
+        .selectExpr("*", "int(n_train * 7 DIV 10) AS fit_rows", "n_train - fit_rows AS check_rows")
         .selectExpr(
-            "*",
-            "slice(history, 1, fit_rows) AS train",
-            "slice(history, fit_rows + 1, check_rows) AS test",
+            *("sku", "fit_rows", "check_rows"),
+            "slice(train.sales, fit_rows, check_rows) AS previous",
+            "slice(train, fit_rows + 1, check_rows) AS test",
+            "slice(train, 1, fit_rows) AS train",
         )
         .withColumns(fits)
-        .withColumn("naive_rmse", rmse(F.expr("slice(history.sales, fit_rows, check_rows)")))
+        .withColumn("naive_rmse", rmse(F.col("previous")))
         .select("*", F.inline(F.array(*trials)))
         .select(
             *("sku", "max_depth", "rate_pct", "rounds", "fit_rows", "check_rows"),

@@ -7,21 +7,17 @@ from demandkit.functions.batches import map_series
 from demandkit.functions.numbers import finalize_prediction, non_negative
 from demandkit.learners.arima import ARIMA_FIT, fit_arima
 from demandkit.learners.ridge import ridge_forecast
-from demandkit.operators.features import LAG_COLUMNS
-from demandkit.operators.forecasts import examples, pack_series
+from demandkit.operators.features import LAG_COLUMNS, numeric_features
+from demandkit.operators.forecasts import split_series
 from demandkit.operators.series import in_order
 
 
 def ridge_forecasts(matrix: DataFrame, penalty: float = 1.0) -> DataFrame:
     """Predict test rows from promotion, season and lags, fitted on training rows with all lags."""
     return (
-        pack_series(
-            matrix,
-            train=examples(f"is_train AND t >= {len(LAG_COLUMNS)}"),
-            test=examples("is_test"),
-            weeks=in_order("iso_week", "sales", where="is_test"),
-        )
-        .where("size(train) > 0 AND size(test) > 0")
+        split_series(matrix, numeric_features("xgb"))
+        .where(f"n_train > {len(LAG_COLUMNS)} AND n_test > 0")
+        .withColumn("train", F.expr(f"slice(train, {len(LAG_COLUMNS) + 1}, n_train)"))
         .withColumn("path", ridge_forecast("train", "test", penalty=penalty))
         .selectExpr("*", "posexplode(weeks) AS (place, week)")
         .select(

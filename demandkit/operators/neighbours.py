@@ -3,7 +3,7 @@
 Comparing all pairs is out of the question for a large assortment. Instead some SKUs serve as
 anchors, every SKU joins the cells of its nearest few anchors, and it is compared only within those
 cells, whose size is bounded. An exact search for a small panel of SKUs measures how good the
-answer is; the search is repeated with new anchors, keeping the best so far, until it is good enough.
+answer is. Until it is good enough, the search is repeated with new anchors, keeping the best.
 """
 
 import math
@@ -18,13 +18,14 @@ from pyspark.sql import functions as F
 from demandkit.functions.batches import as_lists, batch_function, chunks
 from demandkit.operators.profiles import with_shape
 from demandkit.operators.series import pack_sales
-from demandkit.session import run_together, task_count
+from demandkit.session import run_together, splittable, task_count
 from demandkit.sources.folders import materialize, no_rows
 
 # Bounds on what the coordinating process and one task hold, whatever the assortment's size.
 MAX_ANCHORS, CELL_SIZE, AUDITED_SKUS = 16_384, 2048, 400
 CELLS_PER_SKU = 4
 
+_PAIRS = "sku string, distance double, similar_sku string"
 _FOUND = "sku string, neighbours array<struct<distance double, similar_sku string>>"
 
 
@@ -42,6 +43,8 @@ def similar_skus(
     rows lie within `slack` of their SKU's true top-th correlation. Flat and shorter series take
     no part.
     """
+    if not (0 < recall <= 1 and slack >= 0):
+        raise ValueError("recall must lie above 0 and at most 1, and slack must not be negative")
     recent = pack_sales(panel.where(f"n >= {weeks} AND t >= n - {weeks}"))
     shapes = materialize(with_shape(recent, "sales").select("sku", "shape"))
     n_skus = shapes.count()
@@ -54,7 +57,7 @@ def similar_skus(
             lambda: _improve(found, shapes, n_skus, top, cell_size, attempt=0),
         )
         attempt = 1
-        while not _good_enough(found, bars, n_skus * top, slack, recall):
+        while _recall(found, bars, n_skus * top, slack) < recall:
             found, attempt = _improve(found, shapes, n_skus, top, cell_size, attempt), attempt + 1
     return found.selectExpr("sku", "posexplode(neighbours) AS (index, other)").selectExpr(
         "sku", "index + 1 AS place", "other.similar_sku", "-other.distance AS correlation"
@@ -76,13 +79,13 @@ def _improve(
     # A crowded cell, as when many SKUs have one shape, is dealt into parts. Its members are all
     # near each other, and each attempt deals anew.
     crowded = members.groupBy("cell").count().where(f"count > {cell_size}")
-    parts = f"coalesce(ceil(count / {cell_size}), 1)"
+    part = f"pmod(xxhash64(sku, cell, {attempt}), coalesce(ceil(count / {cell_size}), 1)) AS part"
     candidates = (
-        members.join(crowded, "cell", "left")
-        .selectExpr("sku", "shape", "cell", f"pmod(xxhash64(sku, cell, {attempt}), {parts}) AS part")
+        members.join(splittable(crowded), "cell", "left")
+        .selectExpr("sku", "shape", "cell", part)
         .repartition(task_count(shapes.sparkSession), "cell", "part")
         .groupBy("cell", "part")
-        .applyInArrow(lambda cell: _nearest(cell, top), "sku string, distance double, similar_sku string")
+        .applyInArrow(lambda cell: _nearest(cell, top), _PAIRS)
     )
     ranked = "sort_array(collect_list(struct(distance, similar_sku)))"
     return materialize(
@@ -117,31 +120,34 @@ def _exact_bars(shapes: DataFrame, n_skus: int, top: int) -> DataFrame:
     )
 
 
-def _good_enough(found: DataFrame, bars: DataFrame, n_rows: int, slack: float, recall: float) -> bool:
-    """Whether every SKU has all its neighbours, and enough of the audited ones are close enough."""
+def _recall(found: DataFrame, bars: DataFrame, n_rows: int, slack: float) -> float:
+    """The share of audited rows that are close enough; 0 while any SKU lacks a neighbour."""
     rows, share = (
         found.join(F.broadcast(bars), "sku", "left")
         .selectExpr("bar", "inline(neighbours)")
         .selectExpr("count(*)", f"avg(int(-distance >= bar - {slack} - 1e-9))")
         .first()
     )
-    return rows == n_rows and share >= recall
+    return share if rows == n_rows else 0.0
 
 
 def _draw(shapes: DataFrame, n_skus: int, count: int, seed: int) -> pa.Table:
     """Up to `count` SKUs, picked by a hash of their code so that reruns agree."""
     lot = f"pmod(xxhash64(sku, {seed}), {n_skus})"
-    return shapes.where(f"{lot} < {2 * count + 50}").orderBy(F.expr(lot), "sku").limit(count).toArrow()
+    shortlist = shapes.where(f"{lot} < {2 * count + 50}")
+    return shortlist.orderBy(F.expr(lot), "sku").limit(count).toArrow()
 
 
 @batch_function("array<bigint>")
 def _cells(shapes: pa.Array, *, anchors: np.ndarray, planes: np.ndarray) -> pa.Array:
-    """Each shape's nearest anchors, refined by the side of each plane through them that it is on."""
+    """Each shape's nearest anchors, refined by its side of each plane through the anchor."""
     count, results = min(CELLS_PER_SKU, len(anchors)), []
     for chunk in chunks(np.full(len(shapes), len(anchors)), 1_000_000):
         points = _matrix(shapes[chunk])
-        nearest = (points @ anchors.T).argpartition(-count)[:, -count:]
-        offsets = points[:, None] - anchors[nearest] * np.einsum("pd,pkd->pk", points, anchors[nearest])[..., None]
+        likeness = points @ anchors.T
+        nearest = likeness.argpartition(-count)[:, -count:]
+        along = np.take_along_axis(likeness, nearest, axis=1)[..., None] * anchors[nearest]
+        offsets = points[:, None] - along
         sides = (offsets @ planes.T > 0) @ (1 << np.arange(len(planes)))
         results.append((nearest + sides * len(anchors)).ravel())
     return as_lists(np.concatenate(results), [count] * len(shapes))

@@ -24,8 +24,9 @@ def scan_in_order(
     A plain window would send a whole group to one task. Here the rows are cut into even, sorted
     blocks, each block is scanned on its own, and only groups that cross a cut are then mended.
     """
-    cut = rows.repartitionByRange(task_count(rows.sparkSession), *keys, *order)
-    # The cuts come from a sample, so they are written down before anything relies on them.
+    # Choosing the cuts takes an extra pass and a random sample, so the rows are written down
+    # before it, and the cuts after it.
+    cut = materialize(rows).repartitionByRange(task_count(rows.sparkSession), *keys, *order)
     blocks = materialize(cut.withColumn("block", F.spark_partition_id()))
 
     amounts = {"position": F.lit(1)} | ({"running_total": F.col(running)} if running else {})

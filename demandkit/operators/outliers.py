@@ -1,36 +1,42 @@
 """Finding and capping unusual weeks: box plots per season, and limits in standard deviations."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandkit.functions.batches import map_series
 from demandkit.functions.numbers import TOLERANCE, clamp, sorted_quantile
 from demandkit.operators.series import pack_sales, whole_series
 
+CAPS = {"capped_3sd": 3, "capped_2sd": 2}
 # Fences lie this many interquartile ranges outside the box.
 FENCE_DISTANCE = 1.5
 
 
-def capped_sales(deviations: float, measured_on: str = "true") -> Column:
-    """Sales limited to the SKU's mean +/- that many sample standard deviations, in one pass.
+def with_caps(
+    panel: DataFrame, deviations: Mapping[str, float] = CAPS, measured_on: str = "true"
+) -> DataFrame:
+    """Add each named column: sales limited to the SKU's mean +/- that many sample deviations.
 
-    Mean and deviation come from the SKU's rows that meet `measured_on`. With fewer than two such
-    rows nothing is capped.
+    Mean and deviation are taken once, from the SKU's rows that meet `measured_on`. With fewer than
+    two such rows nothing is capped.
     """
-    measured, series = F.expr(f"IF({measured_on}, sales, NULL)"), whole_series()
-    deviation = F.stddev_samp(measured).over(series)
+    measured = f"IF({measured_on}, sales, NULL)"
+    figures = {"mean": F.avg, "deviation": F.stddev_samp, "lowest": F.min}
     # The computed mean of equal values can differ from them in the last digit.
-    centre = F.when(deviation > 0, F.avg(measured).over(series))
-    centre = centre.otherwise(F.min(measured).over(series))
-    return clamp(F.col("sales"), centre, deviations * deviation)
-
-
-def with_caps(panel: DataFrame, deviations: Sequence[int] = (3, 2)) -> DataFrame:
-    """Add capped_<k>sd for each number of deviations."""
-    return panel.withColumns({f"capped_{k}sd": capped_sales(k) for k in deviations})
+    centre = F.expr("IF(deviation > 0, mean, lowest)")
+    capped = {
+        name: clamp(F.col("sales"), centre, count * F.col("deviation"))
+        for name, count in deviations.items()
+    }
+    return (
+        panel.selectExpr("*", f"{measured} AS measured")
+        .withColumns({name: of("measured").over(whole_series()) for name, of in figures.items()})
+        .withColumns(capped)
+        .drop("measured", *figures)
+    )
 
 
 def season_boxes(panel: DataFrame) -> DataFrame:

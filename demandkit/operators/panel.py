@@ -43,6 +43,8 @@ def fill_gaps(reports: DataFrame, axis: DataFrame, calendar: DataFrame | None =
         reports.join(F.broadcast(positions), "iso_week")
         .drop("iso_week")
         .repartition(task_count(reports.sparkSession), "sku")
+        # One number sorts by radix, and leaves the window's sort on text only whole runs to merge.
+        .sortWithinPartitions(F.expr("shiftleft(bigint(hash(sku)), 32) + reported"))
         .selectExpr(
             "*",
             f"""min(IF(opening_sales IS NOT NULL, reported, NULL))

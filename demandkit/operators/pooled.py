@@ -4,8 +4,9 @@ SKUs are made comparable by working on log sales and describing each week by the
 past. Every figure in that description comes from earlier rows, so forecasts are one step ahead.
 """
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from collections.abc import Sequence
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +16,7 @@ from demandkit.operators.smoothing import with_smoothed
 from demandkit.sources.folders import materialize
 
 _REGRESSORS = {
+    "x_constant": "1",
     "x_previous": "previous",
     "x_recent": "recent",
     "x_selling": "selling",
@@ -27,11 +29,12 @@ _REGRESSORS = {
     "x_launch": "int(t = 0)",
 }
 
-# The regimes that intervals are learned for, from coarse to fine. They have 2 x 10 x 6 values.
+# The regimes that intervals are learned for, from coarse to fine. There are 2 x 2 x 5 x 6.
 _REGIMES = {
     "promo_regime": "promoted",
-    "selling_regime": "int(sign(previous)) * 5 + size(filter(array(.1, .4, .7, .9), x -> selling > x))",
-    "noise_regime": "size(filter(array(.1, .15, .2, .3, .45), x -> coalesce(noise, 1) > x))",
+    "sold_regime": "previous > 0",
+    "selling_regime": "width_bucket(selling, 0.1, 0.9, 3)",
+    "noise_regime": "width_bucket(coalesce(noise, 1), 0.1, 0.4, 4)",
 }
 # A regime with fewer training rows borrows the quantiles of the next coarser one.
 _MIN_REGIME_ROWS = 50
@@ -48,20 +51,27 @@ def pooled_forecasts(panel: DataFrame, holdout_weeks: int = 13) -> DataFrame:
             *(f"double(coalesce({value}, 0)) AS {name}" for name, value in _REGRESSORS.items()),
         )
     )
-    training, estimate = rows.where("NOT held_out"), F.lit(0.0)
-    if not training.isEmpty():
-        vectors = VectorAssembler(inputCols=list(_REGRESSORS), outputCol="features")
-        learner = LinearRegression(labelCol="y", solver="normal", regParam=1e-3)
-        model = learner.fit(vectors.transform(training))
-        terms = (float(w) * F.col(name) for w, name in zip(model.coefficients, _REGRESSORS))
-        estimate = F.least(sum(terms, F.lit(model.intercept)), F.lit(_LOG_LIMIT))
+    weights = _least_squares(rows.where("NOT held_out"), list(_REGRESSORS), "y")
+    terms = " + ".join(f"{weight!r}D * {name}" for name, weight in weights.items())
+    estimate = F.expr(f"least({terms}, {_LOG_LIMIT})")
     return rows.where("held_out").select(
         *("sku", "iso_week", "sales", "promo_flag", "naive"),
         finalize_prediction(F.expm1(estimate)).alias("predicted"),
     )
 
 
-def quantile_forecasts(split_panel: DataFrame, percents: tuple[int, ...] = (10, 50, 90)) -> DataFrame:
+def _least_squares(rows: DataFrame, regressors: list[str], target: str) -> dict[str, float]:
+    """Ridge weights, from one aggregate that sums the products of the columns; 0 without rows."""
+    columns = [*regressors, target]
+    first, second = np.triu_indices(len(columns))
+    sums = (f"coalesce(sum({columns[i]} * {columns[j]}), 0)" for i, j in zip(first, second))
+    products = np.zeros((len(columns), len(columns)))
+    products[first, second] = products[second, first] = rows.selectExpr(*sums).first()
+    weights = np.linalg.solve(products[:-1, :-1] + np.eye(len(regressors)), products[:-1, -1])
+    return dict(zip(regressors, weights.tolist()))
+
+
+def quantile_forecasts(split_panel: DataFrame, percents: Sequence[int] = (10, 50, 90)) -> DataFrame:
     """Forecast quantiles p<percent> for the rows that `with_split` doesn't train on.
 
     Each week is expected at the SKU's smoothed level, plus its own lift if promoted. How far
@@ -79,7 +89,7 @@ def quantile_forecasts(split_panel: DataFrame, percents: tuple[int, ...] = (10,
     )
     # Misses are counted in steps of 1%, so a regime's quantiles come from a short histogram.
     miss = F.expr(f"IF(y > 0, round(y - expected, 2), -{_LOG_LIMIT}) AS miss")
-    histogram = rows.where("is_train").groupBy(*_REGIMES, miss).count()
+    histogram = materialize(rows.where("is_train").groupBy(*_REGIMES, miss).count())
     quantiles = F.percentile("miss", [percent / 100 for percent in percents], F.col("count"))
 
     forecasts, learned = rows.where("NOT is_train"), []

@@ -12,6 +12,7 @@ from demandkit.operators.reports import (
     SKU_WEEK,
     clean_sales,
     combine_reports,
+    launch_weeks,
     week_seasons,
     weekly_reports,
 )
@@ -53,7 +54,8 @@ class StoredPanel:
         if load in self.applied_loads():
             return
         arrived = weekly_reports(sales, promos)
-        known = self.reports.read().join(arrived, SKU_WEEK, "left_semi")
+        mentioned = sales.select("iso_week").union(promos.select("iso_week"))
+        known = self._reports_from(mentioned).join(arrived, SKU_WEEK, "left_semi")
         weeks = clean_sales(sales).select("iso_week").subtract(self.weeks.read())
         run_together(
             sales.sparkSession,
@@ -69,14 +71,17 @@ class StoredPanel:
         outcome = """CASE WHEN old IS NULL THEN 'inserted'
                           WHEN old = struct(sales, promo_flag) THEN 'unchanged'
                           ELSE 'updated' END AS outcome"""
-        return self.panel.read().join(before, SKU_WEEK, "left").selectExpr("* EXCEPT (old)", outcome)
+        compared = self.panel.read().join(before, SKU_WEEK, "left")
+        return compared.selectExpr("* EXCEPT (old)", outcome)
+
+    def _reports_from(self, rows: DataFrame) -> DataFrame:
+        """The stored reports from the first week in `rows` on. Loads rarely reach far back."""
+        return self.reports.read().where(F.col("iso_week") >= rows.agg(F.min("iso_week")).scalar())
 
     def _earlier_launches(self, sales: DataFrame) -> DataFrame:
         return (
-            clean_sales(sales)
-            .where("sales != 0")
-            .groupBy("sku")
-            .agg(F.min("iso_week").alias("launch_week"))
+            launch_weeks(sales)
+            .where("launch_week IS NOT NULL")
             .join(self.launches.read().withColumnRenamed("launch_week", "stored"), "sku", "left")
             .where("stored IS NULL OR launch_week < stored")
         )
@@ -105,9 +110,9 @@ class StoredPanel:
             .withColumn("week_no", F.expr("explode(sequence(redo_from, n_weeks - 1))"))
             .join(weeks, "week_no")
         )
+        reported = self.reports.changes_after(last_load)
         mentioned = (
-            self.reports.changes_after(last_load)
-            .select(SKU_WEEK)
+            reported.select(SKU_WEEK)
             .distinct()
             .join(weeks, "iso_week")
             .join(series, "sku")
@@ -115,7 +120,7 @@ class StoredPanel:
         )
         return (
             tails.unionByName(mentioned)
-            .join(self.reports.read(), SKU_WEEK, "left")
+            .join(self._reports_from(reported), SKU_WEEK, "left")
             .selectExpr(
                 *SKU_WEEK,
                 "coalesce(IF(week_no = launch, opening_sales, sales), 0) AS sales",
@@ -155,7 +160,8 @@ class StoredForecasts:
         rows = changed.repartition(task_count(panel.sparkSession), "sku").selectExpr(
             "sku", "n", "fingerprint", "inline(weeks)"
         )
-        forecasts = holdout_forecasts(build_features(rows, self.train_percent), keep=["fingerprint"])
+        matrix = build_features(rows, self.train_percent)
+        forecasts = holdout_forecasts(matrix, keep=["fingerprint"])
         self.table.replace(changed, forecasts.withColumn("refreshed", F.lit(self.exists())))
 
     def current(self) -> DataFrame:

@@ -59,6 +59,12 @@ def first_promos(promos: DataFrame) -> DataFrame:
     )
 
 
+def launch_weeks(sales: DataFrame) -> DataFrame:
+    """Each SKU's launch_week, its first with non-zero sales; null if it never sold."""
+    launch = F.expr("min(IF(sales != 0, iso_week, NULL)) AS launch_week")
+    return clean_sales(sales).groupBy("sku").agg(launch)
+
+
 def week_seasons(calendar: DataFrame) -> DataFrame:
     """Each week's season according to its first calendar row, even if that one is null."""
     return (

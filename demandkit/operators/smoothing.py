@@ -4,10 +4,11 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from demandkit.functions.batches import map_series
+from demandkit.functions.batches import batch_function, lengths_of
 from demandkit.functions.numbers import error_measures, non_negative, sorted_quantile
 from demandkit.operators.series import by_time, in_order, pack_sales, rows_after
 
@@ -103,35 +104,41 @@ def reorder_points(
             F.sort_array(F.collect_list(F.col("demand") - forecast)).alias("shortfalls"),
             F.max_by(forecast, "t").alias("lead_demand"),
         )
-        .select("sku", F.size("shortfalls").alias("windows"), "lead_demand", safety_stock)
-        .toDF("sku", "windows", "lead_demand", "safety_stock")
+        .withColumn("safety_stock", safety_stock)
+        .selectExpr("sku", "size(shortfalls) AS windows", "lead_demand", "safety_stock")
         .withColumn("reorder_point", F.expr("lead_demand + safety_stock"))
     )
 
 
 def best_spans(panel: DataFrame, longest: float = 52) -> DataFrame:
-    """Per SKU with three rows or more: the span with the lowest one-step error, and its forecast."""
-    returns = "struct<span double, rmse double, level double>"
+    """Per SKU of three rows or more: the span with the least one-step error, and its forecast."""
     return (
         pack_sales(panel.where("n >= 3"))
-        .select("sku", map_series(_best_span, returns, "sales", longest=longest).alias("fit"))
-        .select("sku", "fit.span", "fit.rmse", non_negative(F.col("fit.level")))
-        .toDF("sku", "span", "rmse", "next_forecast")
+        .select("sku", _best_span("sales", longest=longest).alias("fit"))
+        .selectExpr("sku", "fit.span", "fit.rmse", "greatest(fit.level, 0) AS next_forecast")
     )
 
 
-def _best_span(sales: np.ndarray, longest: float) -> tuple[float, float, float]:
+@batch_function("struct<span double, rmse double, level double>")
+def _best_span(sales: pa.Array, *, longest: float) -> pa.Array:
     """Try spans 2% apart. The error is so smooth in log(span) that this is within 0.1% of best."""
     spans = np.geomspace(1, longest, 2 + int(math.log(longest) / 0.02))
-    factor = 1 - 2 / (spans + 1)
-    level, weight, squares = np.full_like(spans, sales[0]), np.ones_like(spans), 0.0
-    for value in sales[1:]:
-        error = value - level
-        squares += error * error
-        weight = 1 + factor * weight
-        level += error / weight
-    best = squares.argmin()
-    return spans[best], math.sqrt(squares[best] / (len(sales) - 1)), level[best]
+    values, lengths = sales.flatten().to_numpy(), lengths_of(sales)
+    starts, fits = lengths.cumsum() - lengths, np.empty((3, len(lengths)))
+    # Longest first, so that the series still running at any step are the leading ones.
+    for series in np.array_split(np.argsort(-lengths), math.ceil(len(lengths) / 100)):
+        level = values[starts[series], None].repeat(len(spans), axis=1)
+        squares, weight = np.zeros_like(level), 1.0
+        for t in range(1, lengths[series[0]]):
+            running = np.count_nonzero(lengths[series] > t)
+            error = values[starts[series[:running]] + t, None] - level[:running]
+            weight = 1 + weight * (1 - 2 / (spans + 1))
+            squares[:running] += error * error
+            level[:running] += error / weight
+        best = squares.argmin(axis=1)
+        rmse = np.sqrt(squares.min(axis=1) / (lengths[series] - 1))
+        fits[:, series] = spans[best], rmse, level[np.arange(len(series)), best]
+    return pa.StructArray.from_arrays(list(fits), ["span", "rmse", "level"])
 
 
 def croston_forecasts(panel: DataFrame, alpha: float = 0.1) -> DataFrame:

@@ -4,38 +4,17 @@ A series that can't be tested gets null figures and a status that says why, and
 too_short, constant, or singular (its changes follow exactly from its past, as in a straight line).
 """
 
-import math
 from collections.abc import Sequence
-from typing import NamedTuple
 
-import numpy as np
 from pyspark.sql import DataFrame
 
 from demandkit.functions.batches import map_series
-from demandkit.functions.numbers import TOLERANCE
+from demandkit.functions.time_series import SIGNIFICANCE, dickey_fuller, difference_until_stationary
 from demandkit.operators.differences import DISTANCES, differenced
 
-SIGNIFICANCE = 0.05
-
-# MacKinnon's (1994) p-value approximation for a regression with a constant: the range of the
-# statistic that it covers, the point where its two polynomials meet, and their coefficients.
-_LOWEST, _MEETING, _HIGHEST = -18.83, -1.61, 2.74
-_LOW_POLYNOMIAL = (2.1659, 1.4412, 0.038269)
-_HIGH_POLYNOMIAL = (1.7339, 0.93202, -0.12745, -0.010368)
-
 _RESULT = "struct<adf_stat double, p_value double, used_lag int, n_obs int, status string>"
 
 
-class UnitRootTest(NamedTuple):
-    """The outcome for one series. A p_value up to SIGNIFICANCE means stationary."""
-
-    adf_stat: float | None = None
-    p_value: float | None = None
-    used_lag: int | None = None
-    n_obs: int | None = None
-    status: str = "ok"
-
-
 def unit_root_tests(series: DataFrame) -> DataFrame:
     """Test each SKU's sales as they are."""
     tested = series.withColumn("test", map_series(dickey_fuller, _RESULT, "sales"))
@@ -68,56 +47,3 @@ def differencing_orders(series: DataFrame, most: int = 2) -> DataFrame:
             *("adf_stat", "p_value", "used_lag"),
         )
     )
-
-
-def difference_until_stationary(values: np.ndarray, most: int) -> tuple[int, UnitRootTest]:
-    """Difference up to `most` times, stopping once the series is stationary or can't be tested."""
-    for n_diffs in range(most + 1):
-        test = dickey_fuller(np.diff(values, n_diffs))
-        if test.status != "ok" or test.p_value <= SIGNIFICANCE:
-            break
-    return n_diffs, test
-
-
-def dickey_fuller(values: np.ndarray) -> UnitRootTest:
-    """Regress each change on a constant, the level before it and earlier changes.
-
-    The number of earlier changes is chosen by AIC. The candidates are nested and share their
-    rows, so one QR factorisation gives all their residual sums.
-    """
-    size = len(values)
-    most = min(math.ceil(12 * (size / 100) ** 0.25), size // 2 - 2)
-    if most < 0:
-        return UnitRootTest(status="too_short")
-    span = np.ptp(values)
-    if span < TOLERANCE:
-        return UnitRootTest(status="constant")
-    scaled = (values - values.mean()) / span
-
-    triangle = np.linalg.qr(_regression(scaled, most), mode="r")
-    if not np.abs(triangle.diagonal()).min() > TOLERANCE:
-        return UnitRootTest(status="singular")
-    residual_sums = np.cumsum(triangle[::-1, -1] ** 2)[::-1][2:]
-    lags = int(np.argmin((size - 1 - most) * np.log(residual_sums) + 2 * np.arange(most + 1)))
-
-    # With the level as the last regressor, its t-ratio can be read off the triangle's corner.
-    rows = _regression(scaled, lags)[:, [0, *range(2, lags + 2), 1, -1]]
-    (pivot, effect), (_, residual) = np.linalg.qr(rows, mode="r")[-2:, -2:]
-    statistic = np.sign(pivot) * effect / abs(residual) * math.sqrt(len(rows) - lags - 2)
-    return UnitRootTest(statistic, _p_value(statistic), lags, len(rows))
-
-
-def _regression(values: np.ndarray, lags: int) -> np.ndarray:
-    """Columns: constant, previous level, the `lags` previous changes, and the change itself."""
-    changes = np.diff(values)
-    now = np.arange(lags, len(changes))
-    earlier = changes[now[:, None] - np.arange(1, lags + 1)]
-    return np.column_stack([np.ones(len(now)), values[now], earlier, changes[now]])
-
-
-def _p_value(statistic: float) -> float:
-    if not _LOWEST <= statistic <= _HIGHEST:
-        return float(statistic > _HIGHEST)
-    coefficients = _LOW_POLYNOMIAL if statistic <= _MEETING else _HIGH_POLYNOMIAL
-    z = sum(coefficient * statistic**power for power, coefficient in enumerate(coefficients))
-    return math.erfc(-z / math.sqrt(2)) / 2

@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -59,9 +60,12 @@ def rank_trend(sales: np.ndarray, listing_limit: int = LISTING_LIMIT) -> tuple:
     size = len(sales)
     if size < 2:
         return None, None
+    pairs = size * (size - 1) // 2
+    middle_ranks = list({(pairs - 1) // 2, pairs // 2})
     if size <= listing_limit:
-        slopes = np.concatenate([(sales[gap:] - sales[:-gap]) / gap for gap in range(1, size)])
-        return np.median(slopes), np.sign(slopes).mean()
+        slopes = np.sort(_changes(sales, pairs) / _changes(np.arange(size, dtype=float), pairs))
+        balance = pairs - slopes.searchsorted(0, "right") - slopes.searchsorted(0)
+        return slopes[middle_ranks].mean() + 0.0, balance / pairs
 
     def slope_at(rank: int) -> float:
         low, high = np.diff(sales).min(), np.diff(sales).max()
@@ -71,11 +75,16 @@ def rank_trend(sales: np.ndarray, listing_limit: int = LISTING_LIMIT) -> tuple:
             low, high = (low, middle) if is_above else (middle, high)
         return low
 
-    pairs = size * (size - 1) // 2
-    median = np.mean([slope_at(rank) for rank in {(pairs - 1) // 2, pairs // 2}])
+    median = np.mean([slope_at(rank) for rank in middle_ranks])
     return median, (_falling_pairs(-sales) - _falling_pairs(sales)) / pairs
 
 
+def _changes(values: np.ndarray, count: int) -> np.ndarray:
+    """Changes over 1, 2, ... rows around the series as a ring, which meets each pair once."""
+    rotations = sliding_window_view(np.append(values, values), len(values))
+    return (rotations[1 : len(values) // 2 + 1] - values).ravel()[:count]
+
+
 def _falling_pairs(values: np.ndarray) -> int:
     """Count the pairs whose later value is lower, across the halves of ever larger blocks."""
     size, count = len(values), 0

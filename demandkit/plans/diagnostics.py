@@ -7,13 +7,11 @@ from pyspark.sql import functions as F
 
 from demandkit.operators import correlograms, outliers, patterns, stationarity, trends
 from demandkit.operators.differences import planned_diagnostics, with_differences
-from demandkit.operators.panel import build_panel
 from demandkit.operators.series import pack_sales
 from demandkit.operators.smoothing import with_ewma
-from demandkit.plans.inputs import full_panel, sales_panel, sales_series
+from demandkit.plans.inputs import full_panel, sales_panel, sales_series, season_panel
 from demandkit.session import cached, run_together
 from demandkit.sources.runs import Run
-from demandkit.sources.tables import CALENDAR, SALES
 
 # Per diagnostic table, the aggregates that describe a SKU's rows in it.
 _SUMMARY = {
@@ -28,7 +26,7 @@ _SUMMARY = {
 
 def sku_diagnostics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write every SKU's six diagnostic tables, and return one summary row per SKU."""
-    panel = build_panel(SALES.read(spark, data_dir), calendar=CALENDAR.read(spark, data_dir))
+    panel = season_panel(spark, data_dir)
     with Run.start(spark, output_dir, "sku_diagnostics") as run, cached(panel):
         write_diagnostics(run, panel)
     return _summarize(run)
@@ -123,8 +121,7 @@ def ewma_smoothing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def season_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the box plot figures of weekly sales for every SKU and season."""
-    panel = build_panel(SALES.read(spark, data_dir), calendar=CALENDAR.read(spark, data_dir))
-    return outliers.season_boxes(panel)
+    return outliers.season_boxes(season_panel(spark, data_dir))
 
 
 def season_outlier_weeks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from demandkit.operators import forecasts, linear_models, pooled, smoothing, stored_models
 from demandkit.operators.features import TRAIN_PERCENT, build_features, with_split
-from demandkit.operators.outliers import capped_sales
+from demandkit.operators.outliers import with_caps
 from demandkit.operators.panel import build_panel
 from demandkit.operators.week_axis import week_axis
 from demandkit.plans.inputs import full_panel, model_input, promo_panel, read_feeds, sales_panel
@@ -65,21 +65,26 @@ def forecast_extra_features(
     `extras` picks among those columns; by default all are used.
     """
     sales, promos, calendar = read_feeds(spark, data_dir)
-    from_sales, from_promos = SALES.further_numbers(sales), PROMOS.further_numbers(promos)
-    offered = from_sales + from_promos
-    extras = offered if extras is None else list(extras)
-    if unclear := [name for name in extras if offered.count(name) != 1]:
+    offered = SALES.further_numbers(sales), PROMOS.further_numbers(promos)
+    names = [*offered[0], *offered[1]]
+    extras = names if extras is None else list(extras)
+    if unclear := [name for name in extras if names.count(name) != 1]:
         raise ValueError(f"{unclear} must each be a further numeric column of exactly one feed")
-    chosen = ([name for name in names if name in extras] for names in (from_sales, from_promos))
-    matrix = build_features(build_panel(sales, promos, calendar, *chosen), train_percent, extras)
-    return forecasts.holdout_forecasts(matrix, extras=extras, keep=extras)
+
+    # The extras travel under neutral names, so that theirs can't clash with a working column.
+    aliases = {name: f"extra_{number}" for number, name in enumerate(extras)}
+    carried = ([aliases[name] for name in feed if name in aliases] for feed in offered)
+    renamed = (feed.withColumnsRenamed(aliases) for feed in (sales, promos))
+    neutral = list(aliases.values())
+    matrix = build_features(build_panel(*renamed, calendar, *carried), train_percent, neutral)
+    predicted = forecasts.holdout_forecasts(matrix, extras=neutral, keep=neutral)
+    return predicted.withColumnsRenamed(dict(zip(neutral, aliases)))
 
 
 def forecast_capped_history(spark: SparkSession, data_dir: str, deviations: float = 3) -> DataFrame:
     """Cap each series by the spread of its training weeks, then run both models on it."""
-    panel = with_split(full_panel(spark, data_dir))
-    capped = panel.selectExpr("*", "sales AS raw")
-    capped = capped.withColumn("sales", capped_sales(deviations, measured_on="is_train"))
+    panel = with_split(full_panel(spark, data_dir)).selectExpr("*", "sales AS raw")
+    capped = with_caps(panel, {"sales": deviations}, measured_on="is_train")
     return forecasts.holdout_forecasts(build_features(capped), keep=["raw"]).selectExpr(
         "sku", "iso_week", "raw AS sales", "sales AS capped_sales", "predicted_rf", "predicted_xgb"
     )

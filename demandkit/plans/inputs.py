@@ -27,6 +27,11 @@ def promo_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_panel(SALES.read(spark, data_dir), PROMOS.read(spark, data_dir))
 
 
+def season_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The panel with seasons but no promotions."""
+    return build_panel(SALES.read(spark, data_dir), calendar=CALENDAR.read(spark, data_dir))
+
+
 def sales_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The panel with sales alone."""
     return build_panel(SALES.read(spark, data_dir))

@@ -61,7 +61,8 @@ def safety_stock_levels(
 
 def seasonal_profile_clusters(spark: SparkSession, data_dir: str, clusters: int = 8) -> DataFrame:
     """Group SKUs by the shape of their selling year, so that they can share seasonal plans."""
-    return profiles.cluster_profiles(profiles.yearly_profiles(sales_panel(spark, data_dir)), clusters)
+    shapes = profiles.yearly_profiles(sales_panel(spark, data_dir))
+    return profiles.cluster_profiles(shapes, clusters)
 
 
 def similar_demand_skus(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:

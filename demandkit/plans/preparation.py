@@ -1,12 +1,14 @@
 """Jobs that turn the three feeds into the panel and into model input."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from demandkit.operators import continuous, features
 from demandkit.operators.audits import keyless_rows
 from demandkit.operators.features import LAG_COLUMNS, TRAIN_PERCENT
+from demandkit.operators.forecasts import pack_series
 from demandkit.operators.panel import build_panel
-from demandkit.plans.inputs import model_input, read_feeds
+from demandkit.plans.inputs import model_input, read_feeds, season_panel
 from demandkit.session import run_together
 from demandkit.sources.runs import Run
 from demandkit.sources.tables import PROMOS, SALES
@@ -62,17 +64,18 @@ def feature_matrix(
     leading = ["sku", "iso_week", "sales", "promo_flag", "season_level", "n_levels"]
     columns = [*leading, *LAG_COLUMNS, "is_train", "is_test"]
     matrix = features.with_season_dummies(model_input(spark, data_dir, train_percent))
-    matrix = matrix.select(*columns, "t", "season_levels", "season_dummies")
     with Run.start(spark, output_dir, "feature_matrix") as run:
-        stored = run.write_by_sku("matrix", matrix, ["t"])
-        run.write("model_features", features.model_features(stored))
+        stored = run.write_by_sku("matrix", matrix.select(*columns, "t", "season_dummies"), ["t"])
+        levels = F.expr("sort_array(collect_set(season_level)) AS season_levels")
+        seen = stored.select("sku", "season_level").distinct()
+        run.write("model_features", features.model_features(seen.groupBy("sku").agg(levels)))
     return stored.select(columns)
 
 
 def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the columns that each SKU's forest and boosted trees are given, in order."""
     return (
-        features.model_features(model_input(spark, data_dir))
+        features.model_features(pack_series(season_panel(spark, data_dir)))
         .selectExpr("sku", "model", "posexplode(features) AS (index, feature)")
         .selectExpr("sku", "model", "index + 1 AS place", "feature")
     )

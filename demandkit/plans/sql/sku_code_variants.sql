@@ -2,7 +2,8 @@ WITH codes AS (
     SELECT code, count(*) FILTER (in_sales) AS sales_rows,
            count(*) FILTER (NOT in_sales) AS promo_rows,
            ltrim(regexp_replace(translate(trim(code, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
-                                          'abcdefghijklmnopqrstuvwxyz'), '\.0$', ''), '0') AS plain_code
+                                          'abcdefghijklmnopqrstuvwxyz'), '\.0$', ''), '0')
+               AS plain_code
     FROM (SELECT sku AS code, true AS in_sales FROM weekly_sales
           UNION ALL SELECT ean, false FROM weekly_promos)
     WHERE code IS NOT NULL

@@ -67,7 +67,7 @@ def sales_version_history(
 def refresh_changed_forecasts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the hold-out forecasts, then refit only the SKUs whose series the corrections change."""
+    """Store the hold-out forecasts, then refit only the SKUs that the corrections change."""
     sales, promos, calendar = read_feeds(spark, data_dir)
     stored = StoredForecasts(spark, job_folder(spark, output_dir, "refresh_changed_forecasts"))
     if not stored.exists():

@@ -35,6 +35,14 @@ def task_count(spark: SparkSession) -> int:
     return max(context.defaultParallelism, int(spark.conf.get(setting)))
 
 
+def splittable(aggregate: DataFrame) -> DataFrame:
+    """Ready a per-key aggregate for a join back to rows in which one key may be hot.
+
+    Adaptive execution splits a hot key only if both sides come straight from a shuffle.
+    """
+    return aggregate.hint("rebalance")
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions side by side, so that none leaves the cluster idle.
 

@@ -106,17 +106,17 @@ def parse_files(spark: SparkSession, paths: str | list[str], feed: Feed) -> Data
 def mark_repeats(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add is_repeat to ok lines: whether an earlier ok line has the same `columns`.
 
-    The first lines are found by an aggregate and joined back. Unlike a window, that stays spread
-    over the tasks even if one line is repeated without end.
+    One line may be repeated without end, so its copies are first dealt into random heaps. Only
+    the first line of each heap then competes with the other heaps' first lines.
     """
-    lines = materialize(lines).withColumn("content", F.struct(*columns))
-    accepted, place = lines.where("status = 'ok'"), F.struct(*SOURCE_ORDER)
-    firsts = accepted.groupBy("content").agg(F.min(place).alias("first"))
+    order, content = ", ".join(SOURCE_ORDER), ", ".join(columns)
+    heaps = 8 * task_count(lines.sparkSession)
+    is_first = f"row_number() OVER (PARTITION BY {content}, heap ORDER BY {order}) = 1"
     return (
-        accepted.join(firsts, "content")
-        .withColumn("is_repeat", place > F.col("first"))
-        .unionByName(lines.where("status != 'ok'"), allowMissingColumns=True)
-        .drop("content", "first")
+        lines.withColumn("heap", F.expr(f"pmod(hash({order}), {heaps})"))
+        .withColumn("heap", F.expr(f"IF({is_first}, -1, heap)"))
+        .withColumn("is_repeat", F.expr(f"IF(status = 'ok', NOT {is_first}, NULL)"))
+        .drop("heap")
     )
 
 

@@ -35,21 +35,19 @@ class SalesFileLoader:
         if label in self.log.labels():
             return
         file_key = F.expr("sha2(coalesce(sha2(body, 256), 'null') || file_name, 256) AS file_key")
-        logged = self.log.read()
-        files = materialize(
-            deliveries.groupBy(file_key, "file_name")
-            .agg(F.min("file_id").alias("file_id"), F.count("*").alias("deliveries"))
-            .join(logged.selectExpr("file_key", "true AS known"), "file_key", "left")
-        )
-        new = files.where("known IS NULL").select("file_key", "file_id")
-        bodies = deliveries.join(new, "file_id")
-        lines = materialize(parse_deliveries(bodies, SALES_FEED, keep=["file_key"]))
-        run_together(
-            self.runner.spark,
-            lambda: self.sales.commit(lines.where("status = 'ok'"), label),
-            lambda: self.rejected.commit(lines.where("status != 'ok'"), label),
+        files = deliveries.groupBy(file_key, "file_name").agg(
+            F.min("file_id").alias("file_id"), F.count("*").alias("deliveries")
         )
-        self.log.commit(_log_entries(files, lines, logged.join(files, "file_key", "semi")), label)
+        logged = self.log.read()
+        new = deliveries.join(files.join(logged, "file_key", "anti"), "file_id")
+        with cached(files), cached(parse_deliveries(new, SALES_FEED, ["file_key"])) as lines:
+            run_together(
+                self.runner.spark,
+                lambda: self.sales.commit(lines.where("status = 'ok'"), label),
+                lambda: self.rejected.commit(lines.where("status != 'ok'"), label),
+            )
+            earlier = logged.join(files, "file_key", "semi")
+            self.log.commit(_log_entries(files, lines, earlier), label)
 
 
 def _log_entries(files: DataFrame, lines: DataFrame, earlier: DataFrame) -> DataFrame:

@@ -1,14 +1,14 @@
 """Live demand levels and alerts, which depend on a SKU's history and so on every late row.
 
-A streaming aggregate first reduces the rows to one per SKU-week, which evens out hot codes, and
-commits those to a table. The SKUs that a batch touched are then worked out again from that table.
+Each batch is first reduced to one row per SKU-week, which evens out hot codes, and merged into a
+table of reports. The SKUs that it touched are then worked out again from that table.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandkit.operators.panel import fill_gaps
-from demandkit.operators.reports import REPORT_SCHEMA, SKU_WEEK, first_sales, weekly_reports
+from demandkit.operators.reports import REPORT_SCHEMA, SKU_WEEK, combine_reports, weekly_reports
 from demandkit.operators.smoothing import SPANS, decay
 from demandkit.operators.week_axis import week_axis
 from demandkit.sources.keyed_table import KeyedTable
@@ -17,15 +17,16 @@ from demandkit.streaming.runner import StreamRunner
 
 def track_alerts(runner: StreamRunner, sales: DataFrame) -> KeyedTable:
     """Keep the `unusual_weeks` of all rows received; late rows add, change and withdraw them."""
-    figures = runner.table("figures", "sku string, iso_week int, sales double", SKU_WEEK)
-    schema = f"{figures.schema}, recent_mean double, recent_sd double, side string"
+    reports = runner.table("reports", REPORT_SCHEMA, SKU_WEEK)
+    schema = """sku string, iso_week int, sales double, recent_mean double, recent_sd double,
+                side string"""
     alerts = runner.table("alerts", schema, ["sku"])
 
-    def revise(label: str) -> None:
-        touched = figures.changes(label).select("sku").distinct()
-        alerts.replace(touched, unusual_weeks(figures.read().join(touched, "sku", "semi")), label)
+    def revise(batch: DataFrame, label: str) -> None:
+        touched = _absorb(reports, batch, label).select("sku").distinct()
+        alerts.replace(touched, unusual_weeks(reports.read().join(touched, "sku", "semi")), label)
 
-    runner.upsert(first_sales(sales).select(figures.columns), figures, then=revise)
+    runner.each_batch("alerts", sales, revise)
     return alerts
 
 
@@ -52,8 +53,8 @@ def track_levels(runner: StreamRunner, sales: DataFrame) -> KeyedTable:
     schema = f"sku string, first_week int, last_week int, n int, last_sales double, {smoothed}"
     levels = runner.table("levels", schema, ["sku"])
 
-    def revise(label: str) -> None:
-        arrived = reports.changes(label)
+    def revise(batch: DataFrame, label: str) -> None:
+        arrived = _absorb(reports, batch, label)
         weeks.commit(arrived.select("iso_week").subtract(weeks.read()), label)
         new_weeks = week_axis(weeks.changes(label)).select(F.collect_list("iso_week")).scalar()
         stored = levels.read().withColumn("new_weeks", new_weeks)
@@ -63,12 +64,12 @@ def track_levels(runner: StreamRunner, sales: DataFrame) -> KeyedTable:
         silent = _after_silence(stored.join(stale, "sku", "anti"))
         levels.commit(latest_levels(history).unionByName(silent), label)
 
-    runner.upsert(weekly_reports(sales), reports, then=revise)
+    runner.each_batch("levels", sales, revise)
     return levels
 
 
 def latest_levels(panel: DataFrame) -> DataFrame:
-    """Per SKU: its first and last week, its length, and its sales and smoothed levels at the end."""
+    """Per SKU: its first and last week, its length, and its last sales and smoothed levels."""
     weights = {span: f"pow({decay(span)!r}D, n - 1 - t)" for span in SPANS}
     return panel.groupBy("sku", "n").agg(
         F.expr("min(iso_week) AS first_week"),
@@ -78,6 +79,14 @@ def latest_levels(panel: DataFrame) -> DataFrame:
     )
 
 
+def _absorb(reports: KeyedTable, sales: DataFrame, label: str) -> DataFrame:
+    """Merge a batch of sales into the stored reports, and return the reports that it touched."""
+    arrived = weekly_reports(sales)
+    known = reports.read().join(arrived, SKU_WEEK, "semi")
+    reports.commit(combine_reports(known.unionByName(arrived)), label)
+    return reports.changes(label)
+
+
 def _after_silence(levels: DataFrame) -> DataFrame:
     """The levels that change when the later of `new_weeks` are added as zeros."""
 

@@ -53,21 +53,13 @@ class StreamRunner:
         writer = rows.writeStream.outputMode("update")
         self._start(name, writer.foreachBatch(lambda batch, n: handle(batch, f"batch-{n}")))
 
-    def upsert(
-        self,
-        rows: DataFrame,
-        table: KeyedTable,
-        remove_if: str = "false",
-        then: Callable[[str], None] | None = None,
-    ) -> None:
-        """Keep `table` equal to a streaming aggregate, calling `then(label)` after each commit."""
+    def upsert(self, rows: DataFrame, table: KeyedTable, remove_if: str = "false") -> None:
+        """Keep `table` equal to a streaming aggregate, less its rows that meet `remove_if`."""
 
         def commit(batch: DataFrame, label: str) -> None:
             if not table.commit(batch, label, remove_if):
                 # Spark saves an aggregate's state only as its batch is read.
                 batch.write.format("noop").mode("append").save()
-            if then:
-                then(label)
 
         self.each_batch(posixpath.basename(table.folder), rows, commit)
 
@@ -79,7 +71,7 @@ class StreamRunner:
 
     @contextmanager
     def _state_settings(self) -> Iterator[None]:
-        """Defaults that a query copies as it starts. State grows with the data, so it's off-heap."""
+        """Defaults that a query copies as it starts. They keep its growing state off the heap."""
         defaults = {
             "spark.sql.shuffle.partitions": task_count(self.spark),
             "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,

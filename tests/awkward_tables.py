@@ -9,7 +9,8 @@ from tests.support import numbered, weeks
 # 202153 is no real week, and nobody reports the real week 202114.
 WEEKS = sorted({*weeks(130), 202153} - {202114})
 FUTURE_WEEKS = weeks(150)[130:]
-ODD_CODES = ["", " ", "A", "a", "a.0", "00a", " A ", "Ä/ö+1", 'say "x",y', "two\r\nlines", "\U0001f34e"]
+ODD_CODES = ["", " ", "A", "a", "a.0", "00a", " A ", "Ä/ö+1"]
+ODD_CODES += ['say "x",y', "two\r\nlines", "\U0001f34e"]
 ODD_NUMBERS = [None, math.nan, math.inf, -math.inf, 0.0, -0.0, -3.5]
 
 
@@ -46,7 +47,8 @@ def _sales(rng):
         return [round(rng.gammavariate(4, level / 4) * (2 if t > 70 else 1), 3) for t in range(130)]
 
     series = {code: noisy(5 + 9 * k)[k * 7 :] for k, code in enumerate(ODD_CODES)}
-    series |= {f"last {n}": [float(rng.randint(1, 9)) for _ in range(n)] for n in (1, 2, 3, 5, 8, 15)}
+    for n in (1, 2, 3, 5, 8, 15):
+        series[f"last {n}"] = [float(rng.randint(1, 9)) for _ in range(n)]
     series |= {
         "constant": [0.1] * 130,
         "linear": [0.3 * t for t in range(1, 121)],
@@ -61,7 +63,7 @@ def _sales(rng):
         for week, value in zip(WEEKS[-len(values) :], values)
         if value or rng.random() < 0.3
     ]
-    rows += [(rng.choice(ODD_CODES), rng.choice(WEEKS), rng.choice(ODD_NUMBERS)) for _ in range(150)]
+    rows += [tuple(map(rng.choice, (ODD_CODES, WEEKS, ODD_NUMBERS))) for _ in range(150)]
     rows += [("hot", WEEKS[60], rng.choice([0.0, 0.0, 0.0, 1.0, 2.0])) for _ in range(700)]
     rows += [(None, 209901, 1.0), ("A", None, 2.0), (None, None, None), ("no week", None, 1.0)]
     prices, stores = [*ODD_NUMBERS, 1.5, 2.5, 2.75, 3.0], [None, 3, 4, 50]
@@ -115,7 +117,8 @@ def _files(rng, header):
         for _ in range(40):
             fields = [*map(rng.choice, (codes, labels, values)), "text"]
             text = line([fields[k] for k in order])
-            damaged = ["", " ", text + ",", '"' + text, text[:-3], " " + text, lines[0], text + "\r"]
+            damaged = ["", " ", text + ",", '"' + text, text[:-3]]
+            damaged += [" " + text, lines[0], text + "\r"]
             lines.append(text if rng.random() < 0.85 else rng.choice(damaged))
         end = rng.choice(["\n", "\r\n"])
         return rng.choice(["", "\ufeff"]) + end.join(lines) + rng.choice(["", end])
@@ -126,3 +129,26 @@ def _files(rng, header):
     bodies += [";".join(header) + "\n7;202001;1", f'"{plain}\n7,202001,1', "7,202001,1\n7,202002,1"]
     bodies += [f"{plain},{header[2]}\n7,202001,1,2", f'{plain},Note\n7,202003,1,"{"ab" * 50_000}"']
     return _shuffled_ids(rng, [(text, f"sender/{rng.randrange(2)}.csv") for text in bodies])
+
+
+def extreme_tables():
+    """Tables whose numbers, labels and ids reach the ends of their types, beside one plain SKU."""
+    rng, top = random.Random(0), 2**31 - 1
+    labels = [-top - 1, -101, -1, 0, *weeks(106), 999_999, top - 100, top]
+    series = {"plain": [float(rng.randint(5, 50)) for _ in labels]}
+    for name, size in [("tiny", 5e-324), ("small", 1e-200), ("large", 1e150), ("huge", 1.7e308)]:
+        series[name] = [size * rng.choice([1, 1, -1, 0, 0.5]) for _ in labels]
+    series["spiked"] = [1e18, *series["plain"][1:]]
+    sales = [(sku, *row) for sku, values in series.items() for row in zip(labels, values)]
+    flags, moments = [top, -top - 1, -999, 1], [datetime(1, 1, 1), datetime(9999, 12, 31)]
+    promos = [(*row[:2], rng.choice(flags), 1e308, rng.choice(moments)) for row in sales[::3]]
+    sales = [(*row, -1e308, rng.choice(flags), rng.choice(moments)) for row in sales]
+    return dict(
+        weekly_sales=[(-(2**63), *sales[0]), *numbered(sales[1:], 2**63 - len(sales))],
+        weekly_promos=numbered(promos, -(2**63)),
+        season_calendar=numbered((week, f"season {week % 40}") for week in labels),
+        sales_restatements=numbered((*row[:3], False, row[-1]) for row in sales[::50]),
+        sales_files=[(2**63 - 1, "SKU,ISO_week,Sales\na,999999,1e308\na,000000,-1e-320")],
+        promo_files=[(-(2**63), "EAN,ISO_week,Promo_flag\na,999999,-999999999.0")],
+        lineitem=numbered((-(2**63), moment, 1e308) for moment in moments),
+    )

@@ -89,7 +89,9 @@ def series_tables(sales, promos=None, seasons=None):
         )
 
     calendar = numbered(zip(weeks(len(seasons)), seasons)) if seasons else []
-    return dict(weekly_sales=rows(sales), weekly_promos=rows(promos or {}), season_calendar=calendar)
+    return dict(
+        weekly_sales=rows(sales), weekly_promos=rows(promos or {}), season_calendar=calendar
+    )
 
 
 def stopping_before(table_name):

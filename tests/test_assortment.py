@@ -37,7 +37,7 @@ def test_week_index_is_the_least_squares_fit(spark, request, tables):
     effects = np.hstack([weeks, pd.get_dummies(panel.sku, drop_first=True)]) * 1.0
     fitted = np.linalg.lstsq(effects, np.log1p(panel.sales.clip(lower=0)))[0][: weeks.shape[1]]
     index = np.exp(fitted - fitted.mean())
-    expected = pd.DataFrame(dict(iso_week=weeks.columns, n_skus=weeks.sum().values, week_index=index))
+    expected = panel.groupby("iso_week").size().reset_index(name="n_skus").assign(week_index=index)
     assert_same(planning.market_week_index(spark, folder), expected)
 
 
@@ -51,7 +51,8 @@ def test_clusters_are_a_fixed_point_of_k_means(spark, larger_dir):
     assert list(rows.peak_week) == list(shapes.round(9).idxmax(axis=1))
     centres = shapes.groupby(rows.cluster_no).mean().values
     distances = np.linalg.norm(shapes.values[:, None] - centres, axis=2)
-    np.testing.assert_allclose(rows.distance, distances[range(len(rows)), rows.cluster_no], atol=1e-7)
+    to_own_centre = distances[range(len(rows)), rows.cluster_no]
+    np.testing.assert_allclose(rows.distance, to_own_centre, atol=1e-7)
     assert (rows.distance <= distances.min(axis=1) + 0.01).mean() >= 0.99
 
 

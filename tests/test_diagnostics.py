@@ -11,8 +11,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from demandkit.functions.numbers import chi_square_tail
+from demandkit.functions.time_series import dickey_fuller
 from demandkit.operators.smoothing import with_ewma
-from demandkit.operators.stationarity import dickey_fuller
 from demandkit.operators.trends import rank_trend
 from demandkit.plans import diagnostics, forecasting
 from demandkit.sources.runs import Run
@@ -51,7 +51,8 @@ def plain_adf(x):
     lags = min(range(most + 1), key=lambda p: (m - 1 - most) * math.log(fit(p, most)[2]) + 2 * p)
     a, beta, squares = fit(lags, lags)
     s = beta[1] / math.sqrt(squares / (len(a) - lags - 2)) / np.linalg.norm(np.linalg.pinv(a)[1])
-    z = np.polyval([0.038269, 1.4412, 2.1659] if s <= -1.61 else [-0.010368, -0.12745, 0.93202, 1.7339], s)
+    low, high = [0.038269, 1.4412, 2.1659], [-0.010368, -0.12745, 0.93202, 1.7339]
+    z = np.polyval(low if s <= -1.61 else high, s)
     p_value = 0.0 if s < -18.83 else 1.0 if s > 2.74 else (1 + math.erf(z / math.sqrt(2))) / 2
     return s, p_value, lags, len(a), "ok"
 
@@ -79,7 +80,8 @@ def plain_chi_square_tail(x, degrees):
 def test_unit_root_test_on_worked_examples():
     noise = np.array([(7 * t**3 + 13 * t**2 + 5) % 101 - 50.0 for t in range(60)])
     assert dickey_fuller(noise)[:4] == pytest.approx((-3.302517, 0.014766, 10, 49), abs=1e-6)
-    assert dickey_fuller(noise.cumsum())[:4] == pytest.approx((-2.082176, 0.251742, 11, 48), abs=1e-6)
+    walk = noise.cumsum()
+    assert dickey_fuller(walk)[:4] == pytest.approx((-2.082176, 0.251742, 11, 48), abs=1e-6)
     assert dickey_fuller(-1e9 * noise)[:4] == pytest.approx(dickey_fuller(1e-6 * noise)[:4])
     assert dickey_fuller(np.full(20, 0.1)).status == "constant"
     assert dickey_fuller(np.arange(20) * 0.1).status == "singular"
@@ -234,7 +236,7 @@ def test_diagnostics_job_writes_six_tables_and_describes_them(spark, awkward_dir
     for sku in tables["trend"].sku.unique():
         trend, boxes, tests, acf, pacf, ewma = (rows[rows.sku == sku] for rows in tables.values())
         sizes = (len(boxes), boxes.n_fliers.sum(), len(tests), (tests.p_value <= 0.05).sum())
-        lags = acf.query("d == 1 and lag == 1").acf.max(), pacf.query("d == 2 and lag == 2").pacf.max()
+        lags = acf.query("d == lag == 1").acf.max(), pacf.query("d == lag == 2").pacf.max()
         figures = (*sizes, len(acf), len(pacf), *lags, ewma.ewma_13.iloc[-1])
         expected.append((sku, len(trend), trend.sales.sum(), *figures))
     assert_rows(summary, expected)

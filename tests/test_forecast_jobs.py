@@ -50,8 +50,8 @@ def test_forecasts_cover_exactly_the_test_rows(awkward_forecasts, awkward_dir):
     panel = panel_of(awkward_dir)
     assert_same(awkward_forecasts[[*KEY, "sales"]], panel.query("t >= cut")[[*KEY, "sales"]], 0)
     assert_publishable(awkward_forecasts[PREDICTIONS])
-    trained = panel.query("t <= cut").groupby("sku").sales
-    low, high = (awkward_forecasts.sku.map(end.clip(lower=0)) for end in (trained.min(), trained.max()))
+    trained = panel.query("t <= cut").groupby("sku").sales.agg(["min", "max"]).clip(lower=0)
+    low, high = trained.loc[awkward_forecasts.sku].values.T
     assert awkward_forecasts.predicted_rf.between(low - 0.005, high + 0.005).all()
 
 
@@ -86,13 +86,14 @@ def test_future_weeks_follow_the_planned_promotions(spark, planted_dir, tmp_path
     for column in PREDICTIONS:
         assert list(rows.query("sku == 'lifted'")[column]) == [100, 150, 100, 100, 100]
         assert list(rows.query("sku == 'steady'")[column]) == [1234.5] * 5
-    model = Run.latest(spark, str(tmp_path), "forecast_future_weeks").read("models", "lifted").first()
+    run = Run.latest(spark, str(tmp_path), "forecast_future_weeks")
+    model = run.read("models", "lifted").first()
     assert model.xgb_features == ["promo_flag", "lag_1", "lag_2", "lag_3", "lag_4"]
 
 
 def test_future_weeks_take_their_inputs_by_the_panel_rules(spark, awkward_dir):
-    rows, panel = frame(forecasting.forecast_future_weeks(spark, awkward_dir)), panel_of(awkward_dir)
-    seasons = stated("week_seasons", awkward_dir).sort_values("iso_week")
+    rows = frame(forecasting.forecast_future_weeks(spark, awkward_dir))
+    panel, seasons = panel_of(awkward_dir), stated("week_seasons", awkward_dir)
     weeks = seasons[seasons.iso_week > panel.iso_week.max()].head(13).assign(horizon=range(1, 14))
     expected = panel[["sku"]].drop_duplicates().merge(weeks, "cross")
     expected = expected.merge(stated("first_promos", awkward_dir), "left").fillna({"promo_flag": 0})
@@ -157,7 +158,8 @@ def test_accuracy_follows_from_the_forecasts(spark, unseen, awkward_dir, tmp_pat
         rows = unseen[unseen.sku == sku]
         error, volume = rows[f"predicted_{model}"] - rows.sales, rows.sales.abs().sum()
         expected = [len(rows), volume, (rows.naive - rows.sales).abs().mean(), error.abs().mean()]
-        expected += [np.sqrt((error**2).mean()), error.mean(), error.abs().sum() / (volume or np.nan)]
+        wape = error.abs().sum() / (volume or np.nan)
+        expected += [np.sqrt((error**2).mean()), error.mean(), wape]
         np.testing.assert_allclose(figures, expected, atol=1e-9)
     scored = Run.latest(spark, str(tmp_path), "forecast_accuracy").read("scored_forecasts")
     assert_same(scored.select(*KEY, "sales", *PREDICTIONS), unseen[[*KEY, "sales", *PREDICTIONS]])
@@ -194,7 +196,8 @@ def test_champion_has_the_best_record_so_far(spark, unseen, awkward_dir):
 
 def test_rolling_backtest_never_trains_on_its_fold(spark, tmp_path):
     sales = {"step": [10.0] * 34 + [50.0] * 26, "young": [3.0] * 14, "too young": [3.0] * 13}
-    rows = frame(backtests.rolling_model_backtest(spark, write_tables(tmp_path, **series_tables(sales))))
+    folder = write_tables(tmp_path, **series_tables(sales))
+    rows = frame(backtests.rolling_model_backtest(spark, folder))
     sizes = rows.groupby(["sku", "fold", "train_rows"]).size().to_dict()
     assert sizes == {("step", k, 60 - 13 * k): 13 for k in (1, 2, 3, 4)} | {("young", 1, 1): 13}
     assert (rows.query("sku == 'step' and fold >= 2")[PREDICTIONS] == 10).all(axis=None)
@@ -222,7 +225,8 @@ def test_intervals_are_calibrated_and_beat_fixed_quantiles(spark, larger_dir):
     assert rows.eval("sales < p10").mean() < 0.12 and rows.eval("sales > p90").mean() < 0.12
 
     def pinball(forecast, level):
-        return np.maximum(level * (rows.sales - forecast), (level - 1) * (rows.sales - forecast)).sum()
+        shortfall = rows.sales - forecast
+        return np.maximum(level * shortfall, (level - 1) * shortfall).sum()
 
     for percent in (10, 50, 90):
         fixed = panel.query("t <= cut").groupby("sku").sales.quantile(percent / 100).clip(lower=0)
@@ -236,10 +240,11 @@ def test_one_step_forecasts_ignore_current_and_later_sales(spark, tmp_path, job)
     sales = {f"sku {k}": list(100 + rng.normal(0, 3, 80).cumsum()) for k in range(4)}
     sales["short"] = [2.0, 3.0]
     altered = sales | {"sku 0": sales["sku 0"][:-4] + [0.0, 5000.0, -8.0, 70.0]}
-    before, after = (
-        frame(getattr(forecasting, job)(spark, write_tables(tmp_path / name, **series_tables(rows))))
+    folders = (
+        write_tables(tmp_path / name, **series_tables(rows))
         for name, rows in [("before", sales), ("after", altered)]
     )
+    before, after = (frame(getattr(forecasting, job)(spark, folder)) for folder in folders)
     differing = (before != after).drop(columns="sales").any(axis=1)
     assert list(before[differing].index) == list(before.query("sku == 'sku 0'").index[-3:])
 

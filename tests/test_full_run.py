@@ -2,7 +2,6 @@
 
 from pathlib import Path
 
-import pandas as pd
 import pytest
 
 from demandkit.plans import diagnostics, forecasting, full_run, ingestion
@@ -60,7 +59,8 @@ def test_each_fault_gets_its_status_and_keeps_its_raw_text(spark, tmp_path):
 
 def test_repeated_promotions_stay_out_of_the_typed_table(spark, awkward_dir, tmp_path):
     ingestion.ingest_promo_csv(spark, awkward_dir, str(tmp_path))
-    run, lines = Run.latest(spark, str(tmp_path), "ingest_promo_csv"), stated("ingest_promo_csv", awkward_dir)
+    run = Run.latest(spark, str(tmp_path), "ingest_promo_csv")
+    lines = stated("ingest_promo_csv", awkward_dir)
     firsts = lines[lines.is_repeat.eq(False)].drop(columns=["status", "is_repeat"])
     assert_same(run.read("promos"), firsts)
     assert run.read("rejected_promos").count() == (lines.status != "ok").sum()
@@ -68,7 +68,8 @@ def test_repeated_promotions_stay_out_of_the_typed_table(spark, awkward_dir, tmp
 
 def test_a_large_file_is_numbered_alike_in_pieces_and_in_splits(spark, tmp_path, monkeypatch):
     rows = numbered((f"sku {k % 50}", 202001 + k % 7, k if k % 99 else "x") for k in range(3000))
-    bodies = ["\ufeff" + as_csv("SKU,ISO_week,Sales", rows, "\r\n"), "Sales,SKU,ISO_week\n\n1,a,202001"]
+    large = "\ufeff" + as_csv("SKU,ISO_week,Sales", rows, "\r\n")
+    bodies = [large, "Sales,SKU,ISO_week\n\n1,a,202001"]
     for number, body in enumerate(bodies):
         (tmp_path / f"sales {number}.csv").write_bytes(body.encode())
     folder = write_tables(tmp_path / "delivered", sales_files=list(enumerate(bodies, 1)))
@@ -101,7 +102,8 @@ def test_run_on_deliveries_ignores_resent_files_and_bad_lines(spark, texts, expe
     )
     assert_same(full_run.demand_run(spark, folder, folder), expected_run, tolerance=0)
     run = Run.latest(spark, folder, "demand_run")
-    assert {"panel", "trend", "season_boxes", "stationarity", "acf", "pacf", "ewma"} < set(run.tables)
+    tables = set(run.tables)
+    assert {"panel", "trend", "season_boxes", "stationarity", "acf", "pacf", "ewma"} < tables
     assert run.read("rejected_sales").collect() == [(2**62, 3, "bad_value", "oops,007,202004")]
     header = next(Path(run.path("forecasts")).glob("*/*.csv")).read_text().splitlines()[0]
     assert header == "sku,iso_week,sales,predicted_rf,predicted_xgb"
@@ -110,7 +112,8 @@ def test_run_on_deliveries_ignores_resent_files_and_bad_lines(spark, texts, expe
 def test_run_on_files_survives_a_stop_and_is_replaced_as_a_whole(
     spark, texts, expected_run, tmp_path, monkeypatch
 ):
-    paths, output = [tmp_path / f"{name}.csv" for name in ("sales", "promo", "season")], str(tmp_path)
+    output = str(tmp_path)
+    paths = [tmp_path / f"{name}.csv" for name in ("sales", "promo", "season")]
     for path, text in zip(paths, texts):
         path.write_text(text)
 

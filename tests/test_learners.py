@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from demandkit.learners.boosting import Boosting
 from demandkit.learners.forest import Forest
 from demandkit.operators import forecasts, stored_models
-from demandkit.operators.features import LAG_COLUMNS, build_features
+from demandkit.operators.features import LAG_COLUMNS, build_features, with_season_dummies
 from demandkit.operators.linear_models import ridge_forecasts
 from tests import plain_trees
 from tests.support import assert_same, frame
@@ -37,7 +37,7 @@ def design(rows, numeric, levels=None):
 
 
 def series_of(matrix):
-    rows = matrix.toArrow().to_pandas().sort_values(["sku", "t"])
+    rows = with_season_dummies(matrix).toArrow().to_pandas().sort_values(["sku", "t"])
     return [series for _, series in rows.groupby("sku")]
 
 
@@ -50,7 +50,7 @@ def plain_holdout(matrix, numeric, learn):
 
 
 @pytest.mark.parametrize("extras", [[], ["price"]])
-@pytest.mark.parametrize("settings", [Boosting(1, 1, 1.0), Boosting(25, 2, 0.3), Boosting(8, 6, 0.3)])
+@pytest.mark.parametrize("settings", [Boosting(1, 1, 1.0), Boosting(25, 2), Boosting(8, 6)])
 def test_boosting_equals_exhaustive_search(panel, settings, extras):
     matrix = build_features(panel, extras=extras)
     actual = frame(forecasts.holdout_forecasts(matrix, ["xgb"], extras, boosting=settings))
@@ -74,7 +74,9 @@ def test_forest_draws_columns_like_a_plain_forest(panel):
     actual = frame(forecasts.holdout_forecasts(matrix, ["rf"], forest=stumps)).predicted_rf
 
     def distance(settings):
-        plain = plain_holdout(matrix, ["promo_flag"], lambda *d: plain_trees.forest(*d, settings)[0])
+        plain = plain_holdout(
+            matrix, ["promo_flag"], lambda *data: plain_trees.forest(*data, settings)[0]
+        )
         return np.abs(actual - plain).mean()
 
     assert distance(stumps) < 0.1 * distance(stumps._replace(trees=200, all_columns=True))

@@ -49,7 +49,7 @@ def test_any_code_and_number_survives_the_round_trip(spark, file_format):
         stored = run.write_by_sku("result", original, ["t"], file_format)
     assert sorted(stored.collect()) == sorted(values)
     for code in ("", " A ", "two\r\nlines"):
-        assert [row[:2] for row in run.read("result", code).collect()] == [(code, t) for t in range(3)]
+        assert run.read("result", code).collect() == [row for row in values if row[0] == code]
 
 
 def test_looking_up_a_sku_reads_one_folder(spark, rows):

@@ -46,13 +46,16 @@ def test_every_kind_of_load_rewrites_only_what_it_changes(spark, tmp_path):
         "week-in-between": ([(14, "c", 5, 2.0)], [], 6),
         "earlier-launch": ([(15, "b", 2, 3.0), (4, "b", 4, 0.0)], [], 4),
     }
+
+    def tables(name, sales, promos):
+        feeds = dict(weekly_sales=sales, weekly_promos=promos, season_calendar=calendar)
+        return write_tables(tmp_path / name, **feeds)
+
     stored, all_sales, all_promos = StoredPanel(spark, str(tmp_path / "stored")), [], []
     for name, (sales, promos, rewritten) in loads.items():
         all_sales, all_promos = all_sales + sales, all_promos + promos
-        load, everything = (
-            write_tables(tmp_path / name / part, weekly_sales=s, weekly_promos=p, season_calendar=calendar)
-            for part, s, p in [("load", sales, promos), ("all", all_sales, all_promos)]
-        )
+        load = tables(name, sales, promos)
+        everything = tables(f"all-to-{name}", all_sales, all_promos)
         stored.merge(name, *inputs.read_feeds(spark, load))
         assert_same(stored.panel.read(), stated("prepare_panel", everything).drop(columns="n"))
         assert stored.panel.changes(name).count() == rewritten
@@ -100,7 +103,8 @@ def test_only_changed_skus_are_refitted(spark, tmp_path, adds_a_week):
     folder = write_tables(tmp_path / "in", **tables, sales_restatements=numbered(changes))
     kept = [row[1:] for row in tables["weekly_sales"] if row[1:3] not in {c[:2] for c in changes}]
     restated = numbered(kept + [change[:3] for change in changes if not change[3]])
-    expected = forecasting.forecast_demand(spark, write_tables(tmp_path / "new", weekly_sales=restated))
+    restated_dir = write_tables(tmp_path / "restated", weekly_sales=restated)
+    expected = forecasting.forecast_demand(spark, restated_dir)
 
     refitted = {"restated", "shortened", "appearing", *(names if adds_a_week else ())}
     for _ in range(2):
@@ -108,4 +112,5 @@ def test_only_changed_skus_are_refitted(spark, tmp_path, adds_a_week):
         assert_same(rows.drop(columns="refreshed"), expected, tolerance=0)
         assert list(rows.refreshed) == list(rows.sku.isin(refitted))
     table = StoredForecasts(spark, str(tmp_path / "refresh_changed_forecasts")).table
-    assert [set(frame(table.changes(label)).sku) for label in table.labels()[1:]] == [refitted, set()]
+    rewritten = [set(frame(table.changes(label)).sku) for label in table.labels()[1:]]
+    assert rewritten == [refitted, set()]
