@@ -1 +1 @@
-"""Column expressions shared by the operators."""
+"""Column expressions and small numeric helpers shared by the operators."""

@@ -11,7 +11,7 @@ TOLERANCE = 1e-9
 
 def finite(value: Column) -> Column:
     """`value`, or null where it is NaN or infinite. Negative zero becomes zero."""
-    return F.when(F.abs(value) < math.inf, value + 0)
+    return F.when(F.abs(value.cast("double")) < math.inf, value + 0)
 
 
 def finite_or_zero(value: Column) -> Column:

@@ -82,10 +82,14 @@ def dickey_fuller(values: np.ndarray) -> UnitRootTest:
         return UnitRootTest(status="too_short")
     if not varies(values):
         return UnitRootTest(status="constant")
-    scaled = (values - values.mean()) / np.ptp(values)
+    span = np.ptp(values)
+    scaled = (values - np.median(values)) / span
 
+    # The diagonal holds what each column adds to those before it. That must be more than rounding
+    # error, both next to the column's own size and next to the values that it was taken from.
     triangle = np.linalg.qr(_regression(scaled, most), mode="r")
-    if not np.abs(triangle.diagonal()).min() > TOLERANCE:
+    noise = max(TOLERANCE * min(span, 1), 1e-12 * np.abs(values).max()) / span
+    if not all(np.abs(triangle.diagonal()) > TOLERANCE * np.linalg.norm(triangle, axis=0) + noise):
         return UnitRootTest(status="singular")
     residual_sums = np.cumsum(triangle[::-1, -1] ** 2)[::-1][2:]
     lags = int(np.argmin((size - 1 - most) * np.log(residual_sums) + 2 * np.arange(most + 1)))

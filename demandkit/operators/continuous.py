@@ -70,7 +70,7 @@ def attach_promos_and_seasons(rows: DataFrame, promos: DataFrame, calendar: Data
     otherwise splits the partitions of a hot SKU-week or week.
     """
     return (
-        rows.join(distinct_promotions(promos), SKU_WEEK, "left")
+        rows.join(splittable(distinct_promotions(promos)), SKU_WEEK, "left")
         .join(calendar.select("iso_week", "season"), "iso_week", "left")
         .selectExpr(*rows.columns, "coalesce(promo_flag, 0) AS promo_flag", "season")
     )

@@ -16,17 +16,20 @@ WEEKS_PER_YEAR = 52
 def with_shape(rows: DataFrame, values: str) -> DataFrame:
     """Add `shape`: the array `values` less its mean, scaled to length 1. Flat arrays are dropped.
 
-    Shapes are rounded to 9 decimals, so that proportional series get exactly the same one.
+    Values are first divided by their peak, so that no sum overflows. Shapes are rounded to 9
+    decimals, so that proportional series get exactly the same one.
     """
-    centred = f"""aggregate({values}, 0D, (total, x) -> total + x,
-                            total -> transform({values}, x -> x - total / size({values})))"""
-    scaled = """aggregate(shape, 0D, (norm, x) -> hypot(norm, x),
-                          norm -> transform(shape, x -> rint(x / norm * 1e9) / 1e9))"""
-    return (
-        rows.where(f"array_max({values}) - array_min({values}) > {TOLERANCE}")
-        .withColumn("shape", F.expr(centred))
-        .withColumn("shape", F.expr(scaled))
+    steps = (
+        "0D, (peak, x) -> greatest(peak, abs(x)), peak -> transform(shape, x -> x / peak)",
+        "0D, (total, x) -> total + x, total -> transform(shape, x -> x - total / size(shape))",
+        "0D, (sum, x) -> sum + x * x, sum -> transform(shape, x -> x / sqrt(sum))",
     )
+    spread = f"array_max({values}) - array_min({values})"
+    rows = rows.where(f"{spread} > {TOLERANCE} AND array_max({values}) < double('infinity')")
+    rows = rows.withColumn("shape", F.col(values))
+    for step in steps:
+        rows = rows.withColumn("shape", F.expr(f"aggregate(shape, {step})"))
+    return rows.withColumn("shape", F.expr("transform(shape, x -> rint(x * 1e9) / 1e9 + 0)"))
 
 
 def yearly_profiles(panel: DataFrame) -> DataFrame:

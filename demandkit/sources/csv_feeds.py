@@ -106,7 +106,7 @@ def parse_files(spark: SparkSession, paths: str | list[str], feed: Feed) -> Data
 def mark_repeats(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add is_repeat to ok lines: whether an earlier ok line has the same `columns`.
 
-    One line may be repeated without end, so its copies are first dealt into random heaps. Only
+    One line may be repeated without end, so its copies are first dealt into heaps. Only
     the first line of each heap then competes with the other heaps' first lines.
     """
     order, content = ", ".join(SOURCE_ORDER), ", ".join(columns)
@@ -115,7 +115,7 @@ def mark_repeats(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     return (
         lines.withColumn("heap", F.expr(f"pmod(hash({order}), {heaps})"))
         .withColumn("heap", F.expr(f"IF({is_first}, -1, heap)"))
-        .withColumn("is_repeat", F.expr(f"IF(status = 'ok', NOT {is_first}, NULL)"))
+        .withColumn("is_repeat", F.expr(f"IF(status = 'ok', heap >= 0 OR NOT {is_first}, NULL)"))
         .drop("heap")
     )
 

@@ -1,6 +1,7 @@
 """Starting a job's streaming queries and committing their output exactly once."""
 
 import posixpath
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -11,6 +12,8 @@ from demandkit.session import task_count
 from demandkit.sources.keyed_table import KeyedTable
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Settings belong to the session, so only one query at a time may borrow them to start.
+_STARTING = threading.Lock()
 
 
 class StreamRunner:
@@ -66,7 +69,7 @@ class StreamRunner:
     def _start(self, name: str, writer: DataStreamWriter) -> None:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         checkpoint = posixpath.join(self.folder, "checkpoints", name)
-        with self._state_settings():
+        with _STARTING, self._state_settings():
             self.queries.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
 
     @contextmanager

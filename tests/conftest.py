@@ -5,7 +5,7 @@ import os
 import pytest
 
 from demandkit.session import build_session
-from tests.awkward_tables import awkward_tables
+from tests.awkward_tables import awkward_tables, extreme_tables
 from tests.support import write_tables
 
 
@@ -14,6 +14,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": 8,
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
@@ -41,6 +42,12 @@ def awkward_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def extreme_dir(tmp_path_factory):
+    """Small tables whose values reach the ends of their types."""
+    return write_tables(tmp_path_factory.mktemp("extreme"), **extreme_tables())
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     """Every input table without any rows."""

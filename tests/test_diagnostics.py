@@ -83,6 +83,8 @@ def test_unit_root_test_on_worked_examples():
     walk = noise.cumsum()
     assert dickey_fuller(walk)[:4] == pytest.approx((-2.082176, 0.251742, 11, 48), abs=1e-6)
     assert dickey_fuller(-1e9 * noise)[:4] == pytest.approx(dickey_fuller(1e-6 * noise)[:4])
+    assert dickey_fuller(np.append(4e12, noise)).status == "ok"
+    assert dickey_fuller(np.append(5, np.diff(np.arange(60) * 0.3))).status == "singular"
     assert dickey_fuller(np.full(20, 0.1)).status == "constant"
     assert dickey_fuller(np.arange(20) * 0.1).status == "singular"
     assert dickey_fuller(np.array([1.0, 3.0, 2.0])).status == "too_short"

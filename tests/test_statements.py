@@ -1,5 +1,10 @@
-"""Every job with an exact result agrees with its SQL statement, and every job accepts no input."""
+"""Exact jobs agree with their SQL statements, and all jobs accept empty and extreme input."""
 
+from concurrent.futures import ThreadPoolExecutor
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from demandkit.plans import sql
@@ -9,19 +14,47 @@ from tests.support import assert_same, stated
 STATED_JOBS = [name for name in jobs() if name in sql.stated()]
 
 
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The selected tests' job results. Small jobs leave cores idle, so several run at a time."""
+    wanted = [item.callspec.params for item in request.session.items if item.path == request.path]
+
+    def run(name, folder):
+        return jobs()[name](spark, folder).toArrow()
+
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["name"], case["tables"]): pool.submit(
+            run, case["name"], request.getfixturevalue(case["tables"])
+        )
+        for case in wanted
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
 @pytest.mark.parametrize("name", STATED_JOBS)
-def test_job_agrees_with_its_statement(spark, request, name, tables):
-    folder = request.getfixturevalue(tables)
-    expected = stated(name, folder)
+def test_job_agrees_with_its_statement(results, request, name, tables):
+    expected = stated(name, request.getfixturevalue(tables))
     assert len(expected) > 0
-    assert_same(jobs()[name](spark, folder), expected)
+    assert_same(results[name, tables].result(), expected)
 
 
+@pytest.mark.parametrize("tables", ["empty_dir"])
 @pytest.mark.parametrize("name", jobs())
-def test_job_accepts_empty_tables(spark, empty_dir, name):
-    result = jobs()[name](spark, empty_dir)
+def test_job_accepts_empty_tables(results, empty_dir, name, tables):
+    rows = results[name, tables].result()
     if name == "feed_quality_report":
-        assert_same(result, stated(name, empty_dir))
+        assert_same(rows, stated(name, empty_dir))
     else:
-        assert result.collect() == []
+        assert len(rows) == 0
+
+
+@pytest.mark.parametrize("tables", ["extreme_dir"])
+@pytest.mark.parametrize("name", jobs())
+def test_overflow_in_one_sku_neither_stops_a_job_nor_reaches_another_sku(results, name, tables):
+    rows = results[name, tables].result()
+    # A share of the assortment's total depends on all SKUs by definition.
+    if "sku" in rows.column_names and name != "abc_volume_classes":
+        for column in rows.filter(pc.field("sku") == "plain").columns:
+            assert column.type != pa.float64() or np.isfinite(column.drop_null()).all()
