@@ -50,8 +50,8 @@ def sales_cube(panel: DataFrame) -> DataFrame:
     best_week = F.expr("max(best_week) AS best_week")
     cells = (
         panel.selectExpr(
-            *("sku", "int(floor(iso_week / 100)) AS iso_year", "season"),
-            *("promo_flag != 0 AS promoted", "1 AS n_rows", "sales", "sales AS best_week"),
+            "sku", "int(floor(iso_week / 100)) AS iso_year", "season",
+            "promo_flag != 0 AS promoted", "1 AS n_rows", "sales", "sales AS best_week",
         )
         .groupBy("sku", *dimensions)
         .agg(*totals, best_week)
@@ -68,8 +68,8 @@ def sales_cube(panel: DataFrame) -> DataFrame:
         .groupBy("rolled_up", *dimensions)
         .agg(*totals, F.expr("count_if(best_week > 0) AS selling_skus"))
         .selectExpr(
-            *("rolled_up", *dimensions, "n_rows", "selling_skus"),
-            *("sales AS total_sales", "sales / n_rows AS mean_sales"),
+            "rolled_up", *dimensions, "n_rows", "selling_skus",
+            "sales AS total_sales", "sales / n_rows AS mean_sales",
         )
     )
 
@@ -106,9 +106,9 @@ def yearly_movers(panel: DataFrame, top: int = 10) -> DataFrame:
         .where("delta != 0")
         .selectExpr("*", "IF(delta > 0, 'up', 'down') AS direction")
         .selectExpr(
-            *("iso_week", "direction", f"{place} AS place", "sku"),
-            *("sales", "last_year.sales AS last_year_sales", "delta"),
-            *("promo_flag", "last_year.promo_flag AS last_year_flag"),
+            "iso_week", "direction", f"{place} AS place", "sku",
+            "sales", "last_year.sales AS last_year_sales", "delta",
+            "promo_flag", "last_year.promo_flag AS last_year_flag",
         )
         .where(f"place <= {top}")
     )

@@ -127,7 +127,7 @@ def week_coverage(sales: DataFrame, calendar: DataFrame) -> DataFrame:
             "iso_week",
             """CASE WHEN monday IS NULL THEN 'not_a_week'
                     WHEN n_rows = 0 THEN 'unreported' ELSE 'ok' END AS status""",
-            *("monday", *counts, "season"),
+            "monday", *counts, "season",
         )
     )
 
@@ -147,7 +147,7 @@ def lost_promotions(sales: DataFrame, promos: DataFrame) -> DataFrame:
         .join(F.broadcast(axis.select("iso_week", "week_no")), "iso_week", "left")
         .withColumn("last_week", axis.select(F.max("iso_week")).scalar())
         .selectExpr(
-            *("sku AS ean", "iso_week", "promo_flag", "n_rows"),
+            "sku AS ean", "iso_week", "promo_flag", "n_rows",
             """CASE WHEN known IS NULL THEN 'unknown_sku'
                     WHEN launch_week IS NULL THEN 'never_sold'
                     WHEN iso_week > last_week THEN 'future'

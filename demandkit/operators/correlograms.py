@@ -45,8 +45,8 @@ def white_noise_screen(series: DataFrame, distances: Sequence[int] = DISTANCES)
         )
         .withColumn("p_value", chi_square_tail(F.col("ljung_box"), F.col("n_lags")))
         .selectExpr(
-            *("sku", "d", "n_lags", "significant_lags", "strongest_lag"),
-            *("acf[strongest_lag] AS strongest_acf", "ljung_box", "p_value"),
+            "sku", "d", "n_lags", "significant_lags", "strongest_lag",
+            "acf[strongest_lag] AS strongest_acf", "ljung_box", "p_value",
             "p_value > 0.05 AS is_white_noise",
         )
     )
@@ -66,11 +66,11 @@ def partial_autocorrelations(
         .withColumn("top_lag", pacf_top_lag(margins))
         .where("top_lag >= 1")
         .select(
-            *("sku", "d", "m"),
+            "sku", "d", "m",
             F.posexplode(_partial("values", "top_lag", adjusted=adjusted)).alias("lag", "pacf"),
         )
         .select(
-            *("sku", "d", "lag", finite(F.col("pacf")).alias("pacf")),
+            "sku", "d", "lag", finite(F.col("pacf")).alias("pacf"),
             F.expr(f"IF(lag = 0, 0, {Z_95} / sqrt(m)) AS band"),
         )
     )

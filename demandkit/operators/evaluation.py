@@ -75,8 +75,8 @@ def flag_exceptions(forecasts: DataFrame, deviations: float = 2) -> DataFrame:
             "least(predicted_rf, predicted_xgb) - sales - allowance AS below",
         )
         .selectExpr(
-            *("sku", "iso_week", "sales", "promo_flag", "allowance"),
-            *("predicted_rf", "predicted_xgb"),
+            "sku", "iso_week", "sales", "promo_flag", "allowance",
+            "predicted_rf", "predicted_xgb",
             "IF(above > 0, 'above', IF(below > 0, 'below', 'normal')) AS verdict",
             "greatest(above, below, 0) AS excess",
         )
@@ -99,7 +99,7 @@ def choose_champions(forecasts: DataFrame) -> DataFrame:
         .withColumn("lowest", F.array_min("records"))
         .withColumn("winner", winner)
         .select(
-            *("sku", "iso_week", "sales", "naive", "predicted_rf", "predicted_xgb"),
+            "sku", "iso_week", "sales", "naive", "predicted_rf", "predicted_xgb",
             F.element_at(F.lit(list(candidates)), F.col("winner")).alias("champion"),
             F.element_at(F.array(*candidates.values()), F.col("winner")).alias("forecast"),
         )

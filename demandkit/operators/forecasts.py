@@ -44,7 +44,7 @@ def split_series(matrix: DataFrame, features: Sequence[str], keep: Sequence[str]
     """`pack_series` with `history` cut into `train` and `test`, and `weeks` cut like `test`."""
     sizes = {f"n_{part}": F.expr(f"int(count_if(is_{part}))") for part in ("train", "test")}
     return pack_series(matrix, features, keep, **sizes).selectExpr(
-        *("sku", "season_levels", "n_train", "n_test", "slice(history, 1, n_train) AS train"),
+        "sku", "season_levels", "n_train", "n_test", "slice(history, 1, n_train) AS train",
         "slice(history, -greatest(n_test, 1), n_test) AS test",
         "slice(weeks, -greatest(n_test, 1), n_test) AS weeks",
     )
@@ -168,7 +168,7 @@ def compare_boosting_settings(
         .where("n_train >= 2")
         .selectExpr("*", "int(n_train * 7 DIV 10) AS fit_rows", "n_train - fit_rows AS check_rows")
         .selectExpr(
-            *("sku", "fit_rows", "check_rows"),
+            "sku", "fit_rows", "check_rows",
             "slice(train.sales, fit_rows, check_rows) AS previous",
             "slice(train, fit_rows + 1, check_rows) AS test",
             "slice(train, 1, fit_rows) AS train",
@@ -177,7 +177,7 @@ def compare_boosting_settings(
         .withColumn("naive_rmse", rmse(F.col("previous")))
         .select("*", F.inline(F.array(*trials)))
         .select(
-            *("sku", "max_depth", "rate_pct", "rounds", "fit_rows", "check_rows"),
-            *("naive_rmse", "rmse", (F.row_number().over(ranking) == 1).alias("is_best")),
+            "sku", "max_depth", "rate_pct", "rounds", "fit_rows", "check_rows",
+            "naive_rmse", "rmse", (F.row_number().over(ranking) == 1).alias("is_best"),
         )
     )

@@ -21,7 +21,7 @@ def ridge_forecasts(matrix: DataFrame, penalty: float = 1.0) -> DataFrame:
         .withColumn("path", ridge_forecast("train", "test", penalty=penalty))
         .selectExpr("*", "posexplode(weeks) AS (place, week)")
         .select(
-            *("sku", "week.iso_week", "week.sales", F.size("train").alias("train_rows")),
+            "sku", "week.iso_week", "week.sales", F.size("train").alias("train_rows"),
             non_negative(F.expr("path[place]")).alias("predicted"),
         )
     )
@@ -44,7 +44,7 @@ def arima_forecasts(split_panel: DataFrame) -> DataFrame:
         .withColumn("fit", fit)
         .selectExpr("sku", "fit", "inline(slice(weeks, cut + 1, size(weeks)))")
         .select(
-            *("sku", "iso_week", "sales", "fit.p", "fit.d", "fit.q", "fit.promo_effect"),
+            "sku", "iso_week", "sales", "fit.p", "fit.d", "fit.q", "fit.promo_effect",
             finalize_prediction(F.expr("fit.one_step[t]")).alias("predicted"),
         )
     )

@@ -51,7 +51,7 @@ def scan_in_order(
             *(F.sum(amount).alias(name) for name, amount in amounts.items()),
         )
         .select(
-            *(*keys, "block", F.lead("head").over(across).alias("next_head")),
+            *keys, "block", F.lead("head").over(across).alias("next_head"),
             *(F.sum(name).over(earlier).alias(f"carried_{name}") for name in amounts),
         )
     )

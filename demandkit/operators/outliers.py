@@ -42,8 +42,8 @@ def with_caps(
 def season_boxes(panel: DataFrame) -> DataFrame:
     """Exact box plot figures per SKU and non-null season."""
     return _boxes(panel).selectExpr(
-        *("sku", "season", "size(points) AS n_rows", "q1", "median", "q3"),
-        *("whisker_low", "whisker_high", "size(points) - size(inside) AS n_fliers"),
+        "sku", "season", "size(points) AS n_rows", "q1", "median", "q3",
+        "whisker_low", "whisker_high", "size(points) - size(inside) AS n_fliers",
     )
 
 
@@ -53,7 +53,7 @@ def season_fliers(panel: DataFrame) -> DataFrame:
         _boxes(panel, "iso_week", "promo_flag")
         .selectExpr("*", "inline(filter(points, p -> p.sales NOT BETWEEN low AND high))")
         .selectExpr(
-            *("sku", "iso_week", "season", "sales", "promo_flag"),
+            "sku", "iso_week", "season", "sales", "promo_flag",
             "IF(sales > high, 'high', 'low') AS side",
             "IF(sales > high, whisker_high, whisker_low) AS whisker",
         )

@@ -46,7 +46,7 @@ def pooled_forecasts(panel: DataFrame, holdout_weeks: int = 13) -> DataFrame:
     """Fit one regression on all rows before the last `holdout_weeks`, and predict those weeks."""
     rows = materialize(
         _with_recent_past(panel).selectExpr(
-            *("sku", "iso_week", "sales", "promo_flag", "naive", "y"),
+            "sku", "iso_week", "sales", "promo_flag", "naive", "y",
             f"n - t <= {holdout_weeks} AS held_out",
             *(f"double(coalesce({value}, 0)) AS {name}" for name, value in _REGRESSORS.items()),
         )
@@ -55,7 +55,7 @@ def pooled_forecasts(panel: DataFrame, holdout_weeks: int = 13) -> DataFrame:
     terms = " + ".join(f"{weight!r}D * {name}" for name, weight in weights.items())
     estimate = F.expr(f"least({terms}, {_LOG_LIMIT})")
     return rows.where("held_out").select(
-        *("sku", "iso_week", "sales", "promo_flag", "naive"),
+        "sku", "iso_week", "sales", "promo_flag", "naive",
         finalize_prediction(F.expm1(estimate)).alias("predicted"),
     )
 
@@ -82,7 +82,7 @@ def quantile_forecasts(split_panel: DataFrame, percents: Sequence[int] = (10, 50
         _with_recent_past(split_panel)
         .where("t > 0")
         .selectExpr(
-            *("sku", "iso_week", "sales", "y", "is_train"),
+            "sku", "iso_week", "sales", "y", "is_train",
             "coalesce(level, 0) + promoted * coalesce(lift, 0) AS expected",
             *(f"{value} AS {name}" for name, value in _REGIMES.items()),
         )
@@ -105,7 +105,7 @@ def quantile_forecasts(split_panel: DataFrame, percents: Sequence[int] = (10, 50
         for i in range(len(percents))
     )
     return forecasts.select(
-        *("sku", "iso_week", "sales"),
+        "sku", "iso_week", "sales",
         *(finalize_prediction(F.expm1(log)).alias(f"p{p}") for p, log in zip(percents, logs)),
     )
 

@@ -30,9 +30,9 @@ def promotion_lift(panel: DataFrame) -> DataFrame:
             F.expr("sum(promo_sales - promo_weeks * try_divide(base_sales, base_weeks)) AS extra"),
         )
         .selectExpr(
-            *("sku", "promo_weeks", "base_weeks", "promo_mean", "base_mean"),
+            "sku", "promo_weeks", "base_weeks", "promo_mean", "base_mean",
             f"IF(base_mean > {TOLERANCE}, promo_mean / base_mean, NULL) AS lift",
-            *("matched_weeks", "extra AS extra_sales"),
+            "matched_weeks", "extra AS extra_sales",
         )
     )
 

@@ -1,6 +1,7 @@
 """Keeping a stored panel and stored forecasts current without rebuilding them."""
 
 import posixpath
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +36,7 @@ class StoredPanel:
         def table(name: str, schema: str, key: list[str]) -> KeyedTable:
             return KeyedTable(spark, posixpath.join(folder, name), schema, key)
 
+        self.spark = spark
         promo_columns = "promo_row_no bigint, promo_flag int"
         self.reports = table("reports", f"{REPORT_SCHEMA}, {promo_columns}", SKU_WEEK)
         self.launches = table("launches", "sku string, launch_week int", ["sku"])
@@ -54,11 +56,10 @@ class StoredPanel:
         if load in self.applied_loads():
             return
         arrived = weekly_reports(sales, promos)
-        mentioned = sales.select("iso_week").union(promos.select("iso_week"))
-        known = self._reports_from(mentioned).join(arrived, SKU_WEEK, "left_semi")
+        known = self._reports_from(sales, promos).join(arrived, SKU_WEEK, "left_semi")
         weeks = clean_sales(sales).select("iso_week").subtract(self.weeks.read())
         run_together(
-            sales.sparkSession,
+            self.spark,
             lambda: self.reports.commit(combine_reports(arrived.unionByName(known)), load),
             lambda: self.launches.commit(self._earlier_launches(sales), load),
             lambda: self.weeks.commit(weeks, load),
@@ -74,9 +75,11 @@ class StoredPanel:
         compared = self.panel.read().join(before, SKU_WEEK, "left")
         return compared.selectExpr("* EXCEPT (old)", outcome)
 
-    def _reports_from(self, rows: DataFrame) -> DataFrame:
-        """The stored reports from the first week in `rows` on. Loads rarely reach far back."""
-        return self.reports.read().where(F.col("iso_week") >= rows.agg(F.min("iso_week")).scalar())
+    def _reports_from(self, *tables: DataFrame) -> DataFrame:
+        """The stored reports from the first week in `tables` on. Loads rarely reach far back."""
+        weeks = reduce(DataFrame.union, (table.select("iso_week") for table in tables))
+        first_week = weeks.agg(F.min("iso_week")).first()[0]
+        return self.reports.read().where(F.col("iso_week") >= first_week)
 
     def _earlier_launches(self, sales: DataFrame) -> DataFrame:
         return (
@@ -89,28 +92,34 @@ class StoredPanel:
     def _outdated_rows(self, calendar: DataFrame) -> DataFrame:
         """The panel rows that may have changed since the last load that was merged in full."""
         last_load = ([None] + self.applied_loads())[-1]
-        axis = week_axis(self.weeks.read()).join(week_seasons(calendar), "iso_week", "left")
-        axis = materialize(axis)
-        new_weeks = axis.join(self.weeks.changes_after(last_load), "iso_week", "left_semi")
-        moved = self.launches.changes_after(last_load).selectExpr("sku", "true AS moved").distinct()
-        launch = axis.selectExpr("iso_week AS launch_week", "week_no AS launch", "n_weeks")
+        reported = self.reports.changes_after(last_load)
+        new_weeks = self.weeks.changes_after(last_load).selectExpr("iso_week", "true AS is_new")
+        moved = self.launches.changes_after(last_load).toDF(*SKU_WEEK)
+        axis = (
+            week_axis(self.weeks.read())
+            .join(new_weeks, "iso_week", "left")
+            .join(week_seasons(calendar), "iso_week", "left")
+        )
+        # The axis is short and needed three times, so it is fetched once.
+        axis, reports = run_together(
+            self.spark, axis.toArrow, lambda: self._reports_from(reported, new_weeks, moved)
+        )
+        first_new = min(axis.filter(axis["is_new"])["week_no"].to_pylist(), default=len(axis))
+        weeks = F.broadcast(self.spark.createDataFrame(axis).drop("is_new", "n_weeks"))
+
+        redo_from = f"IF(moved, launch, greatest(launch, {first_new})) AS redo_from"
         series = (
             self.launches.read()
-            .join(moved, "sku", "left")
-            .join(F.broadcast(launch), "launch_week")
-            .withColumn("first_new", new_weeks.select(F.min("week_no")).scalar())
-            .selectExpr(
-                *("sku", "launch", "n_weeks"),
-                "IF(moved, launch, greatest(launch, coalesce(first_new, n_weeks))) AS redo_from",
-            )
+            .join(moved.selectExpr("sku", "true AS moved").distinct(), "sku", "left")
+            .join(weeks.selectExpr("iso_week AS launch_week", "week_no AS launch"), "launch_week")
+            .selectExpr("sku", "launch", redo_from)
         )
-        weeks = F.broadcast(axis.select("iso_week", "week_no", "season"))
         tails = (
-            series.where("redo_from < n_weeks")
-            .withColumn("week_no", F.expr("explode(sequence(redo_from, n_weeks - 1))"))
+            series.where(f"redo_from < {len(axis)}")
+            .repartition(task_count(self.spark), "sku")
+            .withColumn("week_no", F.expr(f"explode(sequence(redo_from, {len(axis) - 1}))"))
             .join(weeks, "week_no")
         )
-        reported = self.reports.changes_after(last_load)
         mentioned = (
             reported.select(SKU_WEEK)
             .distinct()
@@ -120,11 +129,11 @@ class StoredPanel:
         )
         return (
             tails.unionByName(mentioned)
-            .join(self._reports_from(reported), SKU_WEEK, "left")
+            .join(reports, SKU_WEEK, "left")
             .selectExpr(
                 *SKU_WEEK,
                 "coalesce(IF(week_no = launch, opening_sales, sales), 0) AS sales",
-                *("coalesce(promo_flag, 0) AS promo_flag", "season", "week_no - launch AS t"),
+                "coalesce(promo_flag, 0) AS promo_flag", "season", "week_no - launch AS t",
             )
         )
 

@@ -43,9 +43,9 @@ def version_history(sales: DataFrame, changes: DataFrame) -> DataFrame:
     distinct = clean_sales(changes).select(*RESTATEMENTS.columns).distinct()
     ordered = scan_in_order(distinct, SKU_WEEK, ["changed_at", "change_id"], following="changed_at")
     later = ordered.selectExpr(
-        *(*SKU_WEEK, "int(position) AS version_no", "change_id"),
-        *("IF(withdrawn, NULL, sales) AS sales", "withdrawn IS TRUE AS withdrawn", "reason"),
-        *("changed_at AS valid_from", "next_value AS valid_to"),
+        *SKU_WEEK, "int(position) AS version_no", "change_id",
+        "IF(withdrawn, NULL, sales) AS sales", "withdrawn IS TRUE AS withdrawn", "reason",
+        "changed_at AS valid_from", "next_value AS valid_to",
     )
     first_change = changes.groupBy(SKU_WEEK).agg(F.min("changed_at").alias("valid_to"))
     originals = (
@@ -75,8 +75,8 @@ class RestatedSales:
         """Fill the table with each SKU-week's first row, unless it has been started before."""
         if not self.table.labels():
             originals = first_sales(sales).selectExpr(
-                *(*SKU_WEEK, "sales", "true AS has_original", "false AS withdrawn"),
-                *("bigint(NULL) AS change_id", "CAST(NULL AS timestamp_ntz) AS changed_at"),
+                *SKU_WEEK, "sales", "true AS has_original", "false AS withdrawn",
+                "bigint(NULL) AS change_id", "CAST(NULL AS timestamp_ntz) AS changed_at",
             )
             self.table.commit(originals, "originals")
 

@@ -44,6 +44,6 @@ def differencing_orders(series: DataFrame, most: int = 2) -> DataFrame:
             f"""CASE WHEN status != 'ok' THEN status
                      WHEN p_value <= {SIGNIFICANCE} THEN 'stationary'
                      ELSE 'not_stationary' END AS outcome""",
-            *("adf_stat", "p_value", "used_lag"),
+            "adf_stat", "p_value", "used_lag",
         )
     )

@@ -19,8 +19,8 @@ from demandkit.plans import (
 )
 
 _MODULES = (
-    *(full_run, ingestion, quality, preparation, diagnostics),
-    *(forecasting, backtests, planning, upkeep, live),
+    full_run, ingestion, quality, preparation, diagnostics,
+    forecasting, backtests, planning, upkeep, live,
 )
 
 

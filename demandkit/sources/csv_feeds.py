@@ -54,13 +54,13 @@ SEASON_FEED = Feed("seasons", {"iso_week": "ISO_week", "season": "SEASON"}, lamb
 
 def parse_deliveries(files: DataFrame, feed: Feed, keep: Sequence[str] = ()) -> DataFrame:
     """Parse a table of delivered files (file_id, body), passing on its columns in `keep`."""
-    lines = r"split(replace(regexp_replace(body, '^\ufeff', ''), '\r\n', '\n'), '\n')"
     pieces = (
         files.where("body IS NOT NULL")
-        .selectExpr("file_id", *keep, f"{lines} AS lines")
+        .selectExpr("file_id", *keep, r"split(replace(body, '\r\n', '\n'), '\n') AS lines")
         .selectExpr("*", f"explode(sequence(1, size(lines), {LINES_PER_PIECE})) AS start")
         .selectExpr(
-            *("file_id", *keep, "start", "lines[0] AS header"),
+            "file_id", *keep, "start",
+            r"regexp_replace(lines[0], '^\ufeff', '') AS header",
             f"slice(lines, start, {LINES_PER_PIECE}) AS lines",
         )
         .repartition(task_count(files.sparkSession), "file_id", "start")
@@ -171,7 +171,7 @@ def _parse_lines(lines: DataFrame, feed: Feed, keep: Sequence[str] = ()) -> Data
         .withColumn("typed_value", feed.parse_value(F.col(value)))
         .withColumn("status", F.expr(status))
         .selectExpr(
-            *(*SOURCE_ORDER, *keep, "status"),
+            *SOURCE_ORDER, *keep, "status",
             *(f"IF(status = 'ok', {typed.get(c, c)}, NULL) AS {c}" for c in columns),
             "IF(status = 'ok', NULL, line) AS line",
         )

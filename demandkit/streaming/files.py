@@ -52,8 +52,8 @@ class SalesFileLoader:
 def _log_entries(files: DataFrame, lines: DataFrame, earlier: DataFrame) -> DataFrame:
     """Add up what a batch's deliveries and parsed lines and the earlier entries say per file."""
     counted = lines.selectExpr(
-        *("file_key", "int(status = 'ok') AS ok_lines", "int(status != 'ok') AS rejected_lines"),
-        *("sales AS total_sales", "iso_week AS first_week", "iso_week AS last_week"),
+        "file_key", "int(status = 'ok') AS ok_lines", "int(status != 'ok') AS rejected_lines",
+        "sales AS total_sales", "iso_week AS first_week", "iso_week AS last_week",
     )
     sums = ("deliveries", "ok_lines", "rejected_lines", "total_sales")
     return (

@@ -99,7 +99,7 @@ def _after_silence(levels: DataFrame) -> DataFrame:
         levels.selectExpr("*", "size(filter(new_weeks, w -> w > last_week)) AS gap")
         .where("gap > 0")
         .selectExpr(
-            *("sku", "first_week", "array_max(new_weeks) AS last_week", "n + gap AS n"),
-            *("0D AS last_sales", *map(decayed, SPANS)),
+            "sku", "first_week", "array_max(new_weeks) AS last_week", "n + gap AS n",
+            "0D AS last_sales", *map(decayed, SPANS),
         )
     )
