@@ -40,6 +40,9 @@ def _parser() -> argparse.ArgumentParser:
         run.add_argument(f"--{feed}", required=True, help="CSV file, folder or pattern")
     run.add_argument("--output", required=True, help="folder for the results")
     run.add_argument("--train-percent", type=float, default=TRAIN_PERCENT)
+    run.add_argument(
+        "--feature", action="append", default=[], metavar="FEED:HEADER", help="a further feature"
+    )
 
     job = add("job", _job)
     job.add_argument("name", choices=jobs(), metavar="NAME", help="see the list command")
@@ -67,7 +70,8 @@ def _list(_: argparse.Namespace) -> None:
 def _run(arguments: argparse.Namespace) -> None:
     """Turn three CSV feeds into every SKU's diagnostics and forecasts."""
     spark, feeds = build_session(), (arguments.sales, arguments.promos, arguments.seasons)
-    demand_run_from_files(spark, *feeds, arguments.output, arguments.train_percent)
+    settings = (arguments.output, arguments.train_percent, arguments.feature)
+    demand_run_from_files(spark, *feeds, *settings)
     _print_tables(Run.latest(spark, arguments.output, "demand_run"))
 
 

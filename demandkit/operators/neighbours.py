@@ -106,7 +106,8 @@ def _exact_bars(shapes: DataFrame, n_skus: int, top: int) -> DataFrame:
     def best_in_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         best = np.empty((len(queries), 0))
         for batch in batches:
-            best = np.sort(np.hstack([best, queries @ _matrix(batch["shape"]).T]))[:, -top - 1 :]
+            best = np.hstack([best, queries @ _matrix(batch["shape"]).T])
+            best = np.partition(best, -min(top + 1, best.shape[1]))[:, -top - 1 :]
         lists = as_lists(best.ravel(), [best.shape[1]] * len(best))
         yield pa.record_batch({"sku": audited["sku"].combine_chunks(), "best": lists})
 

@@ -26,14 +26,15 @@ def scan_in_order(
     """
     # Choosing the cuts takes an extra pass and a random sample, so the rows are written down
     # before it, and the cuts after it.
-    cut = materialize(rows).repartitionByRange(task_count(rows.sparkSession), *keys, *order)
+    n_blocks = task_count(rows.sparkSession)
+    cut = materialize(rows).repartitionByRange(n_blocks, *keys, *order)
     blocks = materialize(cut.withColumn("block", F.spark_partition_id()))
 
     amounts = {"position": F.lit(1)} | ({"running_total": F.col(running)} if running else {})
     looked_up = following or order[0]
     within = Window.partitionBy(*keys, "block").orderBy(*order)
     so_far = within.rowsBetween(Window.unboundedPreceding, 0)
-    scanned = blocks.withColumns(
+    scanned = blocks.repartitionById(n_blocks, "block").withColumns(
         {name: F.sum(amount).over(so_far) for name, amount in amounts.items()}
         | {"next_row": F.lead(F.struct(looked_up)).over(within)}
     )

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandkit.operators.reports import SKU_WEEK, week_seasons, weekly_reports
+from demandkit.operators.reports import SKU_WEEK, present, week_seasons, weekly_reports
 from demandkit.operators.week_axis import week_axis
 from demandkit.session import task_count
 
@@ -19,20 +19,20 @@ def build_panel(
     sales: DataFrame,
     promos: DataFrame | None = None,
     calendar: DataFrame | None = None,
-    sales_extras: Sequence[str] = (),
-    promo_extras: Sequence[str] = (),
+    extras: Sequence[str] = (),
 ) -> DataFrame:
     """Build the panel from the feeds. Of repeated rows the first by row_no counts, never the sum.
 
-    Without `promos` there is no promo_flag column, and without `calendar` no season column. The
-    extras name further feed columns to carry along; they are null where the feed has no row.
+    Without `promos` there is no promo_flag column, and without `calendar` no season column.
+    `extras` name further columns, each of one feed, to carry along; null where it has no row.
     """
-    reports = weekly_reports(sales, promos, sales_extras, promo_extras)
-    return fill_gaps(reports, week_axis(sales), calendar).drop("row_no", "promo_row_no")
+    seasons = None if calendar is None else week_seasons(calendar, present(extras, calendar))
+    reports = weekly_reports(sales, promos, extras)
+    return fill_gaps(reports, week_axis(sales), seasons).drop("row_no", "promo_row_no")
 
 
-def fill_gaps(reports: DataFrame, axis: DataFrame, calendar: DataFrame | None = None) -> DataFrame:
-    """Expand `weekly_reports` to panel rows. row_no stays, and is null in unreported weeks.
+def fill_gaps(reports: DataFrame, axis: DataFrame, seasons: DataFrame | None = None) -> DataFrame:
+    """Expand `weekly_reports` to panel rows with `week_seasons`. row_no is null in silent weeks.
 
     Each report from a SKU's launch onwards yields itself and the silent weeks up to the next
     report, so no SKU-by-week grid is ever built or shuffled.
@@ -69,9 +69,9 @@ def fill_gaps(reports: DataFrame, axis: DataFrame, calendar: DataFrame | None =
         if name not in SKU_WEEK and not name.startswith("opening_")
     ]
     weeks = axis.select("week_no", "iso_week")
-    if calendar is not None:
-        weeks = weeks.join(week_seasons(calendar), "iso_week", "left")
-        values.append("season")
+    if seasons is not None:
+        weeks = weeks.join(seasons, "iso_week", "left")
+        values += [f"`{name}`" for name in seasons.columns if name != "iso_week"]
     return expanded.join(F.broadcast(weeks), "week_no").selectExpr(
         *SKU_WEEK, *values, "week_no - launch AS t", "n_weeks - launch AS n"
     )

@@ -24,6 +24,11 @@ def has_key(key: Sequence[str] = SKU_WEEK) -> Column:
     return F.expr(" AND ".join(f"{column} IS NOT NULL" for column in key))
 
 
+def present(columns: Sequence[str], feed: DataFrame | None) -> list[str]:
+    """Those of `columns` that the feed has."""
+    return [column for column in columns if feed is not None and column in feed.columns]
+
+
 def clean_sales(sales: DataFrame) -> DataFrame:
     """Sales rows that have a SKU and a week, with null, NaN and infinite sales as 0."""
     return sales.where(has_key()).withColumn("sales", finite_or_zero(F.col("sales")))
@@ -65,30 +70,26 @@ def launch_weeks(sales: DataFrame) -> DataFrame:
     return clean_sales(sales).groupBy("sku").agg(launch)
 
 
-def week_seasons(calendar: DataFrame) -> DataFrame:
-    """Each week's season according to its first calendar row, even if that one is null."""
-    return (
-        calendar.where(has_key(["iso_week"]))
-        .groupBy("iso_week")
-        .agg(F.min_by("season", "row_no").alias("season"))
-    )
+def week_seasons(calendar: DataFrame, extras: Sequence[str] = ()) -> DataFrame:
+    """Each week's season and `extras` according to its first calendar row, even if null there."""
+    weeks = calendar.where(has_key(["iso_week"])).groupBy("iso_week")
+    return weeks.agg(*first_by("row_no", "season", *extras)).drop("row_no")
 
 
 def weekly_reports(
-    sales: DataFrame,
-    promos: DataFrame | None = None,
-    sales_extras: Sequence[str] = (),
-    promo_extras: Sequence[str] = (),
+    sales: DataFrame, promos: DataFrame | None = None, extras: Sequence[str] = ()
 ) -> DataFrame:
     """All that the panel needs to know about each SKU-week that either feed mentions.
 
-    - row_no, sales and `sales_extras` come from its first sales row; null if there is none.
+    - row_no and sales come from its first sales row; null if there is none.
     - The same columns prefixed `opening_` come from its first row with non-zero sales. That row
       counts instead if the SKU turns out to launch in this week.
-    - promo_row_no, promo_flag and `promo_extras` come from its first promotion row.
+    - promo_row_no and promo_flag come from its first promotion row.
+    - Each of the `extras` comes along with the columns of the feed that has it.
 
     The feeds are stacked and aggregated together, which replaces a join and its shuffles.
     """
+    sales_extras, promo_extras = present(extras, sales), present(extras, promos)
     taken = ["row_no", "sales", *sales_extras]
     opening = (F.expr(f"IF(sales != 0, `{name}`, NULL) AS `opening_{name}`") for name in taken)
     rows = clean_sales(sales).select(*SKU_WEEK, *taken, *opening)

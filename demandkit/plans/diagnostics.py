@@ -34,14 +34,14 @@ def sku_diagnostics(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def write_diagnostics(run: Run, panel: DataFrame) -> None:
     """Write trend, season_boxes, stationarity, acf, pacf and ewma from a cached panel."""
-    series = pack_sales(panel)
+    series, sales = pack_sales(panel), panel.select("sku", "iso_week", "sales", "t", "n")
     tables = {
         "pacf": (correlograms.partial_autocorrelations(series), ["d", "lag"]),
         "stationarity": (stationarity.stationarity_verdicts(series), ["d"]),
         "acf": (correlograms.autocorrelations(series), ["d", "lag"]),
-        "ewma": (with_ewma(panel).drop("promo_flag", "season", "t", "n"), ["iso_week"]),
+        "ewma": (with_ewma(sales).drop("t", "n"), ["iso_week"]),
         "season_boxes": (outliers.season_boxes(panel), ["season"]),
-        "trend": (panel.select("sku", "iso_week", "sales"), ["iso_week"]),
+        "trend": (sales.drop("t", "n"), ["iso_week"]),
     }
     writes = (partial(run.write_by_sku, name, *table) for name, table in tables.items())
     run_together(run.spark, *writes)

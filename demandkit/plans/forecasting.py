@@ -11,7 +11,7 @@ from demandkit.operators.panel import build_panel
 from demandkit.operators.week_axis import week_axis
 from demandkit.plans.inputs import full_panel, model_input, promo_panel, read_feeds, sales_panel
 from demandkit.sources.runs import Run
-from demandkit.sources.tables import PROMOS, SALES
+from demandkit.sources.tables import CALENDAR, PROMOS, SALES
 
 
 def forecast_demand(
@@ -30,9 +30,10 @@ def forecast_demand(
         return write_forecasts(run, matrix)
 
 
-def write_forecasts(run: Run, matrix: DataFrame) -> DataFrame:
+def write_forecasts(run: Run, matrix: DataFrame, extras: Sequence[str] = ()) -> DataFrame:
     """Write both models' hold-out forecasts as the CSV table `forecasts`, and return it."""
-    return run.write_by_sku("forecasts", forecasts.holdout_forecasts(matrix), ["iso_week"], "csv")
+    predicted = forecasts.holdout_forecasts(matrix, extras=extras)
+    return run.write_by_sku("forecasts", predicted, ["iso_week"], "csv")
 
 
 def forecast_random_forest(
@@ -60,23 +61,22 @@ def forecast_extra_features(
     extras: Sequence[str] | None = None,
     train_percent: float = TRAIN_PERCENT,
 ) -> DataFrame:
-    """Run both models with further numeric columns of the sales and promotion feeds as features.
+    """Run both models with the feeds' further numeric columns as features.
 
     `extras` picks among those columns; by default all are used.
     """
-    sales, promos, calendar = read_feeds(spark, data_dir)
-    offered = SALES.further_numbers(sales), PROMOS.further_numbers(promos)
-    names = [*offered[0], *offered[1]]
+    feeds = read_feeds(spark, data_dir)
+    tables = (SALES, PROMOS, CALENDAR)
+    names = [name for table, feed in zip(tables, feeds) for name in table.further_numbers(feed)]
     extras = names if extras is None else list(extras)
     if unclear := [name for name in extras if names.count(name) != 1]:
         raise ValueError(f"{unclear} must each be a further numeric column of exactly one feed")
 
     # The extras travel under neutral names, so that theirs can't clash with a working column.
     aliases = {name: f"extra_{number}" for number, name in enumerate(extras)}
-    carried = ([aliases[name] for name in feed if name in aliases] for feed in offered)
-    renamed = (feed.withColumnsRenamed(aliases) for feed in (sales, promos))
+    renamed = (feed.withColumnsRenamed(aliases) for feed in feeds)
     neutral = list(aliases.values())
-    matrix = build_features(build_panel(*renamed, calendar, *carried), train_percent, neutral)
+    matrix = build_features(build_panel(*renamed, neutral), train_percent, neutral)
     predicted = forecasts.holdout_forecasts(matrix, extras=neutral, keep=neutral)
     return predicted.withColumnsRenamed(dict(zip(neutral, aliases)))
 

@@ -1,5 +1,6 @@
 """The whole batch run: three CSV feeds in, and every SKU's diagnostics and forecasts out."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +30,7 @@ def demand_run(
     """
     tables = (table.read(spark, data_dir) for table in (SALES_FILES, PROMO_FILES, SEASON_FILES))
     parsed = [csv_feeds.parse_deliveries(files, feed) for files, feed in zip(tables, FEEDS)]
-    return _run_on_lines(spark, parsed, output_dir, train_percent)
+    return _run_on_lines(spark, FEEDS, parsed, output_dir, train_percent)
 
 
 def demand_run_from_files(
@@ -39,23 +40,43 @@ def demand_run_from_files(
     seasons: str,
     output_dir: str | None = None,
     train_percent: float = TRAIN_PERCENT,
+    features: Sequence[str] = (),
 ) -> DataFrame:
-    """Do the same run from plain CSV files. Each feed is a file, a folder or a pattern."""
+    """Do the same run from plain CSV files. Each feed is a file, a folder or a pattern.
+
+    `features` name further numeric columns for the models, each as feed:header, like
+    'sales:Price'. They are stored as extra_0, extra_1 and so on.
+    """
+    extras = {feed.name: {} for feed in FEEDS}
+    for number, feature in enumerate(features):
+        name, _, header = feature.partition(":")
+        if name not in extras or not header:
+            raise ValueError(f"{feature!r} should be feed:header, with a feed among {list(extras)}")
+        extras[name][f"extra_{number}"] = header
+    feeds = [feed._replace(extras=extras[feed.name]) for feed in FEEDS]
     paths = (sales, promos, seasons)
-    parsed = [csv_feeds.parse_files(spark, path, feed) for path, feed in zip(paths, FEEDS)]
-    return _run_on_lines(spark, parsed, output_dir, train_percent)
+    parsed = run_together(
+        spark, *(partial(csv_feeds.parse_files, spark, *source) for source in zip(paths, feeds))
+    )
+    return _run_on_lines(spark, feeds, parsed, output_dir, train_percent)
 
 
 def _run_on_lines(
-    spark: SparkSession, parsed: list[DataFrame], output_dir: str | None, train_percent: float
+    spark: SparkSession,
+    feeds: Sequence[csv_feeds.Feed],
+    parsed: Sequence[DataFrame],
+    output_dir: str | None,
+    train_percent: float,
 ) -> DataFrame:
+    extras = [column for feed in feeds for column in feed.extras]
     with Run.start(spark, output_dir, "demand_run") as run:
-        run_together(spark, *(partial(csv_feeds.store_feed, run, *f) for f in zip(parsed, FEEDS)))
-        panel = build_panel(*(csv_feeds.with_row_no(run.read(feed.name)) for feed in FEEDS))
+        run_together(spark, *(partial(csv_feeds.store_feed, run, *f) for f in zip(parsed, feeds)))
+        panel = build_panel(*(csv_feeds.with_row_no(run.read(feed.name)) for feed in feeds), extras)
+        matrix = build_features(panel, train_percent, extras)
         with cached(panel):
             run_together(
                 spark,
-                lambda: write_forecasts(run, build_features(panel, train_percent)),
+                lambda: write_forecasts(run, matrix, extras),
                 lambda: write_diagnostics(run, panel),
                 lambda: run.write_by_sku("panel", panel, ["t"]),
             )

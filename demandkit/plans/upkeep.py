@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from demandkit.operators.panel import build_panel, fill_gaps
 from demandkit.operators.refresh import StoredForecasts, StoredPanel
-from demandkit.operators.reports import weekly_reports
+from demandkit.operators.reports import week_seasons, weekly_reports
 from demandkit.operators.restatements import RestatedSales, restate_reports, version_history
 from demandkit.operators.week_axis import week_axis
 from demandkit.plans.inputs import read_feeds
@@ -73,5 +73,6 @@ def refresh_changed_forecasts(
     if not stored.exists():
         stored.refresh(build_panel(sales, promos, calendar))
     reports = restate_reports(weekly_reports(sales, promos), RESTATEMENTS.read(spark, data_dir))
-    stored.refresh(fill_gaps(reports, week_axis(reports.where("sales IS NOT NULL")), calendar))
+    axis = week_axis(reports.where("sales IS NOT NULL"))
+    stored.refresh(fill_gaps(reports, axis, week_seasons(calendar)))
     return stored.current()

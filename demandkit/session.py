@@ -27,12 +27,12 @@ def task_count(spark: SparkSession) -> int:
 
     Gap filling, parsing and model fitting do much work per byte, so merging their small inputs
     would idle most cores. They use the session's shuffle width instead, and at least every core.
+    On a single machine, narrower tasks would only add overhead, so it gets one task per core.
     """
     context = spark.sparkContext
-    setting = "spark.sql.shuffle.partitions"
-    if context.master.startswith("local") and spark.conf.get(setting, None) is None:
+    if context.master.startswith("local"):
         return context.defaultParallelism
-    return max(context.defaultParallelism, int(spark.conf.get(setting)))
+    return max(context.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def splittable(aggregate: DataFrame) -> DataFrame:

@@ -15,7 +15,8 @@ line. The status is the first of these that applies:
     ok
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import MappingProxyType
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,11 +35,16 @@ LINES_PER_PIECE = 2000
 
 
 class Feed(NamedTuple):
-    """A feed's typed columns with their header names. The last column is its value."""
+    """A feed's typed columns with their header names. The last of `headers` is its value.
+
+    `extras` are further numeric columns. They are null where absent or no number, and never make
+    a line bad.
+    """
 
     name: str
     headers: dict[str, str]
     parse_value: Callable[[Column], Column]
+    extras: Mapping[str, str] = MappingProxyType({})
 
 
 SALES_FEED = Feed(
@@ -129,7 +135,10 @@ def store_feed(run: Run, lines: DataFrame, feed: Feed, skip_if: str = "false") -
     rejected = f"rejected_{feed.name}"
     route = f"""CASE WHEN status != 'ok' THEN '{rejected}'
                      WHEN {skip_if} THEN 'skipped' ELSE '{feed.name}' END"""
-    parts = {feed.name: [*SOURCE_ORDER, *feed.headers], rejected: [*SOURCE_ORDER, "status", "line"]}
+    parts = {
+        feed.name: [*SOURCE_ORDER, *feed.headers, *feed.extras],
+        rejected: [*SOURCE_ORDER, "status", "line"],
+    }
     return run.write_routed(f"{feed.name}_lines", lines, F.expr(route), parts)
 
 
@@ -143,36 +152,40 @@ def _with_layout(files: DataFrame, feed: Feed) -> DataFrame:
     """Turn `header` into its number of fields and the index of each needed column, or -1."""
     fields = csv_text.split_fields(F.col("header"))
     names = F.transform(fields, lambda field: csv_text.ascii_lower(csv_text.unquote(field)))
-    indexes = (
-        f"int(coalesce(array_position(names, '{header.lower()}'), 0)) - 1 AS {column}_at"
-        for column, header in feed.headers.items()
-    )
-    return files.withColumn("names", names).selectExpr(
-        "* EXCEPT (header, names)", "array_size(names) AS width", *indexes
+    places = {
+        column: F.array_position("names", csv_text.ascii_lower(F.lit(header)))
+        for column, header in {**feed.headers, **feed.extras}.items()
+    }
+    return (
+        files.withColumn("names", names)
+        .withColumns({f"{c}_at": F.zeroifnull(at).cast("int") - 1 for c, at in places.items()})
+        .selectExpr("* EXCEPT (header, names)", "array_size(names) AS width")
     )
 
 
 def _parse_lines(lines: DataFrame, feed: Feed, keep: Sequence[str] = ()) -> DataFrame:
-    *key, value = columns = list(feed.headers)
+    *key, value = feed.headers
+    columns = [*feed.headers, *feed.extras]
+    parsers = {"iso_week": csv_text.parse_week, value: feed.parse_value}
+    parsers |= dict.fromkeys(feed.extras, csv_text.parse_decimal)
+    typed = {column: f"typed_{column}" if column in parsers else column for column in columns}
     status = f"""CASE
-        WHEN least({", ".join(f"{column}_at" for column in columns)}) < 0 THEN 'bad_header'
+        WHEN least({", ".join(f"{column}_at" for column in feed.headers)}) < 0 THEN 'bad_header'
         WHEN NOT array_size(fields) <=> width THEN 'malformed'
         WHEN {" OR ".join(f"{column} IS NULL" for column in key)} THEN 'missing_key'
-        WHEN typed_week IS NULL THEN 'bad_week'
-        WHEN typed_value IS NULL AND {value} IS NOT NULL THEN 'bad_value'
+        WHEN typed_iso_week IS NULL THEN 'bad_week'
+        WHEN {typed[value]} IS NULL AND {value} IS NOT NULL THEN 'bad_value'
         ELSE 'ok' END"""
-    typed = {"iso_week": "typed_week", value: "typed_value"}
     return (
         lines.where("line_no > 1 AND line != ''")
         .withColumn("fields", csv_text.split_fields(F.col("line")))
         .withColumns({c: csv_text.unquote(F.expr(f"get(fields, {c}_at)")) for c in columns})
         .withColumns({c: csv_text.unless_null_word(F.col(c)) for c in columns})
-        .withColumn("typed_week", csv_text.parse_week(F.col("iso_week")))
-        .withColumn("typed_value", feed.parse_value(F.col(value)))
+        .withColumns({typed[c]: parse(F.col(c)) for c, parse in parsers.items()})
         .withColumn("status", F.expr(status))
         .selectExpr(
             *SOURCE_ORDER, *keep, "status",
-            *(f"IF(status = 'ok', {typed.get(c, c)}, NULL) AS {c}" for c in columns),
+            *(f"IF(status = 'ok', {typed[c]}, NULL) AS {c}" for c in columns),
             "IF(status = 'ok', NULL, line) AS line",
         )
     )

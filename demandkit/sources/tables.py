@@ -50,13 +50,12 @@ class InputTable:
         """Read and check the table. Columns beyond the declared ones are kept."""
         return self.check(spark.read.parquet(self._path(data_dir)))
 
-    def stream(
-        self, spark: SparkSession, data_dir: str, files_per_batch: int | None = None
-    ) -> DataFrame:
-        """Read the declared columns as a stream that picks up files as they are added."""
-        reader = spark.readStream.schema(self.schema)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    def stream(self, spark: SparkSession, data_dir: str, files_per_batch: int = 5000) -> DataFrame:
+        """Read the declared columns as a stream that picks up files as they are added.
+
+        A backlog is worked off `files_per_batch` at a time, so that a stop loses little work.
+        """
+        reader = spark.readStream.schema(self.schema).option("maxFilesPerTrigger", files_per_batch)
         if is_folder(spark, self._path(data_dir)):
             return reader.parquet(self._path(data_dir))
         # A file stream takes a folder or a pattern, so a lone file is named by a pattern.

@@ -1,6 +1,7 @@
 """The panel and the features on small worked examples."""
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -67,7 +68,7 @@ def test_wrong_columns_are_reported_before_any_work(spark, tmp_path, job):
 
 def test_an_axis_beyond_the_limit_fails_instead_of_being_cut(spark, example_dir, monkeypatch):
     monkeypatch.setattr(week_axis, "MAX_WEEKS", 3)
-    with pytest.raises(PySparkException, match="over 3 distinct values"):
+    with pytest.raises((PySparkException, Py4JJavaError), match="over 3 distinct values"):
         inputs.sales_panel(spark, example_dir).collect()
 
 
