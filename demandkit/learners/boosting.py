@@ -27,7 +27,7 @@ NODE = np.dtype(
     ]
 )
 
-_ROWS_PER_CHUNK = 14_000
+_ROWS_PER_CHUNK = 20_000
 
 
 class Boosting(NamedTuple):

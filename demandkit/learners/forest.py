@@ -17,7 +17,7 @@ from demandkit.functions.batches import as_lists, batch_function, chunks, length
 from demandkit.learners.examples import Examples
 from demandkit.learners.trees import Bins, Fit, Sample, grow
 
-_CELLS_PER_CHUNK = 20_000
+_CELLS_PER_CHUNK = 50_000
 # Gains up to this size, in a tree's own unit, are rounding error.
 _GAIN_NOISE = 1e4
 

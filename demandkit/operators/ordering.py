@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandkit.session import task_count
@@ -21,43 +21,59 @@ def scan_in_order(
     Adds `position`, from 1. With `running` it adds running_total, that column's sum so far, and
     with `following` it adds next_value, that column's value in the next row.
 
-    A plain window would send a whole group to one task. Here the rows are cut into even, sorted
-    blocks, each block is scanned on its own, and only groups that cross a cut are then mended.
+    A plain window sends a whole group to one task, so it is used only if no group exceeds a task's
+    fair share. Otherwise the rows are cut into even, sorted blocks, each block is scanned on its
+    own, and the groups that cross a cut are mended.
     """
-    # Choosing the cuts takes an extra pass and a random sample, so the rows are written down
-    # before it, and the cuts after it.
-    n_blocks = task_count(rows.sparkSession)
-    cut = materialize(rows).repartitionByRange(n_blocks, *keys, *order)
-    blocks = materialize(cut.withColumn("block", F.spark_partition_id()))
-
+    rows, n_blocks = materialize(rows), task_count(rows.sparkSession)
     amounts = {"position": F.lit(1)} | ({"running_total": F.col(running)} if running else {})
-    looked_up = following or order[0]
-    within = Window.partitionBy(*keys, "block").orderBy(*order)
-    so_far = within.rowsBetween(Window.unboundedPreceding, 0)
-    scanned = blocks.repartitionById(n_blocks, "block").withColumns(
-        {name: F.sum(amount).over(so_far) for name, amount in amounts.items()}
-        | {"next_row": F.lead(F.struct(looked_up)).over(within)}
-    )
+    # Wrapped, so that a null value in the next row can be told from there being no next row.
+    wrapped = F.struct(F.col(following or order[0]).alias("value"))
+
+    def scan(source: DataFrame, groups: Sequence[str]) -> DataFrame:
+        window = Window.partitionBy(*groups).orderBy(*order)
+        so_far = window.rowsBetween(Window.unboundedPreceding, 0)
+        totals = {name: F.sum(amount).over(so_far) for name, amount in amounts.items()}
+        return source.withColumns(totals | {"next_row": F.lead(wrapped).over(window)})
+
+    if keys and _largest_share(rows, keys) <= 1 / n_blocks:
+        scanned = scan(rows, keys)
+    else:
+        # The cuts come from a random sample, so they are written down before anything uses them.
+        cut = rows.repartitionByRange(n_blocks, *keys, *order)
+        blocks = materialize(cut.withColumn("block", F.spark_partition_id()))
+        seams = _seams(blocks, keys, F.min_by(wrapped, F.struct(*order)), amounts)
+        scanned = (
+            scan(blocks.repartitionById(n_blocks, "block"), [*keys, "block"])
+            .join(F.broadcast(seams), [*keys, "block"], "left")
+            .withColumns({name: F.col(name) + F.zeroifnull(f"carried_{name}") for name in amounts})
+            .withColumn("next_row", F.coalesce("next_row", "next_head"))
+        )
+    looked_up = ["next_row.value AS next_value"] if following else []
+    return scanned.selectExpr(*rows.columns, *amounts, *looked_up)
+
 
-    # Only a block's first and last group can cross a cut: at most two seams per block.
+def _largest_share(rows: DataFrame, keys: Sequence[str]) -> float:
+    return rows.groupBy(*keys).count().selectExpr("max(count) / sum(count)").first()[0] or 0
+
+
+def _seams(
+    blocks: DataFrame, keys: Sequence[str], head: Column, amounts: dict[str, Column]
+) -> DataFrame:
+    """What a group carries into a block from earlier ones, and its `head` in the next one.
+
+    Only a block's first and last group can cross a cut, so there are at most two rows per block.
+    """
     group = F.struct("block", *keys)
     edges = blocks.groupBy("block").agg(F.array(F.min(group), F.max(group)).alias("edges"))
     across = Window.partitionBy(*keys).orderBy("block")
     earlier = across.rowsBetween(Window.unboundedPreceding, -1)
-    seams = (
+    return (
         blocks.join(F.broadcast(edges.select(F.inline("edges"))), [*keys, "block"], "left_semi")
         .groupBy(*keys, "block")
-        .agg(
-            F.min_by(F.struct(looked_up), F.struct(*order)).alias("head"),
-            *(F.sum(amount).alias(name) for name, amount in amounts.items()),
-        )
+        .agg(head.alias("head"), *(F.sum(amount).alias(name) for name, amount in amounts.items()))
         .select(
             *keys, "block", F.lead("head").over(across).alias("next_head"),
             *(F.sum(name).over(earlier).alias(f"carried_{name}") for name in amounts),
         )
     )
-    results = [f"{name} + coalesce(carried_{name}, 0) AS {name}" for name in amounts]
-    if following:
-        results.append(f"coalesce(next_row, next_head).{following} AS next_value")
-    mended = scanned.join(F.broadcast(seams), [*keys, "block"], "left")
-    return mended.selectExpr(*rows.columns, *results)

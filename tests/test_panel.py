@@ -141,15 +141,16 @@ def test_week_labels_around_new_year_and_labels_that_are_no_week(spark):
     assert [str(monday) for monday, in mondays.collect()] == real + ["None"] * 7
 
 
-@pytest.mark.parametrize("keys", [["key"], []])
-def test_scanning_in_blocks_equals_a_plain_window(spark, keys):
+@pytest.mark.parametrize("keys", [["hot_key"], ["even_key"], []])
+def test_scanning_in_order_equals_a_plain_window(spark, keys):
     rows = spark.range(5000).selectExpr(
-        "IF(id % 3 = 0, id % 400, 200) AS key",
+        "IF(id % 3 = 0, id % 400, 200) AS hot_key",
+        "id % 1000 AS even_key",
         "xxhash64(id) AS place",
         "id % 7 AS amount",
         "IF(id % 2 = 0, id, NULL) AS note",
     )
-    window = f"OVER ({'PARTITION BY key' if keys else ''} ORDER BY place)"
+    window = f"OVER ({'PARTITION BY ' + keys[0] if keys else ''} ORDER BY place)"
     expected = rows.selectExpr(
         "*",
         f"row_number() {window} AS position",
