@@ -174,11 +174,9 @@ def code_variants(sales: DataFrame, promos: DataFrame) -> DataFrame:
         # Declared as never null, so that the join's null check isn't pushed down to every raw row.
         .withColumn("plain_code", F.coalesce(plain_code(F.col("code")), F.lit("")))
     )
-    shared = (
-        codes.groupBy("plain_code")
-        .agg(F.expr("min(struct(-sales_rows, code)).code AS main_code"), F.count("*").alias("n"))
-        .where("n > 1")
-    )
+    # Both sides of the join use both counts, so Spark scans and shuffles the feeds only once.
+    main_code = F.expr("min(struct(-sales_rows, code, n_rows)).code AS main_code")
+    shared = codes.groupBy("plain_code").agg(main_code, F.count("*").alias("n")).where("n > 1")
     return codes.join(splittable(shared), "plain_code").selectExpr(
         "code", "plain_code", "main_code", "sales_rows", "n_rows - sales_rows AS promo_rows"
     )

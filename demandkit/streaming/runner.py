@@ -11,7 +11,14 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from demandkit.session import task_count
 from demandkit.sources.keyed_table import KeyedTable
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State grows with the data, so it is kept off the heap unless the session says otherwise.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 # Settings belong to the session, so only one query at a time may borrow them to start.
 _STARTING = threading.Lock()
 
@@ -74,18 +81,18 @@ class StreamRunner:
 
     @contextmanager
     def _state_settings(self) -> Iterator[None]:
-        """Defaults that a query copies as it starts. They keep its growing state off the heap."""
-        defaults = {
-            "spark.sql.shuffle.partitions": task_count(self.spark),
-            "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-            "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-        }
-        unset = [name for name in defaults if self.spark.conf.get(name, None) is None]
-        for name in unset:
-            self.spark.conf.set(name, defaults[name])
+        """Put the state settings on the session just long enough for a query to copy them."""
+        conf = self.spark.conf
+        settings = {name: conf.get(name, default) for name, default in _STATE_DEFAULTS.items()}
+        settings["spark.sql.shuffle.partitions"] = task_count(self.spark)
+        before = {name: conf.get(name, None) for name in settings}
         try:
+            for name, value in settings.items():
+                conf.set(name, value)
             yield
         finally:
-            for name in unset:
-                self.spark.conf.unset(name)
+            for name, value in before.items():
+                if value is None:
+                    conf.unset(name)
+                else:
+                    conf.set(name, value)
