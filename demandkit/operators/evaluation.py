@@ -1,10 +1,13 @@
 """Judging forecasts: simple yardsticks, error scores, exceptions and the choice between models."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandkit.functions.numbers import error_measures, non_negative
 from demandkit.operators.forecasts import holdout_forecasts
+from demandkit.operators.reports import SKU_WEEK
 from demandkit.operators.series import by_time, rows_before, whole_series
 from demandkit.operators.smoothing import with_ewma
 
@@ -104,3 +107,25 @@ def choose_champions(forecasts: DataFrame) -> DataFrame:
             F.element_at(F.array(*candidates.values()), F.col("winner")).alias("forecast"),
         )
     )
+
+
+def join_forecasts(first: DataFrame, *others: DataFrame) -> DataFrame:
+    """Set forecast tables side by side on the first one's weeks, adding each one's new columns."""
+    for other in others:
+        added = [column for column in other.columns if column not in first.columns]
+        first = first.join(other.select(*SKU_WEEK, *added), SKU_WEEK, "left")
+    return first
+
+
+def rank_models(forecasts: DataFrame, models: Sequence[str], by: str) -> DataFrame:
+    """Score the forecast columns `models` within each value of `by`, and rank them by mae.
+
+    Only weeks that all models forecast are scored, so that none gains by skipping hard ones.
+    """
+    return (
+        forecasts.dropna(subset=list(models))
+        .unpivot([by, "sales"], list(models), "model", "predicted")
+        .groupBy(by, "model")
+        .agg(F.count("*").alias("n_weeks"), *error_measures(F.col("predicted"), F.col("sales")))
+        .withColumn("place", F.row_number().over(Window.partitionBy(by).orderBy("mae", "model")))
+    )

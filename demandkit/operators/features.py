@@ -52,7 +52,7 @@ def with_lags(panel: DataFrame) -> DataFrame:
 def mark_missing(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Replace null, NaN and infinite values in `columns` by the marker -999."""
     marker = F.lit(MISSING)
-    return rows.withColumns({name: F.coalesce(finite(rows[name]), marker) for name in columns})
+    return rows.withColumns({name: F.coalesce(finite(F.col(name)), marker) for name in columns})
 
 
 def levels_among(seasons: Column) -> Column:

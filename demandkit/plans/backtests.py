@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from demandkit.operators import evaluation, forecasts, smoothing
-from demandkit.operators.features import with_split
+from demandkit.operators import evaluation, forecasts, linear_models, patterns, smoothing
+from demandkit.operators.features import build_features, with_split
 from demandkit.plans.inputs import full_panel, model_input, sales_panel
+from demandkit.session import cached
 from demandkit.sources.runs import Run
 
 
@@ -46,6 +47,27 @@ def champion_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.choose_champions(evaluation.unseen_forecasts(model_input(spark, data_dir)))
 
 
+def model_leaderboard(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Rank the model families on the same unseen weeks, separately for each kind of demand.
+
+    Writes forecasts, which has the families side by side for every unseen week.
+    """
+    panel = full_panel(spark, data_dir)
+    matrix = build_features(panel)
+    trees = evaluation.unseen_forecasts(matrix).selectExpr(
+        "sku", "iso_week", "sales", "naive", "predicted_rf AS rf", "predicted_xgb AS xgb"
+    )
+    ridge = linear_models.ridge_forecasts(matrix).selectExpr("sku", "iso_week", "predicted ridge")
+    arima = linear_models.arima_forecasts(matrix).selectExpr("sku", "iso_week", "predicted arima")
+    classes = patterns.demand_classes(panel).select("sku", "demand_class")
+    side_by_side = evaluation.join_forecasts(trees, ridge, arima).join(classes, "sku")
+    with Run.start(spark, output_dir, "model_leaderboard") as run, cached(panel):
+        stored = run.write("forecasts", side_by_side)
+    return evaluation.rank_models(stored, ["naive", "rf", "xgb", "ridge", "arima"], "demand_class")
+
+
 def rolling_model_backtest(spark: SparkSession, data_dir: str, folds: int = 4) -> DataFrame:
     """Backtest both models over the latest quarters, refitting before each."""
     return forecasts.rolling_backtest(model_input(spark, data_dir), folds)

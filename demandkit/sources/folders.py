@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_MARKER = "_SUCCESS"
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
@@ -43,9 +44,15 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def mark_finished(spark: SparkSession, folder: str) -> None:
+    """Add the empty marker file that ends a write, unless Spark's committer has done so."""
+    file_system, marker = _locate(spark, posixpath.join(folder, _MARKER))
+    file_system.createNewFile(marker)
+
+
 def finished_subfolders(spark: SparkSession, folder: str, names: str) -> list[str]:
     """Sorted names of the subfolders that match `names` and are marked as written to the end."""
-    file_system, pattern = _locate(spark, posixpath.join(folder, names, "_SUCCESS"))
+    file_system, pattern = _locate(spark, posixpath.join(folder, names, _MARKER))
     markers = file_system.globStatus(pattern) or []
     return sorted(marker.getPath().getParent().getName() for marker in markers)
 

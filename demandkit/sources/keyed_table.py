@@ -1,7 +1,7 @@
 """A Parquet table that takes upserts and deletes, for the jobs that keep something current.
 
-Each commit writes only the changed keys, to a folder of its own, and counts once Spark has marked
-that write as finished. Readers take each key's rows from the last commit that mentions it. So a
+Each commit writes only the changed keys, to a folder of its own, and counts once that folder is
+marked as finished. Readers take each key's rows from the last commit that mentions it. So a
 commit is all or nothing, costs what it changes, and never touches earlier files. A table has one
 writer at a time.
 """
@@ -103,8 +103,7 @@ class KeyedTable:
         version = _Version(f"{number:010d}", kind, uuid.uuid4().hex[:8], label)
         stored = rows.selectExpr(*self.columns, f"({remove_if}) IS TRUE AS _removed")
         stored.write.parquet(self._path(version))
-        if version not in self._versions():
-            raise RuntimeError("the output committer must mark finished writes with _SUCCESS")
+        folders.mark_finished(self.spark, self._path(version))
 
     def _versions(self) -> list[_Version]:
         names = folders.finished_subfolders(self.spark, self.folder, "*.*.*.*")

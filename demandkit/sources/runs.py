@@ -60,7 +60,7 @@ class Run:
     def __exit__(self, error_type, error, traceback) -> None:
         if error is None:
             folders.write_text(self.spark, self._at("_tables.json"), json.dumps(self.tables))
-            folders.write_text(self.spark, self._at("_SUCCESS"), "")
+            folders.mark_finished(self.spark, self.folder)
 
     def write(self, name: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
         """Write a table and return it as read back."""

@@ -194,6 +194,22 @@ def test_champion_has_the_best_record_so_far(spark, unseen, awkward_dir):
             record = {name: record[name] + abs(offers[name] - row.sales) for name in record}
 
 
+def test_leaderboard_scores_all_families_on_their_common_weeks(spark, unseen, awkward_dir):
+    rows = unseen.rename(columns={"predicted_rf": "rf", "predicted_xgb": "xgb"})
+    for model, job in [("ridge", "forecast_linear_lags"), ("arima", "forecast_arima")]:
+        predicted = frame(getattr(forecasting, job)(spark, awkward_dir))
+        rows = rows.merge(predicted[KEY].assign(**{model: predicted.predicted}))
+    rows = rows.merge(stated("demand_pattern_classes", awkward_dir))
+    actual = frame(backtests.model_leaderboard(spark, awkward_dir))
+    assert set(actual.demand_class) == set(rows.demand_class)
+    for demand_class, ranked in actual.sort_values("place").groupby("demand_class"):
+        weeks = rows[rows.demand_class == demand_class]
+        errors = weeks[list(ranked.model)].sub(weeks.sales, axis=0)
+        assert list(ranked.n_weeks) == [len(weeks)] * 5 and ranked.mae.is_monotonic_increasing
+        np.testing.assert_allclose(ranked.mae, errors.abs().mean(), atol=1e-9)
+        np.testing.assert_allclose(ranked.bias, errors.mean(), atol=1e-9)
+
+
 def test_rolling_backtest_never_trains_on_its_fold(spark, tmp_path):
     sales = {"step": [10.0] * 34 + [50.0] * 26, "young": [3.0] * 14, "too young": [3.0] * 13}
     folder = write_tables(tmp_path, **series_tables(sales))
