@@ -118,7 +118,8 @@ def _fit_chunks(
             for number, (y, cell) in enumerate(zip(sales, pieces(cell_of_row, rows.lengths)))
         ]
         tree, cell, weight, distinct, target = map(np.concatenate, zip(*bags))
-        sample = Sample.of(tree, weight, cells.numeric[cell], cells.level[cell])
+        sample = Sample.of(cells.series, np.bincount(cell_of_row), cells.numeric, cells.level)
+        sample = sample.resample(settings.trees, tree, cell, weight)
         turns = [draw_columns(n_numeric + int(count)) for count in levels]
         allowed = _split_rule(sample, distinct, turns, settings)
         fit = grow(sample, target, settings.max_depth, allowed=allowed)

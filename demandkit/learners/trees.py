@@ -84,6 +84,18 @@ class Sample(NamedTuple):
         edges = np.append(0, np.bincount(segment).cumsum())
         return cls(tree, weight, of_cell.reshape(width, -1), edges, value, column)
 
+    def resample(self, copies: int, tree: np.ndarray, cell: np.ndarray, weight: np.ndarray):
+        """A sample with `copies` trees in place of each one here, each with some of its cells."""
+        starts = self.edges[:-1].reshape(-1, len(self.of_cell)).repeat(copies, axis=0)
+        sizes = np.diff(self.edges[:: len(self.of_cell)]).repeat(copies)
+        shift = sizes.cumsum() - sizes - starts[:, 0]
+        slot = self.of_cell.take(cell, axis=1) + shift[tree]
+        is_used = np.zeros(sizes.sum(), bool)
+        is_used[slot] = True
+        kept, of_cell, edges = _compact(is_used, slot, (starts + shift[:, None]).ravel())
+        origin = ranges(starts[:, 0], sizes)[kept]
+        return Sample(tree, weight, of_cell, edges, self.value[origin], self.column[origin])
+
 
 class Bins:
     """The values of a `Sample` that occur in each open node, ordered by node, feature and value.
@@ -113,21 +125,19 @@ class Bins:
         """Repeat a figure of the nodes for each of their bins."""
         return per_node.repeat(self.node_sizes)
 
-    def descend(self, split: np.ndarray, side: np.ndarray, tallies: np.ndarray) -> "Bins":
-        """Bins of the children of the `split` nodes: of the cells with `side` 0, then with 1.
+    def descend(self, children: np.ndarray, side: np.ndarray, tallies: np.ndarray) -> "Bins":
+        """Bins of the next level. `children` index the nodes' inner halves, then their outer ones.
 
-        Cells with `side` 2 have reached a leaf. They stay in the arrays, beyond the last bin.
+        A cell's `side` is 0 for inner and 1 for outer. With 2 it has reached a leaf; such cells
+        stay in the arrays, beyond the last bin.
         """
         size = len(self.origin)
         slot = self.of_cell + side * size
         tally = _add_up(slot, tallies, 3 * size + 1)
-        kept = (tally[: 2 * size] != 0).nonzero()[0]
-        renumber = np.empty(2 * size + 1, np.intp)
-        renumber[kept], renumber[-1] = np.arange(len(kept)), len(kept)
-        starts = self.starts.reshape(-1, self.width).take(split, axis=0).ravel()
-        edges = kept.searchsorted(np.concatenate([starts, starts + size, [2 * size]]))
-        origin = self.origin.take(kept, mode="wrap")
-        return Bins(renumber.take(slot, mode="clip"), edges, origin, tally[kept])
+        halves = np.concatenate([self.starts, self.starts + size]).reshape(-1, self.width)
+        starts = halves.take(children, axis=0).ravel()
+        kept, of_cell, edges = _compact(tally[: 2 * size] != 0, slot, starts)
+        return Bins(of_cell, edges, self.origin.take(kept, mode="wrap"), tally[kept])
 
 
 def grow(
@@ -143,42 +153,52 @@ def grow(
     anything. With `allowed(bins, tree, path)`, a node is split whenever that allows one of its
     bins; `path` is 1 at a root, and 2p and 2p + 1 at the children of p.
     """
-    node = leaf = sample.tree
     width, n_cells = sample.of_cell.shape
-    exponent = _PRECISION_BITS - np.frexp(np.bincount(node, np.abs(target)))[1]
-    scaled = np.rint(np.ldexp(target, exponent[node])).astype(np.int64)
+    exponent = _PRECISION_BITS - np.frexp(np.bincount(sample.tree, np.abs(target)))[1]
+    scaled = np.rint(np.ldexp(target, exponent[sample.tree])).astype(np.int64)
     tallies = np.concatenate([(scaled << 32) + sample.weight] * width)
     tally = _add_up(sample.of_cell, tallies, len(sample.value))
     bins = Bins(sample.of_cell, sample.edges, np.arange(len(tally)), tally)
-    tree, path, cell = np.arange(len(exponent)), np.ones(len(exponent), np.intp), np.arange(n_cells)
+
+    # The open nodes have a number, tree and path. A cell's `place` is its node's index among
+    # them, or one past their end once it has reached its `leaf`.
+    number = tree = np.arange(len(exponent))
+    place = leaf = sample.tree
+    path, cell = np.ones_like(tree), np.arange(n_cells)
     owners, splits, n_nodes = [tree], [], len(tree)
     for depth in range(1, max_depth + 1):
         gain, feature, low, high, skips_missing = _best_splits(
             sample, bins, penalty, allowed(bins, tree, path) if allowed else None
         )
         split = (gain >= 0 if allowed else gain > 0).nonzero()[0]
-        inner = np.arange(len(split))
-        ids = (n_nodes - len(tree) + split, n_nodes + inner, n_nodes + inner + len(split))
-        edge = (bins.origin[high[split]], bins.origin.take(high[split] + 1, mode="clip"))
-        splits.append((*ids, *edge, skips_missing[split], gain[split]))
-        if len(split) == 0:
-            break
+        count, inner = len(split), n_nodes + np.arange(len(split))
+        below, above = bins.origin[high[split]], bins.origin.take(high[split] + 1, mode="clip")
+        family = (number[split], inner, inner + count)
+        splits.append((*family, below, above, skips_missing[split], gain[split]))
+        owners += [tree[split]] * 2
 
         # The cells in bins low..high go to a node's inner child and the others to its outer one.
-        # Cells in a leaf get a node number beyond the open ones.
-        own_bin = bins.of_cell.ravel()[(feature * n_cells).take(node, mode="clip") + cell]
-        side = (own_bin < low.take(node, mode="clip")) | (own_bin > high.take(node, mode="clip"))
-        child = np.full(len(tree) + 1, 2 * len(split))
-        child[split] = inner
-        node = child.take(node, mode="clip") + side * len(split)
-        is_done = node >= 2 * len(split)
-        leaf = np.maximum(leaf, (n_nodes + node) * ~is_done)
-        tree = np.concatenate([tree[split]] * 2)
-        path = np.concatenate([2 * path[split], 2 * path[split] + 1])
-        owners.append(tree)
-        n_nodes += len(tree)
-        if depth < max_depth:
-            bins = bins.descend(split, np.maximum(side, 2 * is_done), tallies)
+        own_bin = bins.of_cell.ravel()[(feature * n_cells).take(place, mode="clip") + cell]
+        is_outer = own_bin < low.take(place, mode="clip")
+        is_outer |= own_bin > high.take(place, mode="clip")
+        first_child = np.full(len(tree) + 1, -count)
+        first_child[split] = inner
+        leaf = np.maximum(leaf, first_child[place] + is_outer * count)
+        n_nodes += 2 * count
+        if depth == max_depth:
+            break
+
+        # Only children with several cells stay open.
+        newest = n_nodes - 2 * count
+        child = (np.bincount(leaf)[newest:] > 1).nonzero()[0]
+        if len(child) == 0:
+            break
+        number, side, parent = newest + child, child // count, split[child % count]
+        place_of_node = np.full(n_nodes, len(child))
+        place_of_node[number] = np.arange(len(child))
+        place = place_of_node[leaf]
+        bins = bins.descend(parent + side * len(tree), np.append(side, 2)[place], tallies)
+        tree, path = tree[parent], 2 * path[parent] + side
 
     weight = np.bincount(leaf, sample.weight, n_nodes)
     value = np.bincount(leaf, target, n_nodes) / np.maximum(weight + penalty, 1)
@@ -243,6 +263,14 @@ def _assemble(sample, value, parent, inner, outer, below, above, skips_missing)
     return trees
 
 
+def _compact(is_used: np.ndarray, slot: np.ndarray, starts: np.ndarray) -> tuple:
+    """Drop unused slots. Gives the kept ones, and the cells' slots and the edges renumbered."""
+    kept = is_used.nonzero()[0]
+    renumber = np.empty(len(is_used) + 1, np.intp)
+    renumber[kept], renumber[-1] = np.arange(len(kept)), len(kept)
+    return kept, renumber.take(slot, mode="clip"), np.append(kept.searchsorted(starts), len(kept))
+
+
 def _add_up(slot: np.ndarray, tallies: np.ndarray, size: int) -> np.ndarray:
     total = np.zeros(size, np.int64)
     np.add.at(total, slot.ravel(), tallies)
