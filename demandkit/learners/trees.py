@@ -84,7 +84,9 @@ class Sample(NamedTuple):
         edges = np.append(0, np.bincount(segment).cumsum())
         return cls(tree, weight, of_cell.reshape(width, -1), edges, value, column)
 
-    def resample(self, copies: int, tree: np.ndarray, cell: np.ndarray, weight: np.ndarray):
+    def resample(
+        self, copies: int, tree: np.ndarray, cell: np.ndarray, weight: np.ndarray
+    ) -> "Sample":
         """A sample with `copies` trees in place of each one here, each with some of its cells."""
         starts = self.edges[:-1].reshape(-1, len(self.of_cell)).repeat(copies, axis=0)
         sizes = np.diff(self.edges[:: len(self.of_cell)]).repeat(copies)
@@ -100,8 +102,9 @@ class Sample(NamedTuple):
 class Bins:
     """The values of a `Sample` that occur in each open node, ordered by node, feature and value.
 
-    `origin` is a bin's index in the sample. Each bin is one candidate split: everything up to its
-    value against the rest for a numeric feature, and its level against all others for the season.
+    `origin` is a bin's index in the sample, and `tally` the total of its cells. Each bin is one
+    candidate split. For a numeric feature it puts all bins up to itself inside, and for the
+    season only itself; the node's other cells are outside.
     """
 
     def __init__(
@@ -115,7 +118,7 @@ class Bins:
         self.seasons = ranges(self.starts[width - 1 :: width], self.sizes[width - 1 :: width])
 
     def inside(self, per_bin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Sum whole numbers over the bin's side of each candidate, and over each node."""
+        """Sum whole numbers over the inside of each candidate, and over each node."""
         sums = per_bin.cumsum()
         sums -= (sums[self.starts] - per_bin[self.starts]).repeat(self.sizes)
         sums[self.seasons] = per_bin[self.seasons]
@@ -125,10 +128,17 @@ class Bins:
         """Repeat a figure of the nodes for each of their bins."""
         return per_node.repeat(self.node_sizes)
 
+    def is_outside(self, splits: "_Splits", node: np.ndarray) -> np.ndarray:
+        """Whether each cell lies outside the split of its `node`."""
+        row_start = (splits.feature * len(node)).take(node, mode="clip")
+        own_bin = self.of_cell.ravel()[row_start + np.arange(len(node))]
+        is_below = own_bin < splits.low.take(node, mode="clip")
+        return is_below | (own_bin > splits.high.take(node, mode="clip"))
+
     def descend(self, children: np.ndarray, side: np.ndarray, tallies: np.ndarray) -> "Bins":
-        """Bins of the next level. `children` index the nodes' inner halves, then their outer ones.
+        """Bins of the next level. `children` index the nodes' insides, then their outsides.
 
-        A cell's `side` is 0 for inner and 1 for outer. With 2 it has reached a leaf; such cells
+        A cell's `side` is 0 for inside and 1 for outside. With 2 it has reached a leaf; such cells
         stay in the arrays, beyond the last bin.
         """
         size = len(self.origin)
@@ -140,6 +150,28 @@ class Bins:
         return Bins(of_cell, edges, self.origin.take(kept, mode="wrap"), tally[kept])
 
 
+class _Splits(NamedTuple):
+    """Each open node's best split: the feature's bins low..high are inside. No split gains -1."""
+
+    gain: np.ndarray
+    feature: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+    missing_outside: np.ndarray
+
+
+class _Branches(NamedTuple):
+    """The splits that were made, each between the sample's values `below` and `above`."""
+
+    parent: np.ndarray
+    inner_child: np.ndarray
+    outer_child: np.ndarray
+    below: np.ndarray
+    above: np.ndarray
+    missing_outside: np.ndarray
+    gain: np.ndarray
+
+
 def grow(
     sample: Sample,
     target: np.ndarray,
@@ -149,51 +181,41 @@ def grow(
 ) -> Fit:
     """Grow squared-error trees. `target` is each cell's sum over the rows it stands for.
 
-    A leaf is worth its target sum over its weight plus `penalty`. A node is split if that gains
-    anything. With `allowed(bins, tree, path)`, a node is split whenever that allows one of its
-    bins; `path` is 1 at a root, and 2p and 2p + 1 at the children of p.
+    A leaf is worth its target sum over its weight plus `penalty`, and a node is split if that
+    gains anything. Without a penalty, `allowed(bins, tree, path)` must pick the candidates, and a
+    node is split whenever it has one. `path` is 1 at a root, and 2p and 2p + 1 below p.
     """
-    width, n_cells = sample.of_cell.shape
-    exponent = _PRECISION_BITS - np.frexp(np.bincount(sample.tree, np.abs(target)))[1]
-    scaled = np.rint(np.ldexp(target, exponent[sample.tree])).astype(np.int64)
-    tallies = np.concatenate([(scaled << 32) + sample.weight] * width)
+    tallies = _tallies(sample, target)
     tally = _add_up(sample.of_cell, tallies, len(sample.value))
     bins = Bins(sample.of_cell, sample.edges, np.arange(len(tally)), tally)
 
     # The open nodes have a number, tree and path. A cell's `place` is its node's index among
     # them, or one past their end once it has reached its `leaf`.
-    number = tree = np.arange(len(exponent))
+    number = tree = np.arange(len(bins.node_starts))
+    path = np.ones_like(tree)
     place = leaf = sample.tree
-    path, cell = np.ones_like(tree), np.arange(n_cells)
-    owners, splits, n_nodes = [tree], [], len(tree)
+    owners, levels, n_nodes = [tree], [], len(tree)
     for depth in range(1, max_depth + 1):
-        gain, feature, low, high, skips_missing = _best_splits(
-            sample, bins, penalty, allowed(bins, tree, path) if allowed else None
-        )
-        split = (gain >= 0 if allowed else gain > 0).nonzero()[0]
-        count, inner = len(split), n_nodes + np.arange(len(split))
-        below, above = bins.origin[high[split]], bins.origin.take(high[split] + 1, mode="clip")
-        family = (number[split], inner, inner + count)
-        splits.append((*family, below, above, skips_missing[split], gain[split]))
+        best = _best_splits(sample, bins, penalty, allowed(bins, tree, path) if allowed else None)
+        split = (best.gain >= 0 if allowed else best.gain > 0).nonzero()[0]
+        count, first_new, high = len(split), n_nodes, best.high[split]
+        inner = first_new + np.arange(count)
+        below, above = bins.origin[high], bins.origin.take(high + 1, mode="clip")
+        outcome = (below, above, best.missing_outside[split], best.gain[split])
+        levels.append(_Branches(number[split], inner, inner + count, *outcome))
         owners += [tree[split]] * 2
-
-        # The cells in bins low..high go to a node's inner child and the others to its outer one.
-        own_bin = bins.of_cell.ravel()[(feature * n_cells).take(place, mode="clip") + cell]
-        is_outer = own_bin < low.take(place, mode="clip")
-        is_outer |= own_bin > high.take(place, mode="clip")
-        first_child = np.full(len(tree) + 1, -count)
-        first_child[split] = inner
-        leaf = np.maximum(leaf, first_child[place] + is_outer * count)
         n_nodes += 2 * count
-        if depth == max_depth:
-            break
+
+        # Children have higher numbers than their parents, and unsplit nodes offer none above 0.
+        inner_of_place = np.full(len(tree) + 1, -count)
+        inner_of_place[split] = inner
+        leaf = np.maximum(leaf, inner_of_place[place] + bins.is_outside(best, place) * count)
 
         # Only children with several cells stay open.
-        newest = n_nodes - 2 * count
-        child = (np.bincount(leaf)[newest:] > 1).nonzero()[0]
-        if len(child) == 0:
+        child = (np.bincount(leaf)[first_new:] > 1).nonzero()[0]
+        if depth == max_depth or len(child) == 0:
             break
-        number, side, parent = newest + child, child // count, split[child % count]
+        number, side, parent = first_new + child, child // count, split[child % count]
         place_of_node = np.full(n_nodes, len(child))
         place_of_node[number] = np.arange(len(child))
         place = place_of_node[leaf]
@@ -202,14 +224,15 @@ def grow(
 
     weight = np.bincount(leaf, sample.weight, n_nodes)
     value = np.bincount(leaf, target, n_nodes) / np.maximum(weight + penalty, 1)
-    parents, *rules, gain = map(np.concatenate, zip(*splits))
-    trees = _assemble(sample, value, parents, *rules)
-    return Fit(trees, np.concatenate(owners), np.bincount(parents, gain, n_nodes), leaf)
+    branches = _Branches(*map(np.concatenate, zip(*levels)))
+    gain = np.bincount(branches.parent, branches.gain, n_nodes)
+    return Fit(_assemble(sample, branches, value), np.concatenate(owners), gain, leaf)
 
 
-def _best_splits(sample: Sample, bins: Bins, penalty: float, allowed: np.ndarray | None) -> tuple:
-    """Per node: the best gain, or -1 without candidates, with its feature, its inner bins
-    low..high, and whether these leave out the missing values.
+def _best_splits(
+    sample: Sample, bins: Bins, penalty: float, allowed: np.ndarray | None
+) -> _Splits:
+    """Score every candidate in single precision, and work out each winner's gain exactly.
 
     With sums G and penalised weights H of the two sides, GL^2/HL + GR^2/HR grows with the score
     excess^2 / (HL * HR), where excess = GL - G * HL/(HL + HR).
@@ -238,31 +261,39 @@ def _best_splits(sample: Sample, bins: Bins, penalty: float, allowed: np.ndarray
     winners = (score >= bins.spread(best)).nonzero()[0]
     high = winners[winners.searchsorted(bins.node_starts)]
     segment = bins.edges.searchsorted(high, "right") - 1
-    feature, skips_missing = segment % bins.width, plain[high] < best
-    low = np.where(feature == bins.width - 1, high, bins.starts[segment] + skips_missing)
+    feature, missing_outside = segment % bins.width, plain[high] < best
+    low = np.where(feature == bins.width - 1, high, bins.starts[segment] + missing_outside)
 
-    inner = inside[high] - missing[segment] * skips_missing
+    inner = inside[high] - missing[segment] * missing_outside
     sums, weights = _unpack(np.concatenate([inner, whole - inner, whole]), np.float64)
     first, second, unsplit = (sums * sums / np.maximum(weights + penalty, 1)).reshape(3, -1)
     gain = np.where(best < 0, -1, np.maximum(first + second - unsplit, 0))
-    return gain, feature, low, high, skips_missing
+    return _Splits(gain, feature, low, high, missing_outside)
 
 
-def _assemble(sample, value, parent, inner, outer, below, above, skips_missing) -> Trees:
-    """Turn splits between the sample's values `below` and `above` into threshold rules."""
-    size, column = len(value), sample.column[below]
+def _assemble(sample: Sample, branches: _Branches, value: np.ndarray) -> Trees:
+    """Turn the branches into threshold rules, and all other nodes into leaves."""
+    size, parent, column = len(value), branches.parent, sample.column[branches.below]
     is_dummy = column >= len(sample.of_cell) - 1
-    below, above = sample.value[below], sample.value[above]
+    below, above = sample.value[branches.below], sample.value[branches.above]
     midpoint = np.maximum(below / 2 + above / 2, np.nextafter(below, np.inf))
     leaves = np.arange(size).repeat(2).reshape(size, 2)
     trees = Trees(leaves, np.zeros(size, np.intp), np.zeros(size), np.zeros(size, bool), value)
     # A dummy is 1 inside, so its inner child is the second one.
-    trees.children[parent, 1 * is_dummy], trees.children[parent, 1 - is_dummy] = inner, outer
-    trees.column[parent], trees.missing_right[parent] = column, skips_missing
+    trees.children[parent, 1 * is_dummy] = branches.inner_child
+    trees.children[parent, 1 - is_dummy] = branches.outer_child
+    trees.column[parent], trees.missing_right[parent] = column, branches.missing_outside
     trees.threshold[parent] = np.where(is_dummy, 0.5, midpoint)
     return trees
 
 
+def _tallies(sample: Sample, target: np.ndarray) -> np.ndarray:
+    """Each cell's scaled target and weight in one number, repeated for every feature."""
+    exponent = _PRECISION_BITS - np.frexp(np.bincount(sample.tree, np.abs(target)))[1]
+    scaled = np.rint(np.ldexp(target, exponent[sample.tree])).astype(np.int64)
+    return np.concatenate([(scaled << 32) + sample.weight] * len(sample.of_cell))
+
+
 def _compact(is_used: np.ndarray, slot: np.ndarray, starts: np.ndarray) -> tuple:
     """Drop unused slots. Gives the kept ones, and the cells' slots and the edges renumbered."""
     kept = is_used.nonzero()[0]

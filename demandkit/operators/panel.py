@@ -44,7 +44,7 @@ def fill_gaps(reports: DataFrame, axis: DataFrame, seasons: DataFrame | None = N
         .drop("iso_week")
         .repartition(task_count(reports.sparkSession), "sku")
         # One number sorts by radix, and leaves the window's sort on text only whole runs to merge.
-        .sortWithinPartitions(F.expr("shiftleft(bigint(hash(sku)), 32) + reported"))
+        .sortWithinPartitions(F.expr("shiftleft(xxhash64(sku), 24) | reported"))
         .selectExpr(
             "*",
             f"""min(IF(opening_sales IS NOT NULL, reported, NULL))

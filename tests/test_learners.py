@@ -3,10 +3,14 @@
 import numpy as np
 import pandas as pd
 import pytest
+from hypothesis import given
+from hypothesis import settings as limits
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from demandkit.learners.boosting import Boosting
 from demandkit.learners.forest import Forest
+from demandkit.learners.trees import Sample, grow
 from demandkit.operators import forecasts, stored_models
 from demandkit.operators.features import LAG_COLUMNS, build_features, with_season_dummies
 from demandkit.operators.linear_models import ridge_forecasts
@@ -16,6 +20,9 @@ from tests.support import assert_same, frame
 # Predictions are published with two decimals.
 ROUNDING = 0.00501
 SEASONS = np.array(["AUTUMN", "SPRING", "WINTER", "Winter", None])
+# Two numeric features, a season code and a target, with so few values that ties abound.
+FEATURE = st.sampled_from([plain_trees.MISSING, -1000, 0, 1, 2])
+ROWS = st.tuples(FEATURE, FEATURE, st.integers(0, 2), st.integers(-3, 9))
 SCHEMA = "sku string, iso_week int, sales double, promo_flag int, season string, price double"
 
 
@@ -59,6 +66,23 @@ def test_boosting_equals_exhaustive_search(panel, settings, extras):
     np.testing.assert_allclose(actual.predicted_xgb, expected, atol=ROUNDING)
 
 
+@limits(max_examples=300, deadline=None, database=None)
+@given(st.lists(st.lists(ROWS, min_size=1, max_size=12), min_size=1, max_size=3))
+def test_rules_route_rows_as_training_did_and_no_stump_is_better(data_sets):
+    sizes = [len(rows) for rows in data_sets]
+    rows, tree = np.concatenate(data_sets) * 1.0, np.arange(len(sizes)).repeat(sizes)
+    plain = np.column_stack([rows[:, :2], rows[:, 2] == 1, rows[:, 2] == 2])
+    x, y = np.where(plain == plain_trees.MISSING, -np.inf, plain), rows[:, 3]
+    sample = Sample.of(tree, np.ones_like(tree), x[:, :2], rows[:, 2])
+    for depth in (4, 1):
+        fit = grow(sample, y, depth, penalty=1.0)
+        fitted = fit.trees.predict(x, np.arange(len(x)), tree)
+        np.testing.assert_array_equal(fitted, fit.trees.value[fit.leaf])
+    for own in (tree == k for k in range(len(sizes))):
+        stump = plain_trees.boosted_tree(plain[own], y[own], 1)(plain[own])
+        assert fitted[own] @ y[own] == pytest.approx(stump @ y[own])
+
+
 @pytest.mark.parametrize("extras", [[], ["price"]])
 def test_forest_over_all_columns_equals_exhaustive_search(panel, extras):
     matrix, settings = build_features(panel, extras=extras), Forest(trees=20, all_columns=True)
