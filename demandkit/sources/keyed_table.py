@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from demandkit.sources import folders
 
-# After this many commits the whole table is written out, so that reads stay short.
+# After this many further commits the whole table is written out, so that reads stay short.
 COMMITS_PER_SNAPSHOT = 24
 
 
@@ -33,11 +33,22 @@ class _Version(NamedTuple):
 
 
 class KeyedTable:
-    """The table in `folder`. A `key` may have several rows; without one, commits only append."""
-
-    def __init__(self, spark: SparkSession, folder: str, schema: str, key: Sequence[str] = ()):
+    """The table in `folder`. A `key` may have several rows; without one, commits only append.
+
+    Turn `snapshots` off for a large table that is only appended to and seldom read.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        key: Sequence[str] = (),
+        snapshots: bool = True,
+    ):
         self.spark, self.folder, self.schema, self.key = spark, folder, schema, list(key)
-        self.columns = StructType.fromDDL(schema).names
+        self.columns, self.snapshots = StructType.fromDDL(schema).names, snapshots
+        self._written: list[_Version] = []
 
     def labels(self) -> list[str]:
         """Labels of the commits so far, oldest first."""
@@ -49,11 +60,11 @@ class KeyedTable:
         A `label` that has been committed before is skipped, so that a step can be repeated after
         a stop. Returns whether anything was written.
         """
-        label, earlier = label or uuid.uuid4().hex, self.labels()
-        if label in earlier:
+        label = label or uuid.uuid4().hex
+        if label in self.labels():
             return False
         self._write(rows, "changes", label, remove_if)
-        if self.key and (len(earlier) + 1) % COMMITS_PER_SNAPSHOT == 0:
+        if self.snapshots and len(_since_snapshot(self._versions())) > COMMITS_PER_SNAPSHOT:
             self._write(self.read(), "snapshot", label)
         return True
 
@@ -83,8 +94,7 @@ class KeyedTable:
             versions = versions[: [version.label for version in versions].index(as_of) + 1]
         if not versions:
             return folders.no_rows(self.spark, self.schema)
-        start = max((i for i, v in enumerate(versions) if v.kind == "snapshot"), default=0)
-        base, *later = versions[start:]
+        base, *later = _since_snapshot(versions)
         if not later or not self.key:
             return self._live(self._scan(base, *later))
         numbered = (self._scan(v).withColumn("_version", F.lit(int(v.number))) for v in later)
@@ -104,8 +114,12 @@ class KeyedTable:
         stored = rows.selectExpr(*self.columns, f"({remove_if}) IS TRUE AS _removed")
         stored.write.parquet(self._path(version))
         folders.mark_finished(self.spark, self._path(version))
+        self._written = [*versions, version]
 
     def _versions(self) -> list[_Version]:
+        """The finished versions. The one writer knows them without listing the folder again."""
+        if self._written:
+            return self._written
         names = folders.finished_subfolders(self.spark, self.folder, "*.*.*.*")
         return [_Version(*name.split(".")) for name in names]
 
@@ -118,3 +132,9 @@ class KeyedTable:
 
     def _path(self, version: _Version) -> str:
         return posixpath.join(self.folder, ".".join(version))
+
+
+def _since_snapshot(versions: list[_Version]) -> list[_Version]:
+    """The versions that make up the table: the latest snapshot, if any, and all after it."""
+    snapshots = (index for index, version in enumerate(versions) if version.kind == "snapshot")
+    return versions[max(snapshots, default=0) :]

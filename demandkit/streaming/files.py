@@ -7,6 +7,8 @@ from demandkit.session import cached, run_together
 from demandkit.sources.csv_feeds import SALES_FEED, parse_deliveries
 from demandkit.streaming.runner import StreamRunner
 
+_SALES_SCHEMA = "file_key string, line_no int, sku string, iso_week int, sales double"
+_REJECTED_SCHEMA = "file_key string, line_no int, status string, line string"
 _LOG_SCHEMA = """file_key string, file_id bigint, file_name string, deliveries bigint,
     ok_lines bigint, rejected_lines bigint, total_sales double, first_week int, last_week int"""
 
@@ -20,9 +22,8 @@ class SalesFileLoader:
 
     def __init__(self, runner: StreamRunner):
         self.runner = runner
-        place = "file_key string, line_no int"
-        self.sales = runner.table("sales", f"{place}, sku string, iso_week int, sales double")
-        self.rejected = runner.table("rejected_sales", f"{place}, status string, line string")
+        self.sales = runner.table("sales", _SALES_SCHEMA, snapshots=False)
+        self.rejected = runner.table("rejected_sales", _REJECTED_SCHEMA, snapshots=False)
         self.log = runner.table("load_log", _LOG_SCHEMA, ["file_key"])
 
     def start(self, deliveries: DataFrame) -> None:

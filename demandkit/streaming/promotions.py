@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from demandkit.operators.reports import SKU_WEEK, first_promos, week_seasons, weekly_reports
 from demandkit.operators.stored_models import forest_prediction
+from demandkit.session import cached
 from demandkit.sources.keyed_table import KeyedTable
 from demandkit.streaming.runner import StreamRunner
 
@@ -37,12 +38,18 @@ def score_planned_promos(
     schema = """sku string, iso_week int, promo_flag int, season string, has_model boolean,
                 predicted_rf double"""
     table = runner.table("promo_forecasts", schema, SKU_WEEK)
-    scored = (
-        first_promos(promos.where(promos.iso_week > F.lit(last_week).cast("int")))
-        .join(week_seasons(calendar), "iso_week", "left")
-        .join(models.select("sku", "season_levels", "rf"), "sku", "left")
-        .withColumn("has_model", F.expr("rf IS NOT NULL"))
-        .withColumn("predicted_rf", forest_prediction(F.col("promo_flag"), F.col("season")))
-    )
-    runner.upsert(scored.select(table.columns), table)
+
+    def score(batch: DataFrame, label: str) -> None:
+        with cached(batch) as plans:
+            forests = models.select("sku", "season_levels", "rf").join(plans, "sku", "semi")
+            scored = (
+                plans.join(week_seasons(calendar), "iso_week", "left")
+                .join(forests, "sku", "left")
+                .withColumn("has_model", F.expr("rf IS NOT NULL"))
+                .withColumn("predicted_rf", forest_prediction(F.col("promo_flag"), F.col("season")))
+            )
+            table.commit(scored, label)
+
+    planned = promos.where(F.col("iso_week") > F.lit(last_week).cast("int"))
+    runner.each_batch("promo_forecasts", first_promos(planned), score)
     return table

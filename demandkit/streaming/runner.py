@@ -49,9 +49,9 @@ class StreamRunner:
             for query in self.queries:
                 query.stop()
 
-    def table(self, name: str, schema: str, key: Sequence[str] = ()) -> KeyedTable:
+    def table(self, name: str, schema: str, key: Sequence[str] = (), **options) -> KeyedTable:
         """One of the job's stored tables."""
-        return KeyedTable(self.spark, posixpath.join(self.folder, name), schema, key)
+        return KeyedTable(self.spark, posixpath.join(self.folder, name), schema, key, **options)
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Append a stream to the plain Parquet table `name`."""

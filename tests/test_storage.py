@@ -82,6 +82,7 @@ def test_a_repeated_label_is_skipped_and_an_unfinished_commit_ignored(table, row
     assert not table.commit(rows(("a", 2)), "load")
     table.commit(rows(("a", 3)), "stopped")
     next(Path(tmp_path).glob("*.stopped/_SUCCESS")).unlink()
+    table = KeyedTable(table.spark, table.folder, SCHEMA, table.key)
     assert table.labels() == ["load"] and table.read().collect() == [("a", 1)]
     assert table.commit(rows(("a", 4)), "stopped") and table.read().collect() == [("a", 4)]
     with pytest.raises(ValueError, match="label"):
@@ -90,9 +91,19 @@ def test_a_repeated_label_is_skipped_and_an_unfinished_commit_ignored(table, row
 
 def test_snapshots_keep_reads_short(table, rows, monkeypatch):
     monkeypatch.setattr(keyed_table, "COMMITS_PER_SNAPSHOT", 3)
-    for k in range(7):
+    for k in range(8):
         table.commit(rows((f"only {k}", k), ("always", k)), f"load-{k}")
-    assert dict(table.read().collect()) == {f"only {k}": k for k in range(7)} | {"always": 6}
+    assert dict(table.read().collect()) == {f"only {k}": k for k in range(8)} | {"always": 7}
     read_from = {file.split("/")[-2].split(".")[-1] for file in table.read().inputFiles()}
-    assert read_from == {"load-5", "load-6"} and len(table.labels()) == 7
+    assert read_from == {"load-6", "load-7"} and len(table.labels()) == 8
     assert table.read(as_of="load-3").count() == 5
+
+
+@pytest.mark.parametrize("snapshots", [True, False])
+def test_a_table_without_a_key_keeps_every_row(spark, rows, tmp_path, monkeypatch, snapshots):
+    monkeypatch.setattr(keyed_table, "COMMITS_PER_SNAPSHOT", 2)
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, snapshots=snapshots)
+    for _ in range(4):
+        table.commit(rows(("same", 1)))
+    assert KeyedTable(spark, str(tmp_path), SCHEMA).read().collect() == [("same", 1)] * 4
+    assert any(tmp_path.glob("*.snapshot.*")) == snapshots
