@@ -19,6 +19,7 @@ from demandkit.operators.reports import (
 )
 from demandkit.operators.week_axis import week_axis
 from demandkit.session import splittable
+from demandkit.sources.folders import materialize
 
 
 def dense_sales(sales: DataFrame) -> DataFrame:
@@ -79,7 +80,8 @@ def attach_promos_and_seasons(rows: DataFrame, promos: DataFrame, calendar: Data
 def _first_and_later_copies(sales: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows that the panel keeps, and the source rows that follow them in the same week.
 
-    Few SKU-weeks are repeated, so only those are looked up among the source rows.
+    Few SKU-weeks are repeated, so only those are looked up among the source rows. They are written
+    down first; knowing their size, Spark then broadcasts them or else splits a hot one.
     """
     columns, rows = [*SKU_WEEK, "row_no", "sales"], clean_sales(sales)
     repeated = (
@@ -94,5 +96,5 @@ def _first_and_later_copies(sales: DataFrame) -> tuple[DataFrame, DataFrame]:
         .where("iso_week >= launch_week")
         .selectExpr(*SKU_WEEK, "IF(iso_week = launch_week, opening_row, first_row) AS kept_row")
     )
-    later = rows.join(splittable(repeated), SKU_WEEK).where("row_no > kept_row").select(columns)
+    later = rows.join(materialize(repeated), SKU_WEEK).where("row_no > kept_row").select(columns)
     return fill_gaps(weekly_reports(sales), week_axis(sales)).select(columns), later

@@ -1,6 +1,6 @@
 """The whole batch run: three CSV feeds in, and every SKU's diagnostics and forecasts out."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +11,7 @@ from demandkit.plans.diagnostics import write_diagnostics
 from demandkit.plans.forecasting import write_forecasts
 from demandkit.session import cached, run_together
 from demandkit.sources import csv_feeds
+from demandkit.sources.csv_feeds import Feed
 from demandkit.sources.runs import Run
 from demandkit.sources.tables import PROMO_FILES, SALES_FILES, SEASON_FILES
 
@@ -28,9 +29,12 @@ def demand_run(
     Writes the typed feeds with their rejected lines, the panel, the six diagnostic tables and the
     forecasts as CSV. Returns the forecasts, with whether each SKU's weekly changes are stationary.
     """
-    tables = (table.read(spark, data_dir) for table in (SALES_FILES, PROMO_FILES, SEASON_FILES))
-    parsed = [csv_feeds.parse_deliveries(files, feed) for files, feed in zip(tables, FEEDS)]
-    return _run_on_lines(spark, FEEDS, parsed, output_dir, train_percent)
+    tables = {"sales": SALES_FILES, "promos": PROMO_FILES, "seasons": SEASON_FILES}
+
+    def parse(feed: Feed) -> DataFrame:
+        return csv_feeds.parse_deliveries(tables[feed.name].read(spark, data_dir), feed)
+
+    return _run(spark, FEEDS, parse, output_dir, train_percent)
 
 
 def demand_run_from_files(
@@ -54,24 +58,30 @@ def demand_run_from_files(
             raise ValueError(f"{feature!r} should be feed:header, with a feed among {list(extras)}")
         extras[name][f"extra_{number}"] = header
     feeds = [feed._replace(extras=extras[feed.name]) for feed in FEEDS]
-    paths = (sales, promos, seasons)
-    parsed = run_together(
-        spark, *(partial(csv_feeds.parse_files, spark, *source) for source in zip(paths, feeds))
-    )
-    return _run_on_lines(spark, feeds, parsed, output_dir, train_percent)
+    paths = {"sales": sales, "promos": promos, "seasons": seasons}
+
+    def parse(feed: Feed) -> DataFrame:
+        return csv_feeds.parse_files(spark, paths[feed.name], feed)
 
+    return _run(spark, feeds, parse, output_dir, train_percent)
 
-def _run_on_lines(
+
+def _run(
     spark: SparkSession,
-    feeds: Sequence[csv_feeds.Feed],
-    parsed: Sequence[DataFrame],
+    feeds: Sequence[Feed],
+    parse: Callable[[Feed], DataFrame],
     output_dir: str | None,
     train_percent: float,
 ) -> DataFrame:
     extras = [column for feed in feeds for column in feed.extras]
+
+    def ingest(feed: Feed) -> DataFrame:
+        csv_feeds.store_feed(run, parse(feed), feed)
+        return csv_feeds.with_row_no(run.read(feed.name))
+
     with Run.start(spark, output_dir, "demand_run") as run:
-        run_together(spark, *(partial(csv_feeds.store_feed, run, *f) for f in zip(parsed, feeds)))
-        panel = build_panel(*(csv_feeds.with_row_no(run.read(feed.name)) for feed in feeds), extras)
+        sales, promos, calendar = run_together(spark, *(partial(ingest, feed) for feed in feeds))
+        panel = build_panel(sales, promos, calendar, extras)
         matrix = build_features(panel, train_percent, extras)
         with cached(panel):
             run_together(
