@@ -1,6 +1,7 @@
 """Building small input tables, and comparing results."""
 
 import uuid
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from pathlib import Path
 from unittest import mock
@@ -94,16 +95,18 @@ def series_tables(sales, promos=None, seasons=None):
     )
 
 
-def stopping_before(table_name):
-    """A context in which a job is interrupted just before it commits to the named table."""
-    commit = KeyedTable.commit
+@contextmanager
+def interruptible():
+    """Yield a set of table folders. A job is interrupted just before it commits to one of them."""
+    commit, blocked = KeyedTable.commit, set()
 
     def commit_or_stop(table, *arguments, **settings):
-        if Path(table.folder).name == table_name:
+        if table.folder in blocked:
             raise InterruptedError
         return commit(table, *arguments, **settings)
 
-    return mock.patch.object(KeyedTable, "commit", commit_or_stop)
+    with mock.patch.object(KeyedTable, "commit", commit_or_stop):
+        yield blocked
 
 
 def stated(name, folder):

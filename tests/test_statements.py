@@ -22,7 +22,7 @@ def results(spark, request):
     def run(name, folder):
         return jobs()[name](spark, folder).toArrow()
 
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield {
         (case["name"], case["tables"]): pool.submit(
             run, case["name"], request.getfixturevalue(case["tables"])

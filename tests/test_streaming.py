@@ -1,17 +1,18 @@
 """Live tables equal their batch definitions, whatever the arrival order and despite stops."""
 
 import random
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from demandkit.plans import forecasting, live
+from demandkit.plans import forecasting, live, sql
 from demandkit.sources.tables import SALES
 from demandkit.streaming.files import SalesFileLoader
 from demandkit.streaming.levels import track_levels
 from demandkit.streaming.runner import StreamRunner
-from tests.awkward_tables import awkward_tables
-from tests.support import add_file, assert_same, frame, stated, stopping_before, write_tables
+from tests.awkward_tables import FUTURE_WEEKS, awkward_tables
+from tests.support import add_file, assert_same, frame, interruptible, stated, write_tables
 
 # Each job's streamed inputs, and the table that it commits last in a batch.
 JOBS = {
@@ -25,43 +26,58 @@ JOBS = {
 }
 
 
-def run_in_three_parts(spark, name, folder, late=lambda row: True):
-    """Deliver the `late` rows in random thirds, restarting after each and stopping once midway."""
+def run_in_three_parts(spark, name, folder, blocked):
+    """Deliver the rows in random thirds, restarting after each and stopping once midway."""
     (streamed, last_table), tables, job = JOBS[name], awkward_tables(), getattr(live, name)
-    held = {table: [row for row in tables[table] if late(row)] for table in streamed}
+
+    def is_late(row):
+        # The forests are fitted at the first start, so they need the past promotions by then.
+        return name != "stream_promo_forecasts" or row[2] in FUTURE_WEEKS
+
+    held = {table: list(filter(is_late, tables[table])) for table in streamed}
     for table in streamed:
         random.Random(2).shuffle(held[table])
-        tables[table] = [row for row in tables[table] if not late(row)]
+        tables[table] = [row for row in tables[table] if not is_late(row)]
     write_tables(folder, **tables)
     for part in range(3):
         for table in streamed:
             add_file(folder, table, held[table][part::3])
         if part == 1:
-            with stopping_before(last_table), pytest.raises(StreamingQueryException):
-                job(spark, folder, folder)
+            blocked.add(str(folder / name / last_table))
+            with pytest.raises(StreamingQueryException):
+                job(spark, str(folder), str(folder))
+            blocked.remove(str(folder / name / last_table))
         else:
-            result = job(spark, folder, folder)
-    return frame(result)
+            result = job(spark, str(folder), str(folder))
+    return frame(result), folder / name
+
+
+@pytest.fixture(scope="module")
+def outcomes(spark, tmp_path_factory):
+    """Each job's final table and folder after `run_in_three_parts`; the jobs run side by side."""
+    with interruptible() as blocked, ThreadPoolExecutor(len(JOBS)) as pool:
+        return {
+            name: pool.submit(run_in_three_parts, spark, name, folder, blocked)
+            for name, folder in zip(JOBS, map(tmp_path_factory.mktemp, JOBS))
+        }
 
 
-@pytest.mark.parametrize("name", list(JOBS)[1:5])
-def test_live_table_equals_its_statement(spark, awkward_dir, tmp_path, name):
-    assert_same(run_in_three_parts(spark, name, str(tmp_path)), stated(name, awkward_dir))
+@pytest.mark.parametrize("name", [name for name in JOBS if name in sql.stated()])
+def test_live_table_equals_its_statement(outcomes, awkward_dir, name):
+    assert_same(outcomes[name].result()[0], stated(name, awkward_dir))
 
 
-def test_first_sales_set_keyless_rows_aside_once(spark, awkward_dir, tmp_path):
-    result = run_in_three_parts(spark, "stream_first_sales", str(tmp_path))
-    assert_same(result, stated("stream_first_sales", awkward_dir))
-    rejected = spark.read.parquet(str(tmp_path / "stream_first_sales" / "rejected_sales"))
+def test_first_sales_set_keyless_rows_aside_once(spark, outcomes):
+    _, folder = outcomes["stream_first_sales"].result()
+    rejected = spark.read.parquet(str(folder / "rejected_sales"))
     keyless = [row[0] for row in awkward_tables()["weekly_sales"] if None in row[1:3]]
     assert sorted(row.row_no for row in rejected.collect()) == sorted(keyless)
 
 
-def test_each_distinct_file_is_loaded_once(spark, awkward_dir, tmp_path):
-    log = run_in_three_parts(spark, "stream_sales_files", str(tmp_path))
-    assert_same(log, stated("stream_sales_files", awkward_dir))
+def test_each_distinct_file_is_loaded_once(spark, outcomes, awkward_dir):
+    log, folder = outcomes["stream_sales_files"].result()
     assert log.deliveries.max() > 1
-    loader = SalesFileLoader(StreamRunner(spark, str(tmp_path / "stream_sales_files")))
+    loader = SalesFileLoader(StreamRunner(spark, str(folder)))
     lines = stated("ingest_sales_csv", awkward_dir).merge(log[["file_id"]])
     accepted = lines[lines.status == "ok"].drop(columns="status")
     loaded = loader.sales.read().join(loader.log.read(), "file_key").select(*accepted.columns)
@@ -69,12 +85,10 @@ def test_each_distinct_file_is_loaded_once(spark, awkward_dir, tmp_path):
     assert loader.rejected.read().count() == len(lines) - len(accepted)
 
 
-def test_planned_promotions_are_scored_by_the_stored_forests(spark, awkward_dir, tmp_path):
+def test_planned_promotions_are_scored_by_the_stored_forests(spark, outcomes, awkward_dir):
+    rows, folder = outcomes["stream_promo_forecasts"].result()
     panel = stated("prepare_panel", awkward_dir)
     last_week = panel.iso_week.max()
-    rows = run_in_three_parts(
-        spark, "stream_promo_forecasts", str(tmp_path), late=lambda row: (row[2] or 0) > last_week
-    )
     planned = stated("first_promos", awkward_dir).drop(columns="n_rows")
     assert_same(rows[planned.columns], planned[planned.iso_week > last_week])
     assert list(rows.has_model) == list(rows.sku.isin(panel.sku)) == list(rows.predicted_rf.notna())
@@ -82,7 +96,7 @@ def test_planned_promotions_are_scored_by_the_stored_forests(spark, awkward_dir,
     both = rows.merge(batch, on=["sku", "iso_week"])
     assert len(both) > 20 and both.predicted_rf_x.equals(both.predicted_rf_y)
     assert both.season_x.equals(both.season_y)
-    assert len(list((tmp_path / "stream_promo_forecasts" / "forests").iterdir())) == 1
+    assert len(list((folder / "forests").iterdir())) == 1
 
 
 def test_silent_skus_follow_the_weeks_that_others_report(spark, tmp_path):

@@ -14,10 +14,10 @@ from tests.awkward_tables import awkward_tables
 from tests.support import (
     assert_same,
     frame,
+    interruptible,
     numbered,
     series_tables,
     stated,
-    stopping_before,
     weeks,
     write_tables,
 )
@@ -67,7 +67,8 @@ def test_a_stopped_merge_can_be_resumed(spark, awkward_dir, tmp_path, stop_at, r
     sales, promos, calendar = inputs.read_feeds(spark, awkward_dir)
     stored = StoredPanel(spark, str(tmp_path))
     stored.merge("early", sales.where("iso_week % 3 = 0"), promos.limit(0), calendar)
-    with stopping_before(stop_at), pytest.raises(InterruptedError):
+    with interruptible() as blocked, pytest.raises(InterruptedError):
+        blocked.add(str(tmp_path / stop_at))
         stored.merge("late", sales, promos, calendar)
     assert stored.applied_loads() == ["early"]
     stored.merge(resumed_as, sales, promos, calendar)
