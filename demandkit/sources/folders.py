@@ -1,28 +1,26 @@
 """Folders on the cluster's shared file system: scratch space, listings and small text files."""
 
 import posixpath
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from demandkit.session import settings_applied
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _MARKER = "_SUCCESS"
+# Once a step's rows are in a table, nothing reads its shuffle files again.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, unused path in the shared folder that `spark.checkpoint.dir` names.
-
-    Only a session on a single machine may leave the setting unset; it gets a temporary folder.
-    """
-    context = spark.sparkContext
-    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not shared:
-        if not context.master.startswith("local"):
-            raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="demandkit-"))
-        shared = context.getCheckpointDir()
+    """A new, unused path in the folder that `spark.checkpoint.dir` names, else in the warehouse."""
+    shared = (
+        spark.conf.get(SHARED_FOLDER_SETTING, None)
+        or spark.sparkContext.getCheckpointDir()
+        or spark.conf.get("spark.sql.warehouse.dir")
+    )
     return posixpath.join(shared, "demandkit", f"{purpose}-{uuid.uuid4().hex}")
 
 
@@ -31,12 +29,48 @@ def job_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
     return posixpath.join(output_dir, job) if output_dir else fresh_folder(spark, job)
 
 
+class Scratch:
+    """A job's intermediate tables, in one new shared folder, where they outlive any executor.
+
+    As a context manager, it removes that folder when the block ends. So a result that is read
+    later has to be written elsewhere first, for example by `materialize`.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str = "scratch"):
+        self.spark, self._folder = spark, fresh_folder(spark, purpose)
+        self._tables: list[DataFrame] = []
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, error_type, error, traceback) -> None:
+        self._remove(self._folder)
+
+    def write(self, rows: DataFrame) -> DataFrame:
+        """Compute `rows` once into a table, and return them as read back."""
+        path = self._path(len(self._tables))
+        with settings_applied(self.spark, _FREE_SHUFFLE_FILES):
+            rows.write.parquet(path)
+        self._tables.append(self.spark.read.schema(rows.schema).parquet(path))
+        return self._tables[-1]
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove those of `tables` that `write` returned. Any others are left alone."""
+        for number, written in enumerate(self._tables):
+            if any(written is table for table in tables):
+                self._remove(self._path(number))
+
+    def _path(self, number: int) -> str:
+        return posixpath.join(self._folder, f"table-{number}")
+
+    def _remove(self, path: str) -> None:
+        file_system, location = _locate(self.spark, path)
+        file_system.delete(location, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into a table in the shared folder, where they outlive any executor."""
-    spark = rows.sparkSession
-    folder = fresh_folder(spark, "scratch")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    """Compute `rows` once into a table that stays in the shared folder."""
+    return Scratch(rows.sparkSession).write(rows)
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:

@@ -2,13 +2,12 @@
 
 import posixpath
 import threading
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from demandkit.session import task_count
+from demandkit.session import settings_applied, task_count
 from demandkit.sources.keyed_table import KeyedTable
 
 # State grows with the data, so it is kept off the heap unless the session says otherwise.
@@ -76,23 +75,10 @@ class StreamRunner:
     def _start(self, name: str, writer: DataStreamWriter) -> None:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         checkpoint = posixpath.join(self.folder, "checkpoints", name)
-        with _STARTING, self._state_settings():
+        # The settings stay on the session just long enough for the query to copy them.
+        with _STARTING, settings_applied(self.spark, self._state_settings()):
             self.queries.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
 
-    @contextmanager
-    def _state_settings(self) -> Iterator[None]:
-        """Put the state settings on the session just long enough for a query to copy them."""
-        conf = self.spark.conf
-        settings = {name: conf.get(name, default) for name, default in _STATE_DEFAULTS.items()}
-        settings["spark.sql.shuffle.partitions"] = task_count(self.spark)
-        before = {name: conf.get(name, None) for name in settings}
-        try:
-            for name, value in settings.items():
-                conf.set(name, value)
-            yield
-        finally:
-            for name, value in before.items():
-                if value is None:
-                    conf.unset(name)
-                else:
-                    conf.set(name, value)
+    def _state_settings(self) -> dict[str, str]:
+        chosen = {name: self.spark.conf.get(name, value) for name, value in _STATE_DEFAULTS.items()}
+        return chosen | {"spark.sql.shuffle.partitions": str(task_count(self.spark))}
