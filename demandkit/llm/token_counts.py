@@ -10,9 +10,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandkit.functions.batches import batch_function
 from demandkit.llm.columns import whole_text
-from demandkit.llm.workers import Memo, share
+from demandkit.llm.workers import Memo, share, text_function
 
 SPACE_MARK = "▁"
 # Unigram tokenizers score a character that they don't know this far below their worst piece.
@@ -30,18 +29,12 @@ class UnigramCounter:
     """
 
     def __init__(self, scores: dict[str, float], byte_fallback: bool = True):
-        self.byte_fallback = byte_fallback
-        self.unknown_score = min(scores.values()) - UNKNOWN_PENALTY
-        self.matcher = ahocorasick.Automaton()
-        for piece, score in scores.items():
-            self.matcher.add_word(piece, (len(piece), score))
-        self.matcher.make_automaton()
-        self._alphabet = {piece for piece in scores if len(piece) == 1}
+        self.scores = scores
         # If no piece runs on into the next word, every segmentation breaks before each word.
         runs_on = any(SPACE_MARK in piece.lstrip(SPACE_MARK) for piece in scores)
         by_word = SPACE_MARK in scores and not runs_on
         self._parts = re.compile(f"{SPACE_MARK}+[^{SPACE_MARK}]*" if by_word else "(?s).+")
-        self._known_parts = Memo(self._best_count, limit=800_000)
+        self._known_parts = Memo(_Viterbi(scores, byte_fallback).count, limit=800_000)
 
     @classmethod
     def from_file(cls, path: str) -> "UnigramCounter":
@@ -59,8 +52,20 @@ class UnigramCounter:
         parts = self._parts.findall(SPACE_MARK + text.replace(" ", SPACE_MARK))
         return sum(map(self._known_parts.__getitem__, parts))
 
-    def _best_count(self, text: str) -> int:
-        """Viterbi's recursion, carrying a count in place of the pointers back."""
+
+class _Viterbi:
+    """Viterbi's recursion over Aho-Corasick matches, carrying a count in place of pointers back."""
+
+    def __init__(self, scores: dict[str, float], byte_fallback: bool):
+        self.byte_fallback = byte_fallback
+        self.unknown_score = min(scores.values()) - UNKNOWN_PENALTY
+        self.matcher = ahocorasick.Automaton()
+        for piece, score in scores.items():
+            self.matcher.add_word(piece, (len(piece), score))
+        self.matcher.make_automaton()
+        self._alphabet = {piece for piece in scores if len(piece) == 1}
+
+    def count(self, text: str) -> int:
         best, counts = [0.0] + [-math.inf] * len(text), [0] * (len(text) + 1)
         ends_unknown = set()
         for last, (length, score) in self._matches(text):
@@ -94,6 +99,6 @@ def count_tokens(docs: DataFrame, counter: UnigramCounter) -> DataFrame:
     return docs.withColumn("n_tokens", _count(F.make_valid_utf8(whole_text()), counter=shared))
 
 
-@batch_function("long")
+@text_function("long")
 def _count(texts: pa.Array, counter: Broadcast) -> pa.Array:
     return pa.array([counter.value.count(text.as_py()) for text in texts], pa.int64())

@@ -1,13 +1,17 @@
 """Getting vocabularies and models to the Python workers, and keeping their memory bounded."""
 
+import functools
 import os
 import posixpath
-from collections.abc import Callable, Hashable, Iterator
+from collections.abc import Callable, Iterator
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 from demandkit.functions.batches import chunks
 
@@ -46,7 +50,7 @@ class Memo(dict):
     def __init__(self, compute: Callable, limit: int, longest_key: int = 64):
         self.compute, self.limit, self.longest_key = compute, limit, longest_key
 
-    def __missing__(self, key: Hashable):
+    def __missing__(self, key: str | bytes):
         result = self.compute(key)
         if len(key) <= self.longest_key:
             if len(self) >= self.limit:
@@ -58,3 +62,48 @@ class Memo(dict):
 def portions(texts: pa.Array, n_bytes: int = 1 << 20) -> Iterator[slice]:
     """Consecutive slices of a text or binary column that hold about `n_bytes`, or one long text."""
     return chunks(pc.binary_length(texts).to_numpy().astype("int64") + 1, n_bytes)
+
+
+def text_function(returns: str) -> Callable:
+    """Turn a function of an Arrow array of texts into one of a column. Keywords pass through.
+
+    It gets `portions` of each batch, and each result is sent off at once, so a worker's memory
+    does not depend on the session's batch size.
+    """
+
+    def decorate(compute: Callable[..., pa.Array]) -> Callable[..., Column]:
+        @functools.wraps(compute)
+        def on_column(column: Column | str, **settings) -> Column:
+            def stream(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+                for texts in batches:
+                    yield from (compute(texts[part], **settings) for part in portions(texts))
+
+            stream.__name__ = compute.__name__
+            # The flag only keeps the optimizer from copying the call into filters on its result.
+            return F.arrow_udf(stream, returns).asNondeterministic()(column)
+
+        return on_column
+
+    return decorate
+
+
+def whole_tiles(batches: Iterator[pa.RecordBatch], payload: str, n_bytes: int) -> Iterator[pa.Table]:
+    """Regroup rows that are sorted by `tile` into tables of whole tiles and about `n_bytes`."""
+    held = None
+    for batch in batches:
+        held = pa.Table.from_batches([*(held.to_batches() if held else []), batch])
+        starts = runs(held["tile"].to_numpy())[0]
+        sizes = np.add.reduceat(pc.binary_length(held[payload]).to_numpy().astype("int64"), starts)
+        cuts = [starts[part.start] for part in chunks(sizes, n_bytes)]
+        yield from (held[start:end] for start, end in pairwise(cuts))
+        held = held[cuts[-1] :] if cuts else held
+    if held:
+        yield held
+
+
+def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and length of each run of equal values."""
+    is_edge = np.ones(len(values) + 1, bool)
+    is_edge[1:-1] = values[1:] != values[:-1]
+    edges = is_edge.nonzero()[0]
+    return edges[:-1], edges[1:] - edges[:-1]

@@ -25,7 +25,7 @@ def counter():
 
 @pytest.fixture(scope="module")
 def expected(counter):
-    return library_count({piece: score for piece, (_, score) in counter.matcher.items()})
+    return library_count(counter.scores)
 
 
 @settings(max_examples=500, deadline=None)
