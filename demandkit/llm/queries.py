@@ -5,8 +5,20 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandkit.llm import bpe, exact_dedup, mixing, quality, sharding, token_counts
+from demandkit.llm import (
+    bpe,
+    exact_dedup,
+    html_extraction,
+    jaccard_join,
+    mixing,
+    quality,
+    sharding,
+    suffix_dedup,
+    token_counts,
+    toxicity,
+)
 from demandkit.llm.columns import whole_text
+from demandkit.llm.shingles import Similarity
 from demandkit.llm.workers import tokenizer_file
 from demandkit.sources.folders import materialize
 
@@ -69,6 +81,17 @@ def shard_placement(spark: SparkSession, data_dir: str, n_shards: int = 40) -> D
     return placed.withColumn("grown_shard", sharding.shard_of(F.col("doc_id"), grown))
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page."""
+    extracted = html_extraction.extract_text(read_table(spark, data_dir, "pages"))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, where two are linked if they share 85% of their 4-word shingles."""
+    return jaccard_join.near_copy_groups(read_table(spark, data_dir), Similarity(4, 85))
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the one that stays of those that equal it up to white space."""
     return exact_dedup.mark_copies(read_table(spark, data_dir), carry=["doc_id"])
@@ -83,7 +106,33 @@ def unigram_token_counts(
     return counted.select("doc_id", "n_tokens")
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when every 100 bytes that have occurred before are removed."""
+    n_bytes = F.octet_length(whole_text()).cast("long")
+    return suffix_dedup.remove_repeats(read_table(spark, data_dir)).select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.length("kept_bytes")).alias("n_removed"),
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality figures and verdict, and a digest of its cleaned text."""
     cleaned = quality.clean_documents(read_table(spark, data_dir).select("doc_id", "text"))
     return cleaned.withColumn("clean_sha256", F.sha2("clean_text", 256)).drop("text", "clean_text")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a tagger that has not seen the labels of a fifth of the ids."""
+    docs = read_table(spark, data_dir)
+    held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5).eqNullSafe(0)
+    tagger = toxicity.train(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return toxicity.tag_documents(docs, tagger).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        F.size("toxic_spans").cast("long").alias("n_spans"),
+    )

@@ -50,7 +50,11 @@ reached AS (
     UNION
     SELECT reached.doc_id, links.other FROM reached JOIN links ON links.one = reached.other
 )
-SELECT doc_id, coalesce(any_value(n), 0) AS n_shingles, min(other) AS component_id
+SELECT
+    doc_id,
+    coalesce(any_value(n), 0) AS n_shingles,
+    min(other) AS component_id,
+    count(*) OVER (PARTITION BY min(other)) AS component_size
 FROM reached LEFT JOIN sizes USING (doc_id)
 GROUP BY doc_id
 """
