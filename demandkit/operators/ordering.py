@@ -25,7 +25,8 @@ def scan_in_order(
     fair share. Otherwise the rows are cut into even, sorted blocks, each block is scanned on its
     own, and the groups that cross a cut are mended.
     """
-    rows, n_blocks = materialize(rows), task_count(rows.sparkSession)
+    rows = materialize(rows)
+    n_blocks = task_count(rows)
     amounts = {"position": F.lit(1)} | ({"running_total": F.col(running)} if running else {})
     # Wrapped, so that a null value in the next row can be told from there being no next row.
     wrapped = F.struct(F.col(following or order[0]).alias("value"))

@@ -1,5 +1,7 @@
 """Creating a session, and sizing and overlapping work for the cluster behind it."""
 
+import math
+import re
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -14,6 +16,8 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
+TASK_BYTES_SETTING, DEFAULT_TASK_BYTES = "spark.demandkit.bytesPerTask", 32 << 20
+_UNKNOWN_SIZE = 2**63 - 1
 
 
 def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
@@ -22,17 +26,31 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def task_count(spark: SparkSession) -> int:
+def task_count(source: DataFrame | SparkSession) -> int:
     """Number of tasks for a stage whose cost adaptive execution can't tell from its input bytes.
 
     Gap filling, parsing and model fitting do much work per byte, so merging their small inputs
     would idle most cores. They use the session's shuffle width instead, and at least every core.
     On a single machine, narrower tasks would only add overhead, so it gets one task per core.
+
+    Given a DataFrame, that number is multiplied until no task gets more of the files behind it
+    than `TASK_BYTES_SETTING` allows.
     """
-    context = spark.sparkContext
-    if context.master.startswith("local"):
-        return context.defaultParallelism
-    return max(context.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    spark = source.sparkSession if isinstance(source, DataFrame) else source
+    width = spark.sparkContext.defaultParallelism
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        width = max(width, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    n_bytes = _file_bytes(source) if isinstance(source, DataFrame) else 0
+    per_task = int(spark.conf.get(TASK_BYTES_SETTING, None) or DEFAULT_TASK_BYTES)
+    return width * max(1, math.ceil(n_bytes / per_task / width))
+
+
+def _file_bytes(rows: DataFrame) -> int:
+    """Size of the tables that a plan reads. Those of equal size are taken to be the same one."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    tables = (leaves.apply(at) for at in range(leaves.size()))
+    stored = (table for table in tables if table.nodeName() == "LogicalRelation")
+    return sum({table.relation().sizeInBytes() for table in stored} - {_UNKNOWN_SIZE})
 
 
 def splittable(aggregate: DataFrame) -> DataFrame:

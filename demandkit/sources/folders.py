@@ -1,5 +1,6 @@
 """Folders on the cluster's shared file system: scratch space, listings and small text files."""
 
+import json
 import posixpath
 import uuid
 
@@ -9,23 +10,32 @@ from pyspark.sql.types import StructType
 from demandkit.session import settings_applied
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# The file that names the folders which make up a job's output or a table at present.
+CURRENT = "CURRENT"
 _MARKER = "_SUCCESS"
 # Once a step's rows are in a table, nothing reads its shuffle files again.
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
-def fresh_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, unused path in the folder that `spark.checkpoint.dir` names, else in the warehouse."""
+def shared_folder(spark: SparkSession) -> str:
+    """The library's place in the folder that `spark.checkpoint.dir` names, or in the warehouse."""
     shared = (
         spark.conf.get(SHARED_FOLDER_SETTING, None)
         or spark.sparkContext.getCheckpointDir()
         or spark.conf.get("spark.sql.warehouse.dir")
     )
-    return posixpath.join(shared, "demandkit", f"{purpose}-{uuid.uuid4().hex}")
+    return posixpath.join(shared, "demandkit")
+
+
+def fresh_folder(spark: SparkSession, purpose: str) -> str:
+    """A new, unused path in the `shared_folder`, under scratch/<application id>."""
+    application = spark.sparkContext.applicationId
+    name = f"{purpose}-{uuid.uuid4().hex}"
+    return posixpath.join(shared_folder(spark), "scratch", application, name)
 
 
 def job_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
-    """Where a job keeps its tables: under `output_dir`, or else in a `fresh_folder`."""
+    """Where a job keeps its state: under `output_dir`, or else in a `fresh_folder`."""
     return posixpath.join(output_dir, job) if output_dir else fresh_folder(spark, job)
 
 
@@ -97,26 +107,44 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.isDirectory(location)
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small UTF-8 file."""
-    file_system, location = _locate(spark, path)
-    stream = file_system.create(location)
+def replace_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small UTF-8 file by renaming a draft, so readers see its old or its new content."""
+    file_system, location = _locate_plain(spark, path)
+    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
+    stream = file_system.create(draft)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-
-
-def read_text(spark: SparkSession, path: str) -> str:
-    """Content of a small UTF-8 file."""
-    file_system, location = _locate(spark, path)
+    # Only a local rename replaces its target. Other stores have to be asked for that.
+    if location.toUri().getScheme() != "file" or not file_system.rename(draft, location):
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(location.toUri(), file_system.getConf())
+        context.rename(draft, location, options)
+
+
+def read_json(spark: SparkSession, path: str) -> dict | None:
+    """Content of a small JSON file, or None if there is no such file."""
+    file_system, location = _locate_plain(spark, path)
+    if not file_system.exists(location):
+        return None
     stream = file_system.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return json.loads(bytes(stream.readAllBytes()))
     finally:
         stream.close()
 
 
+def _locate_plain(spark: SparkSession, path: str) -> tuple:
+    """Like `_locate`, but without checksum files, which a rename would move in a second step."""
+    file_system, location = _locate(spark, path)
+    location = file_system.makeQualified(location)
+    is_local = location.toUri().getScheme() == "file"
+    return file_system.getRawFileSystem() if is_local else file_system, location
+
+
 def _locate(spark: SparkSession, path: str) -> tuple:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -1,8 +1,10 @@
 """A batch job's output: a set of tables that replaces the previous set all at once.
 
-Each run writes to a folder of its own, `<output_dir>/<job>/run-<number>-<id>`, and publishes it
-with an empty marker file as its very last step. The job's output is its latest published run, so
-readers never see a partial run or a mix of two, and a stopped run is simply started again.
+Each run writes to a folder of its own, `<output_dir>/<job>/run-<number>-<id>`. As its last step
+it replaces `<output_dir>/<job>/CURRENT`, a JSON file that gives each table's path from there, its
+format and its schema. Any tool can follow that one address. Readers never see a partial run or a
+mix of two, and a stopped run is simply started again.
+
 Earlier folders are never changed or removed; `Run.superseded` lists them for housekeeping.
 """
 
@@ -15,9 +17,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from demandkit.session import task_count
 from demandkit.sources import folders
 
+BUCKETS_SETTING, DEFAULT_BUCKETS = "spark.demandkit.skuBuckets", 8
+
 # Spark's CSV defaults trim spaces and read empty text as null, which would alter SKU codes. An
 # unquoted empty field is null whatever nullValue is, so that is set to a text that never occurs.
 _CSV = {"header": True, "escape": '"', "lineSep": "\n"}
@@ -29,38 +32,48 @@ _READ_OPTIONS = {"csv": _CSV | {"multiLine": True, "nullValue": uuid.uuid4().hex
 class Run:
     """One run of a job. As a context manager, it publishes itself unless the block fails."""
 
-    def __init__(self, spark: SparkSession, folder: str, tables: dict[str, dict]):
-        self.spark, self.folder, self.tables = spark, folder, tables
+    def __init__(self, spark: SparkSession, parent: str, run: str, buckets: int, tables: dict):
+        self.spark, self.parent, self.name = spark, parent, run
+        self.buckets, self.tables = buckets, tables
+        self.folder = posixpath.join(parent, run)
 
     @classmethod
     def start(cls, spark: SparkSession, output_dir: str | None, job: str) -> "Run":
-        """Begin a run. Without `output_dir` it goes to a new place in the shared folder."""
-        parent = folders.job_folder(spark, output_dir, job)
-        earlier = folders.finished_subfolders(spark, parent, "run-*")
-        number = int(earlier[-1].split("-")[1]) + 1 if earlier else 1
-        return cls(spark, posixpath.join(parent, f"run-{number:08d}-{uuid.uuid4().hex[:8]}"), {})
+        """Begin a run. `output_dir` defaults to the library's shared folder.
+
+        It has as many SKU buckets as `BUCKETS_SETTING` says, or else as the current run has.
+        """
+        parent = _job_folder(spark, output_dir, job)
+        current = folders.read_json(spark, posixpath.join(parent, folders.CURRENT))
+        current = current or {"run": "run-0", "buckets": DEFAULT_BUCKETS}
+        name = f"run-{int(current['run'].split('-')[1]) + 1:08d}-{uuid.uuid4().hex[:8]}"
+        buckets = int(spark.conf.get(BUCKETS_SETTING, None) or current["buckets"])
+        return cls(spark, parent, name, buckets, {})
 
     @classmethod
-    def latest(cls, spark: SparkSession, output_dir: str, job: str) -> "Run":
+    def latest(cls, spark: SparkSession, output_dir: str | None, job: str) -> "Run":
         """The job's current output."""
-        published = cls._published(spark, output_dir, job)
-        if not published:
-            raise FileNotFoundError(f"{output_dir} holds no finished run of {job}")
-        manifest = folders.read_text(spark, posixpath.join(published[-1], "_tables.json"))
-        return cls(spark, published[-1], json.loads(manifest))
+        parent = _job_folder(spark, output_dir, job)
+        current = folders.read_json(spark, posixpath.join(parent, folders.CURRENT))
+        if not current:
+            raise FileNotFoundError(f"{posixpath.dirname(parent)} holds no finished run of {job}")
+        return cls(spark, parent, **current)
 
     @classmethod
-    def superseded(cls, spark: SparkSession, output_dir: str, job: str) -> list[str]:
+    def superseded(cls, spark: SparkSession, output_dir: str | None, job: str) -> list[str]:
         """Folders of the runs that have been replaced, oldest first."""
-        return cls._published(spark, output_dir, job)[:-1]
+        current = cls.latest(spark, output_dir, job)
+        names = folders.finished_subfolders(spark, current.parent, "run-*")
+        return [posixpath.join(current.parent, name) for name in names if name < current.name]
 
     def __enter__(self) -> "Run":
         return self
 
     def __exit__(self, error_type, error, traceback) -> None:
         if error is None:
-            folders.write_text(self.spark, self._at("_tables.json"), json.dumps(self.tables))
             folders.mark_finished(self.spark, self.folder)
+            manifest = json.dumps(dict(run=self.name, buckets=self.buckets, tables=self.tables))
+            folders.replace_text(self.spark, posixpath.join(self.parent, folders.CURRENT), manifest)
 
     def write(self, name: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
         """Write a table and return it as read back."""
@@ -74,16 +87,15 @@ class Run:
         """Like `write`, with each SKU's rows in `order` in a folder that follows from its code.
 
         A folder per SKU would mean millions of files, so SKUs are hashed as the panel hashes them.
-        Rows that come from the panel thus need no shuffle, and give one file per folder.
+        Rows that come from the panel thus need no shuffle, and give few files.
         """
-        buckets = task_count(self.spark)
         (
-            rows.withColumn("sku_bucket", _bucket(F.col("sku"), buckets))
+            rows.withColumn("sku_bucket", _bucket(F.col("sku"), self.buckets))
             .sortWithinPartitions("sku_bucket", "sku", *order)
             .write.partitionBy("sku_bucket")
             .save(self._at(name), file_format, **_WRITE_OPTIONS.get(file_format, {}))
         )
-        self._record(name, name, rows, file_format, buckets)
+        self._record(name, name, rows, file_format)
         return self.read(name)
 
     def write_routed(
@@ -110,25 +122,23 @@ class Run:
         if sku is not None:
             rows = rows.where(F.col("sku") == sku)
             if "sku_bucket" in rows.columns:
-                rows = rows.where(F.col("sku_bucket") == _bucket(F.lit(sku), table["buckets"]))
+                rows = rows.where(F.col("sku_bucket") == _bucket(F.lit(sku), self.buckets))
         return rows.select(*schema.names)
 
     def path(self, name: str) -> str:
         """The folder that holds a table's files."""
-        return self._at(self.tables[name]["path"])
+        return posixpath.join(self.parent, self.tables[name]["path"])
 
-    def _record(self, name: str, path: str, rows: DataFrame, file_format: str, buckets: int = 0):
-        schema = rows.schema.jsonValue()
-        self.tables[name] = dict(path=path, format=file_format, buckets=buckets, schema=schema)
+    def _record(self, name: str, path: str, rows: DataFrame, file_format: str) -> None:
+        path, schema = posixpath.join(self.name, path), rows.schema.jsonValue()
+        self.tables[name] = dict(path=path, format=file_format, schema=schema)
 
     def _at(self, path: str) -> str:
         return posixpath.join(self.folder, path)
 
-    @staticmethod
-    def _published(spark: SparkSession, output_dir: str, job: str) -> list[str]:
-        parent = folders.job_folder(spark, output_dir, job)
-        names = folders.finished_subfolders(spark, parent, "run-*")
-        return [posixpath.join(parent, name) for name in names]
+
+def _job_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
+    return posixpath.join(output_dir or folders.shared_folder(spark), job)
 
 
 def _bucket(sku: Column, buckets: int) -> Column:
