@@ -1,6 +1,7 @@
 """Keeping a stored panel and stored forecasts current without rebuilding them."""
 
 import posixpath
+import re
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,13 +14,13 @@ from demandkit.operators.reports import (
     SKU_WEEK,
     clean_sales,
     combine_reports,
-    launch_weeks,
+    reported_launches,
     week_seasons,
     weekly_reports,
 )
 from demandkit.operators.series import in_order
 from demandkit.operators.week_axis import week_axis
-from demandkit.session import run_together, task_count
+from demandkit.session import cached, run_together, task_count
 from demandkit.sources.folders import materialize
 from demandkit.sources.keyed_table import KeyedTable
 
@@ -44,28 +45,40 @@ class StoredPanel:
         schema = "sku string, iso_week int, sales double, promo_flag int, season string, t int"
         self.panel = table("panel", schema, SKU_WEEK)
 
-    def applied_loads(self) -> list[str]:
-        """Names of the loads that have been merged in full."""
-        return self.panel.labels()
-
     def merge(self, load: str, sales: DataFrame, promos: DataFrame, calendar: DataFrame) -> None:
         """Merge the named load, or finish merging it after a stop. Once done, it is skipped.
 
         `calendar` gives the seasons of the rows that get written.
         """
-        if load in self.applied_loads():
+        if self.panel.has(load):
             return
-        arrived = weekly_reports(sales, promos)
-        known = self._reports_from(sales, promos).join(arrived, SKU_WEEK, "left_semi")
         weeks = clean_sales(sales).select("iso_week").subtract(self.weeks.read())
-        run_together(
-            self.spark,
-            lambda: self.reports.commit(combine_reports(arrived.unionByName(known)), load),
-            lambda: self.launches.commit(self._earlier_launches(sales), load),
-            lambda: self.weeks.commit(weeks, load),
-        )
+        with cached(weekly_reports(sales, promos)) as arrived:
+            known = _from_first_week(self.reports.look_up(arrived), arrived)
+            reports = combine_reports(arrived.unionByName(known.join(arrived, SKU_WEEK, "semi")))
+            run_together(
+                self.spark,
+                lambda: self.reports.commit(reports, load),
+                lambda: self.launches.commit(self._earlier_launches(arrived), load),
+                lambda: self.weeks.commit(weeks, load),
+            )
         self.panel.commit(self._outdated_rows(calendar), load)
 
+    def catch_up(self, sales: DataFrame, promos: DataFrame, calendar: DataFrame) -> None:
+        """Merge the rows whose loaded_at has reached the mark that the last call left.
+
+        The load's name holds the new mark and its number of rows, so a call without news does
+        nothing, and one with further rows of the very same instant does.
+        """
+        mark = re.fullmatch(r"up_to_(-?\d+)_\d+", self.panel.last_label() or "")
+        instant = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', loaded_at)")
+        if mark:
+            since = f"loaded_at >= TIMESTAMP_NTZ '1970-01-01' + INTERVAL {mark[1]} MICROSECONDS"
+            sales, promos = sales.where(since), promos.where(since)
+        instants = sales.select(instant.alias("instant")).union(promos.select(instant))
+        if newest := instants.groupBy("instant").count().orderBy(F.desc("instant")).first():
+            self.merge(f"up_to_{newest[0]}_{newest[1]}", sales, promos, calendar)
+
     def changes_since(self, load: str) -> DataFrame:
         """The panel with each row's outcome since `load`: inserted, updated or unchanged."""
         before = self.panel.read(as_of=load).selectExpr(*SKU_WEEK, "struct(sales, promo_flag) old")
@@ -75,23 +88,17 @@ class StoredPanel:
         compared = self.panel.read().join(before, SKU_WEEK, "left")
         return compared.selectExpr("* EXCEPT (old)", outcome)
 
-    def _reports_from(self, *tables: DataFrame) -> DataFrame:
-        """The stored reports from the first week in `tables` on. Loads rarely reach far back."""
-        weeks = reduce(DataFrame.union, (table.select("iso_week") for table in tables))
-        first_week = weeks.agg(F.min("iso_week")).first()[0]
-        return self.reports.read().where(F.col("iso_week") >= first_week)
-
-    def _earlier_launches(self, sales: DataFrame) -> DataFrame:
+    def _earlier_launches(self, reports: DataFrame) -> DataFrame:
+        stored = self.launches.look_up(reports).withColumnRenamed("launch_week", "stored")
         return (
-            launch_weeks(sales)
-            .where("launch_week IS NOT NULL")
-            .join(self.launches.read().withColumnRenamed("launch_week", "stored"), "sku", "left")
+            reported_launches(reports)
+            .join(stored, "sku", "left")
             .where("stored IS NULL OR launch_week < stored")
         )
 
     def _outdated_rows(self, calendar: DataFrame) -> DataFrame:
         """The panel rows that may have changed since the last load that was merged in full."""
-        last_load = ([None] + self.applied_loads())[-1]
+        last_load = self.panel.last_label()
         reported = self.reports.changes_after(last_load)
         new_weeks = self.weeks.changes_after(last_load).selectExpr("iso_week", "true AS is_new")
         moved = self.launches.changes_after(last_load).toDF(*SKU_WEEK)
@@ -101,22 +108,26 @@ class StoredPanel:
             .join(week_seasons(calendar), "iso_week", "left")
         )
         # The axis is short and needed three times, so it is fetched once.
-        axis, reports = run_together(
-            self.spark, axis.toArrow, lambda: self._reports_from(reported, new_weeks, moved)
-        )
+        axis = axis.toArrow()
         first_new = min(axis.filter(axis["is_new"])["week_no"].to_pylist(), default=len(axis))
         weeks = F.broadcast(self.spark.createDataFrame(axis).drop("is_new", "n_weeks"))
+        # A new week concerns every SKU. Without one, only those that were reported need be read.
+        touched = moved.union(reported.select(SKU_WEEK))
+        launches, reports = (
+            table.read() if first_new < len(axis) else table.look_up(touched)
+            for table in (self.launches, self.reports)
+        )
+        reports = _from_first_week(reports, reported, new_weeks, moved)
 
         redo_from = f"IF(moved, launch, greatest(launch, {first_new})) AS redo_from"
         series = (
-            self.launches.read()
-            .join(moved.selectExpr("sku", "true AS moved").distinct(), "sku", "left")
+            launches.join(moved.selectExpr("sku", "true AS moved").distinct(), "sku", "left")
             .join(weeks.selectExpr("iso_week AS launch_week", "week_no AS launch"), "launch_week")
             .selectExpr("sku", "launch", redo_from)
         )
         tails = (
             series.where(f"redo_from < {len(axis)}")
-            .repartition(task_count(self.spark), "sku")
+            .repartition(task_count(reported), "sku")
             .withColumn("week_no", F.expr(f"explode(sequence(redo_from, {len(axis) - 1}))"))
             .join(weeks, "week_no")
         )
@@ -138,6 +149,12 @@ class StoredPanel:
         )
 
 
+def _from_first_week(reports: DataFrame, *tables: DataFrame) -> DataFrame:
+    """The reports from the first week in `tables` on. Loads rarely reach far back."""
+    weeks = reduce(DataFrame.union, (table.select("iso_week") for table in tables))
+    return reports.where(F.col("iso_week") >= weeks.agg(F.min("iso_week")).first()[0])
+
+
 class StoredForecasts:
     """Hold-out forecasts that are refitted only for the SKUs whose series has changed.
 
@@ -153,7 +170,7 @@ class StoredForecasts:
 
     def exists(self) -> bool:
         """Whether the first fit has been stored."""
-        return bool(self.table.labels())
+        return self.table.last_label() is not None
 
     def refresh(self, panel: DataFrame) -> None:
         """Refit new and changed SKUs, and remove the SKUs that have left the panel."""
@@ -166,7 +183,7 @@ class StoredForecasts:
             .join(stored, "sku", "full")
             .where("NOT fingerprint <=> stored")
         )
-        rows = changed.repartition(task_count(panel.sparkSession), "sku").selectExpr(
+        rows = changed.repartition(task_count(panel), "sku").selectExpr(
             "sku", "n", "fingerprint", "inline(weeks)"
         )
         matrix = build_features(rows, self.train_percent)

@@ -70,6 +70,12 @@ def launch_weeks(sales: DataFrame) -> DataFrame:
     return clean_sales(sales).groupBy("sku").agg(launch)
 
 
+def reported_launches(reports: DataFrame) -> DataFrame:
+    """The launch_week of each SKU that has sold, from its `weekly_reports`."""
+    selling = reports.where("opening_row_no IS NOT NULL")
+    return selling.groupBy("sku").agg(F.min("iso_week").alias("launch_week"))
+
+
 def week_seasons(calendar: DataFrame, extras: Sequence[str] = ()) -> DataFrame:
     """Each week's season and `extras` according to its first calendar row, even if null there."""
     weeks = calendar.where(has_key(["iso_week"])).groupBy("iso_week")

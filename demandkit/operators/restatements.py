@@ -60,7 +60,7 @@ class RestatedSales:
     """A stored sales table in which the latest word on each SKU-week stands.
 
     Each row remembers the change that last decided it, withdrawn rows included. So changes may
-    come in any order, in any batches and more than once, and a rerun alters nothing.
+    come in any order, in any batches and more than once, and a rerun commits nothing.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -73,7 +73,7 @@ class RestatedSales:
 
     def start_from(self, sales: DataFrame) -> None:
         """Fill the table with each SKU-week's first row, unless it has been started before."""
-        if not self.table.labels():
+        if not self.table.has("originals"):
             originals = first_sales(sales).selectExpr(
                 *SKU_WEEK, "sales", "true AS has_original", "false AS withdrawn",
                 "bigint(NULL) AS change_id", "CAST(NULL AS timestamp_ntz) AS changed_at",
@@ -82,7 +82,7 @@ class RestatedSales:
 
     def apply(self, changes: DataFrame) -> None:
         """Merge updates, inserts and withdrawals. Changes without a key go to `rejected`."""
-        stored = self.table.read().selectExpr(
+        stored = self.table.look_up(changes).selectExpr(
             *SKU_WEEK, "has_original", "struct(changed_at, change_id) AS last_word"
         )
         newer = (
@@ -91,10 +91,12 @@ class RestatedSales:
             .where("last_word.change_id IS NULL OR struct(changed_at, change_id) > last_word")
             .withColumn("has_original", F.expr("has_original IS TRUE"))
         )
+        keyless = changes.where(~has_key()).distinct()
+        unseen = keyless.join(self.rejected.look_up(keyless), "change_id", "left_anti")
         run_together(
             changes.sparkSession,
             lambda: self.table.commit(newer),
-            lambda: self.rejected.commit(changes.where(~has_key()).distinct()),
+            lambda: self.rejected.commit(unseen),
         )
 
     def current(self) -> DataFrame:

@@ -8,6 +8,7 @@ from datetime import date
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from demandkit.operators.panel import build_panel, fill_gaps
 from demandkit.operators.refresh import StoredForecasts, StoredPanel
@@ -35,14 +36,13 @@ def incremental_panel_refresh(
     promos = PROMOS.plus(loaded_at="timestamp_ntz").read(spark, data_dir)
     calendar = CALENDAR.read(spark, data_dir)
     stored = StoredPanel(spark, job_folder(spark, output_dir, "incremental_panel_refresh"))
-    for start, end in pairwise([None, *sorted(map(date.fromisoformat, cutoffs)), None]):
-        after = f"loaded_at >= TIMESTAMP_NTZ '{start}'" if start else "true"
-        before = f"loaded_at < TIMESTAMP_NTZ '{end}'" if end else "true"
-        load = [feed.where(after).where(before) for feed in (sales, promos)]
-        # The last load is still open, so its name holds its size: once grown, it is merged again.
-        until = end or f"{sum(feed.count() for feed in load)}-rows"
-        stored.merge(f"{start or 'start'}_to_{until}", *load, calendar)
-    return stored.changes_since(stored.applied_loads()[0])
+    for start, end in pairwise([None, *sorted(map(date.fromisoformat, cutoffs))]):
+        closed = F.expr(f"loaded_at < TIMESTAMP_NTZ '{end}'")
+        load = sales.where(closed), promos.where(closed)
+        stored.merge(f"{start or 'start'}_to_{end}", *load, calendar)
+        sales, promos = sales.where(~closed), promos.where(~closed)
+    stored.catch_up(sales, promos, calendar)
+    return stored.changes_since(stored.panel.first_label())
 
 
 def apply_restatements(

@@ -1,17 +1,21 @@
 """A Parquet table that takes upserts and deletes, for the jobs that keep something current.
 
-Each commit writes only the changed keys, to a folder of its own, and counts once that folder is
-marked as finished. Readers take each key's rows from the last commit that mentions it. So a
-commit is all or nothing, costs what it changes, and never touches earlier files. A table has one
-writer at a time.
+Each commit writes only the changed keys, as a layer in a folder of its own, and counts once the
+file CURRENT names it. Readers take each key's rows from the newest layer that mentions it. So a
+commit is all or nothing and never touches earlier files. A table has one writer at a time.
+
+A commit costs what it changes. Layers are sorted by a hash bucket of the key, so a look-up skips
+the Parquet pages of other buckets, and a layer is only merged with newer ones that outweigh it.
 """
 
+import json
+import math
 import posixpath
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
-from typing import NamedTuple
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,53 +23,56 @@ from pyspark.sql.types import StructType
 
 from demandkit.sources import folders
 
-# After this many further commits the whole table is written out, so that reads stay short.
-COMMITS_PER_SNAPSHOT = 24
+_BUCKETS = 1 << 24
+_ROWS_PER_PAGE, _ROWS_PER_FILE = 1000, 1_000_000
+# A look-up of more buckets than this reads every page. That changes its cost, never its result.
+_MAX_LOOKUP_BUCKETS = 2000
+# Up to this many layers are left as they are, whatever their sizes.
+FREE_LAYERS = 6
 
 
-class _Version(NamedTuple):
-    """The parts of a commit's folder name."""
+class KeyedTable:
+    """The table in `folder`. A `key` may have several rows; without one, commits only append."""
 
-    number: str
-    kind: str
-    attempt: str
-    label: str
+    def __init__(self, spark: SparkSession, folder: str, schema: str, key: Sequence[str] = ()):
+        self.spark, self.folder, self.schema, self.key = spark, folder, schema, list(key)
+        self.columns = StructType.fromDDL(schema).names
 
+    def has(self, label: str) -> bool:
+        """Whether there has been a commit of this label."""
+        return self._commit(label) is not None
 
-class KeyedTable:
-    """The table in `folder`. A `key` may have several rows; without one, commits only append.
-
-    Turn `snapshots` off for a large table that is only appended to and seldom read.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        schema: str,
-        key: Sequence[str] = (),
-        snapshots: bool = True,
-    ):
-        self.spark, self.folder, self.schema, self.key = spark, folder, schema, list(key)
-        self.columns, self.snapshots = StructType.fromDDL(schema).names, snapshots
-        self._written: list[_Version] = []
+    def first_label(self) -> str | None:
+        """Label of the first commit, if any."""
+        return self._commit()["first"]
+
+    def last_label(self) -> str | None:
+        """Label of the latest commit, if any."""
+        return self._commit()["label"]
 
     def labels(self) -> list[str]:
-        """Labels of the commits so far, oldest first."""
-        return [version.label for version in self._versions() if version.kind == "changes"]
+        """Labels of all commits, oldest first. This walks the whole history, which no job does."""
+        return [commit["label"] for commit in self._history()][::-1]
 
     def commit(self, rows: DataFrame, label: str | None = None, remove_if: str = "false") -> bool:
         """Replace the keys in `rows` by their rows there; rows that meet `remove_if` only delete.
 
         A `label` that has been committed before is skipped, so that a step can be repeated after
-        a stop. Returns whether anything was written.
+        a stop. So is a commit with neither rows nor a label. Returns whether it took place.
         """
-        label = label or uuid.uuid4().hex
-        if label in self.labels():
+        if label and not re.fullmatch(r"[A-Za-z0-9_-]+", label):
+            raise ValueError(f"a label may hold only letters, digits, '_' and '-', not {label!r}")
+        if label and self.has(label):
             return False
-        self._write(rows, "changes", label, remove_if)
-        if self.snapshots and len(_since_snapshot(self._versions())) > COMMITS_PER_SNAPSHOT:
-            self._write(self.read(), "snapshot", label)
+        added = self._write(rows.selectExpr(*self.columns, f"({remove_if}) IS TRUE AS _removed"))
+        if not added and not label:
+            return False
+        last, label = self._commit(), label or uuid.uuid4().hex
+        if last["label"]:
+            folders.replace_text(self.spark, self._record_path(last["label"]), json.dumps(last))
+        commit = dict(label=label, previous=last["label"], first=last["first"] or label)
+        commit |= dict(added=added, layers=self._compacted(last["layers"] + added))
+        folders.replace_text(self.spark, self._record_path(), json.dumps(commit))
         return True
 
     def replace(self, keys: DataFrame, rows: DataFrame, label: str | None = None) -> bool:
@@ -76,65 +83,104 @@ class KeyedTable:
 
     def changes(self, label: str) -> DataFrame:
         """The rows that one commit wrote."""
-        version = next(version for version in self._versions() if version.label == label)
-        return self._live(self._scan(version))
+        return self._live(self._scan(self._commit(label)["added"]))
 
     def changes_after(self, label: str | None) -> DataFrame:
         """The rows that were written after the commit `label`, or ever if that is None."""
-        commits = [version for version in self._versions() if version.kind == "changes"]
-        start = [version.label for version in commits].index(label) + 1 if label else 0
-        if start == len(commits):
-            return folders.no_rows(self.spark, self.schema)
-        return self._live(self._scan(*commits[start:]))
+        later = takewhile(lambda commit: commit["label"] != label, self._history())
+        return self._live(self._scan([layer for commit in later for layer in commit["added"]]))
 
     def read(self, as_of: str | None = None) -> DataFrame:
         """The table now, or just after the commit labelled `as_of`."""
-        versions = self._versions()
-        if as_of is not None:
-            versions = versions[: [version.label for version in versions].index(as_of) + 1]
-        if not versions:
-            return folders.no_rows(self.spark, self.schema)
-        base, *later = _since_snapshot(versions)
-        if not later or not self.key:
-            return self._live(self._scan(base, *later))
-        numbered = (self._scan(v).withColumn("_version", F.lit(int(v.number))) for v in later)
+        return self._live(self._newest(self._commit(as_of)["layers"]))
+
+    def look_up(self, wanted: DataFrame) -> DataFrame:
+        """The rows whose first key column, such as the SKU, has a value that occurs in `wanted`."""
+        layers, condition = self._commit()["layers"], "true"
+        n_pages = sum(layer["rows"] for layer in layers) // _ROWS_PER_PAGE
+        if most := min(n_pages, _MAX_LOOKUP_BUCKETS):
+            buckets = wanted.select(self._bucket()).distinct().limit(most + 1).collect()
+            if len(buckets) <= most:
+                condition = _any_of([f"_bucket = {bucket}" for (bucket,) in buckets])
+        rows = self._live(self._newest(layers, condition))
+        return rows.join(wanted.select(self.key[0]).distinct(), self.key[0], "left_semi")
+
+    def _compacted(self, layers: list[dict]) -> list[dict]:
+        """Merge from the oldest layer that the newer ones outweigh.
+
+        A row's layer thus doubles before it is rewritten, and layers are logarithmic in number.
+        """
+        sizes = [layer["rows"] for layer in layers]
+        outweighed = [at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :])]
+        if len(layers) <= FREE_LAYERS or not outweighed:
+            return layers
+        kept, merged = layers[: outweighed[0]], self._newest(layers[outweighed[0] :])
+        return kept + self._write(merged if kept else merged.where("NOT _removed"))
+
+    def _write(self, rows: DataFrame) -> list[dict]:
+        """Write a layer whose files hold ranges of buckets in order, or nothing without rows."""
+        rows = rows.withColumn("_bucket", self._bucket())
+        try:
+            layer = {"name": f"layer-{uuid.uuid4().hex}", "rows": rows.persist().count()}
+            if not layer["rows"]:
+                return []
+            n_files = math.ceil(layer["rows"] / _ROWS_PER_FILE)
+            (
+                rows.repartitionByRange(n_files, "_bucket", *self.key)
+                .sortWithinPartitions("_bucket", *self.key)
+                .write.option("parquet.page.row.count.limit", _ROWS_PER_PAGE)
+                .parquet(posixpath.join(self.folder, layer["name"]))
+            )
+            return [layer]
+        finally:
+            rows.unpersist()
+
+    def _newest(self, layers: list[dict], condition: str = "true") -> DataFrame:
+        """Each key's rows in the last of `layers` that has it, deletions included."""
+        if len(layers) < 2 or not self.key:
+            return self._scan(layers).where(condition)
+        base, *later = (self._scan([layer]).where(condition) for layer in layers)
+        numbered = (rows.withColumn("_layer", F.lit(at)) for at, rows in enumerate(later))
         changes = reduce(DataFrame.unionByName, numbered)
-        untouched = self._scan(base).join(changes, self.key, "left_anti")
+        untouched = base.join(changes, self.key, "left_anti")
         if len(later) > 1:
-            newest = F.max("_version").over(Window.partitionBy(self.key))
-            changes = changes.withColumn("_newest", newest).where("_version = _newest")
-        return self._live(untouched).unionByName(self._live(changes))
+            newest = F.max("_layer").over(Window.partitionBy(self.key))
+            changes = changes.withColumn("_newest", newest).where("_layer = _newest")
+        return untouched.unionByName(changes.drop("_layer", "_newest"))
 
-    def _write(self, rows: DataFrame, kind: str, label: str, remove_if: str = "false") -> None:
-        if not re.fullmatch(r"[A-Za-z0-9_-]+", label):
-            raise ValueError(f"a label may hold only letters, digits, '_' and '-', not {label!r}")
-        versions = self._versions()
-        number = int(versions[-1].number) + 1 if versions else 1
-        version = _Version(f"{number:010d}", kind, uuid.uuid4().hex[:8], label)
-        stored = rows.selectExpr(*self.columns, f"({remove_if}) IS TRUE AS _removed")
-        stored.write.parquet(self._path(version))
-        folders.mark_finished(self.spark, self._path(version))
-        self._written = [*versions, version]
-
-    def _versions(self) -> list[_Version]:
-        """The finished versions. The one writer knows them without listing the folder again."""
-        if self._written:
-            return self._written
-        names = folders.finished_subfolders(self.spark, self.folder, "*.*.*.*")
-        return [_Version(*name.split(".")) for name in names]
-
-    def _scan(self, *versions: _Version) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, _removed boolean")
-        return reader.parquet(*map(self._path, versions))
+    def _scan(self, layers: list[dict]) -> DataFrame:
+        schema = f"{self.schema}, _removed boolean, _bucket int"
+        paths = [posixpath.join(self.folder, layer["name"]) for layer in layers]
+        if not paths:
+            return folders.no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def _live(self, stored: DataFrame) -> DataFrame:
         return stored.where("NOT _removed").selectExpr(*self.columns)
 
-    def _path(self, version: _Version) -> str:
-        return posixpath.join(self.folder, ".".join(version))
+    def _bucket(self):
+        return F.pmod(F.hash(*self.key[:1] or self.columns), F.lit(_BUCKETS))
+
+    def _commit(self, label: str | None = None) -> dict | None:
+        """The record of the latest commit, or of the labelled one if there is such."""
+        latest = folders.read_json(self.spark, self._record_path())
+        latest = latest or dict(label=None, first=None, layers=[])
+        if label in (None, latest["label"]):
+            return latest
+        return folders.read_json(self.spark, self._record_path(label))
+
+    def _history(self) -> Iterator[dict]:
+        label = self.last_label()
+        while label:
+            yield (commit := self._commit(label))
+            label = commit["previous"]
+
+    def _record_path(self, label: str | None = None) -> str:
+        return posixpath.join(self.folder, f"commits/{label}.json" if label else folders.CURRENT)
 
 
-def _since_snapshot(versions: list[_Version]) -> list[_Version]:
-    """The versions that make up the table: the latest snapshot, if any, and all after it."""
-    snapshots = (index for index, version in enumerate(versions) if version.kind == "snapshot")
-    return versions[max(snapshots, default=0) :]
+def _any_of(conditions: list[str]) -> str:
+    """A balanced OR. Of a long IN list, Parquet would use only the least and greatest value."""
+    if len(conditions) < 2:
+        return conditions[0] if conditions else "false"
+    return f"({_any_of(conditions[::2])} OR {_any_of(conditions[1::2])})"

@@ -22,8 +22,8 @@ class SalesFileLoader:
 
     def __init__(self, runner: StreamRunner):
         self.runner = runner
-        self.sales = runner.table("sales", _SALES_SCHEMA, snapshots=False)
-        self.rejected = runner.table("rejected_sales", _REJECTED_SCHEMA, snapshots=False)
+        self.sales = runner.table("sales", _SALES_SCHEMA)
+        self.rejected = runner.table("rejected_sales", _REJECTED_SCHEMA)
         self.log = runner.table("load_log", _LOG_SCHEMA, ["file_key"])
 
     def start(self, deliveries: DataFrame) -> None:
@@ -32,21 +32,20 @@ class SalesFileLoader:
 
     def _load(self, deliveries: DataFrame, label: str) -> None:
         """The log is committed last, so a repeated batch finds the same files new as before."""
-        if label in self.log.labels():
+        if self.log.has(label):
             return
         file_key = F.expr("sha2(coalesce(sha2(body, 256), 'null') || file_name, 256) AS file_key")
         files = deliveries.groupBy(file_key, "file_name").agg(
             F.min("file_id").alias("file_id"), F.count("*").alias("deliveries")
         )
-        logged = self.log.read()
-        new = deliveries.join(files.join(logged, "file_key", "anti"), "file_id")
+        earlier = self.log.look_up(files)
+        new = deliveries.join(files.join(earlier, "file_key", "anti"), "file_id")
         with cached(files), cached(parse_deliveries(new, SALES_FEED, ["file_key"])) as lines:
             run_together(
                 self.runner.spark,
                 lambda: self.sales.commit(lines.where("status = 'ok'"), label),
                 lambda: self.rejected.commit(lines.where("status != 'ok'"), label),
             )
-            earlier = logged.join(files, "file_key", "semi")
             self.log.commit(_log_entries(files, lines, earlier), label)
 
 

@@ -1,9 +1,12 @@
 """Live demand levels and alerts, which depend on a SKU's history and so on every late row.
 
 Each batch is first reduced to one row per SKU-week, which evens out hot codes, and merged into a
-table of reports. The SKUs that it touched are then worked out again from that table.
+table of reports. Only the SKUs that it touched are read from that table and worked out again.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +14,7 @@ from demandkit.operators.panel import fill_gaps
 from demandkit.operators.reports import REPORT_SCHEMA, SKU_WEEK, combine_reports, weekly_reports
 from demandkit.operators.smoothing import SPANS, decay
 from demandkit.operators.week_axis import week_axis
+from demandkit.session import cached
 from demandkit.sources.keyed_table import KeyedTable
 from demandkit.streaming.runner import StreamRunner
 
@@ -23,8 +27,8 @@ def track_alerts(runner: StreamRunner, sales: DataFrame) -> KeyedTable:
     alerts = runner.table("alerts", schema, ["sku"])
 
     def revise(batch: DataFrame, label: str) -> None:
-        touched = _absorb(reports, batch, label).select("sku").distinct()
-        alerts.replace(touched, unusual_weeks(reports.read().join(touched, "sku", "semi")), label)
+        with _absorbed(reports, batch, label) as history:
+            alerts.replace(history.select("sku").distinct(), unusual_weeks(history), label)
 
     runner.each_batch("alerts", sales, revise)
     return alerts
@@ -54,15 +58,18 @@ def track_levels(runner: StreamRunner, sales: DataFrame) -> KeyedTable:
     levels = runner.table("levels", schema, ["sku"])
 
     def revise(batch: DataFrame, label: str) -> None:
-        arrived = _absorb(reports, batch, label)
-        weeks.commit(arrived.select("iso_week").subtract(weeks.read()), label)
-        new_weeks = week_axis(weeks.changes(label)).select(F.collect_list("iso_week")).scalar()
-        stored = levels.read().withColumn("new_weeks", new_weeks)
-        interrupted = stored.where("exists(new_weeks, w -> w > first_week AND w < last_week)")
-        stale = arrived.select("sku").union(interrupted.select("sku")).distinct()
-        history = fill_gaps(reports.read().join(stale, "sku", "semi"), week_axis(weeks.read()))
-        silent = _after_silence(stored.join(stale, "sku", "anti"))
-        levels.commit(latest_levels(history).unionByName(silent), label)
+        with _absorbed(reports, batch, label) as history:
+            weeks.commit(history.select("iso_week").subtract(weeks.read()), label)
+            axis, touched = week_axis(weeks.read()), history.select("sku").distinct()
+            if weeks.changes(label).isEmpty() or not levels.last_label():
+                levels.commit(latest_levels(fill_gaps(history, axis)), label)
+                return
+            new_weeks = week_axis(weeks.changes(label)).select(F.collect_list("iso_week")).scalar()
+            others = levels.read().join(touched, "sku", "anti").withColumn("new_weeks", new_weeks)
+            interrupted = F.expr("exists(new_weeks, w -> w > first_week AND w < last_week)")
+            stale = history.unionByName(reports.look_up(others.where(interrupted)))
+            silent = _after_silence(others.where(~interrupted))
+            levels.commit(latest_levels(fill_gaps(stale, axis)).unionByName(silent), label)
 
     runner.each_batch("levels", sales, revise)
     return levels
@@ -79,12 +86,15 @@ def latest_levels(panel: DataFrame) -> DataFrame:
     )
 
 
-def _absorb(reports: KeyedTable, sales: DataFrame, label: str) -> DataFrame:
-    """Merge a batch of sales into the stored reports, and return the reports that it touched."""
-    arrived = weekly_reports(sales)
-    known = reports.read().join(arrived, SKU_WEEK, "semi")
-    reports.commit(combine_reports(known.unionByName(arrived)), label)
-    return reports.changes(label)
+@contextmanager
+def _absorbed(reports: KeyedTable, sales: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Merge a batch of sales into the stored reports, and hold all reports of its SKUs."""
+    with (
+        cached(weekly_reports(sales)) as arrived,
+        cached(combine_reports(reports.look_up(arrived).unionByName(arrived))) as history,
+    ):
+        reports.commit(history.join(arrived, SKU_WEEK, "semi"), label)
+        yield history
 
 
 def _after_silence(levels: DataFrame) -> DataFrame:

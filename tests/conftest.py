@@ -35,15 +35,23 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sample_dir():
+def data_root():
+    """The folder of sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def sample_dir(data_root):
     """Realistic tables with about twenty SKUs over six years."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return os.path.join(data_root, "sf0.001")
 
 
 @pytest.fixture(scope="session")
-def larger_dir():
+def larger_dir(data_root):
     """The same with about two hundred SKUs, for tests of accuracy."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return os.path.join(data_root, "sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -1,5 +1,6 @@
 """Building small input tables, and comparing results."""
 
+import json
 import uuid
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta
@@ -44,6 +45,7 @@ TABLES = {
     "promo_files": DELIVERIES,
     "season_files": DELIVERIES,
     "lineitem": dict(l_orderkey=LONG, l_partkey=LONG, l_shipdate=TIME, l_quantity=REAL),
+    "part": dict(p_partkey=LONG, p_brand=TEXT, p_type=TEXT),
 }
 DEFAULTS = dict.fromkeys(["loaded_at", "changed_at", "received_at"], datetime(2020, 1, 1))
 DEFAULTS["file_name"] = "feed.csv"
@@ -109,6 +111,47 @@ def interruptible():
         yield blocked
 
 
+def plan_metrics(rows, node_name, metric, mentioning=""):
+    """Run `rows`, and list a metric of the plan's nodes of this name that mention this word."""
+    rows.toArrow()
+    values, pending = [], [rows._jdf.queryExecution().executedPlan()]
+    while pending:
+        node = pending.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            pending.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            pending.append(node.plan())
+        elif node.nodeName().startswith(node_name) and mentioning in node.toString():
+            values.append(node.metrics().apply(metric).value())
+        pending += [node.children().apply(k) for k in range(node.children().size())]
+    return values
+
+
+def rows_scanned(rows, mentioning=""):
+    """Run `rows`, and count the records that it takes from Parquet files."""
+    return sum(plan_metrics(rows, "Scan parquet", "numOutputRows", mentioning))
+
+
+@contextmanager
+def recorded(owner, name):
+    """Yield a list that receives the arguments and the result of every call of a function."""
+    function, calls = getattr(owner, name), []
+
+    def record(*arguments, **settings):
+        calls.append((*arguments, result := function(*arguments, **settings)))
+        return result
+
+    with mock.patch.object(owner, name, record):
+        yield calls
+
+
+def current_table(job_folder, name):
+    """A published CSV table, read as another tool would: by the fixed address alone."""
+    table = json.loads(Path(job_folder, "CURRENT").read_text())["tables"][name]
+    files = Path(job_folder, table["path"]).glob("*/*.csv")
+    return pd.concat(pd.read_csv(file, converters={"sku": str}) for file in files)
+
+
 def stated(name, folder):
     """The result of a job according to its SQL statement."""
     with duckdb.connect() as database:

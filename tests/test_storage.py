@@ -1,13 +1,15 @@
 """Published runs and keyed tables: replacing, resuming, and exact round trips."""
 
-from pathlib import Path
+import os
+from unittest import mock
 
 import pytest
 
 from demandkit.sources import folders, keyed_table
 from demandkit.sources.keyed_table import KeyedTable
-from demandkit.sources.runs import Run
+from demandkit.sources.runs import BUCKETS_SETTING, Run
 from tests.awkward_tables import ODD_CODES
+from tests.support import current_table, rows_scanned
 
 SCHEMA = "sku string, value int"
 
@@ -39,6 +41,23 @@ def test_a_run_replaces_the_previous_one_only_when_it_finishes(spark, rows, tmp_
     assert Run.superseded(spark, output, "job") == [first.folder]
 
 
+def test_one_fixed_address_gives_the_last_finished_run_in_its_stored_layout(spark, rows, tmp_path):
+    def publish(session, *values, stop=False):
+        with Run.start(session, str(tmp_path), "job") as run:
+            run.write_by_sku("result", rows(*values), file_format="csv")
+            if stop:
+                raise KeyboardInterrupt
+
+    narrow = spark.newSession()
+    narrow.conf.set(BUCKETS_SETTING, "2")
+    publish(narrow, ("first", 1))
+    publish(spark, *((f"second {k}", 2) for k in range(30)))
+    with pytest.raises(KeyboardInterrupt):
+        publish(spark, ("third", 3), stop=True)
+    assert list(current_table(tmp_path / "job", "result").value) == [2] * 30
+    assert len(list(tmp_path.glob("job/run-00000002-*/result/sku_bucket=*"))) == 2
+
+
 @pytest.mark.parametrize("file_format", ["csv", "parquet"])
 def test_any_code_and_number_survives_the_round_trip(spark, file_format):
     codes = [*ODD_CODES, "007", "null", "NA", "sku", "#x", "a\\", 'b\\"', "c\r", "\nd", '""', "\t"]
@@ -65,6 +84,34 @@ def test_default_output_goes_to_the_shared_folder(spark):
     assert folders.job_folder(spark, None, "job").startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_without_settings_scratch_goes_to_the_warehouse_and_changes_none():
+    session = mock.Mock()
+    session.conf = {"spark.sql.warehouse.dir": "hdfs://store/warehouse"}
+    session.sparkContext.getCheckpointDir.return_value = None
+    assert folders.shared_folder(session) == "hdfs://store/warehouse/demandkit"
+    session.sparkContext.setCheckpointDir.assert_not_called()
+
+
+def test_a_small_file_is_replaced_on_a_store_that_is_not_the_local_one(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.test.link./in", tmp_path.as_uri())
+    for number in range(2):
+        folders.replace_text(spark, "viewfs://test/in/CURRENT", f'{{"run": {number}}}')
+        assert folders.read_json(spark, "viewfs://test/in/CURRENT") == {"run": number}
+
+
+def test_scratch_tables_go_when_released_or_done_and_no_others_do(spark, rows):
+    def exists(file):
+        return os.path.exists(file.removeprefix("file://"))
+
+    other = folders.materialize(rows(("other", 0)))
+    with folders.Scratch(spark) as scratch:
+        tables = [scratch.write(rows(("a", 1))), scratch.write(rows(("b", 2))), other]
+        files = [table.inputFiles()[0] for table in tables]
+        scratch.release(tables[0], other)
+        assert list(map(exists, files)) == [False, True, True]
+    assert list(map(exists, files)) == [False, False, True]
+
+
 def test_commits_insert_update_and_delete(table, rows):
     assert table.read().collect() == []
     table.commit(rows(("a", 1), ("b", 1), ("c", 1), ("c", 2)), "first")
@@ -80,8 +127,9 @@ def test_commits_insert_update_and_delete(table, rows):
 def test_a_repeated_label_is_skipped_and_an_unfinished_commit_ignored(table, rows, tmp_path):
     assert table.commit(rows(("a", 1)), "load")
     assert not table.commit(rows(("a", 2)), "load")
+    before = (tmp_path / "CURRENT").read_text()
     table.commit(rows(("a", 3)), "stopped")
-    next(Path(tmp_path).glob("*.stopped/_SUCCESS")).unlink()
+    (tmp_path / "CURRENT").write_text(before)
     table = KeyedTable(table.spark, table.folder, SCHEMA, table.key)
     assert table.labels() == ["load"] and table.read().collect() == [("a", 1)]
     assert table.commit(rows(("a", 4)), "stopped") and table.read().collect() == [("a", 4)]
@@ -89,21 +137,36 @@ def test_a_repeated_label_is_skipped_and_an_unfinished_commit_ignored(table, row
         table.commit(rows(("a", 5)), "../elsewhere")
 
 
-def test_snapshots_keep_reads_short(table, rows, monkeypatch):
-    monkeypatch.setattr(keyed_table, "COMMITS_PER_SNAPSHOT", 3)
+def test_small_commits_are_merged_and_leave_the_bulk_alone(table, rows, monkeypatch):
+    monkeypatch.setattr(keyed_table, "FREE_LAYERS", 2)
+    bulk = {f"bulk {k}": k for k in range(100)}
+    table.commit(rows(*bulk.items()))
+    bulk_files = set(table.read().inputFiles())
     for k in range(8):
-        table.commit(rows((f"only {k}", k), ("always", k)), f"load-{k}")
-    assert dict(table.read().collect()) == {f"only {k}": k for k in range(8)} | {"always": 7}
-    read_from = {file.split("/")[-2].split(".")[-1] for file in table.read().inputFiles()}
-    assert read_from == {"load-6", "load-7"} and len(table.labels()) == 8
-    assert table.read(as_of="load-3").count() == 5
+        load = rows((f"only {k}", k), ("always", k), (f"bulk {k}", -1))
+        table.commit(load, f"load-{k}", remove_if="value < 0")
+        del bulk[f"bulk {k}"]
+    assert dict(table.read().collect()) == bulk | {f"only {k}": k for k in range(8)} | {"always": 7}
+    files = set(table.read().inputFiles())
+    assert bulk_files < files and len(files) <= 4 and len(table.labels()) == 9
+    assert table.read(as_of="load-3").count() == 101
+
+
+def test_a_look_up_skips_the_pages_of_other_keys(spark, table, rows):
+    table.commit(spark.range(200_000).selectExpr("string(id) AS sku", "1 AS value"))
+    table.commit(rows(("0", 2), ("1", -1), ("other", 2)), remove_if="value < 0")
+    found = table.look_up(rows(*((str(k), 0) for k in range(20)), ("unknown", 0), (None, 0)))
+    assert rows_scanned(found) < 25_000
+    assert dict(found.collect()) == {str(k): 1 for k in range(2, 20)} | {"0": 2}
+
+
+def test_a_commit_without_news_leaves_no_trace(table, rows, tmp_path):
+    assert not table.commit(rows()) and not any(tmp_path.iterdir())
 
 
-@pytest.mark.parametrize("snapshots", [True, False])
-def test_a_table_without_a_key_keeps_every_row(spark, rows, tmp_path, monkeypatch, snapshots):
-    monkeypatch.setattr(keyed_table, "COMMITS_PER_SNAPSHOT", 2)
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, snapshots=snapshots)
+def test_a_table_without_a_key_keeps_every_row_in_few_layers(spark, rows, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "FREE_LAYERS", 1)
     for _ in range(4):
-        table.commit(rows(("same", 1)))
-    assert KeyedTable(spark, str(tmp_path), SCHEMA).read().collect() == [("same", 1)] * 4
-    assert any(tmp_path.glob("*.snapshot.*")) == snapshots
+        KeyedTable(spark, str(tmp_path), SCHEMA).commit(rows(("same", 1)))
+    stored = KeyedTable(spark, str(tmp_path), SCHEMA).read()
+    assert stored.collect() == [("same", 1)] * 4 and len(stored.inputFiles()) == 1

@@ -7,12 +7,22 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from demandkit.plans import forecasting, live, sql
+from demandkit.sources.keyed_table import KeyedTable
 from demandkit.sources.tables import SALES
 from demandkit.streaming.files import SalesFileLoader
 from demandkit.streaming.levels import track_levels
 from demandkit.streaming.runner import StreamRunner
 from tests.awkward_tables import FUTURE_WEEKS, awkward_tables
-from tests.support import add_file, assert_same, frame, interruptible, stated, write_tables
+from tests.support import (
+    add_file,
+    assert_same,
+    frame,
+    interruptible,
+    recorded,
+    rows_scanned,
+    stated,
+    write_tables,
+)
 
 # Each job's streamed inputs, and the table that it commits last in a batch.
 JOBS = {
@@ -96,7 +106,7 @@ def test_planned_promotions_are_scored_by_the_stored_forests(spark, outcomes, aw
     both = rows.merge(batch, on=["sku", "iso_week"])
     assert len(both) > 20 and both.predicted_rf_x.equals(both.predicted_rf_y)
     assert both.season_x.equals(both.season_y)
-    assert len(list((folder / "forests").iterdir())) == 1
+    assert len(list((folder / "forests").glob("run-*"))) == 1
 
 
 def test_silent_skus_follow_the_weeks_that_others_report(spark, tmp_path):
@@ -126,3 +136,16 @@ def test_a_running_job_picks_up_files_one_by_one(spark, tmp_path):
     assert levels.labels() == ["batch-0", "batch-1"]
     assert_same(levels.read(), stated("stream_ewma_levels", folder))
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+@pytest.mark.parametrize("name", ["stream_ewma_levels", "stream_demand_alerts"])
+def test_a_batch_of_one_row_reads_a_sliver_of_the_stored_rows(spark, tmp_path, name):
+    history = [(k + 1, str(k // 50), k % 50, float(k % 7 + 1)) for k in range(60_000)]
+    folder = write_tables(tmp_path, weekly_sales=history)
+    getattr(live, name)(spark, folder, folder)
+    add_file(folder, "weekly_sales", [(0, "77", 30, 900.0)])
+    with recorded(KeyedTable, "_newest") as reads:
+        result = getattr(live, name)(spark, folder, folder)
+    # The last read is the job's result.
+    assert 0 < sum(rows_scanned(rows) for *_, rows in reads[:-1]) < 0.05 * len(history)
+    assert_same(result, stated(name, folder))

@@ -12,6 +12,7 @@ from demandkit.plans import forecasting, inputs, upkeep
 from demandkit.sources.tables import RESTATEMENTS, SALES
 from tests.awkward_tables import awkward_tables
 from tests.support import (
+    add_file,
     assert_same,
     frame,
     interruptible,
@@ -37,6 +38,20 @@ def test_refreshed_panel_equals_a_rebuild_and_tells_what_changed(spark, awkward_
         assert_same(upkeep.incremental_panel_refresh(spark, awkward_dir, str(tmp_path)), final)
 
 
+def test_the_open_load_is_merged_from_its_mark_on_and_only_if_there_is_news(spark, tmp_path):
+    def row(row_no, sku, day):
+        return row_no, sku, 202501, 1.0, None, None, datetime(2025, 1, day)
+
+    folder = write_tables(tmp_path, weekly_sales=[row(1, "a", 1), row(2, "b", 2)])
+    stored = StoredPanel(spark, str(tmp_path / "incremental_panel_refresh"))
+    for rows in ([], [], [row(3, "c", 2)]):
+        add_file(folder, "weekly_sales", rows)
+        panel = upkeep.incremental_panel_refresh(spark, folder, folder, cutoffs=[])
+    assert list(frame(panel).sku) == ["a", "b", "c"]
+    merged = [set(frame(stored.reports.changes(load)).sku) for load in stored.reports.labels()]
+    assert merged == [{"a", "b"}, {"b", "c"}]
+
+
 def test_every_kind_of_load_rewrites_only_what_it_changes(spark, tmp_path):
     calendar = numbered((week, f"season {week % 2}") for week in range(1, 9))
     loads = {
@@ -59,7 +74,7 @@ def test_every_kind_of_load_rewrites_only_what_it_changes(spark, tmp_path):
         stored.merge(name, *inputs.read_feeds(spark, load))
         assert_same(stored.panel.read(), stated("prepare_panel", everything).drop(columns="n"))
         assert stored.panel.changes(name).count() == rewritten
-    assert stored.applied_loads() == list(loads)
+    assert stored.panel.labels() == list(loads)
 
 
 @pytest.mark.parametrize("stop_at, resumed_as", [("panel", "late"), ("weeks", "renamed")])
@@ -70,7 +85,7 @@ def test_a_stopped_merge_can_be_resumed(spark, awkward_dir, tmp_path, stop_at, r
     with interruptible() as blocked, pytest.raises(InterruptedError):
         blocked.add(str(tmp_path / stop_at))
         stored.merge("late", sales, promos, calendar)
-    assert stored.applied_loads() == ["early"]
+    assert stored.panel.labels() == ["early"]
     stored.merge(resumed_as, sales, promos, calendar)
     assert_same(stored.panel.read(), stated("prepare_panel", awkward_dir).drop(columns="n"))
 
@@ -84,6 +99,7 @@ def test_restatements_may_come_in_any_batches_and_twice(spark, awkward_dir, tmp_
         folder = write_tables(tmp_path / str(number), sales_restatements=batch)
         stored.apply(RESTATEMENTS.read(spark, folder))
     assert_same(stored.current(), stated("apply_restatements", awkward_dir))
+    assert len(stored.table.labels()) == 1 + 3
     keyless = {change_id for change_id, sku, week, *_ in changes if None in (sku, week)}
     assert sorted(row.change_id for row in stored.rejected.read().collect()) == sorted(keyless)
 
@@ -114,4 +130,4 @@ def test_only_changed_skus_are_refitted(spark, tmp_path, adds_a_week):
         assert list(rows.refreshed) == list(rows.sku.isin(refitted))
     table = StoredForecasts(spark, str(tmp_path / "refresh_changed_forecasts")).table
     rewritten = [set(frame(table.changes(label)).sku) for label in table.labels()[1:]]
-    assert rewritten == [refitted, set()]
+    assert rewritten == [refitted]
