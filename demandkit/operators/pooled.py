@@ -4,16 +4,16 @@ SKUs are made comparable by working on log sales and describing each week by the
 past. Every figure in that description comes from earlier rows, so forecasts are one step ahead.
 """
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demandkit.functions.numbers import finalize_prediction
-from demandkit.operators.series import by_time
+from demandkit.functions.numbers import TOLERANCE, finalize_prediction, finite, non_negative
+from demandkit.operators.series import by_time, whole_series
 from demandkit.operators.smoothing import with_smoothed
-from demandkit.sources.folders import materialize
 
 _REGRESSORS = {
     "x_constant": "1",
@@ -29,27 +29,27 @@ _REGRESSORS = {
     "x_launch": "int(t = 0)",
 }
 
-# The regimes that intervals are learned for, from coarse to fine. There are 2 x 2 x 5 x 6.
+# The regimes that intervals are learned for, from coarse to fine, and their numbers of values.
 _REGIMES = {
-    "promo_regime": "promoted",
-    "sold_regime": "previous > 0",
-    "selling_regime": "width_bucket(selling, 0.1, 0.9, 3)",
-    "noise_regime": "width_bucket(coalesce(noise, 1), 0.1, 0.4, 4)",
+    "int(previous > 0)": 2,
+    "width_bucket(selling, 0.1, 0.9, 3)": 5,
+    "promoted": 2,
+    "width_bucket(spread, 0.1, 0.4, 4)": 6,
 }
-# A regime with fewer training rows borrows the quantiles of the next coarser one.
-_MIN_REGIME_ROWS = 50
-# The largest log that is turned back into sales; a week without sales misses by its negative.
-_LOG_LIMIT = 700
+# Each regime is mixed with this many rows' worth of the next coarser one.
+_BORROWED_ROWS = 20
+# Misses are counted at these multiples of the SKU's spread. The first is a week without sales.
+_MISSES = np.append(-np.inf, np.linspace(-20, 20, 801))
+# The largest log that is turned back into sales.
+_LOG_LIMIT = 690
 
 
 def pooled_forecasts(panel: DataFrame, holdout_weeks: int = 13) -> DataFrame:
     """Fit one regression on all rows before the last `holdout_weeks`, and predict those weeks."""
-    rows = materialize(
-        _with_recent_past(panel).selectExpr(
-            "sku", "iso_week", "sales", "promo_flag", "naive", "y",
-            f"n - t <= {holdout_weeks} AS held_out",
-            *(f"double(coalesce({value}, 0)) AS {name}" for name, value in _REGRESSORS.items()),
-        )
+    rows = _with_recent_past(panel).selectExpr(
+        "sku", "iso_week", "sales", "promo_flag", "naive", "y",
+        f"n - t <= {holdout_weeks} AS held_out",
+        *(f"double(coalesce({value}, 0)) AS {name}" for name, value in _REGRESSORS.items()),
     )
     weights = _least_squares(rows.where("NOT held_out"), list(_REGRESSORS), "y")
     terms = " + ".join(f"{weight!r}D * {name}" for name, weight in weights.items())
@@ -74,39 +74,93 @@ def _least_squares(rows: DataFrame, regressors: list[str], target: str) -> dict[
 def quantile_forecasts(split_panel: DataFrame, percents: Sequence[int] = (10, 50, 90)) -> DataFrame:
     """Forecast quantiles p<percent> for the rows that `with_split` doesn't train on.
 
-    Each week is expected at the SKU's smoothed level, plus its own lift if promoted. How far
-    sales miss that is learned from all SKUs' training rows, for weeks that are alike in promotion,
-    in how regularly the SKU sells and in how noisy it is.
+    How far sales miss their `_with_expectation`, in units of the SKU's own spread, is learned from
+    all SKUs' training rows, for weeks that are alike in how regularly the SKU sells, in promotion
+    and in noise. That forecast is blended with the SKU's own training quantiles, each weighted by
+    its pinball loss on the SKU's training rows.
     """
-    rows = materialize(
-        _with_recent_past(split_panel)
-        .where("t > 0")
-        .selectExpr(
-            "sku", "iso_week", "sales", "y", "is_train",
-            "coalesce(level, 0) + promoted * coalesce(lift, 0) AS expected",
-            *(f"{value} AS {name}" for name, value in _REGIMES.items()),
-        )
+    levels, regime = [percent / 100 for percent in percents], "0"
+    for value, size in _REGIMES.items():
+        regime = f"({regime}) * {size} + {value}"
+    rows = _with_expectation(_with_recent_past(split_panel))
+    rows = rows.withColumn("regime", F.expr(regime).cast("int"))
+    step, last = _MISSES[2] - _MISSES[1], len(_MISSES) - 1
+    nearest = f"1 + round(((y - expected) / spread - {_MISSES[1]}) / {step})"
+    place = f"least(greatest({nearest}, 1), {last})"
+    training = rows.where("is_train AND t > 0")
+    counts = training.groupBy("regime", F.expr(f"int(IF(y > 0, {place}, 0))")).count().collect()
+    misses = _miss_quantiles(counts, levels)
+
+    def pooled(by_regime: np.ndarray) -> Column:
+        miss = F.expr(f"array({', '.join(f'double({str(miss)!r})' for miss in by_regime)})[regime]")
+        log = F.least(F.col("expected") + F.col("spread") * miss, F.lit(_LOG_LIMIT))
+        return non_negative(F.expm1(log))
+
+    def training_loss(forecasts: str) -> Column:
+        errors = ((F.col("sales") - F.col(forecasts)[at], q) for at, q in enumerate(levels))
+        loss = sum(F.greatest(q * error, (q - 1) * error) for error, q in errors)
+        return F.sum(F.when(F.expr("is_train AND t > 0"), loss)).over(whole_series())
+
+    own = F.percentile(F.when(F.col("is_train"), F.col("sales")), levels).over(whole_series())
+    # A forecast whose loss is a tenth lower gets about five times the weight.
+    odds = F.pow((training_loss("pooled") + TOLERANCE) / (training_loss("own") + TOLERANCE), 16)
+    blends = (
+        F.expr(f"share * pooled[{at}] + (1 - share) * least(greatest(own[{at}], 0), 1e300)")
+        for at in range(len(levels))
     )
-    # Misses are counted in steps of 1%, so a regime's quantiles come from a short histogram.
-    miss = F.expr(f"IF(y > 0, round(y - expected, 2), -{_LOG_LIMIT}) AS miss")
-    histogram = materialize(rows.where("is_train").groupBy(*_REGIMES, miss).count())
-    quantiles = F.percentile("miss", [percent / 100 for percent in percents], F.col("count"))
-
-    forecasts, learned = rows.where("NOT is_train"), []
-    for depth in range(len(_REGIMES), 0, -1):
-        regime, name = list(_REGIMES)[:depth], f"misses_{depth}"
-        table = histogram.groupBy(regime).agg(
-            F.when(F.sum("count") >= _MIN_REGIME_ROWS, quantiles).alias(name)
+    return (
+        rows.withColumns({"pooled": F.array(*map(pooled, misses)), "own": own})
+        .withColumn("share", F.coalesce(finite(1 / (1 + odds)), F.lit(1.0)))
+        .where("NOT is_train")
+        .select(
+            "sku", "iso_week", "sales",
+            *(finalize_prediction(blend).alias(f"p{p}") for p, blend in zip(percents, blends)),
         )
-        forecasts = forecasts.join(F.broadcast(table), regime, "left")
-        learned.append(name)
-    logs = (
-        F.least(F.col("expected") + F.zeroifnull(F.coalesce(*learned)[i]), F.lit(_LOG_LIMIT))
-        for i in range(len(percents))
     )
-    return forecasts.select(
-        "sku", "iso_week", "sales",
-        *(finalize_prediction(F.expm1(log)).alias(f"p{p}") for p, log in zip(percents, logs)),
+
+
+def _miss_quantiles(counts: Sequence[tuple], levels: Sequence[float]) -> list[np.ndarray]:
+    """For each level, every regime's quantile of the misses, from rows (regime, place, count).
+
+    Every regime shrinks towards its parent by its row count, and the root towards a logistic
+    curve. So a regime with few or no rows gets the intervals of the regimes around it.
+    """
+    histograms = np.zeros((math.prod(_REGIMES.values()), len(_MISSES)))
+    for regime, place, count in counts:
+        histograms[regime, place] = count
+    shares = np.cosh(_MISSES[None] * math.log(2)) ** -2
+    shares /= shares.sum()
+    for size in (1, *_REGIMES.values()):
+        own = histograms.reshape(len(shares) * size, -1, len(_MISSES)).sum(axis=1)
+        mixed = own + _BORROWED_ROWS * shares.repeat(size, axis=0)
+        shares = mixed / mixed.sum(axis=1, keepdims=True)
+    return [_MISSES[(shares.cumsum(axis=1) < level).sum(axis=1)] for level in levels]
+
+
+def _with_expectation(rows: DataFrame) -> DataFrame:
+    """To `_with_recent_past`, add the expected y and spread, its mean miss in earlier weeks.
+
+    The expectation starts from the SKU's average so far. It follows the recent level only as far
+    as that has paid off before, and a promotion's lift only as far as it stands out from noise.
+    """
+    before = "OVER (PARTITION BY sku ORDER BY t ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+
+    def earlier(aggregate: str, value: str, promoted: int = 0) -> str:
+        return f"{aggregate}(IF(y > 0 AND promoted = {promoted}, {value}, NULL)) {before}"
+
+    payoff = f"""try_divide({earlier("sum", "(y - steady) * (level - steady)")},
+                            {earlier("sum", "pow(level - steady, 2)")})"""
+    # The spread starts as if one earlier week had missed by a fifth.
+    missed = f"0.2 + coalesce({earlier('sum', 'abs(y - base)')}, 0)"
+    spread = f"({missed}) / (1 + {earlier('count', 'base')})"
+    doubt = "try_divide(6 * spread * spread, n_promoted * lift * lift)"
+    return (
+        rows.withColumn("steady", F.expr(f"coalesce({earlier('avg', 'y')}, level)"))
+        .withColumn("pull", F.expr(f"least(greatest(1.5 * coalesce({payoff}, 1) - 0.4, 0), 1)"))
+        .withColumn("base", F.expr("steady + pull * (level - steady)"))
+        .withColumns({"spread": F.expr(spread), "n_promoted": F.expr(earlier("count", "y", 1))})
+        .withColumn("trusted_lift", F.expr(f"coalesce(lift * greatest(1 - {doubt}, 0), 0)"))
+        .withColumn("expected", F.expr("base + promoted * trusted_lift"))
     )
 
 
@@ -117,7 +171,6 @@ def _with_recent_past(panel: DataFrame) -> DataFrame:
     selling            the recent share of weeks with a sale
     level              the usual y of an unpromoted week with a sale
     lift               how far its promoted weeks with a sale lay above that level
-    noise              how far its unpromoted weeks with a sale strayed from that level
     last_year          how far the same week last year strayed from the level at that time
     """
     window = by_time()
@@ -146,10 +199,4 @@ def _with_recent_past(panel: DataFrame) -> DataFrame:
             "last_year": F.avg(strayed).over(window.rowsBetween(-53, -51)),
         }
     )
-    return with_smoothed(
-        surprises,
-        {
-            "lift": (F.expr(f"IF({pushed}, surprise, NULL)"), 104),
-            "noise": (F.expr(f"IF({plain}, abs(surprise), NULL)"), 52),
-        },
-    )
+    return with_smoothed(surprises, {"lift": (F.expr(f"IF({pushed}, surprise, NULL)"), 104)})
