@@ -1,7 +1,10 @@
 """A promotion effect with ARIMA noise, identified from the diagnostics as Box and Jenkins do."""
 
 import math
+from collections import deque
+from collections.abc import Sequence
 from itertools import product
+from typing import NamedTuple
 
 import numpy as np
 
@@ -14,40 +17,73 @@ from demandkit.functions.time_series import (
 
 ARIMA_FIT = "struct<p int, d int, q int, promo_effect double, one_step array<double>>"
 
-MAX_P, MAX_D, MAX_Q = 3, 2, 2
-# Fewer training rows than this get only a mean and a promotion effect.
-MIN_ROWS = 20
+# The highest p, d and q that are tried unless the caller says otherwise.
+MAX_ORDER = (3, 2, 2)
 
 
-def fit_arima(sales: np.ndarray, promoted: np.ndarray, train_rows: int) -> tuple:
+class _Family(NamedTuple):
+    max_p: int
+    d: int
+    max_q: int
+    has_constant: bool
+
+
+def fit_arima(
+    sales: np.ndarray, promoted: np.ndarray, train_rows: int, max_order: Sequence[int] = MAX_ORDER
+) -> tuple:
     """Fit on the first `train_rows` rows and predict every row from those before it.
 
     The unit root test gives d. The last lags that stand out in the partial and the plain
-    autocorrelation bound p and q, and BIC chooses within those bounds.
+    autocorrelation bound p and q, and BIC chooses within those bounds. The test has little power
+    on short or spiky series, so the once differenced model, with and without drift, and a random
+    walk compete with that choice, by their absolute errors on the training rows.
     """
-    d = difference_until_stationary(sales[:train_rows], MAX_D)[0] if train_rows >= MIN_ROWS else 0
+    max_p, max_d, max_q = max_order
+    tested_d = difference_until_stationary(sales[:train_rows], max_d)[0]
+    families = [_Family(max_p, tested_d, max_q, has_constant=tested_d == 0)]
+    if max_d and train_rows > 1:
+        # A drift needs a degree of freedom to spare.
+        drifts = (_Family(max_p, 1, max_q, drift) for drift in (False, train_rows > 3))
+        families = [_Family(0, 1, 0, has_constant=False), *drifts, *families]
+    fits = {family: _fit(sales, promoted, train_rows, family) for family in dict.fromkeys(families)}
+    scored = slice(max(family.d for family in families), train_rows)
+
+    def cost(family: _Family) -> float:
+        """BIC for Laplace errors, on the scale of the errors."""
+        p, _, q, _, predicted = fits[family]
+        penalty = train_rows ** ((p + q + family.has_constant) / (2 * train_rows))
+        return np.abs(predicted - sales)[scored].sum() * penalty
+
+    return fits[min(fits, key=cost)]
+
+
+def _fit(sales: np.ndarray, promoted: np.ndarray, train_rows: int, family: _Family) -> tuple:
+    max_p, d, max_q, has_constant = family
     known = train_rows - d
     changes, promo_changes = np.diff(sales, d), np.diff(promoted, d)
-    # Only an undifferenced model has a constant; in a differenced one it would be an endless drift.
-    constant = changes[:known].mean() * (d == 0)
-    x = promo_changes - promo_changes[:known].mean() * (d == 0)
+    constant = changes[:known].mean() * has_constant
+    x = promo_changes - promo_changes[:known].mean() * has_constant
     effect = x[:known] @ changes[:known] / (x[:known] @ x[:known] or 1)
     noise = changes - constant - effect * x
 
-    ar, ma = _choose_arma(noise[:known]) if train_rows >= MIN_ROWS else ((), ())
+    ar, ma = _choose_arma(noise[:known], max_p, max_q)
     predicted = np.append(np.zeros(d), constant + effect * x + _one_step(noise, ar, ma))
     undo_differences = [(-1) ** (k + 1) * math.comb(d, k) for k in range(1, d + 1)]
     return len(ar), d, len(ma), effect, predicted + _lagged(sales, d) @ undo_differences
 
 
-def _choose_arma(noise: np.ndarray) -> tuple:
-    """Hannan-Rissanen: a long autoregression supplies the shocks, so each fit is least squares."""
-    if not TOLERANCE < np.ptp(noise) < math.inf:
+def _choose_arma(noise: np.ndarray, max_p: int, max_q: int) -> tuple:
+    """Hannan-Rissanen: a long autoregression supplies the shocks, so each fit is least squares.
+
+    No order exceeds that autoregression's, the root of the length, so degrees of freedom remain.
+    """
+    if not (max_p or max_q) or not TOLERANCE < np.ptp(noise) < math.inf:
         return (), ()
     noise = noise / np.ptp(noise)
-    acf, band = acf_with_band(noise, MAX_P)
-    most_p = np.flatnonzero(np.abs(durbin_levinson(acf[:, None])) > band[1])[-1]
-    most_q = min(np.flatnonzero(np.abs(acf) > band)[-1], MAX_Q)
+    acf, band = acf_with_band(noise, min(max(max_p, max_q), math.isqrt(len(noise) - 1)))
+    stands_out = np.abs(durbin_levinson(acf[:, None])) > band[1]
+    most_p = min(np.flatnonzero(stands_out).max(initial=0), max_p)
+    most_q = min(np.flatnonzero(np.abs(acf) > band)[-1], max_q)
     history = _lagged(noise, math.isqrt(len(noise)))
     shocks = noise - history @ np.linalg.lstsq(history, noise)[0]
 
@@ -68,11 +104,10 @@ def _one_step(noise: np.ndarray, ar, ma) -> np.ndarray:
     """Each value's expectation given the values and prediction errors before it."""
     predicted = (_lagged(noise, len(ar)) @ ar).tolist()
     if len(ma):
-        first, second = np.append(ma, 0.0)[:MAX_Q].tolist()
-        error = older_error = 0.0
+        weights, errors = ma.tolist(), deque([0.0] * len(ma), len(ma))
         for t, value in enumerate(noise.tolist()):
-            predicted[t] += first * error + second * older_error
-            error, older_error = value - predicted[t], error
+            predicted[t] += math.sumprod(weights, errors)
+            errors.appendleft(value - predicted[t])
     return np.array(predicted)
 
 

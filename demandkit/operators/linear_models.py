@@ -1,11 +1,13 @@
 """Transparent rivals to the tree models: a ridge autoregression and ARIMA, each fitted per SKU."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandkit.functions.batches import map_series
 from demandkit.functions.numbers import finalize_prediction, non_negative
-from demandkit.learners.arima import ARIMA_FIT, fit_arima
+from demandkit.learners.arima import ARIMA_FIT, MAX_ORDER, fit_arima
 from demandkit.learners.ridge import ridge_forecast
 from demandkit.operators.features import LAG_COLUMNS, numeric_features
 from demandkit.operators.forecasts import split_series
@@ -27,13 +29,14 @@ def ridge_forecasts(matrix: DataFrame, penalty: float = 1.0) -> DataFrame:
     )
 
 
-def arima_forecasts(split_panel: DataFrame) -> DataFrame:
+def arima_forecasts(split_panel: DataFrame, max_order: Sequence[int] = MAX_ORDER) -> DataFrame:
     """One-step forecasts of the test rows by a promotion effect plus ARIMA(p, d, q) noise.
 
-    Takes a panel that has been through `with_split`. The orders and promo_effect, the extra units
-    in a promoted week, come from the SKU's training rows alone.
+    Takes a panel that has been through `with_split`. The orders, up to `max_order`, and
+    promo_effect, the extra units in a promoted week, come from the SKU's training rows alone.
     """
-    fit = map_series(fit_arima, ARIMA_FIT, "weeks.sales", "weeks.promoted", "train_rows")
+    inputs = ("weeks.sales", "weeks.promoted", "train_rows")
+    fit = map_series(fit_arima, ARIMA_FIT, *inputs, max_order=max_order)
     return (
         split_panel.where("cut < n")
         .groupBy("sku", "cut")
