@@ -2,12 +2,14 @@
 
 Comparing all pairs is out of the question for a large assortment. Instead some SKUs serve as
 anchors, every SKU joins the cells of its nearest few anchors, and it is compared only within those
-cells, whose size is bounded. An exact search for a small panel of SKUs measures how good the
-answer is. Until it is good enough, the search is repeated with new anchors, keeping the best.
+cells, whose size is bounded. An exact search for a fresh sample of SKUs measures how good the
+answer is. If it falls short, the search is repeated with new anchors and more cells, keeping the
+best. After a few passes the job fails rather than return a poorer answer.
 """
 
 import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +25,6 @@ from demandkit.sources.folders import materialize, no_rows
 
 # Bounds on what the coordinating process and one task hold, whatever the assortment's size.
 MAX_ANCHORS, CELL_SIZE, AUDITED_SKUS = 16_384, 2048, 400
-CELLS_PER_SKU = 4
 
 _PAIRS = "sku string, distance double, similar_sku string"
 _FOUND = "sku string, neighbours array<struct<distance double, similar_sku string>>"
@@ -36,12 +37,13 @@ def similar_skus(
     slack: float = 0.05,
     recall: float = 0.96,
     cell_size: int = CELL_SIZE,
+    max_passes: int = 6,
 ) -> DataFrame:
     """(sku, place, similar_sku, correlation): `top` analogues by correlation over the last `weeks`.
 
     Correlations are exact. The choice is approximate: at least the share `recall` of the audited
     rows lie within `slack` of their SKU's true top-th correlation. Flat and shorter series take
-    no part.
+    no part. Raises RuntimeError if `max_passes` don't reach that share.
     """
     if not (0 < recall <= 1 and slack >= 0):
         raise ValueError("recall must lie above 0 and at most 1, and slack must not be negative")
@@ -49,16 +51,16 @@ def similar_skus(
     shapes = materialize(with_shape(recent, "sales").select("sku", "shape"))
     n_skus = shapes.count()
     top = min(top, n_skus - 1)
-    found = no_rows(panel.sparkSession, _FOUND)
-    if top > 0:
+    found, attempt, reached = no_rows(panel.sparkSession, _FOUND), 0, 0.0
+    while top > 0 and reached < recall:
+        if attempt == max_passes:
+            raise RuntimeError(f"{attempt} passes reached a recall of only {reached:.3f}")
         bars, found = run_together(
             panel.sparkSession,
-            lambda: _exact_bars(shapes, n_skus, top),
-            lambda: _improve(found, shapes, n_skus, top, cell_size, attempt=0),
+            partial(_exact_bars, shapes, n_skus, top, attempt),
+            partial(_improve, found, shapes, n_skus, top, cell_size, attempt),
         )
-        attempt = 1
-        while _recall(found, bars, n_skus * top, slack) < recall:
-            found, attempt = _improve(found, shapes, n_skus, top, cell_size, attempt), attempt + 1
+        attempt, reached = attempt + 1, _recall(found, bars, n_skus * top, slack)
     return found.selectExpr("sku", "posexplode(neighbours) AS (index, other)").selectExpr(
         "sku", "index + 1 AS place", "other.similar_sku", "-other.distance AS correlation"
     )
@@ -68,13 +70,15 @@ def _improve(
     found: DataFrame, shapes: DataFrame, n_skus: int, top: int, cell_size: int, attempt: int
 ) -> DataFrame:
     """Search once more, and keep each SKU's `top` of the neighbours old and new."""
+    n_probes = max(4, round(math.log2(n_skus) / 2.5)) * (attempt + 1)
     typical_size = min(cell_size // 2, 4 * (attempt + 1) * math.isqrt(n_skus) + 4 * top)
-    n_cells = math.ceil(n_skus * CELLS_PER_SKU / typical_size)
+    n_cells = math.ceil(n_skus * n_probes / typical_size)
     anchors = _matrix(_draw(shapes, n_skus, min(n_cells, MAX_ANCHORS), attempt)["shape"])
     # Once the anchors run out, each random plane halves the cells again.
     n_planes = max(0, math.ceil(math.log2(n_cells / MAX_ANCHORS)))
     planes = np.random.default_rng(attempt).normal(size=(n_planes, anchors.shape[1]))
-    members = shapes.withColumn("cell", F.explode(_cells("shape", anchors=anchors, planes=planes)))
+    cells = _cells("shape", anchors=anchors, planes=planes, n_probes=n_probes)
+    members = shapes.withColumn("cell", F.explode(cells))
 
     # A crowded cell, as when many SKUs have one shape, is dealt into parts. Its members are all
     # near each other, and each attempt deals anew.
@@ -83,7 +87,7 @@ def _improve(
     candidates = (
         members.join(splittable(crowded), "cell", "left")
         .selectExpr("sku", "shape", "cell", part)
-        .repartition(task_count(shapes.sparkSession), "cell", "part")
+        .repartition(task_count(shapes), "cell", "part")
         .groupBy("cell", "part")
         .applyInArrow(lambda cell: _nearest(cell, top), _PAIRS)
     )
@@ -98,9 +102,9 @@ def _improve(
     )
 
 
-def _exact_bars(shapes: DataFrame, n_skus: int, top: int) -> DataFrame:
+def _exact_bars(shapes: DataFrame, n_skus: int, top: int, attempt: int) -> DataFrame:
     """(sku, bar): the true top-th highest correlation of each audited SKU, in one pass."""
-    audited = _draw(shapes, n_skus, AUDITED_SKUS, seed=-1)
+    audited = _draw(shapes, n_skus, AUDITED_SKUS, seed=-1 - attempt)
     queries = _matrix(audited["shape"])
 
     def best_in_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,9 +144,9 @@ def _draw(shapes: DataFrame, n_skus: int, count: int, seed: int) -> pa.Table:
 
 
 @batch_function("array<bigint>")
-def _cells(shapes: pa.Array, *, anchors: np.ndarray, planes: np.ndarray) -> pa.Array:
+def _cells(shapes: pa.Array, *, anchors: np.ndarray, planes: np.ndarray, n_probes: int) -> pa.Array:
     """Each shape's nearest anchors, refined by its side of each plane through the anchor."""
-    count, results = min(CELLS_PER_SKU, len(anchors)), []
+    count, results = min(n_probes, len(anchors)), []
     for chunk in chunks(np.full(len(shapes), len(anchors)), 1_000_000):
         points = _matrix(shapes[chunk])
         likeness = points @ anchors.T
