@@ -5,18 +5,18 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandkit.functions.batches import batch_function, lengths_of
-from demandkit.functions.numbers import error_measures, non_negative, sorted_quantile
-from demandkit.operators.series import by_time, in_order, pack_sales, rows_after
+from demandkit.functions.numbers import error_measures, non_negative
+from demandkit.operators.series import by_time, in_order, pack_sales
 
 SPANS = (2, 4, 8, 13)
 HORIZONS = (1, 4, 13)
 
-# Weights may grow by this many powers of ten, and vanish in rounding after shrinking by that many.
-_GROWTH_DIGITS, _MEMORY_DIGITS = 200, 25
+# Within a block of rows, weights differ by at most this many powers of ten.
+_BLOCK_DIGITS = 100
 
 
 def decay(span: float) -> float:
@@ -34,31 +34,50 @@ def with_ewma(panel: DataFrame, spans: Sequence[int] = SPANS) -> DataFrame:
 def with_smoothed(panel: DataFrame, columns: dict[str, tuple[Column, float]]) -> DataFrame:
     """Add the exponentially weighted mean of each (value, span). Nulls age but don't count.
 
-    The mean is a ratio of two running sums whose weights grow by 1 / decay per row. They would
-    overflow in a long series, so they restart in blocks of some hundred rows, and each block
-    gets a copy of the earlier rows that still carry weight.
+    The mean is a ratio of two running sums over the whole history. Weights are measured from the
+    end of a block of some hundred rows, so they neither overflow nor vanish, and each block takes
+    over the faded closing sums of all blocks before it. Rounding never takes a mean outside the
+    range of the values so far.
     """
-    rates = {span: -math.log10(decay(span)) for _, span in columns.values() if span != 1}
-    if not rates:
-        return panel.withColumns({name: value for name, (value, _) in columns.items()})
-    length = math.floor(_GROWTH_DIGITS / max(rates.values()))
-    reach = math.ceil(_MEMORY_DIGITS / min(rates.values()) / length)
-    own, last = f"t DIV {length}", f"(n - 1) DIV {length}"
-    so_far = Window.partitionBy("sku", "block").orderBy("t")
-    so_far = so_far.rowsBetween(Window.unboundedPreceding, 0)
-
-    def mean(value: Column, span: float) -> Column:
-        if span == 1:
-            return value
-        weight = F.expr(f"exp((t - block * {length}) * {rates[span] * math.log(10)!r}D)")
-        counted = F.when(value.isNotNull(), weight)
-        return F.try_divide(F.sum(weight * value).over(so_far), F.sum(counted).over(so_far))
+    panel = panel.withColumns({name: value for name, (value, _) in columns.items()})
+    decays = {name: decay(span) for name, (_, span) in columns.items() if span != 1}
+    if not decays:
+        return panel
+    length = max(1, math.floor(_BLOCK_DIGITS / -math.log10(min(decays.values()))))
+    in_block = "OVER (PARTITION BY sku, block ORDER BY t ROWS UNBOUNDED PRECEDING)"
+    so_far = "OVER (PARTITION BY sku ORDER BY block, t ROWS UNBOUNDED PRECEDING)"
+
+    def sums(name: str) -> Column:
+        r = decays[name]
+        weight = f"{1 - r!r}D * exp(({length - 1} - t % {length}) * {math.log(r)!r}D)"
+        return F.expr(
+            f"""struct(sum(coalesce({weight} * {name}, 0)) {in_block} AS total,
+                       sum(IF({name} IS NULL, 0, {weight})) {in_block} AS weight)"""
+        )
+
+    def past(name: str) -> Column:
+        closing = f"IF(t % {length} = {length - 1}, {name}_sums, NULL)"
+        return F.expr(
+            f"""struct(collect_list({closing}) {so_far} AS closings,
+                       min({name}) {so_far} AS lowest, max({name}) {so_far} AS highest)"""
+        )
+
+    def mean(name: str) -> Column:
+        total, weight = (
+            f"""{name}_sums.{part} + aggregate(slice({name}_past.closings, 1, block), 0D,
+                (carried, sums) -> (carried + sums.{part}) * {decays[name] ** length!r}D)"""
+            for part in ("total", "weight")
+        )
+        # If all weights have faded to nothing, which takes ages of nulls, this gives the lowest.
+        ratio = f"try_divide({total}, {weight})"
+        return F.expr(f"least(greatest({ratio}, {name}_past.lowest), {name}_past.highest)")
 
     return (
-        panel.selectExpr("*", f"explode(sequence({own}, least({own} + {reach}, {last}))) AS block")
-        .withColumns({name: mean(*column) for name, column in columns.items()})
-        .where(f"block = {own}")
-        .drop("block")
+        panel.withColumn("block", F.expr(f"int(t DIV {length})"))
+        .withColumns({f"{name}_sums": sums(name) for name in decays})
+        .withColumns({f"{name}_past": past(name) for name in decays})
+        .withColumns({name: mean(name) for name in decays})
+        .select(panel.columns)
     )
 
 
@@ -86,30 +105,6 @@ def backtest_spans(
     )
 
 
-def reorder_points(
-    panel: DataFrame, lead_weeks: int = 4, service_level: float = 0.95, span: int = 13
-) -> DataFrame:
-    """Per SKU, the stock at which to reorder: expected lead-time demand plus a safety stock.
-
-    The safety stock would have covered `service_level` of all past lead times (`windows`), given
-    the smoothed forecast at their start. It is null for a SKU younger than one lead time.
-    """
-    forecast = non_negative(lead_weeks * F.col(f"ewma_{span}"))
-    demand = F.when(F.expr(f"t + {lead_weeks} < n"), F.sum("sales").over(rows_after(lead_weeks)))
-    safety_stock = non_negative(sorted_quantile(F.col("shortfalls"), service_level))
-    return (
-        with_ewma(panel.withColumn("demand", demand), [span])
-        .groupBy("sku")
-        .agg(
-            F.sort_array(F.collect_list(F.col("demand") - forecast)).alias("shortfalls"),
-            F.max_by(forecast, "t").alias("lead_demand"),
-        )
-        .withColumn("safety_stock", safety_stock)
-        .selectExpr("sku", "size(shortfalls) AS windows", "lead_demand", "safety_stock")
-        .withColumn("reorder_point", F.expr("lead_demand + safety_stock"))
-    )
-
-
 def best_spans(panel: DataFrame, longest: float = 52) -> DataFrame:
     """Per SKU of three rows or more: the span with the least one-step error, and its forecast."""
     return (
