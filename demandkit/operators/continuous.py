@@ -14,8 +14,8 @@ from demandkit.operators.reports import (
     clean_promos,
     clean_sales,
     first_by,
-    launch_weeks,
-    weekly_reports,
+    first_sales,
+    reported_launches,
 )
 from demandkit.operators.week_axis import week_axis
 from demandkit.session import splittable
@@ -27,16 +27,8 @@ def dense_sales(sales: DataFrame) -> DataFrame:
 
     sales come from the SKU-week's first row, and are 0 where is_reported is false.
     """
-    axis, rows = week_axis(sales), clean_sales(sales).select(*SKU_WEEK, "row_no", "sales")
-    first_week = axis.select(F.min("iso_week")).scalar()
-    starts = rows.select("sku").distinct().withColumn("iso_week", first_week)
-    reports = (
-        rows.unionByName(starts, allowMissingColumns=True)
-        .groupBy(SKU_WEEK)
-        .agg(*first_by("row_no", "sales"))
-        .withColumn("opening_sales", F.zeroifnull("sales"))
-    )
-    return fill_gaps(reports, axis).selectExpr(*SKU_WEEK, "isnotnull(row_no) is_reported", "sales")
+    filled = fill_gaps(first_sales(sales), week_axis(sales), trim=False)
+    return filled.selectExpr(*SKU_WEEK, "isnotnull(row_no) AS is_reported", "sales")
 
 
 def continuous_rows(sales: DataFrame) -> DataFrame:
@@ -80,21 +72,26 @@ def attach_promos_and_seasons(rows: DataFrame, promos: DataFrame, calendar: Data
 def _first_and_later_copies(sales: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows that the panel keeps, and the source rows that follow them in the same week.
 
-    Few SKU-weeks are repeated, so only those are looked up among the source rows. They are written
-    down first; knowing their size, Spark then broadcasts them or else splits a hot one.
+    One scan gives a table with a row per SKU-week, and from it the axis, launches and repeats. Few
+    SKU-weeks are repeated, and a second scan fetches their rows. Spark broadcasts that list if it
+    is measurably small, and otherwise splits a hot SKU-week.
     """
     columns, rows = [*SKU_WEEK, "row_no", "sales"], clean_sales(sales)
-    repeated = (
-        rows.groupBy(SKU_WEEK)
+    reports = materialize(
+        rows.withColumn("opening_row_no", F.expr("IF(sales != 0, row_no, NULL)"))
+        .withColumn("opening_sales", F.col("sales"))
+        .groupBy(SKU_WEEK)
         .agg(
             F.expr("count(*) AS n_rows"),
-            F.expr("min(row_no) AS first_row"),
-            F.expr("min(IF(sales != 0, row_no, NULL)) AS opening_row"),
+            *first_by("row_no", "sales"),
+            *first_by("opening_row_no", "opening_sales"),
         )
-        .where("n_rows > 1")
-        .join(launch_weeks(sales), "sku")
+    )
+    repeated = (
+        reports.where("n_rows > 1")
+        .join(reported_launches(reports), "sku")
         .where("iso_week >= launch_week")
-        .selectExpr(*SKU_WEEK, "IF(iso_week = launch_week, opening_row, first_row) AS kept_row")
+        .selectExpr(*SKU_WEEK, "IF(iso_week = launch_week, opening_row_no, row_no) AS kept_row")
     )
-    later = rows.join(materialize(repeated), SKU_WEEK).where("row_no > kept_row").select(columns)
-    return fill_gaps(weekly_reports(sales), week_axis(sales)).select(columns), later
+    later = rows.join(splittable(repeated), SKU_WEEK).where("row_no > kept_row").select(columns)
+    return fill_gaps(reports, week_axis(reports)).select(columns), later

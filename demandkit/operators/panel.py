@@ -10,7 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandkit.operators.reports import SKU_WEEK, present, week_seasons, weekly_reports
+from demandkit.functions.numbers import finite
+from demandkit.operators.reports import SKU_WEEK, has_key, present, week_seasons, weekly_reports
 from demandkit.operators.week_axis import week_axis
 from demandkit.session import task_count
 
@@ -20,39 +21,64 @@ def build_panel(
     promos: DataFrame | None = None,
     calendar: DataFrame | None = None,
     extras: Sequence[str] = (),
+    skus: DataFrame | None = None,
 ) -> DataFrame:
     """Build the panel from the feeds. Of repeated rows the first by row_no counts, never the sum.
 
     Without `promos` there is no promo_flag column, and without `calendar` no season column.
     `extras` name further columns, each of one feed, to carry along; null where it has no row.
+    `skus`, a table of any size, keeps only the series that it lists; the weeks stay those of all.
     """
     seasons = None if calendar is None else week_seasons(calendar, present(extras, calendar))
     reports = weekly_reports(sales, promos, extras)
+    if skus is not None:
+        reports = reports.join(skus.select("sku").distinct(), "sku", "left_semi")
     return fill_gaps(reports, week_axis(sales), seasons).drop("row_no", "promo_row_no")
 
 
-def fill_gaps(reports: DataFrame, axis: DataFrame, seasons: DataFrame | None = None) -> DataFrame:
+def summed_panel(lines: DataFrame, key: str, week: str, sales: str) -> DataFrame:
+    """A panel (`key`, `week`, `sales`, t, n) of any table, with a product-week's lines added up.
+
+    Keys may be text or whole numbers, weeks anything orderable, and sales whole or fractional; all
+    keep their names, and keys and weeks their types. Lines without a key or week are ignored.
+    """
+    rows = lines.select(key, week, sales).toDF(*SKU_WEEK, "sales")
+    total = F.try_sum(F.zeroifnull(finite(F.col("sales")))).alias("sales")
+    totals = rows.where(has_key()).groupBy(SKU_WEEK).agg(total)
+    reports = totals.withColumn("opening_sales", F.nullifzero("sales"))
+    return fill_gaps(reports, week_axis(rows)).toDF(key, week, sales, "t", "n")
+
+
+def fill_gaps(
+    reports: DataFrame, axis: DataFrame, seasons: DataFrame | None = None, trim: bool = True
+) -> DataFrame:
     """Expand `weekly_reports` to panel rows with `week_seasons`. row_no is null in silent weeks.
 
     Each report from a SKU's launch onwards yields itself and the silent weeks up to the next
-    report, so no SKU-by-week grid is ever built or shuffled.
+    report, so no SKU-by-week grid is ever built or shuffled. Without `trim`, every series starts
+    in the first week of the axis instead.
     """
     so_far = "PARTITION BY sku ORDER BY reported"
+    sold_in = "IF(opening_sales IS NOT NULL, reported, NULL)"
+    launch = f"min({sold_in}) OVER ({so_far} ROWS UNBOUNDED PRECEDING)"
+    start = "reported"
+    if not trim:
+        launch, start = "0", f"IF(row_number() OVER ({so_far}) = 1, 0, reported)"
     positions = axis.selectExpr("iso_week", "week_no AS reported", "n_weeks")
     expanded = (
         reports.join(F.broadcast(positions), "iso_week")
         .drop("iso_week")
-        .repartition(task_count(reports.sparkSession), "sku")
+        .repartition(task_count(reports), "sku")
         # One number sorts by radix, and leaves the window's sort on text only whole runs to merge.
         .sortWithinPartitions(F.expr("shiftleft(xxhash64(sku), 24) | reported"))
         .selectExpr(
             "*",
-            f"""min(IF(opening_sales IS NOT NULL, reported, NULL))
-                OVER ({so_far} ROWS UNBOUNDED PRECEDING) AS launch""",
+            f"{launch} AS launch",
+            f"{start} AS first_filled",
             f"coalesce(lead(reported) OVER ({so_far}), n_weeks) AS next_reported",
         )
         .where("launch IS NOT NULL")
-        .selectExpr("*", "explode(sequence(reported, next_reported - 1)) AS week_no")
+        .selectExpr("*", "explode(sequence(first_filled, next_reported - 1)) AS week_no")
     )
 
     def value_in_week(name: str) -> str:

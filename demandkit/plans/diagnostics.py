@@ -34,17 +34,28 @@ def sku_diagnostics(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def write_diagnostics(run: Run, panel: DataFrame) -> None:
     """Write trend, season_boxes, stationarity, acf, pacf and ewma from a cached panel."""
-    series, sales = pack_sales(panel), panel.select("sku", "iso_week", "sales", "t", "n")
-    tables = {
-        "pacf": (correlograms.partial_autocorrelations(series), ["d", "lag"]),
-        "stationarity": (stationarity.stationarity_verdicts(series), ["d"]),
-        "acf": (correlograms.autocorrelations(series), ["d", "lag"]),
-        "ewma": (with_ewma(sales).drop("t", "n"), ["iso_week"]),
-        "season_boxes": (outliers.season_boxes(panel), ["season"]),
-        "trend": (sales.drop("t", "n"), ["iso_week"]),
-    }
-    writes = (partial(run.write_by_sku, name, *table) for name, table in tables.items())
-    run_together(run.spark, *writes)
+
+    def write(**tables: tuple[DataFrame, list[str]]) -> None:
+        writes = (partial(run.write_by_sku, name, *table) for name, table in tables.items())
+        run_together(run.spark, *writes)
+
+    def from_packed_series() -> None:
+        with cached(pack_sales(panel)) as series:
+            write(
+                pacf=(correlograms.partial_autocorrelations(series), ["d", "lag"]),
+                stationarity=(stationarity.stationarity_verdicts(series), ["d"]),
+                acf=(correlograms.autocorrelations(series), ["d", "lag"]),
+            )
+
+    def from_rows() -> None:
+        sales = panel.select("sku", "iso_week", "sales", "t")
+        write(
+            ewma=(with_ewma(sales).drop("t"), ["iso_week"]),
+            season_boxes=(outliers.season_boxes(panel), ["season"]),
+            trend=(sales.drop("t"), ["iso_week"]),
+        )
+
+    run_together(run.spark, from_packed_series, from_rows)
 
 
 def _summarize(run: Run) -> DataFrame:

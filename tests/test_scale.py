@@ -8,6 +8,11 @@ from demandkit.operators.continuous import attach_promos_and_seasons, continuous
 from demandkit.operators.panel import build_panel, select_series
 from demandkit.plans import inputs
 from demandkit.plans.catalog import jobs
+from demandkit.session import TASK_BYTES_SETTING, task_count
+from demandkit.sources.folders import Scratch
+from demandkit.sources.runs import Run
+from demandkit.sources.tables import SALES
+from tests.support import plan_metrics, recorded, rows_scanned
 
 # Per-SKU jobs, and how many calls into Python each of them makes per batch of series.
 PYTHON_CALLS = {
@@ -26,20 +31,6 @@ def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-def shuffled_rows(rows):
-    """Run `rows`, and list how many records each of its shuffles wrote."""
-    rows.collect()
-    counts, pending = [], [rows._jdf.queryExecution().executedPlan().executedPlan()]
-    while pending:
-        node = pending.pop()
-        if node.nodeName().endswith("QueryStage"):
-            pending.append(node.plan())
-        elif node.nodeName() == "Exchange":
-            counts.append(node.metrics().apply("shuffleRecordsWritten").value())
-        pending += [node.children().apply(k) for k in range(node.children().size())]
-    return counts
-
-
 def hot_sales(spark):
     """300,000 rows of one SKU-week, beside 1,000 SKU-weeks of two rows each."""
     return spark.range(0, 302_000, numPartitions=8).selectExpr(
@@ -73,7 +64,8 @@ def test_top_movers_are_cut_down_before_their_shuffle(spark, sample_dir):
 
 
 def test_a_hot_key_collapses_before_the_panels_shuffles(spark):
-    assert 1000 < max(shuffled_rows(build_panel(hot_sales(spark)))) < 1100
+    shuffled = plan_metrics(build_panel(hot_sales(spark)), "Exchange", "shuffleRecordsWritten")
+    assert 1000 < max(shuffled) < 1100
 
 
 def test_joins_that_keep_a_hot_keys_rows_split_it(spark):
@@ -90,3 +82,33 @@ def test_joins_that_keep_a_hot_keys_rows_split_it(spark):
     merged = attach_promos_and_seasons(continuous_rows(sales), promos, calendar)
     assert len(merged.toArrow()) == 302_000
     assert plan_of(merged).count("Join(skew=true)") == 3
+
+
+@pytest.mark.parametrize("name", ["continuous_sales", "merge_promo_season", "densify_sales"])
+def test_sales_are_read_at_most_twice(spark, sample_dir, name):
+    with recorded(Scratch, "write") as written:
+        result = jobs()[name](spark, sample_dir)
+    plans = [result, *(rows for _, rows, _ in written)]
+    scanned = sum(rows_scanned(rows, mentioning="weekly_sales") for rows in plans)
+    assert 0 < scanned <= 2 * SALES.read(spark, sample_dir).count()
+
+
+def test_the_diagnostics_pack_each_series_once(spark, sample_dir, monkeypatch):
+    write, groupings = Run.write_by_sku, {}
+
+    def inspect(run, name, rows, *settings):
+        own_steps = plan_of(rows).partition("InMemoryTableScan")[0]
+        groupings[name] = own_steps.count("Aggregate(")
+        return write(run, name, rows, *settings)
+
+    monkeypatch.setattr(Run, "write_by_sku", inspect)
+    jobs()["sku_diagnostics"](spark, sample_dir)
+    assert groupings["acf"] == groupings["pacf"] == groupings["stationarity"] == 0
+
+
+def test_the_number_of_tasks_grows_with_the_input(spark, sample_dir, larger_dir):
+    session = spark.newSession()
+    session.conf.set(TASK_BYTES_SETTING, "10000")
+    small, large = (task_count(SALES.read(session, folder)) for folder in (sample_dir, larger_dir))
+    assert large > 4 * small > 4 * task_count(session)
+    assert re.search(rf"\(sku#\d+, {large}\)", plan_of(inputs.sales_panel(session, larger_dir)))
