@@ -41,7 +41,11 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output", required=True, help="folder for the results")
     run.add_argument("--train-percent", type=float, default=TRAIN_PERCENT)
     run.add_argument(
-        "--feature", action="append", default=[], metavar="FEED:HEADER", help="a further feature"
+        "--feature",
+        action="extend",
+        nargs="*",
+        metavar="FEED:HEADER",
+        help="further columns for the models; by default all that are numeric",
     )
 
     job = add("job", _job)

@@ -3,15 +3,18 @@
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from demandkit.learners.examples import MISSING
 from demandkit.operators.features import TRAIN_PERCENT, build_features
+from demandkit.operators.forecasts import holdout_forecasts
 from demandkit.operators.panel import build_panel
 from demandkit.plans.diagnostics import write_diagnostics
 from demandkit.plans.forecasting import write_forecasts
 from demandkit.session import cached, run_together
 from demandkit.sources import csv_feeds
-from demandkit.sources.csv_feeds import Feed
+from demandkit.sources.csv_feeds import CsvFiles, Feed
 from demandkit.sources.runs import Run
 from demandkit.sources.tables import PROMO_FILES, SALES_FILES, SEASON_FILES
 
@@ -44,26 +47,72 @@ def demand_run_from_files(
     seasons: str,
     output_dir: str | None = None,
     train_percent: float = TRAIN_PERCENT,
-    features: Sequence[str] = (),
+    features: Sequence[str] | None = None,
 ) -> DataFrame:
     """Do the same run from plain CSV files. Each feed is a file, a folder or a pattern.
 
-    `features` name further numeric columns for the models, each as feed:header, like
-    'sales:Price'. They are stored as extra_0, extra_1 and so on.
+    The models get all further numeric columns, or else the `features`, each named as feed:header
+    like 'sales:Price'. They are stored as extra_0, extra_1 and so on.
     """
+    files = _open_files(spark, sales, promos, seasons)
+    feeds = _with_features(_further_columns(spark, files)[0] if features is None else features)
+    return _run(spark, feeds, lambda feed: files[feed.name].parse(feed), output_dir, train_percent)
+
+
+def forecast_from_files(
+    spark: SparkSession, sales: str, promos: str, seasons: str, output_dir: str | None = None
+) -> DataFrame:
+    """Forecast from CSV feeds, giving both models whatever further numeric columns they have.
+
+    Writes the hold-out forecasts as CSV and returns them, with the names of the columns that were
+    used and skipped, and the number of those features that are missing in each week.
+    """
+    files = _open_files(spark, sales, promos, seasons)
+    found, skipped = _further_columns(spark, files)
+    feeds = _with_features(found)
+    extras = [column for feed in feeds for column in feed.extras]
+    lines = (files[feed.name].parse(feed).where("status = 'ok'") for feed in feeds)
+    missing = sum(((F.col(name) == MISSING).cast("int") for name in extras), F.lit(0))
+    matrix = build_features(build_panel(*map(csv_feeds.with_row_no, lines), extras), extras=extras)
+    predicted = holdout_forecasts(
+        matrix.withColumn("missing_features", missing), extras=extras, keep=["missing_features"]
+    )
+    with Run.start(spark, output_dir, "forecast_from_files") as run:
+        stored = run.write_by_sku("forecasts", predicted, ["iso_week"], "csv")
+
+    def listing(features: Sequence[str]) -> Column:
+        return F.lit(",".join(sorted({feature.partition(":")[2] for feature in features})))
+
+    return stored.select(
+        "sku", "iso_week", "sales",
+        listing(found).alias("found_features"), listing(skipped).alias("skipped_columns"),
+        "missing_features", "predicted_rf", "predicted_xgb",
+    )
+
+
+def _open_files(spark: SparkSession, *paths: str) -> dict[str, CsvFiles]:
+    opened = run_together(spark, *(partial(CsvFiles, spark, path) for path in paths))
+    return {feed.name: files for feed, files in zip(FEEDS, opened)}
+
+
+def _further_columns(spark: SparkSession, files: dict[str, CsvFiles]) -> tuple[list, list]:
+    """The numeric and the other further columns of all feeds, each as feed:header."""
+    searches = (partial(files[feed.name].further_columns, feed) for feed in FEEDS)
+    numeric, others = [], []
+    for feed, columns in zip(FEEDS, run_together(spark, *searches)):
+        for header, is_numeric in columns.items():
+            (numeric if is_numeric else others).append(f"{feed.name}:{header}")
+    return numeric, others
+
+
+def _with_features(features: Sequence[str]) -> list[Feed]:
     extras = {feed.name: {} for feed in FEEDS}
     for number, feature in enumerate(features):
         name, _, header = feature.partition(":")
         if name not in extras or not header:
             raise ValueError(f"{feature!r} should be feed:header, with a feed among {list(extras)}")
         extras[name][f"extra_{number}"] = header
-    feeds = [feed._replace(extras=extras[feed.name]) for feed in FEEDS]
-    paths = {"sales": sales, "promos": promos, "seasons": seasons}
-
-    def parse(feed: Feed) -> DataFrame:
-        return csv_feeds.parse_files(spark, paths[feed.name], feed)
-
-    return _run(spark, feeds, parse, output_dir, train_percent)
+    return [feed._replace(extras=extras[feed.name]) for feed in FEEDS]
 
 
 def _run(

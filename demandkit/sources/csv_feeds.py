@@ -32,6 +32,8 @@ SOURCE_ORDER = ["file_id", "line_no"]
 
 # A delivered file is dealt out to the tasks in pieces of this many lines.
 LINES_PER_PIECE = 2000
+# With more unknown header names than this, the features have to be named.
+MAX_FURTHER_COLUMNS = 1000
 
 
 class Feed(NamedTuple):
@@ -45,6 +47,7 @@ class Feed(NamedTuple):
     headers: dict[str, str]
     parse_value: Callable[[Column], Column]
     extras: Mapping[str, str] = MappingProxyType({})
+    parse_extra: Callable[[Column], Column] = csv_text.parse_decimal
 
 
 SALES_FEED = Feed(
@@ -69,7 +72,7 @@ def parse_deliveries(files: DataFrame, feed: Feed, keep: Sequence[str] = ()) ->
             r"regexp_replace(lines[0], '^\ufeff', '') AS header",
             f"slice(lines, start, {LINES_PER_PIECE}) AS lines",
         )
-        .repartition(task_count(files.sparkSession), "file_id", "start")
+        .repartition(task_count(files), "file_id", "start")
     )
     numbered = (
         _with_layout(pieces, feed)
@@ -79,34 +82,63 @@ def parse_deliveries(files: DataFrame, feed: Feed, keep: Sequence[str] = ()) ->
     return _parse_lines(numbered, feed, keep)
 
 
-def parse_files(spark: SparkSession, paths: str | list[str], feed: Feed) -> DataFrame:
-    """Parse CSV files, folders or patterns. file_id numbers the files from 1 in order of path.
+class CsvFiles:
+    """The lines of CSV files, folders or patterns. file_id numbers the files from 1 by path.
 
     Spark splits large files among tasks. Lines are numbered within each split and then moved on
     by the lengths of the splits before it, so the lines themselves need no sorting.
     """
-    lines = materialize(
-        spark.read.text(paths, lineSep="\n").selectExpr(
-            "_metadata.file_path AS path",
-            "_metadata.file_block_start AS split",
-            "monotonically_increasing_id() AS id",
-            r"regexp_replace(value, '\r\\z', '') AS line",
+
+    def __init__(self, spark: SparkSession, paths: str | list[str]):
+        self._lines = materialize(
+            spark.read.text(paths, lineSep="\n").selectExpr(
+                "_metadata.file_path AS path",
+                "_metadata.file_block_start AS split",
+                "monotonically_increasing_id() AS id",
+                r"regexp_replace(value, '\r\\z', '') AS line",
+            )
         )
-    )
-    splits = materialize(
-        lines.groupBy("path", "split").agg(
-            F.expr("min(id) AS first_id"),
-            F.expr("count(*) AS n_lines"),
-            F.expr("min_by(line, id) AS header"),
+        splits = materialize(
+            self._lines.groupBy("path", "split").agg(
+                F.expr("min(id) AS first_id"),
+                F.expr("count(*) AS n_lines"),
+                F.expr("min_by(line, id) AS header"),
+            )
         )
-    )
-    files = scan_in_order(splits.where("split = 0").select("path", "header"), [], ["path"])
-    before = "sum(n_lines) OVER (PARTITION BY path ORDER BY split) - n_lines"
-    located = splits.selectExpr("path", "split", f"{before} + 1 - first_id AS shift").join(
-        _with_layout(files.withColumnRenamed("position", "file_id"), feed), "path"
-    )
-    numbered = lines.join(located, ["path", "split"]).withColumn("line_no", F.expr("id + shift"))
-    return _parse_lines(numbered, feed)
+        files = scan_in_order(splits.where("split = 0").select("path", "header"), [], ["path"])
+        self._files = files.withColumnRenamed("position", "file_id")
+        before = "sum(n_lines) OVER (PARTITION BY path ORDER BY split) - n_lines"
+        self._shifts = splits.selectExpr("path", "split", f"{before} + 1 - first_id AS shift")
+
+    def parse(self, feed: Feed) -> DataFrame:
+        """The files as a parsed feed."""
+        located = self._shifts.join(_with_layout(self._files, feed), "path")
+        lines = self._lines.join(located, ["path", "split"])
+        return _parse_lines(lines.withColumn("line_no", F.expr("id + shift")), feed)
+
+    def further_columns(self, feed: Feed) -> dict[str, bool]:
+        """In order, the header names beyond the feed's own, and whether each is numeric.
+
+        A column is numeric if its ok lines hold values, and all of them are finite numbers.
+        """
+        known = [header.lower() for header in feed.headers.values()]
+        spellings = (
+            self._files.select(F.explode(csv_text.split_fields(F.col("header"))).alias("field"))
+            .select(csv_text.unquote(F.col("field")).alias("name"))
+            .groupBy(csv_text.ascii_lower(F.col("name")).alias("folded"))
+            .agg(F.min("name").alias("name"))
+            .where(~F.col("folded").isin("", *known))
+        )
+        names = sorted(row.name for row in spellings.limit(MAX_FURTHER_COLUMNS + 1).collect())
+        if len(names) > MAX_FURTHER_COLUMNS:
+            raise ValueError(f"the {feed.name} files name over {MAX_FURTHER_COLUMNS} other columns")
+        if not names:
+            return {}
+        columns = {f"extra_{number}": name for number, name in enumerate(names)}
+        texts = self.parse(feed._replace(extras=columns, parse_extra=lambda text: text))
+        counts = ((F.count(c), F.count(csv_text.parse_decimal(F.col(c)))) for c in columns)
+        verdicts = texts.select(*((filled > 0) & (numbers == filled) for filled, numbers in counts))
+        return dict(zip(names, verdicts.first()))
 
 
 def mark_repeats(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -116,7 +148,7 @@ def mark_repeats(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     the first line of each heap then competes with the other heaps' first lines.
     """
     order, content = ", ".join(SOURCE_ORDER), ", ".join(columns)
-    heaps = 8 * task_count(lines.sparkSession)
+    heaps = 8 * task_count(lines)
     is_first = f"row_number() OVER (PARTITION BY {content}, heap ORDER BY {order}) = 1"
     return (
         lines.withColumn("heap", F.expr(f"pmod(hash({order}), {heaps})"))
@@ -167,7 +199,7 @@ def _parse_lines(lines: DataFrame, feed: Feed, keep: Sequence[str] = ()) -> Data
     *key, value = feed.headers
     columns = [*feed.headers, *feed.extras]
     parsers = {"iso_week": csv_text.parse_week, value: feed.parse_value}
-    parsers |= dict.fromkeys(feed.extras, csv_text.parse_decimal)
+    parsers |= dict.fromkeys(feed.extras, feed.parse_extra)
     typed = {column: f"typed_{column}" if column in parsers else column for column in columns}
     status = f"""CASE
         WHEN least({", ".join(f"{column}_at" for column in feed.headers)}) < 0 THEN 'bad_header'

@@ -1,13 +1,24 @@
 """The typed input tables: their declared columns, and checked batch and stream readers."""
 
 import posixpath
+import re
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import NumericType
 
 from demandkit.sources.folders import is_folder
 
+# The types that may stand in for each declared one. A week too large for an int stops the job.
+_WHOLE = "tinyint|smallint|int|bigint"
+_WIDENS_TO = {
+    "string": rf"{_WHOLE}|decimal\(\d+,0\)",
+    "double": rf"{_WHOLE}|float|decimal\(.*\)",
+    "bigint": _WHOLE,
+    "int": _WHOLE,
+}
+
 
 class SchemaError(ValueError):
     """An input lacks a needed column or holds it with another type."""
@@ -30,16 +41,21 @@ class InputTable:
         return InputTable(self.name, self.columns | columns)
 
     def check(self, rows: DataFrame) -> DataFrame:
-        """Return `rows`, or raise `SchemaError` naming every column that is absent or mistyped."""
-        found = dict(rows.dtypes)
+        """`rows` with the declared types, to which narrower numbers and numeric codes are widened.
+
+        Raises `SchemaError` naming every column that is absent or of another type.
+        """
+        found = {column: dict(rows.dtypes).get(column, "absent") for column in self.columns}
+        differing = {name: wanted for name, wanted in self.columns.items() if found[name] != wanted}
         faults = [
-            f"{column} should be {wanted} but is {found.get(column, 'absent')}"
-            for column, wanted in self.columns.items()
-            if found.get(column) != wanted
+            f"{column} should be {wanted} but is {found[column]}"
+            for column, wanted in differing.items()
+            if not re.fullmatch(_WIDENS_TO.get(wanted, ""), found[column])
         ]
         if faults:
             raise SchemaError(f"{self.name}: {'; '.join(faults)}")
-        return rows
+        widened = {column: rows[column].cast(wanted) for column, wanted in differing.items()}
+        return rows.withColumns(widened) if widened else rows
 
     def further_numbers(self, rows: DataFrame) -> list[str]:
         """Names of the numeric columns that `rows` has beyond the declared ones."""
@@ -55,11 +71,17 @@ class InputTable:
 
         A backlog is worked off `files_per_batch` at a time, so that a stop loses little work.
         """
-        reader = spark.readStream.schema(self.schema).option("maxFilesPerTrigger", files_per_batch)
+        try:
+            stored = spark.read.parquet(self._path(data_dir)).select(*self.columns).schema
+        except AnalysisException as fault:
+            if fault.getCondition() not in ("UNABLE_TO_INFER_SCHEMA", "PATH_NOT_FOUND"):
+                raise
+            stored = self.schema
+        reader = spark.readStream.schema(stored).option("maxFilesPerTrigger", files_per_batch)
         if is_folder(spark, self._path(data_dir)):
-            return reader.parquet(self._path(data_dir))
+            return self.check(reader.parquet(self._path(data_dir)))
         # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
-        return reader.parquet(posixpath.join(data_dir, f"{{{self.name}}}.parquet"))
+        return self.check(reader.parquet(posixpath.join(data_dir, f"{{{self.name}}}.parquet")))
 
     def _path(self, data_dir: str) -> str:
         return posixpath.join(data_dir, f"{self.name}.parquet")
@@ -87,6 +109,7 @@ RESTATEMENTS = InputTable(
     },
 )
 ORDER_LINES = InputTable("lineitem", {"l_partkey": "bigint", "l_quantity": "double"})
+PRODUCTS = InputTable("part", {"p_partkey": "bigint", "p_brand": "string", "p_type": "string"})
 
 _DELIVERY_COLUMNS = {"file_id": "bigint", "file_name": "string", "body": "string"}
 SALES_FILES = InputTable("sales_files", _DELIVERY_COLUMNS)

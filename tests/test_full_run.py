@@ -79,7 +79,7 @@ def test_a_large_file_is_numbered_alike_in_pieces_and_in_splits(spark, tmp_path,
     assert_same(ingestion.ingest_sales_csv(spark, folder), expected)
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", 5000)
-    from_files = csv_feeds.parse_files(session, str(tmp_path / "*.csv"), csv_feeds.SALES_FEED)
+    from_files = csv_feeds.CsvFiles(session, str(tmp_path / "*.csv")).parse(csv_feeds.SALES_FEED)
     assert_same(from_files.drop("line"), expected)
 
 
@@ -87,7 +87,7 @@ def test_the_feed_made_from_order_lines_can_be_ingested(spark, awkward_dir, tmp_
     totals = ingestion.order_lines_to_weekly_sales(spark, awkward_dir, str(tmp_path))
     feed = Run.latest(spark, str(tmp_path), "order_lines_to_weekly_sales").path("sales_feed")
     assert next(Path(feed).glob("*.csv")).read_text().startswith("SKU,ISO_week,Sales\n")
-    parsed = csv_feeds.parse_files(spark, feed, csv_feeds.SALES_FEED)
+    parsed = csv_feeds.CsvFiles(spark, feed).parse(csv_feeds.SALES_FEED)
     assert_same(parsed.select("sku", "iso_week", "sales"), totals.drop("n_lines"), tolerance=0)
 
 
@@ -136,3 +136,23 @@ def test_run_on_files_survives_a_stop_and_is_replaced_as_a_whole(
     assert published_skus() == before
     run()
     assert published_skus() == [{"other"}] * 3
+
+
+def test_further_numeric_columns_are_found_and_given_to_both_models(spark, tmp_path):
+    def sales_lines(weeks, *order):
+        rows = [("SKU", "ISO_week", "Sales", "Price", "Note", "Blank")]
+        prices = ((k, k * k % 5) for k in weeks)
+        rows += [("a", 202000 + k, 50 - 10 * price, price, k % 9 or "x", "") for k, price in prices]
+        rows += [("a", "no week", 1, "no price", 1, 1)]
+        return "".join(",".join(str(row[at]) for at in order) + "\n" for row in rows)
+
+    (tmp_path / "sales-1.csv").write_text(sales_lines(range(1, 30), 0, 1, 2, 3, 4, 5))
+    (tmp_path / "sales-2.csv").write_text(sales_lines(range(30, 61), 3, 2, 1, 0))
+    (tmp_path / "promos.csv").write_text("EAN,ISO_week,Promo_flag,Cut\na,202060,0,2.5\n")
+    (tmp_path / "seasons.csv").write_text("ISO_week,SEASON,Note\n202001,W,cold\n")
+    paths = (str(tmp_path / name) for name in ("sales-*.csv", "promos.csv", "seasons.csv"))
+    rows = frame(full_run.forecast_from_files(spark, *paths))
+    assert set(zip(rows.found_features, rows.skipped_columns)) == {("Cut,Price", "Blank,Note")}
+    assert list(rows.missing_features) == [1] * 18 + [0]
+    errors = rows[["predicted_rf", "predicted_xgb"]].sub(rows.sales, axis=0)
+    assert (errors.abs() < 2).all(axis=None)

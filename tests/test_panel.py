@@ -60,9 +60,9 @@ def test_one_series_keeps_the_weeks_that_only_others_report(spark, example_dir):
 
 @pytest.mark.parametrize("job", [preparation.prepare_panel, quality.feed_quality_report])
 def test_wrong_columns_are_reported_before_any_work(spark, tmp_path, job):
-    wrong = spark.sql("SELECT 1L AS row_no, 7 AS sku, 202001 AS iso_week")
+    wrong = spark.sql("SELECT 1L AS row_no, 7.5D AS sku, 202001 AS iso_week")
     wrong.write.parquet(str(tmp_path / "weekly_sales.parquet"))
-    with pytest.raises(SchemaError, match="sku should be string but is int; sales .* is absent"):
+    with pytest.raises(SchemaError, match="sku should be string but is double; sales .* is absent"):
         job(spark, str(tmp_path))
 
 
@@ -158,3 +158,11 @@ def test_scanning_in_order_equals_a_plain_window(spark, keys):
         f"lead(note) {window} AS next_value",
     )
     assert_same(scan_in_order(rows, keys, ["place"], "amount", "note"), expected, tolerance=0)
+
+
+def test_numeric_codes_and_whole_number_sales_are_widened(spark, tmp_path):
+    narrow = spark.sql(f"SELECT 1 AS row_no, {2**63 - 1} AS sku, 202001L AS iso_week, 3 AS sales")
+    narrow.write.parquet(str(tmp_path / "weekly_sales.parquet"))
+    panel = inputs.sales_panel(spark, str(tmp_path))
+    assert panel.collect() == [(str(2**63 - 1), 202001, 3.0, 0, 1)]
+    assert live.stream_ewma_levels(spark, str(tmp_path)).first().sku == str(2**63 - 1)
