@@ -121,11 +121,17 @@ def rank_models(forecasts: DataFrame, models: Sequence[str], by: str) -> DataFra
     """Score the forecast columns `models` within each value of `by`, and rank them by mae.
 
     Only weeks that all models forecast are scored, so that none gains by skipping hard ones.
+    unscored_weeks counts the others.
     """
+    complete = " AND ".join(f"{model} IS NOT NULL" for model in models)
     return (
-        forecasts.dropna(subset=list(models))
+        forecasts.withColumn("sales", F.expr(f"IF({complete}, sales, NULL)"))
         .unpivot([by, "sales"], list(models), "model", "predicted")
         .groupBy(by, "model")
-        .agg(F.count("*").alias("n_weeks"), *error_measures(F.col("predicted"), F.col("sales")))
+        .agg(
+            F.count("sales").alias("n_weeks"),
+            F.count_if(F.isnull("sales")).alias("unscored_weeks"),
+            *error_measures(F.col("predicted"), F.col("sales")),
+        )
         .withColumn("place", F.row_number().over(Window.partitionBy(by).orderBy("mae", "model")))
     )

@@ -2,11 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from demandkit.operators import evaluation, forecasts, linear_models, patterns, smoothing
+from demandkit.operators import (
+    evaluation,
+    forecasts,
+    hindsight,
+    linear_models,
+    patterns,
+    smoothing,
+    stock,
+)
 from demandkit.operators.features import build_features, with_split
 from demandkit.plans.inputs import full_panel, model_input, sales_panel
 from demandkit.session import cached
 from demandkit.sources.runs import Run
+from demandkit.sources.tables import RESTATEMENTS, SALES
 
 
 def baseline_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,3 +85,17 @@ def rolling_model_backtest(spark: SparkSession, data_dir: str, folds: int = 4) -
 def tune_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare eight boosting settings per SKU within its training weeks, and mark the best."""
     return forecasts.compare_boosting_settings(model_input(spark, data_dir))
+
+
+def point_in_time_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast each past week from the figures known when it began, and again with hindsight."""
+    sales = SALES.plus(loaded_at="timestamp_ntz").read(spark, data_dir)
+    changes = RESTATEMENTS.read(spark, data_dir)
+    return hindsight.point_in_time_forecasts(sales_panel(spark, data_dir), sales, changes)
+
+
+def replenishment_backtest(
+    spark: SparkSession, data_dir: str, lead_weeks: int = 4, service_level: float = 0.95
+) -> DataFrame:
+    """Reorder by forecast through each SKU's hold-out weeks, and report the service and stock."""
+    return stock.replay_orders(with_split(sales_panel(spark, data_dir)), lead_weeks, service_level)

@@ -1,13 +1,16 @@
 """Jobs that fit models and forecast."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from demandkit.learners.arima import MAX_ORDER
 from demandkit.operators import forecasts, linear_models, pooled, smoothing, stored_models
 from demandkit.operators.features import TRAIN_PERCENT, build_features, with_split
 from demandkit.operators.outliers import with_caps
 from demandkit.operators.panel import build_panel
+from demandkit.operators.reports import SKU_WEEK
 from demandkit.operators.week_axis import week_axis
 from demandkit.plans.inputs import full_panel, model_input, promo_panel, read_feeds, sales_panel
 from demandkit.sources.runs import Run
@@ -30,6 +33,43 @@ def forecast_demand(
         return write_forecasts(run, matrix)
 
 
+def publish_current_forecasts(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    backfill: Sequence[str] = ("2024-10-01",),
+) -> DataFrame:
+    """Publish forecasts at the job's one fixed address, and show what they revise.
+
+    First publishes a run as of each moment in `backfill`, from the rows loaded before it. Returns
+    what the address gives in the end, beside the values that it gave before, where it had any.
+    """
+    job = "publish_current_forecasts"
+    timed = (table.plus(loaded_at="timestamp_ntz") for table in (SALES, PROMOS))
+    sales, promos = (table.read(spark, data_dir) for table in timed)
+    calendar = CALENDAR.read(spark, data_dir)
+
+    def publish(known: str) -> None:
+        panel = build_panel(sales.where(known), promos.where(known), calendar)
+        with Run.start(spark, output_dir, job) as run:
+            write_forecasts(run, build_features(panel))
+
+    def current() -> DataFrame:
+        return Run.latest(spark, output_dir, job).read("forecasts")
+
+    for moment in sorted(map(datetime.fromisoformat, backfill)):
+        publish(f"loaded_at < TIMESTAMP_NTZ '{moment}'")
+    try:
+        previous = current()
+    except FileNotFoundError:
+        previous = None
+    publish("true")
+    revised = (previous or current().limit(0)).selectExpr(
+        *SKU_WEEK, "sales previous_sales", "predicted_rf previous_rf", "predicted_xgb previous_xgb"
+    )
+    return current().join(revised, SKU_WEEK, "left")
+
+
 def write_forecasts(run: Run, matrix: DataFrame, extras: Sequence[str] = ()) -> DataFrame:
     """Write both models' hold-out forecasts as the CSV table `forecasts`, and return it."""
     predicted = forecasts.holdout_forecasts(matrix, extras=extras)
@@ -125,9 +165,11 @@ def forecast_linear_lags(spark: SparkSession, data_dir: str) -> DataFrame:
     return linear_models.ridge_forecasts(model_input(spark, data_dir))
 
 
-def forecast_arima(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_arima(
+    spark: SparkSession, data_dir: str, max_order: Sequence[int] = MAX_ORDER
+) -> DataFrame:
     """Choose an ARIMA model with promotions from each SKU's diagnostics, and forecast with it."""
-    return linear_models.arima_forecasts(with_split(promo_panel(spark, data_dir)))
+    return linear_models.arima_forecasts(with_split(promo_panel(spark, data_dir)), max_order)
 
 
 def fit_smoothing_span(spark: SparkSession, data_dir: str) -> DataFrame:

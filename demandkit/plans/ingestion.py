@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from demandkit.operators.assortment import weekly_sales_from_lines
+from demandkit.plans.inputs import order_lines
 from demandkit.sources.csv_feeds import (
     PROMO_FEED,
     SALES_FEED,
@@ -12,7 +13,7 @@ from demandkit.sources.csv_feeds import (
     store_feed,
 )
 from demandkit.sources.runs import Run
-from demandkit.sources.tables import ORDER_LINES, PROMO_FILES, SALES_FILES, SEASON_FILES
+from demandkit.sources.tables import PROMO_FILES, SALES_FILES, SEASON_FILES
 
 
 def ingest_sales_csv(
@@ -60,9 +61,7 @@ def order_lines_to_weekly_sales(
 
     Writes the totals, and sales_feed, the same as CSV in the form that the sales ingestion reads.
     """
-    lines = ORDER_LINES.read(spark, data_dir).selectExpr(
-        "l_partkey AS sku", "date(l_shipdate) AS day", "l_quantity AS quantity"
-    )
+    lines = order_lines(spark, data_dir)
     with Run.start(spark, output_dir, "order_lines_to_weekly_sales") as run:
         totals = run.write("totals", weekly_sales_from_lines(lines))
         feed = totals.select(*SALES_FEED.headers).toDF(*SALES_FEED.headers.values())

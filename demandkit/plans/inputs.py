@@ -8,7 +8,7 @@ from demandkit.operators.features import TRAIN_PERCENT, build_features
 from demandkit.operators.panel import build_panel
 from demandkit.operators.series import pack_sales
 from demandkit.session import run_together
-from demandkit.sources.tables import CALENDAR, PROMOS, SALES
+from demandkit.sources.tables import CALENDAR, ORDER_LINES, PROMOS, SALES
 
 
 def read_feeds(spark: SparkSession, data_dir: str) -> list[DataFrame]:
@@ -17,6 +17,13 @@ def read_feeds(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return run_together(spark, *(partial(table.read, spark, data_dir) for table in tables))
 
 
+def order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shipped order lines as (sku, day, quantity)."""
+    return ORDER_LINES.read(spark, data_dir).selectExpr(
+        "l_partkey AS sku", "date(l_shipdate) AS day", "l_quantity AS quantity"
+    )
+
+
 def full_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The panel with promotions and seasons."""
     return build_panel(*read_feeds(spark, data_dir))

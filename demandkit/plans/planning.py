@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from demandkit.operators import assortment, neighbours, profiles, promotions, smoothing
-from demandkit.plans.inputs import full_panel, promo_panel, sales_panel
-from demandkit.sources.tables import SALES
+from demandkit.operators import assortment, hierarchy, neighbours, profiles, promotions, stock
+from demandkit.operators.panel import summed_panel
+from demandkit.plans.inputs import full_panel, order_lines, promo_panel, sales_panel
+from demandkit.sources.tables import PRODUCTS, SALES
 
 
 def weekly_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +57,7 @@ def safety_stock_levels(
     spark: SparkSession, data_dir: str, lead_weeks: int = 4, service_level: float = 0.95
 ) -> DataFrame:
     """Turn each SKU's forecast errors into a safety stock and a reorder point."""
-    return smoothing.reorder_points(sales_panel(spark, data_dir), lead_weeks, service_level)
+    return stock.reorder_points(sales_panel(spark, data_dir), lead_weeks, service_level)
 
 
 def seasonal_profile_clusters(spark: SparkSession, data_dir: str, clusters: int = 8) -> DataFrame:
@@ -68,3 +69,13 @@ def seasonal_profile_clusters(spark: SparkSession, data_dir: str, clusters: int
 def similar_demand_skus(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
     """Find for each SKU the others whose last year of demand moves most alike."""
     return neighbours.similar_skus(sales_panel(spark, data_dir), top)
+
+
+def reconcile_hierarchy_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast next week's orders per product, brand, type and in all, so that they add up."""
+    totals = assortment.weekly_sales_from_lines(order_lines(spark, data_dir))
+    groups = PRODUCTS.read(spark, data_dir).selectExpr(
+        "string(p_partkey) AS sku", "p_brand AS brand", "p_type AS type"
+    )
+    panel = summed_panel(totals, "sku", "iso_week", "sales")
+    return hierarchy.reconciled_forecasts(panel, groups, ["brand", "type"])

@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demandkit.functions.numbers import finite
 from demandkit.operators import continuous, features
 from demandkit.operators.audits import keyless_rows
 from demandkit.operators.features import LAG_COLUMNS, TRAIN_PERCENT
 from demandkit.operators.forecasts import pack_series
-from demandkit.operators.panel import build_panel
-from demandkit.plans.inputs import model_input, read_feeds, season_panel
+from demandkit.operators.panel import build_panel, summed_panel
+from demandkit.plans.inputs import model_input, order_lines, read_feeds, season_panel
 from demandkit.session import run_together
 from demandkit.sources.runs import Run
-from demandkit.sources.tables import PROMOS, SALES
+from demandkit.sources.tables import PROMOS, RESTATEMENTS, SALES
 
 
 def densify_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +51,22 @@ def prepare_panel(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return panel
 
 
+def select_series(spark: SparkSession, data_dir: str, skus: DataFrame | None = None) -> DataFrame:
+    """Fetch the whole panel series of the SKUs in a table, by default all that were restated."""
+    skus = RESTATEMENTS.read(spark, data_dir) if skus is None else skus
+    return build_panel(*read_feeds(spark, data_dir), skus=skus)
+
+
+def native_key_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the panel of order lines with their own product keys, dated weeks and whole units."""
+    lines = order_lines(spark, data_dir).select(
+        F.col("sku").alias("l_partkey"),
+        F.date_sub("day", F.weekday("day")).alias("week_start"),
+        F.rint(finite(F.col("quantity"))).try_cast("long").alias("units"),
+    )
+    return summed_panel(lines, key="l_partkey", week="week_start", sales="units")
+
+
 def feature_matrix(
     spark: SparkSession,
     data_dir: str,
