@@ -3,9 +3,10 @@
 from functools import cache
 
 import numpy as np
+import pandas as pd
 import pytest
 
-from demandkit.plans import backtests, forecasting
+from demandkit.plans import backtests, forecasting, live
 from demandkit.sources.runs import Run
 from tests.support import assert_same, frame, series_tables, stated, write_tables
 
@@ -26,6 +27,26 @@ def assert_publishable(values):
     np.testing.assert_array_equal(values, values.round(2))
 
 
+def assert_forest_follows_its_features(rows, training, series=("sku",)):
+    """Forecasts are far nearer the means of like training rows than each series' own mean is."""
+    cell = [*series, "promo_flag", "season"]
+    targets = training.groupby(cell).sales.agg(target="mean", size="size").query("size >= 10")
+    means = training.groupby(list(series)).sales.agg(flat="mean")
+    rows = rows.merge(targets.reset_index(), on=cell).merge(means.reset_index(), on=list(series))
+    distance, flat_distance = rows[["predicted_rf", "flat"]].sub(rows.target, axis=0).abs().sum()
+    assert len(rows) >= 100 and distance <= 0.7 * flat_distance + 0.01 * rows.target.sum()
+
+
+def interval_scores(rows, panel):
+    """The shares of sales below p10 and above p90, and the loss next to training quantiles'."""
+    learned = fixed = 0
+    for percent, level in [(10, 0.1), (50, 0.5), (90, 0.9)]:
+        own = panel.query("t <= cut").groupby("sku").sales.quantile(level).clip(lower=0)
+        errors = np.array([rows.sales - rows[f"p{percent}"], rows.sales - rows.sku.map(own)])
+        learned, fixed = (learned, fixed) + np.maximum(level * errors, (level - 1) * errors).sum(1)
+    return rows.eval("sales < p10").mean(), rows.eval("sales > p90").mean(), learned / fixed
+
+
 @pytest.fixture(scope="module")
 def awkward_forecasts(spark, awkward_dir):
     return frame(forecasting.forecast_demand(spark, awkward_dir))
@@ -68,6 +89,7 @@ def test_models_fit_realistic_series(spark, larger_dir):
     misses = (trained_on.predicted_xgb - trained_on.sales).abs()
     assert (misses <= 0.05 * trained_on.sales.abs() + 0.5).mean() > 0.85
 
+    assert_forest_follows_its_features(rows, panel.query("t <= cut"))
     cells = panel.query("t <= cut").groupby(["sku", "promo_flag", "season"]).sales
     rows = rows.merge(cells.agg(["mean", "size"]).query("size >= 10").reset_index())
     assert (rows.predicted_rf - rows["mean"]).abs().sum() < 0.06 * rows["mean"].sum()
@@ -201,6 +223,8 @@ def test_leaderboard_scores_all_families_on_their_common_weeks(spark, unseen, aw
         rows = rows.merge(predicted[KEY].assign(**{model: predicted.predicted}))
     rows = rows.merge(stated("demand_pattern_classes", awkward_dir))
     actual = frame(backtests.model_leaderboard(spark, awkward_dir))
+    assert actual.query("place == 1").unscored_weeks.sum() == len(unseen) - len(rows) > 0
+    actual = actual[actual.n_weeks > 0]
     assert set(actual.demand_class) == set(rows.demand_class)
     for demand_class, ranked in actual.sort_values("place").groupby("demand_class"):
         weeks = rows[rows.demand_class == demand_class]
@@ -288,3 +312,58 @@ def test_arima_identifies_planted_processes(spark, tmp_path):
     assert list(fits.promo_effect) == [pytest.approx(30, abs=1), 0, 0]
     errors = (rows.predicted - rows.sales).groupby(rows.sku).std()
     assert (errors < 1.1 * shocks[280:].std()).all()
+
+
+def test_short_trends_are_differenced_alike_within_the_given_orders(spark, tmp_path):
+    trend = 10 * np.arange(1, 28) + np.random.default_rng(0).normal(0, 1, 27)
+    folder = write_tables(tmp_path, **series_tables({"26 weeks": trend[:26], "27 weeks": trend}))
+    rows = frame(forecasting.forecast_arima(spark, folder))
+    errors = (rows.predicted - rows.sales).abs().groupby(rows.sku).mean()
+    assert (rows.d > 0).all() and (errors < 3).all()
+    limited = frame(forecasting.forecast_arima(spark, folder, max_order=(0, 1, 0)))
+    assert set(zip(limited.p, limited.d, limited.q)) == {(0, 1, 0)}
+
+
+def test_arima_beats_the_naive_forecast(spark, larger_dir):
+    rows = frame(forecasting.forecast_arima(spark, larger_dir)).merge(panel_of(larger_dir))
+    assert (rows.predicted - rows.sales).abs().sum() < 0.95 * (rows.naive - rows.sales).abs().sum()
+
+
+@pytest.mark.parametrize("n_skus, n_weeks, promoted", [(1, 60, 0), (200, 100, 25), (200, 150, 0)])
+def test_intervals_hold_on_steady_sales_and_in_regimes_never_trained_on(
+    spark, tmp_path, n_skus, n_weeks, promoted
+):
+    rng = np.random.default_rng(0)
+    sales = {str(k): rng.poisson(100, n_weeks).astype(float) for k in range(n_skus)}
+    promos = {sku: (rng.random(promoted) < 0.25).astype(int) for sku in sales}
+    folder = write_tables(tmp_path, **series_tables(sales, promos))
+    rows = frame(forecasting.forecast_intervals(spark, folder))
+    if n_skus == 1:
+        # Three of its 17 weeks exceed even the true p90, so it is judged on many fresh draws.
+        rows = pd.concat([rows] * 1000).assign(sales=rng.poisson(100, 1000 * len(rows)))
+    below, above, relative_loss = interval_scores(rows, panel_of(folder))
+    assert (rows.p90 - rows.p10 > 10).all()
+    assert below <= 0.15 and above <= 0.15 and relative_loss <= 1
+
+
+def test_forests_on_capped_and_rolling_histories_follow_their_features(spark, sample_dir):
+    panel = panel_of(sample_dir)
+    training, features = panel.query("t <= cut"), panel[[*KEY, "promo_flag", "season"]]
+    mean, deviation = (training.groupby("sku").sales.transform(how) for how in ("mean", "std"))
+    capped = training.assign(sales=training.sales.clip(mean - 3 * deviation, mean + 3 * deviation))
+    rows = frame(forecasting.forecast_capped_history(spark, sample_dir)).merge(features)
+    assert_forest_follows_its_features(rows, capped)
+    rows = frame(backtests.rolling_model_backtest(spark, sample_dir)).merge(features)
+    folds = rows[["sku", "fold", "train_rows"]].drop_duplicates().merge(panel)
+    assert_forest_follows_its_features(rows, folds.query("t < train_rows"), ["sku", "fold"])
+
+
+def test_forests_on_whole_histories_follow_their_features(spark, larger_dir):
+    scenarios = frame(forecasting.promo_scenario_forecast(spark, larger_dir))
+    both = enumerate([scenarios.predicted_base, scenarios.predicted_promo])
+    for rows in (
+        pd.concat(scenarios.assign(promo_flag=flag, predicted_rf=values) for flag, values in both),
+        frame(forecasting.forecast_future_weeks(spark, larger_dir)),
+        frame(live.stream_promo_forecasts(spark, larger_dir)),
+    ):
+        assert_forest_follows_its_features(rows, panel_of(larger_dir))

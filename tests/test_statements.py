@@ -1,17 +1,20 @@
 """Exact jobs agree with their SQL statements, and all jobs accept empty and extreme input."""
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from demandkit.plans import sql
 from demandkit.plans.catalog import jobs
 from tests.support import assert_same, stated
 
 STATED_JOBS = [name for name in jobs() if name in sql.stated()]
+COLUMNS = Path(__file__).with_name("job_columns.txt").read_text().splitlines()
 
 
 @pytest.fixture(scope="module")
@@ -50,6 +53,14 @@ def test_job_accepts_empty_tables(results, empty_dir, name, tables):
         assert len(rows) == 0
 
 
+@pytest.mark.parametrize("tables", ["empty_dir"])
+@pytest.mark.parametrize("name", jobs())
+def test_job_returns_its_declared_columns_and_types(results, name, tables):
+    schema = from_arrow_schema(results[name, tables].result().schema, prefer_timestamp_ntz=True)
+    found = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in schema)
+    assert found == dict(line.split(": ") for line in COLUMNS)[name]
+
+
 @pytest.mark.parametrize("tables", ["extreme_dir"])
 @pytest.mark.parametrize("name", jobs())
 def test_overflow_in_one_sku_neither_stops_a_job_nor_reaches_another_sku(results, name, tables):
