@@ -75,4 +75,5 @@ def _exposing(docs: DataFrame, *names: str) -> DataFrame:
 def _restored(rows: DataFrame, docs: DataFrame) -> DataFrame:
     """Undo `_exposing`, which leaves just the columns of `docs`, in their order."""
     hidden = rows.schema["row"].dataType.names
-    return rows.select([F.col("row")[n].alias(n) if n in hidden else F.col(n) for n in docs.columns])
+    columns = (F.col("row")[name] if name in hidden else F.col(name) for name in docs.columns)
+    return rows.select(*columns).toDF(*docs.columns)

@@ -1,4 +1,4 @@
-"""Connected components by randomised contraction (Bögeholz et al., 2020), in joins and groupings."""
+"""Connected components by randomised contraction (Bögeholz et al., 2020), as Spark joins."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

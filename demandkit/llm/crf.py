@@ -19,7 +19,7 @@ _MAX_LOG_ODDS = 100.0
 
 
 def token_features(token: str) -> tuple[str, ...]:
-    """The word's first 0 and 4 to 8 letters and the whole of it, in lower case with its end marked."""
+    """A constant, the word's first 4 to 8 letters and all of it, in lower case with an end mark."""
     word = token.lower() + " "
     return "", word[:4], word[:5], word[:6], word[:7], word[:8], word
 
@@ -38,7 +38,8 @@ class Tagger:
         """Maximise the likelihood of the tags, less `l2` times half the squared weights."""
         numbers: dict[str, int] = {}
         tokens = chain.from_iterable(sequences)
-        features = [[numbers.setdefault(f, len(numbers)) for f in token_features(t)] for t in tokens]
+        named = map(token_features, tokens)
+        features = [[numbers.setdefault(name, len(numbers)) for name in names] for names in named]
         if not features:
             return cls({})
         features, is_toxic = np.array(features), np.fromiter(chain.from_iterable(tags), bool)
@@ -75,7 +76,7 @@ def _token_weight(weights: dict[str, float], token: str) -> float:
 def forward_backward(
     scores: np.ndarray, is_first: np.ndarray, coupling: float
 ) -> tuple[np.ndarray, float, float]:
-    """For chains laid end to end: marginals, expected toxic pairs and the log of the total weight."""
+    """For chains laid end to end: marginals, expected toxic pairs and the log total weight."""
     odds = np.exp(scores.clip(-_MAX_LOG_ODDS, _MAX_LOG_ODDS))
     bonds = np.where(is_first[1:], 1.0, np.exp(np.clip(coupling, -_MAX_LOG_ODDS, _MAX_LOG_ODDS)))
     forward, backward = _sweep(odds, bonds), _sweep(odds[::-1], bonds[::-1])[::-1]

@@ -41,7 +41,7 @@ def mark_copies(
     id comes after all others. If rows tie on the id, as repeated rows do, only one of them is
     kept. A null text equals the empty text.
     """
-    n_tasks = task_count(docs.sparkSession)
+    n_tasks = task_count(docs)
     rows = packed(docs, carry, doc_id=F.col("doc_id"), text=normalised(whole_text()))
     rows = rows.withColumn("fingerprint", fingerprint(F.col("text")).cast("long"))
     repeated = repeated_fingerprints(rows.select("fingerprint"), n_tasks)
@@ -95,7 +95,8 @@ def _build_filters(batches: Iterator[pa.RecordBatch], n_shares: int) -> Iterator
         # Shares take the low bits, which leaves the quotients spread evenly within each.
         fingerprints = fingerprints[np.argsort(fingerprints % n_shares)]
         shares, starts = np.unique(fingerprints % n_shares, return_index=True)
-        filters = [QuotientFilter.of(part).to_bytes() for part in np.split(fingerprints, starts)[1:]]
+        parts = np.split(fingerprints, starts)[1:]
+        filters = [QuotientFilter.of(part).to_bytes() for part in parts]
         columns = [pa.array(shares, pa.int32()), pa.array(filters, pa.binary())]
         return pa.record_batch(columns, ["share", "filter"])
 

@@ -1,4 +1,4 @@
-"""Extracting articles from web pages by deducing each host's template (Arasu and Garcia-Molina, 2003).
+"""Extracting articles by deducing each host's template (Arasu and Garcia-Molina, 2003).
 
 A token is a tag or a block of text at its path in the page. Tokens that occur equally often on
 every page of a host form an equivalence class, and the frequent classes that keep their order and
@@ -70,7 +70,7 @@ def deduce_templates(pages: DataFrame, min_pages: int = 3, min_share: float = 0.
         .agg(F.sort_array(F.collect_list(F.struct("place", "token", "prose"))).alias("members"))
         .where((F.size("members") > 1) & F.exists("members", lambda one: ~is_text(one.token)))
         .groupBy("host")
-        .agg(F.to_json(F.sort_array(F.collect_list(F.struct("pages", "members")))).alias("template"))
+        .agg(F.expr("to_json(sort_array(collect_list(struct(pages, members)))) AS template"))
     )
 
 

@@ -30,7 +30,9 @@ _BLOCKS = FLOW | frozenset(
     "div section article main header footer nav aside menu form fieldset legend dialog details "
     "center table thead tbody tfoot tr td th".split()
 )
-_IGNORED = frozenset("html head body area base col embed img input link meta source track wbr".split())
+_IGNORED = frozenset(
+    "html head body area base col embed img input link meta source track wbr".split()
+)
 _NOT_PROSE = frozenset("template svg select button object video audio canvas".split())
 # Start tags that end an open element of the given kinds.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}}
@@ -39,7 +41,8 @@ _ENDS |= {"th": {"td", "th"}, "tr": {"td", "th", "tr"}} | dict.fromkeys(HEADINGS
 # Tags, roles and words in class names and ids by which sites mark what is not the article.
 _FURNITURE_TAGS = frozenset("nav aside footer menu dialog".split())
 _FURNITURE_ROLES = frozenset(
-    "navigation banner contentinfo complementary search menu menubar dialog alertdialog alert".split()
+    """alert alertdialog banner complementary contentinfo dialog menu menubar navigation
+    search""".split()
 )
 _FURNITURE_WORDS = frozenset(
     """ad ads adsbygoogle advert adverts advertisement advertising aside banner breadcrumb
@@ -132,7 +135,9 @@ class _Reader:
 
     def add_text(self, text: str) -> None:
         if not self.stack[-1].hidden:
-            self.texts.append(unescape(_HUGE_REFERENCE.sub("\ufffd", text)) if "&" in text else text)
+            if "&" in text:
+                text = unescape(_HUGE_REFERENCE.sub("�", text))
+            self.texts.append(text)
             if self.stack[-1].in_link:
                 self.link_chars += len(" ".join(self.texts[-1].split()))
 

@@ -75,7 +75,8 @@ def main_text(page: Page, template: Template) -> str:
     if landmarks[main] and landmarks[main].role == "article":
         region = _article_region(page, landmarks[main], main)
     else:
-        titles = {block for block in wanted if block.element.tag == "h1" and block.token not in valid}
+        varying = (block for block in wanted if block.token not in valid)
+        titles = {block for block in varying if block.element.tag == "h1"}
         region = _unmarked_region(page, main, prose, titles)
     wanted -= _menus(page, main)
     return " ".join(block.text for block in region if block in wanted)
@@ -105,7 +106,8 @@ def prose_by_slot(blocks: Sequence[Block]) -> Counter:
     prose = Counter()
     for block in blocks:
         slot = block.element
-        if slot.tag == "div" and slot.end - slot.start == 1 and slot.parent.parent and not slot.role:
+        is_paragraph = slot.tag == "div" and slot.end - slot.start == 1 and not slot.role
+        if is_paragraph and slot.parent.parent:
             slot = slot.parent
         while slot.tag in FLOW:
             slot = slot.parent
@@ -139,7 +141,8 @@ def _landmarks(page: Page) -> dict[Element, Element | None]:
     for element in page.elements:
         outer = around[element.parent]
         in_article = outer and outer.role == "article"
-        around[element] = element if element.role in ("article", "main") and not in_article else outer
+        is_landmark = element.role in ("article", "main") and not in_article
+        around[element] = element if is_landmark else outer
     return around
 
 
@@ -149,7 +152,8 @@ def _article_region(page: Page, article: Element, main: Element) -> list[Block]:
     for element in page.elements:
         is_response = element.role == "article" and element not in around_main
         nested[element] = is_response or nested[element.parent]
-    return [block for block in page.blocks[article.start : article.end] if not nested[block.element]]
+    blocks = page.blocks[article.start : article.end]
+    return [block for block in blocks if not nested[block.element]]
 
 
 def _unmarked_region(page: Page, main: Element, prose: Counter, titles: set[Block]) -> list[Block]:
@@ -176,7 +180,8 @@ def _menus(page: Page, main: Element) -> set[Block]:
         if (
             end > covered
             and n_links[end] - n_links[start] >= (3 if element.tag == "p" else 2)
-            and link_chars[end] - link_chars[start] >= _MENU_LINK_SHARE * (n_chars[end] - n_chars[start])
+            and link_chars[end] - link_chars[start]
+            >= _MENU_LINK_SHARE * (n_chars[end] - n_chars[start])
             and element not in around_main
         ):
             menus.update(page.blocks[start:end])

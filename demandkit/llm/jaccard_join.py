@@ -102,7 +102,11 @@ def _suspects(sketches: DataFrame) -> DataFrame:
 
 
 def _grouped(
-    rows: DataFrame, suspects: DataFrame, similarity: Similarity, tile_shingles: int, scratch: Scratch
+    rows: DataFrame,
+    suspects: DataFrame,
+    similarity: Similarity,
+    tile_shingles: int,
+    scratch: Scratch,
 ) -> DataFrame:
     """The suspects' rows with their components. Equal texts take part as one node."""
     fetched = scratch.write(
@@ -159,7 +163,7 @@ def _links(
     cells: DataFrame, nodes: DataFrame, similarity: Similarity, tile_shingles: int, scratch: Scratch
 ) -> DataFrame:
     """Rows (one, other) that connect the same nodes as all similar pairs do."""
-    n_tasks = task_count(cells.sparkSession)
+    n_tasks = task_count(nodes)
     load = F.greatest(F.col("n_shingles") / tile_shingles, F.lit(1 / _TEXTS_PER_TILE))
 
     def search(seats: DataFrame) -> DataFrame:
@@ -190,7 +194,7 @@ def _links(
 
 
 def _pair_tiles(members: DataFrame, load: Column, n_tasks: int) -> DataFrame:
-    """Seat a cell's members so that each one that is not attached shares a tile with every other."""
+    """Seat a cell's members so that each one not yet attached shares a tile with every other."""
 
     def n_parts(which: Column) -> Column:
         total = F.zeroifnull(F.sum(F.when(which, F.least(load, F.lit(1)))))
@@ -206,7 +210,8 @@ def _pair_tiles(members: DataFrame, load: Column, n_tasks: int) -> DataFrame:
     pair = F.xxhash64("cell", F.least("part", "partner"), F.greatest("part", "partner"))
     return (
         members.join(splittable(sizes.where(n_loose > 0)), "cell")
-        .select("*", part.alias("part"), F.explode(F.sequence(F.lit(0), last_partner)).alias("partner"))
+        .withColumn("part", part)
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), last_partner)))
         .where("part != partner")
         .withColumn("tile", pair)
     )

@@ -130,7 +130,7 @@ def _cutoffs(keys: DataFrame, budgets: DataFrame) -> DataFrame:
     budget runs out. The logarithm of a key has a density below 1 whatever the weights are, so
     with `bands_per_unit` bands to a unit no band expects more than that fraction of its source.
     """
-    bands_per_unit = 16 * task_count(keys.sparkSession)
+    bands_per_unit = 16 * task_count(keys)
     banded = keys.withColumn("band", F.floor(F.log("key") * bands_per_unit))
 
     def sums_in_order(rows: DataFrame, order: str, *carried: str) -> DataFrame:

@@ -84,7 +84,7 @@ def shard_placement(spark: SparkSession, data_dir: str, n_shards: int = 40) -> D
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of each web page."""
     extracted = html_extraction.extract_text(read_table(spark, data_dir, "pages"))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""A counting quotient filter (Pandey et al., 2017) over whole 64-bit fingerprints, built in bulk."""
+"""A counting quotient filter (Pandey et al., 2017) of whole 64-bit fingerprints, built in bulk."""
 
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -77,7 +77,8 @@ class QuotientFilter:
         starts = np.maximum.accumulate(quotients - packed_starts) + packed_starts
         lasts = starts + widths - 1
         n_slots = max(1 << quotient_bits, lasts.max(initial=0) + 1)
-        (occupied, run_ends, is_count), slots = np.zeros((3, n_slots), bool), np.zeros(n_slots, "u8")
+        occupied, run_ends, is_count = np.zeros((3, n_slots), bool)
+        slots = np.zeros(n_slots, np.uint64)
         occupied[quotients] = True
         run_ends[lasts[np.diff(quotients, append=-1) != 0]] = True
         slots[lasts], is_count[lasts] = counts, counts > 1

@@ -40,7 +40,7 @@ class Shard:
 def regular_layout(
     n_shards: int, regions: int = 3, racks_per_region: int = 4, shards_per_rack: int = 4
 ) -> list[Shard]:
-    """An even tree whose first `n_shards` places, dealt across regions and racks, are in service."""
+    """An even tree with its first `n_shards` places, dealt across regions and racks, in service."""
     places = regions * racks_per_region * shards_per_rack
     if not 0 < n_shards <= places:
         raise ValueError(f"this tree has room for 1 to {places} shards, not {n_shards}")
@@ -99,7 +99,7 @@ def assign_shards(
 
     No task sorts a whole shard. Ranges of the hash are numbered apart and offset by their counts.
     """
-    range_bits = math.ceil(math.log2(16 * task_count(rows.sparkSession)))
+    range_bits = math.ceil(math.log2(16 * task_count(rows)))
     identity = F.struct(key, *tie_break)
     draw = F.xxhash64(F.lit(seed), identity)
     placed = packed(
@@ -120,10 +120,8 @@ def assign_shards(
 
 def write_shards(assigned: DataFrame, path: str, rows_per_file: int = 100_000) -> None:
     """Write the result of `assign_shards` to a new folder, as shard=<n>/part=<k> in slot order."""
-    parts = packed(
-        assigned, shard=F.col("shard"), part=F.floor(F.col("slot") / rows_per_file)
-    ).repartition("shard", "part")
-    ordered = unpacked(parts, "shard", "part").sortWithinPartitions("shard", "part", "slot")
+    parts = assigned.withColumn("part", F.floor(F.col("slot") / rows_per_file))
+    ordered = parts.repartition("shard", "part").sortWithinPartitions("shard", "part", "slot")
     ordered.write.partitionBy("shard", "part").parquet(path)
 
 

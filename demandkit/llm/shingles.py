@@ -12,7 +12,7 @@ _SPARE_GROUPS = 1.25
 
 @dataclass(frozen=True)
 class Similarity:
-    """Two texts are similar if their sets of `width`-word shingles share `percent` of their union."""
+    """Texts are similar if their sets of `width`-word shingles share `percent` of their union."""
 
     width: int = 5
     percent: int = 80

@@ -60,7 +60,9 @@ class _Groups:
         self.end[old[shrunk]], self.ending_at[new[shrunk]] = new[shrunk], old[shrunk]
         self._found(new, suffixes[order], starts, sizes)
 
-    def _found(self, groups: np.ndarray, members: np.ndarray, starts: np.ndarray, sizes: np.ndarray):
+    def _found(
+        self, groups: np.ndarray, members: np.ndarray, starts: np.ndarray, sizes: np.ndarray
+    ) -> None:
         self.of[members] = groups.repeat(sizes)
         self.end[groups], self.ending_at[groups + sizes] = groups + sizes, groups
         self._list_start[groups], self._list_size[groups] = self._n_listed + starts, sizes
@@ -85,7 +87,9 @@ def suffix_arrays(data: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return (in_slot[:-1] - text_of - 1)[symbols > 0]
 
 
-def _lyndon_groups(symbols: np.ndarray, text_of: np.ndarray, lengths: np.ndarray) -> Iterator[_Step]:
+def _lyndon_groups(
+    symbols: np.ndarray, text_of: np.ndarray, lengths: np.ndarray
+) -> Iterator[_Step]:
     """Finish each text's highest group, and append its prefix to those of the suffixes before it.
 
     The unfinished suffixes form a linked list, and each one's prefix reaches up to the next one.

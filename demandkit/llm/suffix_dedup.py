@@ -120,7 +120,7 @@ def _cut(pieces: DataFrame, routes: DataFrame, window: int) -> DataFrame:
 
 
 def _earliest(segments: DataFrame) -> DataFrame:
-    """One of each set of identical segments, so that a hot passage shrinks before it is shuffled."""
+    """One of each set of identical segments, so that a hot passage shrinks before its shuffle."""
     earliest = segments.groupBy("cell", "data").agg(F.min(F.struct(*_PLACE)).alias("place"))
     return earliest.select("cell", "place.*", "data")
 
@@ -133,7 +133,7 @@ def _search(segments: DataFrame, window: int, tile_bytes: int, scratch: Scratch)
     return (
         segments.join(crowded, "cell", "left")
         .select(tile.alias("tile"), F.isnotnull("n_tiles").alias("is_partial"), *_PLACE, "data")
-        .repartition(task_count(segments.sparkSession), "tile")
+        .repartition(task_count(segments), "tile")
         .sortWithinPartitions("is_partial", "tile", *_PLACE)
         .mapInArrow(search, repeat_search.FINDING_SCHEMA)
     )

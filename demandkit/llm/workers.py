@@ -87,7 +87,9 @@ def text_function(returns: str) -> Callable:
     return decorate
 
 
-def whole_tiles(batches: Iterator[pa.RecordBatch], payload: str, n_bytes: int) -> Iterator[pa.Table]:
+def whole_tiles(
+    batches: Iterator[pa.RecordBatch], payload: str, n_bytes: int
+) -> Iterator[pa.Table]:
     """Regroup rows that are sorted by `tile` into tables of whole tiles and about `n_bytes`."""
     held = None
     for batch in batches:

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -19,7 +20,9 @@ BYTES = {bytes([byte]): byte for byte in range(256)}
 
 def library(codec):
     ranks = codec.transducer.rules.ranks
-    return tiktoken.Encoding("t", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(
+        "test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
 
 
 def unpack(ids):
@@ -28,8 +31,8 @@ def unpack(ids):
 
 def merge_by_rank(data, ranks):
     parts = [bytes([byte]) for byte in data]
-    while pairs := [(ranks[a + b], k) for k, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in ranks]:
-        at = min(pairs)[1]
+    while merges := [a + b for a, b in pairwise(parts) if a + b in ranks]:
+        at = [a + b for a, b in pairwise(parts)].index(min(merges, key=ranks.get))
         parts[at : at + 2] = [parts[at] + parts[at + 1]]
     return [ranks[part] for part in parts]
 

@@ -33,7 +33,8 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark):
 
 
 def test_an_empty_table_stays_empty(spark):
-    assert not any(table.count() for _, table in through_stages(spark, documents(spark, [], source=[])))
+    tables = through_stages(spark, documents(spark, [], source=[]))
+    assert not any(table.count() for _, table in tables)
 
 
 def test_the_tokens_decode_to_lines_of_distinct_documents(spark, sample_dir):

@@ -46,7 +46,8 @@ def test_each_line_rule(spark):
         "BUY!! NOW!! CHEAP!!": "punctuation",
     }
     lines = documents(spark, list(verdicts))
-    assert dict(lines.select("text", broken_rule(F.col("text"), QualityRules())).collect()) == verdicts
+    judged = lines.select("text", broken_rule(F.col("text"), QualityRules()))
+    assert dict(judged.collect()) == verdicts
 
 
 def test_failed_lines_go_and_gutted_documents_are_rejected(spark):
@@ -73,7 +74,8 @@ def test_figures_of_odd_long_and_repetitive_rows(spark):
     ids = [*range(len(texts) - 2), None, None]
     cleaned = clean_documents(documents(spark, texts, ids, KEPT=texts, figures=ids))
     assert cleaned.columns[:3] == ["doc_id", "text", "figures"]
-    assert [row[1:] for row in by_id(cleaned.select("doc_id", *FIGURES))] == list(map(figures, texts))
+    found = [row[1:] for row in by_id(cleaned.select("doc_id", *FIGURES))]
+    assert found == list(map(figures, texts))
     assert [row.text for row in cleaned.where("kept").collect()] == [long_text]
     assert clean_documents(documents(spark, [])).collect() == []
 
@@ -83,6 +85,7 @@ def test_verdicts_of_the_whole_table_agree_with_its_labels(spark, larger_dir):
     assert is_native(result) and "Exchange" not in plan_of(result)
     rows, docs = by_id(result), by_id(queries.read_table(spark, larger_dir))
     assert [row[1:7] for row in rows] == [figures(doc.text) for doc in docs]
-    labels = dict(queries.read_table(spark, larger_dir, "labels").select("doc_id", "quality").collect())
-    judged = [row.kept == labels[row.doc_id] for row in rows if row.doc_id in labels and row.n_words >= 20]
+    labels = {r.doc_id: r.quality for r in by_id(queries.read_table(spark, larger_dir, "labels"))}
+    long_enough = (row for row in rows if row.doc_id in labels and row.n_words >= 20)
+    judged = [row.kept == labels[row.doc_id] for row in long_enough]
     assert sum(judged) >= 0.97 * len(judged)

@@ -70,7 +70,8 @@ def test_odd_long_and_repeated_rows(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "layout", [[], [Shard(0, 0, 0, 0)], [Shard(0, 0, 0), Shard(0, 1, 0)], [Shard(0, 0, 0, 1, False)]]
+    "layout",
+    [[], [Shard(0, 0, 0, 0)], [Shard(0, 0, 0), Shard(0, 1, 0)], [Shard(0, 0, 0, 1, False)]],
 )
 def test_unusable_layouts_are_refused(spark, layout):
     with pytest.raises(ValueError):

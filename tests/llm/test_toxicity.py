@@ -29,7 +29,9 @@ def insulting(seed):
 
 
 @settings(max_examples=200, deadline=None)
-@given(st.lists(st.tuples(st.floats(-9, 9), st.booleans()), min_size=1, max_size=8), st.floats(-6, 6))
+@given(
+    st.lists(st.tuples(st.floats(-9, 9), st.booleans()), min_size=1, max_size=8), st.floats(-6, 6)
+)
 def test_forward_backward_equals_the_sum_over_all_taggings(tokens, coupling):
     scores, is_first = map(np.array, zip(*tokens))
     taggings = np.array(list(product([0, 1], repeat=len(scores))))
@@ -47,16 +49,18 @@ def test_the_chain_tags_a_word_that_is_only_toxic_beside_an_insult():
         phrase = ["utter", "grubnik"] if seed % 3 == 0 else ["utter"]
         sequences.append([*words(4, seed), *phrase, *words(4, -seed)])
         tags.append([False] * 4 + [seed % 3 == 0] * len(phrase) + [False] * 4)
-    marginals = Tagger.fit(sequences, tags).marginals([["ka", "utter", "grubnik", "lo", "utter", "mi"]])
+    marginals = Tagger.fit(sequences, tags).marginals(["ka utter grubnik lo utter mi".split()])
     assert (marginals > 0.5).tolist() == [False, True, True, False, False, False]
 
 
 def test_spans_and_scores_of_odd_long_and_repeated_rows(spark):
     texts = [insulting(k) if k % 5 == 0 else prose(60, k) for k in range(300)] + ODD_TEXTS
-    rows = [(k, int(k % 5 == 0)) for k in range(len(texts))] + [(None, 1), (1, None), (5, 0), (999, 1)]
+    rows = [(k, int(k % 5 == 0)) for k in range(len(texts))]
+    rows += [(None, 1), (1, None), (5, 0), (999, 1)]
     model = train(documents(spark, texts), spark.createDataFrame(rows, "doc_id long, toxic int"))
     long_text = prose(100_000, 999)
-    unseen = [*ODD_TEXTS, long_text, long_text + " Fleemp", "🙂 ön Grubnik, zorbish ka", "zorbish", "zorbish"]
+    unseen = [*ODD_TEXTS, long_text, long_text + " Fleemp", "🙂 ön Grubnik, zorbish ka"]
+    unseen += ["zorbish", "zorbish"]
     ids = [*range(len(unseen) - 2), None, None]
     scored = by_id(tag_documents(documents(spark, unseen, ids, score=unseen, tags=ids), model))
     assert [row.score >= 0.5 for row in scored] == [False] * 7 + [True] * 4
@@ -75,7 +79,7 @@ def test_accuracy_on_the_held_out_fifth(spark, larger_dir):
     # The smaller tables hold out only a handful of toxic documents.
     data_dir = str(Path(larger_dir).with_name("sf0.1"))
     rows = by_id(queries.toxicity_scores(spark, data_dir))
-    assert [row.held_out for row in rows] == [zlib.crc32(b"%d" % k) % 5 == 0 for k in range(len(rows))]
+    assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in rows)
     labels = dict(queries.read_table(spark, data_dir, "labels").select("doc_id", "toxic").collect())
     outcomes = [(labels[r.doc_id], r.predicted) for r in rows if r.held_out and r.doc_id in labels]
     hits, misses, false_alarms = map(outcomes.count, [(1, 1), (1, 0), (0, 1)])
