@@ -1,6 +1,7 @@
 """Byte-level BPE: texts to token ids and back. Both directions are maps without a shuffle."""
 
 import base64
+import functools
 from collections.abc import Iterable, Iterator, Sequence
 from pathlib import Path
 
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from demandkit.functions.batches import as_lists, batch_function, each_series
 from demandkit.llm.bpe_machines import ID_BYTES, Decoder, MergeRules, Transducer
 from demandkit.llm.columns import packed, unpacked, whole_text
-from demandkit.llm.workers import Memo, share
+from demandkit.llm.workers import Memo, share, text_function
 
 # The usual split of byte-level vocabularies: contractions, letters, digits, signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -32,7 +33,7 @@ class BytePairCodec:
         if self.pattern.groups:
             raise ValueError("write the pattern's groups as (?:...), so that they don't capture")
         self.transducer, self.decoder = Transducer(MergeRules(ranks)), Decoder(ranks)
-        self._known_pieces = Memo(self._encode_piece, limit=400_000)
+        self._known_pieces = Memo(functools.partial(_encode_piece, self.transducer), 600_000)
 
     @classmethod
     def from_file(cls, path: str, pattern: str = SPLIT_PATTERN) -> "BytePairCodec":
@@ -57,9 +58,6 @@ class BytePairCodec:
         steps = (ids[at : at + _IDS_PER_STEP] for at in range(0, len(ids), _IDS_PER_STEP))
         return "".join(self.decode_stream(steps))
 
-    def _encode_piece(self, piece: str) -> bytes:
-        return self.transducer.encode(piece.encode())
-
 
 def encode(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
     """Add token_ids, the ids of the whole text, replacing any column of that name.
@@ -90,7 +88,11 @@ def round_trip(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
     return unpacked(trips.select("row", "trip.*"), "packed_ids", "decoded")
 
 
-@batch_function("array<int>")
+def _encode_piece(transducer: Transducer, piece: str) -> bytes:
+    return transducer.encode(piece.encode())
+
+
+@text_function("array<int>")
 def _encode(texts: pa.Array, codec: Broadcast) -> pa.Array:
     ids, counts = bytearray(), []
     for text in texts:
@@ -106,7 +108,7 @@ def _decode(ids: pa.Array, codec: Broadcast) -> pa.Array:
     return pa.array(map(codec.value.decode, each_series(filled)), pa.string())
 
 
-@batch_function("packed_ids binary, decoded string")
+@text_function("packed_ids binary, decoded string")
 def _round_trip(texts: pa.Array, codec: Broadcast) -> pa.Array:
     ids = pa.array((codec.value.encode(text.as_py()) for text in texts), pa.binary())
     decoded = (codec.value.decode(np.frombuffer(row.as_py(), "<u4")) for row in ids)

@@ -5,6 +5,7 @@ is the encoding of its bytes exactly if every two neighbours in it are the encod
 the merges can be run from left to right, as a transducer that guesses where the next token ends.
 """
 
+import marshal
 import struct
 
 import numpy as np
@@ -72,8 +73,9 @@ class Transducer:
         self.ids = {token: struct.pack("<I", rank) for token, rank in rules.ranks.items()}
         self._tokens = {packed: token for token, packed in self.ids.items()}
         self._unfinished = {token[:end] for token in rules.parts for end in range(1, len(token))}
-        self._states: list[tuple[Guess, ...]] = []
-        self._numbers: dict[tuple[Guess, ...], int] = {}
+        # Each state's guesses, serialised to a fifth of their size, and the ids that it owes.
+        self._states: list[tuple[bytes, bytes]] = []
+        self._numbers: dict[bytes, int] = {}
         self._arcs: dict[int, tuple[int, bytes]] = {}
         self._forget()
 
@@ -94,11 +96,11 @@ class Transducer:
 
     def flush(self, state: int) -> bytes:
         """The ids that a state still owes if the piece ends here."""
-        return self._states[state][-1][0]
+        return self._states[state][1]
 
     def _add_arc(self, state: int, byte: int) -> tuple[int, bytes]:
         guesses, letter = [], bytes([byte])
-        for finished, begun in self._states[state]:
+        for finished, begun in marshal.loads(self._states[state][0]):
             grown, last = begun + letter, self._tokens.get(finished[-ID_BYTES:])
             if grown in self._unfinished:
                 guesses.append((finished, grown))
@@ -117,9 +119,11 @@ class Transducer:
         return arc
 
     def _number(self, guesses: tuple[Guess, ...]) -> int:
-        number = self._numbers.setdefault(guesses, len(self._states))
+        # Format 2 is the last in which equal values always give equal bytes.
+        name = marshal.dumps(guesses, 2)
+        number = self._numbers.setdefault(name, len(self._states))
         if number == len(self._states):
-            self._states.append(guesses)
+            self._states.append((name, guesses[-1][0]))
         return number
 
     def _forget(self) -> None:
