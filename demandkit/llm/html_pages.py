@@ -45,12 +45,15 @@ _FURNITURE_ROLES = frozenset(
     search""".split()
 )
 _FURNITURE_WORDS = frozenset(
-    """ad ads adsbygoogle advert adverts advertisement advertising aside banner breadcrumb
-    breadcrumbs comment comments consent cookie cookies copyright discussion foot footer gdpr login
-    masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo related
-    replies reply share sharing side sidebar signup social sponsor sponsored subscribe toolbar
-    topbar widget""".split()
+    """ad ads adsbygoogle advert advertisement advertising adverts aside banner breadcrumb
+    breadcrumbs comment commentlist comments consent cookie cookies copyright disclaimer discussion
+    disqus feedback foot footer gdpr login masthead menu modal nav navbar navigation newsletter
+    notice pager pagination popup promo recommended related replies reply respond responses share
+    sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar trending
+    widget""".split()
 )
+# Class names that give an element's state or topic, and not its kind.
+_STATE_OR_TOPIC = re.compile(r"(?<!\S)(?:has|with|without|no|tag|category)[-_]\S*")
 _TELLING_TAGS = _FURNITURE_TAGS | _NOT_PROSE | {"main", "form", "header", "article"}
 
 
@@ -216,7 +219,8 @@ def _describe(tag: str, attributes: str) -> tuple[str, str, bool]:
         return "", "", False
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     names = f"{values.get('class', '')} {values.get('id', '')}"
-    words, role = {part.lower() for part in _NAME_PART.findall(names)}, values.get("role")
+    words = {part.lower() for part in _NAME_PART.findall(_STATE_OR_TOPIC.sub("", names))}
+    role = values.get("role")
     hidden = (
         tag in _NOT_PROSE
         or "hidden" in values

@@ -1,7 +1,7 @@
 """Laying a host's template over one page, and picking the article out of the slots that remain."""
 
 from collections import Counter, defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import accumulate
 
 from demandkit.llm.html_pages import FLOW, HEADINGS, Block, Element, Page
@@ -51,29 +51,28 @@ class Template:
 
 def main_text(page: Page, template: Template) -> str:
     """The article's blocks in page order, joined by spaces."""
-    valid, furniture = template.valid_tokens(page), furniture_of(page)
+    valid, furniture, landmarks = template.valid_tokens(page), furniture_of(page), _landmarks(page)
     content = [block for block in page.blocks if not furniture[block.element]]
     fixed = _fixed_wording(content, template, valid)
-    filled = [block for block in content if block not in fixed]
-    headlines = [
-        block
-        for block in page.blocks
-        if block.element.tag in HEADINGS and furniture[block.element] == "header"
-    ]
-    prose = prose_by_slot(filled)
+    prose = prose_by_slot(block for block in content if block not in fixed)
+    fixed_prose = prose_by_slot(fixed)
     if not prose:
         return ""
-    landmarks = _landmarks(page)
 
     def standing(slot: Element) -> tuple:
-        role = landmarks[slot].role if landmarks[slot] else ""
-        usual = template.mean_prose[slot.token] if slot.token in valid else prose[slot]
+        role, usual = landmarks[slot].role if landmarks[slot] else "", prose[slot]
+        if slot.token in valid:
+            usual = template.mean_prose[slot.token] - fixed_prose[slot]
         return role == "article", role == "main", usual, prose[slot]
 
     main = max(prose, key=standing)
-    wanted = {*filled, *headlines}
-    if landmarks[main] and landmarks[main].role == "article":
-        region = _article_region(page, landmarks[main], main)
+    # However often a site repeats one of the article's own paragraphs, it stays part of it.
+    own = _plain_parts(page, landmarks[main] or main, main) if fixed else ()
+    wanted = {block for block in content if block not in fixed or block.element in own}
+    headers = (block for block in page.blocks if furniture[block.element] == "header")
+    wanted.update(block for block in headers if block.element.tag in HEADINGS)
+    if landmarks[main]:
+        region = _marked_region(page, landmarks[main], main)
     else:
         varying = (block for block in wanted if block.token not in valid)
         titles = {block for block in varying if block.element.tag == "h1"}
@@ -85,23 +84,28 @@ def main_text(page: Page, template: Template) -> str:
 def furniture_of(page: Page) -> dict[Element, str]:
     """For each element, whether it lies in furniture, only in a header, or (empty) in neither.
 
-    A suspect name, such as has-sidebar, doesn't count on what wraps the page's main part.
+    A suspect name, such as sidebar-left, doesn't count on what wraps the page's main part.
     """
     n_chars = _running(len(block.text) - block.link_chars for block in page.blocks)
     n_titles = _running(block.element.tag == "h1" for block in page.blocks)
-    main = next((element for element in page.elements if element.role == "main"), None)
-    wrappers, verdicts = set(_lineage(main)), {None: ""}
+
+    def has_title(element: Element) -> bool:
+        return n_titles[element.end] > n_titles[element.start]
+
+    marked = (e for e in page.elements if e.role == "main" or e.tag == "article" and has_title(e))
+    wrappers, verdicts = set(_lineage(next(marked, None))), {None: ""}
     for element in page.elements:
         role, start, end = element.role, element.start, element.end
         if role == "suspect" and element not in wrappers:
             holds_most = end - start > 1 and 2 * (n_chars[end] - n_chars[start]) > n_chars[-1]
-            role = "" if holds_most and n_titles[end] > n_titles[start] else "furniture"
+            is_spared = has_title(element) and (holds_most or element.tag == "article")
+            role = "" if is_spared else "furniture"
         found = (role, verdicts[element.parent])
         verdicts[element] = next((kind for kind in ("furniture", "header") if kind in found), "")
     return verdicts
 
 
-def prose_by_slot(blocks: Sequence[Block]) -> Counter:
+def prose_by_slot(blocks: Iterable[Block]) -> Counter:
     """Characters outside links, by the element whose paragraphs they are."""
     prose = Counter()
     for block in blocks:
@@ -146,13 +150,22 @@ def _landmarks(page: Page) -> dict[Element, Element | None]:
     return around
 
 
-def _article_region(page: Page, article: Element, main: Element) -> list[Block]:
-    """An article's blocks, less the articles within it, which are responses to it."""
+def _plain_parts(page: Page, *wholes: Element) -> set[Element]:
+    """The `wholes`, and what lies in them without any named element on the way."""
+    parts = set(wholes)
+    for element in page.elements:
+        if element.parent in parts and element.parent.parent and not element.name:
+            parts.add(element)
+    return parts
+
+
+def _marked_region(page: Page, landmark: Element, main: Element) -> list[Block]:
+    """A landmark's blocks, less the further articles within it, which are responses."""
     around_main, nested = set(_lineage(main)), {None: False}
     for element in page.elements:
         is_response = element.role == "article" and element not in around_main
         nested[element] = is_response or nested[element.parent]
-    blocks = page.blocks[article.start : article.end]
+    blocks = page.blocks[landmark.start : landmark.end]
     return [block for block in blocks if not nested[block.element]]
 
 
@@ -189,11 +202,11 @@ def _menus(page: Page, main: Element) -> set[Block]:
     return menus
 
 
-def _lineage(element: Element | None):
+def _lineage(element: Element | None) -> Iterator[Element]:
     while element:
         yield element
         element = element.parent
 
 
-def _running(values) -> list[int]:
+def _running(values: Iterable[int]) -> list[int]:
     return list(accumulate(values, initial=0))

@@ -6,7 +6,6 @@ The insults here are made-up words.
 import random
 import zlib
 from itertools import product
-from pathlib import Path
 
 import numpy as np
 import pytest
@@ -75,9 +74,9 @@ def test_empty_tables(spark):
     assert tag_documents(documents(spark, ["grubnik"]), model).first().score < 0.05
 
 
-def test_accuracy_on_the_held_out_fifth(spark, larger_dir):
+def test_accuracy_on_the_held_out_fifth(spark, data_root):
     # The smaller tables hold out only a handful of toxic documents.
-    data_dir = str(Path(larger_dir).with_name("sf0.1"))
+    data_dir = f"{data_root}/sf0.1"
     rows = by_id(queries.toxicity_scores(spark, data_dir))
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in rows)
     labels = dict(queries.read_table(spark, data_dir, "labels").select("doc_id", "toxic").collect())
