@@ -59,14 +59,15 @@ class BytePairCodec:
         return "".join(self.decode_stream(steps))
 
 
-def encode(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
+def encode(docs: DataFrame, codec: BytePairCodec, verify: bool = False) -> DataFrame:
     """Add token_ids, the ids of the whole text, replacing any column of that name.
 
     A null or empty text gives no ids, and bytes that are not UTF-8 are read as U+FFFD. Every row
     is encoded on its own, so repeated rows stay repeated and other columns may hold anything.
+    With `verify` the ids are decoded again, and the job fails unless the text comes back.
     """
-    shared = share(docs.sparkSession, codec)
-    return docs.withColumn("token_ids", _encode(F.make_valid_utf8(whole_text()), codec=shared))
+    text, shared = F.make_valid_utf8(whole_text()), share(docs.sparkSession, codec)
+    return docs.withColumn("token_ids", _encode(text, codec=shared, verify=verify))
 
 
 def decode(tokens: DataFrame, codec: BytePairCodec) -> DataFrame:
@@ -93,10 +94,12 @@ def _encode_piece(transducer: Transducer, piece: str) -> bytes:
 
 
 @text_function("array<int>")
-def _encode(texts: pa.Array, codec: Broadcast) -> pa.Array:
+def _encode(texts: pa.Array, codec: Broadcast, verify: bool) -> pa.Array:
     ids, counts = bytearray(), []
-    for text in texts:
-        encoded = codec.value.encode(text.as_py())
+    for text in texts.to_pylist():
+        encoded = codec.value.encode(text)
+        if verify and codec.value.decode(np.frombuffer(encoded, "<u4")) != text:
+            raise ValueError("a text did not decode to itself; does the pattern skip characters?")
         ids += encoded
         counts.append(len(encoded) // ID_BYTES)
     return as_lists(np.frombuffer(ids, "<i4"), counts)

@@ -9,6 +9,7 @@ import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 
 from demandkit.llm import bpe, queries
 from demandkit.llm.bpe_machines import MergeRules, Transducer
@@ -114,6 +115,12 @@ def test_odd_long_and_repeated_rows(spark, codec, expected):
     assert bpe.decode(bpe.encode(documents(spark, []), codec), codec).collect() == []
 
 
+def test_verifying_catches_a_pattern_that_loses_text(spark):
+    lossy = bpe.BytePairCodec(BYTES, pattern=r"\w+")
+    with pytest.raises(PythonException, match="did not decode to itself"):
+        bpe.encode(documents(spark, ["two words"]), lossy, verify=True).collect()
+
+
 def test_null_and_unknown_ids(spark, codec):
     rows = [(0, None), (1, [64, None, -5, 10**6, 65])]
     tokens = spark.createDataFrame(rows, "doc_id long, token_ids array<int>")
