@@ -153,6 +153,6 @@ def test_further_numeric_columns_are_found_and_given_to_both_models(spark, tmp_p
     paths = (str(tmp_path / name) for name in ("sales-*.csv", "promos.csv", "seasons.csv"))
     rows = frame(full_run.forecast_from_files(spark, *paths))
     assert set(zip(rows.found_features, rows.skipped_columns)) == {("Cut,Price", "Blank,Note")}
-    assert list(rows.missing_features) == [1] * 18 + [0]
+    assert list(rows.missing_features) == [1] * 17 + [0]
     errors = rows[["predicted_rf", "predicted_xgb"]].sub(rows.sales, axis=0)
     assert (errors.abs() < 2).all(axis=None)

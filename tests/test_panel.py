@@ -12,7 +12,7 @@ from demandkit.operators.differences import differenced
 from demandkit.operators.features import with_split
 from demandkit.operators.ordering import scan_in_order
 from demandkit.operators.panel import select_series
-from demandkit.plans import diagnostics, inputs, preparation, quality
+from demandkit.plans import diagnostics, inputs, live, preparation, quality
 from demandkit.sources.runs import Run
 from demandkit.sources.tables import SchemaError
 from tests.support import assert_same, frame, numbered, series_tables, write_tables
