@@ -54,8 +54,9 @@ def demand_run_from_files(
     The models get all further numeric columns, or else the `features`, each named as feed:header
     like 'sales:Price'. They are stored as extra_0, extra_1 and so on.
     """
+    named = None if features is None else _with_features(features)
     files = _open_files(spark, sales, promos, seasons)
-    feeds = _with_features(_further_columns(spark, files)[0] if features is None else features)
+    feeds = named or _with_features(_further_columns(spark, files)[0])
     return _run(spark, feeds, lambda feed: files[feed.name].parse(feed), output_dir, train_percent)
 
 
