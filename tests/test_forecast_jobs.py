@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from demandkit.operators.evaluation import rank_models
 from demandkit.plans import backtests, forecasting, live
 from demandkit.sources.runs import Run
 from tests.support import assert_same, frame, series_tables, stated, write_tables
@@ -223,7 +224,7 @@ def test_leaderboard_scores_all_families_on_their_common_weeks(spark, unseen, aw
         rows = rows.merge(predicted[KEY].assign(**{model: predicted.predicted}))
     rows = rows.merge(stated("demand_pattern_classes", awkward_dir))
     actual = frame(backtests.model_leaderboard(spark, awkward_dir))
-    assert actual.query("place == 1").unscored_weeks.sum() == len(unseen) - len(rows) > 0
+    assert actual.query("place == 1").unscored_weeks.sum() == len(unseen) - len(rows)
     actual = actual[actual.n_weeks > 0]
     assert set(actual.demand_class) == set(rows.demand_class)
     for demand_class, ranked in actual.sort_values("place").groupby("demand_class"):
@@ -234,6 +235,14 @@ def test_leaderboard_scores_all_families_on_their_common_weeks(spark, unseen, aw
         np.testing.assert_allclose(ranked.bias, errors.mean(), atol=1e-9)
 
 
+def test_weeks_that_a_model_skips_are_counted_and_scored_for_none(spark):
+    weeks = [("x", 1.0, 2.0, 4.0), ("x", 1.0, 90.0, None), ("y", 1.0, None, 1.0)]
+    forecasts = spark.createDataFrame(weeks, "kind string, sales double, a double, b double")
+    ranked = rank_models(forecasts, ["a", "b"], "kind").where("model = 'a'")
+    found = ranked.select("kind", "n_weeks", "unscored_weeks", "mae").collect()
+    assert sorted(found) == [("x", 1, 1, 1.0), ("y", 0, 1, None)]
+
+
 def test_rolling_backtest_never_trains_on_its_fold(spark, tmp_path):
     sales = {"step": [10.0] * 34 + [50.0] * 26, "young": [3.0] * 14, "too young": [3.0] * 13}
     folder = write_tables(tmp_path, **series_tables(sales))
