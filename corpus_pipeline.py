@@ -42,7 +42,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each row's text by token_ids that decode to it, and n_tokens. Null has none."""
-    encoded = bpe.encode(docs, queries.standard_codec(), verify=True
+    encoded = bpe.encode(docs, queries.standard_codec(), verify=True)
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long")).drop("text")
 
 
