@@ -136,11 +136,11 @@ def _cells(nodes: DataFrame, scratch: Scratch) -> DataFrame:
     All signatures with the same leader make one cell, so a node lies in few. The leader is the
     node whose signatures are the commonest, as it is the likeliest to link with all the others.
     """
-    postings = nodes.select(
-        "node", "n_shingles", "n_needed", F.explode("lists").alias("list")
-    ).select(
-        "node", "n_shingles", "n_needed", F.size("list").alias("n_groups"),
-        F.explode("list").alias("signature"),
+    postings = (
+        nodes.select("node", "n_shingles", "n_needed", F.explode("lists").alias("list"))
+        .withColumn("n_groups", F.size("list"))
+        .withColumn("signature", F.explode("list"))
+        .drop("list")
     )
     frequencies = scratch.write(postings.groupBy("signature").count().where("count > 1"))
     own = Window.partitionBy("node", "n_groups")

@@ -2,6 +2,7 @@
 
 import math
 import re
+from collections.abc import Iterator
 
 import ahocorasick
 import pyarrow as pa
@@ -67,8 +68,11 @@ class _Viterbi:
 
     def count(self, text: str) -> int:
         best, counts = [0.0] + [-math.inf] * len(text), [0] * (len(text) + 1)
-        ends_unknown = set()
-        for last, (length, score) in self._matches(text):
+        # Matches come by their last position, and the longest first.
+        matches, ends_unknown = self.matcher.iter(text), set()
+        if not self._alphabet.issuperset(text):
+            matches = self._with_unknown(matches, text)
+        for last, (length, score) in matches:
             end = last + 1
             if length:
                 if (total := best[end - length] + score) > best[end]:
@@ -79,14 +83,14 @@ class _Viterbi:
                 ends_unknown.add(end)
         return counts[-1]
 
-    def _matches(self, text: str):
-        """Pieces by their last position, longest first. Length 0 marks an unknown character."""
-        matches = self.matcher.iter(text)
-        if self._alphabet.issuperset(text):
-            return matches
-        strange = (at for at, letter in enumerate(text) if letter not in self._alphabet)
-        unknown = [(at, (0, self.unknown_score)) for at in strange]
-        return sorted([*matches, *unknown], key=lambda match: match[0])
+    def _with_unknown(self, matches: Iterator[tuple], text: str) -> Iterator[tuple]:
+        """Put a match of length 0 for each unknown character after the pieces that end there."""
+        unknown = [at for at in reversed(range(len(text))) if text[at] not in self._alphabet]
+        for match in matches:
+            while unknown and unknown[-1] < match[0]:
+                yield unknown.pop(), (0, self.unknown_score)
+            yield match
+        yield from ((at, (0, self.unknown_score)) for at in reversed(unknown))
 
 
 def count_tokens(docs: DataFrame, counter: UnigramCounter) -> DataFrame:

@@ -47,8 +47,9 @@ class ToxicityModel(NamedTuple):
 def train(docs: DataFrame, labels: DataFrame, max_documents: int = 3_000) -> ToxicityModel:
     """Fit a model to `labels` (doc_id, toxic), on at most `max_documents` of each label.
 
-    The sample is the same on every run. Null ids and labels are ignored, and an id that has both
-    labels is toxic. Without both kinds of document, no token is tagged as toxic.
+    The sample is the same on every run. Null ids and labels are ignored. An id that has both
+    labels is toxic, and of its several texts the first in order is used. Without both kinds of
+    document, no token is tagged as toxic.
     """
     known = labels.select("doc_id", (F.col("toxic").cast("int") > 0).alias("toxic")).dropna()
     with Scratch(docs.sparkSession, "toxicity") as scratch:
@@ -59,7 +60,8 @@ def train(docs: DataFrame, labels: DataFrame, max_documents: int = 3_000) -> Tox
         )
         chosen = F.broadcast(_sample(present, F.col("toxic"), ["doc_id"], max_documents))
         texts = docs.select("doc_id", F.make_valid_utf8(whole_text()).alias("text"))
-        labelled = scratch.write(texts.join(chosen, "doc_id").drop("doc_id").distinct())
+        one_each = texts.join(chosen, "doc_id").groupBy("doc_id", "toxic")
+        labelled = scratch.write(one_each.agg(F.expr("min(text) text")).drop("doc_id").distinct())
         tagger = fit_tagger(scratch.write(tag_by_cues(labelled)), telling=F.col("has_cue"))
         return _calibrated(tagger, labelled, dict(present.groupBy("toxic").count().collect()))
 
