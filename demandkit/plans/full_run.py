@@ -65,20 +65,20 @@ def forecast_from_files(
 ) -> DataFrame:
     """Forecast from CSV feeds, giving both models whatever further numeric columns they have.
 
-    Writes the hold-out forecasts as CSV and returns them, with the names of the columns that were
-    used and skipped, and the number of those features that are missing in each week.
+    Writes the typed feeds, and the hold-out forecasts as CSV. Returns the forecasts with the names
+    of the columns that were used and skipped, and the number of features missing in each week.
     """
     files = _open_files(spark, sales, promos, seasons)
     found, skipped = _further_columns(spark, files)
     feeds = _with_features(found)
     extras = [column for feed in feeds for column in feed.extras]
-    lines = (files[feed.name].parse(feed).where("status = 'ok'") for feed in feeds)
     missing = sum(((F.col(name) == MISSING).cast("int") for name in extras), F.lit(0))
-    matrix = build_features(build_panel(*map(csv_feeds.with_row_no, lines), extras), extras=extras)
-    predicted = holdout_forecasts(
-        matrix.withColumn("missing_features", missing), extras=extras, keep=["missing_features"]
-    )
     with Run.start(spark, output_dir, "forecast_from_files") as run:
+        tables = _ingest(run, feeds, lambda feed: files[feed.name].parse(feed))
+        matrix = build_features(build_panel(*tables, extras), extras=extras)
+        predicted = holdout_forecasts(
+            matrix.withColumn("missing_features", missing), extras=extras, keep=["missing_features"]
+        )
         stored = run.write_by_sku("forecasts", predicted, ["iso_week"], "csv")
 
     def listing(features: Sequence[str]) -> Column:
@@ -116,6 +116,16 @@ def _with_features(features: Sequence[str]) -> list[Feed]:
     return [feed._replace(extras=extras[feed.name]) for feed in FEEDS]
 
 
+def _ingest(run: Run, feeds: Sequence[Feed], parse: Callable[[Feed], DataFrame]) -> list[DataFrame]:
+    """Store each feed with its rejected lines, and return its ok lines as the panel takes them."""
+
+    def store(feed: Feed) -> DataFrame:
+        csv_feeds.store_feed(run, parse(feed), feed)
+        return csv_feeds.with_row_no(run.read(feed.name))
+
+    return run_together(run.spark, *(partial(store, feed) for feed in feeds))
+
+
 def _run(
     spark: SparkSession,
     feeds: Sequence[Feed],
@@ -124,14 +134,8 @@ def _run(
     train_percent: float,
 ) -> DataFrame:
     extras = [column for feed in feeds for column in feed.extras]
-
-    def ingest(feed: Feed) -> DataFrame:
-        csv_feeds.store_feed(run, parse(feed), feed)
-        return csv_feeds.with_row_no(run.read(feed.name))
-
     with Run.start(spark, output_dir, "demand_run") as run:
-        sales, promos, calendar = run_together(spark, *(partial(ingest, feed) for feed in feeds))
-        panel = build_panel(sales, promos, calendar, extras)
+        panel = build_panel(*_ingest(run, feeds, parse), extras)
         matrix = build_features(panel, train_percent, extras)
         with cached(panel):
             run_together(
