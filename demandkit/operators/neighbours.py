@@ -9,7 +9,6 @@ best. After a few passes the job fails rather than return a poorer answer.
 
 import math
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +19,8 @@ from pyspark.sql import functions as F
 from demandkit.functions.batches import as_lists, batch_function, chunks
 from demandkit.operators.profiles import with_shape
 from demandkit.operators.series import pack_sales
-from demandkit.session import run_together, splittable, task_count
-from demandkit.sources.folders import materialize, no_rows
+from demandkit.session import splittable, task_count
+from demandkit.sources.folders import Scratch, materialize, no_rows
 
 # Bounds on what the coordinating process and one task hold, whatever the assortment's size.
 MAX_ANCHORS, CELL_SIZE, AUDITED_SKUS = 16_384, 2048, 400
@@ -48,19 +47,18 @@ def similar_skus(
     if not (0 < recall <= 1 and slack >= 0):
         raise ValueError("recall must lie above 0 and at most 1, and slack must not be negative")
     recent = pack_sales(panel.where(f"n >= {weeks} AND t >= n - {weeks}"))
-    shapes = materialize(with_shape(recent, "sales").select("sku", "shape"))
-    n_skus = shapes.count()
-    top = min(top, n_skus - 1)
-    found, attempt, reached = no_rows(panel.sparkSession, _FOUND), 0, 0.0
-    while top > 0 and reached < recall:
-        if attempt == max_passes:
-            raise RuntimeError(f"{attempt} passes reached a recall of only {reached:.3f}")
-        bars, found = run_together(
-            panel.sparkSession,
-            partial(_exact_bars, shapes, n_skus, top, attempt),
-            partial(_improve, found, shapes, n_skus, top, cell_size, attempt),
-        )
-        attempt, reached = attempt + 1, _recall(found, bars, n_skus * top, slack)
+    with Scratch(panel.sparkSession, "neighbours") as scratch:
+        shapes = scratch.write(with_shape(recent, "sales").select("sku", "shape"))
+        n_skus = shapes.count()
+        top = min(top, n_skus - 1)
+        found, attempt, reached = no_rows(panel.sparkSession, _FOUND), 0, 0.0
+        while top > 0 and reached < recall:
+            if attempt == max_passes:
+                raise RuntimeError(f"{attempt} passes reached a recall of only {reached:.3f}")
+            bars = scratch.write(_exact_bars(shapes, n_skus, top, attempt))
+            found = scratch.write(_improve(found, shapes, n_skus, top, cell_size, attempt))
+            attempt, reached = attempt + 1, _recall(found, bars, n_skus * top, slack)
+        found = materialize(found)
     return found.selectExpr("sku", "posexplode(neighbours) AS (index, other)").selectExpr(
         "sku", "index + 1 AS place", "other.similar_sku", "-other.distance AS correlation"
     )
@@ -92,7 +90,7 @@ def _improve(
         .applyInArrow(lambda cell: _nearest(cell, top), _PAIRS)
     )
     ranked = "sort_array(collect_list(struct(distance, similar_sku)))"
-    return materialize(
+    return (
         candidates.unionByName(found.selectExpr("sku", "inline(neighbours)"))
         .repartition("sku")
         .groupBy("sku", "similar_sku")
@@ -116,7 +114,7 @@ def _exact_bars(shapes: DataFrame, n_skus: int, top: int, attempt: int) -> DataF
         yield pa.record_batch({"sku": audited["sku"].combine_chunks(), "best": lists})
 
     # A SKU's best match is itself, so its top-th other comes one place later.
-    return materialize(
+    return (
         shapes.select("shape")
         .mapInArrow(best_in_partition, "sku string, best array<double>")
         .selectExpr("sku", "explode(best) AS bar")

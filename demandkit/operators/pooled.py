@@ -92,7 +92,7 @@ def quantile_forecasts(split_panel: DataFrame, percents: Sequence[int] = (10, 50
     misses = _miss_quantiles(counts, levels)
 
     def pooled(by_regime: np.ndarray) -> Column:
-        miss = F.expr(f"array({', '.join(f'double({str(miss)!r})' for miss in by_regime)})[regime]")
+        miss = F.lit(by_regime.tolist())[F.col("regime")]
         log = F.least(F.col("expected") + F.col("spread") * miss, F.lit(_LOG_LIMIT))
         return non_negative(F.expm1(log))
 

@@ -64,8 +64,9 @@ def with_smoothed(panel: DataFrame, columns: dict[str, tuple[Column, float]]) ->
 
     def mean(name: str) -> Column:
         total, weight = (
-            f"""{name}_sums.{part} + aggregate(slice({name}_past.closings, 1, block), 0D,
-                (carried, sums) -> (carried + sums.{part}) * {decays[name] ** length!r}D)"""
+            f"""{name}_sums.{part} + IF(block = 0, 0, aggregate(
+                    slice({name}_past.closings, 1, block), 0D,
+                    (carried, sums) -> (carried + sums.{part}) * {decays[name] ** length!r}D))"""
             for part in ("total", "weight")
         )
         # If all weights have faded to nothing, which takes ages of nulls, this gives the lowest.

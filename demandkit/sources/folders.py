@@ -48,7 +48,7 @@ class Scratch:
 
     def __init__(self, spark: SparkSession, purpose: str = "scratch"):
         self.spark, self._folder = spark, fresh_folder(spark, purpose)
-        self._tables: list[DataFrame] = []
+        self._tables: dict[str, DataFrame] = {}
 
     def __enter__(self) -> "Scratch":
         return self
@@ -58,20 +58,17 @@ class Scratch:
 
     def write(self, rows: DataFrame) -> DataFrame:
         """Compute `rows` once into a table, and return them as read back."""
-        path = self._path(len(self._tables))
+        path = posixpath.join(self._folder, uuid.uuid4().hex)
         with settings_applied(self.spark, _FREE_SHUFFLE_FILES):
             rows.write.parquet(path)
-        self._tables.append(self.spark.read.schema(rows.schema).parquet(path))
-        return self._tables[-1]
+        self._tables[path] = self.spark.read.schema(rows.schema).parquet(path)
+        return self._tables[path]
 
     def release(self, *tables: DataFrame) -> None:
         """Remove those of `tables` that `write` returned. Any others are left alone."""
-        for number, written in enumerate(self._tables):
+        for path, written in list(self._tables.items()):
             if any(written is table for table in tables):
-                self._remove(self._path(number))
-
-    def _path(self, number: int) -> str:
-        return posixpath.join(self._folder, f"table-{number}")
+                self._remove(path)
 
     def _remove(self, path: str) -> None:
         file_system, location = _locate(self.spark, path)

@@ -94,6 +94,14 @@ def test_search_copes_with_noise_small_cells_and_a_crowd_of_copies(
     assert_good_neighbours(found, wide, share=0.92)
 
 
+def test_a_search_that_falls_short_fails_instead_of_giving_a_poorer_answer(spark):
+    noise = spark.range(52 * 500).selectExpr(
+        "string(id DIV 52) AS sku", "id % 52 AS t", "52 AS n", "double(hash(id)) AS sales"
+    )
+    with pytest.raises(RuntimeError, match="recall of only"):
+        neighbours.similar_skus(noise, cell_size=20, max_passes=1)
+
+
 def test_sketched_quantiles_keep_their_rank_error(spark, larger_dir):
     panel = stated("prepare_panel", larger_dir)
     groups = panel.groupby(["season", panel.promo_flag != 0]).sales

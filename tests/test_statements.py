@@ -20,17 +20,16 @@ COLUMNS = Path(__file__).with_name("job_columns.txt").read_text().splitlines()
 @pytest.fixture(scope="module")
 def results(spark, request):
     """The selected tests' job results. Small jobs leave cores idle, so several run at a time."""
-    wanted = [item.callspec.params for item in request.session.items if item.path == request.path]
+    cases = (item.callspec.params for item in request.session.items if item.path == request.path)
+    wanted = dict.fromkeys((case["name"], case["tables"]) for case in cases)
 
     def run(name, folder):
         return jobs()[name](spark, folder).toArrow()
 
     pool = ThreadPoolExecutor(6)
     yield {
-        (case["name"], case["tables"]): pool.submit(
-            run, case["name"], request.getfixturevalue(case["tables"])
-        )
-        for case in wanted
+        (name, tables): pool.submit(run, name, request.getfixturevalue(tables))
+        for name, tables in wanted
     }
     pool.shutdown(cancel_futures=True)
 
