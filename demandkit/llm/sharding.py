@@ -99,7 +99,7 @@ def assign_shards(
 
     No task sorts a whole shard. Ranges of the hash are numbered apart and offset by their counts.
     """
-    range_bits = math.ceil(math.log2(16 * task_count(rows)))
+    range_bits = task_count(rows).bit_length()
     identity = F.struct(key, *tie_break)
     draw = F.xxhash64(F.lit(seed), identity)
     placed = packed(
