@@ -99,7 +99,7 @@ def test_a_search_that_falls_short_fails_instead_of_giving_a_poorer_answer(spark
         "string(id DIV 52) AS sku", "id % 52 AS t", "52 AS n", "double(hash(id)) AS sales"
     )
     with pytest.raises(RuntimeError, match="recall of only"):
-        neighbours.similar_skus(noise, cell_size=20, max_passes=1)
+        neighbours.similar_skus(noise, slack=0, cell_size=20, max_passes=1)
 
 
 def test_sketched_quantiles_keep_their_rank_error(spark, larger_dir):
