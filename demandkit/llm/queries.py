@@ -2,16 +2,18 @@
 
 import posixpath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandkit.llm import (
+    alignment,
     bpe,
     exact_dedup,
     html_extraction,
     jaccard_join,
     mixing,
     quality,
+    quality_classifier,
     sharding,
     suffix_dedup,
     token_counts,
@@ -19,10 +21,12 @@ from demandkit.llm import (
 )
 from demandkit.llm.columns import whole_text
 from demandkit.llm.shingles import Similarity
+from demandkit.llm.vocabularies import Vocabulary
 from demandkit.llm.workers import tokenizer_file
 from demandkit.sources.folders import materialize
 
 BPE_RANKS = "byte_bpe_50k.tiktoken"
+BPE_MERGES = "byte_bpe_50k.json"
 SCORED_PIECES = "piece_bpe_32k.model"
 # Bytes that a stored record takes besides its text: its id and its length.
 RECORD_OVERHEAD = 16
@@ -126,8 +130,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, by a tagger that has not seen the labels of a fifth of the ids."""
-    docs = read_table(spark, data_dir)
-    held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5).eqNullSafe(0)
+    docs, held_out = read_table(spark, data_dir), _in_fold(0, n_folds=5)
     tagger = toxicity.train(docs, read_table(spark, data_dir, "labels").where(~held_out))
     return toxicity.tag_documents(docs, tagger).select(
         "doc_id",
@@ -136,3 +139,30 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("score") >= 0.5).cast("int").alias("predicted"),
         F.size("toxic_spans").cast("long").alias("n_spans"),
     )
+
+
+def quality_scores(spark: SparkSession, data_dir: str, threshold: float = 0.7) -> DataFrame:
+    """Each document's quality, by a model that has not seen the labels of a quarter of the ids."""
+    docs, held_out = read_table(spark, data_dir), _in_fold(2, n_folds=4)
+    model = quality_classifier.train(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    scored = quality_classifier.score_documents(docs.select("doc_id", "text"), model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def token_alignments(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """How each document's byte-level tokens line up with its pieces, and how usual that is."""
+    a = Vocabulary.from_byte_level_json(tokenizer_file(BPE_MERGES, tokenizer_dir))
+    b = Vocabulary.from_sentencepiece(tokenizer_file(SCORED_PIECES, tokenizer_dir))
+    docs, sizes = read_table(spark, data_dir), ["n_a", "n_b", "n_groups", "n_links"]
+    aligned = alignment.align_tokens(docs, a, b, [*sizes, "n_group_links", "groups", "id_pairs"])
+    digest = "IF(n_groups = 0, '', sha2(groups, 256)) AS groups_sha256"
+    stored = materialize(aligned.selectExpr("doc_id", *sizes, digest, "n_group_links", "id_pairs"))
+    counted = alignment.with_link_counts(stored, alignment.pair_counts(stored))
+    return counted.select("doc_id", *sizes, "n_best", "count_sum", "groups_sha256", "n_group_links")
+
+
+def _in_fold(fold: int, n_folds: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % n_folds).eqNullSafe(fold)

@@ -3,6 +3,7 @@
 import random
 
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 SYLLABLES = "ka lo mi ren tu sa vor el qui ön ña the ing".split()
 # Null, empty, blank, not Latin, full of odd white space and controls, and without any break.
@@ -51,3 +52,12 @@ def plan_of(rows):
 def is_native(rows):
     """Whether the plan is free of Python and RDD steps."""
     return not any(word in plan_of(rows) for word in ("Python", "Pandas", "InArrow", "ExistingRDD"))
+
+
+def with_labels(spark, data_dir, folder, **changes):
+    """Copy the documents and labels to `folder`, with label columns replaced by SQL expressions."""
+    spark.read.parquet(f"{data_dir}/documents.parquet").write.parquet(f"{folder}/documents.parquet")
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    changed = labels.withColumns({name: F.expr(value) for name, value in changes.items()})
+    changed.write.parquet(f"{folder}/labels.parquet")
+    return str(folder)
