@@ -26,6 +26,11 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in one process."""
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+
+
 def task_count(source: DataFrame | SparkSession) -> int:
     """Number of tasks for a stage whose cost adaptive execution can't tell from its input bytes.
 
@@ -38,7 +43,7 @@ def task_count(source: DataFrame | SparkSession) -> int:
     """
     spark = source.sparkSession if isinstance(source, DataFrame) else source
     width = spark.sparkContext.defaultParallelism
-    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+    if not is_local(spark):
         width = max(width, int(spark.conf.get("spark.sql.shuffle.partitions")))
     n_bytes = _file_bytes(source) if isinstance(source, DataFrame) else 0
     per_task = int(spark.conf.get(TASK_BYTES_SETTING, None) or DEFAULT_TASK_BYTES)

@@ -3,11 +3,15 @@
 import json
 import posixpath
 import uuid
+import warnings
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from demandkit.session import settings_applied
+from demandkit.session import is_local, settings_applied
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # The file that names the folders which make up a job's output or a table at present.
@@ -15,15 +19,16 @@ CURRENT = "CURRENT"
 _MARKER = "_SUCCESS"
 # Once a step's rows are in a table, nothing reads its shuffle files again.
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_RESULTS: ContextVar["Scratch | None"] = ContextVar("results", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The library's place in the folder that `spark.checkpoint.dir` names, or in the warehouse."""
-    shared = (
-        spark.conf.get(SHARED_FOLDER_SETTING, None)
-        or spark.sparkContext.getCheckpointDir()
-        or spark.conf.get("spark.sql.warehouse.dir")
-    )
+    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if not shared:
+        shared = spark.conf.get("spark.sql.warehouse.dir")
+        if shared.startswith(("file:", "/")) and not is_local(spark):
+            warnings.warn(f"executors may not share {shared}; set {SHARED_FOLDER_SETTING}")
     return posixpath.join(shared, "demandkit")
 
 
@@ -76,8 +81,22 @@ class Scratch:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into a table that stays in the shared folder."""
-    return Scratch(rows.sparkSession).write(rows)
+    """Compute `rows` once into a table in the shared folder. It stays, but for `short_lived`."""
+    return (_RESULTS.get() or Scratch(rows.sparkSession)).write(rows)
+
+
+@contextmanager
+def short_lived(spark: SparkSession) -> Iterator[None]:
+    """When the block ends, remove the tables that it has made through `materialize`.
+
+    Those back the DataFrames that operators return, so write such results out within the block.
+    """
+    with Scratch(spark, "results") as scratch:
+        token = _RESULTS.set(scratch)
+        try:
+            yield
+        finally:
+            _RESULTS.reset(token)
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -98,6 +117,12 @@ def finished_subfolders(spark: SparkSession, folder: str, names: str) -> list[st
     return sorted(marker.getPath().getParent().getName() for marker in markers)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path in full, with its scheme. The catalog would read a relative one from the warehouse."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether `path` is an existing folder, as opposed to a file or nothing."""
     file_system, location = _locate(spark, path)
@@ -138,8 +163,8 @@ def _locate_plain(spark: SparkSession, path: str) -> tuple:
     """Like `_locate`, but without checksum files, which a rename would move in a second step."""
     file_system, location = _locate(spark, path)
     location = file_system.makeQualified(location)
-    is_local = location.toUri().getScheme() == "file"
-    return file_system.getRawFileSystem() if is_local else file_system, location
+    on_disk = location.toUri().getScheme() == "file"
+    return file_system.getRawFileSystem() if on_disk else file_system, location
 
 
 def _locate(spark: SparkSession, path: str) -> tuple:

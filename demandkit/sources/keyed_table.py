@@ -17,6 +17,7 @@ from collections.abc import Iterator, Sequence
 from functools import reduce
 from itertools import takewhile
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -25,8 +26,8 @@ from demandkit.sources import folders
 
 _BUCKETS = 1 << 24
 _ROWS_PER_PAGE, _ROWS_PER_FILE = 1000, 1_000_000
-# A look-up of more buckets than this reads every page. That changes its cost, never its result.
-_MAX_LOOKUP_BUCKETS = 2000
+# A look-up asks for at most this many ranges of buckets. That changes its cost, never its result.
+_MAX_RANGES = 2000
 # Up to this many layers are left as they are, whatever their sizes.
 FREE_LAYERS = 6
 
@@ -98,10 +99,9 @@ class KeyedTable:
         """The rows whose first key column, such as the SKU, has a value that occurs in `wanted`."""
         layers, condition = self._commit()["layers"], "true"
         n_pages = sum(layer["rows"] for layer in layers) // _ROWS_PER_PAGE
-        if most := min(n_pages, _MAX_LOOKUP_BUCKETS):
-            buckets = wanted.select(self._bucket()).distinct().limit(most + 1).collect()
-            if len(buckets) <= most:
-                condition = _any_of([f"_bucket = {bucket}" for (bucket,) in buckets])
+        if n_ranges := min(n_pages, _MAX_RANGES):
+            buckets = np.sort(wanted.select(self._bucket()).distinct().toArrow()[0].to_numpy())
+            condition = _any_of(_covering(buckets, n_ranges))
         rows = self._live(self._newest(layers, condition))
         return rows.join(wanted.select(self.key[0]).distinct(), self.key[0], "left_semi")
 
@@ -179,6 +179,13 @@ class KeyedTable:
         return posixpath.join(self.folder, f"commits/{label}.json" if label else folders.CURRENT)
 
 
+def _covering(buckets: np.ndarray, n_ranges: int) -> list[str]:
+    """Conditions for ranges that hold the sorted buckets, and leave out the widest gaps."""
+    gaps = np.sort(np.argsort(-np.diff(buckets))[: n_ranges - 1])
+    ranges = np.split(buckets, gaps + 1) if len(buckets) else []
+    return [f"(_bucket >= {held[0]} AND _bucket <= {held[-1]})" for held in ranges]
+
+
 def _any_of(conditions: list[str]) -> str:
     """A balanced OR. Of a long IN list, Parquet would use only the least and greatest value."""
     if len(conditions) < 2:

@@ -160,6 +160,32 @@ def test_a_look_up_skips_the_pages_of_other_keys(spark, table, rows):
     assert dict(found.collect()) == {str(k): 1 for k in range(2, 20)} | {"0": 2}
 
 
+def test_the_cost_of_a_look_up_follows_its_keys_past_the_last_range(spark, table, monkeypatch):
+    def scanned(n_keys):
+        found = table.look_up(spark.range(n_keys).selectExpr("string(id) AS sku"))
+        assert found.count() == n_keys
+        return rows_scanned(found)
+
+    monkeypatch.setattr(keyed_table, "_MAX_RANGES", 40)
+    table.commit(spark.range(400_000).selectExpr("string(id) AS sku", "1 AS value"))
+    at_limit, just_past, well_past = map(scanned, (40, 41, 60))
+    assert at_limit <= just_past < 1.1 * at_limit and well_past < 0.3 * 400_000
+
+
+def test_results_made_in_a_short_lived_block_go_with_it(spark, rows):
+    with folders.short_lived(spark):
+        inside = folders.materialize(rows(("a", 1))).inputFiles()
+    files = [*inside, *folders.materialize(rows(("b", 2))).inputFiles()]
+    assert [os.path.exists(file.removeprefix("file://")) for file in files] == [False, True]
+
+
+def test_a_cluster_is_warned_of_a_local_warehouse():
+    session = mock.Mock(conf={"spark.sql.warehouse.dir": "file:/home/me/spark-warehouse"})
+    session.sparkContext.configure_mock(master="yarn", **{"getCheckpointDir.return_value": None})
+    with pytest.warns(UserWarning, match="spark.checkpoint.dir"):
+        folders.shared_folder(session)
+
+
 def test_a_commit_without_news_leaves_no_trace(table, rows, tmp_path):
     assert not table.commit(rows()) and not any(tmp_path.iterdir())
 
