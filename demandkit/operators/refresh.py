@@ -1,9 +1,9 @@
 """Keeping a stored panel and stored forecasts current without rebuilding them."""
 
 import posixpath
-import re
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,18 +41,21 @@ class StoredPanel:
         promo_columns = "promo_row_no bigint, promo_flag int"
         self.reports = table("reports", f"{REPORT_SCHEMA}, {promo_columns}", SKU_WEEK)
         self.launches = table("launches", "sku string, launch_week int", ["sku"])
-        self.weeks = table("weeks", "iso_week int", [])
+        self.weeks = table("weeks", "iso_week int, season string", ["iso_week"])
+        self.files = table("files", "file string", [])
         schema = "sku string, iso_week int, sales double, promo_flag int, season string, t int"
         self.panel = table("panel", schema, SKU_WEEK)
 
     def merge(self, load: str, sales: DataFrame, promos: DataFrame, calendar: DataFrame) -> None:
         """Merge the named load, or finish merging it after a stop. Once done, it is skipped.
 
-        `calendar` gives the seasons of the rows that get written.
+        `calendar` is the whole calendar. A week whose season has changed there counts as new.
         """
         if self.panel.has(load):
             return
-        weeks = clean_sales(sales).select("iso_week").subtract(self.weeks.read())
+        labels = clean_sales(sales).select("iso_week").union(self.weeks.read().select("iso_week"))
+        seasons = labels.distinct().join(week_seasons(calendar), "iso_week", "left")
+        weeks = seasons.subtract(self.weeks.read())
         with cached(weekly_reports(sales, promos)) as arrived:
             known = _from_first_week(self.reports.look_up(arrived), arrived)
             reports = combine_reports(arrived.unionByName(known.join(arrived, SKU_WEEK, "semi")))
@@ -62,22 +65,15 @@ class StoredPanel:
                 lambda: self.launches.commit(self._earlier_launches(arrived), load),
                 lambda: self.weeks.commit(weeks, load),
             )
-        self.panel.commit(self._outdated_rows(calendar), load)
+        self.panel.commit(self._outdated_rows(), load)
 
-    def catch_up(self, sales: DataFrame, promos: DataFrame, calendar: DataFrame) -> None:
-        """Merge the rows whose loaded_at has reached the mark that the last call left.
+    def unmerged(self, files: list[str]) -> list[str]:
+        """In order, those of the input `files` that `mark_merged` has not been told of."""
+        return sorted(self._listed(files).subtract(self.files.read()).toArrow()[0].to_pylist())
 
-        The load's name holds the new mark and its number of rows, so a call without news does
-        nothing, and one with further rows of the very same instant does.
-        """
-        mark = re.fullmatch(r"up_to_(-?\d+)_\d+", self.panel.last_label() or "")
-        instant = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', loaded_at)")
-        if mark:
-            since = f"loaded_at >= TIMESTAMP_NTZ '1970-01-01' + INTERVAL {mark[1]} MICROSECONDS"
-            sales, promos = sales.where(since), promos.where(since)
-        instants = sales.select(instant.alias("instant")).union(promos.select(instant))
-        if newest := instants.groupBy("instant").count().orderBy(F.desc("instant")).first():
-            self.merge(f"up_to_{newest[0]}_{newest[1]}", sales, promos, calendar)
+    def mark_merged(self, files: list[str]) -> None:
+        """Record that all rows of these input files are in the panel."""
+        self.files.commit(self._listed(files))
 
     def changes_since(self, load: str) -> DataFrame:
         """The panel with each row's outcome since `load`: inserted, updated or unchanged."""
@@ -88,6 +84,9 @@ class StoredPanel:
         compared = self.panel.read().join(before, SKU_WEEK, "left")
         return compared.selectExpr("* EXCEPT (old)", outcome)
 
+    def _listed(self, files: list[str]) -> DataFrame:
+        return self.spark.createDataFrame(pa.table({"file": pa.array(files, pa.string())}))
+
     def _earlier_launches(self, reports: DataFrame) -> DataFrame:
         stored = self.launches.look_up(reports).withColumnRenamed("launch_week", "stored")
         return (
@@ -96,16 +95,16 @@ class StoredPanel:
             .where("stored IS NULL OR launch_week < stored")
         )
 
-    def _outdated_rows(self, calendar: DataFrame) -> DataFrame:
+    def _outdated_rows(self) -> DataFrame:
         """The panel rows that may have changed since the last load that was merged in full."""
         last_load = self.panel.last_label()
         reported = self.reports.changes_after(last_load)
-        new_weeks = self.weeks.changes_after(last_load).selectExpr("iso_week", "true AS is_new")
+        new_weeks = self.weeks.changes_after(last_load).select("iso_week").distinct()
         moved = self.launches.changes_after(last_load).toDF(*SKU_WEEK)
         axis = (
             week_axis(self.weeks.read())
-            .join(new_weeks, "iso_week", "left")
-            .join(week_seasons(calendar), "iso_week", "left")
+            .join(new_weeks.withColumn("is_new", F.lit(True)), "iso_week", "left")
+            .join(self.weeks.read(), "iso_week")
         )
         # The axis is short and needed three times, so it is fetched once.
         axis = axis.toArrow()

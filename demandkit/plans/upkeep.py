@@ -3,9 +3,10 @@
 Given the same `output_dir` again, each picks up where it stopped.
 """
 
+import hashlib
 from collections.abc import Sequence
 from datetime import date
-from itertools import pairwise
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,19 +30,26 @@ def incremental_panel_refresh(
 ) -> DataFrame:
     """Store the panel as of the first cutoff date, then merge the later loads into it one by one.
 
-    Rows belong to a load by their loaded_at. Returns the stored panel, with what has become of
-    each row since the first load.
+    Rows belong to a load by their loaded_at. A later call merges every input file that is new or
+    rewritten since, whatever its rows' times, and opens no other. Returns the stored panel, with
+    what has become of each row since the first load.
     """
-    sales = SALES.plus(loaded_at="timestamp_ntz").read(spark, data_dir)
-    promos = PROMOS.plus(loaded_at="timestamp_ntz").read(spark, data_dir)
-    calendar = CALENDAR.read(spark, data_dir)
     stored = StoredPanel(spark, job_folder(spark, output_dir, "incremental_panel_refresh"))
-    for start, end in pairwise([None, *sorted(map(date.fromisoformat, cutoffs))]):
-        closed = F.expr(f"loaded_at < TIMESTAMP_NTZ '{end}'")
-        load = sales.where(closed), promos.where(closed)
-        stored.merge(f"{start or 'start'}_to_{end}", *load, calendar)
-        sales, promos = sales.where(~closed), promos.where(~closed)
-    stored.catch_up(sales, promos, calendar)
+    listed = (table.files(spark, data_dir) for table in (SALES, PROMOS, CALENDAR))
+    if files := stored.unmerged(list(chain.from_iterable(listed))):
+        timed = (table.plus(loaded_at="timestamp_ntz") for table in (SALES, PROMOS))
+        sales, promos = (table.read(spark, data_dir, only=files) for table in timed)
+        calendar = CALENDAR.read(spark, data_dir)
+        # Loads are named after their files, so one that has gained files is never skipped.
+        batch = hashlib.sha256("\n".join(files).encode()).hexdigest()[:16]
+        start, ends = "start", [] if stored.files.last_label() else map(date.fromisoformat, cutoffs)
+        for end in sorted(ends):
+            closed = F.expr(f"loaded_at < TIMESTAMP_NTZ '{end}'")
+            load = sales.where(closed), promos.where(closed)
+            stored.merge(f"{start}_to_{end}_of_{batch}", *load, calendar)
+            start, sales, promos = end, sales.where(~closed), promos.where(~closed)
+        stored.merge(f"{start}_to_end_of_{batch}", sales, promos, calendar)
+        stored.mark_merged(files)
     return stored.changes_since(stored.panel.first_label())
 
 

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from demandkit.sources.folders import is_folder
@@ -18,6 +19,9 @@ _WIDENS_TO = {
     "bigint": _WHOLE,
     "int": _WHOLE,
 }
+# Names the file that a row comes from. A file that is written anew gets a new name.
+FILE_VERSION = """concat_ws(' ', _metadata.file_path, _metadata.file_size,
+                           unix_millis(_metadata.file_modification_time))"""
 
 
 class SchemaError(ValueError):
@@ -62,9 +66,15 @@ class InputTable:
         numeric = (field.name for field in rows.schema if isinstance(field.dataType, NumericType))
         return [name for name in numeric if name not in self.columns]
 
-    def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """Read and check the table. Columns beyond the declared ones are kept."""
-        return self.check(spark.read.parquet(self._path(data_dir)))
+    def read(self, spark: SparkSession, data_dir: str, only: list[str] | None = None) -> DataFrame:
+        """Read and check the table, or `only` some of its `files`. Further columns are kept."""
+        rows = spark.read.parquet(self._path(data_dir))
+        return self.check(rows if only is None else rows.where(F.expr(FILE_VERSION).isin(only)))
+
+    def files(self, spark: SparkSession, data_dir: str) -> list[str]:
+        """The `FILE_VERSION` of each of the table's files, from Spark's own listing of them."""
+        listing = spark.read.format("binaryFile").load(self._path(data_dir))
+        return listing.selectExpr(FILE_VERSION).toArrow()[0].to_pylist()
 
     def stream(self, spark: SparkSession, data_dir: str, files_per_batch: int = 5000) -> DataFrame:
         """Read the declared columns as a stream that picks up files as they are added.
@@ -109,6 +119,7 @@ RESTATEMENTS = InputTable(
     },
 )
 ORDER_LINES = InputTable("lineitem", {"l_partkey": "bigint", "l_quantity": "double"})
+ORDERS = InputTable("orders", {"o_orderkey": "bigint"})
 PRODUCTS = InputTable("part", {"p_partkey": "bigint", "p_brand": "string", "p_type": "string"})
 
 _DELIVERY_COLUMNS = {"file_id": "bigint", "file_name": "string", "body": "string"}

@@ -17,6 +17,7 @@ from tests.support import (
     frame,
     interruptible,
     numbered,
+    rows_scanned,
     series_tables,
     stated,
     weeks,
@@ -38,18 +39,38 @@ def test_refreshed_panel_equals_a_rebuild_and_tells_what_changed(spark, awkward_
         assert_same(upkeep.incremental_panel_refresh(spark, awkward_dir, str(tmp_path)), final)
 
 
-def test_the_open_load_is_merged_from_its_mark_on_and_only_if_there_is_news(spark, tmp_path):
-    def row(row_no, sku, day):
-        return row_no, sku, 202501, 1.0, None, None, datetime(2025, 1, day)
+def test_new_files_are_merged_whatever_their_times_and_only_once(spark, tmp_path):
+    def sale(row_no, sku, moment):
+        return row_no, sku, 202501, 1.0, None, None, moment
 
-    folder = write_tables(tmp_path, weekly_sales=[row(1, "a", 1), row(2, "b", 2)])
+    now, long_ago = datetime(2025, 1, 9), datetime(2019, 1, 1)
+    folder = write_tables(tmp_path / "in 100%", weekly_sales=[sale(1, "a", now), sale(2, "b", now)])
     stored = StoredPanel(spark, str(tmp_path / "incremental_panel_refresh"))
-    for rows in ([], [], [row(3, "c", 2)]):
-        add_file(folder, "weekly_sales", rows)
-        panel = upkeep.incremental_panel_refresh(spark, folder, folder, cutoffs=[])
-    assert list(frame(panel).sku) == ["a", "b", "c"]
+    arrivals = [
+        {},
+        {},
+        {"weekly_sales": [sale(3, "c", long_ago)], "weekly_promos": [(1, "a", 202501, 1)]},
+        {"season_calendar": [(1, 202501, "WINTER")]},
+    ]
+    for files in arrivals:
+        for table, rows in files.items():
+            add_file(folder, table, rows)
+        panel = upkeep.incremental_panel_refresh(spark, folder, str(tmp_path), cutoffs=[])
+        assert_same(panel.drop("outcome"), stated("prepare_panel", folder).drop(columns="n"))
     merged = [set(frame(stored.reports.changes(load)).sku) for load in stored.reports.labels()]
-    assert merged == [{"a", "b"}, {"b", "c"}]
+    assert merged == [{"a", "b"}, {"a", "c"}, set()]
+    one_file = SALES.read(spark, folder, only=SALES.files(spark, folder)[:1])
+    assert rows_scanned(one_file) == one_file.count() < 3
+
+
+def test_a_file_that_arrives_during_a_stop_loses_no_early_rows(spark, tmp_path):
+    folder = write_tables(tmp_path, weekly_sales=[(1, "a", 202001, 1.0)])
+    with interruptible() as blocked, pytest.raises(InterruptedError):
+        blocked.add(str(tmp_path / "incremental_panel_refresh" / "panel"))
+        upkeep.incremental_panel_refresh(spark, folder, folder, ["2024-10-01"])
+    add_file(folder, "weekly_sales", [(2, "b", 202001, 2.0)])
+    panel = upkeep.incremental_panel_refresh(spark, folder, folder, ["2024-10-01"])
+    assert list(frame(panel).sku) == ["a", "b"]
 
 
 def test_every_kind_of_load_rewrites_only_what_it_changes(spark, tmp_path):
