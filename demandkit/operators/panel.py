@@ -22,18 +22,21 @@ def build_panel(
     calendar: DataFrame | None = None,
     extras: Sequence[str] = (),
     skus: DataFrame | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Build the panel from the feeds. Of repeated rows the first by row_no counts, never the sum.
 
     Without `promos` there is no promo_flag column, and without `calendar` no season column.
     `extras` name further columns, each of one feed, to carry along; null where it has no row.
     `skus`, a table of any size, keeps only the series that it lists; the weeks stay those of all.
+    The number of `partitions` by SKU defaults to the `task_count`.
     """
     seasons = None if calendar is None else week_seasons(calendar, present(extras, calendar))
     reports = weekly_reports(sales, promos, extras)
     if skus is not None:
         reports = reports.join(skus.select("sku").distinct(), "sku", "left_semi")
-    return fill_gaps(reports, week_axis(sales), seasons).drop("row_no", "promo_row_no")
+    panel = fill_gaps(reports, week_axis(sales), seasons, partitions=partitions)
+    return panel.drop("row_no", "promo_row_no")
 
 
 def summed_panel(lines: DataFrame, key: str, week: str, sales: str) -> DataFrame:
@@ -50,7 +53,11 @@ def summed_panel(lines: DataFrame, key: str, week: str, sales: str) -> DataFrame
 
 
 def fill_gaps(
-    reports: DataFrame, axis: DataFrame, seasons: DataFrame | None = None, trim: bool = True
+    reports: DataFrame,
+    axis: DataFrame,
+    seasons: DataFrame | None = None,
+    trim: bool = True,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Expand `weekly_reports` to panel rows with `week_seasons`. row_no is null in silent weeks.
 
@@ -68,7 +75,7 @@ def fill_gaps(
     expanded = (
         reports.join(F.broadcast(positions), "iso_week")
         .drop("iso_week")
-        .repartition(task_count(reports), "sku")
+        .repartition(partitions or task_count(reports), "sku")
         # One number sorts by radix, and leaves the window's sort on text only whole runs to merge.
         .sortWithinPartitions(F.expr("shiftleft(xxhash64(sku), 24) | reported"))
         .selectExpr(

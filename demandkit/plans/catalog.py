@@ -15,11 +15,12 @@ from demandkit.plans import (
     planning,
     preparation,
     quality,
+    shared_panel,
     upkeep,
 )
 
 _MODULES = (
-    full_run, ingestion, quality, preparation, diagnostics,
+    full_run, ingestion, quality, preparation, shared_panel, diagnostics,
     forecasting, backtests, planning, upkeep, live,
 )
 

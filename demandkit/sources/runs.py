@@ -38,16 +38,18 @@ class Run:
         self.folder = posixpath.join(parent, run)
 
     @classmethod
-    def start(cls, spark: SparkSession, output_dir: str | None, job: str) -> "Run":
+    def start(
+        cls, spark: SparkSession, output_dir: str | None, job: str, buckets: int | None = None
+    ) -> "Run":
         """Begin a run. `output_dir` defaults to the library's shared folder.
 
-        It has as many SKU buckets as `BUCKETS_SETTING` says, or else as the current run has.
+        Its number of SKU `buckets` defaults to `BUCKETS_SETTING`, and then to the current run's.
         """
         parent = _job_folder(spark, output_dir, job)
         current = folders.read_json(spark, posixpath.join(parent, folders.CURRENT))
         current = current or {"run": "run-0", "buckets": DEFAULT_BUCKETS}
         name = f"run-{int(current['run'].split('-')[1]) + 1:08d}-{uuid.uuid4().hex[:8]}"
-        buckets = int(spark.conf.get(BUCKETS_SETTING, None) or current["buckets"])
+        buckets = int(buckets or spark.conf.get(BUCKETS_SETTING, None) or current["buckets"])
         return cls(spark, parent, name, buckets, {})
 
     @classmethod
@@ -71,9 +73,18 @@ class Run:
 
     def __exit__(self, error_type, error, traceback) -> None:
         if error is None:
-            folders.mark_finished(self.spark, self.folder)
-            manifest = json.dumps(dict(run=self.name, buckets=self.buckets, tables=self.tables))
-            folders.replace_text(self.spark, posixpath.join(self.parent, folders.CURRENT), manifest)
+            self.publish()
+
+    def publish(self) -> None:
+        """Make this run the job's output, in one step."""
+        folders.mark_finished(self.spark, self.folder)
+        manifest = json.dumps(dict(run=self.name, buckets=self.buckets, tables=self.tables))
+        folders.replace_text(self.spark, posixpath.join(self.parent, folders.CURRENT), manifest)
+
+    def reserve(self, name: str, rows: DataFrame) -> str:
+        """The folder of a Parquet table like `rows`, which the caller writes in its own way."""
+        self._record(name, name, rows, "parquet")
+        return self._at(name)
 
     def write(self, name: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
         """Write a table and return it as read back."""

@@ -29,6 +29,7 @@ def awkward_tables(seed=0):
             (rng.choice([1, 2**40, -7, None]), rng.choice([None, *[_moment(rng, 2020)] * 9]), value)
             for value in ODD_NUMBERS * 20 + [2.0] * 100
         ),
+        orders=numbered((rng.choice([None, *[_moment(rng, 2020)] * 9]),) for _ in range(220)),
     )
 
 
@@ -151,4 +152,5 @@ def extreme_tables():
         sales_files=[(2**63 - 1, "SKU,ISO_week,Sales\na,999999,1e308\na,000000,-1e-320")],
         promo_files=[(-(2**63), "EAN,ISO_week,Promo_flag\na,999999,-999999999.0")],
         lineitem=numbered((-(2**63), moment, 1e308) for moment in moments),
+        orders=numbered([(moments[0],)] * 2),
     )

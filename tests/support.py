@@ -45,6 +45,7 @@ TABLES = {
     "promo_files": DELIVERIES,
     "season_files": DELIVERIES,
     "lineitem": dict(l_orderkey=LONG, l_partkey=LONG, l_shipdate=TIME, l_quantity=REAL),
+    "orders": dict(o_orderkey=LONG, o_orderdate=TIME),
     "part": dict(p_partkey=LONG, p_brand=TEXT, p_type=TEXT),
 }
 DEFAULTS = dict.fromkeys(["loaded_at", "changed_at", "received_at"], datetime(2020, 1, 1))
@@ -111,6 +112,11 @@ def interruptible():
         yield blocked
 
 
+def plan_of(rows):
+    """The physical plan as text."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def plan_metrics(rows, node_name, metric, mentioning=""):
     """Run `rows`, and list a metric of the plan's nodes of this name that mention this word."""
     rows.toArrow()
