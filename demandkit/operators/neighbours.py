@@ -4,7 +4,7 @@ Comparing all pairs is out of the question for a large assortment. Instead some
 anchors, every SKU joins the cells of its nearest few anchors, and it is compared only within those
 cells, whose size is bounded. An exact search for a fresh sample of SKUs measures how good the
 answer is. If it falls short, the search is repeated with new anchors and more cells, keeping the
-best. After a few passes the job fails rather than return a poorer answer.
+best. If a few passes are not enough, the answer is worked out exactly, tile by tile.
 """
 
 import math
@@ -42,7 +42,8 @@ def similar_skus(
 
     Correlations are exact. The choice is approximate: at least the share `recall` of the audited
     rows lie within `slack` of their SKU's true top-th correlation. Flat and shorter series take
-    no part. Raises RuntimeError if `max_passes` don't reach that share.
+    no part. If `max_passes` don't reach that share, or are 0, the search is exact instead, at a
+    cost that grows with the square of the assortment.
     """
     if not (0 < recall <= 1 and slack >= 0):
         raise ValueError("recall must lie above 0 and at most 1, and slack must not be negative")
@@ -54,7 +55,8 @@ def similar_skus(
         found, attempt, reached = no_rows(panel.sparkSession, _FOUND), 0, 0.0
         while top > 0 and reached < recall:
             if attempt == max_passes:
-                raise RuntimeError(f"{attempt} passes reached a recall of only {reached:.3f}")
+                found = _best_within(_tiles(shapes, n_skus, cell_size), found.limit(0), top)
+                break
             bars = scratch.write(_exact_bars(shapes, n_skus, top, attempt))
             found = scratch.write(_improve(found, shapes, n_skus, top, cell_size, attempt))
             attempt, reached = attempt + 1, _recall(found, bars, n_skus * top, slack)
@@ -82,10 +84,25 @@ def _improve(
     # near each other, and each attempt deals anew.
     crowded = members.groupBy("cell").count().where(f"count > {cell_size}")
     part = f"pmod(xxhash64(sku, cell, {attempt}), coalesce(ceil(count / {cell_size}), 1)) AS part"
+    seats = members.join(splittable(crowded), "cell", "left")
+    return _best_within(seats.selectExpr("sku", "shape", "cell", part), found, top)
+
+
+def _tiles(shapes: DataFrame, n_skus: int, cell_size: int) -> DataFrame:
+    """Deal the SKUs into blocks and seat every two blocks together, so that all SKUs meet."""
+    n_blocks = max(2, math.ceil(2 * n_skus / cell_size))
+    own, other = f"pmod(xxhash64(sku), {n_blocks})", f"explode(sequence(0, {n_blocks - 1}))"
+    return (
+        shapes.selectExpr("*", f"{own} AS own", f"{other} AS other")
+        .where("own != other")
+        .selectExpr("sku", "shape", "least(own, other) AS cell", "greatest(own, other) AS part")
+    )
+
+
+def _best_within(seats: DataFrame, found: DataFrame, top: int) -> DataFrame:
+    """Each SKU's `top` among those `found` before and those that share a cell's part with it."""
     candidates = (
-        members.join(splittable(crowded), "cell", "left")
-        .selectExpr("sku", "shape", "cell", part)
-        .repartition(task_count(shapes), "cell", "part")
+        seats.repartition(task_count(seats), "cell", "part")
         .groupBy("cell", "part")
         .applyInArrow(lambda cell: _nearest(cell, top), _PAIRS)
     )

@@ -1,11 +1,22 @@
 """Jobs that answer planners' questions about promotions, stock and the assortment."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
-from demandkit.operators import assortment, hierarchy, neighbours, profiles, promotions, stock
-from demandkit.operators.panel import summed_panel
+from demandkit.operators import (
+    assortment,
+    backlog,
+    hierarchy,
+    neighbours,
+    prices,
+    profiles,
+    promotions,
+    stock,
+)
+from demandkit.operators.panel import build_panel, summed_panel
 from demandkit.plans.inputs import full_panel, order_lines, promo_panel, sales_panel
-from demandkit.sources.tables import PRODUCTS, SALES
+from demandkit.sources.tables import CALENDAR, ORDER_LINES, ORDERS, PRODUCTS, PROMOS, SALES
 
 
 def weekly_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,6 +64,32 @@ def promo_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return promotions.promotion_runs(promo_panel(spark, data_dir))
 
 
+def promo_prices_asof(spark: SparkSession, data_dir: str, max_age_days: float = 91) -> DataFrame:
+    """Give each promotion the last price known when it was loaded, and the price that follows."""
+    promos = PROMOS.plus(discount_pct="double", loaded_at="timestamp_ntz").read(spark, data_dir)
+    sales = SALES.plus(unit_price="double", loaded_at="timestamp_ntz").read(spark, data_dir)
+    return prices.promotion_prices(promos, sales, timedelta(days=max_age_days))
+
+
+def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how each SKU's demand responds to its price, apart from season and promotion."""
+    sales = SALES.plus(unit_price="double").read(spark, data_dir)
+    promos, calendar = (table.read(spark, data_dir)[*table.columns] for table in (PROMOS, CALENDAR))
+    return prices.elasticities(build_panel(sales, promos, calendar, ["unit_price"]))
+
+
+def open_orders_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show every product's backlog at the end of each week: ordered, but not yet shipped."""
+    lines = ORDER_LINES.plus(l_orderkey="bigint").read(spark, data_dir).selectExpr(
+        "l_orderkey AS order_id", "l_partkey AS product",
+        "date(l_shipdate) AS shipped_on", "l_quantity AS quantity",
+    )
+    orders = ORDERS.read(spark, data_dir).selectExpr(
+        "o_orderkey AS order_id", "date(o_orderdate) AS ordered_on"
+    )
+    return backlog.weekly_backlog(lines, orders).withColumnRenamed("product", "l_partkey")
+
+
 def safety_stock_levels(
     spark: SparkSession, data_dir: str, lead_weeks: int = 4, service_level: float = 0.95
 ) -> DataFrame:
@@ -66,9 +103,11 @@ def seasonal_profile_clusters(spark: SparkSession, data_dir: str, clusters: int
     return profiles.cluster_profiles(shapes, clusters)
 
 
-def similar_demand_skus(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
+def similar_demand_skus(
+    spark: SparkSession, data_dir: str, top: int = 5, max_passes: int = 6
+) -> DataFrame:
     """Find for each SKU the others whose last year of demand moves most alike."""
-    return neighbours.similar_skus(sales_panel(spark, data_dir), top)
+    return neighbours.similar_skus(sales_panel(spark, data_dir), top, max_passes=max_passes)
 
 
 def reconcile_hierarchy_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:

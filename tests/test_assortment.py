@@ -94,12 +94,15 @@ def test_search_copes_with_noise_small_cells_and_a_crowd_of_copies(
     assert_good_neighbours(found, wide, share=0.92)
 
 
-def test_a_search_that_falls_short_fails_instead_of_giving_a_poorer_answer(spark):
-    noise = spark.range(52 * 500).selectExpr(
+@pytest.mark.parametrize("max_passes", [0, 1])
+def test_a_search_that_falls_short_is_finished_exactly(spark, max_passes):
+    noise = spark.range(52 * 300).selectExpr(
         "string(id DIV 52) AS sku", "id % 52 AS t", "52 AS n", "double(hash(id)) AS sales"
     )
-    with pytest.raises(RuntimeError, match="recall of only"):
-        neighbours.similar_skus(noise, slack=0, cell_size=20, max_passes=1)
+    found = frame(neighbours.similar_skus(noise, slack=0, cell_size=30, max_passes=max_passes))
+    all_pairs = frame(noise).pivot(index="t", columns="sku", values="sales").corr()
+    nearest = (all_pairs[sku].drop(sku).nlargest(5).index for sku in all_pairs)
+    assert list(found.similar_sku) == [other for others in nearest for other in others]
 
 
 def test_sketched_quantiles_keep_their_rank_error(spark, larger_dir):
