@@ -4,6 +4,8 @@ By default a job works off the files that have arrived and stops; given the same
 again, it goes on with the new ones. With `interval`, such as '1 minute', it keeps running.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from demandkit.sources.folders import job_folder
 from demandkit.sources.runs import Run
 from demandkit.sources.tables import CALENDAR, PROMOS, SALES, SALES_FILES
 from demandkit.streaming import levels, promotions, sales
+from demandkit.streaming.arrivals import LoadSessions, SilenceWatch
 from demandkit.streaming.files import SalesFileLoader
 from demandkit.streaming.runner import StreamRunner
 
@@ -91,6 +94,34 @@ def stream_promo_forecasts(
     return table.read()
 
 
+def stream_silent_skus(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    interval: str | None = None,
+    silent_days: int = 28,
+) -> DataFrame:
+    """Alert once when a SKU's reports stop for over four weeks, and note when they resume."""
+    with _runner(spark, output_dir, "stream_silent_skus", interval) as runner:
+        rows = SALES.plus(loaded_at="timestamp_ntz").stream(spark, data_dir)
+        table = SilenceWatch(runner, timedelta(days=silent_days)).start(rows)
+    return table.read()
+
+
+def stream_load_sessions(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    interval: str | None = None,
+    pause_hours: int = 6,
+) -> DataFrame:
+    """Group each week's arriving rows into load sessions: its main delivery and later top-ups."""
+    with _runner(spark, output_dir, "stream_load_sessions", interval) as runner:
+        rows = SALES.plus(loaded_at="timestamp_ntz").stream(spark, data_dir)
+        table = LoadSessions(runner, timedelta(hours=pause_hours)).start(rows)
+    return table.read()
+
+
 def _runner(
     spark: SparkSession, output_dir: str | None, job: str, interval: str | None
 ) -> StreamRunner:

@@ -1,5 +1,6 @@
 """Starting a job's streaming queries and committing their output exactly once."""
 
+import json
 import posixpath
 import threading
 from collections.abc import Callable, Sequence
@@ -8,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from demandkit.session import settings_applied, task_count
+from demandkit.sources.folders import read_json, replace_text
 from demandkit.sources.keyed_table import KeyedTable
 
 # State grows with the data, so it is kept off the heap unless the session says otherwise.
@@ -52,6 +54,15 @@ class StreamRunner:
         """One of the job's stored tables."""
         return KeyedTable(self.spark, posixpath.join(self.folder, name), schema, key)
 
+    def pin(self, name: str, value: object) -> None:
+        """Refuse to resume with another value of a setting that has shaped the stored state."""
+        path = posixpath.join(self.folder, "settings", f"{name}.json")
+        stored = read_json(self.spark, path)
+        if stored is None:
+            replace_text(self.spark, path, json.dumps({name: str(value)}))
+        elif stored[name] != str(value):
+            raise ValueError(f"{self.folder} was started with {name} {stored[name]}, not {value}")
+
     def append(self, name: str, rows: DataFrame) -> None:
         """Append a stream to the plain Parquet table `name`."""
         path = posixpath.join(self.folder, name)

@@ -33,6 +33,8 @@ JOBS = {
     "stream_demand_alerts": (["weekly_sales"], "alerts"),
     "stream_sales_files": (["sales_files"], "load_log"),
     "stream_promo_forecasts": (["weekly_promos"], "promo_forecasts"),
+    "stream_silent_skus": (["weekly_sales"], "clock"),
+    "stream_load_sessions": (["weekly_sales"], "sessions"),
 }
 
 
