@@ -15,7 +15,7 @@ import pyarrow as pa
 
 from demandkit.functions.batches import as_lists, batch_function, chunks, lengths_of, pieces
 from demandkit.learners.examples import Examples
-from demandkit.learners.trees import Bins, Fit, Sample, grow
+from demandkit.learners.trees import Bins, Fit, Sample, Trees, grow
 
 _CELLS_PER_CHUNK = 50_000
 # Gains up to this size, in a tree's own unit, are rounding error.
@@ -87,6 +87,47 @@ def forest_table(train: pa.Array, n_levels: pa.Array, *, settings: Forest) -> pa
     return pa.array(results, pa.struct({"flag_cuts": numbers, "predictions": pa.list_(numbers)}))
 
 
+@batch_function(
+    """offset double, n_trees int, feature array<int>, threshold array<double>,
+       left array<int>, right array<int>, value array<double>"""
+)
+def forest_nodes(
+    train: pa.Array, n_levels: pa.Array, *, n_numeric: int, settings: Forest
+) -> pa.Array:
+    """Fit on each `train` list and give the forest's nodes, with the roots first.
+
+    A row goes right if its feature is at least the threshold. A leaf is both of its own children,
+    and the prediction is the offset plus the mean value of the leaves reached.
+    """
+    results = []
+    for _, forests in _fit_chunks(train, n_levels, n_numeric, settings):
+        trees, series = forests.fit.trees, forests.fit.tree // settings.trees
+        order, sizes = series.argsort(kind="stable"), np.bincount(series)
+        place = (order.argsort() - (sizes.cumsum() - sizes)[series]).astype(np.int32)
+        left, right = place[trees.children].T
+        nodes = {
+            "feature": np.where(left == right, 0, trees.column).astype(np.int32),
+            "threshold": np.where(left == right, 0, trees.threshold),
+            "left": left,
+            "right": right,
+            "value": np.where(left == right, trees.value, 0),
+        }
+        columns = {"offset": forests.lowest, "n_trees": np.full(len(sizes), settings.trees, "i4")}
+        columns |= {name: as_lists(values[order], sizes) for name, values in nodes.items()}
+        results.append(pa.record_batch(columns).to_struct_array())
+    return pa.concat_arrays(results)
+
+
+def stored_forest_prediction(forest: pa.StructScalar, matrix: np.ndarray) -> np.ndarray:
+    """What one of the `forest_nodes` predicts for each row of model columns."""
+    names = ("left", "right", "feature", "threshold", "value")
+    left, right, feature, threshold, value = (forest[name].values.to_numpy() for name in names)
+    trees = Trees(np.column_stack([left, right]), feature, threshold, left == right, value)
+    row, root = np.indices((len(matrix), forest["n_trees"].as_py()))
+    votes = trees.predict(matrix, row.ravel(), root.ravel())
+    return forest["offset"].as_py() + votes.reshape(row.shape).mean(axis=1)
+
+
 class _Forests(NamedTuple):
     """The forests of consecutive series, fitted to sales minus the series' `lowest`."""
 

@@ -6,7 +6,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from demandkit.learners.arima import MAX_ORDER
-from demandkit.operators import forecasts, linear_models, pooled, smoothing, stored_models
+from demandkit.learners.boosting import Boosting
+from demandkit.operators import (
+    explanations,
+    forecasts,
+    linear_models,
+    pooled,
+    smoothing,
+    stored_models,
+    tree_rules,
+)
 from demandkit.operators.features import TRAIN_PERCENT, build_features, with_split
 from demandkit.operators.outliers import with_caps
 from demandkit.operators.panel import build_panel
@@ -95,6 +104,34 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasts.rank_features(model_input(spark, data_dir))
 
 
+def explain_forest_forecasts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Explain every forest forecast as a base value plus what promotion and each season add.
+
+    Writes forests, and then explanations, which are made from the forests as stored.
+    """
+    forests = explanations.fit_forests(with_split(full_panel(spark, data_dir)))
+    job = "explain_forest_forecasts"
+    with Run.start(spark, output_dir, job) as run, explanations.small_batches(spark):
+        explained = explanations.explain_forecasts(run.write_by_sku("forests", forests))
+        return run.write_by_sku("explanations", explained, ["iso_week", "variable"])
+
+
+def assortment_tree_rules(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    rounds: int = 10,
+    depth: int = 5,
+    rate: float = 0.3,
+) -> DataFrame:
+    """Learn one set of boosted trees from all SKUs, and store its splits as readable rules."""
+    rules = tree_rules.learn_rules(model_input(spark, data_dir), Boosting(rounds, depth, rate))
+    with Run.start(spark, output_dir, "assortment_tree_rules") as run:
+        return run.write("rules", rules)
+
+
 def forecast_extra_features(
     spark: SparkSession,
     data_dir: str,
