@@ -5,13 +5,22 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandkit.operators import correlograms, outliers, patterns, stationarity, trends
+from demandkit.operators import (
+    correlograms,
+    cycles,
+    outliers,
+    patterns,
+    state_space,
+    stationarity,
+    trends,
+)
 from demandkit.operators.differences import planned_diagnostics, with_differences
 from demandkit.operators.series import pack_sales
 from demandkit.operators.smoothing import with_ewma
 from demandkit.plans.inputs import full_panel, sales_panel, sales_series, season_panel
 from demandkit.session import cached, run_together
 from demandkit.sources.runs import Run
+from demandkit.sources.tables import SALES
 
 # Per diagnostic table, the aggregates that describe a SKU's rows in it.
 _SUMMARY = {
@@ -168,3 +177,13 @@ def demand_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
 def demand_pattern_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort SKUs into smooth, erratic, intermittent and lumpy demand."""
     return patterns.demand_classes(sales_panel(spark, data_dir))
+
+
+def smooth_unreported_weeks(spark: SparkSession, data_dir: str, span: float = 13) -> DataFrame:
+    """Estimate each week's demand level and its variance, taking unreported weeks as unknown."""
+    return state_space.smooth_levels(state_space.reported_panel(SALES.read(spark, data_dir)), span)
+
+
+def demand_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find each SKU's strongest cycle, of whatever length, and test it against noise."""
+    return cycles.strongest_cycles(sales_series(spark, data_dir))

@@ -12,7 +12,7 @@ from demandkit.session import TASK_BYTES_SETTING, task_count
 from demandkit.sources.folders import Scratch
 from demandkit.sources.runs import Run
 from demandkit.sources.tables import SALES
-from tests.support import plan_metrics, recorded, rows_scanned
+from tests.support import plan_metrics, plan_of, recorded, rows_scanned
 
 # Per-SKU jobs, and how many calls into Python each of them makes per batch of series.
 PYTHON_CALLS = {
@@ -23,14 +23,11 @@ PYTHON_CALLS = {
     **dict.fromkeys(["adf_test", "difference_acf", "difference_pacf", "autocorrelation_screen"], 1),
     **dict.fromkeys(["forecast_random_forest", "forecast_boosted_trees", "forecast_arima"], 1),
     **dict.fromkeys(["feature_importance", "promo_scenario_forecast", "demand_level_shifts"], 1),
+    **{"price_elasticity": 0, "smooth_unreported_weeks": 1, "demand_cycles": 1},
     **dict.fromkeys(["forecast_capped_history", "rolling_model_backtest"], 2),
 }
 
 
-def plan_of(rows):
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 def hot_sales(spark):
     """300,000 rows of one SKU-week, beside 1,000 SKU-weeks of two rows each."""
     return spark.range(0, 302_000, numPartitions=8).selectExpr(
