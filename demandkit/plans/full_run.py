@@ -1,6 +1,8 @@
 """The whole batch run: three CSV feeds in, and every SKU's diagnostics and forecasts out."""
 
+import posixpath
 from collections.abc import Callable, Sequence
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,11 +17,19 @@ from demandkit.plans.forecasting import write_forecasts
 from demandkit.session import cached, run_together
 from demandkit.sources import csv_feeds
 from demandkit.sources.csv_feeds import CsvFiles, Feed
+from demandkit.sources.folders import job_folder
+from demandkit.sources.gate import FeedGate
+from demandkit.sources.keyed_table import KeyedTable
 from demandkit.sources.runs import Run
 from demandkit.sources.tables import PROMO_FILES, SALES_FILES, SEASON_FILES
 
 FEEDS = (csv_feeds.SALES_FEED, csv_feeds.PROMO_FEED, csv_feeds.SEASON_FEED)
 
+_DELIVERIES = {"sales": SALES_FILES, "promos": PROMO_FILES, "seasons": SEASON_FILES}
+_ATTEMPTS = """attempt int, feed string, limit_pct int, n_lines bigint, rejected_lines bigint,
+               passed boolean, published boolean,
+               current_attempt int, current_rows bigint, current_sales double"""
+
 
 def demand_run(
     spark: SparkSession,
@@ -32,14 +42,86 @@ def demand_run(
     Writes the typed feeds with their rejected lines, the panel, the six diagnostic tables and the
     forecasts as CSV. Returns the forecasts, with whether each SKU's weekly changes are stationary.
     """
-    tables = {"sales": SALES_FILES, "promos": PROMO_FILES, "seasons": SEASON_FILES}
 
     def parse(feed: Feed) -> DataFrame:
-        return csv_feeds.parse_deliveries(tables[feed.name].read(spark, data_dir), feed)
+        return csv_feeds.parse_deliveries(_DELIVERIES[feed.name].read(spark, data_dir), feed)
 
     return _run(spark, FEEDS, parse, output_dir, train_percent)
 
 
+def gated_forecast_publish(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    limit_pct: int = 1,
+    backfill: Sequence[tuple[str, int]] = (("2024-10-01", 30),),
+) -> DataFrame:
+    """Publish forecasts only if the feeds pass a gate, so that bad ones leave the last current.
+
+    First makes an attempt for each (moment, limit) in `backfill`, from the files received before
+    that moment. Returns the record of all attempts made in `output_dir`, or else of these alone.
+    """
+    publisher = GatedPublisher(spark, job_folder(spark, output_dir, "gated_forecast_publish"))
+    timed = (table.plus(received_at="timestamp_ntz") for table in _DELIVERIES.values())
+    deliveries = [table.read(spark, data_dir) for table in timed]
+    for moment, limit in backfill:
+        received = f"received_at < TIMESTAMP_NTZ '{datetime.fromisoformat(moment)}'"
+        publisher.attempt([files.where(received) for files in deliveries], limit)
+    publisher.attempt(deliveries, limit_pct)
+    return publisher.attempts.read()
+
+
+class GatedPublisher:
+    """Keeps `<folder>/forecasts/CURRENT` at the last forecasts whose feeds passed a `FeedGate`.
+
+    Every attempt, refused or not, stores its typed and rejected lines under `<folder>/loads`, and
+    adds its counts and verdicts to the table `attempts`.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder = spark, folder
+        self.attempts = KeyedTable(spark, posixpath.join(folder, "attempts"), _ATTEMPTS)
+
+    def attempt(self, deliveries: Sequence[DataFrame], limit_pct: int) -> bool:
+        """Load the sales, promotion and season files, and tell whether they got published.
+
+        An attempt that was stopped before it was recorded is simply made again.
+        """
+        number, gate = int(self.attempts.last_label() or 0) + 1, FeedGate(limit_pct)
+        files = dict(zip(_DELIVERIES, deliveries, strict=True))
+
+        def parse(feed: Feed) -> DataFrame:
+            return gate.watch(csv_feeds.parse_deliveries(files[feed.name], feed), feed)
+
+        with Run.start(self.spark, self.folder, f"loads/{number}") as load:
+            tables = _ingest(load, FEEDS, parse)
+        verdicts = [gate.verdict(feed) for feed in FEEDS]
+        if published := all(verdict.passed for verdict in verdicts):
+            with Run.start(self.spark, self.folder, "forecasts") as run:
+                write_forecasts(run, build_features(build_panel(*tables)))
+                run.write("origin", self.spark.sql(f"SELECT {number} AS attempt"))
+        current = self.current()
+        record = [
+            (number, table.name.removesuffix("_files"), limit_pct, *verdict, published, *current)
+            for table, verdict in zip(_DELIVERIES.values(), verdicts)
+        ]
+        self.attempts.commit(self.spark.createDataFrame(record, _ATTEMPTS), str(number))
+        return published
+
+    def load(self, attempt: int) -> Run:
+        """The lines of one attempt, in tables such as sales and rejected_sales."""
+        return Run.latest(self.spark, self.folder, f"loads/{attempt}")
+
+    def current(self) -> tuple[int | None, int, float]:
+        """What the address gives: its attempt, its number of forecasts and their actual sales."""
+        try:
+            run = Run.latest(self.spark, self.folder, "forecasts")
+        except FileNotFoundError:
+            return None, 0, 0.0
+        totals = run.read("forecasts").selectExpr("count(*)", "coalesce(sum(sales), 0)").first()
+        return run.read("origin").first().attempt, *totals
+
+
 def demand_run_from_files(
     spark: SparkSession,
     sales: str,

@@ -48,6 +48,8 @@ def test_job_accepts_empty_tables(results, empty_dir, name, tables):
     rows = results[name, tables].result()
     if name == "feed_quality_report":
         assert_same(rows, stated(name, empty_dir))
+    elif name == "gated_forecast_publish":
+        assert rows["n_lines"].to_pylist() == [0] * 6 and not any(rows["published"].to_pylist())
     else:
         assert len(rows) == 0
 
