@@ -3,27 +3,28 @@
 A token is a tag or a block of text at its path in the page. Tokens that occur equally often on
 every page of a host form an equivalence class, and the frequent classes that keep their order and
 nest make up the template. What is left fills its slots, and the article is the slot that holds the
-most prose across the host. Adverts and comments vary too, so the markup's own hints rule them out.
+most prose across the host. Tags and names settle close calls, and serve hosts without a template.
 """
 
 import json
 from collections import Counter
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from demandkit.functions.batches import as_lists, batch_function
 from demandkit.llm.columns import packed, unpacked, whole_text
-from demandkit.llm.html_pages import is_text, read_page
-from demandkit.llm.html_slots import Template, furniture_of, main_text, prose_by_slot
+from demandkit.llm.html_pages import HEADINGS, Page, is_text, read_page
+from demandkit.llm.html_slots import Template, containers, main_text, prose_of
 from demandkit.llm.workers import Memo
-from demandkit.session import splittable
 from demandkit.sources.folders import materialize
 
 _HOST = r"^\s*(?:(?:[^:/?#]+:)?//)?(?:[^/?#]*@)?([^/?#:]*)"
-_TOKEN_FIGURES = ("token", "count", "first", "prose")
+_TOKEN_FIGURES = ("place", "token", "count", "slot", "prose")
 
 
 def extract_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
@@ -40,37 +41,47 @@ def extract_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFr
     return unpacked(matched.withColumn("text", text), "text")
 
 
-def deduce_templates(pages: DataFrame, min_pages: int = 3, min_share: float = 0.2) -> DataFrame:
-    """Rows (host, template), with the template as JSON.
+def deduce_templates(pages: DataFrame, min_share: float = 0.2) -> DataFrame:
+    """Rows (host, template), with the host's `equivalence_classes` as JSON."""
+    template = "to_json(sort_array(collect_list(struct(pages, members)))) AS template"
+    return equivalence_classes(pages, min_share).groupBy("host").agg(F.expr(template))
 
-    A class counts if it has a tag and a second token, and occurs on `min_pages` and `min_share` of
-    its host's pages. So a template has at most 1 / `min_share` times the tokens of a mean page.
-    An occurrence vector is kept as a sum of hashes, which tasks add up before the shuffle; no task
-    ever holds a host's pages.
+
+def equivalence_classes(pages: DataFrame, min_share: float = 0.2) -> DataFrame:
+    """Rows (host, pages, members): tokens with equal occurrence vectors, in their usual order.
+
+    Pages with the same headings and long blocks are crawls of one story, and count once. A class
+    needs a tag and a second token, on two pages and on `min_share` of its host's. So a template
+    has at most 1 / `min_share` times the tokens of a mean page. An occurrence vector is kept as a
+    sum of hashes, which tasks add up before the shuffle; no task ever holds a host's pages.
     """
-    hosted = pages.select(_host().alias("host"), "url", "html").where("host != ''")
-    sizes = hosted.groupBy("host").agg(F.count("html").alias("host_pages"))
-    figures = _token_figures(F.make_valid_utf8(whole_text("html")))
-    tokens = (
-        hosted.select("host", F.xxhash64("url", "html").alias("page"), figures.alias("figures"))
-        .select("host", "page", F.inline("figures"))
+    outline = _outline(F.make_valid_utf8(whole_text("html"))).alias("outline")
+    stories = (
+        pages.where(_host() != "")
+        .select(_host().alias("host"), F.xxhash64("url", "html").alias("crawl"), outline)
+        .groupBy("host", F.col("outline.story"))
+        .agg(F.min_by("outline.tokens", "crawl").alias("tokens"))
+    )
+    tokens = materialize(
+        stories.select("host", "story", F.inline("tokens"))
         .groupBy("host", "token")
         .agg(
             F.count("*").alias("pages"),
-            F.sum(F.hash("page", "count")).alias("vector"),
-            F.sum("first").alias("place"),
-            F.floor(F.sum("prose") / F.sum("count")).alias("prose"),
+            F.sum(F.hash("story", "count")).alias("vector"),
+            F.min("slot").alias("slot"),
+            *(F.sum(name).alias(name) for name in ("place", "count", "prose")),
         )
-        .where(F.col("pages") >= min_pages)
+        .where("pages > 1")
     )
+    # Token 0 is the root, which every page has.
+    sizes = tokens.where("token = 0").selectExpr("host", "pages AS host_pages")
     return (
-        tokens.join(splittable(sizes), "host")
+        tokens.join(sizes, "host")
         .where(F.col("pages") >= min_share * F.col("host_pages"))
         .groupBy("host", "pages", "vector")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "token", "prose"))).alias("members"))
+        .agg(F.sort_array(F.collect_list(F.struct(*_TOKEN_FIGURES))).alias("members"))
         .where((F.size("members") > 1) & F.exists("members", lambda one: ~is_text(one.token)))
-        .groupBy("host")
-        .agg(F.expr("to_json(sort_array(collect_list(struct(pages, members)))) AS template"))
+        .drop("vector")
     )
 
 
@@ -78,21 +89,39 @@ def _host() -> Column:
     return F.lower(F.regexp_extract(whole_text("url"), _HOST, 1))
 
 
-@batch_function("array<struct<token: long, count: long, first: long, prose: long>>")
-def _token_figures(pages: pa.Array) -> pa.Array:
-    """For each token of a page: its count, its rank by first use, and the prose in its slot."""
-    tables = []
-    for html in pages:
-        page, prose = read_page(html.as_py()), Counter()
-        furniture = furniture_of(page)
-        content = [block for block in page.blocks if not furniture[block.element]]
-        for slot, n_chars in prose_by_slot(content).items():
-            prose[slot.token] += n_chars
-        counts = Counter(page.tokens).items()
-        rows = [(token, n, at, prose.get(token, 0)) for at, (token, n) in enumerate(counts)]
-        tables.append(np.array(rows, np.int64))
+@batch_function(
+    f"story long, tokens array<struct<{', '.join(f'{name}: long' for name in _TOKEN_FIGURES)}>>"
+)
+def _outline(pages: pa.Array) -> pa.Array:
+    read = (read_page(html.as_py()) for html in pages)
+    stories, tables = zip(*((_story(page), _token_figures(page)) for page in read))
     figures = pa.StructArray.from_arrays(list(np.concatenate(tables).T), _TOKEN_FIGURES)
-    return as_lists(figures, list(map(len, tables)))
+    columns = [pa.array(stories, pa.int64()), as_lists(figures, list(map(len, tables)))]
+    return pa.StructArray.from_arrays(columns, ["story", "tokens"])
+
+
+def _story(page: Page) -> int:
+    """A hash that counters, dates and short changing blocks leave alone."""
+    longest = max(map(prose_of, page.blocks), default=0)
+    telling = (b for b in page.blocks if b.element.tag in HEADINGS or 2 * prose_of(b) > longest)
+    wording = "\n".join(block.text for block in telling).encode()
+    return xxh3_64_intdigest(wording.translate(None, b"0123456789")) >> 1
+
+
+def _token_figures(page: Page) -> np.ndarray:
+    """For each token: its rank by first use, its count, the slot around it, and all its prose."""
+    around, prose, slots = containers(page), Counter(), {}
+    so_far = list(accumulate(map(prose_of, page.blocks), initial=0))
+    for element in page.elements:
+        if around[element] is element:
+            prose[element.token] += so_far[element.end] - so_far[element.start]
+        slots[element.token] = around[element.parent].token if element.parent else -1
+    for block in page.blocks:
+        prose[block.token] += prose_of(block)
+        slots[block.token] = around[block.element].token
+    counts = enumerate(Counter(page.tokens).items())
+    rows = [(at, token, n, slots.get(token, -1), prose[token]) for at, (token, n) in counts]
+    return np.array(rows, np.int64)
 
 
 @batch_function("string")

@@ -45,12 +45,21 @@ _FURNITURE_ROLES = frozenset(
     search""".split()
 )
 _FURNITURE_WORDS = frozenset(
-    """ad ads adsbygoogle advert advertisement advertising adverts aside banner breadcrumb
-    breadcrumbs comment commentlist comments consent cookie cookies copyright disclaimer discussion
-    disqus feedback foot footer gdpr login masthead menu modal nav navbar navigation newsletter
-    notice pager pagination popup promo recommended related replies reply respond responses share
-    sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar trending
-    widget""".split()
+    """ad ads adsbygoogle advert advertisement adverts aside banner breadcrumb breadcrumbs comment
+    commentlist comments consent cookie copyright disqus footer gdpr login masthead menu modal nav
+    navbar navigation newsletter notice pager pagination popup promo related respond share sharing
+    sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
+)
+# Words that name furniture about as often as a part of an article.
+_DOUBTFUL_WORDS = frozenset(
+    """advertising cookies disclaimer discussion feedback foot recommended replies reply responses
+    side trending""".split()
+)
+# Words that only give the place or the shape of what the rest of a name stands for.
+_LAYOUT_WORDS = frozenset(
+    """area article articles bar block body bottom box button buttons container content entry form
+    global inline inner item items js left link links list main page panel post posts reader right
+    section site slot stories text thread top unit user wrap wrapper""".split()
 )
 # Class names that give an element's state or topic, and not its kind.
 _STATE_OR_TOPIC = re.compile(r"(?<!\S)(?:has|with|without|no|tag|category)[-_]\S*")
@@ -61,8 +70,8 @@ _TELLING_TAGS = _FURNITURE_TAGS | _NOT_PROSE | {"main", "form", "header", "artic
 class Element:
     """A block-level element that holds the page's blocks from `start` up to `end`.
 
-    `token` stands for its path from the root. `role` is furniture if its tag says so, suspect if
-    only its name does, header, article, main, or empty.
+    `token` stands for its path from the root. `role` is furniture if its tag says so, named if a
+    whole name does, suspect if only a word of a name does, header, article, main, or empty.
     """
 
     tag: str
@@ -156,7 +165,7 @@ class _Reader:
             top = self.stack[-1]
             _, role, hidden = _describe(tag, attributes if tag in ("span", "ins") else "")
             # In listings, such names are syntax colouring.
-            hidden |= role in ("furniture", "suspect") and top.element.tag != "pre"
+            hidden |= role in ("furniture", "named") and top.element.tag != "pre"
             in_link = top.in_link or tag == "a" and "href" in attributes.lower()
             self._push(_Open(tag, top.element, top.element_depth, top.hidden or hidden, in_link))
 
@@ -213,13 +222,26 @@ def _token(text: str, parent: Element) -> int:
     return xxh3_64_intdigest(text.encode(), parent.token) >> 3 << 2
 
 
+def _words(names: str) -> set[str]:
+    return {part.lower() for part in _NAME_PART.findall(_STATE_OR_TOPIC.sub("", names))}
+
+
+def _names_furniture(words: set[str]) -> bool:
+    """True of share-buttons, but not of market-share."""
+    others = words - _FURNITURE_WORDS
+    return others != words and not others - _DOUBTFUL_WORDS - _LAYOUT_WORDS
+
+
 def _describe(tag: str, attributes: str) -> tuple[str, str, bool]:
     """An element's name without page-specific numbers, its role, and whether it is invisible."""
     if not attributes and tag not in _TELLING_TAGS:
         return "", "", False
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     names = f"{values.get('class', '')} {values.get('id', '')}"
-    words = {part.lower() for part in _NAME_PART.findall(_STATE_OR_TOPIC.sub("", names))}
+    words = _words(names)
+    # The id of a section or heading is a link target that is made from its title.
+    is_target = tag == "section" and "comments" not in words or tag in HEADINGS
+    kinds = map(_words, (values.get("class", "") if is_target else names).split())
     role = values.get("role")
     hidden = (
         tag in _NOT_PROSE
@@ -231,7 +253,9 @@ def _describe(tag: str, attributes: str) -> tuple[str, str, bool]:
         role = "furniture"
     elif "main" in (tag, role):
         role = "main"
-    elif tag == "form" or words & _FURNITURE_WORDS:
+    elif tag == "form" or any(map(_names_furniture, kinds)):
+        role = "named"
+    elif words & _FURNITURE_WORDS or words & _DOUBTFUL_WORDS:
         role = "suspect"
     elif tag == "header" or "header" in words:
         role = "header"

@@ -4,21 +4,40 @@ from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import accumulate
 
-from demandkit.llm.html_pages import FLOW, HEADINGS, Block, Element, Page
+from demandkit.llm.html_pages import FLOW, HEADINGS, Block, Element, Page, is_text
 
-# Wording that shares its element with other text must be on this many pages to count as template.
-_MIN_PAGES_FOR_SHARED_ELEMENTS = 8
+# What a slot's prose is multiplied by for its markup, which thus only settles close calls.
+_TILT = {"article": 3, "main": 2, "": 1, "suspect": 1 / 4, "header": 1 / 16, "furniture": 1 / 16}
+# Differences of fewer characters than this say nothing about two slots.
+_NOISE_CHARS = 50
 _MENU_LINK_SHARE = 0.7
 
 
 class Template:
-    """A host's equivalence classes. Each has its number of pages and its tokens in usual order."""
+    """A host's equivalence classes. Each has its number of pages and its tokens in usual order.
+
+    `usual_prose` is what fills an element's slot on average: all its text, less that of the
+    template's elements nested in it, and with each fixed wording counted once for the whole host.
+    """
 
     def __init__(self, classes: Sequence[dict] = ()):
         self.pages = [found["pages"] for found in classes]
         self.orders = [[member["token"] for member in found["members"]] for found in classes]
         self.class_of = {token: at for at, order in enumerate(self.orders) for token in order}
-        self.mean_prose = {m["token"]: m["prose"] for found in classes for m in found["members"]}
+        self.repeated, self.usual_prose, counts = set(), Counter(), {}
+        for found in classes:
+            for member in found["members"]:
+                token, prose = member["token"], member["prose"]
+                counts[token] = member["count"]
+                if counts[token] > found["pages"]:
+                    self.repeated.add(token)
+                if is_text(token):
+                    self.usual_prose[member["slot"]] -= prose - prose / counts[token]
+                else:
+                    self.usual_prose[member["slot"]] -= prose
+                    self.usual_prose[token] += prose
+        for token in self.usual_prose.keys() & counts.keys():
+            self.usual_prose[token] /= counts[token]
 
     def valid_tokens(self, page: Page) -> set[int]:
         """The tokens of the classes that keep their order on this page and nest in one another."""
@@ -50,93 +69,115 @@ class Template:
 
 
 def main_text(page: Page, template: Template) -> str:
-    """The article's blocks in page order, joined by spaces."""
-    valid, furniture, landmarks = template.valid_tokens(page), furniture_of(page), _landmarks(page)
-    content = [block for block in page.blocks if not furniture[block.element]]
-    fixed = _fixed_wording(content, template, valid)
-    prose = prose_by_slot(block for block in content if block not in fixed)
-    fixed_prose = prose_by_slot(fixed)
-    if not prose:
-        return ""
+    """The article's blocks in page order, joined by spaces.
 
-    def standing(slot: Element) -> tuple:
-        role, usual = landmarks[slot].role if landmarks[slot] else "", prose[slot]
-        if slot.token in valid:
-            usual = template.mean_prose[slot.token] - fixed_prose[slot]
-        return role == "article", role == "main", usual, prose[slot]
-
-    main = max(prose, key=standing)
-    # However often a site repeats one of the article's own paragraphs, it stays part of it.
-    own = _plain_parts(page, landmarks[main] or main, main) if fixed else ()
-    wanted = {block for block in content if block not in fixed or block.element in own}
-    headers = (block for block in page.blocks if furniture[block.element] == "header")
-    wanted.update(block for block in headers if block.element.tag in HEADINGS)
-    if landmarks[main]:
-        region = _marked_region(page, landmarks[main], main)
+    The template says where the article is. It never removes text from there, however often a host
+    repeats it, so the text doesn't depend on how many of the host's pages are known.
+    """
+    valid, roles, landmarks = template.valid_tokens(page), _roles(page), _landmarks(page)
+    if not (main := _main_slot(page, template, valid, _settings(page, roles))):
+        return ""
+    if whole := landmarks[main]:
+        region = page.blocks[whole.start : whole.end]
     else:
-        varying = (block for block in wanted if block.token not in valid)
-        titles = {block for block in varying if block.element.tag == "h1"}
-        region = _unmarked_region(page, main, prose, titles)
-    wanted -= _menus(page, main)
-    return " ".join(block.text for block in region if block in wanted)
-
+        region = _unmarked_region(page, main, template, valid)
+    # An article within the article is a response to it.
+    left_out = _within(page, main, roles, {"furniture", "article"} if whole else {"furniture"})
+    # A header is the site's, and not the article's own, only if the region is the whole page.
+    if not whole and len(region) == len(page.blocks):
+        headers = _within(page, main, roles, {"header"})
+        left_out |= {element for element in headers if element.tag not in HEADINGS}
+    menus = _menus(page, main)
+    kept = (block for block in region if block.element not in left_out and block not in menus)
+    return " ".join(block.text for block in kept)
+
+
+def containers(page: Page) -> dict[Element, Element]:
+    """For each element the nearest one, itself included, that is more than a paragraph."""
+    around = {}
+    for element in page.elements:
+        is_line = element.tag == "div" and element.end - element.start == 1 and not element.role
+        is_paragraph = element.tag in FLOW or is_line and element.parent.parent
+        around[element] = around[element.parent] if is_paragraph else element
+    return around
 
-def furniture_of(page: Page) -> dict[Element, str]:
-    """For each element, whether it lies in furniture, only in a header, or (empty) in neither.
 
-    A suspect name, such as sidebar-left, doesn't count on what wraps the page's main part.
-    """
-    n_chars = _running(len(block.text) - block.link_chars for block in page.blocks)
+def prose_of(block: Block) -> int:
+    """Characters outside links."""
+    return max(len(block.text) - block.link_chars, 0)
+
+
+def _main_slot(
+    page: Page, template: Template, valid: set[int], settings: dict[Element, str]
+) -> Element | None:
+    """The template's slot that holds the most prose across the host. Of equals, the first."""
+    slots, prose = containers(page), Counter()
+    for block in page.blocks:
+        if prose_of(block) and settings[block.element] not in ("furniture", "header"):
+            prose[slots[block.element]] += prose_of(block)
+    usual = {
+        slot: template.usual_prose[slot.token]
+        for slot in page.elements
+        if slot.token in valid
+        and template.usual_prose[slot.token] > 0
+        and (slot in prose or not _wraps_page(page, slot))
+    }
+
+    def standing(slot: Element) -> tuple[float, int]:
+        return (usual.get(slot, prose[slot]) + _NOISE_CHARS) * _TILT[settings[slot]], prose[slot]
+
+    main = max([*usual, *prose], key=standing, default=None)
+    if not usual or standing(main)[0] < _NOISE_CHARS:
+        return max(prose, key=lambda slot: (_TILT[settings[slot]], prose[slot]), default=None)
+    # What the template doesn't know is the filling of the slot around it.
+    filled = next((slot for slot in _lineage(main) if slot in usual), main)
+    return main if settings[main] == "article" or _wraps_page(page, filled) else filled
+
+
+def _roles(page: Page) -> dict[Element, str]:
+    """Each element's own role. A name such as sidebar-left doesn't count around the main part."""
+    n_chars = _running(map(prose_of, page.blocks))
     n_titles = _running(block.element.tag == "h1" for block in page.blocks)
 
     def has_title(element: Element) -> bool:
         return n_titles[element.end] > n_titles[element.start]
 
     marked = (e for e in page.elements if e.role == "main" or e.tag == "article" and has_title(e))
-    wrappers, verdicts = set(_lineage(next(marked, None))), {None: ""}
+    wrappers, roles = set(_lineage(next(marked, None))), {}
     for element in page.elements:
         role, start, end = element.role, element.start, element.end
-        if role == "suspect" and element not in wrappers:
+        if role in ("named", "suspect"):
             holds_most = end - start > 1 and 2 * (n_chars[end] - n_chars[start]) > n_chars[-1]
             is_spared = has_title(element) and (holds_most or element.tag == "article")
-            role = "" if is_spared else "furniture"
-        found = (role, verdicts[element.parent])
-        verdicts[element] = next((kind for kind in ("furniture", "header") if kind in found), "")
-    return verdicts
-
-
-def prose_by_slot(blocks: Iterable[Block]) -> Counter:
-    """Characters outside links, by the element whose paragraphs they are."""
-    prose = Counter()
-    for block in blocks:
-        slot = block.element
-        is_paragraph = slot.tag == "div" and slot.end - slot.start == 1 and not slot.role
-        if is_paragraph and slot.parent.parent:
-            slot = slot.parent
-        while slot.tag in FLOW:
-            slot = slot.parent
-        prose[slot] += max(len(block.text) - block.link_chars, 0)
-    return +prose
-
-
-def _fixed_wording(blocks: Sequence[Block], template: Template, valid: set[int]) -> set[Block]:
-    """The blocks that are part of the template, and fill no slot."""
-    by_class = defaultdict(list)
-    for block in blocks:
-        if block.token in valid:
-            by_class[template.class_of[block.token]].append(block)
-    # If nothing varies, the pages are copies of one article and not instances of a template.
-    if sum(map(len, by_class.values())) == len(blocks):
-        return set()
-    total, fixed = sum(len(block.text) for block in blocks), set()
-    for number, members in by_class.items():
-        is_minor = 2 * sum(len(block.text) for block in members) < total
-        is_common = template.pages[number] >= _MIN_PAGES_FOR_SHARED_ELEMENTS
-        for block in members:
-            owns_element = template.class_of.get(block.element.token) == number
-            if owns_element + is_minor + is_common >= 2 and block.element.tag != "h1":
-                fixed.add(block)
-    return fixed
+            # A doubtful name says too little to part an element from the headline beside it.
+            if role == "suspect" and not _wraps_page(page, element.parent):
+                is_spared |= has_title(element.parent)
+            role = "" if is_spared or element in wrappers else role
+        roles[element] = "furniture" if role == "named" else role
+    return roles
+
+
+def _settings(page: Page, roles: dict[Element, str]) -> dict[Element, str]:
+    """What the markup in and around each element says of it, as a key of `_TILT`."""
+    settings = {None: ""}
+    for element in page.elements:
+        outer, role = settings[element.parent], roles[element]
+        prevails = role == "furniture" or role and outer in ("", "main")
+        settings[element] = role if prevails else outer
+    return settings
+
+
+def _within(page: Page, main: Element, roles: dict[Element, str], wanted: set[str]) -> set[Element]:
+    """The elements of the `wanted` roles that don't hold the main slot, and their content."""
+    around_main, found = set(_lineage(main)), set()
+    for element in page.elements:
+        if element.parent in found or roles[element] in wanted and element not in around_main:
+            found.add(element)
+    return found
+
+
+def _wraps_page(page: Page, element: Element) -> bool:
+    return element.end - element.start == len(page.blocks)
 
 
 def _landmarks(page: Page) -> dict[Element, Element | None]:
@@ -150,36 +191,33 @@ def _landmarks(page: Page) -> dict[Element, Element | None]:
     return around
 
 
-def _plain_parts(page: Page, *wholes: Element) -> set[Element]:
-    """The `wholes`, and what lies in them without any named element on the way."""
-    parts = set(wholes)
-    for element in page.elements:
-        if element.parent in parts and element.parent.parent and not element.name:
-            parts.add(element)
-    return parts
-
+def _unmarked_region(page: Page, main: Element, template: Template, valid: set[int]) -> list[Block]:
+    """From the headline before the main slot to the end of that slot's last repetition.
 
-def _marked_region(page: Page, landmark: Element, main: Element) -> list[Block]:
-    """A landmark's blocks, less the further articles within it, which are responses."""
-    around_main, nested = set(_lineage(main)), {None: False}
-    for element in page.elements:
-        is_response = element.role == "article" and element not in around_main
-        nested[element] = is_response or nested[element.parent]
-    blocks = page.blocks[landmark.start : landmark.end]
-    return [block for block in blocks if not nested[block.element]]
-
-
-def _unmarked_region(page: Page, main: Element, prose: Counter, titles: set[Block]) -> list[Block]:
-    """From the headline before the main slot to the end of that slot's last repetition."""
-    parts = [slot for slot in prose if slot.token == main.token]
-    start, end = min(part.start for part in parts), max(part.end for part in parts)
-    before = [at for at in range(start) if page.blocks[at] in titles]
-    if not before or titles.intersection(page.blocks[start:end]):
+    If both share a part of the page, the rest of that part follows, up to any list of records.
+    """
+    parts = [element for element in page.elements if element.token == main.token]
+    start, end = parts[0].start, parts[-1].end
+    titles = [
+        at
+        for at, block in enumerate(page.blocks[:end])
+        if block.element.tag == "h1" and block.token not in valid
+    ]
+    if not titles or titles[-1] >= start:
         return page.blocks[start:end]
-    # What lies between belongs to the article only if the headline is in the same part of the page.
-    if main.parent.parent and main.parent.start <= before[-1]:
-        return page.blocks[before[-1] : end]
-    return [page.blocks[before[-1]], *page.blocks[start:end]]
+    if not main.parent.parent or titles[-1] < main.parent.start:
+        return [page.blocks[titles[-1]], *page.blocks[start:end]]
+    if not _wraps_page(page, main.parent):
+        counts = Counter(page.tokens)
+        records = (
+            element.start
+            for element in page.elements
+            if end <= element.start < main.parent.end
+            and element.tag == "div"
+            and (element.token in template.repeated or counts[element.token] > 1)
+        )
+        end = next(records, max(end, main.parent.end))
+    return page.blocks[titles[-1] : end]
 
 
 def _menus(page: Page, main: Element) -> set[Block]:
