@@ -2,7 +2,8 @@
 
 Every partition counts the fingerprints of its texts in filters, one for each share of the
 fingerprint space, and one task merges the filters of each share. Only texts whose fingerprint was
-counted more than once are then compared, byte for byte, so a collision never loses a document.
+counted more than once are then shuffled, and compared byte for byte, so that a collision never
+loses a document.
 """
 
 import functools
@@ -15,8 +16,9 @@ from pyspark.sql import functions as F
 
 from demandkit.llm.columns import packed, unpacked, whole_text
 from demandkit.llm.quotient_filter import QuotientFilter
+from demandkit.llm.screening import screened_join
 from demandkit.session import task_count
-from demandkit.sources.folders import materialize
+from demandkit.sources.folders import Scratch, materialize
 
 # A task sends its filters off and starts new ones once it has seen this many fingerprints.
 _FINGERPRINTS_PER_FLUSH = 2_000_000
@@ -42,26 +44,34 @@ def mark_copies(
     kept. A null text equals the empty text.
     """
     n_tasks = task_count(docs)
-    rows = packed(docs, carry, doc_id=F.col("doc_id"), text=normalised(whole_text()))
-    rows = rows.withColumn("fingerprint", fingerprint(F.col("text")).cast("long"))
-    repeated = repeated_fingerprints(rows.select("fingerprint"), n_tasks)
+    rows = packed(docs, carry, doc_id=F.col("doc_id"), text=whole_text())
+    rows = rows.withColumn("spelling", F.xxhash64("text"))
+    own_fingerprint = fingerprint(F.col("text")).cast("long")
+    marks = materialize(
+        rows.withColumn("text", normalised(F.col("text")))
+        .withColumns({"fingerprint": own_fingerprint, "text_sha256": F.sha2("text", 256)})
+        .drop("text")
+    )
+    repeated = materialize(repeated_fingerprints(marks.select("fingerprint"), n_tasks))
     n_salts = F.least(F.ceil(F.col("count") / _COPIES_PER_SALT), F.lit(4 * n_tasks))
-    is_suspect = F.isnotnull("count")
-    routed = materialize(
-        rows.join(repeated.hint("shuffle_hash"), "fingerprint", "left").select(
-            "row",
-            "doc_id",
-            F.monotonically_increasing_id().alias("row_id"),
-            F.sha2("text", 256).alias("text_sha256"),
-            F.when(is_suspect, F.col("text")).alias("text"),
-            F.when(is_suspect, n_salts).alias("n_salts"),
+    with Scratch(docs.sparkSession, "copies") as scratch:
+        # Suspects are fetched by a hash of the text as it is, so no other is normalised again.
+        wanted = screened_join(marks.select("fingerprint", "spelling"), repeated, "fingerprint")
+        suspects = materialize(
+            screened_join(rows, scratch.write(wanted.distinct()), "spelling")
+            .withColumn("text", F.explode(F.array(normalised(F.col("text")))))
+            .where(own_fingerprint == F.col("fingerprint"))
+            .select(
+                "row", "doc_id", "text", n_salts.alias("n_salts"),
+                F.monotonically_increasing_id().alias("row_id"),
+                F.sha2("text", 256).alias("text_sha256"),
+            )
         )
-    )
     alone = {"keep_id": F.col("doc_id"), "group_size": F.lit(1).cast("long"), "kept": F.lit(True)}
     results = (*alone, "text_sha256")
-    singles = routed.where("n_salts IS NULL").withColumns(alone)
-    verified = _verify(routed.where("n_salts IS NOT NULL"))
-    return unpacked(singles, *results).union(unpacked(verified, *results))
+    singles = screened_join(marks, repeated, "fingerprint", "left").where("count IS NULL")
+    verified = unpacked(_verify(suspects), *results)
+    return unpacked(singles.withColumns(alone), *results).union(verified)
 
 
 def repeated_fingerprints(fingerprints: DataFrame, n_shares: int) -> DataFrame:

@@ -11,10 +11,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from demandkit.llm import queries, statements
+from demandkit.llm import queries, screening, statements
 from demandkit.llm.exact_dedup import mark_copies, repeated_fingerprints
 from demandkit.llm.quotient_filter import QuotientFilter
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
+from tests.support import assert_same, plan_metrics
 
 # Crowds at both ends of the range give long runs, and runs that are pushed past the last home.
 FINGERPRINTS = st.integers(0, 9) | st.integers(2**64 - 9, 2**64 - 1) | st.integers(0, 2**64 - 1)
@@ -54,6 +55,20 @@ def test_odd_long_hot_and_repeated_rows_even_if_fingerprints_collide(spark, fing
         assert [row.doc_id for row in group if row.kept] == [first]
 
 
+@pytest.mark.parametrize("max_words, most_shuffled", [(1, 50_000), (1 << 20, 1500)])
+def test_screening_spares_most_rows_the_shuffle_and_never_changes_the_join(
+    spark, monkeypatch, max_words, most_shuffled
+):
+    monkeypatch.setattr(screening, "MAX_WORDS", max_words)
+    rows = spark.range(50_000).selectExpr("nullif(id, 7) AS key", "id")
+    few = spark.range(0, 60_000, 50).selectExpr("id AS key", "-id AS found")
+    for how in ("inner", "left"):
+        joined = screening.screened_join(rows, few, "key", how)
+        assert_same(joined, rows.join(few, "key", how))
+    fresh = screening.screened_join(rows, few, "key", "left")
+    assert max(plan_metrics(fresh, "Exchange", "shuffleRecordsWritten")) <= most_shuffled
+
+
 def test_empty_table(spark):
     assert mark_copies(documents(spark, [])).collect() == []
 
