@@ -6,7 +6,8 @@ and the pairs that survive the bound are verified. Only enough links to connect
 rows, so a large group of copies never yields all its pairs.
 
 A large cell is searched in tiles that each hold its leader. Members that their tile did not
-connect with the leader then meet all the others, tile by tile.
+connect with the leader then meet all the others, tile by tile. If they are many, as with form
+letters, they are first gathered anew by their rarest shingles, which sets most of them aside.
 """
 
 import functools
@@ -22,6 +23,7 @@ from demandkit.functions.batches import as_lists
 from demandkit.llm.columns import WORD, packed, unpacked, whole_text
 from demandkit.llm.components import with_component
 from demandkit.llm.count_tree import link_roots
+from demandkit.llm.screening import screened_join
 from demandkit.llm.shingles import Similarity
 from demandkit.llm.workers import runs, text_function, whole_tiles
 from demandkit.session import splittable, task_count
@@ -31,6 +33,8 @@ from demandkit.sources.folders import Scratch, materialize
 _TEXTS_PER_TILE = 200
 # Tiles that are paired may be this much larger, since each text then travels less often.
 _PAIRED_TILE_FACTOR = 8
+# A cell is gathered anew if its unconnected members fill more tiles. That changes only the cost.
+_FEW_LOOSE_TILES = 2
 
 
 def near_copy_groups(
@@ -70,7 +74,8 @@ def drop_near_copies(
         first = F.min_by("row", F.struct(F.isnull("row.doc_id"), "row.doc_id", "digest"))
         grouped = _grouped(rows, suspects, similarity, tile_shingles, scratch)
         keepers = materialize(grouped.groupBy("label").agg(first.alias("row")))
-    singles = rows.join(suspects.hint("shuffle_hash"), "owner", "left_anti")
+    marked = suspects.withColumn("is_suspect", F.lit(True))
+    singles = screened_join(rows, marked, "owner", "left").where("is_suspect IS NULL")
     return unpacked(singles).union(unpacked(keepers))
 
 
@@ -110,7 +115,7 @@ def _grouped(
 ) -> DataFrame:
     """The suspects' rows with their components. Equal texts take part as one node."""
     fetched = scratch.write(
-        rows.join(suspects.hint("shuffle_hash"), "owner", "left_semi")
+        screened_join(rows, suspects, "owner")
         .select("row", F.unhex(F.sha2("row.text", 256)).alias("digest"))
     )
     nodes = scratch.write(
@@ -130,11 +135,9 @@ def _grouped(
 
 
 def _cells(nodes: DataFrame, scratch: Scratch) -> DataFrame:
-    """Rows (cell, node, n_shingles) such that any two similar nodes share a cell.
+    """`_led_cells` such that any two similar nodes share one.
 
     Each node keeps its rarest signatures, so a passage that many texts share gathers none of them.
-    All signatures with the same leader make one cell, so a node lies in few. The leader is the
-    node whose signatures are the commonest, as it is the likeliest to link with all the others.
     """
     postings = (
         nodes.select("node", "n_shingles", "n_needed", F.explode("lists").alias("list"))
@@ -151,68 +154,134 @@ def _cells(nodes: DataFrame, scratch: Scratch) -> DataFrame:
         .withColumn("rank", F.col("n_groups") - from_last + 1)
         .withColumn("commonness", F.sum("count").over(own) / F.col("n_groups"))
         .where("rank <= n_needed")
-        .select("signature", "node", "n_shingles", "commonness")
+        .selectExpr("signature", "node", "n_shingles", "commonness", "true AS may_be_smaller")
+    )
+    return _led_cells(rarest, scratch)
+
+
+def _prefix_cells(nodes: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
+    """Like `_cells`, by a positional prefix filter on single shingles (Xiao et al., 2008).
+
+    With shingles in order of rarity, two sets share at most what follows their first common one.
+    That bounds the size of a partner that can be met there, so a text with too many shingles of
+    its own is in no cell at all.
+    """
+    percent = similarity.percent
+    sets = nodes.select("node", "n_shingles", _shingles("text", similarity=similarity).alias("set"))
+    postings = sets.selectExpr("node", "n_shingles", "explode(set) AS signature")
+    frequencies = scratch.write(postings.groupBy("signature").count().where("count > 1"))
+    own = Window.partitionBy("node")
+    prefixes = scratch.write(
+        postings.join(frequencies, "signature")
+        .withColumn("n_left", F.row_number().over(own.orderBy(F.desc("count"), "signature")))
+        .withColumn("commonness", F.sum("count").over(own) / F.col("n_shingles"))
+        .where(f"100L * n_left >= {percent} * n_shingles")
+        .withColumn("max_partner", F.expr(f"n_left * {100 + percent}L DIV {percent} - n_shingles"))
+    )
+    offers = prefixes.groupBy("signature").agg(
+        F.min("n_shingles").alias("smallest"), F.max("max_partner").alias("largest")
+    )
+    fitting = (
+        prefixes.join(splittable(offers), "signature")
+        .where("max_partner >= smallest AND n_shingles <= largest")
+        .withColumn("may_be_smaller", F.expr("max_partner >= n_shingles"))
     )
+    return _led_cells(scratch.write(fitting), scratch)
+
+
+def _led_cells(postings: DataFrame, scratch: Scratch) -> DataFrame:
+    """Rows (cell, node, n_shingles, may_be_smaller). Of two similar nodes, one has that flag.
+
+    All signatures with the same leader make one cell, so a node lies in few. The leader is the
+    node whose signatures are the commonest, as it is the likeliest to link with all the others.
+    """
     leader = F.max(F.struct("commonness", "node"))["node"].alias("cell")
-    leaders = rarest.groupBy("signature").agg(leader, F.count("*").alias("n")).where("n > 1")
-    members = rarest.join(splittable(leaders), "signature").select("cell", "node", "n_shingles")
-    return scratch.write(members.distinct())
+    leaders = postings.groupBy("signature").agg(leader, F.count("*").alias("n")).where("n > 1")
+    members = postings.join(splittable(leaders), "signature").groupBy("cell", "node", "n_shingles")
+    return scratch.write(members.agg(F.bool_or("may_be_smaller").alias("may_be_smaller")))
 
 
 def _links(
     cells: DataFrame, nodes: DataFrame, similarity: Similarity, tile_shingles: int, scratch: Scratch
 ) -> DataFrame:
     """Rows (one, other) that connect the same nodes as all similar pairs do."""
-    n_tasks = task_count(nodes)
+    n_tasks, findings = task_count(nodes), []
     load = F.greatest(F.col("n_shingles") / tile_shingles, F.lit(1 / _TEXTS_PER_TILE))
 
     def search(seats: DataFrame) -> DataFrame:
-        return scratch.write(
-            seats.select("tile", "cell", "node", "attached")
-            .join(nodes.select("node", "n_shingles", "text"), "node")
-            .repartition(n_tasks, "tile")
-            .sortWithinPartitions("tile", "attached")
-            .mapInArrow(
-                functools.partial(_search_tiles, similarity=similarity),
-                "cell long, node long, n_shingles long, root long, attached boolean",
-            )
+        findings.append(scratch.write(_searched(seats, nodes, similarity, n_tasks)))
+        return findings[-1]
+
+    def around_leaders(cells: DataFrame) -> DataFrame:
+        """Search each cell once, and return the members of those that are not settled by that."""
+        n_tiles = F.least(F.ceil(F.sum(load)), F.count("*") - 1).alias("n_tiles")
+        crowded = scratch.write(cells.groupBy("cell").agg(n_tiles).where("n_tiles > 1"))
+        n_tiles, leads = F.coalesce("n_tiles", F.lit(1)), F.col("node") == F.col("cell")
+        parts = F.when(leads, F.sequence(F.lit(0), n_tiles - 1)).otherwise(F.array(_part(n_tiles)))
+        found = search(
+            cells.join(crowded, "cell", "left")
+            .select("*", F.explode(parts).alias("part"), leads.alias("attached"))
+            .withColumn("tile", F.xxhash64("cell", "part"))
         )
+        loose = found.where("NOT attached").groupBy("cell").agg(F.sum(load).alias("loose_tiles"))
+        unsettled = splittable(loose.join(crowded, "cell", "left_semi"))
+        return scratch.write(found.join(unsettled, "cell").drop("root").distinct())
+
+    members = around_leaders(cells)
+    few, many = (members.where(f"loose_tiles {test} {_FEW_LOOSE_TILES}") for test in ("<=", ">"))
+    remaining = [few]
+    if not many.isEmpty():
+        family = nodes.join(many, "node", "left_semi").repartition(n_tasks, "node")
+        remaining.append(around_leaders(_prefix_cells(scratch.write(family), similarity, scratch)))
+    for members in remaining:
+        if not members.isEmpty():
+            search(_pair_tiles(members, load, n_tasks))
+    found = functools.reduce(DataFrame.union, findings)
+    return found.select(F.col("node").alias("one"), F.col("root").alias("other"))
 
-    n_tiles = F.least(F.ceil(F.sum(load)), F.count("*") - 1).alias("n_tiles")
-    crowded = scratch.write(cells.groupBy("cell").agg(n_tiles).where("n_tiles > 1"))
-    n_tiles, leads = F.coalesce("n_tiles", F.lit(1)), F.col("node") == F.col("cell")
-    parts = F.when(leads, F.sequence(F.lit(0), n_tiles - 1)).otherwise(F.array(_part(n_tiles)))
-    found = search(
-        cells.join(crowded, "cell", "left")
-        .select("*", F.explode(parts).alias("part"), leads.alias("attached"))
-        .withColumn("tile", F.xxhash64("cell", "part"))
+
+def _searched(
+    seats: DataFrame, nodes: DataFrame, similarity: Similarity, n_tasks: int
+) -> DataFrame:
+    """For each seat, the root that its tile links it with, and whether that root is attached."""
+    return (
+        seats.select("tile", "cell", "node", "may_be_smaller", "attached")
+        .join(nodes.select("node", "n_shingles", "text"), "node")
+        .repartition(n_tasks, "tile")
+        .sortWithinPartitions("tile", "attached")
+        .mapInArrow(
+            functools.partial(_search_tiles, similarity=similarity),
+            """cell long, node long, n_shingles long, may_be_smaller boolean,
+               root long, attached boolean""",
+        )
     )
-    split = found.join(crowded, "cell", "left_semi").drop("root")
-    if split.where("NOT attached").count():
-        found = found.union(search(_pair_tiles(scratch.write(split.distinct()), load, n_tasks)))
-    return found.select(F.col("node").alias("one"), F.col("root").alias("other"))
 
 
 def _pair_tiles(members: DataFrame, load: Column, n_tasks: int) -> DataFrame:
-    """Seat a cell's members so that each one not yet attached shares a tile with every other."""
+    """Seat a cell's members so that each seeker shares a tile with every other member.
+
+    A missing link has an end that is not attached, and an end that may be the smaller. So either
+    kind can serve as seekers, and each cell takes the rarer.
+    """
 
     def n_parts(which: Column) -> Column:
         total = F.zeroifnull(F.sum(F.when(which, F.least(load, F.lit(1)))))
         enough_for_all_tasks = F.least(F.ceil(total), F.lit(math.isqrt(2 * n_tasks)))
         return F.greatest(F.ceil(total / _PAIRED_TILE_FACTOR), enough_for_all_tasks)
 
-    attached, n_loose, n_attached = F.col("attached"), F.col("n_loose"), F.col("n_attached")
-    sizes = members.groupBy("cell").agg(
-        n_parts(~attached).alias("n_loose"), n_parts(attached).alias("n_attached")
-    )
-    part = F.when(attached, n_loose + _part(n_attached)).otherwise(_part(n_loose))
-    last_partner = F.when(attached, n_loose - 1).otherwise(n_loose + n_attached - 1)
+    kinds = [~F.col("attached"), F.col("may_be_smaller")]
+    plans = (F.array(n_parts(kind), n_parts(~kind), F.lit(at)) for at, kind in enumerate(kinds))
+    sizes = members.groupBy("cell").agg(F.least(*plans).alias("plan"))
+    n_seeking, n_waiting, kind = (F.col("plan")[at] for at in range(3))
+    seeks = F.when(kind == 0, kinds[0]).otherwise(kinds[1])
+    part = F.when(seeks, _part(n_seeking)).otherwise(n_seeking + _part(n_waiting))
+    last_partner = F.when(seeks, n_seeking + n_waiting - 1).otherwise(n_seeking - 1)
     pair = F.xxhash64("cell", F.least("part", "partner"), F.greatest("part", "partner"))
     return (
-        members.join(splittable(sizes.where(n_loose > 0)), "cell")
+        members.join(splittable(sizes.where(n_seeking > 0)), "cell")
         .withColumn("part", part)
         .withColumn("partner", F.explode(F.sequence(F.lit(0), last_partner)))
-        .where("part != partner")
+        .where((F.col("part") != F.col("partner")) | (n_seeking + n_waiting == 1))
         .withColumn("tile", pair)
     )
 
@@ -238,6 +307,12 @@ def _sketch(texts: pa.Array, similarity: Similarity, whole: bool) -> pa.Array:
     return pa.StructArray.from_arrays(columns, ["n_shingles", "n_needed", "lists"])
 
 
+@text_function("array<long>")
+def _shingles(texts: pa.Array, similarity: Similarity) -> pa.Array:
+    sets = [similarity.shingles(text.as_py()).view(np.int64) for text in texts]
+    return as_lists(np.concatenate(sets), list(map(len, sets)))
+
+
 def _search_tiles(
     batches: Iterator[pa.RecordBatch], similarity: Similarity
 ) -> Iterator[pa.RecordBatch]:
@@ -249,7 +324,7 @@ def _search_tiles(
             sets = [similarity.shingles(text) for text in texts[tile]]
             roots[tile] = start + link_roots(sets, size - attached[tile].sum(), similarity)
         yield from (
-            seats.select(["cell", "node", "n_shingles"])
+            seats.select(["cell", "node", "n_shingles", "may_be_smaller"])
             .append_column("root", seats["node"].take(roots))
             .append_column("attached", seats["attached"].take(roots))
             .to_batches()
