@@ -1,7 +1,8 @@
 """Line-first quality rules, in built-in column functions only. A map without a shuffle.
 
-Each line is judged on its own and removed if it fails. A document is then rejected if it lost too
-much of its text that way, or if it is too short or too repetitive to begin with.
+Each line is judged and removed if it fails; the parts of a hard-wrapped line share one verdict. A
+document is then rejected if it lost too much of its text that way, or if it is too short or too
+repetitive to begin with.
 """
 
 import re
@@ -32,6 +33,14 @@ BOILERPLATE_PHRASES = (
     "use cookies",
     "uses cookies",
 )
+# Shapes of notices in any language: a copyright line, a row of buttons, an arrow to another page.
+NOTICE_SHAPES = (
+    r"^\W{0,4}(?:©|(?:\(c\)|copyright)\W{0,3}(?:c\W{1,2})?\d{4})",
+    r"(?:\[[^\[\]\d]{1,30}\]\s*){2}$",
+    r"(?:→|>>)\s*$",
+)
+# What may follow the mark that ends a sentence.
+CLOSING_MARKS = " \t\r\"')]’”»」"
 LINE_RULES = ("navigation", "boilerplate", "punctuation")
 
 
@@ -40,9 +49,13 @@ class QualityRules:
     """Limits for lines, then for documents.
 
     A line is navigation if it has `min_separators` menu separators, on average at most
-    `max_entry_chars` apart. It is boilerplate if it holds one of `phrases` in any case and is no
-    longer than `max_notice_chars`. It fails on punctuation if no sentence ends in it, or if over
-    `max_noise_percent` of it is symbols or repeated exclamation and question marks.
+    `max_entry_chars` apart. It is boilerplate if it is no longer than `max_notice_chars` and has
+    one of the `NOTICE_SHAPES`, or one of `phrases` in any case. It fails on punctuation if no
+    sentence ends in it, or if over `max_noise_percent` of it is symbols or repeated exclamation
+    and question marks.
+
+    A line counts as wrapped if it stops in mid-sentence, reaches `min_wrap_chars` with the next
+    word, and the next line is at most `wrap_slack_chars` longer than that.
     """
 
     min_separators: int = 2
@@ -50,6 +63,8 @@ class QualityRules:
     phrases: tuple[str, ...] = BOILERPLATE_PHRASES
     max_notice_chars: int = 200
     max_noise_percent: int = 10
+    min_wrap_chars: int = 40
+    wrap_slack_chars: int = 10
     min_words: int = 20
     window_words: int = 8
     max_repeat_percent: int = 30
@@ -62,8 +77,8 @@ def clean_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> Da
     Figures of the original text are n_words, word_chars, n_symbols, n_dup_lines (lines with a word
     that equal an earlier line) and n_repeat_words (words in windows that occur twice or more);
     base_failed says that it is too short or too repetitive. The line rules give clean_text,
-    removed_chars and n_<rule>_lines. A document is `kept` unless it is base_failed or lost too
-    much. A figure that is exactly at a limit passes.
+    removed_chars and n_<rule>_lines, in which a wrapped line counts once. A document is `kept`
+    unless it is base_failed or lost too much. A figure that is exactly at a limit passes.
 
     Lines without a word are never removed, so a text without failures comes back unchanged. A null
     text counts as empty, and is rejected. Every row is judged on its own, so repeated rows stay
@@ -99,16 +114,13 @@ def broken_rule(line: Column, rules: QualityRules) -> Column:
         return F.regexp_count(line, F.lit(pattern)).cast("long")
 
     def judge(length: Column) -> Column:
-        navigation = let(
-            count(MENU_SEPARATOR),
-            lambda n: (n >= rules.min_separators) & (length <= (n + 1) * rules.max_entry_chars),
-        )
-        phrases = "|".join(re.escape(phrase.lower()) for phrase in rules.phrases) or "(?!)"
-        boilerplate = (length <= rules.max_notice_chars) & F.lower(line).rlike(phrases)
+        notice = "|".join([*NOTICE_SHAPES, *(re.escape(words.lower()) for words in rules.phrases)])
+        unwrapped = F.replace(F.lower(line), F.lit("\n"), F.lit(" "))
+        boilerplate = (length <= rules.max_notice_chars) & unwrapped.rlike(notice)
         noisy = 100 * count(f"{SYMBOL}|[!?](?=[!?])") > rules.max_noise_percent * length
         punctuation = ~line.rlike(f"[{SENTENCE_ENDS}]") | noisy
         return (
-            F.when(navigation, "navigation")
+            F.when(_is_menu(line, length, rules), "navigation")
             .when(boilerplate, "boilerplate")
             .when(punctuation, "punctuation")
         )
@@ -116,6 +128,53 @@ def broken_rule(line: Column, rules: QualityRules) -> Column:
     return F.when(line.rlike(WORD), let(F.length(line).cast("long"), judge))
 
 
+def _is_menu(line: Column, length: Column, rules: QualityRules) -> Column:
+    return let(
+        F.regexp_count(line, F.lit(MENU_SEPARATOR)).cast("long"),
+        lambda n: (n >= rules.min_separators) & (length <= (n + 1) * rules.max_entry_chars),
+    )
+
+
+def _unwrapped(lines: Column, rules: QualityRules) -> Column:
+    """The lines, with the parts of each wrapped one joined again by their line breaks."""
+
+    def ending(line: Column, at: Column) -> Column:
+        """Why the line may run on into the next and how far it would reach then, or null."""
+        following, length = F.get(lines, at + 1), F.length(line)
+        reach = length + 1 + F.length(F.substring_index(F.ltrim(following), " ", 1))
+        is_full = (reach >= rules.min_wrap_chars) & line.rlike(WORD) & following.rlike(WORD)
+        is_full &= F.length(following) <= reach + rules.wrap_slack_chars
+        is_finished = F.right(F.rtrim(line, F.lit(CLOSING_MARKS)), F.lit(1)).isin(*SENTENCE_ENDS)
+        # A sentence may end right at the margin, with only the start of another after it.
+        may_go_on = ~is_finished | ~following.rlike(f"[{SENTENCE_ENDS}|]")
+        kind = F.when(is_finished, "tail").when(_is_menu(line, length, rules), "menu")
+        facts = kind.otherwise("wrapped").alias("kind"), length.alias("n"), reach.alias("reach")
+        return F.when(may_go_on & is_full, F.struct(*facts))
+
+    def at_margin(endings: Column) -> Column:
+        margin = F.array_max(F.filter(endings, lambda one: one.kind == "wrapped").getField("n"))
+        return let(margin, lambda most: F.when(most > 0, join(endings, most)).otherwise(lines))
+
+    def join(endings: Column, margin: Column) -> Column:
+        def opens(at: Column) -> Column:
+            last, earlier = F.get(endings, at - 1), F.get(endings, at - 2)
+            # What looks like a menu is prose if other prose runs into it.
+            is_menu = (last.kind == "menu") & (F.coalesce(earlier, last).kind == "menu")
+            return F.isnull(last) | is_menu | ((last.kind == "tail") & (last.reach <= margin))
+
+        def joined(starts: Column) -> Column:
+            def line(start: Column, at: Column) -> Column:
+                stop = F.coalesce(F.get(starts, at + 1), F.size(lines))
+                parts = F.transform(F.sequence(start, stop - 1), lambda part: lines[part])
+                return F.array_join(parts, "\n")
+
+            return F.transform(starts, line)
+
+        return let(F.filter(F.sequence(F.lit(0), F.size(lines) - 1), opens), joined)
+
+    return let(F.transform(lines, ending), at_margin)
+
+
 def _line_figures(lines: Column, rules: QualityRules) -> Column:
     def summarise(judged: Column) -> Column:
         def those(wanted) -> Column:
@@ -135,7 +194,7 @@ def _line_figures(lines: Column, rules: QualityRules) -> Column:
     def judge(line: Column) -> Column:
         return F.struct(line.alias("line"), broken_rule(line, rules).alias("rule"))
 
-    return let(F.transform(lines, judge), summarise)
+    return let(F.transform(_unwrapped(lines, rules), judge), summarise)
 
 
 def _word_figures(words: Column, rules: QualityRules) -> Column:

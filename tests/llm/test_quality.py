@@ -2,12 +2,13 @@
 
 import random
 import re
+import textwrap
 from collections import Counter
 
 from pyspark.sql import functions as F
 
 from demandkit.llm import queries
-from demandkit.llm.quality import QualityRules, broken_rule, clean_documents
+from demandkit.llm.quality import BOILERPLATE_PHRASES, QualityRules, broken_rule, clean_documents
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, is_native, plan_of, prose
 
 FIGURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
@@ -41,6 +42,10 @@ def test_each_line_rule(spark):
         MENU: "navigation",
         "Shop > Garden > Tools.": "navigation",
         "This site USES COOKIES.": "boilerplate",
+        "© Beispiel GmbH. Alle Rechte vorbehalten.": "boilerplate",
+        "Copyright (c) 2021 Exemple SA.": "boilerplate",
+        "Usamos galletas. [Aceptar] [Rechazar]": "boilerplate",
+        "Copyright was extended in 1998 [1] [2].": None,
         "read more": "punctuation",
         "win$$$ big### now***.": "punctuation",
         "BUY!! NOW!! CHEAP!!": "punctuation",
@@ -60,6 +65,47 @@ def test_failed_lines_go_and_gutted_documents_are_rejected(spark):
     assert not gutted.base_failed and not gutted.kept
 
 
+def wrapped(text, width=72):
+    return "\n".join(textwrap.fill(line, width) for line in text.split("\n"))
+
+
+def test_wrapped_prose_stays_whole_between_menus_and_notices(spark):
+    body = f"{prose(30, 1)} Their privacy policy cost 5% and / or 6% / year in {prose(40, 2)} See"
+    texts = [wrapped(body, width) for width in range(45, 100)]
+    pages = [f"{MENU} | Weather | Archive\n{text}\n\nAll rights reserved." for text in texts]
+    rows = by_id(clean_documents(documents(spark, pages)))
+    assert [row.clean_text for row in rows] == [text + "\n" for text in texts]
+
+
+def test_wrapping_the_whole_table_changes_few_verdicts_and_cuts_no_sentence(spark, larger_dir):
+    texts = [doc.text for doc in by_id(queries.read_table(spark, larger_dir))]
+    both = (documents(spark, version) for version in (texts, list(map(wrapped, texts))))
+    pairs = list(zip(*(by_id(clean_documents(docs)) for docs in both)))
+    assert sum(before.kept != after.kept for before, after in pairs) < 0.01 * len(pairs)
+    whole = [after for before, after in pairs if before.kept and not before.removed_chars]
+    assert len(whole) > len(pairs) / 2 and not any(row.removed_chars for row in whole)
+
+
+def test_cleaned_texts_and_verdicts_equal_plain_rules(spark, larger_dir):
+    def fails(line):
+        n_separators = len(re.findall(r"\||(?<= )[>»›·•/](?= )", line))
+        is_notice = any(phrase in line.lower() for phrase in BOILERPLATE_PHRASES)
+        is_notice |= bool(re.match(r"©|copyright (\(c\) |© )?\d{4}", line.lower()))
+        return bool(line.strip()) and (
+            (n_separators >= 2 and len(line) <= 30 * (n_separators + 1))
+            or (is_notice and len(line) <= 200)
+            or not set(line) & set(".!?")
+            or 10 * len(re.findall(r"[#*$%&|<>]|[!?](?=[!?])", line)) > len(line)
+        )
+
+    # With empty lines between them, no line can be taken for a part of another.
+    texts = [doc.text.replace("\n", "\n\n") for doc in by_id(queries.read_table(spark, larger_dir))]
+    for text, row in zip(texts, by_id(clean_documents(documents(spark, texts))), strict=True):
+        lost = sum(len(line) for line in text.split("\n") if fails(line))
+        assert row.clean_text == "\n".join(line for line in text.split("\n") if not fails(line))
+        assert row.kept == (not figures(text)[-1] and 100 * lost <= 40 * len(text))
+
+
 def test_a_loss_exactly_at_the_limit_passes(spark):
     rules = QualityRules(min_words=1, max_loss_percent=40)
     rows = by_id(clean_documents(documents(spark, ["abcd.\nwxyz", "abc.\nvwxyz"]), rules))
