@@ -27,8 +27,6 @@ TOKEN = re.compile(r"\w+")
 
 # A cue is this many times commoner among toxic documents, with this log likelihood ratio at least.
 _MIN_CUE_RATIO, _MIN_CUE_EVIDENCE = 20, 7.0
-# So that long texts don't dominate, each counts for at most so many words with a cue, and uses.
-_WORDS_PER_DOCUMENT, _USES_PER_DOCUMENT = 3, 5
 # A cue explains a document's label only if no cue there is over this many times stronger.
 _OUTWEIGHED = 3
 _SEQUENCE_TOKENS = 12
@@ -44,9 +42,14 @@ class ToxicityModel(NamedTuple):
     aggregation: tuple[float, ...] = (0.5, 3.0, 0.0)
 
 
-def train(docs: DataFrame, labels: DataFrame, max_documents: int = 3_000) -> ToxicityModel:
+def train(
+    docs: DataFrame, labels: DataFrame, max_documents: int = 3_000, max_sequences: int = 8_000
+) -> ToxicityModel:
     """Fit a model to `labels` (doc_id, toxic), on at most `max_documents` of each label.
 
+    Their whole texts are tagged, and the field learns from `max_sequences` tagged sequences with
+    a cue and as many without. Nothing else is bounded.
+
     The sample is the same on every run. Null ids and labels are ignored. An id that has both
     labels is toxic, and of its several texts the first in order is used. Without both kinds of
     document, no token is tagged as toxic.
@@ -62,16 +65,16 @@ def train(docs: DataFrame, labels: DataFrame, max_documents: int = 3_000) -> Tox
         texts = docs.select("doc_id", F.make_valid_utf8(whole_text()).alias("text"))
         one_each = texts.join(chosen, "doc_id").groupBy("doc_id", "toxic")
         labelled = scratch.write(one_each.agg(F.expr("min(text) text")).drop("doc_id").distinct())
-        tagger = fit_tagger(scratch.write(tag_by_cues(labelled)), telling=F.col("has_cue"))
+        tagger = fit_tagger(scratch.write(tag_by_cues(labelled)), F.col("has_cue"), max_sequences)
         return _calibrated(tagger, labelled, dict(present.groupBy("toxic").count().collect()))
 
 
-def tag_by_cues(labelled: DataFrame, max_cues: int = 100_000) -> DataFrame:
+def tag_by_cues(labelled: DataFrame) -> DataFrame:
     """Turn rows (text, toxic) into short sequences (tokens, tags, has_cue).
 
-    Cues are the `max_cues` most used of the words and stems that set toxic texts apart. All tokens
-    of a clean text are clean. In a toxic text, those with its strongest cues are toxic. Sequences
-    with a weaker cue, and toxic texts without any, are left out as undecided.
+    Cues are all the words and stems that set toxic texts apart, so `labelled` should be a sample.
+    All tokens of a clean text are clean. In a toxic text, those with its strongest cues are toxic.
+    Sequences with a weaker cue, and toxic texts without any, are left out as undecided.
     """
     sizes = dict(labelled.groupBy("toxic").count().collect())
     n_toxic, n_clean = sizes.get(True, 0), sizes.get(False, 0)
@@ -92,8 +95,6 @@ def tag_by_cues(labelled: DataFrame, max_cues: int = 100_000) -> DataFrame:
         .groupBy("cue")
         .agg(F.expr("sum(IF(toxic, uses, 0))").alias("strength"), is_cue.alias("is_cue"))
         .where("is_cue")
-        .orderBy(F.desc("strength"), "cue")
-        .limit(max_cues)
     )
     strengths = share(labelled.sparkSession, {row.cue: row.strength for row in cues.collect()})
     tag = functools.partial(_tag_sequences, strengths=strengths)
@@ -163,10 +164,8 @@ def _count_cues(texts: pa.Array) -> pa.Array:
             for cue in set(token_features(word)[1:]):
                 words[cue] += 1
                 uses[cue] += n_uses
-        return [
-            (cue, min(n_words, _WORDS_PER_DOCUMENT), min(uses[cue], _USES_PER_DOCUMENT))
-            for cue, n_words in words.items()
-        ]
+        # On a logarithmic scale, so that long texts don't dominate.
+        return [(cue, words[cue].bit_length(), uses[cue].bit_length()) for cue in words]
 
     return pa.array(map(count, texts.to_pylist()), _CUE_COUNTS)
 

@@ -15,7 +15,7 @@ from hypothesis import strategies as st
 from demandkit.llm import queries
 from demandkit.llm.crf import Tagger, forward_backward
 from demandkit.llm.toxicity import tag_documents, train
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, words
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_labels, words
 
 INSULTS = ["grubnik", "zorbish", "zorbling", "fleemp"]
 
@@ -74,6 +74,13 @@ def test_empty_tables(spark):
     assert tag_documents(documents(spark, ["grubnik"]), model).first().score < 0.05
 
 
+def test_held_out_labels_change_no_score(spark, larger_dir, tmp_path):
+    flipped = "IF(crc32(binary(string(doc_id))) % 5 = 0, 1 - toxic, toxic)"
+    folders = larger_dir, with_labels(spark, larger_dir, tmp_path, toxic=flipped)
+    first, second = (by_id(queries.toxicity_scores(spark, folder)) for folder in folders)
+    assert first == second and any(row.predicted for row in first)
+
+
 def test_accuracy_on_the_held_out_fifth(spark, data_root):
     # The smaller tables hold out only a handful of toxic documents.
     data_dir = f"{data_root}/sf0.1"
