@@ -6,6 +6,7 @@ sum of their sizes meets the budget. That comes down to one cut-off key for each
 documents themselves are never shuffled or sorted.
 """
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from demandkit.llm.columns import exponential_draw, packed, unpacked, whole_text, word_count
 from demandkit.operators.ordering import scan_in_order
-from demandkit.session import task_count
+from demandkit.session import splittable, task_count
 from demandkit.sources.folders import Scratch, materialize
 
 MIN_QUALITY, MAX_QUALITY = 1e-9, 1e9
@@ -55,14 +56,16 @@ def mix_sources(
     size: Column | None = None,
     quality: Column | None = None,
     seed: int = 0,
+    carry: Sequence[str] | None = None,
 ) -> DataFrame:
     """Decide how often each document enters a mix of `total_share` times the corpus's size.
 
     Sources share that total by weight. No target exceeds `max_epochs` times its source's size;
     the excess goes to the other sources by weight, and is lost if they are all full.
 
-    Adds size (by default the text's words), source_size, target and copies, which replace columns
-    of the same names. A source misses its target by at most half of the document at the cut.
+    Returns the columns in `carry` (by default all) with size (by default the text's words),
+    source_size, target and copies, which replace columns of the same names. A source misses its
+    target by at most half of the document at the cut. Each text is read once.
 
     Null is a source like any other. A null text is empty, a null or negative size or weight is 0,
     and a quality that is null, NaN or not positive is drawn last. Keys come from doc_id and text,
@@ -76,17 +79,19 @@ def mix_sources(
     quality = F.least(F.greatest(quality, F.lit(MIN_QUALITY)), F.lit(MAX_QUALITY))
     drawn = packed(
         docs,
+        carry,
         # In a struct, a null source equals itself in joins.
         pool=F.struct("source"),
         size=F.greatest(size.cast("long"), F.lit(0)),
         key=exponential_draw(F.lit(seed), F.col("doc_id"), whole_text()) / quality,
     )
+    drawn = materialize(drawn)
     with Scratch(docs.sparkSession, "mix") as scratch:
-        keys = scratch.write(drawn.drop("row"))
+        keys = drawn.drop("row")
         sizes = keys.groupBy("pool.source").agg(F.sum("size").alias("source_size"))
         sources = scratch.write(weighting(sizes))
         budgets = scratch.write(_budgets(sources, total_share, max_epochs))
-        plan = materialize(budgets.join(_cutoffs(keys, budgets), "pool", "left"))
+        plan = materialize(budgets.join(_cutoffs(keys, budgets, scratch), "pool", "left"))
     sampled = F.coalesce(F.col("key") <= F.col("cutoff"), F.lit(False))
     copies = F.col("epochs") + sampled.cast("int")
     mixed = drawn.join(plan, "pool").withColumn("copies", copies)
@@ -94,7 +99,10 @@ def mix_sources(
 
 
 def unroll(mixed: DataFrame) -> DataFrame:
-    """The mix itself: each row of `mix_sources` once for each copy, with its epoch from 0."""
+    """The mix itself: each row of `mix_sources` once for each copy, with its epoch from 0.
+
+    That replaces any column called epoch.
+    """
     taken = mixed.where(F.col("copies") > 0)
     return taken.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
 
@@ -123,29 +131,32 @@ def _budgets(sources: DataFrame, total_share: float, max_epochs: float) -> DataF
     )
 
 
-def _cutoffs(keys: DataFrame, budgets: DataFrame) -> DataFrame:
+def _cutoffs(keys: DataFrame, budgets: DataFrame, scratch: Scratch) -> DataFrame:
     """For each source the last key at which the running sum of sizes, to its middle, is in budget.
 
     The sum runs over narrow bands of the key first, and then through the one band in which the
     budget runs out. The logarithm of a key has a density below 1 whatever the weights are, so
     with `bands_per_unit` bands to a unit no band expects more than that fraction of its source.
+    Bands are summed in blocks first, so no task gets all the bands of a source either.
     """
     bands_per_unit = 16 * task_count(keys)
     banded = keys.withColumn("band", F.floor(F.log("key") * bands_per_unit))
+    bands = scratch.write(banded.groupBy("pool", "band").agg(F.sum("size").alias("size")))
+    bands = bands.withColumn("block", F.floor(F.col("band") / math.isqrt(8 * bands_per_unit)))
+    left = F.col("remainder") - F.col("before")
 
-    def sums_in_order(rows: DataFrame, order: str, *carried: str) -> DataFrame:
-        sums = rows.groupBy("pool", order, *carried).agg(F.sum("size").alias("size"))
+    def sums_in_order(rows: DataFrame, order: str) -> DataFrame:
+        sums = rows.groupBy("pool", order, "remainder").agg(F.sum("size").alias("size"))
         through = F.sum("size").over(Window.partitionBy("pool").orderBy(order))
         return sums.withColumn("before", through - F.col("size"))
 
-    left = F.col("remainder") - F.col("before")
-    last_bands = (
-        sums_in_order(banded, "band")
-        .join(budgets, "pool")
-        .where((left > 0) & (left <= F.col("size")))
-        .select("pool", "band", left.alias("remainder"))
-    )
-    in_band = sums_in_order(banded.join(last_bands, ["pool", "band"]), "key", "remainder")
+    def where_budget_ends(rows: DataFrame, order: str) -> DataFrame:
+        last = sums_in_order(rows, order).where((left > 0) & (left <= F.col("size")))
+        return last.select("pool", order, left.alias("remainder"))
+
+    last_blocks = where_budget_ends(bands.join(budgets, "pool"), "block")
+    last_bands = where_budget_ends(bands.join(splittable(last_blocks), ["pool", "block"]), "band")
+    in_band = sums_in_order(banded.join(splittable(last_bands), ["pool", "band"]), "key")
     # If not even the band's first key is taken, the cut lies just below it.
     just_below = F.min("key") * (1 - 2.0**-52)
     last_taken = F.max(F.when(F.col("size") / 2 <= left, F.col("key")))

@@ -1,6 +1,7 @@
 """Each corpus operator applied to a whole table, with a compact result for every row."""
 
 import posixpath
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,7 +43,7 @@ def standard_codec(tokenizer_dir: str | None = None) -> bpe.BytePairCodec:
     return bpe.BytePairCodec.from_file(tokenizer_file(BPE_RANKS, tokenizer_dir))
 
 
-def standard_mix(docs: DataFrame) -> DataFrame:
+def standard_mix(docs: DataFrame, carry: Sequence[str] | None = None) -> DataFrame:
     """A mix of 150% of the corpus, with sources weighing 3, 1, 2 in turn and two epochs at most."""
     return mixing.mix_sources(
         docs,
@@ -50,6 +51,7 @@ def standard_mix(docs: DataFrame) -> DataFrame:
         total_share=1.5,
         max_epochs=2,
         quality=mixing.prose_weight(whole_text()),
+        carry=carry,
     )
 
 
@@ -68,19 +70,24 @@ def bpe_round_trip(
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the `standard_mix` takes from each document, beside its source's target."""
     taken = (F.col("size") * F.col("copies")).alias("taken")
-    mixed = standard_mix(read_table(spark, data_dir))
+    mixed = standard_mix(read_table(spark, data_dir), carry=["doc_id", "source"])
     return mixed.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
 
-def shard_placement(spark: SparkSession, data_dir: str, n_shards: int = 40) -> DataFrame:
-    """Each document's shard and slot, and the shard that it would have with one shard more."""
+def shard_placement(
+    spark: SparkSession, data_dir: str, n_shards: int = 40, **shape: int
+) -> DataFrame:
+    """Each document's shard and slot, and the shard that it would have with one shard more.
+
+    `shape` sizes the `regular_layout`. A null text has the size and checksum of an empty one.
+    """
     records = read_table(spark, data_dir).select(
         "doc_id",
         (F.octet_length(whole_text()).cast("long") + RECORD_OVERHEAD).alias("size"),
         F.crc32(whole_text().cast("binary")).alias("text_crc32"),
         F.lit("key").alias("law"),
     )
-    layout, grown = map(sharding.regular_layout, (n_shards, n_shards + 1))
+    layout, grown = (sharding.regular_layout(count, **shape) for count in (n_shards, n_shards + 1))
     placed = sharding.assign_shards(materialize(records), layout, tie_break=["text_crc32"])
     return placed.withColumn("grown_shard", sharding.shard_of(F.col("doc_id"), grown))
 

@@ -4,8 +4,9 @@ At each level every child draws an exponential number from the key's hash, divid
 and the smallest draw wins (Weil et al., 2006). A child is thus chosen in proportion to its weight,
 and a change of one child's weight never moves a row between two of its siblings.
 
-Weights are planned capacity. A shard may be out of service, and a key that lands there descends
-again with fresh draws. So putting a planned shard into service moves rows into that shard only.
+Weights are planned capacity. If a key lands on a shard that is out of service, that region adds a
+fresh draw to its last, and the smallest descends again. No region's draws depend on another's, so
+a shard that enters service, even in a new region, takes rows only into itself.
 """
 
 import json
@@ -24,6 +25,7 @@ from demandkit.sources.folders import materialize
 _LEVELS = ("region", "rack", "number")
 # Descents are repeated until the chance that all of them miss is below 2 to the minus this.
 _MISS_BITS = 80
+_DESCENT = "struct<shard: int, entries: array<struct<total: double, at: int, attempt: int>>>"
 
 
 @dataclass(frozen=True)
@@ -40,14 +42,17 @@ class Shard:
 def regular_layout(
     n_shards: int, regions: int = 3, racks_per_region: int = 4, shards_per_rack: int = 4
 ) -> list[Shard]:
-    """An even tree with its first `n_shards` places, dealt across regions and racks, in service."""
-    places = regions * racks_per_region * shards_per_rack
-    if not 0 < n_shards <= places:
-        raise ValueError(f"this tree has room for 1 to {places} shards, not {n_shards}")
-    return [
-        Shard(at, at % regions, at // regions % racks_per_region, in_service=at < n_shards)
-        for at in range(places)
-    ]
+    """An even tree with its first `n_shards` places, dealt across regions and racks, in service.
+
+    Whenever the tree is full, it grows by as many `regions` again.
+    """
+    if min(n_shards, regions, racks_per_region, shards_per_rack) < 1:
+        raise ValueError("a tree needs at least one region, rack and shard")
+    places, layout = regions * racks_per_region * shards_per_rack, []
+    for at in range(places * math.ceil(n_shards / places)):
+        region, rack = at // places * regions + at % regions, at // regions % racks_per_region
+        layout.append(Shard(at, region, rack, in_service=at < n_shards))
+    return layout
 
 
 def shard_of(key: Column, layout: Sequence[Shard], seed: int = 0) -> Column:
@@ -63,24 +68,32 @@ def shard_of(key: Column, layout: Sequence[Shard], seed: int = 0) -> Column:
     attempts = math.ceil(_MISS_BITS / -math.log2(missed)) if missed > 0 else 1
     regions = F.from_json(F.lit(json.dumps(_subtrees(layout, _LEVELS))), _tree_type(_LEVELS))
 
-    def descend(attempt: Column) -> Column:
+    def straw(node: Column, attempt: Column) -> Column:
+        return exponential_draw(F.lit(seed), key, attempt, node.path) / node.weight
+
+    def entry(total: Column, at: Column, attempt: Column) -> Column:
+        return F.struct(total.alias("total"), at.alias("at"), attempt.alias("attempt"))
+
+    def race(nodes: Column, attempt: Column) -> Column:
+        return F.transform(nodes, lambda node, at: entry(straw(node, attempt), at, attempt))
+
+    def descend(entries: Column, first: Column) -> Column:
         def winner(nodes: Column) -> Column:
-            def draw(node: Column, at: Column) -> Column:
-                straw = exponential_draw(F.lit(seed), key, attempt, node.path) / node.weight
-                return F.struct(straw.alias("straw"), at.alias("at"))
+            return nodes[F.array_min(race(nodes, first.attempt)).at]
 
-            return nodes[F.array_min(F.transform(nodes, draw)).at]
+        region, again = regions[first.at], first.attempt + 1
+        leaf = let(let(region.children, winner).children, winner)
+        later = entry(first.total + straw(region, again), first.at, again)
+        entries = F.transform(entries, lambda one: F.when(one.at == first.at, later).otherwise(one))
+        return F.struct(leaf.serving_number.alias("shard"), entries.alias("entries"))
 
-        racks = winner(regions).children
-        leaf = let(let(racks, winner).children, winner)
-        return leaf.serving_number
+    def attempt(state: Column, _: Column) -> Column:
+        tried = let(F.array_min(state.entries), lambda first: descend(state.entries, first))
+        return F.when(F.isnull(state.shard), tried).otherwise(state)
 
-    placed = F.aggregate(
-        F.sequence(F.lit(1), F.lit(attempts)),
-        F.lit(None).cast("int"),
-        lambda found, attempt: F.coalesce(found, descend(attempt)),
-    )
-    return F.coalesce(placed, F.lit(min(shard.number for shard in serving)))
+    start = F.struct(F.lit(None), race(regions, F.lit(1))).cast(_DESCENT)
+    placed = F.aggregate(F.sequence(F.lit(1), F.lit(attempts)), start, attempt)
+    return F.coalesce(placed.shard, F.lit(min(shard.number for shard in serving)))
 
 
 def assign_shards(
@@ -119,10 +132,16 @@ def assign_shards(
 
 
 def write_shards(assigned: DataFrame, path: str, rows_per_file: int = 100_000) -> None:
-    """Write the result of `assign_shards` to a new folder, as shard=<n>/part=<k> in slot order."""
-    parts = assigned.withColumn("part", F.floor(F.col("slot") / rows_per_file))
-    ordered = parts.repartition("shard", "part").sortWithinPartitions("shard", "part", "slot")
-    ordered.write.partitionBy("shard", "part").parquet(path)
+    """Write the result of `assign_shards` to a new folder, as shard=<n>/part=<k> in slot order.
+
+    If the rows have a column `part` of their own, it stays, and the folders are called part_.
+    """
+    part = "part"
+    while part in map(str.lower, assigned.columns):
+        part += "_"
+    parts = assigned.withColumn(part, F.floor(F.col("slot") / rows_per_file))
+    ordered = parts.repartition("shard", part).sortWithinPartitions("shard", part, "slot")
+    ordered.write.partitionBy("shard", part).parquet(path)
 
 
 def _subtrees(shards: Sequence[Shard], levels: Sequence[str], parent: str = "") -> list[dict]:

@@ -59,7 +59,7 @@ def test_odd_long_and_repeated_rows(spark):
     texts = [*ODD_TEXTS, prose(30_000, 0), *(prose(200, k) for k in range(120)), "a b", "a b"]
     sources = ["void", "void", *(["Z", "a", None, "é", "", "😀", "Ａ"] * 19)[: len(texts) - 2]]
     ids = [*range(len(texts) - 2), None, None]
-    docs = documents(spark, texts, ids, source=sources, size=texts, key=ids, pool=ids)
+    docs = documents(spark, texts, ids, source=sources, size=texts, key=ids, pool=ids, epoch=texts)
     mixed = queries.standard_mix(docs)
     rows = mixed.collect()
     assert len(rows) == len(texts) and all(row.key == row.doc_id for row in rows)
@@ -83,3 +83,7 @@ def test_mix_of_the_whole_table_does_not_shuffle_the_texts(spark, larger_dir):
     rows = result.collect()
     assert_standard_mix(rows)
     assert all(row.taken == row.size * row.copies for row in rows)
+    docs = queries.read_table(spark, larger_dir).collect()
+    n_words = {doc.doc_id: len(doc.text.encode().split()) for doc in docs}
+    assert {row.doc_id: row.size for row in rows} == n_words
+    assert "documents.parquet" not in str(result.inputFiles())

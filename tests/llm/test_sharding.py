@@ -1,11 +1,14 @@
 """Balance, movement and slots of the weighted hash tree."""
 
+import math
+import struct
 import zlib
 from collections import Counter, defaultdict
 from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from demandkit.llm import queries
 from demandkit.llm.sharding import Shard, assign_shards, regular_layout, shard_of, write_shards
@@ -41,6 +44,53 @@ def test_one_more_shard_takes_its_share_and_nothing_else_moves(spark):
     assert set(moved) == {40} and len(moved) == pytest.approx(N_KEYS / 41, rel=0.12)
 
 
+@pytest.mark.parametrize("n_shards, shape", [(48, ()), (1000, (4, 25, 10))])
+def test_a_full_tree_grows_by_new_regions_under_the_same_law(spark, n_shards, shape):
+    rows = placements(spark, regular_layout(n_shards, *shape), regular_layout(n_shards + 1, *shape))
+    assert {row.s0 for row in rows} == set(range(n_shards))
+    moved, share = [row.s1 for row in rows if row.s0 != row.s1], N_KEYS / (n_shards + 1)
+    assert set(moved) == {n_shards} and abs(len(moved) - share) < 4 * math.sqrt(share)
+
+
+def test_placements_equal_a_plain_descent(spark):
+    layout = [replace(shard, weight=1 + shard.number % 5) for shard in regular_layout(60)]
+    paths = {f"/{shard.region}/{shard.rack}/{shard.number}": shard for shard in layout}
+    weights, children = Counter(), defaultdict(set)
+    for path, shard in paths.items():
+        while path:
+            weights[path] += shard.weight
+            children[path.rpartition("/")[0]].add(path)
+            path = path.rpartition("/")[0]
+
+    def place(key):
+        def straw(path, attempt):
+            digest = 42
+            for part in (*map(struct.pack, ["<i", "<q", "<i"], [0, key, attempt]), path.encode()):
+                digest = xxh64_intdigest(part, digest)
+            return -math.log(((digest >> 12) + 0.5) / 2**52) / weights[path]
+
+        def first_in_service(region):
+            total, attempt = 0, 0
+            while True:
+                attempt += 1
+                total, node = total + straw(region, attempt), region
+                while children[node]:
+                    node = min((straw(child, attempt), child) for child in children[node])[1]
+                if paths[node].in_service:
+                    return total, paths[node].number
+
+        return min(map(first_in_service, children[""]))[1]
+
+    found = spark.range(500).select(shard_of(F.col("id"), layout)).collect()
+    assert [shard for (shard,) in found] == list(map(place, range(500)))
+
+
+def test_a_null_text_is_measured_as_an_empty_one(spark, tmp_path):
+    documents(spark, [None, ""]).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = queries.shard_placement(spark, str(tmp_path), n_shards=48).collect()
+    assert [(row.size, row.text_crc32) for row in rows] == [(16, 0)] * 2
+
+
 def test_a_heavier_shard_only_draws_rows_into_the_subtrees_above_it(spark):
     layout = regular_layout(48)
     path = {shard.number: (shard.region, shard.rack, shard.number) for shard in layout}
@@ -55,9 +105,9 @@ def test_a_heavier_shard_only_draws_rows_into_the_subtrees_above_it(spark):
 def test_odd_long_and_repeated_rows(spark, tmp_path):
     texts = [*ODD_TEXTS, prose(50_000, 1), *["same"] * 60, *map(str, range(60))]
     ids = [*range(7), *[99] * 60, *[None] * 60]
-    docs = documents(spark, texts, ids, Shard=texts, offset=ids)
+    docs = documents(spark, texts, ids, Shard=texts, offset=ids, part=texts)
     assigned = assign_shards(docs, regular_layout(5), tie_break=["text"])
-    assert assigned.columns == ["doc_id", "text", "offset", "shard", "slot"]
+    assert assigned.columns == ["doc_id", "text", "offset", "part", "shard", "slot"]
     rows = assigned.collect()
     assert Counter(row.text for row in rows) == Counter(texts)
     assert len({(row.doc_id, row.shard) for row in rows}) == len(set(ids))
