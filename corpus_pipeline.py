@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from demandkit.llm import bpe, exact_dedup, jaccard_join, mixing, quality, queries
 from demandkit.llm.columns import packed
-from demandkit.sources.folders import Scratch, materialize
+from demandkit.sources.folders import Scratch, short_lived
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,7 +41,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each row's text by token_ids that decode to it, and n_tokens. Null has none."""
+    """Replace each row's text by token_ids that decode to it, and n_tokens. Null has none.
+
+    Columns that already have these two names are replaced.
+    """
     encoded = bpe.encode(docs, queries.standard_codec(), verify=True)
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long")).drop("text")
 
@@ -56,14 +59,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table `documents`, through Parquet tables in the shared folder."""
+    """Apply the stages to the table `documents`, through Parquet tables in the shared folder.
+
+    Only the table of the last stage stays there.
+    """
     docs = queries.read_table(spark, sf_dir)
-    *earlier, (_, last) = STAGES
     with Scratch(spark, "corpus") as scratch:
-        for _, stage in earlier:
-            docs, used = scratch.write(stage(spark, docs, sf_dir)), docs
+        for number, (_, stage) in enumerate(STAGES, 1):
+            store = Scratch(spark, "tokens") if number == len(STAGES) else scratch
+            with short_lived(spark):
+                docs, used = store.write(stage(spark, docs, sf_dir)), docs
             scratch.release(used)
-        return materialize(last(spark, docs, sf_dir))
+    return docs
 
 
 def _exposing(docs: DataFrame, *names: str) -> DataFrame:
