@@ -1,10 +1,11 @@
 """Each stage on planted cases, and the whole pipeline on the sample tables."""
 
 from collections import Counter
+from pathlib import Path
 
 import corpus_pipeline
 from demandkit.llm import bpe, queries
-from demandkit.sources.folders import materialize
+from demandkit.sources.folders import materialize, shared_folder
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
 
@@ -32,6 +33,12 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark):
         assert row.n_chars == len(row.text) and row.kept == row.size == row.row == row.doc_id
 
 
+def test_the_last_stage_replaces_columns_named_like_its_own(spark):
+    docs = documents(spark, ["Hello world"], n_tokens=["stale"], token_ids=["stale"])
+    (row,) = corpus_pipeline.encode_texts(spark, docs, "").collect()
+    assert row.asDict() == {"doc_id": 0, "n_tokens": 2, "token_ids": [15496, 995]}
+
+
 def test_an_empty_table_stays_empty(spark):
     tables = through_stages(spark, documents(spark, [], source=[]))
     assert not any(table.count() for _, table in tables)
@@ -39,6 +46,8 @@ def test_an_empty_table_stays_empty(spark):
 
 def test_the_tokens_decode_to_lines_of_distinct_documents(spark, sample_dir):
     originals = dict(queries.read_table(spark, sample_dir).select("doc_id", "text").collect())
+    earlier = set(Path(shared_folder(spark)).glob("scratch/*/*/*"))
     rows = bpe.decode(corpus_pipeline.run(spark, sample_dir), queries.standard_codec()).collect()
+    assert len(set(Path(shared_folder(spark)).glob("scratch/*/*/*")) - earlier) == 1
     assert all(set(row.text.split("\n")) <= set(originals[row.doc_id].split("\n")) for row in rows)
     assert len({row.text for row in rows}) == len({row.doc_id for row in rows}) > len(originals) / 2
