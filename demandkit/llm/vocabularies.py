@@ -15,6 +15,9 @@ from demandkit.functions.batches import as_lists, lengths_of, ranges
 from demandkit.llm.bpe import SPLIT_PATTERN
 from demandkit.llm.token_counts import SPACE_MARK
 
+# Distinct words are encoded in runs of this many. Merging slows down on much longer strings.
+_WORDS_PER_RUN = 32
+
 
 class Vocabulary:
     """A tokenizer. `encode` takes a text that starts with a space, and adds nothing to it.
@@ -77,16 +80,17 @@ class Vocabulary:
         """None if the tokens don't spell the words, since they then can't be told apart."""
         words, n_words, last_words = _words(texts)
         known = words.dictionary_encode()
-        joined = pc.binary_join(as_lists(known.dictionary, [len(known.dictionary)]), "")
+        n_runs, rest = divmod(len(known.dictionary), _WORDS_PER_RUN)
+        runs = pc.binary_join(as_lists(known.dictionary, [_WORDS_PER_RUN] * n_runs + [rest]), "")
         # A text's last word may end in white space, which would merge with what follows it.
-        parts = [self.encode(part) if part else [] for part in [*joined.to_pylist(), *last_words]]
+        parts = [self.encode(part) if part else [] for part in [*runs.to_pylist(), *last_words]]
         ids = pa.array(parts, pa.list_(pa.int32()))
-        if self.spell(ids[:1]) != joined.cast(pa.binary()):
+        if self.spell(ids[: len(runs)]) != runs.cast(pa.binary()):
             return None
         flat, offsets = ids.values.to_numpy(), ids.offsets.to_numpy()
         word_ends = pc.binary_length(known.dictionary).to_numpy().cumsum()
         cuts = self.widths[flat].cumsum().searchsorted(word_ends, "right")
-        cuts = np.concatenate([[0], cuts, offsets[2:]])
+        cuts = np.concatenate([[0], cuts, offsets[len(runs) + 1 :]])
         lasts = len(word_ends) + np.arange(len(texts))
         entries = np.insert(known.indices.to_numpy(), n_words.cumsum(), lasts)
         n_tokens = np.diff(cuts)[entries]
