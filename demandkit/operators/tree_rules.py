@@ -15,6 +15,7 @@ from demandkit.functions.numbers import TOLERANCE
 from demandkit.learners.boosting import START_VALUE, Boosting
 from demandkit.learners.examples import MISSING
 from demandkit.operators.features import LAG_COLUMNS
+from demandkit.session import task_count
 from demandkit.sources.folders import Scratch
 
 RULE_SCHEMA = "tree int, node int, feature string, threshold int, n_rows bigint, value double"
@@ -83,7 +84,8 @@ def learn_rules(matrix: DataFrame, settings: Boosting = Boosting(10, 5)) -> Data
         raise ValueError(f"the depth must be from 0 to {MAX_DEPTH}, not {settings.max_depth}")
     residual = F.expr(f"sum(ln(1 + greatest(sales, 0)) - {START_VALUE}) AS residual")
     by_bins = with_bins(matrix.where("is_train")).groupBy("promo_flag", "season", *LAG_COLUMNS)
-    cells, stored, rules = by_bins.agg(F.count("*").alias("n"), residual), None, []
+    cells = by_bins.agg(F.count("*").alias("n"), residual).repartition(task_count(matrix))
+    stored, rules = None, []
     with Scratch(matrix.sparkSession, "rules") as scratch:
         for number in range(1, settings.rounds + 1):
             stored, used = scratch.write(cells), stored
