@@ -56,9 +56,9 @@ def mark_copies(
     n_salts = F.least(F.ceil(F.col("count") / _COPIES_PER_SALT), F.lit(4 * n_tasks))
     with Scratch(docs.sparkSession, "copies") as scratch:
         # Suspects are fetched by a hash of the text as it is, so no other is normalised again.
-        wanted = screened_join(marks.select("fingerprint", "spelling"), repeated, "fingerprint")
+        wanted = marks.select("fingerprint", "spelling").distinct().join(repeated, "fingerprint")
         suspects = materialize(
-            screened_join(rows, scratch.write(wanted.distinct()), "spelling")
+            screened_join(rows, scratch.write(wanted), "spelling")
             .withColumn("text", F.explode(F.array(normalised(F.col("text")))))
             .where(own_fingerprint == F.col("fingerprint"))
             .select(
