@@ -225,7 +225,7 @@ def _links(
         )
         loose = found.where("NOT attached").groupBy("cell").agg(F.sum(load).alias("loose_tiles"))
         unsettled = splittable(loose.join(crowded, "cell", "left_semi"))
-        return scratch.write(found.join(unsettled, "cell").drop("root").distinct())
+        return scratch.write(found.drop("root").distinct().join(unsettled, "cell"))
 
     members = around_leaders(cells)
     few, many = (members.where(f"loose_tiles {test} {_FEW_LOOSE_TILES}") for test in ("<=", ">"))
