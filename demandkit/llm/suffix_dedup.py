@@ -7,6 +7,8 @@ in one stretch. Each cell is sorted by a suffix array, and its neighbours compar
 
 A cell that is too large for one tile is sorted in several. The windows that come first in their
 tile then go through the same steps again, with longer anchors, until every cell fits.
+
+Anchors are found once and stored. A text is shuffled only if one of its anchors occurs again.
 """
 
 import functools
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 
 from demandkit.llm import repeat_search
 from demandkit.llm.columns import let, packed, unpacked, whole_text
+from demandkit.llm.screening import screened_join
 from demandkit.session import task_count
 from demandkit.sources.folders import Scratch, materialize
 
@@ -60,8 +63,10 @@ def remove_repeats(docs: DataFrame, window: int = 100, tile_bytes: int = 16_384)
             # Without slack a cell has only one piece's windows, so the largest tile must shrink it.
             slack, tile_bytes = slack // 8, min(4 * tile_bytes, 4 * _WINDOWS_PER_PIECE * window)
         spans = materialize(_merged(functools.reduce(DataFrame.unionByName, removed)))
+    document = F.struct("doc", "variant").alias("document")
+    owned = spans.select(document, "removed_spans")
     cut = (
-        rows.join(spans.hint("shuffle_hash"), ["doc", "variant"], "left")
+        screened_join(rows.select("row", document), owned, "document", "left")
         .withColumn("removed_spans", F.coalesce("removed_spans", F.array()))
         .withColumn("kept_bytes", let(data, lambda whole: _without(whole, F.col("removed_spans"))))
     )
@@ -86,7 +91,7 @@ def _routes(pieces: DataFrame, window: int, slack: int, scratch: Scratch) -> Dat
     """The longest runs of each piece's windows that go to the same cell."""
     find = functools.partial(repeat_search.anchor_runs, window=window, anchor_bytes=window - slack)
     named = pieces.select("doc", F.xxhash64(*_PLACE).alias("piece"), "data")
-    anchors = named.mapInArrow(find, repeat_search.ANCHOR_SCHEMA)
+    anchors = scratch.write(named.mapInArrow(find, repeat_search.ANCHOR_SCHEMA))
     cells = scratch.write(
         anchors.groupBy("anchor")
         .agg(F.min("piece").alias("cell"), F.sum("occurrences").alias("n"))
@@ -98,24 +103,23 @@ def _routes(pieces: DataFrame, window: int, slack: int, scratch: Scratch) -> Dat
         F.sort_array(F.array_except(firsts, stops)).alias("first"),
         F.sort_array(F.array_except(stops, firsts)).alias("stop"),
     )
-    return scratch.write(
-        anchors.join(cells.hint("shuffle_hash"), "anchor")
+    routes = scratch.write(
+        screened_join(anchors, cells, "anchor")
         .groupBy("doc", "piece", "cell")
         .agg(joined_up.alias("runs"))
-        .select("doc", "piece", "cell", F.inline("runs"))
+        .select(F.struct("doc", "piece").alias("origin"), "cell", F.inline("runs"))
     )
+    scratch.release(anchors, cells)
+    return routes
 
 
 def _cut(pieces: DataFrame, routes: DataFrame, window: int) -> DataFrame:
     first, n_windows = F.col("first"), F.col("stop") - F.col("first")
-    return (
-        pieces.withColumn("piece", F.xxhash64(*_PLACE))
-        .join(routes.hint("shuffle_hash"), ["doc", "piece"])
-        .select(
-            "cell", "doc", "variant",
-            (F.col("offset") + first).alias("offset"),
-            F.substring("data", first + 1, n_windows + window - 1).alias("data"),
-        )
+    named = pieces.withColumn("origin", F.struct("doc", F.xxhash64(*_PLACE).alias("piece")))
+    return screened_join(named, routes, "origin").select(
+        "cell", "doc", "variant",
+        (F.col("offset") + first).alias("offset"),
+        F.substring("data", first + 1, n_windows + window - 1).alias("data"),
     )
 
 
@@ -128,12 +132,14 @@ def _earliest(segments: DataFrame) -> DataFrame:
 def _search(segments: DataFrame, window: int, tile_bytes: int, scratch: Scratch) -> DataFrame:
     n_tiles = F.ceil(F.sum(F.length("data")) / tile_bytes).alias("n_tiles")
     crowded = scratch.write(segments.groupBy("cell").agg(n_tiles).where("n_tiles > 1"))
-    tile = F.xxhash64("cell", F.pmod(F.xxhash64(*_PLACE), "n_tiles"))
+    # A cell's tiles are numbered in a row, so that they are dealt to the tasks in turn.
+    part = F.zeroifnull(F.pmod(F.xxhash64(*_PLACE), "n_tiles"))
+    tile, n_tasks = F.shiftrightunsigned(F.xxhash64("cell"), 2) + part, task_count(segments)
     search = functools.partial(repeat_search.search_tiles, window=window)
     return (
         segments.join(crowded, "cell", "left")
         .select(tile.alias("tile"), F.isnotnull("n_tiles").alias("is_partial"), *_PLACE, "data")
-        .repartition(task_count(segments), "tile")
+        .repartitionById(n_tasks, (F.col("tile") % n_tasks).cast("int"))
         .sortWithinPartitions("is_partial", "tile", *_PLACE)
         .mapInArrow(search, repeat_search.FINDING_SCHEMA)
     )

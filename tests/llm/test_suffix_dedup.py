@@ -12,7 +12,9 @@ from hypothesis import strategies as st
 from demandkit.llm import queries
 from demandkit.llm.suffix_array import suffix_arrays
 from demandkit.llm.suffix_dedup import remove_repeats
+from demandkit.sources.folders import materialize
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
+from tests.support import plan_metrics
 
 FEW_LETTERS = st.lists(st.sampled_from([b"a", b"b", b"ab", b"aab", b"\x00", b"\xff"])).map(b"".join)
 
@@ -61,6 +63,15 @@ def test_short_windows_over_two_letters(spark):
     assert results(cut) == list(brute_force(texts, 12))
 
 
+def test_texts_without_repeats_are_not_shuffled(spark):
+    draw = random.Random(1)
+    texts = [draw.randbytes(150).hex() for _ in range(1000)]
+    texts += [text[20:] for text in texts[:10]]
+    cut = remove_repeats(materialize(documents(spark, texts)))
+    assert sum(bool(row.removed_spans) for row in cut.collect()) == 10
+    assert max(plan_metrics(cut, "Exchange", "shuffleRecordsWritten")) < 50
+
+
 def test_null_and_repeated_ids(spark):
     one, other = prose(40, 1), prose(40, 2)
     docs = documents(spark, [one, one, one, other, other + "!"], [None, -5, -5, 7, 7])
