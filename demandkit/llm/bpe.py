@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from demandkit.functions.batches import as_lists, batch_function, each_series
 from demandkit.llm.bpe_machines import ID_BYTES, Decoder, MergeRules, Transducer
 from demandkit.llm.columns import packed, unpacked, whole_text
+from demandkit.llm.splitting import split
 from demandkit.llm.workers import Memo, share, text_function
 
 # The usual split of byte-level vocabularies: contractions, letters, digits, signs, white space.
@@ -25,7 +26,8 @@ _IDS_PER_STEP = 1 << 16
 class BytePairCodec:
     """Encodes each match of `pattern` on its own by the merges that `ranks` imply.
 
-    There are no special tokens; their spellings are ordinary text.
+    There are no special tokens; their spellings are ordinary text. Letters and digits are those
+    of Unicode 16.
     """
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
@@ -43,7 +45,7 @@ class BytePairCodec:
 
     def encode(self, text: str) -> bytes:
         """The ids of a text, as little-endian unsigned 32-bit integers."""
-        return b"".join(map(self._known_pieces.__getitem__, self.pattern.findall(text)))
+        return b"".join(map(self._known_pieces.__getitem__, split(self.pattern, text)))
 
     def decode_stream(self, arrivals: Iterable[Sequence[int]]) -> Iterator[str]:
         """For each lot of ids the characters that it completes, and in the end what is left."""

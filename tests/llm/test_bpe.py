@@ -6,6 +6,7 @@ from itertools import pairwise
 
 import numpy as np
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -13,6 +14,7 @@ from pyspark.errors import PythonException
 
 from demandkit.llm import bpe, queries
 from demandkit.llm.bpe_machines import MergeRules, Transducer
+from demandkit.llm.splitting import split
 from demandkit.llm.workers import tokenizer_file
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, plan_of, prose
 
@@ -49,13 +51,26 @@ def expected(codec):
 
 
 @settings(max_examples=400, deadline=None)
-@given(st.text(st.characters(codec="utf-8", exclude_categories=["Cn"])) | st.text("ae -='st\n0"))
+@given(st.text(st.characters(codec="utf-8")) | st.text("ae -='st\n0"))
 def test_any_text_encodes_as_in_the_library_and_comes_back(codec, expected, text):
     ids = unpack(codec.encode(text))
     assert ids == expected.encode_ordinary(text)
     assert codec.decode(ids) == text
 
 
+@pytest.mark.parametrize("kind", [r"\p{L}", r"\p{N}", r"\s"])
+def test_every_character_is_classed_as_in_the_library(kind):
+    text = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    members = tiktoken.Encoding("test", pat_str=kind, mergeable_ranks=BYTES, special_tokens={})
+    assert "".join(split(regex.compile(kind), text)) == members.decode(members.encode(text))
+
+
+def test_letters_that_the_library_does_not_know_are_signs(codec, expected):
+    text = "\u0558's a\u0558b 7\U00011de0'll \U000323b0\U00020000 é😀\U0003d000"
+    assert unpack(codec.encode(text)) == expected.encode_ordinary(text)
+    assert codec.decode(unpack(codec.encode(text))) == text
+
+
 def test_another_vocabulary():
     codec = bpe.BytePairCodec.from_file(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
     text = " ".join([*ODD_TEXTS[1:], prose(500, 1), "Привет, мир! مرحبا بالعالم"])
