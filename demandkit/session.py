@@ -45,9 +45,14 @@ def task_count(source: DataFrame | SparkSession) -> int:
     width = spark.sparkContext.defaultParallelism
     if not is_local(spark):
         width = max(width, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    n_bytes = _file_bytes(source) if isinstance(source, DataFrame) else 0
-    per_task = int(spark.conf.get(TASK_BYTES_SETTING, None) or DEFAULT_TASK_BYTES)
-    return width * max(1, math.ceil(n_bytes / per_task / width))
+    filled = tasks_filled(source) if isinstance(source, DataFrame) else 0
+    return width * max(1, math.ceil(filled / width))
+
+
+def tasks_filled(rows: DataFrame) -> int:
+    """How many tasks the files behind `rows` fill, at `TASK_BYTES_SETTING` to a task."""
+    per_task = int(rows.sparkSession.conf.get(TASK_BYTES_SETTING, None) or DEFAULT_TASK_BYTES)
+    return math.ceil(_file_bytes(rows) / per_task)
 
 
 def _file_bytes(rows: DataFrame) -> int:

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from demandkit.session import task_count, tasks_filled
 from demandkit.sources import folders
 
 BUCKETS_SETTING, DEFAULT_BUCKETS = "spark.demandkit.skuBuckets", 8
@@ -35,7 +36,7 @@ class Run:
     def __init__(self, spark: SparkSession, parent: str, run: str, buckets: int, tables: dict):
         self.spark, self.parent, self.name = spark, parent, run
         self.buckets, self.tables = buckets, tables
-        self.folder = posixpath.join(parent, run)
+        self.folder, self.may_grow = posixpath.join(parent, run), False
 
     @classmethod
     def start(
@@ -44,13 +45,16 @@ class Run:
         """Begin a run. `output_dir` defaults to the library's shared folder.
 
         Its number of SKU `buckets` defaults to `BUCKETS_SETTING`, and then to the current run's.
+        Only in that last case does a table get more of them if its input calls for it.
         """
         parent = _job_folder(spark, output_dir, job)
         current = folders.read_json(spark, posixpath.join(parent, folders.CURRENT))
         current = current or {"run": "run-0", "buckets": DEFAULT_BUCKETS}
         name = f"run-{int(current['run'].split('-')[1]) + 1:08d}-{uuid.uuid4().hex[:8]}"
-        buckets = int(buckets or spark.conf.get(BUCKETS_SETTING, None) or current["buckets"])
-        return cls(spark, parent, name, buckets, {})
+        chosen = buckets or spark.conf.get(BUCKETS_SETTING, None)
+        run = cls(spark, parent, name, int(chosen or current["buckets"]), {})
+        run.may_grow = not chosen
+        return run
 
     @classmethod
     def latest(cls, spark: SparkSession, output_dir: str | None, job: str) -> "Run":
@@ -98,15 +102,22 @@ class Run:
         """Like `write`, with each SKU's rows in `order` in a folder that follows from its code.
 
         A folder per SKU would mean millions of files, so SKUs are hashed as the panel hashes them.
-        Rows that come from the panel thus need no shuffle, and give few files.
+        Rows that come from the panel thus need no shuffle, and give few files. A table that
+        outgrows the run's buckets gets one per task, so a look-up costs the same at any size.
         """
+        buckets = self.buckets
+        if self.may_grow and tasks_filled(rows) > buckets:
+            buckets = task_count(rows)
+            # Spark leaves this shuffle out if the rows lie that way already.
+            rows = rows.repartition(buckets, "sku")
         (
-            rows.withColumn("sku_bucket", _bucket(F.col("sku"), self.buckets))
+            rows.withColumn("sku_bucket", _bucket(F.col("sku"), buckets))
             .sortWithinPartitions("sku_bucket", "sku", *order)
             .write.partitionBy("sku_bucket")
             .save(self._at(name), file_format, **_WRITE_OPTIONS.get(file_format, {}))
         )
         self._record(name, name, rows, file_format)
+        self.tables[name]["buckets"] = buckets
         return self.read(name)
 
     def write_routed(
@@ -133,7 +144,8 @@ class Run:
         if sku is not None:
             rows = rows.where(F.col("sku") == sku)
             if "sku_bucket" in rows.columns:
-                rows = rows.where(F.col("sku_bucket") == _bucket(F.lit(sku), self.buckets))
+                own = _bucket(F.lit(sku), table.get("buckets", self.buckets))
+                rows = rows.where(F.col("sku_bucket") == own)
         return rows.select(*schema.names)
 
     def path(self, name: str) -> str:

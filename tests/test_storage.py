@@ -5,11 +5,13 @@ from unittest import mock
 
 import pytest
 
+from demandkit.plans.inputs import sales_panel
+from demandkit.session import TASK_BYTES_SETTING, task_count
 from demandkit.sources import folders, keyed_table
 from demandkit.sources.keyed_table import KeyedTable
 from demandkit.sources.runs import BUCKETS_SETTING, Run
 from tests.awkward_tables import ODD_CODES
-from tests.support import current_table, rows_scanned
+from tests.support import current_table, plan_of, rows_scanned
 
 SCHEMA = "sku string, value int"
 
@@ -80,6 +82,22 @@ def test_looking_up_a_sku_reads_one_folder(spark, rows):
     assert scan.metrics().apply("numFiles").value() == 1 < len(lookup.inputFiles())
 
 
+@pytest.mark.parametrize("chosen", [None, 2])
+def test_buckets_grow_with_the_input_unless_they_are_chosen(spark, sample_dir, tmp_path, chosen):
+    session, n_bytes = spark.newSession(), os.path.getsize(f"{sample_dir}/weekly_sales.parquet")
+    session.conf.set(TASK_BYTES_SETTING, n_bytes // 20)
+    panel = sales_panel(session, sample_dir)
+    with Run.start(session, str(tmp_path), "job", chosen) as run:
+        stored = run.write_by_sku("panel", panel, ["iso_week"], "csv").collect()
+    run, sku, n_tasks = Run.latest(spark, str(tmp_path), "job"), stored[-1].sku, task_count(panel)
+    assert n_tasks >= 20 and run.tables["panel"]["buckets"] == (chosen or n_tasks)
+    assert run.read("panel", sku).collect() == [row for row in stored if row.sku == sku]
+    files = list(tmp_path.glob("job/*/panel/*/*.csv"))
+    assert chosen or len(files) == len({file.parent for file in files}) > 8
+    laid_out = panel.repartition(n_tasks, "sku")
+    assert plan_of(laid_out).count("Exchange") == plan_of(panel).count("Exchange")
+
+
 def test_default_output_goes_to_the_shared_folder(spark):
     assert folders.job_folder(spark, None, "job").startswith(spark.conf.get("spark.checkpoint.dir"))
 
