@@ -48,7 +48,7 @@ def boosted_forecast(
     """
     results = []
     for chunk in chunks(lengths_of(train), _ROWS_PER_CHUNK):
-        known, wanted = _examples(train[chunk]), _examples(test[chunk])
+        known, wanted = read_examples(train[chunk]), read_examples(test[chunk])
         matrix, root = wanted.matrix(known.level.max()), wanted.series
         predicted, staged = np.full(len(root), START_VALUE), []
         for done, fit in enumerate(_boost(known, settings), 1):
@@ -64,7 +64,7 @@ def boosted_model(train: pa.Array, *, settings: Boosting) -> pa.Array:
     """Fit on each `train` list and give the model in the stored form described at `NODE`."""
     models = []
     for chunk in chunks(lengths_of(train), _ROWS_PER_CHUNK):
-        rounds = map(_stored_nodes, _boost(_examples(train[chunk]), settings))
+        rounds = map(_stored_nodes, _boost(read_examples(train[chunk]), settings))
         series, nodes = map(np.concatenate, zip(*rounds))
         by_series = pieces(nodes.take(series.argsort(kind="stable")), np.bincount(series))
         models += [zlib.compress(model.tobytes(), 1) for model in by_series]
@@ -80,8 +80,8 @@ def recursive_forecast(models: pa.Array, future: pa.Array, *, n_lags: int) -> pa
     """
     results = []
     for chunk in chunks(np.ones(len(models), int), 64):
-        trees, roots, series = _load(models[chunk])
-        weeks = _examples(future[chunk])
+        trees, roots, series = load_trees(models[chunk])
+        weeks = read_examples(future[chunk])
         n_series, n_numeric = len(weeks.lengths), weeks.numeric.shape[1]
         matrix = weeks.matrix(trees.column.max()).reshape(n_series, weeks.lengths[0], -1)
         lags = slice(n_numeric - n_lags, n_numeric)
@@ -94,7 +94,8 @@ def recursive_forecast(models: pa.Array, future: pa.Array, *, n_lags: int) -> pa
     return as_lists(np.concatenate(results), lengths_of(future))
 
 
-def _examples(lists: pa.Array) -> Examples:
+def read_examples(lists: pa.Array) -> Examples:
+    """Rows as the trees take them, with minus infinity for a missing value."""
     rows = Examples.of(lists)
     return rows._replace(numeric=np.where(rows.numeric == MISSING, -np.inf, rows.numeric))
 
@@ -125,7 +126,7 @@ def _stored_nodes(fit: Fit) -> tuple[np.ndarray, np.ndarray]:
     return fit.tree[order], nodes.take(order)
 
 
-def _load(models: pa.Array) -> tuple[Trees, np.ndarray, np.ndarray]:
+def load_trees(models: pa.Array) -> tuple[Trees, np.ndarray, np.ndarray]:
     """The trees of all `models`, their roots, and the model that each root belongs to."""
     stored = [zlib.decompress(model) for model in models.to_pylist()]
     nodes = np.frombuffer(b"".join(stored), NODE)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from demandkit.learners.arima import MAX_ORDER
 from demandkit.learners.boosting import Boosting
 from demandkit.operators import (
+    boosted_explanations,
     explanations,
     forecasts,
     linear_models,
@@ -118,6 +119,20 @@ def explain_forest_forecasts(
         return run.write_by_sku("explanations", explained, ["iso_week", "variable"])
 
 
+def explain_boosted_forecasts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Explain every boosted forecast as a base value plus what promotion, lags and season add.
+
+    Writes models, and then explanations, which are made from the models as stored.
+    """
+    models = boosted_explanations.fit_models(model_input(spark, data_dir))
+    job = "explain_boosted_forecasts"
+    with Run.start(spark, output_dir, job) as run, explanations.small_batches(spark):
+        explained = boosted_explanations.explain_forecasts(run.write_by_sku("models", models))
+        return run.write_by_sku("explanations", explained, ["iso_week"])
+
+
 def assortment_tree_rules(
     spark: SparkSession,
     data_dir: str,
