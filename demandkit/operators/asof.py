@@ -2,7 +2,8 @@
 
 Both tables are merged in order of time, and the last match is carried forward, which takes one
 shuffle and forms no pairs. A key that is too large for a task is cut into slices of time at points
-drawn from a sample, and each slice starts with the last match of the slices before it.
+drawn from a sample, and each slice starts with the last match of the slices before it. Looking
+forward to the next row is the same with time mirrored.
 """
 
 from collections.abc import Sequence
@@ -10,6 +11,7 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, IntegralType, NumericType
 
 from demandkit.session import task_count
 from demandkit.sources.folders import materialize
@@ -26,18 +28,25 @@ def asof_join(
     tie_break: str,
     tolerance: timedelta | float | None = None,
     strict: bool = False,
+    forward: bool = False,
 ) -> DataFrame:
     """Add `match` to every row of `left`: a struct of its row of `right`, or null without one.
 
     That is the latest row by `time`, which both tables have, that agrees in `on`, is no later
     than the left row, or earlier if `strict`, and is at most `tolerance` older. Of rows at the same
     time, the lowest whole number `tie_break` wins. A null key or time matches nothing.
+
+    With `forward` it is the earliest row that is no earlier, or later, and at most that much newer.
     """
 
+    def as_met(moment: Column) -> Column:
+        return _mirrored(moment.cast(time_type), time_type) if forward else moment
+
     def events(rows: DataFrame, side: str, goes_last: bool, rank: Column) -> DataFrame:
-        place = F.struct(F.col(time).alias("time"), F.lit(goes_last).alias("side"), rank)
+        place = F.struct(as_met(F.col(time)).alias("time"), F.lit(goes_last).alias("side"), rank)
         return rows.select(F.struct(*on), place, F.struct("*")).toDF("key", "place", side)
 
+    time_type = left.select(time).union(right.select(time)).schema[0].dataType
     # Left rows of one instant are ranked by a hash, so that even they can be cut apart.
     asked = events(left, "row", not strict, F.xxhash64("*").alias("rank"))
     winner_last = F.bitwise_not(F.col(tie_break).cast("long")).alias("rank")
@@ -50,7 +59,7 @@ def asof_join(
     latest = F.last("match", True).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
     match = F.col("match")
     if tolerance is not None:
-        match = F.when(F.col("place.time") - match[time] <= F.lit(tolerance), match)
+        match = F.when(F.col("place.time") - as_met(match[time]) <= F.lit(tolerance), match)
     return (
         _sliced(both, cuts)
         .drop("cuts")
@@ -62,6 +71,17 @@ def asof_join(
     )
 
 
+def _mirrored(moment: Column, time_type: DataType) -> Column:
+    """Values in the opposite order and at the same distances, of numbers, dates or timestamps."""
+    if isinstance(time_type, IntegralType):
+        return F.bitwise_not(moment)
+    if isinstance(time_type, NumericType):
+        return -moment
+    if time_type.typeName() == "timestamp":
+        return -F.unix_micros(moment) * F.lit(timedelta(microseconds=1))
+    return F.lit("1970-01-01").cast(time_type) - moment
+
+
 def _cuts(events: DataFrame, n_slices: int) -> DataFrame:
     """Rows (key, cuts) for the keys that fill more than a slice: at most `n_slices` cuts in all."""
     places = events.select("key", "place")

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from demandkit.operators import audits
+from demandkit.operators.corrections import first_corrections, settling_by_week
 from demandkit.operators.panel import fill_gaps
 from demandkit.operators.patterns import zero_runs
 from demandkit.operators.reports import weekly_reports
 from demandkit.operators.week_axis import week_axis
 from demandkit.plans.inputs import read_feeds
-from demandkit.sources.tables import CALENDAR, PROMOS, SALES
+from demandkit.sources.tables import CALENDAR, PROMOS, RESTATEMENTS, SALES
 
 
 def feed_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,3 +42,9 @@ def zero_sales_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     sales = SALES.read(spark, data_dir)
     reports = weekly_reports(sales, PROMOS.read(spark, data_dir))
     return zero_runs(fill_gaps(reports, week_axis(sales)))
+
+
+def correction_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how long each week's figures stood until corrected, to judge when they have settled."""
+    sales = SALES.plus(loaded_at="timestamp_ntz").read(spark, data_dir)
+    return settling_by_week(first_corrections(sales, RESTATEMENTS.read(spark, data_dir)))

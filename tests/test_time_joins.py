@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from demandkit.operators.asof import asof_join
 from demandkit.operators.intervals import interval_join
-from demandkit.plans import planning
+from demandkit.plans import planning, quality
 from tests.support import numbered, plan_metrics, plan_of, write_tables
 
 TICK = timedelta(microseconds=1)
@@ -61,9 +61,12 @@ def test_the_backlog_of_a_worked_case(spark, tmp_path):
     assert not re.search(r"hashpartitioning\(product#\d+L, week", plan_of(backlog))
 
 
+@pytest.mark.parametrize("forward", [False, True])
 @pytest.mark.parametrize("strict, tolerance", [(False, None), (True, 40)])
-def test_matches_equal_a_nested_loop_despite_ties_nulls_and_a_hot_key(spark, strict, tolerance):
-    draw = random.Random(1)
+def test_matches_equal_a_nested_loop_despite_ties_nulls_and_a_hot_key(
+    spark, strict, tolerance, forward
+):
+    draw, sign = random.Random(1), -1 if forward else 1
 
     def rows(count, times):
         keys = ["hot"] * 8 + ["a", "A", "", None]
@@ -74,16 +77,33 @@ def test_matches_equal_a_nested_loop_despite_ties_nulls_and_a_hot_key(spark, str
     left, right = rows(900, range(300)) * 2, rows(200, [20, 21, 22, 150, 290])
     schema = "id long, key string, time int"
     tables = (spark.createDataFrame(side, schema) for side in (left, right))
-    joined = asof_join(*tables, ["key"], "time", "id", tolerance, strict)
+    joined = asof_join(*tables, ["key"], "time", "id", tolerance, strict, forward)
 
     def match(key, time):
         known = (row for row in right if None not in (key, time, row[2]) and row[1] == key)
-        recent = (row for row in known if strict <= time - row[2] <= (tolerance or math.inf))
-        return max(recent, key=lambda row: (row[2], -row[0]), default=None)
+        near = (row for row in known if strict <= sign * (time - row[2]) <= (tolerance or math.inf))
+        return max(near, key=lambda row: (sign * row[2], -row[0]), default=None)
 
     assert Counter(joined.collect()) == Counter((*row, match(*row[1:])) for row in left)
 
 
+@pytest.mark.parametrize(
+    "time, tolerance",
+    [
+        ("-9223372036854775808 + id", 2),
+        ("id / 4", 0.5),
+        ("date_add(DATE '1969-12-29', int(id))", timedelta(days=2)),
+        ("timestamp_micros(id - 3)", 2 * TICK),
+    ],
+)
+def test_looking_forward_by_any_type_of_time(spark, time, tolerance):
+    left = spark.range(8).selectExpr("id", "'a' AS key", f"{time} AS time")
+    right = left.where("id IN (0, 5)")
+    joined = asof_join(left, right, ["key"], "time", "id", tolerance, forward=True)
+    found = [row.match and row.match.id for row in sorted(joined.collect())]
+    assert found == [0, None, None, 5, 5, 5, None, None]
+
+
 def test_a_hot_key_is_spread_over_all_tasks_even_at_one_instant(spark):
     left = spark.range(60_000).selectExpr("id", "'hot' AS key", "7 AS time")
     right = spark.range(60_000).selectExpr("id", "'hot' AS key", "5 AS time")
@@ -109,3 +129,16 @@ def test_the_prices_of_a_worked_case(spark, tmp_path):
     nothing = (None,) * 4
     assert found == [nothing, (3, noon, 2.0, 1.5), (3, noon, 2.0, None), nothing, nothing]
     assert planning.promo_prices_asof(session, folder, 92).where("price_row_no = 3").count() == 3
+
+
+def test_the_correction_delays_of_a_worked_case(spark, tmp_path):
+    def day(number):
+        return datetime(2024, 3, number)
+
+    loads = [("a", 10.0, day(1)), ("a", 12.0, day(6)), ("a", 9.0, day(21)), ("b", 1.0, day(1))]
+    sales = numbered((sku, 202409, units, None, None, moment) for sku, units, moment in loads)
+    changes = [(1, 99.0, False, day(5) - TICK), *[(2, 14.0, None, day(5) - TICK)] * 2]
+    changes = [(number, "a", 202409, *row) for number, *row in [*changes, (3, 0.0, True, day(20))]]
+    folder = write_tables(tmp_path, weekly_sales=sales, sales_restatements=changes)
+    found = quality.correction_delays(spark, folder).collect()
+    assert found == [(202409, 4, 2, 1, 8.5, 14, 14, 4.0)]
