@@ -49,13 +49,14 @@ def align_tokens(
     docs: DataFrame,
     a: Vocabulary,
     b: Vocabulary,
-    outputs: Sequence[str] = ("a_ids", "b_ids", "links", "group_links"),
+    outputs: Sequence[str] = ("a_ids", "b_ids", "links", "groups"),
 ) -> DataFrame:
     """Encode a space and each whole text both ways, and add the chosen `OUTPUTS`.
 
     links are the tokens whose bytes overlap, and group_links those that share a group. groups
     lists the ids of each group, as in '1,2|7;3|8,9'. id_pairs counts the links by their ids, for
-    `pair_counts`.
+    `pair_counts`. All outputs grow with the text's length but group_links: two tokenizers may stay
+    out of step all through a periodic text, which is then one group. n_group_links lists none.
 
     A text has no tokens if it is null or empty, or if either tokenization doesn't spell it, so
     that its lists are empty and its counts 0. Invalid UTF-8 is first replaced. Every row is
@@ -166,10 +167,6 @@ class _Alignment:
             for closes in closing
         )
 
-    @functools.cached_property
-    def shared_groups(self) -> SparseRows:
-        return self.a_groups @ self.b_groups.transposed()
-
     def a_ids(self) -> pa.Array:
         return as_lists(self.a.ids, self.a.counts)
 
@@ -180,7 +177,7 @@ class _Alignment:
         return self._listed(self.overlaps, n_bytes=self.overlaps.values.astype(np.int32))
 
     def group_links(self) -> pa.Array:
-        return self._listed(self.shared_groups)
+        return self._listed(self.a_groups @ self.b_groups.transposed())
 
     def groups(self) -> pa.Array:
         sides = (
@@ -213,7 +210,10 @@ class _Alignment:
         return self._per_text(self.overlaps)
 
     def n_group_links(self) -> np.ndarray:
-        return self._per_text(self.shared_groups)
+        """The row sums of the group product. Multiplied from the right, it forms no pairs."""
+        ones = SparseRows.membership(np.zeros(len(self.b.ids), np.intp), 1)
+        partners = self.a_groups @ (self.b_groups.transposed() @ ones)
+        return np.diff(np.append(0, partners.values.cumsum())[partners.starts[self.a.text_edges]])
 
     def _per_text(self, links: SparseRows) -> np.ndarray:
         return np.diff(links.starts[self.a.text_edges])

@@ -5,7 +5,6 @@ from typing import NamedTuple
 import numpy as np
 
 from demandkit.functions.batches import ranges
-from demandkit.llm.workers import runs
 
 
 class SparseRows(NamedTuple):
@@ -40,19 +39,25 @@ class SparseRows(NamedTuple):
     def __matmul__(self, other: "SparseRows") -> "SparseRows":
         """Each row of the product sums the rows of `other` that the row's own entries pick.
 
-        The work is that of the non-zero partial products. All rows are accumulated side by side.
+        A row's partial products are scattered into a dense accumulator, whose non-zeros are then
+        gathered, so nothing is sorted. The accumulators of all rows lie end to end, each spanning
+        only the columns from its row's first to its last, which suits banded products.
         """
         firsts = other.starts[self.columns]
         lengths = other.starts[self.columns + 1] - firsts
         picked = ranges(firsts, lengths)
-        rows, columns = self.rows().repeat(lengths), other.columns[picked]
+        columns = other.columns[picked]
         products = self.values.repeat(lengths) * other.values[picked]
-        cells = rows * other.n_columns + columns
-        order = cells.argsort(kind="stable")
-        heads = runs(cells[order])[0]
-        sums, kept = np.add.reduceat(products[order], heads), order[heads]
-        starts = _starts(rows[kept], len(self.starts) - 1)
-        return SparseRows(starts, columns[kept], sums, other.n_columns)
+        edges = np.append(0, lengths.cumsum())[self.starts]
+        rows = np.diff(edges).nonzero()[0]
+        lowest = np.minimum.reduceat(columns, edges[rows])
+        widths = np.maximum.reduceat(columns, edges[rows]) - lowest + 1
+        shifts = widths.cumsum() - widths - lowest
+        sums = np.bincount(columns + shifts.repeat(np.diff(edges)[rows]), products).astype(np.int64)
+        filled = sums.nonzero()[0]
+        owners = np.arange(len(rows)).repeat(widths)[filled]
+        starts = _starts(rows[owners], len(self.starts) - 1)
+        return SparseRows(starts, filled - shifts[owners], sums[filled], other.n_columns)
 
 
 def _starts(rows: np.ndarray, n_rows: int) -> np.ndarray:

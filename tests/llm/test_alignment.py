@@ -125,6 +125,14 @@ def test_odd_long_and_repeated_rows(spark, vocabularies, plain, max_broadcast_pa
         assert row.row_id == row.doc_id
 
 
+def test_a_long_text_on_which_the_tokenizers_never_agree(spark, vocabularies):
+    outputs = ["n_a", "n_b", "n_groups", "n_links", "n_group_links", "groups", "id_pairs"]
+    docs = documents(spark, ["er" * 100_000])
+    (row,) = alignment.align_tokens(docs, *vocabularies, outputs).collect()
+    assert (row.n_groups, row.n_links) == (1, row.n_a + row.n_b - 1)
+    assert row.n_group_links == row.n_a * row.n_b > 2**32
+
+
 @pytest.mark.parametrize("texts", [[], [None, ""]])
 def test_tables_without_tokens(spark, vocabularies, texts):
     aligned = alignment.align_tokens(documents(spark, texts), *vocabularies, ["id_pairs", "groups"])
