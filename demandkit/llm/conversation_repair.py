@@ -6,19 +6,24 @@ chunk, and it is rerun until old and new vectors differ only by constants, mostl
 turns. The stitched costs lead the trace, which takes the least of the cheapest edits.
 """
 
+import functools
 import hashlib
 from collections.abc import Callable, Iterator
 from itertools import batched, count, groupby
-from operator import itemgetter
+from operator import add, itemgetter
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
+from demandkit.functions.batches import as_lists
 from demandkit.llm import role_edits
 from demandkit.llm.columns import WORD
 from demandkit.llm.role_edits import STATES, EditCosts, backward_costs, trace
-from demandkit.llm.workers import portions
+from demandkit.llm.workers import portions, runs
 from demandkit.operators.ordering import scan_in_order
 from demandkit.session import splittable, task_count
 from demandkit.sources.folders import Scratch, materialize
@@ -27,6 +32,7 @@ FAULTS = ("blank", "duplicate", "truncated")
 LEGAL_SEQUELS = ("su", "ua", "au")
 
 _CHUNK = ["talk", "chunk"]
+_TOTALS = ("gaps", *FAULTS, "illegal", "cost")
 _WHITE_SPACE = " \t\n\v\f\r"
 # After this many fix-up passes, conversations that haven't settled get exact tails.
 _PLAIN_PASSES = 2
@@ -42,6 +48,7 @@ def repair_conversations(
     - position, from 1, in order of turn with null first, and on ties by role and text;
     - fault, the first of `FAULTS` that applies: no word, the role and text of an earlier row, or
       no '.', '!' or '?' at the end;
+    - gap, how many turn numbers are missing before the next row;
     - is_illegal, whether the next row's role may not follow this one's;
     - edits, some of the letters D(elete), I(nsert), K(eep) and R(erole), and their cost;
     - repaired, the turns (role, text) that take the row's place. Inserted ones have no text.
@@ -79,28 +86,26 @@ def repair_report(edited: DataFrame, conversations: DataFrame | None = None) ->
     `FAULTS` and of illegal sequels, the cost, audit (all edits in order) and repaired_sha256, the
     digest of the repaired turns as lines `role:text`. Without rows, all is 0 or empty.
 
-    A digest can't be split, so one task streams through a conversation, a few turns at a time.
+    A digest can't be split, so one task streams through a conversation, a stretch at a time.
+    The same pass adds up the figures, so the repair is worked out once and shuffled once.
     """
-    talk = F.struct("conv_id").alias("talk")
-    figures = edited.groupBy(talk).agg(
-        F.expr("bigint(max(turn)) - min(turn) + 1 - count(DISTINCT turn) AS gaps"),
-        *(F.count_if(F.col("fault") == fault).alias(fault) for fault in FAULTS),
-        F.count_if("is_illegal").alias("illegal"),
-        F.sum("cost").alias("cost"),
+    figures = ("gap", *(f"fault <=> '{fault}'" for fault in FAULTS), "is_illegal", "cost")
+    turns = edited.selectExpr(
+        "conv_id", "position", "edits",
+        r"array_join(transform(repaired, t -> concat('\n', t.role, ':', t.text)), '') AS lines",
+        *(f"bigint({figure}) AS {name}" for figure, name in zip(figures, _TOTALS)),
     )
-    lines = F.expr(r"array_join(transform(repaired, t -> concat(t.role, ':', t.text)), '\n')")
-    id_type = edited.schema["conv_id"].dataType.simpleString()
-    transcripts = (
-        edited.select("conv_id", "position", "edits", lines.alias("lines"))
-        .repartition(task_count(edited), "conv_id")
+    if conversations is not None:
+        asked = conversations.select("conv_id").distinct()
+        nothing = dict.fromkeys(_TOTALS, 0) | {"edits": "", "lines": ""}
+        turns = turns.unionByName(asked, allowMissingColumns=True).fillna(nothing)
+    report = turns.selectExpr("conv_id", *_TOTALS, "edits AS audit", "lines AS repaired_sha256")
+    schema = report.schema.toNullable()
+    return (
+        turns.repartition(task_count(edited), "conv_id")
         .sortWithinPartitions("conv_id", "position")
-        .mapInArrow(_transcribe, f"conv_id {id_type}, audit string, repaired_sha256 string")
+        .mapInArrow(functools.partial(_transcribe, schema=to_arrow_schema(schema)), schema)
     )
-    report = figures.join(transcripts.select(talk, "audit", "repaired_sha256"), "talk")
-    if conversations is not None:
-        report = report.join(conversations.select(talk).distinct(), "talk", "full")
-    nothing = {"audit": "", "repaired_sha256": hashlib.sha256().hexdigest()}
-    return report.fillna(0).fillna(nothing).selectExpr("talk.conv_id", "* EXCEPT (talk)")
 
 
 def _chunks(turns: DataFrame, chunk_turns: int) -> DataFrame:
@@ -112,14 +117,15 @@ def _chunks(turns: DataFrame, chunk_turns: int) -> DataFrame:
         "turn",
         role.alias("role"),
         text.alias("text"),
-        F.left(role, F.lit(1)).alias("initial"),
+        F.struct(F.left(role, F.lit(1)).alias("initial"), "turn").alias("head"),
         F.monotonically_increasing_id().alias("copy"),
     )
-    ordered = scan_in_order(rows, ["talk"], ["turn", "role", "text", "copy"], following="initial")
+    ordered = scan_in_order(rows, ["talk"], ["turn", "role", "text", "copy"], following="head")
     ending = F.right(F.rtrim("text", F.lit(_WHITE_SPACE)), F.lit(1))
-    is_legal = F.concat("initial", "next_value").isin(*LEGAL_SEQUELS)
+    is_legal = F.concat("head.initial", "next_value.initial").isin(*LEGAL_SEQUELS)
     turn = F.struct(
-        "position", "turn", "role", "text", "initial",
+        "position", "turn", "role", "text", F.col("head.initial").alias("initial"),
+        F.expr("greatest(bigint(next_value.turn) - turn - 1, 0) AS gap"),
         F.expr("unhex(sha2(concat(length(role), ':', role, text), 256)) AS digest"),
         (~F.col("text").rlike(WORD)).alias("is_blank"),
         (~ending.isin(*".!?")).alias("is_open"),
@@ -283,29 +289,37 @@ def _edited(traced: DataFrame, costs: EditCosts) -> DataFrame:
     cost = costs.delete * n_letters("D") + costs.insert * n_letters("I")
     cost += costs.rerole * n_letters("R") + costs.truncated * stays_truncated
     return rows.withColumn("edits", F.concat(move, F.repeat(F.lit("I"), n_missing))).select(
-        "conv_id", "turn", "role", "text", "position", "fault", "is_illegal", "edits",
+        "conv_id", "turn", "role", "text", "position", "fault", "gap", "is_illegal", "edits",
         cost.alias("cost"), F.array_compact(repaired).alias("repaired"),
     )
 
 
-def _transcribe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    fields = {"conv_id": None, "audit": pa.string(), "repaired_sha256": pa.string()}
+def _transcribe(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    parts = (batch[part] for batch in batches for part in portions(batch["lines"]))
+    stretches = (stretch for turns in parts for stretch in _stretches(turns))
+    reports = (_report(*group) for group in groupby(stretches, itemgetter(0)))
+    for some in batched(reports, 1000):
+        yield pa.record_batch(list(map(pa.array, zip(*some), schema.types)), schema=schema)
 
-    def rows() -> Iterator[dict]:
-        for batch in batches:
-            fields["conv_id"] = batch["conv_id"].type
-            for part in portions(batch["lines"]):
-                yield from batch[part].to_pylist()
 
-    def transcript(conv_id: object, turns: Iterator[dict]) -> dict:
-        audit, digest, separator = bytearray(), hashlib.sha256(), ""
-        for turn in turns:
-            audit += turn["edits"].encode()
-            if turn["lines"]:
-                digest.update((separator + turn["lines"]).encode())
-                separator = "\n"
-        return dict(zip(fields, (conv_id, audit.decode(), digest.hexdigest())))
-
-    transcripts = (transcript(*group) for group in groupby(rows(), itemgetter("conv_id")))
-    for some in batched(transcripts, 1000):
-        yield pa.RecordBatch.from_pylist(list(some), pa.schema(fields))
+def _stretches(turns: pa.RecordBatch) -> Iterator[tuple]:
+    """For each conversation among some sorted turns: its id, joined edits and lines, and sums."""
+    firsts, n_turns = runs(turns["conv_id"].dictionary_encode("encode").indices.to_numpy())
+    edits, lines = (
+        pc.binary_join(as_lists(turns[name], n_turns), "").to_numpy(zero_copy_only=False)
+        for name in ("edits", "lines")
+    )
+    sums = (np.add.reduceat(turns[name].to_numpy(), firsts).tolist() for name in _TOTALS)
+    return zip(turns["conv_id"].take(firsts).to_pylist(), edits, lines, zip(*sums))
+
+
+def _report(conv_id: object, stretches: Iterator[tuple]) -> tuple:
+    """Every line comes with a newline before it, and the first of those is skipped."""
+    totals, audit, digest, skip = [0] * len(_TOTALS), [], hashlib.sha256(), 1
+    for _, edits, lines, sums in stretches:
+        totals = list(map(add, totals, sums))
+        audit.append(edits)
+        if lines:
+            digest.update(lines[skip:].encode())
+            skip = 0
+    return conv_id, *totals, "".join(audit), digest.hexdigest()

@@ -8,7 +8,7 @@ import pytest
 from demandkit.llm import conversation_repair, queries
 from demandkit.llm.conversation_repair import repair_conversations, repair_report, repaired_turns
 from demandkit.llm.role_edits import EditCosts
-from tests.llm.corpus import ODD_TEXTS, by_id, prose
+from tests.llm.corpus import ODD_TEXTS, by_id, plan_of, prose
 from tests.llm.plain_repair import plain_reports
 from tests.support import recorded
 
@@ -82,4 +82,6 @@ def test_an_empty_table_reports_only_the_conversations_asked_for(spark):
 def test_the_whole_table(spark, larger_dir):
     turns = queries.read_table(spark, larger_dir, "conversations")
     expected = plain_reports(turns.collect())
-    assert by_id(repair_report(repair_conversations(turns)), "conv_id") == sorted(expected.values())
+    report = repair_report(repair_conversations(turns))
+    assert plan_of(report).count("Exchange") == plan_of(report).count("FileScan") == 1
+    assert by_id(report, "conv_id") == sorted(expected.values())
