@@ -73,6 +73,11 @@ class AdditiveModel(NamedTuple):
             intercept += mean
         return cls(float(intercept), tuple(terms))
 
+    def effects(self, rows: np.ndarray) -> np.ndarray:
+        """By row and term, what that term adds to the log odds."""
+        entries = [term.table.take(term.cells(rows)) for term in self.terms]
+        return np.reshape(entries, (len(self.terms), len(rows))).T
+
     def chances(self, rows: np.ndarray) -> np.ndarray:
         """For each row, the chance that its label is 1."""
         log_odds = np.full(len(rows), self.intercept)

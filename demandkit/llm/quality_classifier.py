@@ -5,7 +5,7 @@ The model is fitted on a bounded sample of labelled documents. Scoring is a map
 
 import math
 import unicodedata
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandkit.functions.batches import as_lists
-from demandkit.llm.additive_model import AdditiveModel, Boosting
+from demandkit.llm.additive_model import AdditiveModel, Boosting, Term
 from demandkit.llm.columns import packed, unpacked, whole_text
 from demandkit.llm.quality import SENTENCE_ENDS
 from demandkit.llm.workers import share, text_function
@@ -37,6 +37,8 @@ FEATURES = (
 )
 # Marks that prose uses within its sentences.
 _PAUSES = ",;:'\"()-–—‘’“”«»¿¡、，"
+# Bounds what is fetched of a stored model. The default settings give some 3,000 cells.
+MAX_CELLS = 1_000_000
 
 
 def train(
@@ -80,6 +82,19 @@ def score_documents(docs: DataFrame, model: AdditiveModel) -> DataFrame:
     return unpacked(packed(docs, score=score), "score")
 
 
+def explain_documents(docs: DataFrame, model: AdditiveModel, n_reasons: int = 3) -> DataFrame:
+    """Like `score_documents`, but also add reasons: the `n_reasons` terms that weigh the most.
+
+    Each names its features and the log odds that it adds, which are negative if it speaks against
+    the text. Ties go to the model's earlier term. With the intercept, all terms give the score.
+    """
+    if n_reasons < 0:
+        raise ValueError(f"the number of reasons can't be {n_reasons}")
+    text, shared = F.make_valid_utf8(whole_text()), share(docs.sparkSession, model)
+    explained = packed(docs, verdict=_explain(text, model=shared, n_reasons=n_reasons))
+    return unpacked(explained.select("row", "verdict.*"), "score", "reasons")
+
+
 def lookup_tables(spark: SparkSession, model: AdditiveModel) -> DataFrame:
     """The model for reading: each cell's features, their upper bounds there, and its log odds.
 
@@ -94,6 +109,31 @@ def lookup_tables(spark: SparkSession, model: AdditiveModel) -> DataFrame:
     return spark.createDataFrame(cells, "features array<string>, up_to array<double>, value double")
 
 
+def restore_model(tables: DataFrame) -> AdditiveModel:
+    """The model behind stored `lookup_tables`, whose rows may come in any order.
+
+    Values may have been edited, for example to switch a term off. Repeated cells, holes in a table
+    and a missing intercept are refused.
+    """
+    cells, by_term = tables["features", "up_to", "value"].take(MAX_CELLS + 1), defaultdict(list)
+    if len(cells) > MAX_CELLS:
+        raise ValueError(f"a model may have {MAX_CELLS} cells at most")
+    for names, bounds, value in cells:
+        by_term[tuple(map(FEATURES.index, names))].append((tuple(bounds), value))
+    if len(intercepts := by_term.pop((), [])) != 1:
+        raise ValueError(f"a model needs one intercept, not {len(intercepts)}")
+    terms = []
+    for features in sorted(by_term, key=lambda own: (len(own), own)):
+        corners, values = zip(*sorted(by_term[features]))
+        bounds = [sorted({*along, math.inf}) for along in zip(*corners)]
+        shape = list(map(len, bounds))
+        if not len(corners) == len(set(corners)) == math.prod(shape):
+            raise ValueError(f"missing or repeated cells for {[FEATURES[at] for at in features]}")
+        edges = tuple(np.array(own[:-1]) for own in bounds)
+        terms.append(Term(features, edges, np.reshape(values, shape)))
+    return AdditiveModel(intercepts[0][1], tuple(terms))
+
+
 def text_features(text: str) -> list[float]:
     """The values of `FEATURES` for one text."""
     points, counts = np.unique(np.frombuffer(text.encode("utf-32-le"), "<u4"), return_counts=True)
@@ -141,3 +181,16 @@ def _features(texts: pa.Array) -> pa.Array:
 @text_function("double")
 def _score(texts: pa.Array, model: Broadcast) -> pa.Array:
     return pa.array(model.value.chances(_matrix(texts)))
+
+
+@text_function("score double, reasons array<struct<features: array<string>, log_odds: double>>")
+def _explain(texts: pa.Array, model: Broadcast, n_reasons: int) -> pa.Array:
+    rows, fitted = _matrix(texts), model.value
+    effects = fitted.effects(rows)
+    chosen = np.argsort(-np.abs(effects), axis=1, kind="stable")[:, :n_reasons]
+    names = [[FEATURES[at] for at in term.features] for term in fitted.terms]
+    features = pa.array(names, pa.list_(pa.string())).take(chosen.ravel())
+    log_odds = np.take_along_axis(effects, chosen, 1).ravel()
+    reasons = pa.StructArray.from_arrays([features, log_odds], ["features", "log_odds"])
+    columns = [fitted.chances(rows), as_lists(reasons, [chosen.shape[1]] * len(rows))]
+    return pa.StructArray.from_arrays(columns, ["score", "reasons"])

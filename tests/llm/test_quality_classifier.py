@@ -11,7 +11,9 @@ from demandkit.llm import queries
 from demandkit.llm.additive_model import AdditiveModel, Boosting
 from demandkit.llm.quality_classifier import (
     FEATURES,
+    explain_documents,
     lookup_tables,
+    restore_model,
     score_documents,
     text_features,
     train,
@@ -83,11 +85,38 @@ def test_odd_long_and_repeated_rows_score_as_the_tables_say(spark, model):
         assert row.score == pytest.approx(1 / (1 + math.exp(-sum(entries.values()))))
 
 
+def test_reasons_come_by_weight_and_add_up_to_the_score(spark, model):
+    texts = [*ODD_TEXTS, prose(50, 1), prose(50, 1), junk(100_000, 3)]
+    docs = documents(spark, texts, REASONS=texts, verdict=texts)
+    whole, short = (by_id(explain_documents(docs, model, count)) for count in (1000, 2))
+    for row, brief, scored in zip(whole, short, by_id(score_documents(docs, model)), strict=True):
+        assert row.score == scored.score
+        effects = [reason.log_odds for reason in row.reasons]
+        assert row.score == pytest.approx(1 / (1 + math.exp(-model.intercept - sum(effects))))
+        assert effects == sorted(effects, key=abs, reverse=True)
+        assert brief.reasons == row.reasons[:2] and row.verdict == row.text and len(row) == 5
+    assert short[-1].reasons[0].log_odds < 0
+
+
+def test_a_stored_model_scores_alike_and_a_damaged_one_is_refused(spark, model, tmp_path):
+    lookup_tables(spark, model).repartition(3).write.parquet(str(tmp_path / "model"))
+    stored = spark.read.parquet(str(tmp_path / "model"))
+    rows = np.array([text_features(make(k, k)) for k in range(200) for make in (prose, junk)])
+    assert restore_model(stored).chances(rows) == pytest.approx(model.chances(rows), abs=1e-12)
+    no_intercept = stored.where("size(features) > 0")
+    no_last_bins = stored.where("up_to != array(double('inf'))")
+    for damaged in (no_intercept, no_last_bins, stored.union(no_intercept.limit(1))):
+        with pytest.raises(ValueError, match="intercept|missing or repeated"):
+            restore_model(damaged)
+
+
 def test_empty_tables_and_a_single_label(spark):
     nothing = train(documents(spark, []), spark.createDataFrame([], LABELS))
     assert score_documents(documents(spark, []), nothing).collect() == []
     docs = documents(spark, ["Fine."] * 9)
     assert score_documents(docs, nothing).first().score == 0.5
+    assert explain_documents(docs, nothing).first()[-2:] == (0.5, [])
+    assert explain_documents(documents(spark, []), nothing).collect() == []
     all_good = train(docs, docs.withColumn("quality", F.lit(1)), max_documents=5)
     assert 0.9 < score_documents(docs, all_good).first().score < 1
 
