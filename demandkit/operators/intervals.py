@@ -1,4 +1,4 @@
-"""Joining intervals with the points inside them, as an equi-join on bins.
+"""Joining intervals with the points inside them, or with each other, as an equi-join on bins.
 
 Spark would run the plain condition `start <= at < end` as a nested loop. Here the line is cut into
 bins of several widths. Each interval takes the finest width that splits it into few pieces, and
@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from demandkit.sources.folders import materialize
+
 # Each width is 2 to this power times the one before.
 _STEP_BITS = 5
 _MAX_PIECES = 1 << _STEP_BITS + 2
@@ -31,23 +33,83 @@ def interval_join(
     the interval open. Empty intervals, and rows with any other null among these columns, match
     nothing. A hint on `points`, such as broadcast, applies to the join.
     """
-    first, place = F.col(start).cast("long"), F.col(at).cast("long")
-    last = F.coalesce(F.try_subtract(F.col(end).cast("long"), F.lit(1)), F.lit(2**63 - 1))
+    return _join(_non_empty(intervals, start, end), points, start, end, at, on, _SHIFTS)
 
-    def bins(shift: int) -> Column:
-        low, high = F.shiftright(first, shift), F.shiftright(last, shift)
-        is_fine = F.try_subtract(high, low) < _MAX_PIECES
-        return F.when(is_fine, F.array(F.lit(shift), low, high))
 
-    pieces = (
-        intervals.where(F.isnotnull(first) & F.coalesce(first < F.col(end), F.lit(True)))
-        .withColumn("_bins", F.coalesce(*map(bins, _SHIFTS)))
-        .selectExpr("*", "_bins[0] AS _shift", "explode(sequence(_bins[1], _bins[2])) AS _bin")
+def overlap_join(
+    left: DataFrame, right: DataFrame, start: str, end: str, on: Sequence[str] = ()
+) -> DataFrame:
+    """Every left interval with every right one that shares a point with it and the keys `on`.
+
+    Both tables have the columns `start` and `end`, read as in `interval_join`, so intervals that
+    only touch don't overlap. Adds `match`, the right row, and shared_start and shared_end, which
+    is null if both are open. These replace left columns of the same names.
+
+    Of two overlapping intervals one starts inside the other, and on a tie that is the right one.
+    So two joins with starting points find each pair once, and no pairs need to be deduplicated.
+    """
+    keys = {f"key_{at}": F.col(name) for at, name in enumerate(on)}
+
+    def stored(rows: DataFrame, side: str) -> DataFrame:
+        columns = keys | {f"{side}_start": F.col(start), f"{side}_end": F.col(end)}
+        named = (column.alias(name) for name, column in columns.items())
+        return materialize(_non_empty(rows, start, end).select(F.struct("*").alias(side), *named))
+
+    def starting_inside(outer: str, inner: str) -> DataFrame:
+        limits = f"{outer}_start", f"{outer}_end"
+        # One row per width in use. Points aren't shuffled to the bins of any other.
+        in_use = sides[outer].select(_bins(*limits)[0]).distinct().collect()
+        shifts = sorted(shift for (shift,) in in_use) or [0]
+        return _join(sides[outer], sides[inner], *limits, f"{inner}_start", list(keys), shifts)
+
+    sides = {"own": stored(left, "own"), "match": stored(right, "match")}
+    later = starting_inside("match", "own").where("own_start > match_start")
+    added = {
+        "match": F.col("match"),
+        "shared_start": F.greatest("own_start", "match_start"),
+        "shared_end": F.least("own_end", "match_end"),
+    }
+    kept = {name: F.col("own")[name] for name in left.columns if name.lower() not in added}
+    pairs = starting_inside("own", "match").unionByName(later)
+    return pairs.select(*(column.alias(name) for name, column in (kept | added).items()))
+
+
+def _join(
+    intervals: DataFrame,
+    points: DataFrame,
+    start: str,
+    end: str,
+    at: str,
+    on: Sequence[str],
+    shifts: Sequence[int],
+) -> DataFrame:
+    place = F.col(at).cast("long")
+    pieces = intervals.withColumn("_bins", _bins(start, end)).selectExpr(
+        "*", "_bins[0] AS _shift", "explode(sequence(_bins[1], _bins[2])) AS _bin"
     )
     offers = (
         F.struct(F.lit(shift).alias("_shift"), F.shiftright(place, shift).alias("_bin"))
-        for shift in _SHIFTS
+        for shift in shifts
     )
     offered = points.select("*", F.inline(F.array(*offers)))
-    joined = pieces.join(offered, [*on, "_shift", "_bin"]).where(place.between(first, last))
-    return joined.drop("_bins", "_shift", "_bin")
+    joined = pieces.join(offered, [*on, "_shift", "_bin"])
+    return joined.where(place.between(*_first_and_last(start, end))).drop("_bins", "_shift", "_bin")
+
+
+def _non_empty(intervals: DataFrame, start: str, end: str) -> DataFrame:
+    return intervals.where(F.isnotnull(start) & F.coalesce(F.col(start) < F.col(end), F.lit(True)))
+
+
+def _first_and_last(start: str, end: str) -> tuple[Column, Column]:
+    last = F.coalesce(F.try_subtract(F.col(end).cast("long"), F.lit(1)), F.lit(2**63 - 1))
+    return F.col(start).cast("long"), last
+
+
+def _bins(start: str, end: str) -> Column:
+    """An interval's width as a power of two, and its first and last bin of that width."""
+
+    def if_few(shift: int) -> Column:
+        low, high = (F.shiftright(limit, shift) for limit in _first_and_last(start, end))
+        return F.when(F.try_subtract(high, low) < _MAX_PIECES, F.array(F.lit(shift), low, high))
+
+    return F.coalesce(*map(if_few, _SHIFTS))

@@ -2,11 +2,15 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandkit.functions.numbers import TOLERANCE, finite
+from demandkit.functions.weeks import week_monday
 from demandkit.operators.asof import asof_join
+from demandkit.operators.intervals import overlap_join
+from demandkit.operators.reports import SKU_WEEK, clean_promos, first_by, has_key
+from demandkit.sources.folders import materialize
 
 
 def promotion_prices(promos: DataFrame, sales: DataFrame, max_age: timedelta) -> DataFrame:
@@ -27,6 +31,50 @@ def promotion_prices(promos: DataFrame, sales: DataFrame, max_age: timedelta) ->
     )
 
 
+def reference_prices(promos: DataFrame, sales: DataFrame, days: int = 30) -> DataFrame:
+    """Every promoted SKU-week with the prices that stood in the `days` before its Monday.
+
+    A week's first promotion row decides, and its price is its first finite, positive unit_price.
+    That price stands until the SKU's next week with one. Labels that are no real week are ignored.
+
+    lowest_price and mean_price, which weighs by days, are null if priced_days is 0.
+    true_discount_pct sets promo_price, the week's own, against the lowest. It falls short of the
+    announced discount_pct if the price was raised beforehand, or had been cut already.
+
+    Both feeds are first reduced to one row per SKU-week, which bounds the rows of a hot code.
+    """
+    if days < 1:
+        raise ValueError(f"the prices of at least one day are needed, not {days}")
+
+    def weekly(rows: DataFrame, *columns: str) -> DataFrame:
+        firsts = rows.groupBy(SKU_WEEK).agg(*first_by("row_no", *columns)).drop("row_no")
+        dated = firsts.withColumn("monday", F.unix_date(week_monday(F.col("iso_week"))))
+        return dated.where("monday IS NOT NULL")
+
+    priced = weekly(sales.where(has_key() & (finite(F.col("unit_price")) > 0)), "unit_price")
+    until = F.lead("start").over(Window.partitionBy("sku").orderBy("start"))
+    spells = materialize(priced.withColumnRenamed("monday", "start").withColumn("end", until))
+    promoted = weekly(clean_promos(promos), "promo_flag", "discount_pct").where("promo_flag != 0")
+    before = materialize(promoted.selectExpr("*", f"monday - {days} AS start", "monday AS end"))
+    figures = (
+        overlap_join(before.select(*SKU_WEEK, "start", "end"), spells, "start", "end", ["sku"])
+        .selectExpr(*SKU_WEEK, "match.unit_price", "shared_end - shared_start AS n_days")
+        .groupBy(SKU_WEEK)
+        .agg(
+            F.expr("int(sum(n_days)) AS priced_days"),
+            F.expr("min(unit_price) AS lowest_price"),
+            F.expr("sum(unit_price * n_days) / sum(n_days) AS mean_price"),
+        )
+    )
+    return (
+        before.select(*SKU_WEEK, finite(F.col("discount_pct")).alias("discount_pct"))
+        .join(figures, SKU_WEEK, "left")
+        .join(spells.selectExpr(*SKU_WEEK, "unit_price AS promo_price"), SKU_WEEK, "left")
+        .withColumn("true_discount_pct", F.expr("100 * (1 - promo_price / lowest_price)"))
+        .fillna({"priced_days": 0})
+    )
+
+
 def elasticities(panel: DataFrame) -> DataFrame:
     """Per SKU, the slope of log sales on log unit_price among weeks of one promotion and season.
 

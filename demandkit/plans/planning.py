@@ -71,6 +71,13 @@ def promo_prices_asof(spark: SparkSession, data_dir: str, max_age_days: float =
     return prices.promotion_prices(promos, sales, timedelta(days=max_age_days))
 
 
+def promo_reference_prices(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
+    """Hold each promotion's price against the lowest of the days before, to find its true cut."""
+    promos = PROMOS.plus(discount_pct="double").read(spark, data_dir)
+    sales = SALES.plus(unit_price="double").read(spark, data_dir)
+    return prices.reference_prices(promos, sales, days)
+
+
 def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how each SKU's demand responds to its price, apart from season and promotion."""
     sales = SALES.plus(unit_price="double").read(spark, data_dir)

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from demandkit.operators.asof import asof_join
-from demandkit.operators.intervals import interval_join
+from demandkit.operators.intervals import interval_join, overlap_join
 from demandkit.plans import planning, quality
 from tests.support import numbered, plan_metrics, plan_of, write_tables
 
@@ -43,6 +43,50 @@ def test_intervals_of_any_length_meet_the_points_of_a_nested_loop(spark):
     assert max(plan_metrics(joined, "Generate", "numOutputRows")) < 128 * len(spans)
 
 
+@pytest.mark.parametrize("on", [["key"], []])
+def test_overlapping_intervals_pair_up_once_as_in_a_nested_loop(spark, on):
+    draw = random.Random(2)
+
+    def spans(count):
+        sizes = (2 ** draw.choice([2, 2, 7, 12, 40, 63]) for _ in range(count))
+        choices = ([None, -n, n - 1, *(draw.randrange(-n, n) for _ in range(9))] for n in sizes)
+        return [(draw.choice(["a", "a", "b", None]), *draw.sample(some, 2)) for some in choices]
+
+    def shared(one, other):
+        if None in (one[1], other[1]) or (on and (one[0] is None or one[0] != other[0])):
+            return None
+        start, ends = max(one[1], other[1]), {one[2], other[2]} - {None}
+        return (start, min(ends, default=None)) if all(start < end for end in ends) else None
+
+    left, right = spans(150) * 2, spans(150)
+    schema = "key string, start long, end long"
+    tables = [spark.createDataFrame(side, schema) for side in (left, right)]
+    joined = overlap_join(tables[0].withColumn("MATCH", F.lit(0)), tables[1], "start", "end", on)
+    assert Counter(joined.collect()) == Counter(
+        (*one, other, *part) for one in left for other in right if (part := shared(one, other))
+    )
+    assert not re.search("CartesianProduct|NestedLoopJoin", plan_of(joined))
+
+
+def test_the_intervals_of_one_hot_key_meet_only_their_neighbours(spark):
+    spans = spark.range(100_000).selectExpr("'hot' AS key", "2 * id AS start", "2 * id + 3 AS end")
+    joined = overlap_join(spans, spans, "start", "end", ["key"])
+    assert joined.count() == 3 * 100_000 - 2
+    assert max(plan_metrics(joined, "Generate", "numOutputRows")) == 3 * 100_000
+
+
+def test_a_price_that_was_raised_beforehand_shows_in_the_true_discount(spark, tmp_path):
+    prices = [(202401, 8.0), (202409, math.nan), (202409, 10.0), (202409, 1.0), (202410, 7.0)]
+    sales = numbered(("a", week, 1.0, price) for week, price in prices)
+    flags = [(202401, 1), (202409, 0), (202409, 1), (202410, 1), (202452, 1), (202453, 1)]
+    promos = numbered(("a", week, flag, 30.0) for week, flag in flags)
+    folder = write_tables(tmp_path, weekly_sales=sales, weekly_promos=promos)
+    launch, raised, planned = sorted(planning.promo_reference_prices(spark, folder).collect())
+    assert launch[1:] == (202401, 30, 0, None, None, 8, None)
+    assert raised[1:] == pytest.approx((202410, 30, 30, 8, (23 * 8 + 7 * 10) / 30, 7, 12.5))
+    assert planned[1:] == (202452, 30, 30, 7, 7, None, None)
+
+
 def test_the_backlog_of_a_worked_case(spark, tmp_path):
     def day(number, hour=0):
         return datetime(1969, 12, 1, hour) + timedelta(days=number - 1)
