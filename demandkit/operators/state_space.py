@@ -2,19 +2,25 @@
 
 The level is a random walk with an unknown start, and reports show it through noise (Durbin and
 Koopman, 2012). The smoothed level minimises the squared errors of the reports plus `stiffness`
-times its own squared changes.
+times its own squared changes. For forecasts, each SKU gets the stiffness that is likeliest for it.
 """
 
+from statistics import NormalDist
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandkit.functions.batches import as_lists, batch_function, lengths_of
-from demandkit.functions.numbers import finite
+from demandkit.functions.numbers import finite, non_negative
 from demandkit.operators.panel import build_panel
 from demandkit.operators.series import in_order
 
+DEFAULT_SPAN = 13
+# The spans that are tried, in steps of 9%: from following every report to ten years of memory.
+SPANS = DEFAULT_SPAN * 2 ** (np.arange(-29, 44) / 8)
+
 
 def stiffness_of(span: float) -> float:
     """The ratio of noise to drift at which the filter settles into smoothing with this span."""
@@ -29,7 +35,7 @@ def reported_panel(sales: DataFrame) -> DataFrame:
     return panel.withColumnRenamed("figure", "reported")
 
 
-def smooth_levels(panel: DataFrame, span: float = 13) -> DataFrame:
+def smooth_levels(panel: DataFrame, span: float = DEFAULT_SPAN) -> DataFrame:
     """Each row of a `reported_panel` with its level, and that level's variance.
 
     The noise is estimated from the SKU's own reports, so the variance is null if it has only one.
@@ -44,6 +50,34 @@ def smooth_levels(panel: DataFrame, span: float = 13) -> DataFrame:
     )
 
 
+def fit_levels(panel: DataFrame) -> DataFrame:
+    """Per SKU of a `reported_panel`, the one of `SPANS` under which its reports are likeliest.
+
+    Also gives n_reports, the level in the last week, and three standard deviations: level_sd of
+    that level, noise_sd of a report around it, and drift_sd of its weekly change. They are null
+    after a single report. Two reports, or equal ones, fit all spans alike and get `DEFAULT_SPAN`.
+    """
+    series = panel.groupBy("sku").agg(in_order("reported").reported.alias("reported"))
+    return series.select("sku", _fit("reported").alias("fit")).select("sku", "fit.*")
+
+
+def level_forecasts(fits: DataFrame, weeks: int = 13, coverage: float = 0.8) -> DataFrame:
+    """From `fit_levels` to a forecast for each of the next `weeks`, between lower and upper.
+
+    The band is meant to hold `coverage` of the reports. It widens with the horizon, and with the
+    time since the SKU's last report. No figure is below 0, and a single report gives no band.
+    """
+    if weeks < 1 or not 0 < coverage < 1:
+        raise ValueError("at least one week is needed, and a coverage between 0 and 1")
+    spread = F.expr("hypot(hypot(level_sd, noise_sd), drift_sd * sqrt(horizon))")
+    level, reach = F.col("level"), NormalDist().inv_cdf((1 + coverage) / 2) * spread
+    figures = {"forecast": level, "lower": level - reach, "upper": level + reach}
+    return fits.withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(weeks)))).select(
+        "sku", "horizon", "span",
+        *(non_negative(figure).alias(name) for name, figure in figures.items()),
+    )
+
+
 @batch_function("array<struct<level: double, variance: double>>")
 def _smooth(series: pa.Array, *, stiffness: float) -> pa.Array:
     """Filter forwards and smooth backwards, a week of all series at a time. Noise is the unit."""
@@ -68,3 +102,38 @@ def _smooth(series: pa.Array, *, stiffness: float) -> pa.Array:
     variance *= (misfit / freedom.clip(1)).repeat(lengths)
     columns = [level, pa.array(variance, mask=(freedom == 0).repeat(lengths))]
     return as_lists(pa.StructArray.from_arrays(columns, ["level", "variance"]), lengths)
+
+
+@batch_function(
+    "n_reports int, span double, level double, level_sd double, noise_sd double, drift_sd double"
+)
+def _fit(series: pa.Array) -> pa.Array:
+    """Filter all series under all spans at once. The likeliest noise follows from the misfit."""
+    reported, lengths = series.flatten().to_numpy(zero_copy_only=False), lengths_of(series)
+    is_reported, firsts = ~np.isnan(reported), lengths.cumsum() - lengths
+    # A power of two rescales exactly, and keeps the squares of any sales in range.
+    power = np.frexp(np.fmax.reduceat(np.abs(reported), firsts))[1]
+    reported = np.ldexp(reported, -power.repeat(lengths))
+    drift = 1 / np.array([stiffness_of(span) for span in SPANS])
+    level = reported[firsts, None].repeat(len(SPANS), 1)
+    variance, misfit, log_spread = np.ones_like(level), np.zeros_like(level), np.zeros_like(level)
+    for t in range(1, lengths.max()):
+        live = (lengths > t).nonzero()[0]
+        variance[live] += drift
+        seen = live[is_reported[firsts[live] + t]]
+        surprise, spread = reported[firsts[seen] + t, None] - level[seen], variance[seen] + 1
+        variance[seen] /= spread
+        level[seen] += variance[seen] * surprise
+        misfit[seen] += surprise**2 / spread
+        log_spread[seen] += np.log(spread)
+    freedom = np.add.reduceat(is_reported, firsts, dtype=np.int32) - 1
+    telling = (freedom > 1) & misfit.all(1)
+    best = np.full(len(series), SPANS.searchsorted(DEFAULT_SPAN))
+    deviance = freedom[telling, None] * np.log(misfit[telling]) + log_spread[telling]
+    best[telling] = deviance.argmin(1)
+    own = np.arange(len(series)), best
+    noise = misfit[own] / freedom.clip(1)
+    figures = {"n_reports": freedom + 1, "span": SPANS[best], "level": np.ldexp(level[own], power)}
+    for name, ratio in {"level_sd": variance[own], "noise_sd": 1, "drift_sd": drift[best]}.items():
+        figures[name] = pa.array(np.ldexp(np.sqrt(ratio * noise), power), mask=freedom == 0)
+    return pa.StructArray.from_arrays(list(figures.values()), list(figures))

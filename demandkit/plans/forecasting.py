@@ -21,6 +21,7 @@ from demandkit.operators.features import TRAIN_PERCENT, build_features, with_spl
 from demandkit.operators.outliers import with_caps
 from demandkit.operators.panel import build_panel
 from demandkit.operators.reports import SKU_WEEK
+from demandkit.operators.state_space import fit_levels, level_forecasts, reported_panel
 from demandkit.operators.week_axis import week_axis
 from demandkit.plans.inputs import full_panel, model_input, promo_panel, read_feeds, sales_panel
 from demandkit.sources.runs import Run
@@ -229,6 +230,13 @@ def fit_smoothing_span(spark: SparkSession, data_dir: str) -> DataFrame:
     return smoothing.best_spans(sales_panel(spark, data_dir))
 
 
+def forecast_level_bands(
+    spark: SparkSession, data_dir: str, weeks: int = 13, coverage: float = 0.8
+) -> DataFrame:
+    """Forecast each SKU from its reported weeks alone, in a band that widens with its silence."""
+    return level_forecasts(fit_levels(reported_panel(SALES.read(spark, data_dir))), weeks, coverage)
+
+
 def intermittent_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast slow movers by smoothing demand sizes and the gaps between them separately."""
     return smoothing.croston_forecasts(sales_panel(spark, data_dir))

@@ -6,8 +6,9 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
-from demandkit.operators import cycles
-from demandkit.plans import diagnostics, inputs, planning
+from demandkit.operators import cycles, state_space
+from demandkit.plans import diagnostics, forecasting, inputs, planning
+from demandkit.sources.tables import SALES
 from tests.support import frame, numbered, sales_by_sku, series_tables, stated, write_tables
 
 
@@ -35,6 +36,50 @@ def test_a_reported_zero_counts_and_a_missing_figure_does_not(spark, tmp_path):
     assert list(b.level) == [1, 1, 1] and b.variance.isna().all()
 
 
+def dense_deviance(reported, span):
+    """Twice the negative log likelihood of the changes between reports, but for a constant."""
+    known = np.flatnonzero(~np.isnan(reported))
+    steps, changes = np.diff(np.eye(len(known)), axis=0), np.diff(reported[known])
+    covariance = steps @ steps.T + np.diag(np.diff(known)) / state_space.stiffness_of(span)
+    misfit = changes @ np.linalg.solve(covariance, changes)
+    return len(changes) * np.log(misfit) + np.linalg.slogdet(covariance)[1]
+
+
+def test_fitted_spans_are_the_likeliest_and_bands_equal_a_dense_solve(spark, awkward_dir):
+    panel = frame(state_space.reported_panel(SALES.read(spark, awkward_dir)))
+    bands = frame(forecasting.forecast_level_bands(spark, awkward_dir, weeks=3, coverage=0.95))
+    for (_, series), (_, found) in zip(panel.groupby("sku"), bands.groupby("sku"), strict=True):
+        reported, span = np.append(series.reported, [np.nan] * 3), found.span.iloc[0]
+        known, values = ~np.isnan(reported), np.nan_to_num(reported)
+        if known.sum() > 2 and series.reported.nunique() > 1:
+            least = min(dense_deviance(reported, other) for other in state_space.SPANS)
+            assert dense_deviance(reported, span) == pytest.approx(least, abs=1e-6)
+        else:
+            assert span == state_space.DEFAULT_SPAN
+        steps = np.diff(np.eye(len(known)), axis=0)
+        inverse = np.linalg.inv(np.diag(known) + state_space.stiffness_of(span) * steps.T @ steps)
+        level = inverse @ values
+        noise = max(values @ (values - level), 0) / (known.sum() - 1 or np.nan)
+        reach = 1.959964 * np.sqrt(noise * (inverse.diagonal() + 1))
+        expected = np.column_stack([level, level - reach, level + reach])[-3:].clip(0)
+        np.testing.assert_allclose(found[["forecast", "lower", "upper"]], expected, 1e-6, 1e-3)
+
+
+def test_planted_spans_are_recovered_and_bands_cover_unseen_weeks(spark, tmp_path):
+    draw, spans = np.random.default_rng(0), np.repeat([3, 20], 150)
+    drift = draw.normal(size=(300, 208)) / np.sqrt((spans[:, None] ** 2 - 1) / 4)
+    sales = 200 + drift.cumsum(1) + draw.normal(size=drift.shape)
+    past = np.where(draw.random((300, 200)) < 0.3, np.nan, sales[:, :200])
+    series = {f"{k:03}": values.tolist() for k, values in enumerate([*past, past[0] * 1e300])}
+    folder = write_tables(tmp_path, **series_tables(series))
+    bands = frame(forecasting.forecast_level_bands(spark, folder, weeks=8))
+    span, lower, upper = (bands[name].values.reshape(-1, 8) for name in ("span", "lower", "upper"))
+    assert np.median(span[:300].reshape(2, -1), 1) == pytest.approx([3, 20], rel=0.15)
+    inside = (lower[:300] <= sales[:, 200:]) & (sales[:, 200:] <= upper[:300])
+    assert inside.mean() == pytest.approx(0.8, abs=0.04)
+    assert upper[300] == pytest.approx(upper[0] * 1e300)
+
+
 def exact_tail(share, q):
     rests = enumerate((max(1 - j * Fraction(share), 0) for j in range(1, q + 1)), 1)
     return float(sum((-1) ** (j - 1) * math.comb(q, j) * rest ** (q - 1) for j, rest in rests))

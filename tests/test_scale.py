@@ -24,6 +24,7 @@ PYTHON_CALLS = {
     **dict.fromkeys(["forecast_random_forest", "forecast_boosted_trees", "forecast_arima"], 1),
     **dict.fromkeys(["feature_importance", "promo_scenario_forecast", "demand_level_shifts"], 1),
     **{"price_elasticity": 0, "smooth_unreported_weeks": 1, "demand_cycles": 1},
+    "forecast_level_bands": 1,
     **dict.fromkeys(["forecast_capped_history", "rolling_model_backtest"], 2),
 }
 
