@@ -16,6 +16,8 @@ from demandkit.sources.folders import materialize
 # Each width is 2 to this power times the one before.
 _STEP_BITS = 5
 _MAX_PIECES = 1 << _STEP_BITS + 2
+# Where both sides are shuffled, a piece costs far more than a look at a point that it misses.
+_MAX_SHUFFLED_PIECES = 4
 _SHIFTS = range(0, 64, _STEP_BITS)
 
 
@@ -33,7 +35,7 @@ def interval_join(
     the interval open. Empty intervals, and rows with any other null among these columns, match
     nothing. A hint on `points`, such as broadcast, applies to the join.
     """
-    return _join(_non_empty(intervals, start, end), points, start, end, at, on, _SHIFTS)
+    return _join(_non_empty(intervals, start, end), points, start, end, at, on)
 
 
 def overlap_join(
@@ -47,6 +49,9 @@ def overlap_join(
 
     Of two overlapping intervals one starts inside the other, and on a tie that is the right one.
     So two joins with starting points find each pair once, and no pairs need to be deduplicated.
+
+    Neither side is ever broadcast. Spark would judge it by its compressed files, which say nothing
+    of the memory that its pieces take.
     """
     keys = {f"key_{at}": F.col(name) for at, name in enumerate(on)}
 
@@ -58,9 +63,10 @@ def overlap_join(
     def starting_inside(outer: str, inner: str) -> DataFrame:
         limits = f"{outer}_start", f"{outer}_end"
         # One row per width in use. Points aren't shuffled to the bins of any other.
-        in_use = sides[outer].select(_bins(*limits)[0]).distinct().collect()
+        in_use = sides[outer].select(_bins(*limits, _MAX_SHUFFLED_PIECES)[0]).distinct().collect()
         shifts = sorted(shift for (shift,) in in_use) or [0]
-        return _join(sides[outer], sides[inner], *limits, f"{inner}_start", list(keys), shifts)
+        points, at = sides[inner].hint("merge"), f"{inner}_start"
+        return _join(sides[outer], points, *limits, at, list(keys), shifts, _MAX_SHUFFLED_PIECES)
 
     sides = {"own": stored(left, "own"), "match": stored(right, "match")}
     later = starting_inside("match", "own").where("own_start > match_start")
@@ -81,10 +87,11 @@ def _join(
     end: str,
     at: str,
     on: Sequence[str],
-    shifts: Sequence[int],
+    shifts: Sequence[int] = _SHIFTS,
+    max_pieces: int = _MAX_PIECES,
 ) -> DataFrame:
     place = F.col(at).cast("long")
-    pieces = intervals.withColumn("_bins", _bins(start, end)).selectExpr(
+    pieces = intervals.withColumn("_bins", _bins(start, end, max_pieces)).selectExpr(
         "*", "_bins[0] AS _shift", "explode(sequence(_bins[1], _bins[2])) AS _bin"
     )
     offers = (
@@ -105,11 +112,12 @@ def _first_and_last(start: str, end: str) -> tuple[Column, Column]:
     return F.col(start).cast("long"), last
 
 
-def _bins(start: str, end: str) -> Column:
+def _bins(start: str, end: str, max_pieces: int) -> Column:
     """An interval's width as a power of two, and its first and last bin of that width."""
 
     def if_few(shift: int) -> Column:
         low, high = (F.shiftright(limit, shift) for limit in _first_and_last(start, end))
-        return F.when(F.try_subtract(high, low) < _MAX_PIECES, F.array(F.lit(shift), low, high))
+        bins, are_few = F.array(F.lit(shift), low, high), F.try_subtract(high, low) < max_pieces
+        return bins if shift == _SHIFTS[-1] else F.when(are_few, bins)
 
     return F.coalesce(*map(if_few, _SHIFTS))

@@ -66,10 +66,12 @@ def reference_prices(promos: DataFrame, sales: DataFrame, days: int = 30) -> Dat
             F.expr("sum(unit_price * n_days) / sum(n_days) AS mean_price"),
         )
     )
+    # Prices compress so well that millions of them would seem few enough to broadcast.
+    own_prices = spells.selectExpr(*SKU_WEEK, "unit_price AS promo_price").hint("merge")
     return (
         before.select(*SKU_WEEK, finite(F.col("discount_pct")).alias("discount_pct"))
-        .join(figures, SKU_WEEK, "left")
-        .join(spells.selectExpr(*SKU_WEEK, "unit_price AS promo_price"), SKU_WEEK, "left")
+        .join(figures.hint("merge"), SKU_WEEK, "left")
+        .join(own_prices, SKU_WEEK, "left")
         .withColumn("true_discount_pct", F.expr("100 * (1 - promo_price / lowest_price)"))
         .fillna({"priced_days": 0})
     )

@@ -75,6 +75,23 @@ def test_the_intervals_of_one_hot_key_meet_only_their_neighbours(spark):
     assert max(plan_metrics(joined, "Generate", "numOutputRows")) == 3 * 100_000
 
 
+def test_overlapping_spells_become_few_rows_and_are_not_broadcast(spark):
+    spans = spark.range(1000).selectExpr("'a' AS key", "20 * id AS start", "20 * id + 30 AS end")
+    joined = overlap_join(spans, spans, "start", "end", ["key"])
+    assert joined.count() == 3 * 1000 - 2
+    assert max(plan_metrics(joined, "Generate", "numOutputRows")) <= 2 * 1000
+    assert "Broadcast" not in plan_of(joined)
+
+
+def test_reference_prices_broadcast_neither_prices_nor_promotions(spark, tmp_path):
+    sales = numbered(("a", week, 1.0, 8.0) for week in (202401, 202410))
+    promos = numbered([("a", 202410, 1, 30.0)])
+    folder = write_tables(tmp_path, weekly_sales=sales, weekly_promos=promos)
+    prices = planning.promo_reference_prices(spark, folder)
+    assert prices.collect() == [("a", 202410, 30, 30, 8, 8, 8, 0)]
+    assert "Broadcast" not in plan_of(prices)
+
+
 def test_a_price_that_was_raised_beforehand_shows_in_the_true_discount(spark, tmp_path):
     prices = [(202401, 8.0), (202409, math.nan), (202409, 10.0), (202409, 1.0), (202410, 7.0)]
     sales = numbered(("a", week, 1.0, price) for week, price in prices)
