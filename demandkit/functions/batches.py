@@ -81,3 +81,8 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The concatenation of range(start, start + length) for each pair."""
     shift = (starts + lengths - lengths.cumsum()).repeat(lengths)
     return np.arange(len(shift)) + shift
+
+
+def pick(values: np.ndarray, index: np.ndarray) -> np.ndarray:
+    """`values[index]` for an index known to be in range. Checking that would triple the cost."""
+    return values.take(index, 0, None, "wrap")

@@ -27,7 +27,7 @@ NODE = np.dtype(
     ]
 )
 
-_ROWS_PER_CHUNK = 20_000
+_ROWS_PER_CHUNK = 50_000
 
 
 class Boosting(NamedTuple):
@@ -131,7 +131,7 @@ def load_trees(models: pa.Array) -> tuple[Trees, np.ndarray, np.ndarray]:
     stored = [zlib.decompress(model) for model in models.to_pylist()]
     nodes = np.frombuffer(b"".join(stored), NODE)
     children = nodes["children"] + np.arange(len(nodes))[:, None]
-    number, roots = nodes["number"], nodes["is_root"].nonzero()[0]
+    number, roots = nodes["number"].copy(), nodes["is_root"].nonzero()[0]
     ends = np.cumsum([len(model) // NODE.itemsize for model in stored])
-    trees = Trees(children, nodes["column"], number, nodes["missing_right"], number)
+    trees = Trees(children, nodes["column"].copy(), number, nodes["missing_right"].copy(), number)
     return trees, roots, ends.searchsorted(roots, "right")

@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from demandkit.functions.batches import as_lists, batch_function, chunks, lengths_of, pieces
+from demandkit.functions.batches import as_lists, batch_function, chunks, lengths_of, pick, pieces
 from demandkit.learners.examples import Examples
 from demandkit.learners.trees import Bins, Fit, Sample, Trees, grow
 
@@ -162,8 +162,8 @@ def _fit_chunks(
         sample = Sample.of(cells.series, np.bincount(cell_of_row), cells.numeric, cells.level)
         sample = sample.resample(settings.trees, tree, cell, weight)
         turns = [draw_columns(n_numeric + int(count)) for count in levels]
-        allowed = _split_rule(sample, distinct, turns, settings)
-        fit = grow(sample, target, settings.max_depth, allowed=allowed)
+        allowed = _split_rule(sample, turns, settings)
+        fit = grow(sample, target, settings.max_depth, allowed=allowed, counts=[distinct])
         # In a forest, a value that lies exactly on a threshold goes left.
         np.nextafter(fit.trees.threshold, np.inf, out=fit.trees.threshold)
         yield chunk, _Forests(fit, settings.trees, levels, lowest)
@@ -199,19 +199,17 @@ def _bag(counts: np.ndarray, sales: np.ndarray, cell_of_row: np.ndarray, first_t
     return first_tree + tree, cells[cell], weight[drawn], distinct[drawn], target[drawn]
 
 
-def _split_rule(sample: Sample, distinct: np.ndarray, turns: list[np.ndarray], settings: Forest):
+def _split_rule(sample: Sample, turns: list[np.ndarray], settings: Forest):
     """Allow splits with enough rows, on the columns of the first turn that has a varying one."""
     widths = np.array([table.shape[2] for table in turns]).repeat(settings.trees)
     offsets = (widths.cumsum() - widths) * 2**settings.max_depth
     all_turns = np.concatenate([table.ravel() for table in turns])
-    distinct = np.tile(distinct.astype(float), len(sample.of_cell))
 
     def allowed(bins: Bins, tree: np.ndarray, path: np.ndarray) -> np.ndarray:
-        rows = np.bincount(bins.of_cell.ravel(), distinct)[: len(bins.origin)].astype(np.intp)
-        inside, whole = bins.inside(rows)
+        inside, whole = bins.inside(bins.totals[1])
         smaller_side = np.minimum(inside, bins.spread(whole) - inside)
-        column = sample.column[bins.origin]
-        turn = all_turns[bins.spread(offsets[tree] + path * widths[tree]) + column]
+        column = pick(sample.column, bins.origin())
+        turn = pick(all_turns, bins.spread(offsets[tree] + path * widths[tree]) + column)
         turn += ((smaller_side == 0) | (column < 0)) * np.int32(widths.max())
         first_turn = np.minimum.reduceat(turn, bins.node_starts)
         first_turn[whole < settings.min_split_rows] = -1

@@ -7,12 +7,12 @@ Targets are scaled to whole numbers per tree. Their running sums are then exact,
 depend on which others share its batch, nor the results on how Spark partitions the series.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
 
-from demandkit.functions.batches import ranges
+from demandkit.functions.batches import pick, ranges
 
 # A tree's absolute targets are scaled to add up to at most 2 to this power. A target sum and its
 # weight then share one 64-bit "tally", the sum in the upper half, and are added up in one go.
@@ -38,11 +38,13 @@ class Trees(NamedTuple):
         """Leaf value reached by each `row` of `matrix` from its `node`. -inf means missing."""
         flat, offset, children = matrix.ravel(), row * matrix.shape[1], self.children.ravel()
         while True:
-            x = flat[offset + self.column[node]]
-            right = (x >= self.threshold[node]) | ((x == -np.inf) & self.missing_right[node])
-            node, parent = children[2 * node + right], node
+            x = pick(flat, offset + pick(self.column, node))
+            right = x >= pick(self.threshold, node)
+            missing = np.flatnonzero(x == -np.inf)
+            right.put(missing[pick(self.missing_right, pick(node, missing))], True)
+            node, parent = pick(children, 2 * node + right), node
             if (node == parent).all():
-                return self.value[node]
+                return pick(self.value, node)
 
 
 class Fit(NamedTuple):
@@ -57,7 +59,7 @@ class Fit(NamedTuple):
 class Sample(NamedTuple):
     """Training cells of several trees, with the distinct values of each tree and feature.
 
-    A cell stands for `weight` rows with equal features. `of_cell` gives, per feature and cell,
+    A cell stands for `weight` rows with equal features. `of_cell` gives, per cell and feature,
     the index of its value. Values are ordered by tree, feature and size, with the season last,
     and `edges` delimits those of one tree and feature. `column` is -1 for the base season.
     """
@@ -82,72 +84,120 @@ class Sample(NamedTuple):
         dummy = np.where(value > 0, width - 2 + value, -1)
         column = np.where(segment % width == width - 1, dummy, segment % width).astype(np.intp)
         edges = np.append(0, np.bincount(segment).cumsum())
-        return cls(tree, weight, of_cell.reshape(width, -1), edges, value, column)
+        return cls(tree, weight, of_cell.reshape(width, -1).T.copy(), edges, value, column)
 
     def resample(
         self, copies: int, tree: np.ndarray, cell: np.ndarray, weight: np.ndarray
     ) -> "Sample":
         """A sample with `copies` trees in place of each one here, each with some of its cells."""
-        starts = self.edges[:-1].reshape(-1, len(self.of_cell)).repeat(copies, axis=0)
-        sizes = np.diff(self.edges[:: len(self.of_cell)]).repeat(copies)
+        width = self.of_cell.shape[1]
+        starts = self.edges[:-1].reshape(-1, width).repeat(copies, axis=0)
+        sizes = np.diff(self.edges[::width]).repeat(copies)
         shift = sizes.cumsum() - sizes - starts[:, 0]
-        slot = self.of_cell.take(cell, axis=1) + shift[tree]
-        is_used = np.zeros(sizes.sum(), bool)
-        is_used[slot] = True
-        kept, of_cell, edges = _compact(is_used, slot, (starts + shift[:, None]).ravel())
-        origin = ranges(starts[:, 0], sizes)[kept]
-        return Sample(tree, weight, of_cell, edges, self.value[origin], self.column[origin])
+        slots = pick(self.of_cell, cell).ravel() + pick(shift, tree).repeat(width)
+        kept, of_cell = _compact(slots, sizes.sum())
+        edges = np.append(kept.searchsorted((starts + shift[:, None]).ravel()), len(kept))
+        origin = pick(ranges(starts[:, 0], sizes), kept)
+        values = pick(self.value, origin), pick(self.column, origin)
+        return Sample(tree, weight, of_cell.reshape(-1, width), edges, *values)
 
 
 class Bins:
     """The values of a `Sample` that occur in each open node, ordered by node, feature and value.
 
-    `origin` is a bin's index in the sample, and `tally` the total of its cells. Each bin is one
-    candidate split. For a numeric feature it puts all bins up to itself inside, and for the
-    season only itself; the node's other cells are outside.
+    `slot` is a bin's index in the histograms, and `totals` are the sums of its cells' figures.
+    Each bin is one candidate split. For a numeric feature it puts all bins up to itself inside,
+    and for the season only itself; the node's other cells are outside.
     """
 
-    def __init__(
-        self, of_cell: np.ndarray, edges: np.ndarray, origin: np.ndarray, tally: np.ndarray
-    ):
-        self.of_cell, self.edges, self.origin, self.tally = of_cell, edges, origin, tally
-        self.width = width = len(of_cell)
+    def __init__(self, histograms: "_Histograms", slot: np.ndarray, edges: np.ndarray):
+        self.slot, self._origin = slot, histograms.origin
+        self.totals = [pick(total, slot) for total in histograms.totals]
+        self.width = width = histograms.width
         self.starts, self.sizes = edges[:-1], edges[1:] - edges[:-1]
-        self.node_starts = self.starts[::width]
+        self.node_starts = self.starts[::width].copy()
         self.node_sizes = edges[width::width] - self.node_starts
-        self.seasons = ranges(self.starts[width - 1 :: width], self.sizes[width - 1 :: width])
+        n_seasons = self.sizes[width - 1 :: width]
+        self._seasons = ranges(self.starts[width - 1 :: width], n_seasons)
+        self._last_season = n_seasons.cumsum() - 1
+
+    def origin(self, bins: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """The index of each of these bins among the sample's values."""
+        return pick(self._origin, self.slot[bins])
 
     def inside(self, per_bin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Sum whole numbers over the inside of each candidate, and over each node."""
-        sums = per_bin.cumsum()
-        sums -= (sums[self.starts] - per_bin[self.starts]).repeat(self.sizes)
-        sums[self.seasons] = per_bin[self.seasons]
-        return sums, sums[self.edges[1 :: self.width] - 1]
+        seasons = pick(per_bin, self._seasons)
+        whole = pick(seasons.cumsum(dtype=per_bin.dtype), self._last_season)
+        whole[1:] -= whole[:-1].copy()
+        # Every feature adds up to its node's total, so taking that off restarts the running sum.
+        restarts = self.starts[1:]
+        firsts = pick(per_bin, restarts)
+        per_bin[restarts] = firsts - whole.repeat(self.width)[:-1]
+        sums = per_bin.cumsum(dtype=per_bin.dtype)
+        per_bin[restarts], sums[self._seasons] = firsts, seasons
+        return sums, whole
 
     def spread(self, per_node: np.ndarray) -> np.ndarray:
         """Repeat a figure of the nodes for each of their bins."""
         return per_node.repeat(self.node_sizes)
 
-    def is_outside(self, splits: "_Splits", node: np.ndarray) -> np.ndarray:
-        """Whether each cell lies outside the split of its `node`."""
-        row_start = (splits.feature * len(node)).take(node, mode="clip")
-        own_bin = self.of_cell.ravel()[row_start + np.arange(len(node))]
-        is_below = own_bin < splits.low.take(node, mode="clip")
-        return is_below | (own_bin > splits.high.take(node, mode="clip"))
 
-    def descend(self, children: np.ndarray, side: np.ndarray, tallies: np.ndarray) -> "Bins":
-        """Bins of the next level. `children` index the nodes' insides, then their outsides.
+class _Histograms:
+    """Totals of the cells' `figures` by node, feature and value, kept up as nodes are split.
+
+    The heavier child takes over its parent's slots, so only the lighter one's cells are touched:
+    they are taken off there and get new slots at the end. Most splits set few cells apart.
+    """
 
-        A cell's `side` is 0 for inside and 1 for outside. With 2 it has reached a leaf; such cells
-        stay in the arrays, beyond the last bin.
+    def __init__(self, sample: Sample, figures: Sequence[np.ndarray], max_depth: int):
+        self.size, self.width = len(sample.value), sample.of_cell.shape[1]
+        self.figures, self.of_cell = figures, sample.of_cell.astype(np.uint32)
+        self._cell_starts = np.arange(0, self.of_cell.size, self.width)
+        room, roots = self.size + (max_depth - 1) * self.of_cell.size, slice(self.size)
+        features = np.arange(self.width, dtype=np.min_scalar_type(self.width))
+        self.origin, self.feature = np.empty(room, np.int32), np.empty(room, features.dtype)
+        sizes = np.diff(sample.edges)
+        self.origin[roots] = np.arange(self.size)
+        self.feature[roots] = np.tile(features, len(sizes) // self.width).repeat(sizes)
+        self.totals = [np.empty(room, figure.dtype) for figure in figures]
+        for total, figure in zip(self.totals, figures):
+            total[roots] = 0
+            np.add.at(total, sample.of_cell.ravel(), figure.repeat(self.width))
+
+    def bins(self) -> Bins:
+        """The slots that hold cells of an open node."""
+        slot = (self.totals[0][: self.size] != 0).nonzero()[0]
+        feature, is_edge = pick(self.feature, slot), np.ones(len(slot) + 1, bool)
+        np.not_equal(feature[1:], feature[:-1], out=is_edge[1:-1])
+        return Bins(self, slot, is_edge.nonzero()[0])
+
+    def leaving(self, rules: np.ndarray, group: np.ndarray) -> np.ndarray:
+        """The cells that meet the rule of their `group`: a feature, a first slot and a length.
+
+        Slots are unsigned and wrap around, so the outside of a range is a range as well.
         """
-        size = len(self.origin)
-        slot = self.of_cell + side * size
-        tally = _add_up(slot, tallies, 3 * size + 1)
-        halves = np.concatenate([self.starts, self.starts + size]).reshape(-1, self.width)
-        starts = halves.take(children, axis=0).ravel()
-        kept, of_cell, edges = _compact(tally[: 2 * size] != 0, slot, starts)
-        return Bins(of_cell, edges, self.origin.take(kept, mode="wrap"), tally[kept])
+        feature, first, length, _ = pick(rules, group).T
+        slot = pick(self.of_cell.ravel(), self._cell_starts + feature)
+        return (slot - first < length).nonzero()[0]
+
+    def move(self, cells: np.ndarray, stays_open: np.ndarray) -> None:
+        """Take `cells` out of their slots, and give new ones to those whose node `stays_open`."""
+        slots = pick(self.of_cell, cells).astype(np.intp)
+        old, renumbered = _compact(slots.compress(stays_open, axis=0), self.size)
+        new = slice(self.size, self.size + len(old))
+        for total, figure in zip(self.totals, self.figures):
+            before = pick(total, old)
+            np.subtract.at(total, slots.ravel(), pick(figure, cells).repeat(self.width))
+            np.subtract(before, pick(total, old), out=total[new])
+        self.origin[new], self.feature[new] = pick(self.origin, old), pick(self.feature, old)
+        renumbered = _as_records(renumbered.astype(np.uint32) + np.uint32(self.size))
+        _as_records(self.of_cell).put(cells.compress(stays_open), renumbered)
+        self.size = new.stop
+
+    def close(self, bins: Bins, nodes: np.ndarray) -> None:
+        """Empty the slots of these `nodes` of `bins`, which have become leaves."""
+        self.totals[0][pick(bins.slot, ranges(bins.node_starts[nodes], bins.node_sizes[nodes]))] = 0
 
 
 class _Splits(NamedTuple):
@@ -158,6 +208,7 @@ class _Splits(NamedTuple):
     low: np.ndarray
     high: np.ndarray
     missing_outside: np.ndarray
+    inside_lighter: np.ndarray
 
 
 class _Branches(NamedTuple):
@@ -178,50 +229,62 @@ def grow(
     max_depth: int,
     penalty: float = 0.0,
     allowed: Callable[[Bins, np.ndarray, np.ndarray], np.ndarray] | None = None,
+    counts: Sequence[np.ndarray] = (),
 ) -> Fit:
     """Grow squared-error trees. `target` is each cell's sum over the rows it stands for.
 
     A leaf is worth its target sum over its weight plus `penalty`, and a node is split if that
     gains anything. Without a penalty, `allowed(bins, tree, path)` must pick the candidates, and a
-    node is split whenever it has one. `path` is 1 at a root, and 2p and 2p + 1 below p.
+    node is split whenever it has one. `path` is 1 at a root, and 2p and 2p + 1 below p. The
+    cells' `counts`, if any, are summed for that rule in `bins.totals`, after the tallies.
     """
-    tallies = _tallies(sample, target)
-    tally = _add_up(sample.of_cell, tallies, len(sample.value))
-    bins = Bins(sample.of_cell, sample.edges, np.arange(len(tally)), tally)
-
-    # The open nodes have a number, tree and path. A cell's `place` is its node's index among
-    # them, or one past their end once it has reached its `leaf`.
-    number = tree = np.arange(len(bins.node_starts))
-    path = np.ones_like(tree)
-    place = leaf = sample.tree
+    _keep_freed_memory()
+    histograms = _Histograms(sample, [_tallies(sample, target), *counts], max_depth)
+    bins = Bins(histograms, np.arange(histograms.size), sample.edges)
+
+    # A group is the cells of one node that hasn't been split, and `number` names that node. The
+    # heavier child keeps its parent's group. The open nodes have a group, tree and path.
+    group_of_cell, n_cells = sample.tree.copy(), np.bincount(sample.tree)
+    group = tree = np.arange(len(n_cells))
+    number, path = tree.copy(), np.ones_like(tree)
     owners, levels, n_nodes = [tree], [], len(tree)
     for depth in range(1, max_depth + 1):
-        best = _best_splits(sample, bins, penalty, allowed(bins, tree, path) if allowed else None)
+        candidates = allowed(bins, tree, path) if allowed else None
+        best = _best_splits(sample, histograms, bins, penalty, candidates)
         split = (best.gain >= 0 if allowed else best.gain > 0).nonzero()[0]
-        count, first_new, high = len(split), n_nodes, best.high[split]
-        inner = first_new + np.arange(count)
-        below, above = bins.origin[high], bins.origin.take(high + 1, mode="clip")
-        outcome = (below, above, best.missing_outside[split], best.gain[split])
-        levels.append(_Branches(number[split], inner, inner + count, *outcome))
-        owners += [tree[split]] * 2
+        best = _Splits(*(pick(part, split) for part in best))
+        group, tree, path, count = group[split], tree[split], path[split], len(split)
+        inner, lighter_side = np.arange(n_nodes, n_nodes + count), 1 - best.inside_lighter
+        below, above = bins.origin(best.high), bins.origin((best.high + 1) % len(bins.slot))
+        outcome = (below, above, best.missing_outside, best.gain)
+        levels.append(_Branches(number[group], inner, inner + count, *outcome))
+        owners += [tree] * 2
         n_nodes += 2 * count
 
-        # Children have higher numbers than their parents, and unsplit nodes offer none above 0.
-        inner_of_place = np.full(len(tree) + 1, -count)
-        inner_of_place[split] = inner
-        leaf = np.maximum(leaf, inner_of_place[place] + bins.is_outside(best, place) * count)
-
-        # Only children with several cells stay open.
-        child = (np.bincount(leaf)[first_new:] > 1).nonzero()[0]
-        if depth == max_depth or len(child) == 0:
+        rules, n_groups = _leaving_rules(bins, best, group, len(number)), len(number)
+        leaving = histograms.leaving(rules, group_of_cell)
+        parent = rules[:, -1][pick(group_of_cell, leaving)].astype(np.intp)
+        group_of_cell[leaving] = n_groups + parent
+        number[group] = inner + count * best.inside_lighter
+        number = np.concatenate([number, inner + count * lighter_side])
+        if depth == max_depth:
             break
-        number, side, parent = first_new + child, child // count, split[child % count]
-        place_of_node = np.full(n_nodes, len(child))
-        place_of_node[number] = np.arange(len(child))
-        place = place_of_node[leaf]
-        bins = bins.descend(parent + side * len(tree), np.append(side, 2)[place], tallies)
-        tree, path = tree[parent], 2 * path[parent] + side
 
+        # Only children with several cells stay open. The heavier ones come first, as in the slots.
+        n_left = np.bincount(parent, minlength=count)
+        n_cells = np.concatenate([n_cells[split] - n_left, n_left])
+        child = (n_cells > 1).nonzero()[0]
+        if len(child) == 0:
+            break
+        is_leaf = np.ones(len(bins.node_starts), bool)
+        is_leaf[split] = n_cells[:count] <= 1
+        histograms.move(leaving, pick(n_left > 1, parent))
+        histograms.close(bins, is_leaf.nonzero()[0])
+        bins, n_cells, tree = histograms.bins(), n_cells[child], tree.take(child, mode="wrap")
+        group = np.concatenate([group, np.arange(n_groups, len(number))])[child]
+        path = np.concatenate([2 * path + best.inside_lighter, 2 * path + lighter_side])[child]
+
+    leaf = pick(number, group_of_cell)
     weight = np.bincount(leaf, sample.weight, n_nodes)
     value = np.bincount(leaf, target, n_nodes) / np.maximum(weight + penalty, 1)
     branches = _Branches(*map(np.concatenate, zip(*levels)))
@@ -230,51 +293,71 @@ def grow(
 
 
 def _best_splits(
-    sample: Sample, bins: Bins, penalty: float, allowed: np.ndarray | None
+    sample: Sample, histograms: _Histograms, bins: Bins, penalty: float, allowed: np.ndarray | None
 ) -> _Splits:
     """Score every candidate in single precision, and work out each winner's gain exactly.
 
     With sums G and penalised weights H of the two sides, GL^2/HL + GR^2/HR grows with the score
     excess^2 / (HL * HR), where excess = GL - G * HL/(HL + HR).
     """
-    inside, whole = bins.inside(bins.tally)
+
+    def scores(out: np.ndarray | None = None) -> np.ndarray:
+        squares = np.square(excess, out=out)
+        squares /= np.multiply(np.subtract(both, side, out=spare), side, out=spare)
+        return squares
+
+    inside, whole = bins.inside(bins.totals[0])
     total, weight = _unpack(whole)
     mean, both = total / (weight + 2 * penalty), bins.spread(weight + 2 * penalty)
     excess, side = _unpack(inside)
     side += penalty
-    excess -= bins.spread(mean) * side
-    missing = bins.tally[bins.starts] * (sample.value[bins.origin[bins.starts]] == -np.inf)
+    spare = bins.spread(mean)
+    excess -= np.multiply(spare, side, out=spare)
+    lowest = pick(sample.value, bins.origin(bins.starts))
+    missing = pick(inside, bins.starts) * (lowest == -np.inf)
     with np.errstate(divide="ignore", invalid="ignore"):
-        score = plain = excess * excess / (side * (both - side))
+        score = plain = scores()
         if missing.any():
             # Missing values sort first, so they were inside above. Now try them outside.
             moved_sum, moved = _unpack(missing)
             excess -= (moved_sum - mean.repeat(bins.width) * moved).repeat(bins.sizes)
             side -= moved.repeat(bins.sizes)
-            score = np.maximum(plain, excess * excess / (side * (both - side)))
+            score = np.maximum(plain, scores(out=excess), out=excess)
     if allowed is not None:
         score = np.where(allowed, score, -1)
-    score[bins.seasons[sample.column[bins.origin[bins.seasons]] < 0]] = -1
+    season = slice(bins.width - 1, None, bins.width)
+    score[bins.starts[season].compress(lowest[season] <= 0)] = -1
 
     best = np.maximum.reduceat(score, bins.node_starts)
     best -= _TIE * np.abs(best)
     winners = (score >= bins.spread(best)).nonzero()[0]
     high = winners[winners.searchsorted(bins.node_starts)]
-    segment = bins.edges.searchsorted(high, "right") - 1
-    feature, missing_outside = segment % bins.width, plain[high] < best
+    feature, missing_outside = pick(histograms.feature, bins.slot[high]), plain[high] < best
+    segment = np.arange(0, len(bins.starts), bins.width) + feature
     low = np.where(feature == bins.width - 1, high, bins.starts[segment] + missing_outside)
 
     inner = inside[high] - missing[segment] * missing_outside
     sums, weights = _unpack(np.concatenate([inner, whole - inner, whole]), np.float64)
     first, second, unsplit = (sums * sums / np.maximum(weights + penalty, 1)).reshape(3, -1)
     gain = np.where(best < 0, -1, np.maximum(first + second - unsplit, 0))
-    return _Splits(gain, feature, low, high, missing_outside)
+    return _Splits(gain, feature, low, high, missing_outside, 2 * weights[: len(best)] < weight)
+
+
+def _leaving_rules(bins: Bins, splits: _Splits, group: np.ndarray, n_groups: int) -> np.ndarray:
+    """Per group: the feature, first slot and length of its lighter side, and its split's index."""
+    start, end = bins.slot[splits.low], bins.slot[splits.high] + 1
+    first = np.where(splits.inside_lighter, start, end)
+    columns = splits.feature, first, start + end - 2 * first, np.arange(len(group))
+    rules = np.zeros((n_groups, len(columns)), np.uint32)
+    for rule, values in zip(rules.T, columns):
+        rule[group] = values.astype(np.uint32)
+    return rules
 
 
 def _assemble(sample: Sample, branches: _Branches, value: np.ndarray) -> Trees:
     """Turn the branches into threshold rules, and all other nodes into leaves."""
     size, parent, column = len(value), branches.parent, sample.column[branches.below]
-    is_dummy = column >= len(sample.of_cell) - 1
+    is_dummy = column >= sample.of_cell.shape[1] - 1
     below, above = sample.value[branches.below], sample.value[branches.above]
     midpoint = np.maximum(below / 2 + above / 2, np.nextafter(below, np.inf))
     leaves = np.arange(size).repeat(2).reshape(size, 2)
@@ -288,24 +371,32 @@ def _assemble(sample: Sample, branches: _Branches, value: np.ndarray) -> Trees:
 
 
 def _tallies(sample: Sample, target: np.ndarray) -> np.ndarray:
-    """Each cell's scaled target and weight in one number, repeated for every feature."""
+    """Each cell's scaled target and weight in one number."""
     exponent = _PRECISION_BITS - np.frexp(np.bincount(sample.tree, np.abs(target)))[1]
-    scaled = np.rint(np.ldexp(target, exponent[sample.tree])).astype(np.int64)
-    return np.concatenate([(scaled << 32) + sample.weight] * len(sample.of_cell))
+    scaled = np.rint(np.ldexp(target, pick(exponent, sample.tree))).astype(np.int64)
+    return (scaled << 32) + sample.weight
 
 
-def _compact(is_used: np.ndarray, slot: np.ndarray, starts: np.ndarray) -> tuple:
-    """Drop unused slots. Gives the kept ones, and the cells' slots and the edges renumbered."""
+def _compact(slots: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct `slots`, which lie below `size`, in order, and each one's index among them."""
+    is_used, renumber = np.zeros(size, bool), np.empty(size, np.intp)
+    is_used[slots.ravel()] = True
     kept = is_used.nonzero()[0]
-    renumber = np.empty(len(is_used) + 1, np.intp)
-    renumber[kept], renumber[-1] = np.arange(len(kept)), len(kept)
-    return kept, renumber.take(slot, mode="clip"), np.append(kept.searchsorted(starts), len(kept))
+    renumber[kept] = np.arange(len(kept))
+    return kept, pick(renumber, slots)
+
+
+def _keep_freed_memory() -> None:
+    """Free one large, untouched block, after which glibc keeps that much memory for reuse.
+
+    Otherwise it returns each level's arrays to the system, and has to fault them in again.
+    """
+    np.empty(30 << 20, np.uint8)
 
 
-def _add_up(slot: np.ndarray, tallies: np.ndarray, size: int) -> np.ndarray:
-    total = np.zeros(size, np.int64)
-    np.add.at(total, slot.ravel(), tallies)
-    return total
+def _as_records(matrix: np.ndarray) -> np.ndarray:
+    """A view with one element per row, since NumPy is slow to copy short rows."""
+    return matrix.view(f"V{matrix.itemsize * matrix.shape[1]}").ravel()
 
 
 def _unpack(tally: np.ndarray, dtype: type = np.float32) -> tuple[np.ndarray, np.ndarray]:

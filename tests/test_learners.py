@@ -8,6 +8,7 @@ from hypothesis import settings as limits
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from demandkit.learners import trees
 from demandkit.learners.boosting import Boosting
 from demandkit.learners.forest import Forest
 from demandkit.learners.trees import Sample, grow
@@ -15,7 +16,7 @@ from demandkit.operators import forecasts, stored_models
 from demandkit.operators.features import LAG_COLUMNS, build_features, with_season_dummies
 from demandkit.operators.linear_models import ridge_forecasts
 from tests import plain_trees
-from tests.support import assert_same, frame
+from tests.support import assert_same, frame, recorded
 
 # Predictions are published with two decimals.
 ROUNDING = 0.00501
@@ -83,6 +84,15 @@ def test_rules_route_rows_as_training_did_and_no_stump_is_better(data_sets):
         assert fitted[own] @ y[own] == pytest.approx(stump @ y[own])
 
 
+def test_a_split_adds_up_only_the_cells_that_it_sets_apart():
+    x, tree = np.arange(1000.0)[:, None], np.zeros(1000, int)
+    y = np.concatenate([[900.0] * 3, np.zeros(995), [-300.0] * 2])
+    with recorded(trees._Histograms, "move") as moves:
+        fit = grow(Sample.of(tree, tree + 1, x, tree), y, 6, penalty=1.0)
+    assert [list(cells) for _, cells, *_ in moves] == [[0, 1, 2], [998, 999]]
+    assert list(fit.trees.value[fit.leaf]) == [675] * 3 + [0] * 995 + [-200] * 2
+
+
 @pytest.mark.parametrize("extras", [[], ["price"]])
 def test_forest_over_all_columns_equals_exhaustive_search(panel, extras):
     matrix, settings = build_features(panel, extras=extras), Forest(trees=20, all_columns=True)
