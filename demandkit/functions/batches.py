@@ -86,3 +86,11 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 def pick(values: np.ndarray, index: np.ndarray) -> np.ndarray:
     """`values[index]` for an index known to be in range. Checking that would triple the cost."""
     return values.take(index, 0, None, "wrap")
+
+
+def keep_freed_memory() -> None:
+    """Free one large, untouched block, after which glibc keeps that much memory for reuse.
+
+    Otherwise it hands a loop's working arrays back to the system, only to fault them in again.
+    """
+    np.empty(30 << 20, np.uint8)

@@ -7,7 +7,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from demandkit.functions.batches import as_lists, batch_function, chunks, lengths_of, pieces
+from demandkit.functions.batches import (
+    as_lists,
+    batch_function,
+    chunks,
+    keep_freed_memory,
+    lengths_of,
+    pieces,
+)
 from demandkit.learners.examples import MISSING, Examples
 from demandkit.learners.trees import Fit, Sample, Trees, grow
 
@@ -107,6 +114,7 @@ def _boost(train: Examples, settings: Boosting) -> Iterator[Fit]:
     sample = Sample.of(cells.series, weight, cells.numeric, cells.level)
     fitted = np.full(len(weight), START_VALUE)
     for _ in range(settings.rounds):
+        keep_freed_memory()
         fit = grow(sample, cells.sales - weight * fitted, settings.max_depth, LEAF_PENALTY)
         fit.trees.value[:] *= settings.rate
         fitted += fit.trees.value[fit.leaf]

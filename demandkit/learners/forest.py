@@ -13,9 +13,18 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from demandkit.functions.batches import as_lists, batch_function, chunks, lengths_of, pick, pieces
+from demandkit.functions.batches import (
+    as_lists,
+    batch_function,
+    chunks,
+    keep_freed_memory,
+    lengths_of,
+    pick,
+    pieces,
+)
+from demandkit.learners.bagging import Bags, Limits, grow_bagged
 from demandkit.learners.examples import Examples
-from demandkit.learners.trees import Bins, Fit, Sample, Trees, grow
+from demandkit.learners.trees import Fit, Trees
 
 _CELLS_PER_CHUNK = 50_000
 # Gains up to this size, in a tree's own unit, are rounding error.
@@ -147,9 +156,11 @@ def _fit_chunks(
     train: pa.Array, n_levels: pa.Array, n_numeric: int, settings: Forest
 ) -> Iterator[tuple[slice, _Forests]]:
     draw_rows = functools.lru_cache(256)(functools.partial(_draw_rows, settings))
-    draw_columns = functools.lru_cache(16)(functools.partial(_draw_columns, settings))
+    draw_turns = functools.lru_cache(16)(functools.partial(_draw_turns, settings))
+    limits = Limits(settings.max_depth, settings.min_split_rows, settings.min_leaf_rows)
     n_cells = Examples.of(train, n_numeric).cells()[0].lengths
     for chunk in chunks(n_cells * settings.trees, _CELLS_PER_CHUNK):
+        keep_freed_memory()
         rows, levels = Examples.of(train[chunk], n_numeric), n_levels[chunk].to_numpy()
         lowest = np.minimum.reduceat(rows.sales, rows.lengths.cumsum() - rows.lengths)
         cells, cell_of_row = rows.cells()
@@ -158,12 +169,10 @@ def _fit_chunks(
             _bag(draw_rows(len(y)), y, cell, number * settings.trees)
             for number, (y, cell) in enumerate(zip(sales, pieces(cell_of_row, rows.lengths)))
         ]
-        tree, cell, weight, distinct, target = map(np.concatenate, zip(*bags))
-        sample = Sample.of(cells.series, np.bincount(cell_of_row), cells.numeric, cells.level)
-        sample = sample.resample(settings.trees, tree, cell, weight)
-        turns = [draw_columns(n_numeric + int(count)) for count in levels]
-        allowed = _split_rule(sample, turns, settings)
-        fit = grow(sample, target, settings.max_depth, allowed=allowed, counts=[distinct])
+        widths, table = np.unique(n_numeric + levels, return_inverse=True)
+        turns_at = table[:, None] * settings.trees + np.arange(settings.trees)
+        turns = draw_turns(*widths.tolist()), turns_at.ravel() << settings.max_depth
+        fit = grow_bagged(cells, Bags(*map(np.concatenate, zip(*bags))), *turns, limits)
         # In a forest, a value that lies exactly on a threshold goes left.
         np.nextafter(fit.trees.threshold, np.inf, out=fit.trees.threshold)
         yield chunk, _Forests(fit, settings.trees, levels, lowest)
@@ -176,6 +185,14 @@ def _draw_rows(settings: Forest, n_rows: int) -> np.ndarray:
     return np.bincount(draws.ravel(), minlength=draws.size).reshape(draws.shape).astype(np.uint8)
 
 
+def _draw_turns(settings: Forest, *widths: int) -> np.ndarray:
+    """`_draw_columns` for each of these numbers of columns in a row, indexed by column first."""
+    turns = np.zeros((max(widths), len(widths), settings.trees << settings.max_depth), np.int32)
+    for at, width in enumerate(widths):
+        turns[:width, at] = _draw_columns(settings, width).reshape(-1, width).T
+    return turns.reshape(len(turns), -1).astype(np.min_scalar_type(2 * len(turns)))
+
+
 def _draw_columns(settings: Forest, n_columns: int) -> np.ndarray:
     """Per tree, path and column, the turn in which the node looks at the column.
 
@@ -191,28 +208,11 @@ def _bag(counts: np.ndarray, sales: np.ndarray, cell_of_row: np.ndarray, first_t
     """Per tree and cell in its bootstrap sample: tree, cell, draws, distinct rows and sales."""
     order = cell_of_row.argsort(kind="stable")
     cells, starts = np.unique(cell_of_row[order], return_index=True)
-    counts = counts.take(order, axis=1)
+    counts = counts.take(order, axis=1, mode="wrap")
     weight = np.add.reduceat(counts, starts, axis=1, dtype=np.int32)
     distinct = np.add.reduceat(counts > 0, starts, axis=1, dtype=np.int32)
     target = np.add.reduceat(counts * sales[order], starts, axis=1)
-    drawn = tree, cell = weight.nonzero()
-    return first_tree + tree, cells[cell], weight[drawn], distinct[drawn], target[drawn]
-
-
-def _split_rule(sample: Sample, turns: list[np.ndarray], settings: Forest):
-    """Allow splits with enough rows, on the columns of the first turn that has a varying one."""
-    widths = np.array([table.shape[2] for table in turns]).repeat(settings.trees)
-    offsets = (widths.cumsum() - widths) * 2**settings.max_depth
-    all_turns = np.concatenate([table.ravel() for table in turns])
-
-    def allowed(bins: Bins, tree: np.ndarray, path: np.ndarray) -> np.ndarray:
-        inside, whole = bins.inside(bins.totals[1])
-        smaller_side = np.minimum(inside, bins.spread(whole) - inside)
-        column = pick(sample.column, bins.origin())
-        turn = pick(all_turns, bins.spread(offsets[tree] + path * widths[tree]) + column)
-        turn += ((smaller_side == 0) | (column < 0)) * np.int32(widths.max())
-        first_turn = np.minimum.reduceat(turn, bins.node_starts)
-        first_turn[whole < settings.min_split_rows] = -1
-        return (turn == bins.spread(first_turn)) & (smaller_side >= settings.min_leaf_rows)
-
-    return allowed
+    drawn = np.flatnonzero(weight > 0)
+    tree = np.arange(first_tree, first_tree + len(counts)).repeat(len(cells))
+    entries = tree, np.tile(cells, len(counts)), weight, distinct, target
+    return tuple(pick(part.ravel(), drawn) for part in entries)

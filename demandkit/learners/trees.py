@@ -7,7 +7,6 @@ Targets are scaled to whole numbers per tree. Their running sums are then exact,
 depend on which others share its batch, nor the results on how Spark partitions the series.
 """
 
-from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -86,33 +85,17 @@ class Sample(NamedTuple):
         edges = np.append(0, np.bincount(segment).cumsum())
         return cls(tree, weight, of_cell.reshape(width, -1).T.copy(), edges, value, column)
 
-    def resample(
-        self, copies: int, tree: np.ndarray, cell: np.ndarray, weight: np.ndarray
-    ) -> "Sample":
-        """A sample with `copies` trees in place of each one here, each with some of its cells."""
-        width = self.of_cell.shape[1]
-        starts = self.edges[:-1].reshape(-1, width).repeat(copies, axis=0)
-        sizes = np.diff(self.edges[::width]).repeat(copies)
-        shift = sizes.cumsum() - sizes - starts[:, 0]
-        slots = pick(self.of_cell, cell).ravel() + pick(shift, tree).repeat(width)
-        kept, of_cell = _compact(slots, sizes.sum())
-        edges = np.append(kept.searchsorted((starts + shift[:, None]).ravel()), len(kept))
-        origin = pick(ranges(starts[:, 0], sizes), kept)
-        values = pick(self.value, origin), pick(self.column, origin)
-        return Sample(tree, weight, of_cell.reshape(-1, width), edges, *values)
-
 
 class Bins:
     """The values of a `Sample` that occur in each open node, ordered by node, feature and value.
 
-    `slot` is a bin's index in the histograms, and `totals` are the sums of its cells' figures.
-    Each bin is one candidate split. For a numeric feature it puts all bins up to itself inside,
-    and for the season only itself; the node's other cells are outside.
+    `slot` is a bin's index in the histograms, and each bin is one candidate split. For a numeric
+    feature it puts all bins up to itself inside, and for the season only itself; the node's other
+    cells are outside.
     """
 
     def __init__(self, histograms: "_Histograms", slot: np.ndarray, edges: np.ndarray):
-        self.slot, self._origin = slot, histograms.origin
-        self.totals = [pick(total, slot) for total in histograms.totals]
+        self.slot, self._histograms = slot, histograms
         self.width = width = histograms.width
         self.starts, self.sizes = edges[:-1], edges[1:] - edges[:-1]
         self.node_starts = self.starts[::width].copy()
@@ -121,21 +104,24 @@ class Bins:
         self._seasons = ranges(self.starts[width - 1 :: width], n_seasons)
         self._last_season = n_seasons.cumsum() - 1
 
-    def origin(self, bins: np.ndarray | slice = slice(None)) -> np.ndarray:
+    def origin(self, bins: np.ndarray) -> np.ndarray:
         """The index of each of these bins among the sample's values."""
-        return pick(self._origin, self.slot[bins])
+        return pick(self._histograms.origin, pick(self.slot, bins))
+
+    def feature(self, bins: np.ndarray) -> np.ndarray:
+        """The feature of each of these bins."""
+        return pick(self._histograms.feature, pick(self.slot, bins))
 
-    def inside(self, per_bin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Sum whole numbers over the inside of each candidate, and over each node."""
-        seasons = pick(per_bin, self._seasons)
-        whole = pick(seasons.cumsum(dtype=per_bin.dtype), self._last_season)
+    def inside(self) -> tuple[np.ndarray, np.ndarray]:
+        """The tally of the inside of each candidate, and that of each node."""
+        steps = pick(self._histograms.tally, self.slot)
+        seasons = pick(steps, self._seasons)
+        whole = pick(seasons.cumsum(), self._last_season)
         whole[1:] -= whole[:-1].copy()
         # Every feature adds up to its node's total, so taking that off restarts the running sum.
-        restarts = self.starts[1:]
-        firsts = pick(per_bin, restarts)
-        per_bin[restarts] = firsts - whole.repeat(self.width)[:-1]
-        sums = per_bin.cumsum(dtype=per_bin.dtype)
-        per_bin[restarts], sums[self._seasons] = firsts, seasons
+        np.subtract.at(steps, self.starts[1:], whole.repeat(self.width)[:-1])
+        sums = steps.cumsum()
+        sums[self._seasons] = seasons
         return sums, whole
 
     def spread(self, per_node: np.ndarray) -> np.ndarray:
@@ -144,15 +130,16 @@ class Bins:
 
 
 class _Histograms:
-    """Totals of the cells' `figures` by node, feature and value, kept up as nodes are split.
+    """Totals of the cells' tallies by node, feature and value, kept up as nodes are split.
 
     The heavier child takes over its parent's slots, so only the lighter one's cells are touched:
     they are taken off there and get new slots at the end. Most splits set few cells apart.
     """
 
-    def __init__(self, sample: Sample, figures: Sequence[np.ndarray], max_depth: int):
+    def __init__(self, sample: Sample, target: np.ndarray, max_depth: int):
         self.size, self.width = len(sample.value), sample.of_cell.shape[1]
-        self.figures, self.of_cell = figures, sample.of_cell.astype(np.uint32)
+        self.of_cell = sample.of_cell.astype(np.uint32)
+        self._cell_tally = tallies(sample.tree, sample.weight, target)
         self._cell_starts = np.arange(0, self.of_cell.size, self.width)
         room, roots = self.size + (max_depth - 1) * self.of_cell.size, slice(self.size)
         features = np.arange(self.width, dtype=np.min_scalar_type(self.width))
@@ -160,14 +147,13 @@ class _Histograms:
         sizes = np.diff(sample.edges)
         self.origin[roots] = np.arange(self.size)
         self.feature[roots] = np.tile(features, len(sizes) // self.width).repeat(sizes)
-        self.totals = [np.empty(room, figure.dtype) for figure in figures]
-        for total, figure in zip(self.totals, figures):
-            total[roots] = 0
-            np.add.at(total, sample.of_cell.ravel(), figure.repeat(self.width))
+        self.tally = np.empty(room, np.int64)
+        self.tally[roots] = 0
+        np.add.at(self.tally, sample.of_cell.ravel(), self._cell_tally.repeat(self.width))
 
     def bins(self) -> Bins:
         """The slots that hold cells of an open node."""
-        slot = (self.totals[0][: self.size] != 0).nonzero()[0]
+        slot = (self.tally[: self.size] != 0).nonzero()[0]
         feature, is_edge = pick(self.feature, slot), np.ones(len(slot) + 1, bool)
         np.not_equal(feature[1:], feature[:-1], out=is_edge[1:-1])
         return Bins(self, slot, is_edge.nonzero()[0])
@@ -186,10 +172,9 @@ class _Histograms:
         slots = pick(self.of_cell, cells).astype(np.intp)
         old, renumbered = _compact(slots.compress(stays_open, axis=0), self.size)
         new = slice(self.size, self.size + len(old))
-        for total, figure in zip(self.totals, self.figures):
-            before = pick(total, old)
-            np.subtract.at(total, slots.ravel(), pick(figure, cells).repeat(self.width))
-            np.subtract(before, pick(total, old), out=total[new])
+        before = pick(self.tally, old)
+        np.subtract.at(self.tally, slots.ravel(), pick(self._cell_tally, cells).repeat(self.width))
+        np.subtract(before, pick(self.tally, old), out=self.tally[new])
         self.origin[new], self.feature[new] = pick(self.origin, old), pick(self.feature, old)
         renumbered = _as_records(renumbered.astype(np.uint32) + np.uint32(self.size))
         _as_records(self.of_cell).put(cells.compress(stays_open), renumbered)
@@ -197,7 +182,7 @@ class _Histograms:
 
     def close(self, bins: Bins, nodes: np.ndarray) -> None:
         """Empty the slots of these `nodes` of `bins`, which have become leaves."""
-        self.totals[0][pick(bins.slot, ranges(bins.node_starts[nodes], bins.node_sizes[nodes]))] = 0
+        self.tally[pick(bins.slot, ranges(bins.node_starts[nodes], bins.node_sizes[nodes]))] = 0
 
 
 class _Splits(NamedTuple):
@@ -211,7 +196,7 @@ class _Splits(NamedTuple):
     inside_lighter: np.ndarray
 
 
-class _Branches(NamedTuple):
+class Branches(NamedTuple):
     """The splits that were made, each between the sample's values `below` and `above`."""
 
     parent: np.ndarray
@@ -223,41 +208,29 @@ class _Branches(NamedTuple):
     gain: np.ndarray
 
 
-def grow(
-    sample: Sample,
-    target: np.ndarray,
-    max_depth: int,
-    penalty: float = 0.0,
-    allowed: Callable[[Bins, np.ndarray, np.ndarray], np.ndarray] | None = None,
-    counts: Sequence[np.ndarray] = (),
-) -> Fit:
+def grow(sample: Sample, target: np.ndarray, max_depth: int, penalty: float) -> Fit:
     """Grow squared-error trees. `target` is each cell's sum over the rows it stands for.
 
-    A leaf is worth its target sum over its weight plus `penalty`, and a node is split if that
-    gains anything. Without a penalty, `allowed(bins, tree, path)` must pick the candidates, and a
-    node is split whenever it has one. `path` is 1 at a root, and 2p and 2p + 1 below p. The
-    cells' `counts`, if any, are summed for that rule in `bins.totals`, after the tallies.
+    A leaf is worth its target sum over its weight plus the positive `penalty`, and a node is split
+    if that gains anything.
     """
-    _keep_freed_memory()
-    histograms = _Histograms(sample, [_tallies(sample, target), *counts], max_depth)
+    histograms = _Histograms(sample, target, max_depth)
     bins = Bins(histograms, np.arange(histograms.size), sample.edges)
 
     # A group is the cells of one node that hasn't been split, and `number` names that node. The
-    # heavier child keeps its parent's group. The open nodes have a group, tree and path.
+    # heavier child keeps its parent's group. The open nodes have a group and a tree.
     group_of_cell, n_cells = sample.tree.copy(), np.bincount(sample.tree)
     group = tree = np.arange(len(n_cells))
-    number, path = tree.copy(), np.ones_like(tree)
-    owners, levels, n_nodes = [tree], [], len(tree)
+    number, owners, levels, n_nodes = tree.copy(), [tree], [], len(tree)
     for depth in range(1, max_depth + 1):
-        candidates = allowed(bins, tree, path) if allowed else None
-        best = _best_splits(sample, histograms, bins, penalty, candidates)
-        split = (best.gain >= 0 if allowed else best.gain > 0).nonzero()[0]
+        best = _best_splits(sample, bins, penalty)
+        split = (best.gain > 0).nonzero()[0]
         best = _Splits(*(pick(part, split) for part in best))
-        group, tree, path, count = group[split], tree[split], path[split], len(split)
+        group, tree, count = group[split], tree[split], len(split)
         inner, lighter_side = np.arange(n_nodes, n_nodes + count), 1 - best.inside_lighter
         below, above = bins.origin(best.high), bins.origin((best.high + 1) % len(bins.slot))
         outcome = (below, above, best.missing_outside, best.gain)
-        levels.append(_Branches(number[group], inner, inner + count, *outcome))
+        levels.append(Branches(number[group], inner, inner + count, *outcome))
         owners += [tree] * 2
         n_nodes += 2 * count
 
@@ -282,19 +255,14 @@ def grow(
         histograms.close(bins, is_leaf.nonzero()[0])
         bins, n_cells, tree = histograms.bins(), n_cells[child], tree.take(child, mode="wrap")
         group = np.concatenate([group, np.arange(n_groups, len(number))])[child]
-        path = np.concatenate([2 * path + best.inside_lighter, 2 * path + lighter_side])[child]
 
     leaf = pick(number, group_of_cell)
     weight = np.bincount(leaf, sample.weight, n_nodes)
     value = np.bincount(leaf, target, n_nodes) / np.maximum(weight + penalty, 1)
-    branches = _Branches(*map(np.concatenate, zip(*levels)))
-    gain = np.bincount(branches.parent, branches.gain, n_nodes)
-    return Fit(_assemble(sample, branches, value), np.concatenate(owners), gain, leaf)
+    return assemble(sample, histograms.width - 1, levels, value, owners, leaf)
 
 
-def _best_splits(
-    sample: Sample, histograms: _Histograms, bins: Bins, penalty: float, allowed: np.ndarray | None
-) -> _Splits:
+def _best_splits(sample: Sample, bins: Bins, penalty: float) -> _Splits:
     """Score every candidate in single precision, and work out each winner's gain exactly.
 
     With sums G and penalised weights H of the two sides, GL^2/HL + GR^2/HR grows with the score
@@ -306,10 +274,10 @@ def _best_splits(
         squares /= np.multiply(np.subtract(both, side, out=spare), side, out=spare)
         return squares
 
-    inside, whole = bins.inside(bins.totals[0])
-    total, weight = _unpack(whole)
+    inside, whole = bins.inside()
+    total, weight = unpack(whole)
     mean, both = total / (weight + 2 * penalty), bins.spread(weight + 2 * penalty)
-    excess, side = _unpack(inside)
+    excess, side = unpack(inside)
     side += penalty
     spare = bins.spread(mean)
     excess -= np.multiply(spare, side, out=spare)
@@ -319,28 +287,38 @@ def _best_splits(
         score = plain = scores()
         if missing.any():
             # Missing values sort first, so they were inside above. Now try them outside.
-            moved_sum, moved = _unpack(missing)
+            moved_sum, moved = unpack(missing)
             excess -= (moved_sum - mean.repeat(bins.width) * moved).repeat(bins.sizes)
             side -= moved.repeat(bins.sizes)
             score = np.maximum(plain, scores(out=excess), out=excess)
-    if allowed is not None:
-        score = np.where(allowed, score, -1)
     season = slice(bins.width - 1, None, bins.width)
     score[bins.starts[season].compress(lowest[season] <= 0)] = -1
 
-    best = np.maximum.reduceat(score, bins.node_starts)
-    best -= _TIE * np.abs(best)
-    winners = (score >= bins.spread(best)).nonzero()[0]
-    high = winners[winners.searchsorted(bins.node_starts)]
-    feature, missing_outside = pick(histograms.feature, bins.slot[high]), plain[high] < best
+    high, best = first_best(score, bins.node_starts, bins.node_sizes)
+    feature, missing_outside = bins.feature(high), plain[high] < best
     segment = np.arange(0, len(bins.starts), bins.width) + feature
     low = np.where(feature == bins.width - 1, high, bins.starts[segment] + missing_outside)
 
     inner = inside[high] - missing[segment] * missing_outside
-    sums, weights = _unpack(np.concatenate([inner, whole - inner, whole]), np.float64)
+    gain = np.where(best < 0, -1, split_gain(inner, whole, penalty))
+    return _Splits(gain, feature, low, high, missing_outside, 2 * unpack(inner)[1] < weight)
+
+
+def first_best(
+    score: np.ndarray, starts: np.ndarray, sizes: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per run of candidates: the first one that ties with its best, and the score needed for it."""
+    best = np.maximum.reduceat(score, starts)
+    best -= _TIE * np.abs(best)
+    winners = (score >= best.repeat(sizes)).nonzero()[0]
+    return winners[winners.searchsorted(starts)], best
+
+
+def split_gain(inner: np.ndarray, whole: np.ndarray, penalty: float) -> np.ndarray:
+    """What is gained by setting the tally `inner` apart from the rest of `whole`."""
+    sums, weights = unpack(np.concatenate([inner, whole - inner, whole]), np.float64)
     first, second, unsplit = (sums * sums / np.maximum(weights + penalty, 1)).reshape(3, -1)
-    gain = np.where(best < 0, -1, np.maximum(first + second - unsplit, 0))
-    return _Splits(gain, feature, low, high, missing_outside, 2 * weights[: len(best)] < weight)
+    return np.maximum(first + second - unsplit, 0)
 
 
 def _leaving_rules(bins: Bins, splits: _Splits, group: np.ndarray, n_groups: int) -> np.ndarray:
@@ -354,10 +332,18 @@ def _leaving_rules(bins: Bins, splits: _Splits, group: np.ndarray, n_groups: int
     return rules
 
 
-def _assemble(sample: Sample, branches: _Branches, value: np.ndarray) -> Trees:
-    """Turn the branches into threshold rules, and all other nodes into leaves."""
+def assemble(
+    sample: Sample,
+    n_numeric: int,
+    levels: list[Branches],
+    value: np.ndarray,
+    owners: list[np.ndarray],
+    leaf: np.ndarray,
+) -> Fit:
+    """Turn the branches of all levels into threshold rules, and all other nodes into leaves."""
+    branches = Branches(*map(np.concatenate, zip(*levels)))
     size, parent, column = len(value), branches.parent, sample.column[branches.below]
-    is_dummy = column >= sample.of_cell.shape[1] - 1
+    is_dummy = column >= n_numeric
     below, above = sample.value[branches.below], sample.value[branches.above]
     midpoint = np.maximum(below / 2 + above / 2, np.nextafter(below, np.inf))
     leaves = np.arange(size).repeat(2).reshape(size, 2)
@@ -367,14 +353,14 @@ def _assemble(sample: Sample, branches: _Branches, value: np.ndarray) -> Trees:
     trees.children[parent, 1 - is_dummy] = branches.outer_child
     trees.column[parent], trees.missing_right[parent] = column, branches.missing_outside
     trees.threshold[parent] = np.where(is_dummy, 0.5, midpoint)
-    return trees
+    return Fit(trees, np.concatenate(owners), np.bincount(parent, branches.gain, size), leaf)
 
 
-def _tallies(sample: Sample, target: np.ndarray) -> np.ndarray:
+def tallies(tree: np.ndarray, weight: np.ndarray, target: np.ndarray) -> np.ndarray:
     """Each cell's scaled target and weight in one number."""
-    exponent = _PRECISION_BITS - np.frexp(np.bincount(sample.tree, np.abs(target)))[1]
-    scaled = np.rint(np.ldexp(target, pick(exponent, sample.tree))).astype(np.int64)
-    return (scaled << 32) + sample.weight
+    exponent = _PRECISION_BITS - np.frexp(np.bincount(tree, np.abs(target)))[1]
+    scaled = np.rint(np.ldexp(target, pick(exponent, tree))).astype(np.int64)
+    return (scaled << 32) + weight
 
 
 def _compact(slots: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -386,19 +372,11 @@ def _compact(slots: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     return kept, pick(renumber, slots)
 
 
-def _keep_freed_memory() -> None:
-    """Free one large, untouched block, after which glibc keeps that much memory for reuse.
-
-    Otherwise it returns each level's arrays to the system, and has to fault them in again.
-    """
-    np.empty(30 << 20, np.uint8)
-
-
 def _as_records(matrix: np.ndarray) -> np.ndarray:
     """A view with one element per row, since NumPy is slow to copy short rows."""
     return matrix.view(f"V{matrix.itemsize * matrix.shape[1]}").ravel()
 
 
-def _unpack(tally: np.ndarray, dtype: type = np.float32) -> tuple[np.ndarray, np.ndarray]:
+def unpack(tally: np.ndarray, dtype: type = np.float32) -> tuple[np.ndarray, np.ndarray]:
     halves = tally.astype("<i8", copy=False).view("<i4")
     return halves[1::2].astype(dtype), halves[::2].astype(dtype)

@@ -113,7 +113,8 @@ class CsvFiles:
     def parse(self, feed: Feed) -> DataFrame:
         """The files as a parsed feed."""
         located = self._shifts.join(_with_layout(self._files, feed), "path")
-        lines = self._lines.join(located, ["path", "split"])
+        # One row per split is no more than the listing that Spark holds, and no line has to move.
+        lines = self._lines.join(F.broadcast(located), ["path", "split"])
         return _parse_lines(lines.withColumn("line_no", F.expr("id + shift")), feed)
 
     def further_columns(self, feed: Feed) -> dict[str, bool]:
