@@ -28,6 +28,8 @@ _BUCKETS = 1 << 24
 _ROWS_PER_PAGE, _ROWS_PER_FILE = 1000, 1_000_000
 # A look-up asks for at most this many ranges of buckets. That changes its cost, never its result.
 _MAX_RANGES = 2000
+# Keys compress so well that Spark would broadcast millions of them, going by their files' size.
+_MAX_BROADCAST_ROWS = 200_000
 # Up to this many layers are left as they are, whatever their sizes.
 FREE_LAYERS = 6
 
@@ -97,14 +99,23 @@ class KeyedTable:
 
     def look_up(self, wanted: DataFrame) -> DataFrame:
         """The rows whose first key column, such as the SKU, has a value that occurs in `wanted`."""
-        layers, condition = self._commit()["layers"], "true"
+        layers = self._commit()["layers"]
         n_pages = sum(layer["rows"] for layer in layers) // _ROWS_PER_PAGE
-        if n_ranges := min(n_pages, _MAX_RANGES):
-            buckets = np.sort(wanted.select(self._bucket()).distinct().toArrow()[0].to_numpy())
-            condition = _any_of(_covering(buckets, n_ranges))
-        rows = self._live(self._newest(layers, condition))
+        rows = self._live(self._newest(layers, self._page_filter(wanted, n_pages)))
         return rows.join(wanted.select(self.key[0]).distinct(), self.key[0], "left_semi")
 
+    def _page_filter(self, wanted: DataFrame, n_pages: int) -> str:
+        """A condition that all `wanted` keys meet. Unless it skips half the pages, it is 'true'."""
+        if not n_pages:
+            return "true"
+        # With a key to every page a full scan is the quickest, so further ones needn't be fetched.
+        buckets = wanted.select(self._bucket()).distinct().limit(n_pages).toArrow()[0].to_numpy()
+        if len(buckets) == n_pages:
+            return "true"
+        ranges = _covering(np.sort(buckets), _MAX_RANGES)
+        n_read = sum(1 + n_pages * (high - low) / _BUCKETS for low, high in ranges)
+        return _any_of(ranges) if n_read <= n_pages / 2 else "true"
+
     def _compacted(self, layers: list[dict]) -> list[dict]:
         """Merge from the oldest layer that the newer ones outweigh.
 
@@ -142,7 +153,8 @@ class KeyedTable:
         base, *later = (self._scan([layer]).where(condition) for layer in layers)
         numbered = (rows.withColumn("_layer", F.lit(at)) for at, rows in enumerate(later))
         changes = reduce(DataFrame.unionByName, numbered)
-        untouched = base.join(changes, self.key, "left_anti")
+        are_few = sum(layer["rows"] for layer in layers[1:]) <= _MAX_BROADCAST_ROWS
+        untouched = base.join(changes if are_few else changes.hint("merge"), self.key, "left_anti")
         if len(later) > 1:
             newest = F.max("_layer").over(Window.partitionBy(self.key))
             changes = changes.withColumn("_newest", newest).where("_layer = _newest")
@@ -179,15 +191,26 @@ class KeyedTable:
         return posixpath.join(self.folder, f"commits/{label}.json" if label else folders.CURRENT)
 
 
-def _covering(buckets: np.ndarray, n_ranges: int) -> list[str]:
-    """Conditions for ranges that hold the sorted buckets, and leave out the widest gaps."""
+def _covering(buckets: np.ndarray, n_ranges: int) -> list[tuple[int, int]]:
+    """The ends of ranges that hold the sorted buckets, and leave out the widest gaps."""
     gaps = np.sort(np.argsort(-np.diff(buckets))[: n_ranges - 1])
     ranges = np.split(buckets, gaps + 1) if len(buckets) else []
-    return [f"(_bucket >= {held[0]} AND _bucket <= {held[-1]})" for held in ranges]
+    return [(int(held[0]), int(held[-1])) for held in ranges]
+
+
+def _any_of(ranges: list[tuple[int, int]]) -> str:
+    """A condition nested like a binary search, so that a row is compared with few of the ranges.
+
+    Of a long IN list, Parquet would use only the least and greatest value.
+    """
 
+    def outside_gaps(some: list[tuple[int, int]]) -> str:
+        if len(some) == 1:
+            return ""
+        lower, upper = some[: len(some) // 2], some[len(some) // 2 :]
+        below = f"_bucket <= {lower[-1][1]}{outside_gaps(lower)}"
+        return f" AND ({below} OR _bucket >= {upper[0][0]}{outside_gaps(upper)})"
 
-def _any_of(conditions: list[str]) -> str:
-    """A balanced OR. Of a long IN list, Parquet would use only the least and greatest value."""
-    if len(conditions) < 2:
-        return conditions[0] if conditions else "false"
-    return f"({_any_of(conditions[::2])} OR {_any_of(conditions[1::2])})"
+    if not ranges:
+        return "false"
+    return f"_bucket >= {ranges[0][0]} AND _bucket <= {ranges[-1][1]}{outside_gaps(ranges)}"

@@ -190,6 +190,21 @@ def test_the_cost_of_a_look_up_follows_its_keys_past_the_last_range(spark, table
     assert at_limit <= just_past < 1.1 * at_limit and well_past < 0.3 * 400_000
 
 
+@pytest.mark.parametrize("n_keys", [40, 10_000])
+def test_a_look_up_that_touches_most_pages_tests_no_ranges(spark, table, n_keys):
+    table.commit(spark.range(50_000).selectExpr("string(id) AS sku", "1 AS value"))
+    found = table.look_up(spark.range(n_keys).selectExpr("string(id) AS sku"))
+    assert found.count() == n_keys
+    assert "_bucket" not in plan_of(found)
+
+
+def test_the_keys_of_a_large_commit_are_not_broadcast(spark, table, rows):
+    table.commit(rows(("0", 1), ("other", 1)))
+    table.commit(spark.range(250_000).selectExpr("string(id) AS sku", "2 AS value"))
+    assert "Broadcast" not in plan_of(table.read())
+    assert dict(table.read().groupBy("value").count().collect()) == {1: 1, 2: 250_000}
+
+
 def test_results_made_in_a_short_lived_block_go_with_it(spark, rows):
     with folders.short_lived(spark):
         inside = folders.materialize(rows(("a", 1))).inputFiles()
