@@ -116,7 +116,7 @@ def explain_forest_forecasts(
     forests = explanations.fit_forests(with_split(full_panel(spark, data_dir)))
     job = "explain_forest_forecasts"
     with Run.start(spark, output_dir, job) as run, explanations.small_batches(spark):
-        explained = explanations.explain_forecasts(run.write_by_sku("forests", forests))
+        explained = explanations.explain_forecasts(run.write_models("forests", forests))
         return run.write_by_sku("explanations", explained, ["iso_week", "variable"])
 
 

@@ -27,3 +27,7 @@ def assert_written_directly(spark, tmp_path, job, table):
 
 def test_boosted_models_are_neither_shuffled_nor_sorted(spark, tmp_path):
     assert_written_directly(spark, tmp_path, forecasting.explain_boosted_forecasts, "models")
+
+
+def test_forests_are_neither_shuffled_nor_sorted(spark, tmp_path):
+    assert_written_directly(spark, tmp_path, forecasting.explain_forest_forecasts, "forests")
