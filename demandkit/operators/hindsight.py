@@ -1,19 +1,18 @@
 """Forecasting the past from what was known at the time, beside what is known now."""
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from demandkit.functions.batches import map_series
 from demandkit.functions.numbers import non_negative
 from demandkit.functions.weeks import week_monday
 from demandkit.operators.reports import SKU_WEEK, clean_sales
-from demandkit.operators.series import in_order
 from demandkit.operators.smoothing import decay
 
 # The week that has just ended isn't reported yet, so a history ends this many rows back.
 REPORTING_LAG = 2
-_REPLAY = "known array<double>, hindsight array<double>, revised array<int>, final array<double>"
+_FIGURES = {"known": "double", "hindsight": "double", "revised": "int", "final": "double"}
 _NEVER = -(2**62)
 
 
@@ -22,28 +21,28 @@ def point_in_time_forecasts(
 ) -> DataFrame:
     """Smooth each real week's history twice: as known when its Monday began, and as finally known.
 
-    `sales` needs loaded_at. The panel only gives the weeks and their positions.
+    `sales` needs loaded_at. The panel only gives the weeks and their positions. Python is handed
+    one SKU at a time, so its memory doesn't grow with the assortment.
     """
-    versions = F.expr("transform(versions, v -> struct(v.known_from, t, v.figure))")
-    series = (
-        panel.join(_figure_versions(sales, changes), SKU_WEEK, "left")
-        .withColumn("monday", week_monday(F.col("iso_week")))
-        .withColumn("issue", F.coalesce(_week_number(F.col("monday")), F.lit(_NEVER)))
-        .groupBy("sku")
-        .agg(
-            in_order("iso_week", "monday", "issue").alias("weeks"),
-            F.sort_array(F.flatten(F.collect_list(versions))).alias("news"),
-        )
-    )
-    inputs = ("weeks.issue", "news.known_from", "news.t", "news.figure")
+
+    def replay_sku(weeks: pa.Table, versions: pa.Table) -> pa.Table:
+        weeks = weeks.sort_by("t")
+        news = _news(weeks["iso_week"].to_numpy(), versions)
+        figures = _replay(weeks["issue"].to_numpy(), *news, decay(span))
+        return pa.table([*weeks.columns, *figures], [*weeks.column_names, *_FIGURES])
+
+    weeks = panel.select(*SKU_WEEK, "t", week_monday(F.col("iso_week")).alias("monday"))
+    weeks = weeks.withColumn("issue", F.coalesce(_week_number(F.col("monday")), F.lit(_NEVER)))
+    schema = ", ".join(map(" ".join, [*weeks.dtypes, *_FIGURES.items()]))
+    versions = _figure_versions(sales, changes).toDF("code", "week", "known_from", "figure")
     return (
-        series.withColumn("replay", map_series(_replay, _REPLAY, *inputs, fade=decay(span)))
-        .select("sku", "weeks", "replay.*")
-        .selectExpr("sku", "inline(arrays_zip(weeks, known, hindsight, revised, final))")
-        .where(f"weeks.t >= {REPORTING_LAG} AND weeks.monday IS NOT NULL")
+        weeks.groupBy("sku")
+        .cogroup(versions.groupBy("code"))
+        .applyInArrow(replay_sku, schema)
+        .where(f"t >= {REPORTING_LAG} AND monday IS NOT NULL")
         .select(
-            "sku", "weeks.iso_week",
-            F.col("weeks.monday").cast("timestamp_ntz").alias("issued_at"),
+            *SKU_WEEK,
+            F.col("monday").cast("timestamp_ntz").alias("issued_at"),
             F.col("final").alias("final_sales"),
             non_negative(F.col("known")).alias("known_forecast"),
             non_negative(F.col("hindsight")).alias("hindsight_forecast"),
@@ -72,12 +71,18 @@ def _figure_versions(sales: DataFrame, changes: DataFrame) -> DataFrame:
         reports.unionByName(corrections, allowMissingColumns=True)
         .groupBy(*SKU_WEEK, "known_from")
         .agg(F.min("report").alias("report"), F.max("change").alias("change"))
-        .withColumn("figure", figure)
-        .groupBy(SKU_WEEK)
-        .agg(F.collect_list(F.struct("known_from", "figure")).alias("versions"))
+        .select(*SKU_WEEK, "known_from", figure.alias("figure"))
     )
 
 
+def _news(labels: np.ndarray, versions: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The versions of the weeks in `labels` as they became known: Monday, position and figure."""
+    week, known_from, figure = (versions[c].to_numpy() for c in ("week", "known_from", "figure"))
+    order = np.lexsort([week, known_from])
+    order = order[np.isin(week[order], labels)]
+    return known_from[order], labels.searchsorted(week[order]), figure[order]
+
+
 def _week_number(day: Column) -> Column:
     """Weeks since Monday, 29 December 1969."""
     return F.floor((F.unix_date(day) + 3) / 7)
