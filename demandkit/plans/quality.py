@@ -9,12 +9,16 @@ from demandkit.operators.patterns import zero_runs
 from demandkit.operators.reports import weekly_reports
 from demandkit.operators.week_axis import week_axis
 from demandkit.plans.inputs import read_feeds
+from demandkit.session import tasks_sized_for
+from demandkit.sources.folders import materialize
 from demandkit.sources.tables import CALENDAR, PROMOS, RESTATEMENTS, SALES
 
 
 def feed_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each feed's columns, and count its missing, odd, repeated and conflicting rows."""
-    return audits.feed_quality(*read_feeds(spark, data_dir))
+    report = audits.feed_quality(*read_feeds(spark, data_dir))
+    with tasks_sized_for(report):
+        return materialize(report)
 
 
 def duplicate_sales_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ import math
 import re
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -49,6 +49,21 @@ def task_count(source: DataFrame | SparkSession) -> int:
     return width * max(1, math.ceil(filled / width))
 
 
+def tasks_sized_for(rows: DataFrame) -> AbstractContextManager:
+    """A block in which scans and aggregates run in the `task_count` of `rows`.
+
+    This bounds the hash table of an aggregate that keeps nearly all its rows. Unlike `repartition`,
+    it lets a hot key collapse before the shuffle.
+    """
+    count = str(task_count(rows))
+    settings = {
+        "spark.sql.files.minPartitionNum": count,
+        "spark.sql.shuffle.partitions": count,
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    return settings_applied(rows.sparkSession, settings)
+
+
 def tasks_filled(rows: DataFrame) -> int:
     """How many tasks the files behind `rows` fill, at `TASK_BYTES_SETTING` to a task."""
     per_task = int(rows.sparkSession.conf.get(TASK_BYTES_SETTING, None) or DEFAULT_TASK_BYTES)
