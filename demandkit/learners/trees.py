@@ -40,7 +40,7 @@ class Trees(NamedTuple):
             x = pick(flat, offset + pick(self.column, node))
             right = x >= pick(self.threshold, node)
             missing = np.flatnonzero(x == -np.inf)
-            right.put(missing[pick(self.missing_right, pick(node, missing))], True)
+            right.put(missing[pick(self.missing_right, pick(node.ravel(), missing))], True)
             node, parent = pick(children, 2 * node + right), node
             if (node == parent).all():
                 return pick(self.value, node)
