@@ -28,6 +28,8 @@ _BUCKETS = 1 << 24
 _ROWS_PER_PAGE, _ROWS_PER_FILE = 1000, 1_000_000
 # A look-up asks for at most this many ranges of buckets. That changes its cost, never its result.
 _MAX_RANGES = 2000
+# This many ranges are cheap to test, however few pages they skip.
+_FEW_RANGES = 32
 # Keys compress so well that Spark would broadcast millions of them, going by their files' size.
 _MAX_BROADCAST_ROWS = 200_000
 # Up to this many layers are left as they are, whatever their sizes.
@@ -105,16 +107,17 @@ class KeyedTable:
         return rows.join(wanted.select(self.key[0]).distinct(), self.key[0], "left_semi")
 
     def _page_filter(self, wanted: DataFrame, n_pages: int) -> str:
-        """A condition that all `wanted` keys meet. Unless it skips half the pages, it is 'true'."""
+        """A condition that all `wanted` keys meet. It is 'true' where a full scan is quicker."""
         if not n_pages:
             return "true"
         # With a key to every page a full scan is the quickest, so further ones needn't be fetched.
-        buckets = wanted.select(self._bucket()).distinct().limit(n_pages).toArrow()[0].to_numpy()
-        if len(buckets) == n_pages:
+        many = max(n_pages, _FEW_RANGES + 1)
+        buckets = wanted.select(self._bucket()).distinct().limit(many).toArrow()[0].to_numpy()
+        if len(buckets) == many:
             return "true"
         ranges = _covering(np.sort(buckets), _MAX_RANGES)
         n_read = sum(1 + n_pages * (high - low) / _BUCKETS for low, high in ranges)
-        return _any_of(ranges) if n_read <= n_pages / 2 else "true"
+        return _any_of(ranges) if len(ranges) <= _FEW_RANGES or n_read <= n_pages / 2 else "true"
 
     def _compacted(self, layers: list[dict]) -> list[dict]:
         """Merge from the oldest layer that the newer ones outweigh.
