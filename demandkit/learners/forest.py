@@ -26,6 +26,8 @@ from demandkit.learners.bagging import Bags, Limits, grow_bagged
 from demandkit.learners.examples import Examples
 from demandkit.learners.trees import Fit, Trees
 
+TABLE = "struct<flag_cuts array<double>, predictions array<array<double>>>"
+
 _CELLS_PER_CHUNK = 50_000
 # Gains up to this size, in a tree's own unit, are rounding error.
 _GAIN_NOISE = 1e4
@@ -74,7 +76,7 @@ def forest_importance(
     return as_lists(np.concatenate(results, dtype=float), n_numeric + n_levels.to_numpy())
 
 
-@batch_function("struct<flag_cuts array<double>, predictions array<array<double>>>")
+@batch_function(TABLE)
 def forest_table(train: pa.Array, n_levels: pa.Array, *, settings: Forest) -> pa.Array:
     """Fit on promotion flag and season, and give the forest as an equivalent lookup table.
 

@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandkit.functions.numbers import array_total, finalize_prediction
-from demandkit.learners.boosting import Boosting, boosted_forecast
-from demandkit.learners.forest import Forest, forest_forecast, forest_importance
+from demandkit.learners.boosting import Boosting
+from demandkit.learners.fits import boosted_forecast, forest_forecast
+from demandkit.learners.forest import Forest, forest_importance
 from demandkit.operators.features import feature_names, levels_among, numeric_features, season_code
 from demandkit.operators.series import in_order
 
@@ -103,8 +104,8 @@ def _predict(
     """From rows with train, test and weeks lists to one row per week, with predictions."""
     n_numeric, n_levels = len(numeric_features("rf", extras)), F.size("season_levels")
     learners = {
-        "rf": forest_forecast("train", "test", n_levels, n_numeric=n_numeric, settings=forest),
-        "xgb": boosted_forecast("train", "test", settings=boosting)[0],
+        "rf": forest_forecast(fits.sparkSession, "train", "test", n_levels, n_numeric, forest),
+        "xgb": boosted_forecast(fits.sparkSession, "train", "test", boosting)[0],
     }
     published = {f"predicted_{m}": finalize_prediction(F.expr(f"{m}[place]")) for m in models}
     return (
@@ -156,7 +157,9 @@ def compare_boosting_settings(
     fits, trials = {}, []
     for depth, rate in product(depths, rate_percents):
         name, settings = f"fit_{depth}_{rate}", Boosting(rounds[-1], depth, rate / 100)
-        fits[name] = boosted_forecast("train", "test", settings=settings, stages=rounds[:-1])
+        fits[name] = boosted_forecast(
+            matrix.sparkSession, "train", "test", settings, stages=rounds[:-1]
+        )
         for stage, count in enumerate(rounds):
             error = rmse(F.transform(F.col(name)[stage], finalize_prediction)).alias("rmse")
             setting = (f"{depth} AS max_depth", f"{rate} AS rate_pct", f"{count} AS rounds")
