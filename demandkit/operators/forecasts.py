@@ -154,17 +154,16 @@ def compare_boosting_settings(
         squares = F.zip_with(forecasts, "test.sales", lambda x, actual: (x - actual) ** 2)
         return F.sqrt(array_total(squares) / F.size("test"))
 
-    fits, trials = {}, []
+    fits, trials = [], []
     for depth, rate in product(depths, rate_percents):
-        name, settings = f"fit_{depth}_{rate}", Boosting(rounds[-1], depth, rate / 100)
-        fits[name] = boosted_forecast(
-            matrix.sparkSession, "train", "test", settings, stages=rounds[:-1]
-        )
-        for stage, count in enumerate(rounds):
-            error = rmse(F.transform(F.col(name)[stage], finalize_prediction)).alias("rmse")
+        fits.append(Boosting(rounds[-1], depth, rate / 100))
+        for count in rounds:
+            path = F.col("paths")[len(trials)]
+            error = rmse(F.transform(path, finalize_prediction)).alias("rmse")
             setting = (f"{depth} AS max_depth", f"{rate} AS rate_pct", f"{count} AS rounds")
             trials.append(F.struct(*map(F.expr, setting), error))
 
+    paths = boosted_forecast(matrix.sparkSession, "train", "test", *fits, stages=rounds[:-1])
     ranking = Window.partitionBy("sku").orderBy("rmse", "rounds", "max_depth", "rate_pct")
     return (
         split_series(matrix, numeric_features("xgb"))
@@ -176,7 +175,7 @@ def compare_boosting_settings(
             "slice(train, fit_rows + 1, check_rows) AS test",
             "slice(train, 1, fit_rows) AS train",
         )
-        .withColumns(fits)
+        .withColumn("paths", paths)
         .withColumn("naive_rmse", rmse(F.col("previous")))
         .select("*", F.inline(F.array(*trials)))
         .select(

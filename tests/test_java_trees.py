@@ -1,6 +1,7 @@
 """The jobs grow their trees in Java, and those equal NumPy's to the last bit."""
 
 import inspect
+import re
 
 import numpy as np
 import pytest
@@ -11,12 +12,13 @@ from demandkit.learners.boosting import Boosting
 from demandkit.learners.forest import Forest
 from demandkit.plans.catalog import jobs
 from demandkit.session import settings_applied
-from tests.support import recorded, series_tables, write_tables
+from tests.support import plan_of, recorded, series_tables, write_tables
 
 ROWS = "array<struct<sales double, season_code int, x0 double, x1 double, x2 double>>"
 BOTH = {"BoostedForecast", "ForestForecast"}
 JAVA_CALLS = {
     "publish_current_forecasts": BOTH,
+    "tune_boosted_trees": {"BoostedForecast"},
 }
 
 
@@ -70,3 +72,8 @@ def test_forest_forecasts_are_the_same_both_ways(series):
     inputs = "train", "test", F.col("levels")
     java, numpy = both_ways(series, fits.forest_forecast, *inputs, 1, Forest())
     assert java == numpy
+
+
+def test_tuning_indexes_each_series_once_for_all_settings(spark, tiny_dir):
+    plan = plan_of(jobs()["tune_boosted_trees"](spark, tiny_dir))
+    assert len(set(re.findall(r"pythonUDF\d+#\d+", plan))) == plan.count("BoostedForecast(") == 1
