@@ -19,6 +19,7 @@ BOTH = {"BoostedForecast", "ForestForecast"}
 JAVA_CALLS = {
     "publish_current_forecasts": BOTH,
     "tune_boosted_trees": {"BoostedForecast"},
+    "forecast_extra_features": BOTH,
 }
 
 
@@ -77,3 +78,10 @@ def test_forest_forecasts_are_the_same_both_ways(series):
 def test_tuning_indexes_each_series_once_for_all_settings(spark, tiny_dir):
     plan = plan_of(jobs()["tune_boosted_trees"](spark, tiny_dir))
     assert len(set(re.findall(r"pythonUDF\d+#\d+", plan))) == plan.count("BoostedForecast(") == 1
+
+
+@pytest.mark.parametrize("settings", [Forest(), Forest(7, 8, 2, 1, all_columns=True, seed=5)])
+def test_forests_on_further_features_are_the_same_both_ways(series, settings):
+    inputs = "train", "test", F.col("levels")
+    java, numpy = both_ways(series, fits.forest_forecast, *inputs, 3, settings)
+    assert java == numpy
