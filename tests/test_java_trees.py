@@ -20,6 +20,7 @@ JAVA_CALLS = {
     "publish_current_forecasts": BOTH,
     "tune_boosted_trees": {"BoostedForecast"},
     "forecast_extra_features": BOTH,
+    "refresh_changed_forecasts": BOTH,
 }
 
 
