@@ -2,6 +2,7 @@
 
 import inspect
 import re
+import zlib
 
 import numpy as np
 import pytest
@@ -21,6 +22,7 @@ JAVA_CALLS = {
     "tune_boosted_trees": {"BoostedForecast"},
     "forecast_extra_features": BOTH,
     "refresh_changed_forecasts": BOTH,
+    "forecast_future_weeks": {"BoostedModel", "ForestTable"},
 }
 
 
@@ -86,3 +88,10 @@ def test_forests_on_further_features_are_the_same_both_ways(series, settings):
     inputs = "train", "test", F.col("levels")
     java, numpy = both_ways(series, fits.forest_forecast, *inputs, 3, settings)
     assert java == numpy
+
+
+def test_stored_models_are_the_same_both_ways(series):
+    java, numpy = both_ways(series, fits.boosted_model, "train", Boosting(rounds=20))
+    assert list(map(zlib.decompress, java)) == list(map(zlib.decompress, numpy))
+    java, numpy = both_ways(series, fits.forest_table, "train", F.col("levels"), Forest())
+    assert java == numpy
