@@ -23,6 +23,7 @@ JAVA_CALLS = {
     "forecast_extra_features": BOTH,
     "refresh_changed_forecasts": BOTH,
     "forecast_future_weeks": {"BoostedModel", "ForestTable"},
+    "model_leaderboard": BOTH,
 }
 
 
