@@ -24,6 +24,7 @@ JAVA_CALLS = {
     "refresh_changed_forecasts": BOTH,
     "forecast_future_weeks": {"BoostedModel", "ForestTable"},
     "model_leaderboard": BOTH,
+    "champion_forecast": BOTH,
 }
 
 
