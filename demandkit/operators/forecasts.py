@@ -15,7 +15,6 @@ from demandkit.learners.boosting import Boosting
 from demandkit.learners.fits import boosted_forecast, forest_forecast
 from demandkit.learners.forest import Forest, forest_importance
 from demandkit.operators.features import feature_names, levels_among, numeric_features, season_code
-from demandkit.operators.series import in_order
 
 MODELS = ("rf", "xgb")
 IMPORTANCE_FOREST = Forest(trees=200, min_split_rows=2, all_columns=True)
@@ -29,16 +28,25 @@ def pack_series(
     `weeks` holds iso_week, sales, season and the columns in `features` and `keep`. `history` holds
     the same rows as the learners read them: sales, the season's code and the `features`.
     """
-    fields = dict.fromkeys(["iso_week", "sales", "season", *features, *keep])
-    weeks = in_order(*(f"`{name}`" for name in fields if name != "t"))
-
-    def as_example(week: Column) -> Column:
-        numbers = (week[name].cast("double").alias(f"x{i}") for i, name in enumerate(features))
-        return F.struct(week.sales, season_code(week.season).alias("season_code"), *numbers)
-
-    figures |= {"weeks": weeks, "season_levels": levels_among(F.collect_set("season"))}
-    series = matrix.groupBy("sku").agg(*(figure.alias(name) for name, figure in figures.items()))
-    return series.withColumn("history", F.transform("weeks", as_example))
+    fields = dict.fromkeys(["t", "iso_week", "sales", "season", *features, *keep])
+    # Spark interprets a struct within collect_list or transform, but compiles explode and zip.
+    week = F.explode(F.array(F.struct(*(f"`{name}`" for name in fields))))
+    figures |= {
+        "weeks": F.sort_array(F.collect_list("packed_week")),
+        "season_levels": levels_among(F.collect_set("season")),
+    }
+    weeks = F.col("weeks")
+    history = F.arrays_zip(
+        weeks.sales.alias("sales"),
+        F.transform(weeks.season, season_code).alias("season_code"),
+        *(weeks[name].cast("array<double>").alias(f"x{i}") for i, name in enumerate(features)),
+    )
+    return (
+        matrix.withColumn("packed_week", week)
+        .groupBy("sku")
+        .agg(*(figure.alias(name) for name, figure in figures.items()))
+        .withColumn("history", history)
+    )
 
 
 def split_series(matrix: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:

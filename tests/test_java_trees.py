@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from demandkit.learners import fits
 from demandkit.learners.boosting import Boosting
 from demandkit.learners.forest import Forest
+from demandkit.operators.forecasts import pack_series
 from demandkit.plans.catalog import jobs
 from demandkit.session import settings_applied
 from tests.support import plan_of, recorded, series_tables, write_tables
@@ -25,6 +26,7 @@ JAVA_CALLS = {
     "forecast_future_weeks": {"BoostedModel", "ForestTable"},
     "model_leaderboard": BOTH,
     "champion_forecast": BOTH,
+    "forecast_demand": BOTH,
 }
 
 
@@ -97,3 +99,11 @@ def test_stored_models_are_the_same_both_ways(series):
     assert list(map(zlib.decompress, java)) == list(map(zlib.decompress, numpy))
     java, numpy = both_ways(series, fits.forest_table, "train", F.col("levels"), Forest())
     assert java == numpy
+
+
+def test_packing_builds_no_struct_in_an_interpreted_step(spark):
+    rows = [("a", 1, 8, 5.0, "WINTER", 1), ("a", 2, 9, 6.0, None, 0), ("a", 0, 7, 4.0, "AUTUMN", 0)]
+    schema = "sku string, t int, iso_week int, sales double, season string, `a.b` int"
+    packed = pack_series(spark.createDataFrame(rows, schema), ["a.b"])
+    assert not re.search(r"(collect_list|lambdafunction)\((named_)?struct", plan_of(packed))
+    assert packed.first().history == [(4.0, 0, 0.0), (5.0, 1, 1.0), (6.0, 0, 0.0)]
