@@ -27,6 +27,7 @@ JAVA_CALLS = {
     "model_leaderboard": BOTH,
     "champion_forecast": BOTH,
     "forecast_demand": BOTH,
+    "shared_panel_jobs": BOTH,
 }
 
 
