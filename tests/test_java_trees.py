@@ -28,6 +28,7 @@ JAVA_CALLS = {
     "champion_forecast": BOTH,
     "forecast_demand": BOTH,
     "shared_panel_jobs": BOTH,
+    "forecast_accuracy": BOTH,
 }
 
 
