@@ -29,6 +29,7 @@ JAVA_CALLS = {
     "forecast_demand": BOTH,
     "shared_panel_jobs": BOTH,
     "forecast_accuracy": BOTH,
+    "forecast_capped_history": BOTH,
 }
 
 
