@@ -30,6 +30,7 @@ JAVA_CALLS = {
     "shared_panel_jobs": BOTH,
     "forecast_accuracy": BOTH,
     "forecast_capped_history": BOTH,
+    "forecast_boosted_trees": {"BoostedForecast"},
 }
 
 
