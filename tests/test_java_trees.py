@@ -31,6 +31,7 @@ JAVA_CALLS = {
     "forecast_accuracy": BOTH,
     "forecast_capped_history": BOTH,
     "forecast_boosted_trees": {"BoostedForecast"},
+    "forecast_exceptions": BOTH,
 }
 
 
