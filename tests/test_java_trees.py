@@ -112,3 +112,29 @@ def test_packing_builds_no_struct_in_an_interpreted_step(spark):
     packed = pack_series(spark.createDataFrame(rows, schema), ["a.b"])
     assert not re.search(r"(collect_list|lambdafunction)\((named_)?struct", plan_of(packed))
     assert packed.first().history == [(4.0, 0, 0.0), (5.0, 1, 1.0), (6.0, 0, 0.0)]
+
+
+def test_a_forest_splits_only_the_branches_that_asked_rows_take(spark, series):
+    settings = Forest(trees=1, max_depth=6, all_columns=True)
+    fits.forest_forecast(spark, "train", "test", F.col("levels"), 3, settings)
+    loader = spark._jsparkSession.sharedState().jarClassLoader()
+
+    def made(name, *arguments):
+        constructor = loader.loadClass(f"demandkit.TreeFunctions${name}").getDeclaredConstructors()
+        constructor[0].setAccessible(True)
+        return constructor[0].newInstance(spark._jvm.java.util.ArrayList(list(arguments)).toArray())
+
+    def field(owner, name):
+        declared = owner.getClass().getDeclaredField(name)
+        declared.setAccessible(True)
+        return declared.get(owner)
+
+    def nodes_grown(asked):
+        columns = fits._index("train", asked, n_numeric=3), fits._forest(settings, F.col("levels"))
+        varying = series.where("size(train) = 300 AND array_max(train.sales) > 1")
+        row = varying.select(*columns)._jdf.first()
+        indexed = made("Series", row.get(0))
+        forest = made("Forest", indexed, row.get(1), field(indexed, "asked"))
+        return field(field(forest, "nodes"), "size")
+
+    assert nodes_grown(F.slice("test", 1, 1)) <= 2 * settings.max_depth + 1 < nodes_grown("train")
