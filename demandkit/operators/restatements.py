@@ -1,6 +1,7 @@
 """Corrections to weekly sales: applying them, storing the result, and keeping every version."""
 
 import posixpath
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +36,27 @@ def restate_reports(reports: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
+def restated_weeks(sales: DataFrame, changes: DataFrame) -> DataFrame:
+    """The iso_week, maybe repeated, of each week that has a sales figure after `restate_reports`.
+
+    One SKU whose figure stands is enough to keep a week. So one is tried for each, and a week's
+    other SKUs are only matched with the withdrawals if that one's figure has been withdrawn.
+    """
+    decided, code = deciding_changes(changes), F.xxhash64("sku")
+    withdrawn = decided.where("withdrawn").select(*SKU_WEEK, code.alias("code"))
+    reported = sales.where(has_key([*SKU_WEEK, "row_no"])).select(SKU_WEEK)
+    tried = reported.groupBy("iso_week").agg(F.min(code).alias("code"))
+    failed = withdrawn.join(F.broadcast(tried), ["iso_week", "code"], "semi")
+    doubtful = F.broadcast(failed.select("iso_week"))
+    others = reported.join(doubtful, "iso_week", "semi").distinct()
+    standing = (
+        tried.join(doubtful, "iso_week", "anti"),
+        others.join(withdrawn, SKU_WEEK, "anti"),
+        decided.where("NOT withdrawn"),
+    )
+    return reduce(DataFrame.union, (rows.select("iso_week") for rows in standing))
+
+
 def version_history(sales: DataFrame, changes: DataFrame) -> DataFrame:
     """Every version of each changed SKU-week, valid from valid_from until just before valid_to.
 

@@ -14,7 +14,12 @@ from pyspark.sql import functions as F
 from demandkit.operators.panel import build_panel, fill_gaps
 from demandkit.operators.refresh import StoredForecasts, StoredPanel
 from demandkit.operators.reports import week_seasons, weekly_reports
-from demandkit.operators.restatements import RestatedSales, restate_reports, version_history
+from demandkit.operators.restatements import (
+    RestatedSales,
+    restate_reports,
+    restated_weeks,
+    version_history,
+)
 from demandkit.operators.week_axis import week_axis
 from demandkit.plans.inputs import read_feeds
 from demandkit.sources.folders import job_folder
@@ -80,7 +85,8 @@ def refresh_changed_forecasts(
     stored = StoredForecasts(spark, job_folder(spark, output_dir, "refresh_changed_forecasts"))
     if not stored.exists():
         stored.refresh(build_panel(sales, promos, calendar))
-    reports = restate_reports(weekly_reports(sales, promos), RESTATEMENTS.read(spark, data_dir))
-    axis = week_axis(reports.where("sales IS NOT NULL"))
+    changes = RESTATEMENTS.read(spark, data_dir)
+    reports = restate_reports(weekly_reports(sales, promos), changes)
+    axis = week_axis(restated_weeks(sales, changes))
     stored.refresh(fill_gaps(reports, axis, week_seasons(calendar)))
     return stored.current()
