@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+_VALUES_PER_CHUNK = 50_000
+
 
 def batch_function(returns: str) -> Callable:
     """Turn a function of Arrow arrays into one of columns. Keyword arguments pass through."""
@@ -33,12 +35,32 @@ def map_series(compute: Callable, returns: str, *columns: Column | str, **settin
     arrow_type = to_arrow_type(DataType.fromDDL(returns))
 
     def each_row(*arrays: pa.Array) -> pa.Array:
-        inputs = [each_series(a) if pa.types.is_nested(a.type) else a.to_pylist() for a in arrays]
+        inputs = map(_entries, arrays)
         return pa.array([compute(*row, **settings) for row in zip(*inputs)], arrow_type)
 
     return _call(each_row, compute.__name__, returns, columns)
 
 
+def map_chunks(compute: Callable, returns: str, *columns: Column | str, **settings) -> Column:
+    """Like `map_series`, for a `compute` that takes and gives lists with an entry per row.
+
+    It can thus share NumPy calls between some hundred series. The first column must hold lists.
+    """
+    arrow_type = to_arrow_type(DataType.fromDDL(returns))
+
+    def each_chunk(*arrays: pa.Array) -> pa.Array:
+        results = []
+        for chunk in chunks(lengths_of(arrays[0]), _VALUES_PER_CHUNK):
+            results += compute(*(_entries(array[chunk]) for array in arrays), **settings)
+        return pa.array(results, arrow_type)
+
+    return _call(each_chunk, compute.__name__, returns, columns)
+
+
+def _entries(array: pa.Array) -> list:
+    return each_series(array) if pa.types.is_nested(array.type) else array.to_pylist()
+
+
 def _call(compute: Callable, name: str, returns: str, columns: Sequence[Column | str]) -> Column:
     def on_batch(*arrays: pa.Array) -> pa.Array:
         return compute(*arrays)
@@ -64,6 +86,14 @@ def each_series(lists: pa.Array) -> list[np.ndarray]:
     return pieces(lists.flatten().to_numpy(), lengths_of(lists))
 
 
+def stack_padded(series: Sequence[np.ndarray], width: int) -> np.ndarray:
+    """A row for each series, filled up with zeros to at least `width` values."""
+    rows = np.zeros((len(series), max(width, *map(len, series))))
+    for row, values in zip(rows, series):
+        row[: len(values)] = values
+    return rows
+
+
 def as_lists(values: np.ndarray, lengths: Sequence[int]) -> pa.Array:
     """Cut flat `values` into a list column."""
     return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)).astype(np.int32), values)

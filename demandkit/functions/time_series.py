@@ -33,6 +33,14 @@ def varies(values: np.ndarray) -> bool:
     return np.ptp(values) >= TOLERANCE
 
 
+def lagged(values: np.ndarray, lags: int) -> np.ndarray:
+    """In place of each series, rows of it delayed by 1..lags, with zeros before the start."""
+    delayed = np.zeros((*values.shape[:-1], lags, values.shape[-1]))
+    for lag in range(1, lags + 1):
+        delayed[..., lag - 1, lag:] = values[..., :-lag]
+    return delayed
+
+
 def acf_of(values: np.ndarray, top_lag: int) -> np.ndarray:
     """Autocorrelations of a varying series at lags 0..top_lag, around its overall mean."""
     centred = (values - values.mean()) / np.ptp(values)

@@ -1,18 +1,19 @@
 """A promotion effect with ARIMA noise, identified from the diagnostics as Box and Jenkins do."""
 
 import math
-from collections import deque
 from collections.abc import Sequence
 from itertools import product
 from typing import NamedTuple
 
 import numpy as np
 
+from demandkit.functions.batches import stack_padded
 from demandkit.functions.numbers import TOLERANCE
 from demandkit.functions.time_series import (
-    acf_with_band,
+    Z_95,
     difference_until_stationary,
     durbin_levinson,
+    lagged,
 )
 
 ARIMA_FIT = "struct<p int, d int, q int, promo_effect double, one_step array<double>>"
@@ -20,6 +21,9 @@ ARIMA_FIT = "struct<p int, d int, q int, promo_effect double, one_step array<dou
 # The highest p, d and q that are tried unless the caller says otherwise.
 MAX_ORDER = (3, 2, 2)
 
+# Columns that add less than this share to those before them are treated as possibly redundant.
+_INDEPENDENT = 1e-4
+
 
 class _Family(NamedTuple):
     max_p: int
@@ -28,25 +32,71 @@ class _Family(NamedTuple):
     has_constant: bool
 
 
-def fit_arima(
-    sales: np.ndarray, promoted: np.ndarray, train_rows: int, max_order: Sequence[int] = MAX_ORDER
-) -> tuple:
-    """Fit on the first `train_rows` rows and predict every row from those before it.
+class _Noise(NamedTuple):
+    """What a family's constant and promotion `effect` leave of a differenced series."""
+
+    family: _Family
+    effect: float
+    explained: np.ndarray
+    values: np.ndarray
+    known: int
+
+
+def fit_arimas(
+    sales: Sequence[np.ndarray],
+    promoted: Sequence[np.ndarray],
+    train_rows: Sequence[int],
+    max_order: Sequence[int] = MAX_ORDER,
+) -> list[tuple]:
+    """Fit each series on its first `train_rows` rows and predict every row from those before it.
 
     The unit root test gives d. The last lags that stand out in the partial and the plain
     autocorrelation bound p and q, and BIC chooses within those bounds. The test has little power
     on short or spiky series, so the once differenced model, with and without drift, and a random
     walk compete with that choice, by their absolute errors on the training rows.
     """
+    trained = [sold[:rows] for sold, rows in zip(sales, train_rows)]
+    tested = [difference_until_stationary(sold, max_order[1]) for sold in trained]
+    noises = [
+        [_noise(sold, flags, rows, family) for family in _families(rows, d, max_order)]
+        for sold, flags, rows, (d, _) in zip(sales, promoted, train_rows, tested)
+    ]
+    models = iter(_fit_armas([noise for own in noises for noise in own]))
+    return [
+        _cheapest({one.family: _integrate(sold, one, *next(models)) for one in own}, sold, rows)
+        for sold, rows, own in zip(sales, train_rows, noises)
+    ]
+
+
+def _families(train_rows: int, tested_d: int, max_order: Sequence[int]) -> list[_Family]:
     max_p, max_d, max_q = max_order
-    tested_d = difference_until_stationary(sales[:train_rows], max_d)[0]
     families = [_Family(max_p, tested_d, max_q, has_constant=tested_d == 0)]
     if max_d and train_rows > 1:
         # A drift needs a degree of freedom to spare.
         drifts = (_Family(max_p, 1, max_q, drift) for drift in (False, train_rows > 3))
         families = [_Family(0, 1, 0, has_constant=False), *drifts, *families]
-    fits = {family: _fit(sales, promoted, train_rows, family) for family in dict.fromkeys(families)}
-    scored = slice(max(family.d for family in families), train_rows)
+    return list(dict.fromkeys(families))
+
+
+def _noise(sales: np.ndarray, promoted: np.ndarray, train_rows: int, family: _Family) -> _Noise:
+    known = train_rows - family.d
+    changes, promo_changes = np.diff(sales, family.d), np.diff(promoted, family.d)
+    constant = changes[:known].sum() / known * family.has_constant
+    x = promo_changes - promo_changes[:known].sum() / known * family.has_constant
+    effect = x[:known] @ changes[:known] / (x[:known] @ x[:known] or 1)
+    return _Noise(family, effect, constant + effect * x, changes - constant - effect * x, known)
+
+
+def _integrate(sales: np.ndarray, noise: _Noise, p: int, q: int, expected: np.ndarray) -> tuple:
+    """From the `expected` noise to a fit that predicts the sales themselves."""
+    d = noise.family.d
+    predicted = np.append(np.zeros(d), noise.explained + expected)
+    undo_differences = [(-1) ** (k + 1) * math.comb(d, k) for k in range(1, d + 1)]
+    return p, d, q, noise.effect, predicted + undo_differences @ lagged(sales, d)
+
+
+def _cheapest(fits: dict[_Family, tuple], sales: np.ndarray, train_rows: int) -> tuple:
+    scored = slice(max(family.d for family in fits), train_rows)
 
     def cost(family: _Family) -> float:
         """BIC for Laplace errors, on the scale of the errors."""
@@ -57,67 +107,101 @@ def fit_arima(
     return fits[min(fits, key=cost)]
 
 
-def _fit(sales: np.ndarray, promoted: np.ndarray, train_rows: int, family: _Family) -> tuple:
-    max_p, d, max_q, has_constant = family
-    known = train_rows - d
-    changes, promo_changes = np.diff(sales, d), np.diff(promoted, d)
-    constant = changes[:known].mean() * has_constant
-    x = promo_changes - promo_changes[:known].mean() * has_constant
-    effect = x[:known] @ changes[:known] / (x[:known] @ x[:known] or 1)
-    noise = changes - constant - effect * x
-
-    ar, ma = _choose_arma(noise[:known], max_p, max_q)
-    predicted = np.append(np.zeros(d), constant + effect * x + _one_step(noise, ar, ma))
-    undo_differences = [(-1) ** (k + 1) * math.comb(d, k) for k in range(1, d + 1)]
-    return len(ar), d, len(ma), effect, predicted + _lagged(sales, d) @ undo_differences
-
+def _fit_armas(noises: list[_Noise]) -> list[tuple]:
+    """For each noise its orders p and q, and the expectation of each of its values.
 
-def _choose_arma(noise: np.ndarray, max_p: int, max_q: int) -> tuple:
+    Those of a similar length are stacked, and padded with zeros up to the next square number. The
+    padding thus follows from a series' own length, and its fit never depends on the others.
+    """
+    models, groups = [(0, 0, 0.0)] * len(noises), {}
+    for at, (family, _, _, values, known) in enumerate(noises):
+        if (family.max_p or family.max_q) and TOLERANCE < np.ptp(values[:known]) < math.inf:
+            groups.setdefault((math.isqrt(known), family.max_p, family.max_q), []).append(at)
+    for (root, max_p, max_q), members in groups.items():
+        series = [noises[at].values for at in members]
+        width, known = (root + 1) ** 2, np.array([noises[at].known for at in members])
+        stacked = stack_padded(series, width)
+        p, q, ar, ma = _choose_armas(stacked[:, :width], known, max_p, max_q)
+        expected = _one_step(stacked, ar, ma)
+        for k, at in enumerate(members):
+            models[at] = int(p[k]), int(q[k]), expected[k, : len(series[k])]
+    return models
+
+
+def _choose_armas(noise: np.ndarray, known: np.ndarray, max_p: int, max_q: int) -> list:
     """Hannan-Rissanen: a long autoregression supplies the shocks, so each fit is least squares.
 
     No order exceeds that autoregression's, the root of the length, so degrees of freedom remain.
+    Learns from the first `known` values of each row. Gives p, q, and both weights padded with 0.
     """
-    if not (max_p or max_q) or not TOLERANCE < np.ptp(noise) < math.inf:
-        return (), ()
-    noise = noise / np.ptp(noise)
-    acf, band = acf_with_band(noise, min(max(max_p, max_q), math.isqrt(len(noise) - 1)))
-    stands_out = np.abs(durbin_levinson(acf[:, None])) > band[1]
-    most_p = min(np.flatnonzero(stands_out).max(initial=0), max_p)
-    most_q = min(np.flatnonzero(np.abs(acf) > band)[-1], max_q)
-    history = _lagged(noise, math.isqrt(len(noise)))
-    shocks = noise - history @ np.linalg.lstsq(history, noise)[0]
-
-    def bic(model: tuple) -> float:
-        errors = noise - _one_step(noise, *model)
-        fit = len(noise) * math.log(errors @ errors + TOLERANCE)
-        return fit + sum(map(len, model)) * math.log(len(noise))
-
-    models = []
-    for p, q in product(range(most_p + 1), range(most_q + 1)):
-        weights = np.linalg.lstsq(np.hstack([_lagged(noise, p), _lagged(shocks, q)]), noise)[0]
-        if _dies_out(weights[:p]) and _dies_out(-weights[p:]):
-            models.append((weights[:p], weights[p:]))
-    return min(models, key=bic)
-
-
-def _one_step(noise: np.ndarray, ar, ma) -> np.ndarray:
-    """Each value's expectation given the values and prediction errors before it."""
-    predicted = (_lagged(noise, len(ar)) @ ar).tolist()
-    if len(ma):
-        weights, errors = ma.tolist(), deque([0.0] * len(ma), len(ma))
-        for t, value in enumerate(noise.tolist()):
-            predicted[t] += math.sumprod(weights, errors)
-            errors.appendleft(value - predicted[t])
-    return np.array(predicted)
-
-
-def _lagged(values: np.ndarray, lags: int) -> np.ndarray:
-    """Columns of `values` delayed by 1..lags rows, with zeros before the start."""
-    earlier = np.arange(len(values))[:, None] - np.arange(1, lags + 1)
-    return np.append(values, np.zeros(lags))[earlier]
-
-
-def _dies_out(weights: np.ndarray) -> bool:
-    """Whether a recursion with these weights forgets its past."""
-    total = np.abs(weights).sum()
-    return total < 0.999 or np.abs(np.roots(np.append(1, -weights))).max() < 0.999
+    is_known = np.arange(noise.shape[1]) < known[:, None]
+    span = np.ptp(np.where(is_known, noise, noise[:, :1]), axis=1, keepdims=True)
+    noise = np.where(is_known, noise, 0) / span
+    most_p, most_q = _last_outstanding(noise, is_known, max(max_p, max_q))
+    history = lagged(noise, math.isqrt(known[0]))
+    shocks = noise - (_least_squares(history, noise, is_known)[:, :, None] * history).sum(axis=1)
+
+    candidates = []
+    for p, q in product(range(max_p + 1), range(max_q + 1)):
+        rows = np.flatnonzero((most_p >= p) & (most_q >= q))
+        ar, ma = np.zeros((len(rows), max_p)), np.zeros((len(rows), max_q))
+        if len(rows) and p + q:
+            past = np.hstack([lagged(noise[rows], p), lagged(shocks[rows], q)])
+            ar[:, :p], ma[:, :q] = np.hsplit(_least_squares(past, noise[rows], is_known[rows]), [p])
+        stable = _die_out(ar[:, :p]) & _die_out(-ma[:, :q])
+        orders = np.full(len(rows), p), np.full(len(rows), q)
+        candidates.append([part[stable] for part in (rows, *orders, ar, ma)])
+    rows, p, q, ar, ma = map(np.concatenate, zip(*candidates))
+
+    errors = (noise[rows] - _one_step(noise[rows], ar, ma)) * is_known[rows]
+    bic = known[rows] * np.log((errors**2).sum(axis=1) + TOLERANCE) + (p + q) * np.log(known[rows])
+    ranked = np.lexsort([bic, rows])
+    best = ranked[rows[ranked].searchsorted(np.arange(len(noise)))]
+    return [part[best] for part in (p, q, ar, ma)]
+
+
+def _last_outstanding(noise: np.ndarray, is_known: np.ndarray, top_lag: int) -> list[np.ndarray]:
+    """Per row, the last lag outside the 95% band of the partial, and of the plain correlogram."""
+    known, lags = is_known.sum(axis=1), np.arange(1, top_lag + 1)[:, None]
+    centred = (noise - (noise.sum(axis=1) / known)[:, None]) * is_known
+    delayed = np.hstack([centred[:, None], lagged(centred, top_lag)])
+    products = (delayed * centred[:, None]).sum(axis=2).T
+    acf = products / products[0]
+    band = Z_95 * np.sqrt((2 * np.cumsum(acf[:-1] ** 2, axis=0) - 1) / known)
+    outside = np.abs(durbin_levinson(acf)[1:]) > band[0], np.abs(acf[1:]) > band
+    return [(lags * (flags & (lags**2 < known))).max(axis=0) for flags in outside]
+
+
+def _least_squares(inputs: np.ndarray, targets: np.ndarray, is_known: np.ndarray) -> np.ndarray:
+    """Per series, the weights of its `inputs` that fit best; the smallest ones if several do."""
+    n = inputs.shape[1]
+    columns = np.hstack([inputs * is_known[:, None], targets[:, None]])
+    triangles = np.linalg.qr(columns.mT, mode="r")
+    added = np.abs(np.linalg.diagonal(triangles)[:, :n]).min(axis=1)
+    regular = added > _INDEPENDENT * np.abs(triangles).max(axis=(1, 2))
+    weights, solvable = np.empty((len(inputs), n)), triangles[regular, :n]
+    weights[regular] = np.linalg.solve(solvable[..., :n], solvable[..., n:])[..., 0]
+    for at in np.flatnonzero(~regular):
+        weights[at] = np.linalg.lstsq(inputs[at].T[is_known[at]], targets[at, is_known[at]])[0]
+    return weights
+
+
+def _one_step(noise: np.ndarray, ar: np.ndarray, ma: np.ndarray) -> np.ndarray:
+    """Each value's expectation given the values and prediction errors before it in its row."""
+    values = np.ascontiguousarray(noise.T)
+    predicted, weights = np.zeros((len(values) + ma.shape[1], len(noise))), ma.T.copy()
+    for lag, weight in enumerate(ar.T, 1):
+        predicted[lag : len(values)] += weight * values[:-lag]
+    for t, value in enumerate(values):
+        predicted[t + 1 : t + 1 + len(weights)] += weights * (value - predicted[t])
+    return np.ascontiguousarray(predicted[: len(values)].T)
+
+
+def _die_out(weights: np.ndarray) -> np.ndarray:
+    """Per row, whether a recursion with these weights forgets its past."""
+    forgets = np.abs(weights).sum(axis=1) < 0.999
+    if len(unsure := np.flatnonzero(~forgets)):
+        companions = np.tile(np.eye(weights.shape[1], k=-1), (len(unsure), 1, 1))
+        companions[:, 0] = weights[unsure]
+        forgets[unsure] = np.abs(np.linalg.eigvals(companions)).max(axis=1) < 0.999
+    return forgets

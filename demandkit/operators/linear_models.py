@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandkit.functions.batches import map_series
+from demandkit.functions.batches import map_chunks
 from demandkit.functions.numbers import finalize_prediction, non_negative
-from demandkit.learners.arima import ARIMA_FIT, MAX_ORDER, fit_arima
+from demandkit.learners.arima import ARIMA_FIT, MAX_ORDER, fit_arimas
 from demandkit.learners.ridge import ridge_forecast
 from demandkit.operators.features import LAG_COLUMNS, numeric_features
 from demandkit.operators.forecasts import split_series
@@ -36,7 +36,7 @@ def arima_forecasts(split_panel: DataFrame, max_order: Sequence[int] = MAX_ORDER
     promo_effect, the extra units in a promoted week, come from the SKU's training rows alone.
     """
     inputs = ("weeks.sales", "weeks.promoted", "train_rows")
-    fit = map_series(fit_arima, ARIMA_FIT, *inputs, max_order=max_order)
+    fit = map_chunks(fit_arimas, ARIMA_FIT, *inputs, max_order=max_order)
     return (
         split_panel.where("cut < n")
         .groupBy("sku", "cut")
