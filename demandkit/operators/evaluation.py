@@ -1,8 +1,9 @@
 """Judging forecasts: simple yardsticks, error scores, exceptions and the choice between models."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandkit.functions.numbers import error_measures, non_negative
@@ -36,11 +37,14 @@ def simple_forecasts(split_panel: DataFrame) -> DataFrame:
     )
 
 
-def unseen_forecasts(matrix: DataFrame) -> DataFrame:
+def unseen_forecasts(
+    matrix: DataFrame, keep: Sequence[str] = ("t", "promo_flag", "naive", "train_sd")
+) -> DataFrame:
     """Both models' forecasts for the rows that weren't trained on, ready to be judged.
 
     Besides t and promo_flag they carry naive (last week's sales, at least 0) and train_sd (the
-    sample standard deviation of the SKU's training sales).
+    sample standard deviation of the SKU's training sales). Spark can't prune these columns once
+    they are packed for the fits, so a caller that needs only some should name them in `keep`.
     """
     context = matrix.withColumns(
         {
@@ -49,7 +53,7 @@ def unseen_forecasts(matrix: DataFrame) -> DataFrame:
             "is_test": F.expr("NOT is_train"),
         }
     )
-    return holdout_forecasts(context, keep=["t", "promo_flag", "naive", "train_sd"])
+    return holdout_forecasts(context, keep=keep)
 
 
 def score_models(forecasts: DataFrame) -> DataFrame:
@@ -92,20 +96,20 @@ def choose_champions(forecasts: DataFrame) -> DataFrame:
     Ties go to the boosted trees, then the forest, then the naive forecast.
     """
     candidates = {"xgb": "predicted_xgb", "rf": "predicted_rf", "naive": "naive"}
-    records = [
-        F.zeroifnull(F.sum(F.expr(f"abs({column} - sales)")).over(rows_before()))
-        for column in candidates.values()
-    ]
-    winner = F.expr("int(array_position(transform(records, e -> e <= lowest + 1e-6), true))")
-    return (
-        forecasts.withColumn("records", F.array(*records))
-        .withColumn("lowest", F.array_min("records"))
-        .withColumn("winner", winner)
-        .select(
-            "sku", "iso_week", "sales", "naive", "predicted_rf", "predicted_xgb",
-            F.element_at(F.lit(list(candidates)), F.col("winner")).alias("champion"),
-            F.element_at(F.array(*candidates.values()), F.col("winner")).alias("forecast"),
-        )
+    records = {
+        f"{name}_errors": F.zeroifnull(F.sum(F.expr(f"abs({column} - sales)")).over(rows_before()))
+        for name, column in candidates.items()
+    }
+    ties = [F.col(errors) <= F.least(*records) + 1e-6 for errors in records]
+
+    def first_tied(values: Iterable[Column]) -> Column:
+        first, *others = zip(ties, values)
+        return reduce(lambda cases, case: cases.when(*case), others, F.when(*first))
+
+    return forecasts.withColumns(records).select(
+        "sku", "iso_week", "sales", "naive", "predicted_rf", "predicted_xgb",
+        first_tied(map(F.lit, candidates)).alias("champion"),
+        first_tied(map(F.col, candidates.values())).alias("forecast"),
     )
 
 

@@ -53,7 +53,8 @@ def forecast_exceptions(
 
 def champion_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give one forecast per hold-out week, from the model with the best record up to then."""
-    return evaluation.choose_champions(evaluation.unseen_forecasts(model_input(spark, data_dir)))
+    unseen = evaluation.unseen_forecasts(model_input(spark, data_dir), keep=["t", "naive"])
+    return evaluation.choose_champions(unseen)
 
 
 def model_leaderboard(
@@ -65,7 +66,7 @@ def model_leaderboard(
     """
     panel = full_panel(spark, data_dir)
     matrix = build_features(panel)
-    trees = evaluation.unseen_forecasts(matrix).selectExpr(
+    trees = evaluation.unseen_forecasts(matrix, keep=["naive"]).selectExpr(
         "sku", "iso_week", "sales", "naive", "predicted_rf AS rf", "predicted_xgb AS xgb"
     )
     ridge = linear_models.ridge_forecasts(matrix).selectExpr("sku", "iso_week", "predicted ridge")

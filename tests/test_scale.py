@@ -110,3 +110,9 @@ def test_the_number_of_tasks_grows_with_the_input(spark, sample_dir, larger_dir)
     small, large = (task_count(SALES.read(session, folder)) for folder in (sample_dir, larger_dir))
     assert large > 4 * small > 4 * task_count(session)
     assert re.search(rf"\(sku#\d+, {large}\)", plan_of(inputs.sales_panel(session, larger_dir)))
+
+
+def test_champions_are_chosen_without_unused_or_interpreted_steps(spark, sample_dir):
+    plan = plan_of(jobs()["champion_forecast"](spark, sample_dir))
+    after_fits = plan.partition("ArrowEvalPython")[0]
+    assert "stddev" not in plan and "lambdafunction" not in after_fits
