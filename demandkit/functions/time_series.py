@@ -1,10 +1,12 @@
-"""Statistics of one series in NumPy, shared by the diagnostics and the ARIMA learner."""
+"""Statistics of series in NumPy, shared by the diagnostics and the ARIMA learner."""
 
 import math
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 
+from demandkit.functions.batches import stack_padded
 from demandkit.functions.numbers import TOLERANCE
 
 SIGNIFICANCE = 0.05
@@ -16,6 +18,8 @@ Z_95 = 1.959964
 _LOWEST, _MEETING, _HIGHEST = -18.83, -1.61, 2.74
 _LOW_POLYNOMIAL = (2.1659, 1.4412, 0.038269)
 _HIGH_POLYNOMIAL = (1.7339, 0.93202, -0.12745, -0.010368)
+# Series are padded to a multiple of this length, so that similar ones can be tested together.
+_LENGTH_STEP = 32
 
 
 class UnitRootTest(NamedTuple):
@@ -69,52 +73,94 @@ def durbin_levinson(acf: np.ndarray) -> np.ndarray:
     return pacf
 
 
-def difference_until_stationary(values: np.ndarray, most: int) -> tuple[int, UnitRootTest]:
-    """Difference up to `most` times, stopping once the series is stationary or can't be tested."""
+def difference_until_stationary(
+    series: Sequence[np.ndarray], most: int
+) -> list[tuple[int, UnitRootTest]]:
+    """Difference each series up to `most` times, until it is stationary or can't be tested."""
+    results, pending = {}, range(len(series))
     for n_diffs in range(most + 1):
-        test = dickey_fuller(np.diff(values, n_diffs))
-        if test.status != "ok" or test.p_value <= SIGNIFICANCE:
-            break
-    return n_diffs, test
+        differences = [np.diff(series[at], n_diffs) for at in pending]
+        tests = dict(zip(pending, dickey_fuller_each(differences)))
+        results |= {at: (n_diffs, test) for at, test in tests.items()}
+        tested = {at: test for at, test in tests.items() if test.status == "ok"}
+        pending = [at for at, test in tested.items() if test.p_value > SIGNIFICANCE]
+    return list(results.values())
 
 
 def dickey_fuller(values: np.ndarray) -> UnitRootTest:
-    """Regress each change on a constant, the level before it and earlier changes.
+    """`dickey_fuller_each` for a single series."""
+    return dickey_fuller_each([values])[0]
+
+
+def dickey_fuller_each(series: Sequence[np.ndarray]) -> list[UnitRootTest]:
+    """For each series, regress its changes on a constant, the level before and earlier changes.
 
     The number of earlier changes is chosen by AIC. The candidates are nested and share their
-    rows, so one QR factorisation gives all their residual sums.
+    rows, so one QR factorisation gives all their residual sums. A series' padding follows from its
+    own length, so its result never depends on the others.
     """
-    size = len(values)
-    most = min(math.ceil(12 * (size / 100) ** 0.25), size // 2 - 2)
-    if most < 0:
-        return UnitRootTest(status="too_short")
-    if not varies(values):
-        return UnitRootTest(status="constant")
-    span = np.ptp(values)
-    scaled = (values - np.median(values)) / span
+    tests, groups = [UnitRootTest(status="too_short")] * len(series), {}
+    for at, values in enumerate(series):
+        size = len(values)
+        most = min(math.ceil(12 * (size / 100) ** 0.25), size // 2 - 2)
+        if most >= 0 and varies(values):
+            groups.setdefault((most, size + -size % _LENGTH_STEP), []).append(at)
+        elif most >= 0:
+            tests[at] = UnitRootTest(status="constant")
+    for (most, width), members in groups.items():
+        found = _test_together([series[at] for at in members], most, width)
+        for row, at in enumerate(members):
+            tests[at] = found.get(row, UnitRootTest(status="singular"))
+    return tests
+
+
+def _test_together(series: list[np.ndarray], most: int, width: int) -> dict[int, UnitRootTest]:
+    """By their positions, the tests of those series whose regression isn't singular."""
+    values, sizes = stack_padded(series, width), np.array([len(one) for one in series])
+    is_real, rows = np.arange(width) < sizes[:, None], np.arange(len(series))
+    ordered = np.sort(np.where(is_real, values, np.inf))
+    span = ordered[rows, sizes - 1] - ordered[:, 0]
+    below, above = ordered[rows, (sizes - 1) // 2], ordered[rows, sizes // 2]
+    median = np.where(sizes % 2, below, (below + above) / 2)
+    regression = _regression((values - median[:, None]) / span[:, None], most)
+    regression[~is_real[:, 1:]] = 0
 
     # The diagonal holds what each column adds to those before it. That must be more than rounding
     # error, both next to the column's own size and next to the values that it was taken from.
-    triangle = np.linalg.qr(_regression(scaled, most), mode="r")
-    noise = max(TOLERANCE * min(span, 1), 1e-12 * np.abs(values).max()) / span
-    if not all(np.abs(triangle.diagonal()) > TOLERANCE * np.linalg.norm(triangle, axis=0) + noise):
-        return UnitRootTest(status="singular")
-    residual_sums = np.cumsum(triangle[::-1, -1] ** 2)[::-1][2:]
-    lags = int(np.argmin((size - 1 - most) * np.log(residual_sums) + 2 * np.arange(most + 1)))
-
-    # With the level as the last regressor, its t-ratio can be read off the triangle's corner.
-    rows = _regression(scaled, lags)[:, [0, *range(2, lags + 2), 1, -1]]
-    (pivot, effect), (_, residual) = np.linalg.qr(rows, mode="r")[-2:, -2:]
-    statistic = np.sign(pivot) * effect / abs(residual) * math.sqrt(len(rows) - lags - 2)
-    return UnitRootTest(statistic, _p_value(statistic), lags, len(rows))
+    triangle = np.linalg.qr(regression[:, most:], mode="r")
+    noise = np.maximum(TOLERANCE * np.minimum(span, 1), 1e-12 * np.abs(values).max(axis=1)) / span
+    needed = TOLERANCE * np.linalg.norm(triangle, axis=1) + noise[:, None]
+    rows = np.flatnonzero((np.abs(np.linalg.diagonal(triangle)) > needed).all(axis=1))
+    triangle, n_changes = triangle[rows], sizes[rows] - 1
+    residual_sums = np.cumsum(triangle[:, ::-1, -1] ** 2, axis=1)[:, ::-1][:, 2:]
+    aic = (n_changes - most)[:, None] * np.log(residual_sums) + 2 * np.arange(most + 1)
+    lags = aic.argmin(axis=1)
+    n_obs = n_changes - lags
+    statistics = _level_ratio(triangle, regression[rows, :most], lags) * np.sqrt(n_obs - lags - 2)
+    found = zip(*(figure.tolist() for figure in (rows, statistics, lags, n_obs)))
+    return {row: UnitRootTest(stat, _p_value(stat), *counts) for row, stat, *counts in found}
 
 
 def _regression(values: np.ndarray, lags: int) -> np.ndarray:
-    """Columns: constant, previous level, the `lags` previous changes, and the change itself."""
-    changes = np.diff(values)
-    now = np.arange(lags, len(changes))
-    earlier = changes[now[:, None] - np.arange(1, lags + 1)]
-    return np.column_stack([np.ones(len(now)), values[now], earlier, changes[now]])
+    """Per series, columns of constant, previous level, `lags` previous changes, and the change."""
+    levels, changes = values[:, None, :-1], np.diff(values)
+    return np.hstack([np.ones_like(levels), levels, lagged(changes, lags), changes[:, None]]).mT
+
+
+def _level_ratio(triangle: np.ndarray, first_rows: np.ndarray, lags: np.ndarray) -> np.ndarray:
+    """The level's t-ratio over the root of its degrees of freedom, with each series' own `lags`.
+
+    The `triangle` stands for the rows that all candidates shared. Fewer lags also allow some of
+    the `first_rows`. Each unused column gets a row to itself, where it affects no other.
+    """
+    most = first_rows.shape[1]
+    is_spare = np.arange(most) >= lags[:, None]
+    own_rows = np.eye(most, most + 3, 2) * is_spare[:, :, None]
+    rows = np.hstack([triangle, first_rows * is_spare[:, :, None]])
+    rows = np.hstack([rows * (1 - own_rows.sum(axis=1, keepdims=True)), own_rows])
+    # With the level as the last regressor, its t-ratio can be read off the triangle's corner.
+    corner = np.linalg.qr(rows[..., [0, *range(2, most + 2), 1, -1]], mode="r")[:, -2:, -2:]
+    return np.sign(corner[:, 0, 0]) * corner[:, 0, 1] / np.abs(corner[:, 1, 1])
 
 
 def _p_value(statistic: float) -> float:

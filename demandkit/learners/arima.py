@@ -56,7 +56,7 @@ def fit_arimas(
     walk compete with that choice, by their absolute errors on the training rows.
     """
     trained = [sold[:rows] for sold, rows in zip(sales, train_rows)]
-    tested = [difference_until_stationary(sold, max_order[1]) for sold in trained]
+    tested = difference_until_stationary(trained, max_order[1])
     noises = [
         [_noise(sold, flags, rows, family) for family in _families(rows, d, max_order)]
         for sold, flags, rows, (d, _) in zip(sales, promoted, train_rows, tested)

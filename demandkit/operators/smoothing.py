@@ -56,18 +56,22 @@ def with_smoothed(panel: DataFrame, columns: dict[str, tuple[Column, float]]) ->
         )
 
     def past(name: str) -> Column:
-        closing = f"IF(t % {length} = {length - 1}, {name}_sums, NULL)"
-        return F.expr(
-            f"""struct(collect_list({closing}) {so_far} AS closings,
-                       min({name}) {so_far} AS lowest, max({name}) {so_far} AS highest)"""
-        )
+        return F.expr(f"struct(min({name}) {so_far} AS lowest, max({name}) {so_far} AS highest)")
+
+    # Listing and folding are interpreted steps. So all columns share one list, and the second
+    # block, which has a single closing before it, does without the fold.
+    all_sums = ", ".join(f"{name}_sums" for name in decays)
+    closings = f"collect_list(IF(t % {length} = {length - 1}, struct({all_sums}), NULL)) {so_far}"
+    pasts = {f"{name}_past": past(name) for name in decays} | {"block_closings": F.expr(closings)}
 
     def mean(name: str) -> Column:
+        fading = f"{decays[name] ** length!r}D"
         total, weight = (
-            f"""{name}_sums.{part} + IF(block = 0, 0, aggregate(
-                    slice({name}_past.closings, 1, block), 0D,
-                    (carried, sums) -> (carried + sums.{part}) * {decays[name] ** length!r}D))"""
-            for part in ("total", "weight")
+            f"""{part} + CASE block WHEN 0 THEN 0
+                    WHEN 1 THEN coalesce((0 + get(block_closings, 0).{part}) * {fading}, 0)
+                    ELSE aggregate(slice(block_closings, 1, block), 0D,
+                                   (carried, ended) -> (carried + ended.{part}) * {fading}) END"""
+            for part in (f"{name}_sums.total", f"{name}_sums.weight")
         )
         # If all weights have faded to nothing, which takes ages of nulls, this gives the lowest.
         ratio = f"try_divide({total}, {weight})"
@@ -76,7 +80,7 @@ def with_smoothed(panel: DataFrame, columns: dict[str, tuple[Column, float]]) ->
     return (
         panel.withColumn("block", F.expr(f"int(t DIV {length})"))
         .withColumns({f"{name}_sums": sums(name) for name in decays})
-        .withColumns({f"{name}_past": past(name) for name in decays})
+        .withColumns(pasts)
         .withColumns({name: mean(name) for name in decays})
         .select(panel.columns)
     )

@@ -8,8 +8,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from demandkit.functions.batches import map_series
-from demandkit.functions.time_series import SIGNIFICANCE, dickey_fuller, difference_until_stationary
+from demandkit.functions.batches import map_chunks
+from demandkit.functions.time_series import (
+    SIGNIFICANCE,
+    dickey_fuller_each,
+    difference_until_stationary,
+)
 from demandkit.operators.differences import DISTANCES, differenced
 
 _RESULT = "struct<adf_stat double, p_value double, used_lag int, n_obs int, status string>"
@@ -17,7 +21,7 @@ _RESULT = "struct<adf_stat double, p_value double, used_lag int, n_obs int, stat
 
 def unit_root_tests(series: DataFrame) -> DataFrame:
     """Test each SKU's sales as they are."""
-    tested = series.withColumn("test", map_series(dickey_fuller, _RESULT, "sales"))
+    tested = series.withColumn("test", map_chunks(dickey_fuller_each, _RESULT, "sales"))
     return tested.select("sku", "test.*")
 
 
@@ -25,14 +29,14 @@ def stationarity_verdicts(series: DataFrame, distances: Sequence[int] = DISTANCE
     """Test each SKU's weekly, monthly and seasonal differences."""
     return (
         differenced(series, distances)
-        .withColumn("test", map_series(dickey_fuller, _RESULT, "values"))
+        .withColumn("test", map_chunks(dickey_fuller_each, _RESULT, "values"))
         .selectExpr("sku", "d", "test.*", f"test.p_value <= {SIGNIFICANCE} AS is_stationary")
     )
 
 
 def differencing_orders(series: DataFrame, most: int = 2) -> DataFrame:
     """Per SKU, how often its sales must be differenced to test as stationary, and the last test."""
-    search = map_series(
+    search = map_chunks(
         difference_until_stationary, f"struct<n_diffs int, test {_RESULT}>", "sales", most=most
     )
     return (
