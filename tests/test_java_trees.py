@@ -138,3 +138,15 @@ def test_a_forest_splits_only_the_branches_that_asked_rows_take(spark, series):
         return field(field(forest, "nodes"), "size")
 
     assert nodes_grown(F.slice("test", 1, 1)) <= 2 * settings.max_depth + 1 < nodes_grown("train")
+
+
+def test_rows_on_thresholds_and_at_the_ends_go_the_same_way_both_ways(spark):
+    values = [-999.0, -1e308, -1.0, 1.0, 3.0, 1e308]
+    train = [(float(k * k % 11), k % 2, values[k % 6], values[k % 5], 0.0) for k in range(60)]
+    probes = [*values, -1.7e308, -5e-324, -0.0, 0.0, 5e-324, 2.0, 1.7e308]
+    test = [(0.0, code, x, y, 0.0) for code in range(4) for x in probes for y in probes]
+    rows = spark.createDataFrame([(train, test)], f"train {ROWS}, test {ROWS}")
+    java, numpy = both_ways(rows, fits.boosted_forecast, "train", "test", Boosting(rounds=20))
+    assert java == numpy
+    java, numpy = both_ways(rows, fits.forest_forecast, "train", "test", F.lit(3), 3, Forest(20))
+    assert java == numpy
