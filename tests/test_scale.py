@@ -116,3 +116,10 @@ def test_champions_are_chosen_without_unused_or_interpreted_steps(spark, sample_
     plan = plan_of(jobs()["champion_forecast"](spark, sample_dir))
     after_fits = plan.partition("ArrowEvalPython")[0]
     assert "stddev" not in plan and "lambdafunction" not in after_fits
+
+
+def test_exceptions_pack_no_naive_forecast(spark, sample_dir, tmp_path):
+    with recorded(Run, "write") as written:
+        jobs()["forecast_exceptions"](spark, sample_dir, str(tmp_path))
+    [(_, _, verdicts, _)] = written
+    assert "naive" not in plan_of(verdicts)
