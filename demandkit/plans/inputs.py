@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from demandkit.operators.features import TRAIN_PERCENT, build_features
 from demandkit.operators.panel import build_panel
 from demandkit.operators.series import pack_sales
-from demandkit.session import run_together
+from demandkit.session import in_small_splits, run_together
 from demandkit.sources.tables import CALENDAR, ORDER_LINES, PROMOS, SALES
 
 
 def read_feeds(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     """Sales, promotions and the season calendar, each checked for its columns and types."""
-    tables = (SALES, PROMOS, CALENDAR)
-    return run_together(spark, *(partial(table.read, spark, data_dir) for table in tables))
+    reads = (partial(table.read, data_dir=data_dir) for table in (SALES, PROMOS, CALENDAR))
+    return run_together(spark, *(partial(in_small_splits, spark, read) for read in reads))
 
 
 def order_lines(spark: SparkSession, data_dir: str) -> DataFrame:

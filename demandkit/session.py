@@ -18,6 +18,9 @@ _SETTINGS = {
 }
 TASK_BYTES_SETTING, DEFAULT_TASK_BYTES = "spark.demandkit.bytesPerTask", 32 << 20
 _UNKNOWN_SIZE = 2**63 - 1
+_SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
+# A row takes ten to twenty times as much room in a hash table as in a Parquet file.
+_SPLITS_PER_TASK = 4
 
 
 def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
@@ -64,10 +67,31 @@ def tasks_sized_for(rows: DataFrame) -> AbstractContextManager:
     return settings_applied(rows.sparkSession, settings)
 
 
+def in_small_splits(spark: SparkSession, read: Callable[[SparkSession], DataFrame]) -> DataFrame:
+    """The table that `read` gives, scanned in splits that don't grow with it.
+
+    Like `tasks_sized_for`, this bounds the hash table of an aggregate before its shuffle, but for
+    rows that the caller computes later. A scan follows the settings of the session that read it,
+    so a large table is read by a session of its own and the caller's settings stay as they are.
+    """
+    rows, split = read(spark), math.ceil(_task_bytes(spark) / _SPLITS_PER_TASK)
+    if _file_bytes(rows) <= split * spark.sparkContext.defaultParallelism:
+        return rows
+    reader = spark.newSession()
+    for name, value in spark.conf.getAll.items() - reader.conf.getAll.items():
+        reader.conf.set(name, value)
+    reader.conf.set(_SPLIT_SETTING, split)
+    # A union belongs to the session of its first part, and Spark drops that part if it is empty.
+    return rows.where("false").union(read(reader))
+
+
 def tasks_filled(rows: DataFrame) -> int:
     """How many tasks the files behind `rows` fill, at `TASK_BYTES_SETTING` to a task."""
-    per_task = int(rows.sparkSession.conf.get(TASK_BYTES_SETTING, None) or DEFAULT_TASK_BYTES)
-    return math.ceil(_file_bytes(rows) / per_task)
+    return math.ceil(_file_bytes(rows) / _task_bytes(rows.sparkSession))
+
+
+def _task_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(TASK_BYTES_SETTING, None) or DEFAULT_TASK_BYTES)
 
 
 def _file_bytes(rows: DataFrame) -> int:
