@@ -68,6 +68,11 @@ def season_code(season: Column) -> Column:
     return F.zeroifnull(F.array_position("season_levels", season)).cast("int")
 
 
+def level_codes() -> Column:
+    """A map from each of the row's season_levels to its `season_code`."""
+    return F.expr("map_from_arrays(season_levels, transform(season_levels, (_, at) -> at + 1))")
+
+
 def with_season_dummies(matrix: DataFrame) -> DataFrame:
     """Add season_levels, n_levels, a 0 or 1 for each as season_dummies, and the row's own level."""
     return (

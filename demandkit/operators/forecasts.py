@@ -14,7 +14,7 @@ from demandkit.functions.numbers import array_total, finalize_prediction
 from demandkit.learners.boosting import Boosting
 from demandkit.learners.fits import boosted_forecast, forest_forecast
 from demandkit.learners.forest import Forest, forest_importance
-from demandkit.operators.features import feature_names, levels_among, numeric_features, season_code
+from demandkit.operators.features import feature_names, level_codes, levels_among, numeric_features
 
 MODELS = ("rf", "xgb")
 IMPORTANCE_FOREST = Forest(trees=200, min_split_rows=2, all_columns=True)
@@ -36,16 +36,21 @@ def pack_series(
         "season_levels": levels_among(F.collect_set("season")),
     }
     weeks = F.col("weeks")
+    # In a lambda, a map is far quicker to search than a list. The map comes from an explode, since
+    # Spark would copy a plain expression into the lambda and work it out again for every week.
+    codes = F.transform(weeks.season, lambda season: F.zeroifnull(F.col("level_codes")[season]))
     history = F.arrays_zip(
         weeks.sales.alias("sales"),
-        F.transform(weeks.season, season_code).alias("season_code"),
+        codes.alias("season_code"),
         *(weeks[name].cast("array<double>").alias(f"x{i}") for i, name in enumerate(features)),
     )
     return (
         matrix.withColumn("packed_week", week)
         .groupBy("sku")
         .agg(*(figure.alias(name) for name, figure in figures.items()))
+        .withColumn("level_codes", F.explode(F.array(level_codes())))
         .withColumn("history", history)
+        .drop("level_codes")
     )
 
 
